@@ -1,0 +1,142 @@
+"""Audits of what has landed: is it complete, is it plausible, and what would fetching again change?"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from whistlebook.codes import CARD_REVIEW, CARD_TYPES, DEFAULT_SOURCE, OVERTURNED, PLAYED
+from whistlebook.functions.sql import count_where, is_in, literal, rows_of, struct_of
+from whistlebook.functions.values import is_in_season
+from whistlebook.operators import discovery
+from whistlebook.operators.extraction import NATURAL_KEY, raw_records
+from whistlebook.operators.facts import ADDED_TIME, CARDS, FOULS, FOULS_BY_TEAM, REVIEWS, unnest
+from whistlebook.operators.sheets import Section, draft_sheets, match_sheets
+from whistlebook.operators.skew import latest_per, lookup_join
+from whistlebook.operators.staging import match_documents
+from whistlebook.sources.scratch import materialize
+
+
+@dataclass(frozen=True)
+class SaneRanges:
+    """The greatest values that are still plausible."""
+
+    last_round: int = 38
+    last_minute: int = 120
+    added_minutes_per_half: int = 20
+    fouls_per_team: int = 30
+
+
+def season_completeness(payloads: DataFrame, result_pages: DataFrame) -> DataFrame:
+    """Per competition and season, how many of the played matches have landed, and with which of their data."""
+    qualities = {
+        "n_landed": "true",
+        "n_with_fields": " AND ".join(
+            f"{name} IS NOT NULL"
+            for name in ("temporada_id", "jornada", "fecha", "equipo_local_id", "equipo_visitante_id")
+        ),
+        "n_with_referee": "arbitro_principal_id IS NOT NULL",
+        "n_with_fouls": f"size({FOULS_BY_TEAM}) = 2",
+        "n_with_added_time": "anadido.minutos_primera IS NOT NULL AND anadido.minutos_segunda IS NOT NULL",
+    }
+    landed = match_sheets(payloads, FOULS, ADDED_TIME).selectExpr(
+        "slug", *(f"{test} AS {name}" for name, test in qualities.items())
+    )
+    played = discovery.filter_played(discovery.list_season_matches(discovery.current_pages(result_pages)))
+    expected = lookup_join(played.select(*discovery.SEASON_KEY, "slug").distinct(), landed, ["slug"], "left")
+    return (
+        expected.unionByName(result_pages.select(*discovery.SEASON_KEY), allowMissingColumns=True)
+        .groupBy(*discovery.SEASON_KEY)
+        .agg(
+            F.count("slug").alias("n_expected"),
+            *(F.count_if(name).alias(name) for name in qualities),
+            F.expr(f"count_if({' AND '.join(qualities)}) AS n_complete"),
+        )
+        .withColumn("all_landed", F.expr("n_expected > 0 AND n_landed = n_expected"))
+    )
+
+
+def check_ranges(payloads: DataFrame, sane: SaneRanges = SaneRanges()) -> DataFrame:
+    """One row per match and plausibility rule that it breaks, with the number of offending values."""
+
+    def once(test: str) -> str:
+        return f"IF({test}, 1L, 0L)"
+
+    odd_minutes = count_where("events", f"event -> event.minuto NOT BETWEEN 0 AND {sane.last_minute}")
+    offences = {
+        "round": once(f"jornada NOT BETWEEN 1 AND {sane.last_round}"),
+        "date": once(f"NOT {is_in_season('fecha', 'temporada_opta_id')}"),
+        "same_team": once("equipo_local_id = equipo_visitante_id"),
+        "minute": "odd_minutes",
+        "added_time": count_where(
+            "array(anadido.minutos_primera, anadido.minutos_segunda)", f"half -> half > {sane.added_minutes_per_half}"
+        ),
+        "fouls": count_where(FOULS_BY_TEAM, f"side -> side.n_faltas > {sane.fouls_per_team}"),
+    }
+    sheets = match_sheets(payloads, FOULS, ADDED_TIME, Section("odd_minutes", ("events",), odd_minutes))
+    counts = (struct_of(rule_name=literal(name), n_values=count) for name, count in offences.items())
+    return sheets.selectExpr("partido_id", rows_of(*counts)).where("n_values > 0")
+
+
+def check_var_card_consistency(payloads: DataFrame, tolerance_minutes: int = 2) -> DataFrame:
+    """Each overturned card review with the distance to the nearest card, flagged unless one is close."""
+    review = struct_of(
+        feed_event_id="review.feed_event_id",
+        minuto="review.minuto",
+        nearest_card_gap="array_min(transform(tarjeta, card -> abs(bigint(card.minuto) - review.minuto)))",
+    )
+    is_overturned_card = f"review.tipo_decision_revisada = '{CARD_REVIEW}' AND review.resultado = '{OVERTURNED}'"
+    reviews = f"transform(filter(evento_var, review -> {is_overturned_card}), review -> {review})"
+    return unnest(draft_sheets(payloads, CARDS, REVIEWS), reviews).selectExpr(
+        "*", f"(nearest_card_gap <= {tolerance_minutes}) IS NOT TRUE AS is_flagged"
+    )
+
+
+def refetch_worklist(raw: DataFrame, result_pages: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """The played matches that the raw table lacks, or holds without a payload or from before the final whistle.
+
+    The weekly run misses a match that is postponed past its lookback; this list is how such matches are caught.
+    """
+    played = discovery.filter_played(discovery.list_round_matches(discovery.current_pages(result_pages)))
+    stored = _read_stored(raw.where(F.col("fuente") == source), "status").selectExpr(
+        "partido_natural_key AS slug", "has_payload", "fetched_at AS stored_at", "status AS stored_status"
+    )
+    reason = f"""CASE
+        WHEN has_payload IS NULL THEN 'absent'
+        WHEN NOT has_payload THEN 'no_payload'
+        WHEN NOT stored_status <=> '{PLAYED}' THEN 'not_final'
+    END"""
+    compared = played.select("slug", "url").distinct().join(stored, "slug", "left")
+    return compared.selectExpr("slug", "url", f"{reason} AS reason", "stored_at", "stored_status").dropna(subset="reason")
+
+
+def refetch_change_audit(raw: DataFrame, responses: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """What merging `responses` would do to each key they touch, above all where it would erase a good payload."""
+    key = "partido_natural_key"
+    cards = f"IF(has_payload, {count_where('event_kinds', f'kind -> {is_in("kind", CARD_TYPES)}')}, NULL)"
+    keyed = responses.withColumn(key, F.expr(NATURAL_KEY))
+    latest = _read_stored(raw_records(latest_per(keyed, [key]), source), "event_kinds")
+    fetched = materialize(latest.selectExpr(key, "seq", "fetched_at", f"{cards} AS fetched_cards"), "fetched")
+    touched = raw.where(F.col("fuente") == source).join(fetched, key, "semi")
+    stored = _read_stored(touched, "event_kinds").selectExpr(key, "fetched_at AS stored_at", f"{cards} AS stored_cards")
+    effect = """CASE
+        WHEN stored_at IS NULL THEN 'inserted'
+        WHEN stored_at > fetched_at THEN 'ignored_late'
+        WHEN stored_cards IS NOT NULL AND fetched_cards IS NULL THEN 'payload_lost'
+        WHEN stored_cards IS NULL AND fetched_cards IS NOT NULL THEN 'payload_gained'
+        ELSE 'replaced'
+    END"""
+    return (
+        keyed.groupBy(key)
+        .agg(F.count_distinct("seq").alias("n_responses"))
+        .join(fetched, key)
+        .join(stored, key, "left")
+        .selectExpr(key, "n_responses", "seq", f"{effect} AS effect", "stored_cards", "fetched_cards")
+    )
+
+
+def _read_stored(records: DataFrame, part: str) -> DataFrame:
+    """Raw records, those without a payload too, with `has_payload` and one part of their document."""
+    return match_documents(records.withColumn("has_payload", F.col("payload_json").isNotNull()), part)

@@ -1,0 +1,53 @@
+"""Groups of things that are connected through what they share, by chains of any length."""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from whistlebook.operators.skew import lookup_join
+from whistlebook.sources.scratch import materialize
+
+
+def connected_groups(rows: DataFrame, node: str, memberships: DataFrame) -> DataFrame:
+    """Add `component` to `rows`: one of the values of `node`, the same for all that are connected.
+
+    `memberships` has the columns `node` and `link`; nodes that share a link are connected. They are never paired up,
+    so a link shared by a third of all nodes costs no more than its rows.
+
+    Each pass ranks the nodes at random, merges every node into the first one it shares a link with, and drops the
+    links that no longer connect anything. The graph shrinks by a constant share per pass, so even long chains take
+    only logarithmically many, and all but the first work on a small remainder.
+    """
+    merges = []
+    for attempt in count():
+        heads = (
+            memberships.groupBy("link")
+            .agg(F.expr(f"min_by(node, {_rank('node', attempt)}) AS head"), F.expr("min(node) != max(node) AS connects"))
+            .where("connects")
+            .drop("connects")
+        )
+        linked = materialize(lookup_join(memberships, heads, ["link"]), "links")
+        if linked.isEmpty():
+            break
+        merge = linked.groupBy("node").agg(F.expr(f"min_by(head, {_rank('head', attempt)}) AS component"))
+        merges.append(merge)
+        memberships = lookup_join(linked, merge, ["node"]).selectExpr("component AS node", "link").distinct()
+
+    # Working back from the last pass keeps every join but the final one as small as the graph was by then.
+    settled = None
+    for merge in reversed([rows.withColumn("component", F.col(node)), *merges]):
+        settled = merge if settled is None else _follow(merge, settled)
+    return settled
+
+
+def _rank(node: str, attempt: int) -> str:
+    return f"struct(xxhash64({node}, {attempt}), {node})"
+
+
+def _follow(rows: DataFrame, merge: DataFrame) -> DataFrame:
+    """Move each row's `component` on to what `merge` merged it into, if anything."""
+    moved = lookup_join(rows, merge.selectExpr("node AS component", "component AS _next"), ["component"], "left")
+    return moved.withColumn("component", F.coalesce("_next", "component")).drop("_next")

@@ -1,0 +1,116 @@
+"""Finding out which matches exist, from the stored results pages: one page per competition, season and round."""
+
+from __future__ import annotations
+
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from whistlebook.codes import MATCH_URL_PREFIX, PLAYED
+from whistlebook.functions.json_fields import instant, is_present, number, records, text
+from whistlebook.functions.sql import literal
+from whistlebook.operators.extraction import with_page_fields
+from whistlebook.operators.skew import latest_per
+
+SEASON_KEY = ("competition", "season")
+ROUND_KEY = (*SEASON_KEY, "jornada")
+DEFAULT_LOOKBACK_DAYS = 14
+
+# Every page carries its season's calendar; the first round's copy is the one that counts.
+CALENDAR_ROUND = 1
+
+_PAGE_FIELDS = {
+    "has_data": is_present(),
+    "matches": records("matches", slug=text("slug"), status=text("status")),
+    "calendar": records(
+        "gameweekList", round_id=number("id", "bigint"), week=number("week"), round_date=instant("date")
+    ),
+}
+
+
+def read_pages(result_pages: DataFrame) -> DataFrame:
+    """Read each results page, in batch or on a stream.
+
+    `fault` tells why a page is bad and is null for a good one. A bad page lists no `matches`. `jornada` is the round
+    that was requested, whatever the page says.
+    """
+    fault = """CASE
+        WHEN http_status IS NULL THEN 'network_failure'
+        WHEN http_status != 200 THEN concat('http_', http_status)
+        WHEN NOT has_data THEN 'no_page_data'
+    END"""
+    return with_page_fields(result_pages, _PAGE_FIELDS, "html").selectExpr(
+        *SEASON_KEY,
+        "week AS jornada",
+        "fetched_at",
+        f"{fault} AS fault",
+        "IF(http_status = 200, matches, NULL) AS matches",
+        f"IF(week = {CALENDAR_ROUND}, calendar, NULL) AS calendar",
+    )
+
+
+def current_pages(result_pages: DataFrame) -> DataFrame:
+    """Read the latest fetch of each round's page. An older page never stands in for a bad one."""
+    return read_pages(latest_per(result_pages, [*SEASON_KEY, "week"], arrival="page_seq"))
+
+
+def list_round_matches(pages: DataFrame, *context: str) -> DataFrame:
+    """One row for each time a good page lists a match. `context` names further columns of the page to keep."""
+    listed = pages.selectExpr(*ROUND_KEY, *context, "inline(filter(matches, listed -> listed.slug IS NOT NULL))")
+    url = f"concat({literal(MATCH_URL_PREFIX)}, slug) AS url"
+    return listed.selectExpr(*ROUND_KEY, "slug", url, "status", *context)
+
+
+def list_rounds(pages: DataFrame) -> DataFrame:
+    """Each season's calendar: one row per listed round, with its id, its number `week` and its date."""
+    return pages.where(F.col("jornada") == CALENDAR_ROUND).select(*SEASON_KEY, F.inline("calendar"))
+
+
+def filter_played(matches: DataFrame) -> DataFrame:
+    """Only finished matches. A past kick-off is not enough, since matches get delayed and suspended."""
+    return matches.where(F.col("status") == PLAYED)
+
+
+def list_season_matches(pages: DataFrame) -> DataFrame:
+    """The backfill's work list: the matches of every round in each season's calendar."""
+    return _matches_of(list_rounds(pages), pages)
+
+
+def list_recent_matches(pages: DataFrame, as_of: datetime, days_back: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """The weekly work list: the matches of rounds dated from `days_back` days before `as_of` up to `as_of`.
+
+    An `as_of` without a time zone is taken as UTC.
+    """
+    until = as_of.astimezone(UTC) if as_of.tzinfo else as_of.replace(tzinfo=UTC)
+    is_recent = F.col("round_date").between(until - timedelta(days=days_back), until)
+    return _matches_of(list_rounds(pages).where(is_recent), pages)
+
+
+def page_problems(pages: DataFrame) -> DataFrame:
+    """The bad pages, and one row for each listed match that has no slug."""
+    problems = "concat(array(fault), transform(coalesce(matches.slug, array()), slug -> nvl2(slug, NULL, 'no_slug')))"
+    return pages.selectExpr(*ROUND_KEY, f"explode(array_compact({problems})) AS problem")
+
+
+def missing_calendars(pages: DataFrame, result_pages: DataFrame) -> DataFrame:
+    """The seasons of `result_pages` whose calendar page is absent from `pages` or holds no calendar."""
+    readable = pages.where((F.col("jornada") == CALENDAR_ROUND) & F.col("calendar").isNotNull())
+    missing = result_pages.select(*SEASON_KEY).distinct().join(readable, list(SEASON_KEY), "anti")
+    return missing.selectExpr(*SEASON_KEY, f"{CALENDAR_ROUND} AS jornada", "'no_calendar' AS problem")
+
+
+def missing_rounds(pages: DataFrame) -> DataFrame:
+    """The rounds that a calendar lists but that have no good page."""
+    listed = _round_keys(list_rounds(pages)).distinct()
+    missing = listed.join(pages.where(F.col("fault").isNull()), list(ROUND_KEY), "anti")
+    return missing.withColumn("problem", F.lit("no_good_page"))
+
+
+def _round_keys(rounds: DataFrame) -> DataFrame:
+    return rounds.selectExpr(*SEASON_KEY, "week AS jornada")
+
+
+def _matches_of(rounds: DataFrame, pages: DataFrame) -> DataFrame:
+    """The matches of calendar rounds. A round that is listed twice gives its matches twice."""
+    return list_round_matches(pages.join(_round_keys(rounds), list(ROUND_KEY)))

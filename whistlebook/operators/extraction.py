@@ -1,0 +1,123 @@
+"""From fetched pages to the JSON embedded in them, and on to raw records."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from whistlebook.codes import DEFAULT_SOURCE
+from whistlebook.functions import html
+from whistlebook.functions.json_fields import Field, read_fields
+from whistlebook.functions.json_text import is_json, json_type
+from whistlebook.functions.sql import columns_from, literal, struct_of
+from whistlebook.functions.text import safe_file_name
+from whistlebook.operators.skew import latest_per
+
+# Where a page's data sits in its main script.
+PAGE_DATA = "props.pageProps"
+
+# A response is stored under the slug it was requested by, or else under its URL.
+NATURAL_KEY = "coalesce(nullif(slug, ''), url)"
+
+# Error pages can carry JSON too, but it never becomes a payload.
+_SUCCESSFUL_HTML = "IF(http_status = 200, html, NULL)"
+
+
+def distinct_responses(responses: DataFrame) -> DataFrame:
+    """The log of responses with each repeated delivery counted once."""
+    return responses.dropDuplicates(["seq"])
+
+
+def with_embedded_json(pages: DataFrame, page: str = "html") -> DataFrame:
+    """Add the valid JSON blobs of each page, verbatim and without a shuffle.
+
+    `next_data` is the first script with the main id, whatever its type; if it is invalid, no later one stands in.
+    `other_json_scripts` lists all other scripts of the JSON type in page order.
+    """
+    is_main = "place + 1 = array_position(scripts.has_main_id, true)"
+    is_valid = is_json("script.body")
+    main = f"filter(scripts, (script, place) -> script.has_main_id AND {is_main} AND {is_valid})"
+    others = f"filter(scripts, (script, place) -> script.has_json_type AND NOT ({is_main}) AND {is_valid})"
+    blobs = {"next_data": f"get({main}.body, 0)", "other_json_scripts": f"coalesce({others}.body, array())"}
+    return pages.selectExpr("*", columns_from("scripts", html.scripts(page), blobs))
+
+
+def with_page_fields(responses: DataFrame, fields: Mapping[str, Field], page: str = _SUCCESSFUL_HTML) -> DataFrame:
+    """Replace each response's page by `fields` of its data, read straight from the main script.
+
+    The values are those that its raw record would give, at the cost of one parse instead of two.
+    """
+    return responses.selectExpr("*", read_fields(html.main_script(page), PAGE_DATA, fields)).drop("html")
+
+
+def extract_embedded_json(responses: DataFrame) -> DataFrame:
+    """One row per valid JSON blob of each response, whatever its status."""
+    return with_embedded_json(distinct_responses(responses)).selectExpr("seq", f"inline({_blobs()})")
+
+
+def profile_payload_keys(responses: DataFrame) -> DataFrame:
+    """The JSON type and sorted top-level keys of every blob. A response without any gets one row, named `none`."""
+    keys = "array_join(sort_array(array_distinct(json_object_keys(blob.body))), ',')"
+    profile = struct_of(
+        blob_name="blob.blob_name", blob_index="blob.blob_index", json_type=json_type("blob.body"), top_keys=keys
+    )
+    profiled = with_embedded_json(responses).selectExpr(
+        "seq", "url", f"inline_outer(transform({_blobs()}, blob -> {profile}))"
+    )
+    return profiled.fillna({"blob_name": "none", "blob_index": 0}).distinct()
+
+
+def raw_records(responses: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Turn each response into a raw record, row by row, in batch or on a stream.
+
+    A network failure keeps its error and no page. Any other response keeps its page, and a successful one also gets
+    a payload: a JSON object of the blobs found, or null if there are none.
+    """
+    has_others = "size(other_json_scripts) > 0"
+    method = f"CASE WHEN next_data IS NOT NULL THEN 'next_data' WHEN {has_others} THEN 'other_json_scripts' END"
+    members = f"""concat_ws(',',
+        concat('"next_data":', next_data),
+        IF({has_others}, concat('"other_json_scripts":[', array_join(other_json_scripts, ','), ']'), NULL)
+    )"""
+    return with_embedded_json(responses, _SUCCESSFUL_HTML).selectExpr(
+        "seq",
+        f"{literal(source)} AS fuente",
+        f"{NATURAL_KEY} AS partido_natural_key",
+        "url AS source_url",
+        "fetched_at",
+        "http_status",
+        "IF(http_status IS NULL, NULL, html) AS raw_html",
+        f"IF({method} IS NULL, NULL, concat('{{', {members}, '}}')) AS payload_json",
+        f"{method} AS extraction_method",
+        "IF(http_status IS NULL, error, NULL) AS error",
+    )
+
+
+def build_raw_records(responses: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """One raw record per distinct response."""
+    return raw_records(distinct_responses(responses), source)
+
+
+def export_files(records: DataFrame) -> DataFrame:
+    """The files that exporting raw records leaves: for each safe name, the latest page and the latest payload."""
+    named = records.selectExpr(
+        f"{safe_file_name('partido_natural_key')} AS file_name",
+        "seq",
+        "fetched_at",
+        "partido_natural_key",
+        "stack(2, 'html', raw_html, 'json', payload_json) AS (kind, content)",
+    )
+    return latest_per(named.where(F.col("content").isNotNull()), ["file_name", "kind"]).drop("fetched_at")
+
+
+def _blobs() -> str:
+    """The columns of `with_embedded_json` as one array of named and numbered blobs."""
+
+    def numbered(name: str, bodies: str) -> str:
+        blob = struct_of(blob_name=literal(name), blob_index="place", body="body")
+        return f"transform({bodies}, (body, place) -> {blob})"
+
+    main = numbered("next_data", "array_compact(array(next_data))")
+    return f"concat({main}, {numbered('other_json_scripts', 'other_json_scripts')})"

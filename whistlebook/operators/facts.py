@@ -1,0 +1,229 @@
+"""The five facts: how each is read into a match sheet, and how it is laid out as a table.
+
+The facts record what the feed says. Repeated events, cards to staff and cards later revoked all stay.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from whistlebook import codes
+from whistlebook.codes import AWAY, HOME
+from whistlebook.functions.sql import count_where, is_in, label_of, let, literal, struct_of
+from whistlebook.functions.text import announced_minutes, mention_fits, team_mention
+from whistlebook.functions.values import surrogate_key
+from whistlebook.operators.sheets import Section
+
+# Tests on one element, `event`, of a document's events.
+IS_CARD = is_in("event.kind_id", codes.CARD_TYPES)
+IS_PENALTY = " OR ".join(
+    f"(event.kind_collection = {literal(collection)} AND {is_in('event.kind_id', kinds)})"
+    for collection, kinds in codes.PENALTY_KINDS.items()
+)
+IS_REVIEW = f"event.kind_collection = {literal(codes.REVIEW_COLLECTION)}"
+
+_IN_ADDED_TIME = "contains(event.clock, '+')"
+_EVENT_FIELDS = ("event_pos", "feed_event_id", "kind_id", "equipo_feed_id", "jugador_nombre", "minuto")
+
+
+def _copied(item: str, *names: str) -> dict[str, str]:
+    return {name: f"{item}.{name}" for name in names}
+
+
+def _events(test: str, **fields: str) -> str:
+    """The events that pass `test`, with their common fields and `fields`; empty if the match has no feed."""
+    fact = struct_of(**_copied("event", *_EVENT_FIELDS), **fields)
+    return f"coalesce(transform(filter(events, event -> {test}), event -> {fact}), array())"
+
+
+def _comments(kind: int) -> str:
+    return f"filter(comments, comment -> comment.kind_id = {kind})"
+
+
+def _cards_with_teams() -> str:
+    """A card whose team is unknown stays, without a team."""
+    card = struct_of(
+        **_copied("card", *_EVENT_FIELDS, "tipo", "es_tiempo_anadido"), equipo_id="teams[card.equipo_feed_id].equipo_id"
+    )
+    return f"transform(tarjeta, card -> {card})"
+
+
+def _penalties_with_teams() -> str:
+    """A penalty whose team is unknown is dropped. One that is not for the home side counts against it."""
+    penalty = struct_of(
+        **_copied("penalty", *_EVENT_FIELDS, "es_tiempo_anadido"),
+        equipo_a_favor_id="teams[penalty.equipo_feed_id].equipo_id",
+        equipo_en_contra_id="IF(penalty.equipo_feed_id = equipo_local_feed_id, equipo_visitante_id, equipo_local_id)",
+    )
+    return f"filter(transform(penalti, penalty -> {penalty}), penalty -> penalty.equipo_a_favor_id IS NOT NULL)"
+
+
+def foul_section(reads: tuple[str, ...] = (), **details: str) -> Section:
+    """The section `falta`: the foul comments of a match with two sides, each with the side that it names.
+
+    The commentary gives a short form of the team's name, which is looked for in the two sides' canonical names. If
+    it fits both, the foul goes to the home side and is marked ambiguous. `details` are further fields, as SQL over
+    the `comment` and the document parts in `reads`.
+    """
+    mention = struct_of(comment_pos="comment.comment_pos", equipo_texto=team_mention("comment.content"), **details)
+    has_sides = "equipo_local_feed_id IS NOT NULL AND equipo_visitante_feed_id IS NOT NULL"
+    mentions = f"transform({_comments(codes.FOUL_COMMENT)}, comment -> {mention})"
+
+    fits = struct_of(**{side: mention_fits("mention", f"teams[equipo_{side}_feed_id].name") for side in (HOME, AWAY)})
+    foul = struct_of(
+        **_copied("foul", "comment_pos", "equipo_texto", *details),
+        equipo_id=f"CASE WHEN fits.{HOME} THEN equipo_local_id WHEN fits.{AWAY} THEN equipo_visitante_id END",
+        is_ambiguous=f"fits.{HOME} AND fits.{AWAY}",
+    )
+    return Section(
+        "falta",
+        ("comments", *reads),
+        drafted=f"coalesce(IF({has_sides}, {mentions}, NULL), array())",
+        resolved=f"transform(falta, foul -> {let('fits', let('mention', 'lower(foul.equipo_texto)', fits), foul)})",
+    )
+
+
+def _added_time() -> str:
+    """The longest time announced for each half; null for a match without any announcement."""
+
+    def longest(period: str) -> str:
+        in_half = f"filter(announcements, comment -> comment.period = {literal(period)})"
+        return f"array_max(transform({in_half}, comment -> {announced_minutes('comment.content')}))"
+
+    halves = struct_of(minutos_primera=longest(codes.FIRST_HALF), minutos_segunda=longest(codes.SECOND_HALF))
+    return let("announcements", _comments(codes.ADDED_TIME_COMMENT), f"IF(size(announcements) > 0, {halves}, NULL)")
+
+
+CARDS = Section(
+    "tarjeta",
+    ("events",),
+    drafted=_events(IS_CARD, tipo=label_of("event.kind_id", codes.CARD_TYPES), es_tiempo_anadido=_IN_ADDED_TIME),
+    resolved=_cards_with_teams(),
+    team_ids="tarjeta.equipo_feed_id",
+)
+PENALTIES = Section(
+    "penalti",
+    ("events",),
+    drafted=_events(IS_PENALTY, es_tiempo_anadido=_IN_ADDED_TIME),
+    resolved=_penalties_with_teams(),
+    team_ids="penalti.equipo_feed_id",
+)
+REVIEWS = Section(
+    "evento_var",
+    ("events",),
+    drafted=_events(
+        IS_REVIEW,
+        tipo_decision_revisada=label_of("event.kind_id", codes.REVIEW_TYPES),
+        resultado=label_of("event.decision", codes.REVIEW_RESULTS),
+    ),
+)
+FOULS = foul_section()
+ADDED_TIME = Section("anadido", ("comments",), drafted=_added_time())
+PLAYERS = Section("jugadores", ("events",), drafted="array_distinct(events.jugador_nombre)")
+ALL_FACTS = (CARDS, PENALTIES, REVIEWS, FOULS, ADDED_TIME)
+
+
+def cards_of_type(*types: str) -> str:
+    """The number of a sheet's cards that have one of `types`."""
+    return count_where("tarjeta", f"card -> {is_in('card.tipo', types)}")
+
+
+def side_cards(side: str, *types: str) -> str:
+    """The number of a sheet's cards that went to one side: those of `types`, or all of them."""
+    has_type = is_in("card.tipo", types) if types else "true"
+    return count_where("tarjeta", f"card -> card.equipo_feed_id = equipo_{side}_feed_id AND {has_type}")
+
+
+def team_fouls(team_id: str) -> str:
+    """The number of a finished sheet's fouls that went to one team."""
+    return count_where("falta", f"foul -> foul.equipo_id = {team_id}")
+
+
+# A finished sheet's fouls that went to either side. It is null, not 0, if there are none: the commentary is missing.
+MATCH_FOULS = f"nullif({count_where('falta', 'foul -> foul.equipo_id IS NOT NULL')}, 0)"
+
+# A finished sheet's fouls by team. A team without any has no entry.
+FOULS_BY_TEAM = (
+    "transform(array_distinct(array_compact(falta.equipo_id)), "
+    f"team -> {struct_of(equipo_id='team', n_faltas=team_fouls('team'))})"
+)
+
+
+class FactTable(NamedTuple):
+    """Where a fact table's rows come from: a section, and the array of rows that a finished sheet makes of it."""
+
+    section: Section
+    rows: str
+
+
+FACT_TABLES = {
+    "tarjeta": FactTable(CARDS, CARDS.name),
+    "penalti": FactTable(PENALTIES, PENALTIES.name),
+    "evento_var": FactTable(REVIEWS, REVIEWS.name),
+    "faltas_equipo_partido": FactTable(FOULS, FOULS_BY_TEAM),
+    "anadido_partido": FactTable(ADDED_TIME, "array_compact(array(anadido))"),
+}
+
+
+def unnest(sheets: DataFrame, rows: str, *context: str) -> DataFrame:
+    """One row per element of the array `rows`, beside its match's `partido_id` and the header columns in `context`."""
+    # Given a bare column, Spark would first filter out empty arrays, and compute the column a second time to do so.
+    return sheets.selectExpr("partido_id", *context, f"inline(filter({rows}, fact -> true))")
+
+
+def fact_cards(sheets: DataFrame) -> DataFrame:
+    """One row per yellow, second yellow or straight red card."""
+    return unnest(sheets, FACT_TABLES["tarjeta"].rows).selectExpr(
+        f"{surrogate_key('feed_event_id')} AS tarjeta_id",
+        "feed_event_id",
+        "partido_id",
+        f"{surrogate_key('jugador_nombre')} AS jugador_id",
+        "equipo_id",
+        "tipo",
+        "minuto",
+        "es_tiempo_anadido",
+    )
+
+
+def fact_penalties(sheets: DataFrame) -> DataFrame:
+    """One row per penalty awarded, scored or not, with the team it was for and the team it was against."""
+    return unnest(sheets, FACT_TABLES["penalti"].rows).selectExpr(
+        f"{surrogate_key('feed_event_id')} AS penalti_id",
+        "feed_event_id",
+        "partido_id",
+        "equipo_a_favor_id",
+        "equipo_en_contra_id",
+        "minuto",
+        "es_tiempo_anadido",
+    )
+
+
+def fact_var_reviews(sheets: DataFrame) -> DataFrame:
+    """One row per video review, with both referees. An unknown kind or decision is null and keeps its row."""
+    return unnest(sheets, FACT_TABLES["evento_var"].rows, "arbitro_principal_id", "arbitro_var_id").selectExpr(
+        f"{surrogate_key('feed_event_id')} AS evento_var_id",
+        "feed_event_id",
+        "partido_id",
+        "arbitro_principal_id",
+        "arbitro_var_id",
+        "minuto",
+        "tipo_decision_revisada",
+        "resultado",
+    )
+
+
+def attribute_fouls(sheets: DataFrame) -> DataFrame:
+    """One row per foul comment, with the text that names a team and the side it was resolved to, if any."""
+    return unnest(sheets, FOULS.name)
+
+
+def fact_fouls(sheets: DataFrame) -> DataFrame:
+    """The fouls that each team committed in each match. Unresolved fouls are dropped and there are no zero rows."""
+    return unnest(sheets, FACT_TABLES["faltas_equipo_partido"].rows)
+
+
+def fact_added_time(sheets: DataFrame) -> DataFrame:
+    """The added time of both halves, for every match whose commentary has an announcement, readable or not."""
+    return unnest(sheets, FACT_TABLES["anadido_partido"].rows)

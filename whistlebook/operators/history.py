@@ -1,0 +1,86 @@
+"""How a match's page changed from one fetch to the next.
+
+One page may be polled without end, so a page's fetches are never gathered in one place. They are numbered in
+slices, and each is compared with the one before it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from whistlebook.codes import PLAYED
+from whistlebook.functions.sql import let, struct_of
+from whistlebook.operators.extraction import with_page_fields
+from whistlebook.operators.skew import look_back, number_rows, running_totals
+from whistlebook.operators.staging import document_fields
+
+# A change in any of these makes a new version of an event.
+_VERSIONED_FIELDS = ("kind_id", "equipo_feed_id", "jugador_nombre", "minuto", "decision")
+
+
+def status_observations(responses: DataFrame) -> DataFrame:
+    """The match status that each response shows, if it shows one. Works on streams too."""
+    pages = with_page_fields(responses, document_fields("status"))
+    return pages.where(F.col("status").isNotNull()).select("url", "fetched_at", "seq", "status")
+
+
+def status_changes(observations: DataFrame) -> DataFrame:
+    """Those of the distinct `observations` that are a page's first, or differ from the one before."""
+    return (
+        _with_previous(observations, "status")
+        .where("NOT previous_status <=> status")
+        .selectExpr("url", "seq", "fetched_at AS changed_at", "previous_status", "status")
+    )
+
+
+def event_version_history(responses: DataFrame) -> DataFrame:
+    """Every version of every event that a finished match's page has shown, with when it was valid.
+
+    A version opens at the fetch that first shows it and closes at the first that does not. Only these changes are
+    unnested, so polling an unchanged page adds next to nothing.
+    """
+    version = struct_of(**{name: f"event.{name}" for name in ("feed_event_id", *_VERSIONED_FIELDS)})
+    first_of_id = "filter(events, event -> array_position(ids, event.feed_event_id) = event.event_pos + 1)"
+    shown = f"transform({let('ids', 'events.feed_event_id', first_of_id)}, event -> {version})"
+    snapshots = (
+        with_page_fields(responses, document_fields("status", "events"))
+        .where(f"status = '{PLAYED}' AND events IS NOT NULL")
+        .selectExpr("url", "fetched_at", "seq", f"{shown} AS shown")
+        .distinct()
+    )
+
+    def only_in(these: str, those: str, opens: int) -> str:
+        change = struct_of(feed_event_id="version.feed_event_id", opens=str(opens), version="version")
+        return f"transform(array_except({these}, {those}), version -> {change})"
+
+    before = "coalesce(previous_shown, array())"
+    changes = (
+        _with_previous(snapshots, "shown")
+        .where("NOT previous_shown <=> shown")
+        .selectExpr(
+            "url", "fetch_no", "fetched_at", f"inline(concat({only_in(before, 'shown', 0)}, {only_in('shown', before, 1)}))"
+        )
+    )
+    event = ["url", "feed_event_id"]
+    return (
+        running_totals(changes, event, ["fetch_no", "opens"], {"versions_opened": F.col("opens")})
+        .groupBy(*event, "versions_opened", "version")
+        .agg(
+            F.expr("min(fetched_at) AS valid_from"),
+            F.expr("max(fetched_at) FILTER (WHERE opens = 0) AS valid_to"),
+        )
+        .selectExpr(
+            *event,
+            "int(versions_opened) AS version_no",
+            *(f"version.{name}" for name in _VERSIONED_FIELDS),
+            "valid_from",
+            "valid_to",
+        )
+    )
+
+
+def _with_previous(fetches: DataFrame, column: str) -> DataFrame:
+    """Add each fetch's `fetch_no` within its page and `previous_<column>`, the value at the fetch before it."""
+    numbered = number_rows(fetches, ["url"], ["fetched_at", "seq"], "fetch_no")
+    return look_back(numbered, ["url"], "fetch_no", 1, lambda window: {f"previous_{column}": F.lag(column).over(window)})

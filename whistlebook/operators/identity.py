@@ -1,0 +1,60 @@
+"""Where the warehouse's keys and the real world part: one match under many keys, one referee under many spellings.
+
+These jobs show the groups. They merge and delete nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from whistlebook.functions.text import folded_name
+from whistlebook.functions.values import surrogate_key
+from whistlebook.operators.components import connected_groups
+from whistlebook.operators.dimensions import referee_mentions
+from whistlebook.operators.skew import lookup_join
+from whistlebook.operators.staging import match_documents, pivot_officials
+from whistlebook.sources.scratch import materialize
+
+
+def match_identity_groups(raw: DataFrame) -> DataFrame:
+    """Group the raw rows, of any source, that share a URL, a match id or a whole fixture. Rows need a unique `id`."""
+    fixture = ("jornada", "equipo_local_feed_id", "equipo_visitante_feed_id", "temporada_opta_id")
+    links = f"""array_compact(array(
+        concat('url ', source_url), concat('id ', feed_match_id), concat('fixture ', {", ' ', ".join(fixture)})
+    ))"""
+    described = match_documents(raw, "feed_match_id", *fixture).selectExpr(
+        "id", "fuente", "partido_natural_key", f"{links} AS links"
+    )
+    rows = materialize(described, "raw-links")
+    memberships = rows.selectExpr("id AS node", "explode(links) AS link")
+    grouped = materialize(connected_groups(rows.drop("links"), "id", memberships), "raw-groups")
+    groups = grouped.groupBy("component").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
+    return lookup_join(grouped, groups, ["component"]).drop("component")
+
+
+def referee_name_groups(payloads: DataFrame) -> DataFrame:
+    """Group referee names that are equal or one edit apart once folded, and propose each group's commonest name.
+
+    No two names are compared. Two are within one edit exactly if they agree around a gap at some position, the gap
+    standing for one character or for none. So every such gap in a name is a link, about two per character.
+    """
+    mentions = referee_mentions(pivot_officials(payloads)).groupBy("nombre_canonico").agg(F.count("*").alias("n_mentions"))
+    names = materialize(mentions.withColumn("folded", F.expr(folded_name("nombre_canonico"))), "referee-names")
+    memberships = (
+        names.select("folded")
+        .distinct()
+        .selectExpr("folded", "explode(sequence(0, length(folded))) AS kept")
+        .selectExpr("*", "explode(IF(kept < length(folded), array(0, 1), array(0))) AS gap")
+        .selectExpr(
+            "folded AS node", "unhex(md5(concat(kept, ' ', left(folded, kept), substring(folded, kept + gap + 1)))) AS link"
+        )
+    )
+    grouped = materialize(connected_groups(names, "folded", memberships), "name-groups")
+    groups = grouped.groupBy("component").agg(
+        F.expr("min_by(nombre_canonico, struct(-n_mentions, nombre_canonico)) AS proposed_name"),
+        F.count("*").alias("group_size"),
+    )
+    return lookup_join(grouped, groups, ["component"]).selectExpr(
+        f"{surrogate_key('nombre_canonico')} AS arbitro_id", "nombre_canonico", "n_mentions", "proposed_name", "group_size"
+    )

@@ -1,0 +1,149 @@
+"""Incidents and people in more detail than the warehouse keeps. What relates them is worked out within each match."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from whistlebook import codes
+from whistlebook.codes import SIDES
+from whistlebook.functions.sql import count_where, label_of, let, literal, struct_of
+from whistlebook.functions.values import surrogate_key
+from whistlebook.operators.facts import CARDS, PENALTIES, REVIEWS, foul_section, unnest
+from whistlebook.operators.sheets import carried, draft_sheets, match_sheets
+
+# How many minutes may pass from a review to the penalty it brings about, and from a card to its review.
+_REVIEW_TO_PENALTY_MINUTES = 3
+_CARD_TO_REVIEW_MINUTES = 2
+
+# The lists of a line-up in the order they are searched, and what being in each makes a person.
+_LINEUP_ROLES = {"starts": "titular", "subs": "suplente", "staff": "tecnico"}
+
+_CARD_COUNTS = {"amarillas": codes.YELLOW, "segundas_amarillas": codes.SECOND_YELLOW, "rojas_directas": codes.STRAIGHT_RED}
+
+
+def penalty_outcome_and_origin(payloads: DataFrame) -> DataFrame:
+    """Each penalty with how it ended, and whether it was given on the field or after a video review."""
+    after_review = f"""exists(evento_var, review ->
+        review.kind_id = {codes.PENALTY_NOT_GIVEN_KIND} AND review.resultado = '{codes.OVERTURNED}'
+        AND bigint(minuto) - review.minuto BETWEEN 0 AND {_REVIEW_TO_PENALTY_MINUTES})"""
+    return unnest(match_sheets(payloads, PENALTIES, REVIEWS), "penalti", "evento_var").selectExpr(
+        "partido_id",
+        "event_pos",
+        "equipo_a_favor_id",
+        "minuto",
+        f"{label_of('kind_id', codes.PENALTY_OUTCOMES)} AS outcome",
+        f"CASE WHEN {after_review} THEN 'var' WHEN minuto IS NOT NULL THEN 'field' END AS origin",
+    )
+
+
+def effective_cards(payloads: DataFrame) -> DataFrame:
+    """Each card with the number of reviews about it, and whether it stood.
+
+    The feed does not link the two. A review is taken to be about the latest card shown shortly before it, to the
+    player it names if it names one.
+    """
+    candidates = f"""filter(tarjeta, card ->
+        bigint(review.minuto) - card.minuto BETWEEN 0 AND {_CARD_TO_REVIEW_MINUTES}
+        AND (review.jugador_nombre IS NULL OR review.jugador_nombre = card.jugador_nombre))"""
+    latest = f"array_max(transform({candidates}, card -> {struct_of(minuto='card.minuto', pos='card.event_pos')})).pos"
+    verdict = struct_of(card_pos=latest, revokes=f"review.resultado <=> '{codes.OVERTURNED}'")
+    card_reviews = f"filter(evento_var, review -> review.tipo_decision_revisada = '{codes.CARD_REVIEW}')"
+    sheets = draft_sheets(payloads, CARDS, REVIEWS).selectExpr(
+        "partido_id", "tarjeta", f"transform({card_reviews}, review -> {verdict}) AS verdicts"
+    )
+    return unnest(sheets, "tarjeta", "verdicts").selectExpr(
+        "partido_id",
+        "event_pos",
+        f"{surrogate_key('jugador_nombre')} AS jugador_id",
+        "tipo",
+        "minuto",
+        f"{count_where('verdicts', 'verdict -> verdict.card_pos = event_pos')} AS n_reviews",
+        "NOT exists(verdicts, verdict -> verdict.card_pos <=> event_pos AND verdict.revokes) AS is_effective",
+    )
+
+
+def atomic_fouls(payloads: DataFrame) -> DataFrame:
+    """Each foul with its minute, its team and its author: the longest line-up name right before the first bracket."""
+    players = f"concat({', '.join(f'lineups.{side}.starts, lineups.{side}.subs' for side in SIDES)})"
+    fitting = f"filter({players}, player -> player != '' AND endswith(lead_in, player))"
+    longest = f"array_max(transform({fitting}, player -> {struct_of(size='length(player)', name='player')})).name"
+    lead_in = "IF(contains(comment.content, '('), rtrim(substring_index(comment.content, '(', 1)), NULL)"
+    fouls = foul_section(
+        ("lineups",), minuto="comment.time", period="comment.period", jugador_nombre=let("lead_in", lead_in, longest)
+    )
+    return unnest(match_sheets(payloads, fouls), fouls.name).select(
+        "partido_id", "comment_pos", "equipo_id", "minuto", "period", "jugador_nombre"
+    )
+
+
+def card_recipients(payloads: DataFrame) -> DataFrame:
+    """Each card with its side, and whether it went to a starter, a substitute or the coaching staff."""
+
+    def of_own_side(value: str) -> str:
+        sides = (f"WHEN card.equipo_feed_id = equipo_{side}_feed_id THEN {value.format(side=side)}" for side in SIDES)
+        return f"CASE {' '.join(sides)} END"
+
+    roles = " ".join(
+        f"WHEN array_contains(lineup.{names}, card.jugador_nombre) THEN {literal(role)}"
+        for names, role in _LINEUP_ROLES.items()
+    )
+    card = struct_of(
+        event_pos="card.event_pos",
+        tipo="card.tipo",
+        jugador_nombre="card.jugador_nombre",
+        lado=of_own_side("'{side}'"),
+        receptor_tipo=let("lineup", of_own_side("lineups.{side}"), f"CASE {roles} ELSE 'desconocido' END"),
+    )
+    return unnest(draft_sheets(payloads, CARDS, carried("lineups")), f"transform(tarjeta, card -> {card})")
+
+
+def match_designations(payloads: DataFrame) -> DataFrame:
+    """The whole crew of each match: one row per role and person, with the number of people in that role."""
+    crew = "array_distinct(filter(officials, member -> member.role_id IS NOT NULL AND member.nombre IS NOT NULL))"
+    member = struct_of(
+        role_id="member.role_id",
+        arbitro_id=surrogate_key("member.nombre"),
+        nombre="member.nombre",
+        n_in_role=count_where("crew", "other -> other.role_id = member.role_id"),
+    )
+    return unnest(draft_sheets(payloads, carried("officials")), let("crew", crew, f"transform(crew, member -> {member})"))
+
+
+def player_season_records(payloads: DataFrame) -> DataFrame:
+    """Per season, team and player: the matches listed and started in, and the cards received in those."""
+
+    def team_list(names: str) -> str:
+        """A team's list of names. Should the team be on both sides, it has the names of both."""
+        lists = (f"IF(equipo_{side}_feed_id = team, lineups.{side}.{names}, array())" for side in SIDES)
+        return f"concat({', '.join(lists)})"
+
+    squads = (
+        draft_sheets(payloads, CARDS, carried("lineups"))
+        .where(F.col("temporada_id").isNotNull())
+        .withColumn("team", F.expr("explode(array_distinct(array(equipo_local_feed_id, equipo_visitante_feed_id)))"))
+        .selectExpr(
+            "temporada_id",
+            "team",
+            f"{team_list('starts')} AS starts",
+            f"{team_list('subs')} AS subs",
+            "filter(tarjeta, card -> card.equipo_feed_id = team) AS cards",
+        )
+    )
+    cards = {
+        name: count_where("cards", f"card -> card.jugador_nombre = player AND card.tipo = '{card_type}'")
+        for name, card_type in _CARD_COUNTS.items()
+    }
+    listing = struct_of(jugador_nombre="player", is_start="array_contains(starts, player)", **cards)
+    return (
+        squads.selectExpr("temporada_id", "team", f"inline(transform(array_union(starts, subs), player -> {listing}))")
+        .groupBy("temporada_id", "team", "jugador_nombre")
+        .agg(
+            F.count("*").alias("n_listed"),
+            F.count_if("is_start").alias("n_starts"),
+            *(F.sum(name).alias(name) for name in cards),
+        )
+        .selectExpr(
+            "temporada_id", f"{surrogate_key('team')} AS equipo_id", "jugador_nombre", "n_listed", "n_starts", *cards
+        )
+    )

@@ -1,0 +1,53 @@
+"""Hand-kept lists of matches to land."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from whistlebook.functions.json_text import is_json, json_type, string_member
+from whistlebook.functions.sql import columns_from
+from whistlebook.operators.skew import lookup_join
+
+
+class InvalidManifestError(ValueError):
+    """A manifest has an entry that gives no URL."""
+
+
+def normalize_manifest(entries: DataFrame, strict: bool = False, extra_members: Sequence[str] = ()) -> DataFrame:
+    """Bring each entry, a bare URL or an object, to `slug` and `url`. Without a slug, the URL serves as one.
+
+    An entry that gives no URL is flagged by `is_valid`, or raises `InvalidManifestError` in strict mode.
+    `extra_members` names further text members of the entries to return as columns.
+    """
+    as_object = f"""CASE IF({is_json("entry_json")}, {json_type("entry_json")}, NULL)
+        WHEN 'object' THEN entry_json
+        WHEN 'string' THEN concat('{{"url":', entry_json, '}}')
+    END"""
+    members = {name: string_member("entry", name) for name in ("slug", "url", *extra_members)}
+    normalized = entries.selectExpr("*", columns_from("entry", as_object, members)).selectExpr(
+        "entry_id",
+        "manifest",
+        "IF(url != '', coalesce(nullif(slug, ''), url), NULL) AS slug",
+        "nullif(url, '') AS url",
+        "coalesce(url != '', false) AS is_valid",
+        *extra_members,
+        "entry_json",
+    )
+    if strict and (invalid := normalized.where(~F.col("is_valid")).orderBy("entry_id").first()):
+        raise InvalidManifestError(f"Entry {invalid.entry_id} of {invalid.manifest} has no URL: {invalid.entry_json}")
+    return normalized.drop("entry_json")
+
+
+def accepted_entries(normalized: DataFrame) -> DataFrame:
+    """The entries of the manifests that are valid throughout. One bad entry casts doubt on its whole list."""
+    rejected = normalized.where(~F.col("is_valid")).select("manifest").distinct()
+    return lookup_join(normalized, rejected, ["manifest"], "anti")
+
+
+def rejected_entries(entries: DataFrame) -> DataFrame:
+    """The invalid entries, as written, for which their manifests are rejected."""
+    invalid = normalize_manifest(entries).where(~F.col("is_valid"))
+    return entries.join(invalid, "entry_id", "semi").select("manifest", "entry_id", "entry_json")

@@ -1,0 +1,277 @@
+"""The five gold relations.
+
+All of them are aggregations of one relation, the ledger: a row for each match and for each of its facts, with the
+match's referee and season beside it. No mart joins facts to one another, so none can multiply rows, and each needs
+a single shuffle that follows a partial aggregation. The ledger comes either from match sheets, without any join, or
+from the stored silver tables, which is how the catalog's views get it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from whistlebook.codes import OVERTURNED, SECOND_YELLOW, STRAIGHT_RED, UPHELD, YELLOW
+from whistlebook.functions.sql import literal, rows_of, run_sql, struct_of, with_inputs
+from whistlebook.functions.values import rounded_rate, season_label
+from whistlebook.operators.facts import FACT_TABLES
+from whistlebook.operators.sheets import match_sheets
+from whistlebook.sources.scratch import materialize
+
+
+class Metric(NamedTuple):
+    """Something referees are ranked by, with the names of its columns in the ranking."""
+
+    name: str
+    total: str
+    rate: str
+    median: str | None = None
+
+
+# Only frequent incidents have a league median; for rare ones a single season says too little.
+METRICS = (
+    Metric("amarillas", "total_amarillas", "tasa_amarillas", "mediana_liga_tasa_amarillas"),
+    Metric("segundas_amarillas", "total_segundas_amarillas", "tasa_segundas_amarillas"),
+    Metric("rojas_directas", "total_rojas_directas", "tasa_rojas_directas"),
+    Metric("penaltis", "total_penaltis", "tasa_penaltis"),
+    Metric("faltas", "total_faltas", "tasa_faltas", "mediana_liga_tasa_faltas"),
+    Metric("var_con_impacto", "decisiones_var_con_impacto", "tasa_var_con_impacto"),
+)
+MEDIAN_METRICS = tuple(metric for metric in METRICS if metric.median)
+
+RANKING_KEY = ("arbitro_id", "temporada_id")
+RANKING_LABELS = ("nombre_canonico", "temporada_etiqueta")
+
+_MATCH_CONTEXT = ("partido_id", "temporada_id", "slug", "jornada", "fecha", "arbitro_principal_id AS arbitro_id")
+
+# The ledger's fact columns: the type of each, and the tables that fill it. `hecho` names a row's table.
+_LEDGER_COLUMNS = {
+    "tipo": ("string", ["tarjeta"]),
+    "minuto": ("int", ["tarjeta", "penalti", "evento_var"]),
+    "equipo_id": ("string", ["tarjeta", "faltas_equipo_partido"]),
+    "equipo_a_favor_id": ("string", ["penalti"]),
+    "equipo_en_contra_id": ("string", ["penalti"]),
+    "tipo_decision_revisada": ("string", ["evento_var"]),
+    "resultado": ("string", ["evento_var"]),
+    "n_faltas": ("bigint", ["faltas_equipo_partido"]),
+    "minutos_primera": ("int", ["anadido_partido"]),
+    "minutos_segunda": ("int", ["anadido_partido"]),
+}
+
+# A referee's totals over ledger rows. All of them add up, so stored totals can be corrected by differences.
+TOTALS = {
+    "partidos_dirigidos": "count_if(hecho = 'partido')",
+    "total_amarillas": f"count_if(tipo = '{YELLOW}')",
+    "total_segundas_amarillas": f"count_if(tipo = '{SECOND_YELLOW}')",
+    "total_rojas_directas": f"count_if(tipo = '{STRAIGHT_RED}')",
+    "total_penaltis": "count_if(hecho = 'penalti')",
+    "total_faltas": "sum(coalesce(n_faltas, 0))",
+    "decisiones_var_con_impacto": f"count_if(resultado = '{OVERTURNED}')",
+    "partidos_con_anadido": "count_if(hecho = 'anadido_partido')",
+    "minutos_anadidos": "sum(coalesce(minutos_primera, 0L) + coalesce(minutos_segunda, 0L))",
+}
+
+# Matches that announce no added time are left out of the mean; a missing half of the others counts as 0.
+MEAN_ADDED_TIME = "try_divide(minutos_anadidos, partidos_con_anadido) AS promedio_anadido_partido"
+
+
+def _entry(table: str) -> str:
+    """The ledger's fact columns for a row, `fact`, of a silver table."""
+    columns = {
+        name: f"fact.{name}" if table in tables else f"CAST(NULL AS {sql_type})"
+        for name, (sql_type, tables) in _LEDGER_COLUMNS.items()
+    }
+    return struct_of(hecho=literal(table), **columns)
+
+
+def _totals_query(*group: str) -> str:
+    return f"""
+        SELECT {", ".join(group)}, {", ".join(f"{total} AS {name}" for name, total in TOTALS.items())}
+        FROM ledger
+        WHERE arbitro_id IS NOT NULL AND temporada_id IS NOT NULL
+        GROUP BY ALL
+    """
+
+
+def _medians_query() -> str:
+    """Each season's exact median rates, from `totals`.
+
+    Referees are first counted per distinct rate. Rates are fractions of small numbers, so the window runs over a
+    short list however many referees a season has. The two middle rates are averaged as fractions and rounded once.
+    """
+    metrics = rows_of(*(struct_of(metric=literal(metric.name), total=metric.total) for metric in MEDIAN_METRICS))
+    median = rounded_rate("low.total * high.matches + high.total * low.matches", "2 * low.matches * high.matches")
+    columns = (f"max({median}) FILTER (WHERE metric = '{m.name}') AS {m.median}" for m in MEDIAN_METRICS)
+    return f"""
+        WITH rates AS (
+            SELECT temporada_id, metric, total / partidos_dirigidos AS rate, count(*) AS referees,
+                   struct(CAST(min(total) AS decimal(19)) AS total,
+                          CAST(min(partidos_dirigidos) AS decimal(14)) AS matches) AS fraction
+            FROM (SELECT temporada_id, partidos_dirigidos, {metrics} FROM totals)
+            GROUP BY ALL
+        ), placed AS (
+            SELECT *,
+                   sum(referees) OVER (PARTITION BY temporada_id, metric ORDER BY rate) AS referees_so_far,
+                   sum(referees) OVER (PARTITION BY temporada_id, metric) / 2 AS half
+            FROM rates
+        ), middles AS (
+            SELECT temporada_id, metric, min_by(fraction, rate) AS low, max_by(fraction, rate) AS high
+            FROM placed
+            WHERE half BETWEEN referees_so_far - referees AND referees_so_far
+            GROUP BY ALL
+        )
+        SELECT temporada_id, {", ".join(columns)} FROM middles GROUP BY ALL
+    """
+
+
+_RANKING = f"""
+    SELECT {", ".join(RANKING_KEY + RANKING_LABELS)}, partidos_dirigidos,
+           {", ".join(metric.total for metric in METRICS)},
+           {MEAN_ADDED_TIME},
+           {", ".join(f"{rounded_rate(metric.total, 'partidos_dirigidos')} AS {metric.rate}" for metric in METRICS)},
+           {", ".join(metric.median for metric in MEDIAN_METRICS)}
+    FROM totals LEFT JOIN ({_medians_query()}) USING (temporada_id)
+"""
+
+_MATCH_SUMMARY = """
+    SELECT partido_id, temporada_id, slug, jornada, fecha, arbitro_id AS arbitro_principal_id,
+           count_if(hecho = 'tarjeta') AS n_tarjetas,
+           count_if(hecho = 'penalti') AS n_penaltis,
+           sum(n_faltas) AS n_faltas,
+           max(minutos_primera) AS minutos_primera,
+           max(minutos_segunda) AS minutos_segunda,
+           count_if(hecho = 'evento_var') AS n_eventos_var
+    FROM ledger
+    GROUP BY ALL
+"""
+
+_REFEREE_EVENTS = """
+    SELECT arbitro_id, temporada_id, partido_id,
+           IF(hecho = 'penalti', hecho, coalesce(tipo, concat('var_', resultado))) AS tipo_evento,
+           minuto,
+           coalesce(equipo_id, equipo_a_favor_id) AS equipo_id
+    FROM ledger
+    WHERE arbitro_id IS NOT NULL AND hecho IN ('tarjeta', 'penalti', 'evento_var')
+"""
+
+# A penalty counts once for each of its teams. A row that lacks its season or its team is listed but counts nothing.
+_TEAM_BREAKDOWN = f"""
+    WITH involved AS (
+        SELECT arbitro_id, temporada_id, tipo, n_faltas,
+               explode(IF(hecho = 'penalti',
+                          map('a_favor', equipo_a_favor_id, 'en_contra', equipo_en_contra_id),
+                          map('propio', equipo_id))) AS (papel, equipo)
+        FROM ledger
+        WHERE arbitro_id IS NOT NULL AND (hecho = 'penalti' OR equipo_id IS NOT NULL)
+    )
+    SELECT arbitro_id, temporada_id, equipo AS equipo_id,
+           count_if(counts AND tipo = '{YELLOW}') AS total_amarillas,
+           count_if(counts AND tipo = '{SECOND_YELLOW}') AS total_segundas_amarillas,
+           count_if(counts AND tipo = '{STRAIGHT_RED}') AS total_rojas_directas,
+           count_if(counts AND papel = 'a_favor') AS total_penaltis_a_favor,
+           count_if(counts AND papel = 'en_contra') AS total_penaltis_en_contra,
+           sum(IF(counts, coalesce(n_faltas, 0), 0)) AS total_faltas
+    FROM (SELECT *, temporada_id IS NOT NULL AND equipo IS NOT NULL AS counts FROM involved)
+    GROUP BY ALL
+"""
+
+_VAR_BREAKDOWN = f"""
+    SELECT arbitro_id, temporada_id, tipo_decision_revisada,
+           count_if(resultado = '{OVERTURNED}') AS total_modifica,
+           count_if(resultado = '{UPHELD}') AS total_confirma
+    FROM ledger
+    WHERE arbitro_id IS NOT NULL AND hecho = 'evento_var'
+    GROUP BY ALL
+"""
+
+
+def gold_queries(silver: str) -> dict[str, str]:
+    """The gold relations as queries of the silver tables in the namespace `silver`."""
+    entries = " UNION ALL ".join(
+        f"SELECT partido_id, entry.* FROM (SELECT partido_id, {_entry(table)} AS entry FROM {silver}.{table} AS fact)"
+        for table in ("partido", *FACT_TABLES)
+    )
+    stored_ledger = f"""
+        SELECT * FROM (SELECT {", ".join(_MATCH_CONTEXT)} FROM {silver}.partido) JOIN ({entries}) USING (partido_id)
+    """
+    labelled_totals = f"""
+        SELECT *, etiqueta AS temporada_etiqueta
+        FROM ({_totals_query(*RANKING_KEY)})
+        JOIN {silver}.arbitro USING (arbitro_id)
+        JOIN {silver}.temporada USING (temporada_id)
+    """
+    queries = {
+        "v_ranking_arbitro": with_inputs(_RANKING, totals=labelled_totals),
+        "v_resumen_partido": _MATCH_SUMMARY,
+        "v_evento_arbitro": _REFEREE_EVENTS,
+        "v_ficha_arbitro_equipo": _TEAM_BREAKDOWN,
+        "v_ficha_arbitro_var": _VAR_BREAKDOWN,
+    }
+    return {name: with_inputs(query, ledger=stored_ledger) for name, query in queries.items()}
+
+
+def ledger_of(sheets: DataFrame, tables: Sequence[str] = tuple(FACT_TABLES)) -> DataFrame:
+    """The ledger of match sheets, with the facts of the given silver `tables`."""
+    entries = [f"array({_entry('partido')})"]
+    entries += [f"transform({FACT_TABLES[table].rows}, fact -> {_entry(table)})" for table in tables]
+    return sheets.selectExpr(
+        *_MATCH_CONTEXT,
+        "arbitro_principal_nombre AS nombre_canonico",
+        "temporada_opta_id",
+        f"inline(concat({', '.join(entries)}))",
+    )
+
+
+def build_ledger(payloads: DataFrame, tables: Sequence[str] = tuple(FACT_TABLES)) -> DataFrame:
+    """The ledger of raw payloads. Only what the facts of the given silver `tables` need is parsed."""
+    return ledger_of(match_sheets(payloads, *(FACT_TABLES[table].section for table in tables)), tables)
+
+
+def within_rounds(ledger: DataFrame, first: int, last: int) -> DataFrame:
+    """Cut a ledger to a range of rounds, both ends included. Every mart made from it follows the cut."""
+    return ledger.where(F.col("jornada").between(first, last))
+
+
+def referee_totals(ledger: DataFrame) -> DataFrame:
+    """The `TOTALS` of each main referee and season, with the referee's name and the season's label."""
+    totals = run_sql(_totals_query(*RANKING_KEY, "nombre_canonico", "temporada_opta_id"), ledger=ledger)
+    label = f"{season_label('temporada_opta_id')} AS temporada_etiqueta"
+    return totals.selectExpr(*RANKING_KEY, "nombre_canonico", label, *TOTALS)
+
+
+def league_medians(totals: DataFrame) -> DataFrame:
+    """Per season, the median of the referees' unrounded yellow card and foul rates. Each referee weighs the same."""
+    return run_sql(_medians_query(), totals=totals)
+
+
+def rank_totals(totals: DataFrame) -> DataFrame:
+    """The ranking that follows from referee totals: rates per match, mean added time and league medians."""
+    return run_sql(_RANKING, totals=totals)
+
+
+def referee_ranking(ledger: DataFrame) -> DataFrame:
+    """Per main referee and season: matches, totals, rates and league medians. There is no minimum of matches."""
+    return rank_totals(materialize(referee_totals(ledger), "totals"))
+
+
+def match_summary(ledger: DataFrame) -> DataFrame:
+    """All facts of each match in one row. Fouls and added time are null, not 0, where the commentary has none."""
+    return run_sql(_MATCH_SUMMARY, ledger=ledger)
+
+
+def referee_events(ledger: DataFrame) -> DataFrame:
+    """One timeline of each main referee's cards, penalties and video reviews."""
+    return run_sql(_REFEREE_EVENTS, ledger=ledger)
+
+
+def referee_team_breakdown(ledger: DataFrame) -> DataFrame:
+    """Each referee's cards, penalties and fouls by season and team, in raw counts."""
+    return run_sql(_TEAM_BREAKDOWN, ledger=ledger)
+
+
+def referee_var_breakdown(ledger: DataFrame) -> DataFrame:
+    """Each referee's overturned and upheld decisions by season and type of review."""
+    return run_sql(_VAR_BREAKDOWN, ledger=ledger)

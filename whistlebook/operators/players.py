@@ -1,0 +1,137 @@
+"""Telling players apart. The feed gives them no id, so the warehouse's name key merges namesakes.
+
+The evidence is where and when a name appears:
+
+* A name's consecutive seasons at one club are one spell of one person.
+* Nobody plays for two clubs at once, so spells that overlap in time are different people.
+* A spell continues in a later one if, in that transfer window, it is the name's only departure and the later one
+  its only arrival. Failing that, it continues in the name's next spell at the same club.
+
+Where the evidence is ambiguous, spells stay apart: a split career is easier to repair than two merged ones.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from whistlebook.functions.values import is_in_season, season_start_year, surrogate_key
+from whistlebook.operators.components import connected_groups
+from whistlebook.operators.sheets import by_side, carried, draft_sheets
+from whistlebook.operators.skew import first_per, lookup_join
+from whistlebook.sources.scratch import materialize
+
+_AT_CLUB = ("jugador_nombre", "equipo_id")
+
+
+def resolve_player_identities(payloads: DataFrame) -> DataFrame:
+    """One row per name, team and season, with the person it is: `persona_id`.
+
+    The id derives from the person's first spell, so it stays the same as later seasons arrive. Facts reach it
+    through `jugador_id`, `equipo_id` and their match's `temporada_id`. `n_namesakes` counts the people of that name.
+    """
+    stints = materialize(_with_spells(_stints(payloads)), "stints")
+    spells = stints.groupBy(*_AT_CLUB, "spell").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+    )
+    continuations = materialize(_continuations(spells), "continuations")
+    memberships = continuations.selectExpr("explode(array(earlier, later)) AS node", "earlier AS link")
+    # A career has at most a few rows per season, so this window is small whatever the name.
+    career = Window.partitionBy("component").orderBy("year", F.asc_nulls_last("first_day"), "spell")
+    people = connected_groups(stints, "spell", memberships).withColumn("persona_id", F.first("spell").over(career))
+    people = materialize(people, "people")
+    namesakes = people.groupBy("jugador_nombre").agg(F.count_distinct("persona_id").alias("n_namesakes"))
+    return lookup_join(people, namesakes, ["jugador_nombre"]).selectExpr(
+        "persona_id",
+        f"{surrogate_key('jugador_nombre')} AS jugador_id",
+        *_AT_CLUB,
+        "temporada_id",
+        "first_day",
+        "last_day",
+        "n_matches",
+        "n_namesakes",
+    )
+
+
+def _stints(payloads: DataFrame) -> DataFrame:
+    """Each name's matches for a team in a season, from line-ups and events.
+
+    A match with one team on both sides is left out, since half of its players are under the wrong club, and so is
+    a date outside the match's season.
+    """
+
+    def squad(side: str) -> dict[str, str]:
+        in_events = f"filter(events, event -> event.equipo_feed_id = equipo_{side}_feed_id).jugador_nombre"
+        on_pitch = f"array_except(array_compact(coalesce({in_events}, array())), lineups.{side}.staff)"
+        return {"players": f"array_distinct(concat(lineups.{side}.starts, lineups.{side}.subs, {on_pitch}))"}
+
+    sheets = draft_sheets(payloads, carried("events"), carried("lineups")).where(
+        "temporada_id IS NOT NULL AND NOT equipo_local_id <=> equipo_visitante_id"
+    )
+    appearances = (
+        by_side(sheets, squad)
+        .where(F.col("equipo_id").isNotNull())
+        .selectExpr(
+            "explode(array_remove(players, '')) AS jugador_nombre",
+            "equipo_id",
+            "temporada_id",
+            f"try_cast({season_start_year('temporada_opta_id')} AS smallint) + 0 AS year",
+            f"IF({is_in_season('fecha', 'temporada_opta_id')}, fecha, NULL) AS day",
+        )
+    )
+    return appearances.groupBy(*_AT_CLUB, "temporada_id", "year").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").alias("n_matches")
+    )
+
+
+def _with_spells(stints: DataFrame) -> DataFrame:
+    """Add `spell`, an id shared by a name's consecutive seasons at one club."""
+    seasons = Window.partitionBy(*_AT_CLUB).orderBy("year", "temporada_id")
+    continues = F.col("year") - F.lag("year").over(seasons) <= 1
+    opening_season = F.last(F.when(continues, None).otherwise(F.col("temporada_id")), ignorenulls=True).over(seasons)
+    return stints.withColumn("spell", F.md5(F.concat("equipo_id", opening_season, "jugador_nombre")))
+
+
+def _continuations(spells: DataFrame) -> DataFrame:
+    """Pairs of an `earlier` spell and the `later` one that continues it. No spell is either of them twice."""
+    at_club = Window.partitionBy(*_AT_CLUB).orderBy("first_year", "spell")
+    spells = spells.withColumns(
+        {
+            "next_spell": F.lead("spell").over(at_club),
+            "back_on": F.lead("first_day").over(at_club),
+            "left_on": F.lag("last_day").over(at_club),
+        }
+    )
+    returns = spells.dropna(subset="next_spell").selectExpr("spell AS earlier", "next_spell AS later", "int(NULL) AS gap")
+    candidates = _transfers(spells).union(returns)
+    closest = F.asc_nulls_last("gap")
+    return first_per(first_per(candidates, ["earlier"], [closest, "later"]), ["later"], [closest, "earlier"])
+
+
+def _transfers(spells: DataFrame) -> DataFrame:
+    """The unambiguous moves between clubs, with the days from the last match at one to the first at the other.
+
+    Transfer windows are numbered so that 2y is the one during season y, and 2y + 1 the summer after it. Departures
+    and arrivals are counted per name and window, never paired, so a common name costs no more than its spells.
+    """
+    moves = spells.selectExpr(
+        "jugador_nombre",
+        "struct(spell, first_day, last_day, back_on, left_on) AS spell",
+        """stack(4,
+            true, 2 * last_year, true, 2 * last_year + 1, false, 2 * first_year - 1, false, 2 * first_year
+        ) AS (leaves, transfer_window)""",
+    )
+    # A spell within one season both arrives and leaves in its window, so the first to end is taken as the departure
+    # and the last to begin as the arrival; a move needs exactly these two spells.
+    windows = moves.groupBy("jugador_nombre", "transfer_window").agg(
+        F.expr("min_by(spell, spell.last_day) FILTER (WHERE leaves) AS old"),
+        F.expr("max_by(spell, spell.first_day) FILTER (WHERE NOT leaves) AS new"),
+        F.count_distinct("spell.spell").alias("n_spells"),
+    )
+    return windows.where(
+        """n_spells = 2 AND old.last_day < new.first_day
+        AND (old.back_on <= new.last_day OR new.left_on >= old.first_day) IS NOT TRUE"""
+    ).selectExpr("old.spell AS earlier", "new.spell AS later", "datediff(new.first_day, old.last_day) AS gap")

@@ -1,0 +1,228 @@
+"""Getting to know the feed: its codes, its shape, its wordings, its sizes, and samples to check by hand."""
+
+from __future__ import annotations
+
+import json
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from whistlebook.codes import SENDING_OFF_TYPES
+from whistlebook.functions.sql import let, literal, rows_of, struct_of
+from whistlebook.functions.text import wording
+from whistlebook.operators.facts import ADDED_TIME, CARDS, FOULS, MATCH_FOULS, PENALTIES, REVIEWS, cards_of_type
+from whistlebook.operators.sheets import Section, match_sheets
+from whistlebook.operators.skew import first_per, lookup_join
+from whistlebook.operators.staging import match_documents
+from whistlebook.sources.scratch import materialize
+
+# A sketch of 2^14 buckets takes 8 KB and estimates a count with a standard error of 0.8%.
+_SKETCH_LOG_BUCKETS = 14
+
+# A quantile's rank is off by at most the number of values divided by this.
+_QUANTILE_ACCURACY = 10_000
+
+
+def feed_code_inventory(payloads: DataFrame) -> DataFrame:
+    """The event kinds, comment kinds and official roles in use per season, with how often and with which values."""
+    feeds = {
+        "event": ("events", "kind_id", "jugador_nombre"),
+        "comment": ("comments", "kind_id", "content"),
+        "role": ("officials", "role_id", "nombre"),
+    }
+    usages = ", ".join(
+        f"coalesce(transform({part}, item -> "
+        f"{struct_of(feed=literal(feed), code=f'item.{code}', value=f'item.{value}')}), array())"
+        for feed, (part, code, value) in feeds.items()
+    )
+    documents = match_documents(payloads, "temporada_opta_id", *(part for part, _, _ in feeds.values()))
+    key = ["temporada_opta_id", "feed", "code"]
+    per_value = (
+        documents.selectExpr("temporada_opta_id", _marking_firsts(f"concat({usages})", ["feed", "code"], ["value"]))
+        .groupBy(*key, "value")
+        .agg(F.count("*").alias("n_rows"), F.count_if("is_first").alias("n_matches"))
+    )
+    return per_value.groupBy(*key).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_matches").alias("n_matches"),
+        F.count("value").alias("n_values"),
+        F.expr("sum(IF(value IS NULL, n_rows, 0)) AS n_null_values"),
+        F.min("value").alias("example"),
+    )
+
+
+def comment_wording_variants(payloads: DataFrame) -> DataFrame:
+    """The wordings of each comment kind, with teams, numbers and names masked, and each one's share of its kind."""
+    worded = struct_of(kind_id="comment.kind_id", wording=wording("comment.content"))
+    wordings = f"transform(filter(comments, comment -> comment.content IS NOT NULL), comment -> {worded})"
+    variants = (
+        match_documents(payloads, "comments")
+        .selectExpr(_marking_firsts(wordings, ["kind_id", "wording"]))
+        .groupBy("kind_id", "wording")
+        .agg(F.count("*").alias("n_comments"), F.count_if("is_first").alias("n_matches"))
+    )
+    variants = materialize(variants, "wordings")
+    kinds = variants.groupBy("kind_id").agg(F.sum("n_comments").alias("of_kind"))
+    return lookup_join(variants, kinds, ["kind_id"]).selectExpr(*variants.columns, "n_comments / of_kind AS share")
+
+
+def payload_path_inventory(raw: DataFrame) -> DataFrame:
+    """Every path and JSON type in the valid payloads of all sources, with counts and when it was first and last seen.
+
+    This is how a change in the site's documents gets noticed, so no schema is assumed. Spark has no function that
+    walks a document to any depth; a small Python walker does, and tallies within its task, so that little is shuffled.
+    """
+    type_names = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+    columns = ["json_path", "json_type", "n_values", "n_payloads", "first_seen", "last_seen"]
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def count_values(document: object) -> Counter:
+        counts = Counter()
+        pending = [("$", [document])]
+        while pending:
+            path, values = pending.pop()
+            members, elements = defaultdict(list), []
+            for value in values:
+                counts[path, type(value)] += 1
+                if type(value) is dict:
+                    for name, member in value.items():
+                        members[name].append(member)
+                elif type(value) is list:
+                    elements += value
+            pending += [(f"{path}.{name}", found) for name, found in members.items()]
+            if elements:
+                pending.append((f"{path}[]", elements))
+        return counts
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
+        for batch in batches:
+            n_values, seen_at = Counter(), defaultdict(list)
+            for payload, fetched_at in zip(batch.column(0), batch.column(1).to_pylist()):
+                try:
+                    counts = count_values(decoder.decode(payload.as_py()))
+                except (ValueError, RecursionError):
+                    continue
+                n_values.update(counts)
+                for typed_path in counts:
+                    seen_at[typed_path].append(fetched_at)
+            rows = [
+                (path.encode(errors="replace").decode(), type_names[kind], n_values[path, kind], len(at), min(at), max(at))
+                for (path, kind), at in seen_at.items()
+            ]
+            if rows:
+                yield pa.record_batch([pa.array(column) for column in zip(*rows)], names=columns)
+
+    payloads = raw.where(F.col("payload_json").isNotNull()).select("payload_json", F.unix_micros("fetched_at"))
+    schema = ", ".join(f"{name} {'string' if name.startswith('json') else 'bigint'}" for name in columns)
+    return (
+        payloads.mapInArrow(tally, schema)
+        .groupBy("json_path", "json_type")
+        .agg(
+            F.sum("n_values").alias("n_values"),
+            F.sum("n_payloads").alias("n_payloads"),
+            F.timestamp_micros(F.min("first_seen")).alias("first_seen"),
+            F.timestamp_micros(F.max("last_seen")).alias("last_seen"),
+        )
+    )
+
+
+def stratified_match_sample(payloads: DataFrame, per_stratum: int = 10) -> DataFrame:
+    """Matches to check by hand: per season, some with a sending-off, a penalty, a review, and with none of these.
+
+    The least match ids are drawn. Being hashes, they make the draw arbitrary but repeatable.
+    """
+    strata = {
+        "sending_off": f"{cards_of_type(*SENDING_OFF_TYPES)} > 0",
+        "penalty": "size(penalti) > 0",
+        "review": "size(evento_var) > 0",
+    }
+    rare = f"array_compact(array({', '.join(f'IF({test}, {literal(name)}, NULL)' for name, test in strata.items())}))"
+    sheets = match_sheets(payloads, CARDS, PENALTIES, REVIEWS, Section("source_url", (), "source_url"))
+    members = sheets.where(F.col("temporada_id").isNotNull()).selectExpr(
+        "temporada_id",
+        f"""explode({let("rare", rare, "IF(size(rare) > 0, rare, array('plain'))")}) AS stratum""",
+        "partido_id",
+        "slug",
+        "source_url",
+    )
+    members = materialize(members, "strata")
+    key = ["temporada_id", "stratum"]
+    sizes = members.groupBy(*key).agg(F.count("*").alias("stratum_size"))
+    return first_per(members, key, ["partido_id"], per_stratum).join(sizes, key)
+
+
+def approx_season_cardinalities(payloads: DataFrame) -> DataFrame:
+    """Estimated numbers of distinct players, events, referees and teams, per season and, as scope null, overall.
+
+    Each season gets a sketch of fixed size, and the overall figure comes from merging those.
+    """
+    entities = {
+        "player": "events.jugador_nombre",
+        "event": "events.feed_event_id",
+        "referee": "array(arbitro_principal_nombre, arbitro_var_nombre)",
+        "team": "array(equipo_local_feed_id, equipo_visitante_feed_id)",
+    }
+    mentions = rows_of(
+        *(
+            struct_of(entity=literal(entity), hashes=f"transform(array_compact({values}), value -> xxhash64(value))")
+            for entity, values in entities.items()
+        )
+    )
+    parts = ("events", "arbitro_principal_nombre", "arbitro_var_nombre", "equipo_local_feed_id", "equipo_visitante_feed_id")
+    per_season = (
+        match_documents(payloads, "temporada_opta_id", *parts)
+        .selectExpr("temporada_opta_id AS season", mentions)
+        .selectExpr("season", "entity", "explode_outer(hashes) AS hash")
+        .groupBy("season", "entity")
+        .agg(F.count("hash").alias("n_mentions"), F.hll_sketch_agg("hash", _SKETCH_LOG_BUCKETS).alias("sketch"))
+    )
+    nothing_yet = rows_of(*(struct_of(entity=literal(entity), n_mentions="0L") for entity in entities))
+    return (
+        per_season.unionByName(payloads.sparkSession.sql(f"SELECT {nothing_yet}"), allowMissingColumns=True)
+        .withColumn("scope", F.expr("explode(array_distinct(array(season, NULL)))"))
+        .groupBy("scope", "entity")
+        .agg(
+            F.sum("n_mentions").alias("n_mentions"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        )
+    )
+
+
+def approx_match_quantiles(payloads: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
+    """Estimated percentiles of the cards, fouls and added minutes of a season's matches, to set sane ranges by."""
+    metrics = {
+        "n_tarjetas": "size(tarjeta)",
+        "n_faltas": MATCH_FOULS,
+        "minutos_primera": "anadido.minutos_primera",
+        "minutos_segunda": "anadido.minutos_segunda",
+    }
+    values = rows_of(*(struct_of(metric=literal(name), value=f"bigint({value})") for name, value in metrics.items()))
+    quantiles = F.percentile_approx("value", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    listed = (
+        struct_of(pct=str(percent), n_values="n", approx_value=f"quantiles[{place}]")
+        for place, percent in enumerate(percents)
+    )
+    return (
+        match_sheets(payloads, CARDS, FOULS, ADDED_TIME)
+        .selectExpr("temporada_id", values)
+        .dropna()
+        .groupBy("temporada_id", "metric")
+        .agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
+        .selectExpr("temporada_id", "metric", rows_of(*listed))
+    )
+
+
+def _marking_firsts(items: str, key: Sequence[str], others: Sequence[str] = ()) -> str:
+    """A generator of a match's `items`, structs of `key` and `others`, in which `is_first` marks one item per key.
+
+    Counting the marks counts matches, without the shuffle of every item that a distinct count would need.
+    """
+    differs = " OR ".join(f"NOT item.{name} <=> ordered[place - 1].{name}" for name in key)
+    marked = struct_of(**{name: f"item.{name}" for name in (*key, *others)}, is_first=f"IF(place = 0, true, {differs})")
+    return f"inline({let('ordered', f'sort_array({items})', f'transform(ordered, (item, place) -> {marked})')})"

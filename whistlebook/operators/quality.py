@@ -1,0 +1,168 @@
+"""Data tests: four kinds of rule, and the violations of each. They report and never repair.
+
+Every check takes relations by name and any number of rules. A relation is scanned once per check, however many of
+its columns are tested, and all rules of a check share one shuffle.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import ClassVar
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from whistlebook.functions.sql import is_in, literal, rows_of, struct_of
+
+Relations = Mapping[str, DataFrame]
+
+_RULE_KEY = ["relation_name", "column_name"]
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A statement about one column of a relation."""
+
+    test_name: ClassVar[str]
+    relation: str
+    column: str
+
+
+@dataclass(frozen=True)
+class NotNull(Rule):
+    """The column is never null. `owner` is the column that tells which match or entity to look at."""
+
+    test_name = "not_null"
+    owner: str
+
+
+@dataclass(frozen=True)
+class Unique(Rule):
+    """No value occurs twice, nulls aside. In a composite key, written `a,b`, null is a value like any other."""
+
+    test_name = "unique"
+
+
+@dataclass(frozen=True)
+class Relationship(Rule):
+    """Every non-null value occurs in the parent's column."""
+
+    test_name = "relationships"
+    parent: str
+    parent_column: str
+
+
+@dataclass(frozen=True)
+class AcceptedValues(Rule):
+    """Every non-null value is one of `values`."""
+
+    test_name = "accepted_values"
+    values: tuple[str | int, ...]
+
+
+def check_not_null(relations: Relations, rules: Iterable[NotNull]) -> DataFrame:
+    """The number of null values for each rule and owner that has any."""
+    nulls = _values(relations, rules, lambda rule: f"string({rule.owner})", lambda rule: f"{rule.column} IS NULL")
+    return _counted(nulls).withColumnRenamed("value", "owner_id")
+
+
+def check_unique(relations: Relations, rules: Iterable[Unique]) -> DataFrame:
+    """The keys that occur more than once, with the number of rows that hold each."""
+
+    def key(rule: Unique) -> str:
+        return f"array({', '.join(f'string({column})' for column in rule.column.split(','))})"
+
+    keys = _values(relations, rules, key, lambda rule: "true" if "," in rule.column else f"{rule.column} IS NOT NULL")
+    repeated = _counted(keys).where(F.col("n_rows") > 1)
+    return repeated.selectExpr(*_RULE_KEY, "array_join(value, ',', '') AS key_value", "n_rows")
+
+
+def check_relationships(relations: Relations, rules: Sequence[Relationship]) -> DataFrame:
+    """The values that have no parent, with the number of rows that hold each.
+
+    Children are counted per value before the join, so a value that most rows share is no burden.
+    """
+    children = _values(relations, rules, lambda rule: f"string({rule.column})")
+    parents = _values(relations, rules, lambda rule: f"string({rule.parent_column})", source=lambda rule: rule.parent)
+    orphans = _counted(children.where(F.col("value").isNotNull())).join(
+        parents.distinct(), [*_RULE_KEY, "value"], "anti"
+    )
+    return orphans.withColumnRenamed("value", "orphan_value")
+
+
+def check_accepted_values(relations: Relations, rules: Iterable[AcceptedValues]) -> DataFrame:
+    """The values outside their list, with the number of rows that hold each."""
+    strays = _values(
+        relations, rules, lambda rule: f"string({rule.column})", lambda rule: f"NOT {is_in(rule.column, rule.values)}"
+    )
+    return _counted(strays).withColumnRenamed("value", "bad_value")
+
+
+_CHECKS = {
+    NotNull: check_not_null,
+    Unique: check_unique,
+    Relationship: check_relationships,
+    AcceptedValues: check_accepted_values,
+}
+
+
+def find_violations(relations: Relations, rules: Sequence[Rule]) -> DataFrame:
+    """The violations of rules of any kind. `value` is the owner of a null, and otherwise the offending value."""
+    found = (
+        _CHECKS[kind](relations, of_kind)
+        .toDF(*_RULE_KEY, "value", "n_rows")
+        .selectExpr(f"{literal(kind.test_name)} AS test_name", "*")
+        for kind, of_kind in _grouped(rules, type).items()
+    )
+    return reduce(DataFrame.unionByName, found)
+
+
+def summarize_violations(violations: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One row per rule, passed or not. `failures` counts rows for a not-null or relationship rule, else values."""
+    by_row = is_in("test_name", (NotNull.test_name, Relationship.test_name))
+    failures = violations.selectExpr("test_name", *_RULE_KEY, f"IF({by_row}, n_rows, 1) AS failures")
+    clean_slate = rows_of(
+        *(struct_of(test_name=literal(rule.test_name), **_naming(rule), failures="0L") for rule in rules)
+    )
+    return (
+        failures.unionByName(violations.sparkSession.sql(f"SELECT {clean_slate}"))
+        .groupBy("test_name", *_RULE_KEY)
+        .agg(F.sum("failures").alias("failures"))
+        .withColumn("passed", F.col("failures") == 0)
+    )
+
+
+def _grouped(rules: Iterable[Rule], key: Callable) -> dict:
+    groups = defaultdict(list)
+    for rule in rules:
+        groups[key(rule)].append(rule)
+    return groups
+
+
+def _naming(rule: Rule) -> dict[str, str]:
+    return {"relation_name": literal(rule.relation), "column_name": literal(rule.column)}
+
+
+def _values(
+    relations: Relations,
+    rules: Iterable[Rule],
+    value: Callable[..., str],
+    applies: Callable[..., str] = lambda rule: "true",
+    source: Callable[..., str] = lambda rule: rule.relation,
+) -> DataFrame:
+    """One row with a rule's name and `value` for each row of its `source` relation to which it `applies`."""
+
+    def scan(name: str, own_rules: list[Rule]) -> DataFrame:
+        tested = (struct_of(**_naming(rule), value=value(rule), applies=applies(rule)) for rule in own_rules)
+        concerned = relations[name].where(" OR ".join(f"({applies(rule)})" for rule in own_rules))
+        return concerned.selectExpr(rows_of(*tested))
+
+    scans = (scan(name, own_rules) for name, own_rules in _grouped(rules, source).items())
+    return reduce(DataFrame.union, scans).where("applies").drop("applies")
+
+
+def _counted(values: DataFrame) -> DataFrame:
+    return values.groupBy(*_RULE_KEY, "value").agg(F.count("*").alias("n_rows"))

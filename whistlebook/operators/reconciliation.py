@@ -1,0 +1,112 @@
+"""Cross-checks of the feed against the federation's reports and against itself. They flag and never overwrite."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from whistlebook.codes import RIVAL, SHARED_TOPICS, SIDES
+from whistlebook.functions.sql import count_where, is_in, literal, rows_of, struct_of
+from whistlebook.functions.text import name_words
+from whistlebook.functions.values import surrogate_key
+from whistlebook.operators.facts import CARDS, FOULS, side_cards, team_fouls
+from whistlebook.operators.sheets import by_side, carried, draft_sheets, match_sheets
+from whistlebook.operators.skew import first_per, lookup_join
+from whistlebook.operators.staging import match_documents
+from whistlebook.sources.scratch import materialize
+
+# The reports do not know the site's ids, so a match is recognised by its day and its two teams.
+_FIXTURE = ["fecha", "equipo_local_id", "equipo_visitante_id"]
+
+
+def link_match_reports(payloads: DataFrame, reports: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each match with its original report, if any, and each report that fits no match."""
+    matches = materialize(draft_sheets(payloads).select("partido_id", *_FIXTURE), "fixtures")
+    placed = _placed_reports(reports, aliases)
+    linked = lookup_join(matches, _originals(placed), _FIXTURE, "left").selectExpr(
+        "partido_id", "report_id", "IF(report_id IS NULL, 'no_report', 'linked') AS link_status"
+    )
+    unmatched = lookup_join(placed, matches.select(*_FIXTURE).dropna().distinct(), _FIXTURE, "anti")
+    return linked.union(unmatched.selectExpr("string(NULL)", "report_id", "'no_match'"))
+
+
+def reconcile_cards_with_reports(payloads: DataFrame, reports: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each side's number of cards in the feed and in the original report. Players are not compared."""
+    reported = (f"bigint(array_size(filter(cards, card -> card.lado = '{side}'))) AS cards_{side}" for side in SIDES)
+    counted = (f"{side_cards(side)} AS feed_cards_{side}" for side in SIDES)
+    matches = draft_sheets(payloads, CARDS).selectExpr("partido_id", *_FIXTURE, *counted)
+    linked = lookup_join(matches, _originals(_placed_reports(reports, aliases, *reported)), _FIXTURE)
+    sides = by_side(linked, lambda side: {"feed_cards": f"feed_cards_{side}", "report_cards": f"cards_{side}"})
+    return sides.selectExpr(
+        "partido_id", "lado", "report_id", "feed_cards", "report_cards", "feed_cards != report_cards AS is_mismatch"
+    )
+
+
+def reconcile_referees_with_reports(payloads: DataFrame, reports: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Whether feed and original report name the same main referee, apart from case, accents and word order."""
+    matches = draft_sheets(payloads).selectExpr("partido_id", *_FIXTURE, "arbitro_principal_nombre AS feed_name")
+    linked = lookup_join(matches, _originals(_placed_reports(reports, aliases, "referee AS report_name")), _FIXTURE)
+    verdict = """CASE
+        WHEN (size(feed_words) > 0 AND size(report_words) > 0) IS NOT TRUE THEN 'missing'
+        WHEN feed_words = report_words THEN 'same'
+        ELSE 'different'
+    END"""
+    return linked.selectExpr(
+        "*", f"{name_words('feed_name')} AS feed_words", f"{name_words('report_name')} AS report_words"
+    ).selectExpr("partido_id", "report_id", "feed_name", "report_name", f"{verdict} AS verdict")
+
+
+def reconcile_fouls_with_panel(payloads: DataFrame) -> DataFrame:
+    """Each side's fouls as counted from the prose and as the site's statistics panel gives them."""
+    sheets = match_sheets(payloads, FOULS, carried("panel")).dropna(subset=["equipo_local_id", "equipo_visitante_id"])
+    sides = by_side(
+        sheets,
+        lambda side: {
+            "text_fouls": team_fouls(f"equipo_{side}_id"),
+            "panel_fouls": f"panel.{side}.fouls_committed",
+            "rival_fouls_won": f"panel.{RIVAL[side]}.fouls_won",
+        },
+    )
+    return sides.selectExpr(
+        "partido_id",
+        "lado",
+        "text_fouls",
+        "panel_fouls",
+        "rival_fouls_won",
+        "text_fouls - panel_fouls AS difference",
+        "panel_fouls = rival_fouls_won AS is_mirrored",
+    )
+
+
+def reconcile_events_with_comments(payloads: DataFrame) -> DataFrame:
+    """The matches and topics for which the typed feed and the commentary tell a different number of incidents."""
+    topics = (
+        struct_of(
+            topic=literal(topic),
+            n_events=count_where("event_kinds", f"kind -> {is_in('kind', event_kinds)}"),
+            n_comments=count_where("comment_kinds", f"kind -> {is_in('kind', comment_kinds)}"),
+        )
+        for topic, (event_kinds, comment_kinds) in SHARED_TOPICS.items()
+    )
+    documents = match_documents(payloads, "event_kinds", "comment_kinds")
+    counts = documents.selectExpr(f"{surrogate_key('partido_natural_key')} AS partido_id", rows_of(*topics))
+    return counts.where("n_events != n_comments")
+
+
+def _placed_reports(reports: DataFrame, aliases: DataFrame, *details: str) -> DataFrame:
+    """Each report once, with `details` and its fixture. A federation code means the team it was last captured for."""
+    captured = aliases.where(F.col("feed_team_id").isNotNull())
+    teams = first_per(captured, ["federation_code"], [F.desc("captured_at"), F.desc("feed_team_id")])
+    placed = reports.selectExpr(
+        "report_id", "published_at", "match_date AS fecha", "home_code", "away_code", *details
+    ).distinct()
+    for side, feed_side in SIDES.items():
+        code = f"{feed_side}_code"
+        ids = teams.selectExpr(f"federation_code AS {code}", f"{surrogate_key('feed_team_id')} AS equipo_{side}_id")
+        placed = lookup_join(placed, ids, [code], "left")
+    return placed
+
+
+def _originals(placed: DataFrame) -> DataFrame:
+    """The first report of each fixture. Later ones are amendments, and no longer what the referee recorded."""
+    return first_per(placed.dropna(subset=_FIXTURE), _FIXTURE, ["published_at", "report_id"])

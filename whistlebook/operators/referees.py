@@ -1,0 +1,201 @@
+"""Views of referees beyond the ranking. They describe what was recorded and judge neither error nor bias."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import functions as F
+
+from whistlebook import codes
+from whistlebook.codes import RIVAL, SECOND_YELLOW, SENDING_OFF_TYPES, SIDES, YELLOW
+from whistlebook.functions.sql import count_where, is_in, struct_of
+from whistlebook.functions.values import rounded_rate
+from whistlebook.operators import facts
+from whistlebook.operators.facts import CARDS, FOULS, PENALTIES, REVIEWS, cards_of_type, side_cards
+from whistlebook.operators.marts import RANKING_KEY
+from whistlebook.operators.sheets import Section, by_side, draft_sheets, match_sheets
+from whistlebook.operators.skew import look_back, lookup_join, number_rows, running_totals
+from whistlebook.sources.scratch import materialize
+
+# The standard deviations within which 95% of normally distributed values lie.
+_NORMAL_95 = 1.96
+
+
+def _goals(side: str) -> str:
+    scored = f"{is_in('event.kind_id', codes.SCORED_GOAL_KINDS)} AND event.equipo_feed_id = equipo_{side}_feed_id"
+    given = f"event.kind_id = {codes.OWN_GOAL_KIND} AND event.equipo_feed_id = equipo_{RIVAL[side]}_feed_id"
+    is_goal = f"event.kind_collection = '{codes.GOAL_COLLECTION}' AND ({scored} OR {given})"
+    return count_where("events", f"event -> {is_goal}")
+
+
+_SCORE = Section("score", ("events",), struct_of(**{side: _goals(side) for side in SIDES}))
+
+
+def ranked_matches(sheets: DataFrame) -> DataFrame:
+    """The sheets that the ranking counts, those with a main referee and a season. The referee is `arbitro_id`."""
+    return sheets.withColumnRenamed("arbitro_principal_id", "arbitro_id").dropna(subset=list(RANKING_KEY))
+
+
+def refereed_meetings(sheets: DataFrame) -> DataFrame:
+    """The sheets of finished matches between two different teams that have a main referee, `arbitro_id`."""
+    return sheets.withColumnRenamed("arbitro_principal_id", "arbitro_id").where(
+        f"arbitro_id IS NOT NULL AND status = '{codes.PLAYED}' AND equipo_local_id != equipo_visitante_id"
+    )
+
+
+def yellows_by_referee_and_team(meetings: DataFrame, *context: str) -> DataFrame:
+    """How often each referee met each team (`n_appearances`) and the yellow cards it got from them (`observed`)."""
+    return (
+        by_side(meetings, lambda side: {"yellows": side_cards(side, YELLOW)})
+        .groupBy("arbitro_id", "equipo_id", *context)
+        .agg(F.count("*").alias("n_appearances"), F.sum("yellows").alias("observed"))
+    )
+
+
+def referee_discipline(payloads: DataFrame) -> DataFrame:
+    """Bookings and sendings-off per referee and season.
+
+    A second yellow is both. A named player is sent off at most once in a match, however the feed repeats it.
+    """
+    matches = ranked_matches(draft_sheets(payloads, CARDS)).selectExpr(
+        *RANKING_KEY,
+        f"{cards_of_type(YELLOW, SECOND_YELLOW)} AS bookings",
+        f"filter(tarjeta, card -> {is_in('card.tipo', SENDING_OFF_TYPES)}).jugador_nombre AS sent_off",
+    )
+    sendings_off = f"size(array_distinct(array_compact(sent_off))) + {count_where('sent_off', 'name -> name IS NULL')}"
+    return (
+        matches.groupBy(*RANKING_KEY)
+        .agg(
+            F.count("*").alias("partidos_dirigidos"),
+            F.sum("bookings").alias("amonestaciones"),
+            F.expr(f"sum({sendings_off}) AS expulsiones"),
+            F.expr("count_if(size(sent_off) > 0) AS partidos_con_expulsion"),
+        )
+        .selectExpr(
+            "*",
+            f"{rounded_rate('amonestaciones', 'partidos_dirigidos')} AS tasa_amonestaciones",
+            f"{rounded_rate('expulsiones', 'partidos_dirigidos')} AS tasa_expulsiones",
+        )
+    )
+
+
+def video_referee_ranking(payloads: DataFrame) -> DataFrame:
+    """Each season's video referees, placed by the decisions overturned per match."""
+
+    def reviews_with(result: str) -> str:
+        return count_where("evento_var", f"review -> review.resultado = '{result}'")
+
+    totals = (
+        draft_sheets(payloads, REVIEWS)
+        .selectExpr("arbitro_var_id AS arbitro_id", "temporada_id", "arbitro_var_nombre AS nombre_canonico", "evento_var")
+        .dropna(subset=list(RANKING_KEY))
+        .groupBy(*RANKING_KEY, "nombre_canonico")
+        .agg(
+            F.count("*").alias("partidos"),
+            F.expr("sum(size(evento_var)) AS total_revisiones"),
+            F.expr(f"sum({reviews_with(codes.OVERTURNED)}) AS total_modifica"),
+            F.expr(f"sum({reviews_with(codes.UPHELD)}) AS total_confirma"),
+        )
+        .selectExpr("*", f"{rounded_rate('total_modifica', 'partidos')} AS tasa_modifica")
+    )
+    return number_rows(totals, ["temporada_id"], [F.desc("tasa_modifica"), "nombre_canonico"], "posicion")
+
+
+def referee_team_record(payloads: DataFrame) -> DataFrame:
+    """Every referee and team that met, over all seasons: results, cards and penalties, in raw counts."""
+
+    def figures(side: str) -> dict[str, str]:
+        results = {"victorias": ">", "empates": "=", "derrotas": "<"}
+        outcome = {name: f"int(score.{side} {sign} score.{RIVAL[side]})" for name, sign in results.items()}
+        return outcome | _cards_and_penalties(side)
+
+    return (
+        by_side(refereed_meetings(match_sheets(payloads, CARDS, PENALTIES, _SCORE)), figures)
+        .groupBy("arbitro_id", "equipo_id")
+        .agg(F.count("*").alias("partidos"), *(F.sum(name).alias(name) for name in figures(codes.HOME)))
+    )
+
+
+def team_home_away_totals(payloads: DataFrame) -> DataFrame:
+    """What all referees together gave each team per season, at home and away."""
+
+    def figures(side: str) -> dict[str, str]:
+        return _cards_and_penalties(side) | {"faltas": facts.team_fouls(f"equipo_{side}_id")}
+
+    return (
+        by_side(match_sheets(payloads, CARDS, PENALTIES, FOULS), figures)
+        .dropna(subset=["equipo_id", "temporada_id"])
+        .groupBy("equipo_id", "temporada_id", "lado")
+        .agg(
+            F.count("*").alias("partidos"),
+            F.count_distinct("arbitro_principal_id").alias("arbitros"),
+            *(F.sum(name).alias(name) for name in figures(codes.HOME)),
+        )
+    )
+
+
+def referee_trend(payloads: DataFrame) -> DataFrame:
+    """Each referee's finished matches in order, across seasons, with the mean so far and over the last five."""
+    matches = (
+        match_sheets(payloads, CARDS, FOULS)
+        .where(f"arbitro_principal_id IS NOT NULL AND fecha IS NOT NULL AND status = '{codes.PLAYED}'")
+        .selectExpr(
+            "partido_id",
+            "arbitro_principal_id AS arbitro_id",
+            "fecha",
+            f"{cards_of_type(YELLOW)} AS amarillas",
+            f"{facts.MATCH_FOULS} AS faltas",
+        )
+    )
+    so_far = {"match_no": F.lit(1), "amarillas_so_far": F.col("amarillas")}
+    numbered = running_totals(materialize(matches, "matches"), ["arbitro_id"], ["fecha", "partido_id"], so_far)
+
+    def recent_form(window: WindowSpec) -> dict[str, Column]:
+        return {f"last5_{name}": F.avg(name).over(window.rowsBetween(-4, 0)) for name in ("amarillas", "faltas")}
+
+    return look_back(numbered, ["arbitro_id"], "match_no", 4, recent_form).selectExpr(
+        "partido_id",
+        "arbitro_id",
+        "fecha",
+        "match_no",
+        "amarillas",
+        "faltas",
+        "amarillas_so_far / match_no AS running_amarillas",
+        "last5_amarillas",
+        "last5_faltas",
+    )
+
+
+def referee_deviations(payloads: DataFrame) -> DataFrame:
+    """Each referee's yellow cards in a season against what the same teams got from all other referees.
+
+    A referee is marked where the gap exceeds what chance gives to 95% of counts with that expectation.
+    """
+    meetings = refereed_meetings(draft_sheets(payloads, CARDS)).where(F.col("temporada_id").isNotNull())
+    pairs = yellows_by_referee_and_team(meetings, "temporada_id")
+    teams = pairs.groupBy("equipo_id", "temporada_id").agg(
+        F.sum("n_appearances").alias("team_appearances"), F.sum("observed").alias("team_observed")
+    )
+    baseline = "(team_observed - observed) / (team_appearances - n_appearances)"
+    return (
+        lookup_join(pairs, teams, ["equipo_id", "temporada_id"])
+        .where("team_appearances > n_appearances")
+        .groupBy(*RANKING_KEY)
+        .agg(
+            F.sum("n_appearances").alias("n_appearances"),
+            F.sum("observed").alias("observed"),
+            F.expr(f"sum(n_appearances * {baseline}) AS expected"),
+        )
+        .selectExpr(
+            "*",
+            "try_divide(observed, expected) AS ratio",
+            f"abs(observed - expected) > {_NORMAL_95}D * sqrt(nullif(expected, 0)) AS is_deviant",
+        )
+    )
+
+
+def _cards_and_penalties(side: str) -> dict[str, str]:
+    return {
+        "tarjetas": side_cards(side),
+        "penaltis_a_favor": count_where("penalti", f"penalty -> penalty.equipo_a_favor_id = equipo_{side}_id"),
+        "penaltis_en_contra": count_where("penalti", f"penalty -> penalty.equipo_en_contra_id = equipo_{side}_id"),
+    }

@@ -1,0 +1,172 @@
+"""What readers are shown: the leaderboards, the directory of referees and each referee's profile.
+
+A report that takes a `season` accepts its label, such as 2025-26. Without one it covers every season.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from whistlebook.functions.sql import literal, rows_of, struct_of
+from whistlebook.operators.marts import MEDIAN_METRICS, METRICS, RANKING_KEY, RANKING_LABELS
+from whistlebook.operators.skew import lookup_join, number_rows
+
+SORT_ORDERS = ("rate", "total")
+METRIC_NAMES = tuple(metric.name for metric in METRICS)
+PAGE_COLUMNS = (*RANKING_KEY, *RANKING_LABELS, "section", "item_no", "item", "metric", "total", "tasa")
+
+_TEAM_METRICS = ("amarillas", "segundas_amarillas", "rojas_directas", "penaltis_a_favor", "penaltis_en_contra", "faltas")
+_REVIEW_METRICS = ("modifica", "confirma")
+_NO_RATE = "CAST(NULL AS double)"
+
+
+def leaderboard(
+    ranking: DataFrame, metrics: Sequence[str] = METRIC_NAMES, orders: Sequence[str] = SORT_ORDERS
+) -> DataFrame:
+    """Every referee's place within each season, metric and order. Ties go by name, and nobody is hidden."""
+    if unknown := (set(metrics) - set(METRIC_NAMES)) | (set(orders) - set(SORT_ORDERS)):
+        raise ValueError(f"Cannot rank by {sorted(unknown)}: metrics are {METRIC_NAMES} and orders {SORT_ORDERS}")
+    boards = (
+        struct_of(
+            metric=literal(metric.name),
+            sort_by=literal(order),
+            total=metric.total,
+            tasa=metric.rate,
+            mediana_liga=metric.median or _NO_RATE,
+        )
+        for metric in METRICS
+        if metric.name in metrics
+        for order in orders
+    )
+    entries = ranking.selectExpr("temporada_id", *RANKING_LABELS, "partidos_dirigidos", rows_of(*boards))
+    score = F.expr("IF(sort_by = 'rate', tasa, total)")
+    placed = number_rows(entries, ["temporada_id", "metric", "sort_by"], [score.desc(), "nombre_canonico"], "posicion")
+    return placed.select(
+        "temporada_id",
+        "temporada_etiqueta",
+        "metric",
+        "sort_by",
+        "posicion",
+        "nombre_canonico",
+        "partidos_dirigidos",
+        "total",
+        "tasa",
+        "mediana_liga",
+    )
+
+
+def leaderboard_page(ranking: DataFrame, metric: str, sort_by: str = "rate", season: str | None = None) -> DataFrame:
+    """One leaderboard, with its rows in order."""
+    board = leaderboard(_in_season(ranking, season), [metric], [sort_by])
+    return board.orderBy("temporada_etiqueta", "temporada_id", "posicion")
+
+
+def referee_directory(ranking: DataFrame, season: str | None = None) -> DataFrame:
+    """The ranked referees in the order of their names, once per season."""
+    entries = _in_season(ranking, season).select("nombre_canonico", *RANKING_KEY, "temporada_etiqueta")
+    order = ["nombre_canonico", F.asc_nulls_last("temporada_etiqueta"), "temporada_id"]
+    return number_rows(entries, [], order, "posicion").select("posicion", *entries.columns).orderBy("posicion")
+
+
+def referee_profile(ranking: DataFrame, name: str, season: str | None = None) -> DataFrame:
+    """The matches, totals and rates of the referee with exactly this name."""
+    figures = [column for metric in METRICS for column in (metric.total, metric.rate)]
+    return _of_referee(ranking, name, season).select(*RANKING_KEY, *RANKING_LABELS, "partidos_dirigidos", *figures)
+
+
+def referee_team_profile(profile: DataFrame, team_breakdown: DataFrame, teams: DataFrame) -> DataFrame:
+    """The counts by team for the seasons of a `referee_profile`, in the order of the teams' names."""
+    rows = _with_team_names(_for_seasons(team_breakdown, profile), teams)
+    return rows.select(
+        *RANKING_KEY, *RANKING_LABELS, "equipo_id", "equipo", *(f"total_{metric}" for metric in _TEAM_METRICS)
+    ).orderBy("temporada_etiqueta", "temporada_id", F.asc_nulls_last("equipo"), "equipo_id")
+
+
+def referee_var_profile(profile: DataFrame, var_breakdown: DataFrame) -> DataFrame:
+    """The overturned and upheld decisions by type of review for the seasons of a `referee_profile`."""
+    return _for_seasons(var_breakdown, profile).select(
+        *RANKING_KEY, *RANKING_LABELS, "tipo_decision_revisada", *(f"total_{metric}" for metric in _REVIEW_METRICS)
+    )
+
+
+def profile_pages(
+    ranking: DataFrame, team_breakdown: DataFrame, var_breakdown: DataFrame, teams: DataFrame
+) -> DataFrame:
+    """The profile page of every row of `ranking` or of a `referee_profile`: one row per section, item and metric."""
+
+    def section(name: str, rows: DataFrame, item: str, tie_break: str, figures: list[tuple[str, ...]]) -> DataFrame:
+        listed = (struct_of(metric=literal(metric), total=total, tasa=rate) for metric, total, rate in figures)
+        return rows.selectExpr(
+            *RANKING_KEY,
+            f"{literal(name)} AS section",
+            f"string({item}) AS item",
+            f"string({tie_break}) AS tie_break",
+            f"array({', '.join(listed)}) AS figures",
+        )
+
+    def counts(metrics: Sequence[str]) -> list[tuple[str, ...]]:
+        return [(metric, f"total_{metric}", _NO_RATE) for metric in metrics]
+
+    summary = [("partidos", "partidos_dirigidos", _NO_RATE), *((m.name, m.total, m.rate) for m in METRICS)]
+    items = (
+        section("summary", ranking, "NULL", "NULL", summary)
+        .union(section("team", _with_team_names(team_breakdown, teams), "equipo", "equipo_id", counts(_TEAM_METRICS)))
+        .union(section("var", var_breakdown, "tipo_decision_revisada", "NULL", counts(_REVIEW_METRICS)))
+    )
+    numbered = number_rows(
+        _for_seasons(items, ranking), [*RANKING_KEY, "section"], [F.asc_nulls_last("item"), "tie_break"], "place"
+    )
+    return numbered.selectExpr("*", "int(place) AS item_no", "inline(figures)").select(*PAGE_COLUMNS)
+
+
+def clustered_for_lookup(pages: DataFrame) -> DataFrame:
+    """Profile pages ordered by name across files, so that a lookup in the written table skips nearly all of them."""
+    order = ("nombre_canonico", "temporada_id", "section", "item_no")
+    return pages.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def profile_lookup(pages: DataFrame, name: str, season: str | None = None) -> DataFrame:
+    """The pages of the referee with exactly this name, in reading order. An unknown name gives no rows."""
+    return _of_referee(pages, name, season).orderBy("temporada_etiqueta", "temporada_id", "section", "item_no", "metric")
+
+
+def busiest_referee(ranking: DataFrame) -> str | None:
+    """The name with the most matches over all seasons; on a tie, the least."""
+    matches = ranking.groupBy("nombre_canonico").agg(F.sum("partidos_dirigidos").alias("matches"))
+    busiest = matches.orderBy(F.desc("matches"), "nombre_canonico").first()
+    return busiest.nombre_canonico if busiest else None
+
+
+def rate_versus_median(ranking: DataFrame) -> DataFrame:
+    """Whether each referee's rounded rate lies above or below the league median, for the metrics that have one."""
+    metrics = (struct_of(metric=literal(m.name), tasa=m.rate, mediana_liga=m.median) for m in MEDIAN_METRICS)
+    return ranking.selectExpr("*", rows_of(*metrics)).selectExpr(
+        *RANKING_KEY,
+        "metric",
+        "nombre_canonico",
+        "partidos_dirigidos",
+        "tasa",
+        "mediana_liga",
+        "round(tasa - mediana_liga, 2) AS difference",
+        "CASE WHEN tasa > mediana_liga THEN 'above' WHEN tasa < mediana_liga THEN 'below' ELSE 'equal' END AS standing",
+    )
+
+
+def _in_season(rows: DataFrame, season: str | None) -> DataFrame:
+    return rows if season is None else rows.where(F.col("temporada_etiqueta") == season)
+
+
+def _of_referee(rows: DataFrame, name: str, season: str | None) -> DataFrame:
+    return _in_season(rows, season).where(F.col("nombre_canonico") == F.lit(name))
+
+
+def _for_seasons(rows: DataFrame, ranking: DataFrame) -> DataFrame:
+    """The rows whose referee and season are in `ranking`, with the name and label from there."""
+    return lookup_join(rows, ranking.select(*RANKING_KEY, *RANKING_LABELS), RANKING_KEY)
+
+
+def _with_team_names(rows: DataFrame, teams: DataFrame) -> DataFrame:
+    return lookup_join(rows, teams.selectExpr("equipo_id", "nombre_canonico AS equipo"), ["equipo_id"])

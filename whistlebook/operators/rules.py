@@ -1,0 +1,65 @@
+"""The rules that the warehouse and its inputs are tested against."""
+
+from __future__ import annotations
+
+from whistlebook import codes
+from whistlebook.operators.quality import AcceptedValues, NotNull, Relationship, Rule, Unique
+
+
+def _table(relation: str, owner: str, identifying: tuple[str, ...] = (), required: tuple[str, ...] = ()) -> list[Rule]:
+    """Rules for a table in which each `identifying` column alone tells rows apart, and `required` ones are filled."""
+    filled = [NotNull(relation, column, owner) for column in identifying + required]
+    return [*filled, *(Unique(relation, column) for column in identifying)]
+
+
+def _event_table(relation: str, *required: str) -> list[Rule]:
+    """Rules for a fact that has one row per event of the feed."""
+    own = _table(relation, "partido_id", (f"{relation}_id", "feed_event_id"), ("partido_id", *required))
+    return [*own, Relationship(relation, "partido_id", "partido", "partido_id")]
+
+
+def _labels(code_table: dict) -> tuple[str, ...]:
+    return tuple(dict.fromkeys(code_table.values()))
+
+
+# What makes a match: no two may agree in all of these. The main referee is not required, as the site omits some.
+_FIXTURE = ("temporada_id", "jornada", "equipo_local_id", "equipo_visitante_id")
+
+# The rules that a published warehouse has to meet.
+WAREHOUSE_RULES: tuple[Rule, ...] = (
+    NotNull("raw_partido", "partido_natural_key", owner="source_url"),
+    *_table("temporada", "temporada_id", ("temporada_id", "etiqueta")),
+    *_table("equipo", "equipo_id", ("equipo_id", "nombre_canonico")),
+    *_table("arbitro", "arbitro_id", ("arbitro_id", "nombre_canonico")),
+    *_table("jugador", "jugador_id", ("jugador_id", "nombre_canonico")),
+    *_table("partido", "partido_id", ("partido_id",), _FIXTURE),
+    Unique("partido", ",".join(_FIXTURE)),
+    Relationship("partido", "temporada_id", "temporada", "temporada_id"),
+    Relationship("partido", "equipo_local_id", "equipo", "equipo_id"),
+    Relationship("partido", "equipo_visitante_id", "equipo", "equipo_id"),
+    *_event_table("tarjeta", "tipo", "minuto"),
+    AcceptedValues("tarjeta", "tipo", _labels(codes.CARD_TYPES)),
+    *_event_table("penalti", "equipo_a_favor_id", "equipo_en_contra_id", "minuto"),
+    *_event_table("evento_var", "tipo_decision_revisada", "resultado"),
+    AcceptedValues("evento_var", "tipo_decision_revisada", _labels(codes.REVIEW_TYPES)),
+    AcceptedValues("evento_var", "resultado", _labels(codes.REVIEW_RESULTS)),
+    *_table("faltas_equipo_partido", "partido_id", required=("partido_id", "equipo_id", "n_faltas")),
+    Unique("faltas_equipo_partido", "partido_id,equipo_id"),
+    *_table("anadido_partido", "partido_id", ("partido_id",)),
+)
+
+# Rules on what comes in. The facts drop or blank unknown teams and codes, so only here do these show.
+INPUT_RULES: tuple[Rule, ...] = (
+    Relationship("stg_evento", "equipo_feed_id", "equipo", "equipo_feed_id"),
+    Relationship("match_reports", "home_code", "team_aliases", "federation_code"),
+    Relationship("match_reports", "away_code", "team_aliases", "federation_code"),
+    AcceptedValues("stg_evento", "kind_id", codes.KNOWN_EVENT_KINDS),
+    AcceptedValues("stg_evento", "kind_collection", codes.KNOWN_COLLECTIONS),
+    AcceptedValues("stg_evento", "decision", tuple(codes.REVIEW_RESULTS)),
+    AcceptedValues("stg_comentario", "kind_id", codes.KNOWN_COMMENT_KINDS),
+)
+
+
+def rules_of_kind(kind: type[Rule]) -> list[Rule]:
+    """All warehouse and input rules of one kind."""
+    return [rule for rule in WAREHOUSE_RULES + INPUT_RULES if isinstance(rule, kind)]

@@ -1,0 +1,110 @@
+"""Match sheets: one row per match, with its facts nested in it.
+
+Every fact belongs to one match and arrives inside that match's document. A sheet keeps it there, so counting cards
+per match or tying a review to a penalty is array work on one row, and no fact is ever joined back to its match.
+
+A sheet has a fixed header and the sections that a job asks for. It is made in two steps:
+
+* `draft_sheets` reads what the document alone can tell. It is lazy and needs no shuffle.
+* `resolve_teams` adds what depends on all matches: whether a team is known, and which team a comment names.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from whistlebook.codes import SIDES
+from whistlebook.functions.sql import literal, rows_of, struct_of
+from whistlebook.functions.values import surrogate_key, utc_date
+from whistlebook.operators.dimensions import dim_team
+from whistlebook.operators.skew import lookup_join
+from whistlebook.operators.staging import MATCH_FIELDS, match_documents
+from whistlebook.sources.scratch import materialize
+
+_COPIED_FIELDS = tuple(name for name in MATCH_FIELDS if name not in ("feed_match_id", "slug", "fecha"))
+_HEADER = (
+    f"{surrogate_key('partido_natural_key')} AS partido_id",
+    "partido_natural_key AS slug",
+    f"{surrogate_key('temporada_opta_id')} AS temporada_id",
+    f"{utc_date('fecha')} AS fecha",
+    *(f"{surrogate_key(f'equipo_{side}_feed_id')} AS equipo_{side}_id" for side in SIDES),
+    f"{surrogate_key('arbitro_principal_nombre')} AS arbitro_principal_id",
+    f"{surrogate_key('arbitro_var_nombre')} AS arbitro_var_id",
+    *_COPIED_FIELDS,
+)
+
+
+@dataclass(frozen=True)
+class Section:
+    """One column of a match sheet.
+
+    Attributes:
+        name: The column's name.
+        reads: The parts of the match document that it needs beyond the header.
+        drafted: Its SQL over the document.
+        resolved: Its final SQL, if it depends on the team dimension. It may use the drafted column and `teams`, which
+            maps the feed id of each known team in the match to its `equipo_id` and lower-case `name`.
+        team_ids: The SQL of further feed ids that `teams` must cover, beside those of the two sides.
+    """
+
+    name: str
+    reads: tuple[str, ...]
+    drafted: str
+    resolved: str | None = None
+    team_ids: str | None = None
+
+
+def carried(part: str) -> Section:
+    """A section that holds a part of the match document unchanged."""
+    return Section(part, (part,), part)
+
+
+def draft_sheets(payloads: DataFrame, *sections: Section) -> DataFrame:
+    """One draft sheet per payload."""
+    parts = dict.fromkeys(part for section in sections for part in section.reads)
+    documents = match_documents(payloads, "fecha", *_COPIED_FIELDS, *parts)
+    return documents.selectExpr(*_HEADER, *(f"{section.drafted} AS {section.name}" for section in sections))
+
+
+def teams_involved(drafts: DataFrame, *sections: Section) -> DataFrame:
+    """One row per match and team, known or not, that resolving the match's sections depends on."""
+    sides = f"array({', '.join(f'equipo_{side}_feed_id' for side in SIDES)})"
+    feed_ids = ", ".join([sides, *(section.team_ids for section in sections if section.team_ids)])
+    return drafts.selectExpr(
+        "partido_id", f"explode(array_compact(array_distinct(concat({feed_ids})))) AS equipo_feed_id"
+    )
+
+
+def resolve_teams(drafts: DataFrame, teams: DataFrame, *sections: Section) -> DataFrame:
+    """Finish draft sheets against the team dimension.
+
+    Only pairs of match and team are shuffled by team. They come back as one small map per match, so the sheets
+    themselves move at most once, by their own evenly spread id, however many teams there are.
+    """
+    known = teams.selectExpr("equipo_feed_id", "struct(equipo_id, lower(nombre_canonico) AS name) AS team")
+    teams_by_match = (
+        lookup_join(teams_involved(drafts, *sections), known, ["equipo_feed_id"])
+        .groupBy("partido_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(equipo_feed_id, team))) AS teams"))
+    )
+    resolved = {section.name: F.expr(section.resolved) for section in sections if section.resolved}
+    return drafts.join(teams_by_match, "partido_id", "left").withColumns(resolved).drop("teams")
+
+
+def match_sheets(payloads: DataFrame, *sections: Section) -> DataFrame:
+    """One finished sheet per payload. Where teams must be resolved, the drafts are written so as to parse only once."""
+    drafts = draft_sheets(payloads, *sections)
+    if not any(section.resolved for section in sections):
+        return drafts
+    drafts = materialize(drafts, "drafts")
+    return resolve_teams(drafts, dim_team(drafts), *sections)
+
+
+def by_side(sheets: DataFrame, figures: Callable[[str], dict[str, str]]) -> DataFrame:
+    """Two rows per sheet, one for each side: its `lado`, its `equipo_id` and the columns that `figures` gives it."""
+    sides = (struct_of(lado=literal(side), equipo_id=f"equipo_{side}_id", **figures(side)) for side in SIDES)
+    return sheets.selectExpr("*", rows_of(*sides))

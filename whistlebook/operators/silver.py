@@ -1,0 +1,39 @@
+"""The ten silver tables as functions of match sheets."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from whistlebook.operators import dimensions, facts
+from whistlebook.operators.sheets import resolve_teams
+
+SECTIONS = (*facts.ALL_FACTS, facts.PLAYERS)
+
+# Tables whose rows are shared by many matches, made from draft sheets. The first column of each is its key.
+SHARED_TABLES = {
+    "temporada": dimensions.dim_season,
+    "equipo": dimensions.dim_team,
+    "arbitro": dimensions.dim_referee,
+    "jugador": dimensions.dim_player,
+}
+
+# Tables whose rows each belong to one match, made from finished sheets.
+MATCH_TABLES = {
+    "partido": dimensions.dim_match,
+    "tarjeta": facts.fact_cards,
+    "penalti": facts.fact_penalties,
+    "evento_var": facts.fact_var_reviews,
+    "faltas_equipo_partido": facts.fact_fouls,
+    "anadido_partido": facts.fact_added_time,
+}
+
+
+def finish_sheets(drafts: DataFrame) -> DataFrame:
+    """Finish the drafts of all matches, which have `SECTIONS`, against their own teams."""
+    return resolve_teams(drafts, dimensions.dim_team(drafts), *SECTIONS)
+
+
+def silver_tables(drafts: DataFrame, sheets: DataFrame) -> dict[str, DataFrame]:
+    """All silver tables by name, from the drafts of all matches and their finished sheets."""
+    shared = {name: build(drafts) for name, build in SHARED_TABLES.items()}
+    return shared | {name: build(sheets) for name, build in MATCH_TABLES.items()}

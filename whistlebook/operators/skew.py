@@ -1,0 +1,94 @@
+"""Joins, picks and sequences that stay spread out when one key holds a large share of the rows.
+
+Such keys are normal here: a final is polled thousands of times, a placeholder stands for every unnamed referee, and
+there are only a handful of seasons. A plain window over such a key would put all its rows into one task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from whistlebook.sources.scratch import materialize
+
+_ROWS_PER_BLOCK = 10_000
+
+
+def first_per(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int = 1) -> DataFrame:
+    """The first `limit` rows of each key. Spark applies the limit in every input task before it shuffles."""
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
+
+
+def latest_per(fetches: DataFrame, key: Sequence[str], arrival: str = "seq") -> DataFrame:
+    """The last fetch of each key, whole: the greatest `fetched_at`, and among equals the last to arrive."""
+    return first_per(fetches, key, [F.desc("fetched_at"), F.desc(arrival)])
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, where a key may be hot, to `lookup`, which has few rows per key. Null keys match each other.
+
+    Adaptive execution broadcasts the lookup if it measures small, and otherwise splits the hot partitions. It can
+    only split a join that has a shuffle of its own on both sides, which an aggregated lookup would not get, being
+    partitioned by the key already. Joining on the key as a struct gives it one.
+    """
+    keyed = lookup.select(F.struct(*key).alias("_key"), *(name for name in lookup.columns if name not in key))
+    return rows.withColumn("_key", F.struct(*key)).join(keyed, "_key", how).drop("_key")
+
+
+def running_totals(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add, for each of the non-null `amounts`, its sum over the group's rows up to and including this one.
+
+    The rows are cut into slices of even size along the order, so a large group spans many. Each slice sums its own
+    rows and adds what the group's earlier slices carry. `order` must tell all rows of a group apart.
+    """
+    ranged = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+    # The slice bounds come from a random sample; writing the slices makes both readers below see the same ones.
+    sliced = materialize(ranged, "slices")
+    piece = ["_slice", *group]
+
+    earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy(*piece)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(*piece, F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in amounts)).alias("_carried"))
+        .where(F.col("_carried")[next(iter(amounts))].isNotNull())
+    )
+
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within_slice = sliced.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+    # Only a slice's first group can continue from an earlier slice, so `carried` has fewer rows than there are slices.
+    return (
+        lookup_join(within_slice, F.broadcast(carried), piece, "left")
+        .withColumns({name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in amounts})
+        .drop("_slice", "_carried")
+    )
+
+
+def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add the column `name`, which numbers each group's rows 1, 2, 3 and so on in `order`."""
+    return running_totals(rows, group, order, {name: F.lit(1)})
+
+
+def look_back(
+    rows: DataFrame,
+    group: Sequence[str],
+    number: str,
+    reach: int,
+    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    rows_per_block: int = _ROWS_PER_BLOCK,
+) -> DataFrame:
+    """Add window `columns` that read at most `reach` earlier rows of the group, whose rows `number` counts.
+
+    Groups are cut into blocks, and each block borrows the last `reach` rows of the one before it.
+    """
+    size = max(rows_per_block, reach)
+    own_block = f"{number} DIV {size}"
+    blocks = F.expr(f"explode(sequence({own_block}, ({number} + {reach}) DIV {size}))")
+    window = Window.partitionBy(*group, "_block").orderBy(number)
+    widened = rows.withColumn("_block", blocks).withColumns(dict(columns(window)))
+    return widened.where(f"_block = {own_block}").drop("_block")

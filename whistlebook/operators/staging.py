@@ -1,0 +1,154 @@
+"""The match document as typed columns, and the three staging relations.
+
+This is the only module that knows the document's JSON paths. Everything else asks `match_documents` for the parts
+it needs, by name.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from whistlebook.codes import DEFAULT_SOURCE, MAIN_REFEREE_ROLE, SIDES, VIDEO_REFEREE_ROLE
+from whistlebook.functions.json_fields import Field, derived, group, instant, number, read_fields, records, text, texts
+from whistlebook.functions.sql import literal, run_sql
+from whistlebook.operators.extraction import PAGE_DATA
+
+_OFFICIALS = records("match.persons_role", role_id=number("role.id"), nombre=text("person.name"))
+
+
+def _official(role: int) -> Field:
+    """The official in a role. Where the feed names several, the greatest name makes the pick repeatable."""
+    return derived(lambda crew: f"array_max(filter({crew}, member -> member.role_id = {role}).nombre)", _OFFICIALS)
+
+
+def _team(side: str) -> dict[str, Field]:
+    team = f"match.{SIDES[side]}_team"
+    return {
+        f"equipo_{side}_feed_id": number(f"{team}.id", "bigint"),
+        f"equipo_{side}_nombre": text(f"{team}.name"),
+        f"equipo_{side}_apodo": text(f"{team}.nickname"),
+        f"equipo_{side}_boundname": text(f"{team}.boundname"),
+        f"equipo_{side}_shortname": text(f"{team}.shortname"),
+    }
+
+
+def _lineup(side: str) -> Field:
+    return group(**{name: texts(f"data.lineups.{SIDES[side]}.{name}") for name in ("starts", "subs", "staff")})
+
+
+def _panel(side: str) -> Field:
+    stats = f"data.stats.{SIDES[side]}"
+    return group(fouls_committed=number(f"{stats}.fk_foul_lost"), fouls_won=number(f"{stats}.fk_foul_won"))
+
+
+def _kinds(feed: str, path: str) -> Field:
+    """Only the kind of each element of a feed, which is much cheaper to read than the whole of it."""
+    return derived(lambda elements: f"{elements}.kind_id", records(feed, kind_id=number(path)))
+
+
+def _minute(stated: str, clock: str) -> str:
+    """Some events state no minute; their clock, such as 90+7, still tells it."""
+    return f"coalesce({stated}, try_cast(substring_index({clock}, '+', 1) AS int))"
+
+
+MATCH_FIELDS = {
+    "feed_match_id": number("match.id", "bigint"),
+    "slug": text("match.slug"),
+    "fecha": instant("match.date"),
+    "status": text("match.status"),
+    "jornada": number("match.gameweek.week", "smallint"),
+    "temporada_opta_id": text("match.season.opta_id"),
+    **{name: field for side in SIDES for name, field in _team(side).items()},
+    "arbitro_principal_nombre": _official(MAIN_REFEREE_ROLE),
+    "arbitro_var_nombre": _official(VIDEO_REFEREE_ROLE),
+}
+
+DOCUMENT_FIELDS = {
+    **MATCH_FIELDS,
+    "officials": _OFFICIALS,
+    "events": records(
+        "events",
+        position="event_pos",
+        feed_event_id=number("id", "bigint"),
+        kind_id=number("match_event_kind.id"),
+        kind_name=text("match_event_kind.name"),
+        kind_collection=text("match_event_kind.collection"),
+        equipo_feed_id=number("lineup.team.id", "bigint"),
+        jugador_nombre=text("lineup.person.name"),
+        minuto=derived(_minute, number("minute"), text("clock")),
+        clock=text("clock"),
+        period=text("period"),
+        decision=text("decision"),
+    ),
+    "comments": records(
+        "data.comments",
+        position="comment_pos",
+        kind_id=number("match_comment_kind.id"),
+        content=text("content"),
+        time=number("time"),
+        period=text("period"),
+    ),
+    "event_kinds": _kinds("events", "match_event_kind.id"),
+    "comment_kinds": _kinds("data.comments", "match_comment_kind.id"),
+    "lineups": group(**{side: _lineup(side) for side in SIDES}),
+    "panel": group(**{side: _panel(side) for side in SIDES}),
+}
+
+
+def document_fields(*names: str) -> dict[str, Field]:
+    """The named parts of the match document."""
+    return {name: DOCUMENT_FIELDS[name] for name in names}
+
+
+def payload_columns(*names: str) -> str:
+    """A generator of the named parts of the match document in `payload_json`; all null if there is none."""
+    return read_fields("payload_json", f"next_data.{PAGE_DATA}", document_fields(*names))
+
+
+def is_staged(source: str) -> str:
+    """Which raw rows the warehouse is built from. Sources share keys, so mixing them would count matches twice."""
+    return f"fuente = {literal(source)} AND payload_json IS NOT NULL"
+
+
+def _unnested(feed: str) -> str:
+    documents = f"SELECT partido_natural_key, {payload_columns(feed)} FROM payloads"
+    return f"SELECT partido_natural_key, inline({feed}) FROM ({documents})"
+
+
+# The staging relations, as queries of the relation `payloads`: the rows of `scan_raw`.
+STAGING_QUERIES = {
+    "stg_partido": f"SELECT partido_natural_key, fetched_at, {payload_columns(*MATCH_FIELDS)} FROM payloads",
+    "stg_evento": _unnested("events"),
+    "stg_comentario": _unnested("comments"),
+}
+
+
+def scan_raw(raw: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """The payloads of one source: its raw rows that have one. The filter reaches the scan and no page is read."""
+    return raw.where(is_staged(source)).select("partido_natural_key", "source_url", "fetched_at", "payload_json")
+
+
+def match_documents(payloads: DataFrame, *names: str) -> DataFrame:
+    """Replace each payload by the named parts of `DOCUMENT_FIELDS`, in one parse and without a shuffle."""
+    return payloads.selectExpr("*", payload_columns(*names)).drop("payload_json")
+
+
+def stage_matches(payloads: DataFrame) -> DataFrame:
+    """One typed row per payload, with both teams and the main and video referee."""
+    return run_sql(STAGING_QUERIES["stg_partido"], payloads=payloads)
+
+
+def stage_events(payloads: DataFrame) -> DataFrame:
+    """One row per element of each match's typed event feed, repeats included."""
+    return run_sql(STAGING_QUERIES["stg_evento"], payloads=payloads)
+
+
+def stage_comments(payloads: DataFrame) -> DataFrame:
+    """One row per element of each match's commentary. Identical comments are separate incidents."""
+    return run_sql(STAGING_QUERIES["stg_comentario"], payloads=payloads)
+
+
+def pivot_officials(payloads: DataFrame) -> DataFrame:
+    """The main and the video referee of each match, picked from its list of officials."""
+    names = ("arbitro_principal_nombre", "arbitro_var_nombre")
+    return match_documents(payloads, *names).select("partido_natural_key", *names)

@@ -1,0 +1,26 @@
+"""Keeping stored counts current by differences instead of counting again."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from whistlebook.operators.skew import lookup_join
+
+
+def corrected_tallies(
+    stored: DataFrame, key: Sequence[str], added: DataFrame, removed: DataFrame | None = None
+) -> DataFrame:
+    """The new tallies of the keys that `added` or `removed` mention. All of `stored` outside the key is a count."""
+    counts = [name for name in stored.columns if name not in key]
+    sums = [F.expr(f"sum({name}) AS {name}") for name in counts]
+    moves = added.select(*key, *counts)
+    if removed is not None:
+        moves = moves.union(removed.selectExpr(*key, *(f"-{name}" for name in counts)))
+    differences = moves.groupBy(*key).agg(*sums)
+    before = stored.select(*key, F.struct(*counts).alias("before"))
+    return lookup_join(differences, before, key, "left").selectExpr(
+        *key, *(f"{name} + coalesce(before.{name}, 0) AS {name}" for name in counts)
+    )

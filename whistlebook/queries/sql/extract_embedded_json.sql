@@ -1,0 +1 @@
+SELECT seq, blob_name, blob_index, body FROM page_blobs WHERE origin = 'match'

@@ -1,0 +1 @@
+SELECT * FROM list_round_matches WHERE status = 'FullTime'

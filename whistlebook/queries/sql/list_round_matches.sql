@@ -1,0 +1 @@
+SELECT competition, season, jornada, slug, url, status FROM listed_matches WHERE is_latest

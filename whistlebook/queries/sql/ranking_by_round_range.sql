@@ -1,0 +1 @@
+SELECT * EXCLUDE (cut) FROM rankings_by_cut WHERE cut = 'first five'

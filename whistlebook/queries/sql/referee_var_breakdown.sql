@@ -1,0 +1,7 @@
+SELECT arbitro_id, temporada_id, tipo_decision_revisada,
+       count(if(resultado = 'modifica', 1, NULL)) AS total_modifica,
+       count(if(resultado = 'confirma', 1, NULL)) AS total_confirma
+FROM fact_var_reviews
+JOIN match_details USING (partido_id)
+WHERE arbitro_id IS NOT NULL
+GROUP BY ALL
