@@ -29,12 +29,14 @@ PENALTY_OUTCOMES = {2: "scored", 4: "missed", 5: "post", 6: "saved"}
 
 # Video reviews: what was reviewed, by event kind, and the result, by the feed's decision.
 REVIEW_COLLECTION = "var"
-CARD_REVIEW = "tarjeta"
-REVIEW_TYPES = {15: "gol", 16: "gol", 17: "penalti", 18: "penalti", 19: CARD_REVIEW, 20: CARD_REVIEW, 21: CARD_REVIEW}
+REVIEW_TYPES = {15: "gol", 16: "gol", 17: "penalti", 18: "penalti", 19: "tarjeta", 20: "tarjeta", 21: "tarjeta"}
+CARD_REVIEW_KINDS = (19, 20, 21)
 PENALTY_NOT_GIVEN_KIND = 18
+CONFIRMED = "confirmed"
+CANCELLED = "cancelled"
 UPHELD = "confirma"
 OVERTURNED = "modifica"
-REVIEW_RESULTS = {"confirmed": UPHELD, "cancelled": OVERTURNED}
+REVIEW_RESULTS = {CONFIRMED: UPHELD, CANCELLED: OVERTURNED}
 
 # Comment kinds that facts are read from, and the periods that have added time.
 FOUL_COMMENT = 6

@@ -1,4 +1 @@
-"""Scalar and array expressions built from Spark's own functions.
-
-They take and return Spark SQL text, so one definition serves both a DataFrame and a view in the catalog.
-"""
+"""Column expressions that several operators share, made of Spark's own functions wherever these suffice."""

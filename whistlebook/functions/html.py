@@ -1,22 +1,27 @@
 """Finding the script elements of an HTML page with regular expressions.
 
 The patterns walk a page from its start as a browser would, stepping over comments, other tags with their quoted
-attributes, and elements that hold plain text. No repetition gives anything back, so a scan is linear in the page.
+attributes, and elements that hold plain text. They never backtrack, so a scan is linear in the page.
 """
 
 from __future__ import annotations
 
 import re
 
-from whistlebook.functions.sql import let, literal, struct_of
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The script in which the site embeds a page's data, and the type of its other JSON scripts.
 MAIN_SCRIPT_ID = "__NEXT_DATA__"
 JSON_SCRIPT_TYPE = "application/json"
 
+# The elements whose content is plain text, in which nothing counts as a tag.
+_TEXT_ELEMENTS = ("script", "style", "title", "textarea")
+
 _NAME_END = r"(?=[\s/>])"
 _VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
-_ATTRIBUTES = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
+_ATTRIBUTES = rf"(?:[^>=]+|=\s*+{_VALUE})*+"
+_COMMENT = r"<!--(?:-?>|(?:[^-]+|-(?!->))*+)"
 
 
 def _opening(tag: str) -> str:
@@ -24,45 +29,57 @@ def _opening(tag: str) -> str:
 
 
 def _content(tag: str) -> str:
-    return rf"(?:[^<]++|<(?!/(?i:{tag}){_NAME_END}))*+"
-
-
-def _element(tag: str) -> str:
-    return rf"{_opening(tag)}{_ATTRIBUTES}>{_content(tag)}"
+    return rf"(?:[^<]+|<(?!/(?i:{tag}){_NAME_END}))*+"
 
 
 def _attribute(name: str, value: str) -> str:
     """Matches from the end of a tag's name when its first attribute called `name` is exactly `value`."""
-    other = rf"(?!(?i:{name})[\s/=>])[^\s/=>]++(?:\s*+=\s*+{_VALUE})?+"
+    other = rf"(?!(?i:{name})(?![^\s/=>]))[^\s/=>]++(?:\s*+=\s*+{_VALUE})?+"
     wanted = re.escape(value)
-    return rf"""(?:[\s/]++|{other})*+(?i:{name})\s*+=\s*+(?:"{wanted}"|'{wanted}'|{wanted}(?=[\s>]))"""
-
+    return rf"""(?:[\s/]++|{other})*+(?i:{name})\s*+=\s*+(?:"{wanted}"|'{wanted}'|{wanted}(?![^\s>]))"""
 
-def _markup_before(stop: str) -> str:
-    """Matches all text and markup up to the first tag at which `stop` matches."""
-    comment = r"<!--(?:-?>|(?:[^-]++|-(?!->))*+)"
-    text_elements = "|".join(map(_element, ("script", "style", "title", "textarea")))
-    return rf"(?:[^<]++|(?!{stop})(?:{comment}|{text_elements}|<[A-Za-z]{_ATTRIBUTES}|<))*+"
 
+def _up_to_script(condition: str = "") -> str:
+    """Matches all text and markup up to and including the name of the next script tag that `condition` follows."""
+    script = _opening("script")
+    text_elements = "|".join(rf"{_opening(tag)}{_ATTRIBUTES}>{_content(tag)}" for tag in _TEXT_ELEMENTS)
+    markup = rf"{_COMMENT}|{text_elements}|<[A-Za-z]{_ATTRIBUTES}|<"
+    return rf"(?:[^<]+|(?!{script}{condition})(?:{markup}))*+{script}"
 
-_SCRIPT_TAG = rf"{_opening('script')}{_ATTRIBUTES}>"
-_MAIN_TAG = _opening("script") + _attribute("id", MAIN_SCRIPT_ID)
-_JSON_TAG = _opening("script") + _attribute("type", JSON_SCRIPT_TYPE)
-_NEXT_SCRIPT = rf"\G{_markup_before(_opening('script'))}({_element('script')})"
-_MAIN_SCRIPT = rf"\A{_markup_before(_MAIN_TAG)}{_SCRIPT_TAG}({_content('script')})"
 
+_MAIN_ID = _attribute("id", MAIN_SCRIPT_ID)
+_JSON_TYPE = _attribute("type", JSON_SCRIPT_TYPE)
+_MAIN_SCRIPT = rf"\A{_up_to_script(_MAIN_ID)}{_ATTRIBUTES}>({_content('script')})"
 
-def scripts(html: str) -> str:
-    """The page's scripts in order, as structs of `has_main_id`, `has_json_type` and the verbatim `body`."""
-    described = struct_of(
-        has_main_id=f"tag RLIKE {literal('^' + _MAIN_TAG)}",
-        has_json_type=f"tag RLIKE {literal('^' + _JSON_TAG)}",
-        body="substring(script, length(tag) + 1)",
-    )
-    tag = f"regexp_extract(script, {literal('^' + _SCRIPT_TAG)}, 0)"
-    return f"transform(regexp_extract_all({html}, {literal(_NEXT_SCRIPT)}, 1), script -> {let('tag', tag, described)})"
+# One match takes a script's attributes and stops before the tag's `>`. The next finds that `>` and takes the body.
+_NEXT_PIECE = rf"\G(?>(?!\A)>|{_up_to_script()})((?<=>){_content('script')}|{_ATTRIBUTES}(?=>))"
 
 
-def main_script(html: str) -> str:
+def main_script(page: Column) -> Column:
     """The verbatim body of the page's first script with the main id; empty if there is none."""
-    return f"regexp_extract({html}, {literal(_MAIN_SCRIPT)}, 1)"
+    return F.regexp_extract(page, _MAIN_SCRIPT, 1)
+
+
+def script_pieces(page: Column) -> Column:
+    """The page's scripts from a single scan, as one array: attributes and body of the first, of the second, and on."""
+    return F.regexp_extract_all(page, F.lit(_NEXT_PIECE), 1)
+
+
+def script_attributes(pieces: Column | str) -> Column:
+    """The text of each script's attributes, given the `script_pieces`."""
+    return F.filter(pieces, lambda _, place: place % 2 == 0)
+
+
+def script_bodies(pieces: Column | str) -> Column:
+    """The verbatim body of each script, given the `script_pieces`."""
+    return F.filter(pieces, lambda _, place: place % 2 == 1)
+
+
+def has_main_id(attributes: Column) -> Column:
+    """Whether a script's attributes give it the main id."""
+    return attributes.rlike(rf"\A{_MAIN_ID}")
+
+
+def has_json_type(attributes: Column) -> Column:
+    """Whether a script's attributes give it the JSON type."""
+    return attributes.rlike(rf"\A{_JSON_TYPE}")

@@ -1,119 +1,184 @@
 """Typed, forgiving reads of known paths in a JSON document.
 
-A `Field` names the paths it needs and turns their text into a value. `read_fields` derives the parser's schema from
-the fields asked for, so a document is parsed once and everything else in it is skipped. A value that is missing or
-unreadable is null and leaves the other fields alone.
+Fields are declared by path and type. The schema given to `from_json` is derived from the fields that a job asks for,
+so a document is parsed once and everything else in it is skipped. A value that is missing or unreadable is null and
+leaves the other fields alone.
+
+The read is SQL text rather than columns because the staging views in the catalog are made of it.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
 
-from whistlebook.functions.json_text import STANDARD_JSON, is_json
-from whistlebook.functions.sql import columns_from, let, literal, struct_of
+from whistlebook.functions.json_text import STANDARD_JSON
+from whistlebook.functions.sql import literal, run_sql
 
+# The step of a path that leads into the elements of an array.
 _ELEMENT = "[]"
+
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _MISSING_SECONDS = r"^(.{16})(?=[Z+-])"
 
 
 @dataclass(frozen=True)
-class Field:
-    """A value in a document: the dotted paths of its leaves, and its SQL given that of the object it sits in."""
+class Value:
+    """The text or whole number at a dotted path. Escapes are decoded, and a number may be quoted."""
 
-    paths: tuple[str, ...]
-    read: Callable[[str], str]
+    path: str
+    sql_type: str = "string"
 
+    def leaves(self) -> dict[str, str]:
+        return {self.path: self.sql_type}
 
-def text(path: str) -> Field:
-    """The value at `path` as text, with escapes decoded."""
-    return Field((path,), lambda parent: f"{parent}.{path}")
+    def sql(self, parent: str) -> str:
+        return f"{parent}.{self.path}"
 
 
-def texts(path: str) -> Field:
-    """The non-null elements of the array at `path`, as text; empty if there is no array."""
-    return Field((f"{path}.{_ELEMENT}",), lambda parent: f"array_compact(coalesce({parent}.{path}, array()))")
-
-
-def derived(formula: Callable[..., str], *fields: Field) -> Field:
-    """A value computed from other fields; `formula` receives the SQL of each."""
-    paths = tuple(path for field in fields for path in field.paths)
-    return Field(paths, lambda parent: formula(*(field.read(parent) for field in fields)))
+@dataclass(frozen=True)
+class Instant:
+    """The ISO 8601 instant at a path. It must carry `Z` or an offset, so the session's time zone never matters."""
 
+    path: str
 
-def number(path: str, sql_type: str = "int") -> Field:
-    """The whole number at `path`, quoted or not."""
-    return derived(lambda value: f"try_cast({value} AS {sql_type})", text(path))
+    def leaves(self) -> dict[str, str]:
+        return {self.path: "string"}
 
+    def sql(self, parent: str) -> str:
+        text = f"{parent}.{self.path}"
+        with_seconds = f"regexp_replace({text}, {literal(_MISSING_SECONDS)}, '$1:00')"
+        return f"IF({text} RLIKE {literal(_ISO_INSTANT)}, try_cast({with_seconds} AS timestamp_ltz), NULL)"
 
-def instant(path: str) -> Field:
-    """The ISO 8601 instant at `path`. It must carry `Z` or an offset, so the session's time zone never matters."""
 
-    def parse(value: str) -> str:
-        with_seconds = f"regexp_replace({value}, {literal(_MISSING_SECONDS)}, '$1:00')"
-        return f"IF({value} RLIKE {literal(_ISO_INSTANT)}, try_cast({with_seconds} AS timestamp_ltz), NULL)"
+@dataclass(frozen=True)
+class Texts:
+    """The non-null elements of the array at a path, as text; empty if there is no array."""
 
-    return derived(parse, text(path))
+    path: str
 
+    def leaves(self) -> dict[str, str]:
+        return {f"{self.path}.{_ELEMENT}": "string"}
 
-def group(**fields: Field) -> Field:
-    """Several fields as one struct."""
-    return derived(lambda *values: struct_of(**dict(zip(fields, values))), *fields.values())
+    def sql(self, parent: str) -> str:
+        return f"array_compact(coalesce({parent}.{self.path}, array()))"
 
 
-def records(path: str, position: str | None = None, **fields: Field) -> Field:
-    """The array at `path` with `fields` read from each element; null if there is no array.
+@dataclass(frozen=True)
+class Records:
+    """The array at a path with `fields` read from each element; null if there is no array.
 
     Every element keeps its place, whatever it holds. `position` names an extra field with that place, from 0.
     """
 
-    def read(parent: str) -> str:
-        values = {position: "place"} if position else {}
-        values |= {name: field.read("element") for name, field in fields.items()}
-        return f"transform({parent}.{path}, (element, place) -> {struct_of(**values)})"
+    path: str
+    fields: Mapping[str, Field]
+    position: str | None = None
+
+    def only(self, names: Collection[str]) -> Records:
+        """The same array with fewer fields."""
+        return replace(self, fields={name: self.fields[name] for name in names})
+
+    def leaves(self) -> dict[str, str]:
+        return {f"{self.path}.{_ELEMENT}.{path}": kind for path, kind in _leaves(self.fields.values()).items()}
+
+    def sql(self, parent: str) -> str:
+        position = f"place AS {self.position}, " if self.position else ""
+        return f"transform({parent}.{self.path}, (item, place) -> struct({position}{_named(self.fields, 'item')}))"
+
 
-    return Field(tuple(f"{path}.{_ELEMENT}.{leaf}" for field in fields.values() for leaf in field.paths), read)
+@dataclass(frozen=True)
+class Derived:
+    """A value computed from other fields. `formula` receives the SQL of each of them."""
+
+    formula: Callable[..., str]
+    inputs: Sequence[Field]
+
+    def leaves(self) -> dict[str, str]:
+        return _leaves(self.inputs)
 
+    def sql(self, parent: str) -> str:
+        return self.formula(*(field.sql(parent) for field in self.inputs))
 
-def is_present() -> Field:
+
+@dataclass(frozen=True)
+class Presence:
     """Whether the object that the fields are read from exists."""
-    return Field((), lambda parent: f"{parent} IS NOT NULL")
 
+    def leaves(self) -> dict[str, str]:
+        return {}
+
+    def sql(self, parent: str) -> str:
+        return f"{parent} IS NOT NULL"
 
-def read_fields(document: str, root: str, fields: Mapping[str, Field]) -> str:
-    """A one-row generator with a column for each field, read below the path `root` of the JSON text `document`."""
-    schema = _schema(f"{root}.{path}".split(".") for field in fields.values() for path in field.paths)
-    columns = {name: field.read("root") for name, field in fields.items()}
-    return columns_from("root", f"{let('document', document, _parse('document', schema))}.{root}", columns)
 
+# A field tells the paths it needs with their types (`leaves`), and its SQL given that of the object it sits in.
+Field = Value | Instant | Texts | Records | Derived | Presence
 
-def _schema(paths: Iterable[list[str]]) -> str:
-    """The narrowest type that holds all `paths`. Leaves are strings, because the feed quotes some of its numbers."""
-    below = defaultdict(list)
-    for path in filter(None, paths):
-        below[path[0]].append(path[1:])
-    if not below:
-        return "string"
-    if _ELEMENT in below:
-        return f"array<{_schema(below[_ELEMENT])}>"
-    return f"struct<{', '.join(f'`{name}`: {_schema(rest)}' for name, rest in below.items())}>"
+
+def read_fields(rows: DataFrame, document: str, root: str, fields: Mapping[str, Field]) -> DataFrame:
+    """Replace the JSON text in the column `document` by `fields`, read below the path `root`. Needs no shuffle."""
+    return run_sql(fields_query("documents", document, root, fields), documents=rows)
+
+
+def fields_query(relation: str, document: str, root: str, fields: Mapping[str, Field]) -> str:
+    """`read_fields` as a query of the named relation.
+
+    `from_json` refuses quoted numbers, so every leaf is parsed as text and the whole value is cast afterwards. The
+    result passes through a one-row generator, so that no filter on a field makes Spark parse the document again.
+    """
+    leaves = {f"{root}.{path}": sql_type for path, sql_type in _leaves(fields.values()).items()}
+    as_text = _parsed(document, _schema(dict.fromkeys(leaves, "string")))
+    return f"""
+        SELECT * EXCEPT (_parsed, _typed), {_named(fields, f"_typed.{root}")}
+        FROM (SELECT * EXCEPT ({document}), try_cast({as_text} AS array<{_schema(leaves)}>) AS _parsed FROM {relation})
+        LATERAL VIEW OUTER explode(_parsed) AS _typed
+    """
 
 
-def _parse(document: str, schema: str) -> str:
-    """`document` as a value of `schema`; null unless it is valid JSON.
+def _parsed(document: str, schema: str) -> str:
+    """An array whose only element is `document` as a value of `schema`, or null unless it is valid JSON.
 
-    `from_json` is the fast way, but it ignores trailing text, keeps parts of broken documents and drops a whole
-    array for one element of the wrong type. The envelope shows when any of that happened, and only those documents
-    take the slower way through a variant, which nulls nothing but the offending value.
+    `from_json` is the quick way, but it ignores text after the document, which a seal shows as in `is_json`, and it
+    drops a whole array for one element of the wrong type. Only the documents that it finds damaged take the slower
+    way through a variant, which nulls nothing but the offending value.
     """
-    envelope = f"""concat('{{"body":[', {document}, '],"closed":true}}')"""
-    envelope_schema = literal(f"body array<{schema}>, closed boolean, damaged string")
-    quick = f"from_json({envelope}, {envelope_schema}, map({STANDARD_JSON}, 'columnNameOfCorruptRecord', 'damaged'))"
-    careful = f"try_variant_get(try_parse_json({document}), '$', {literal(schema)})"
-    choice = f"""CASE
-        WHEN quick.closed AND quick.damaged IS NULL AND size(quick.body) = 1 THEN quick.body[0]
-        WHEN {is_json(document)} THEN coalesce({careful}, get(quick.body, 0))
-    END"""
-    return let("quick", quick, choice)
+    seal = f"string(xxhash64({document}))"
+    envelope = f"""concat('{{"body":[', {document}, '],"seal":', {seal}, '}}')"""
+    quick = _from_json(envelope, f"body array<{schema}>, seal string, damaged string")
+    untyped = _from_json(f"concat('[', {document}, ',', {seal}, ']')", "array<string>")
+    return f"""transform(array({quick}), quick -> CASE
+        WHEN quick.seal = {seal} AND size(quick.body) = 1 AND quick.damaged IS NULL THEN quick.body[0]
+        WHEN slice({untyped}, 2, 2) = array({seal})
+        THEN coalesce(try_variant_get(try_parse_json({document}), '$', '{schema}'), get(quick.body, 0))
+    END)"""
+
+
+def _from_json(text: str, schema: str) -> str:
+    options = {**STANDARD_JSON, "columnNameOfCorruptRecord": "damaged"}
+    listed = ", ".join(literal(part) for option in options.items() for part in option)
+    return f"from_json({text}, '{schema}', map({listed}))"
+
+
+def _named(fields: Mapping[str, Field], parent: str) -> str:
+    return ", ".join(f"{field.sql(parent)} AS {name}" for name, field in fields.items())
+
+
+def _leaves(fields: Collection[Field]) -> dict[str, str]:
+    return {path: sql_type for field in fields for path, sql_type in field.leaves().items()}
+
+
+def _schema(leaves: Mapping[str, str]) -> str:
+    """The narrowest SQL type that has a value of the given type at each dotted path."""
+    if "" in leaves:
+        return leaves[""]
+    members = defaultdict(dict)
+    for path, sql_type in leaves.items():
+        step, _, rest = path.partition(".")
+        members[step][rest] = sql_type
+    if _ELEMENT in members:
+        return f"array<{_schema(members[_ELEMENT])}>"
+    return f"struct<{', '.join(f'`{name}`: {_schema(below)}' for name, below in members.items())}>"

@@ -2,38 +2,47 @@
 
 from __future__ import annotations
 
-from whistlebook.functions.sql import label_of, let, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from whistlebook.functions.values import label_of
 
 # Options that turn off the extensions to JSON which Spark accepts by default.
-STANDARD_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _TYPE_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 _WHITE_SPACE = " \t\r\n"
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_TOKEN = r'"((?:[^"\\]+|\\.)*+)"'
 
 
-def is_json(text: str) -> str:
+def is_json(text: Column) -> Column:
     """Whether `text` is exactly one standard JSON value, of any type.
 
     Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the first element
     of an array whose second element is the text's own hash: only a single whole value leaves that seal in place.
+    An object is read as a struct, which checks its members without copying them.
     """
-    seal = f"string(xxhash64({text}))"
-    elements = f"from_json(concat('[', {text}, ',', {seal}, ']'), 'array<string>', map({STANDARD_JSON}))"
-    return f"(slice({elements}, 2, 2) <=> array({seal}))"
+    seal = F.xxhash64(text).cast("string")
+    as_objects = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
+    as_anything = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    elements = F.when(
+        text.startswith("{"), F.from_json(as_objects, "array<struct<_seal: string>>", STANDARD_JSON)["_seal"]
+    ).otherwise(F.from_json(as_anything, "array<string>", STANDARD_JSON))
+    return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
 
 
-def json_type(text: str) -> str:
+def json_type(text: Column) -> Column:
     """The type of the valid JSON value in `text`: object, array, string, number, boolean or null."""
-    first = f"substring(trim(LEADING {literal(_WHITE_SPACE)} FROM {text}), 1, 1)"
-    return f"IF({text} IS NULL, NULL, coalesce({label_of(first, _TYPE_BY_FIRST_CHARACTER)}, 'number'))"
+    first = F.substring(F.ltrim(text, F.lit(_WHITE_SPACE)), 1, 1)
+    return F.coalesce(label_of(first, _TYPE_BY_FIRST_CHARACTER), F.when(text.isNotNull(), "number"))
 
 
-def string_member(text: str, member: str) -> str:
+def string_member(text: Column, member: str) -> Column:
     """A member of the JSON object in `text` if it is a JSON string, and null if it is anything else.
 
     Spark reads 7 and "7" alike, so every string is given a leading `~` before parsing to tell them apart.
     """
-    marked = f"""regexp_replace({text}, {literal(_STRING_TOKEN)}, '"~$1"')"""
-    value = f"from_json({marked}, '`~{member}` string').`~{member}`"
-    return let("member", value, "IF(startswith(member, '~'), substring(member, 2), NULL)")
+    marked = F.regexp_replace(text, _STRING_TOKEN, '"~$1"')
+    value = F.from_json(marked, f"`~{member}` string")[f"~{member}"]
+    if_marked = F.get(F.filter(F.array(value), lambda found: found.startswith("~")), 0)
+    return F.substr(if_marked, F.lit(2))

@@ -1,58 +1,23 @@
-"""Building blocks for Spark SQL text."""
+"""Helpers for the relations that are written in Spark SQL.
 
-from __future__ import annotations
+A view in the catalog has to be SQL text. The staging and gold relations are therefore queries over named inputs,
+which `with_inputs` binds to stored tables for a view and `run_sql` binds to DataFrames.
+"""
 
-from collections.abc import Iterable, Mapping
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def literal(value: str | int) -> str:
-    """A text or whole number as a SQL literal."""
-    if isinstance(value, int):
-        return str(value)
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+def literal(text: str) -> str:
+    """`text` as a SQL string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
     return f"'{escaped}'"
 
 
-def is_in(value: str, choices: Iterable[str | int]) -> str:
-    """Whether `value` is one of the constants in `choices`."""
-    return f"{value} IN ({', '.join(map(literal, choices))})"
-
-
-def label_of(code: str, labels: Mapping[str, str] | Mapping[int, str]) -> str:
-    """The label that `labels` gives to `code`; null for any other code."""
-    branches = " ".join(f"WHEN {literal(known)} THEN {literal(label)}" for known, label in labels.items())
-    return f"CASE {code} {branches} END"
-
-
-def struct_of(**fields: str) -> str:
-    """A struct with the given field names and expressions."""
-    return f"named_struct({', '.join(f'{literal(name)}, {value}' for name, value in fields.items())})"
-
-
-def rows_of(*rows: str) -> str:
-    """A generator with one row for each struct in `rows`."""
-    return f"inline(array({', '.join(rows)}))"
-
-
-def count_where(items: str, test: str) -> str:
-    """How many elements of the array `items` pass the lambda `test`, as a bigint; 0 for a null array."""
-    return f"bigint(coalesce(array_size(filter({items}, {test})), 0))"
-
-
-def let(name: str, value: str, body: str) -> str:
-    """`body`, in which `name` stands for `value`. The value is computed once, however often the body uses it."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def columns_from(name: str, value: str, columns: Mapping[str, str]) -> str:
-    """A one-row generator of `columns`, in which `name` stands for `value`.
-
-    Use it for costly values. Spark pushes a filter through a projection by copying the projected expression into
-    it, which would parse a page once more for every condition; it never pushes one through a generator.
-    """
-    return f"inline(transform(array({value}), {name} -> {struct_of(**columns)}))"
+def rounded_rate(total: str, count: str) -> str:
+    """`total / count` rounded half up to two decimals. Whole-number arithmetic makes 41/40 give 1.03, not 1.02."""
+    return f"((200 * ({total}) + ({count})) DIV (2 * ({count}))) / 100D"
 
 
 def with_inputs(query: str, **inputs: str) -> str:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from whistlebook.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # How the commentary names a team, "Falta de Ana Gil (Norte)", and announces added time, "Se añaden 4 minutos".
 _TEAM_MENTION = r"\(([^)]++)\)"
@@ -24,46 +25,53 @@ _UNSAFE_IN_FILE_NAME = r"[^A-Za-z0-9_-]+"
 _MAX_FILE_NAME_LENGTH = 150
 
 
-def team_mention(content: str) -> str:
+def team_mention(content: Column) -> Column:
     """The first non-empty text in parentheses; null if there is none."""
-    return f"nullif(regexp_extract({content}, {literal(_TEAM_MENTION)}, 1), '')"
+    return F.get(F.regexp_extract_all(content, F.lit(_TEAM_MENTION), 1), 0)
 
 
-def announced_minutes(content: str) -> str:
+def announced_minutes(content: Column) -> Column:
     """The first number of minutes that a comment announces; null if there is none."""
-    return f"try_cast(nullif(regexp_extract({content}, {literal(_ANNOUNCED_MINUTES)}, 1), '') AS int)"
+    return F.get(F.regexp_extract_all(content, F.lit(_ANNOUNCED_MINUTES), 1), 0).try_cast("int")
 
 
-def mention_fits(mention: str, name: str) -> str:
+def mention_fits(mention: Column, name: Column) -> Column:
     """Whether `mention` occurs in `name`, both in lower case; false if either is null.
 
-    In the mention, `%` stands for any run of characters and `_` for any one. Such rare mentions become a regular
-    expression that settles each piece at its first fit, so that no garbled comment can make it backtrack for long.
+    In the mention, `%` stands for any run of characters and `_` for any one.
     """
-    quoted = rf"regexp_replace({mention}, '[^%_]+', r'\\Q$0\\E')"
-    pattern = f"concat('(?s)^(?>.*?', replace(replace({quoted}, '_', '.'), '%', ')(?>.*?'), ')')"
-    has_wildcard = f"contains({mention}, '%') OR contains({mention}, '_')"
-    return f"coalesce(IF({has_wildcard}, {name} RLIKE {pattern}, contains({name}, {mention})), false)"
+    has_wildcard = mention.contains("%") | mention.contains("_")
+    fits = F.when(has_wildcard, F.rlike(name, _wildcard_pattern(mention))).otherwise(name.contains(mention))
+    return F.coalesce(fits, F.lit(False))
 
 
-def wording(content: str) -> str:
+def wording(content: Column) -> Column:
     """A comment with its teams, numbers and full names masked."""
     for pattern, mark in _WORDING_MASKS:
-        content = f"regexp_replace({content}, {literal(pattern)}, {literal(mark)})"
+        content = F.regexp_replace(content, pattern, mark)
     return content
 
 
-def folded_name(name: str) -> str:
+def folded_name(name: Column | str) -> Column:
     """A name in lower case, without Spanish accents and with single spaces between its words."""
-    return f"trim(regexp_replace(translate(lower({name}), '{_ACCENTED}', '{_UNACCENTED}'), ' +', ' '))"
+    return F.trim(F.regexp_replace(F.translate(F.lower(name), _ACCENTED, _UNACCENTED), " +", " "))
 
 
-def name_words(name: str) -> str:
+def name_words(name: Column | str) -> Column:
     """The sorted words of a folded name, so that "GIL SOTO, Ana" and "Ana Gil Soto" compare equal."""
-    return f"sort_array(array_remove(split({folded_name(name)}, '[ ,]'), ''))"
+    return F.sort_array(F.array_remove(F.split(folded_name(name), "[ ,]"), ""))
 
 
-def safe_file_name(key: str) -> str:
+def safe_file_name(key: Column | str) -> Column:
     """A key, which may be a whole URL, as a name that every file system accepts."""
-    dashed = f"regexp_replace({key}, {literal(_UNSAFE_IN_FILE_NAME)}, '-')"
-    return f"left(btrim({dashed}, '-'), {_MAX_FILE_NAME_LENGTH})"
+    dashed = F.regexp_replace(key, _UNSAFE_IN_FILE_NAME, "-")
+    return F.substring(F.btrim(dashed, F.lit("-")), 1, _MAX_FILE_NAME_LENGTH)
+
+
+def _wildcard_pattern(mention: Column) -> Column:
+    """A mention as a regular expression that settles each piece at its first fit.
+
+    `LIKE` would try every way of placing the pieces, so one garbled comment full of `%` could stall its task.
+    """
+    quoted = F.translate(F.regexp_replace(mention, "[^%_]+", r"\\Q$0\\E"), "_", ".")
+    return F.concat(F.lit("(?s)^(?>.*?"), F.replace(quoted, F.lit("%"), F.lit(")(?>.*?")), F.lit(")"))

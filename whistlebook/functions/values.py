@@ -1,39 +1,43 @@
-"""Keys, dates, labels and rates, defined once for every table."""
+"""Keys, labels and dates, defined once for every table."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 
-def surrogate_key(natural_key: str) -> str:
-    """The warehouse id of a natural key: the MD5 of its text. Ids are thus computed in place, never looked up."""
-    return f"md5(string({natural_key}))"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+_SECONDS_PER_HOUR = 3_600
+_SECONDS_PER_DAY = 86_400
 
-def utc_date(timestamp: str) -> str:
-    """The date of an instant in UTC, whatever the session's time zone."""
-    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
 
+def surrogate_key(natural_key: Column | str) -> Column:
+    """The warehouse id of a natural key: the MD5 of its text. Ids are thus computed in place, never looked up."""
+    key = F.col(natural_key) if isinstance(natural_key, str) else natural_key
+    return F.md5(key.cast("string"))
 
-def utc_hour(timestamp: str) -> str:
-    """The start of the UTC clock hour that holds an instant."""
-    return f"timestamp_seconds(floor(unix_seconds({timestamp}) / 3600) * 3600)"
 
+def label_of(code: Column | str, labels: Mapping[str, str] | Mapping[int, str]) -> Column:
+    """The label that `labels` gives to `code`; null for any other code."""
+    return F.try_element_at(F.create_map(*(F.lit(part) for entry in labels.items() for part in entry)), code)
 
-def season_start_year(code: str) -> str:
-    """The year in which a season starts; null if its code is not a whole number."""
-    return f"try_cast({code} AS bigint)"
 
+def utc_date(timestamp: Column | str) -> Column:
+    """The date of an instant in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
 
-def is_in_season(day: str, code: str) -> str:
-    """Whether a day lies in the year in which a season starts or in the next; null if either is unknown."""
-    return f"({season_start_year(code)} IN (year({day}), year({day}) - 1))"
+
+def utc_hour(timestamp: Column | str) -> Column:
+    """The start of the UTC clock hour that holds an instant."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_HOUR) * _SECONDS_PER_HOUR)
 
 
-def season_label(code: str) -> str:
-    """A season's usual name: 2025 gives 2025-26 and 1999 gives 1999-00."""
-    next_year = f"(pmod({season_start_year(code)}, 100) + 1) % 100"
-    return f"concat({code}, '-', lpad(string({next_year}), 2, '0'))"
+def is_in_season(day: Column, season_code: Column) -> Column:
+    """Whether a day lies in the year in which a season starts or in the next; null if either is unknown."""
+    return season_code.try_cast("bigint").between(F.year(day) - 1, F.year(day))
 
 
-def rounded_rate(total: str, count: str) -> str:
-    """`total / count` rounded half up to two decimals. Whole-number arithmetic makes 41/40 give 1.03, not 1.02."""
-    return f"((200 * ({total}) + ({count})) DIV (2 * ({count}))) / 100D"
+def season_label(season_code: Column) -> Column:
+    """A season's usual name: 2025 gives 2025-26 and 1999 gives 1999-00. Null if the code is not a whole number."""
+    next_year = (F.pmod(season_code.try_cast("bigint"), 100) + 1) % 100
+    return F.concat(season_code, F.lit("-"), F.lpad(next_year.cast("string"), 2, "0"))

@@ -13,14 +13,14 @@ integral equations", 1965). Only a few sums per sweep leave the cluster.
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from whistlebook.operators.facts import CARDS
-from whistlebook.operators.referees import refereed_meetings, yellows_by_referee_and_team
-from whistlebook.operators.sheets import draft_sheets
-from whistlebook.operators.skew import lookup_join
+from whistlebook.operators.analysis.referees import yellows_by_referee_and_team
+from whistlebook.operators.generic.skew import lookup_join
 from whistlebook.sources.scratch import materialize_and_measure
 
 PRIOR_CARDS = 20
@@ -28,69 +28,85 @@ PRIOR_CARDS = 20
 _BLENDED_SWEEPS = 6
 _MAX_SWEEPS = 1000
 
+# A sweep whose squared step is this many times the smallest recent one shows that the blend went astray.
+_SETBACK = 4
+
 
 def adjusted_card_factors(payloads: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     """The factor of every referee and team over all finished matches, each within the relative `tolerance`."""
-    return fit_factors(yellows_by_referee_and_team(refereed_meetings(draft_sheets(payloads, CARDS))), tolerance)
+    return fit_factors(yellows_by_referee_and_team(payloads), tolerance)
 
 
 def fit_factors(pairs: DataFrame, tolerance: float) -> DataFrame:
     """Solve for the factors, given the `n_appearances` and `observed` cards of each referee and team that met."""
-    pairs, overall = materialize_and_measure(pairs, "pairs", mean="sum(observed) / sum(n_appearances)")
-    mean = overall["mean"] or 0.0
-    teams = pairs.select("equipo_id").distinct().withColumn("guess", F.lit(0.0))
-    recent: list[int] = []
-    for sweep in range(_MAX_SWEEPS):
-        guessed = teams.selectExpr("equipo_id", "exp(guess) AS factor", "0D AS anchoring")
-        solved = _solve_for(pairs, "equipo_id", _solve_for(pairs, "arbitro_id", guessed, mean), mean)
-        kept = [f"{name}_{earlier}" for earlier in recent for name in ("result", "step")]
-        recent.append(sweep)
-        teams, measured = materialize_and_measure(
-            solved.join(teams.select("equipo_id", "guess", *kept), "equipo_id").selectExpr(
-                "*", f"ln(factor) AS result_{sweep}", f"ln(factor) - guess AS step_{sweep}"
-            ),
-            "factors",
-            # A sweep removes at least the share `anchoring` of a factor's error, so a small step bounds what is left.
-            error=f"max(abs(step_{sweep}) / anchoring)",
-            **{f"product_{a}_{b}": f"sum(step_{a} * step_{b})" for a in recent for b in recent if a <= b},
-        )
-        if (measured["error"] or 0.0) <= tolerance:
-            referees = _solve_for(pairs, "arbitro_id", teams, mean)
+    pairs, overall = materialize_and_measure(pairs, "pairs", mean=F.sum("observed") / F.sum("n_appearances"))
+    pairs = pairs.withColumn("usual_cards", F.col("n_appearances") * (overall["mean"] or 0.0))
+
+    # Per team, in logarithms: the `guess` to sweep from, and the `results` and `steps` of recent sweeps, latest first.
+    no_sweeps = F.array().cast("array<double>")
+    teams = pairs.select("equipo_id").distinct()
+    teams = teams.withColumns({"guess": F.lit(0.0), "results": no_sweeps, "steps": no_sweeps})
+    remembered = 0
+    for _ in range(_MAX_SWEEPS):
+        remembered = min(remembered + 1, _BLENDED_SWEEPS)
+        teams, error, products = _sweep(pairs, teams, remembered)
+        if error <= tolerance:
+            referees = _solve_for(pairs, "arbitro_id", teams, "equipo_id")
             figures = ("n_appearances", "observed", "factor")
             return referees.selectExpr("'referee' AS entity", "arbitro_id AS entity_id", *figures).union(
                 teams.selectExpr("'team'", "equipo_id", *figures)
             )
-        products = np.array([[measured[f"product_{min(a, b)}_{max(a, b)}"] for b in recent] for a in recent])
-        if products[-1, -1] > 4 * products.diagonal().min():
-            recent, products = [sweep], products[-1:, -1:]
-        teams = teams.withColumn("guess", _blend(recent, products))
-        recent = recent[1 - _BLENDED_SWEEPS :]
+        if products[0, 0] > _SETBACK * products.diagonal().min():
+            remembered = 1
+        teams = teams.withColumn("guess", _blend(products[:remembered, :remembered]))
     raise ArithmeticError(f"The card factors did not settle within {_MAX_SWEEPS} sweeps")
 
 
-def _solve_for(pairs: DataFrame, party: str, others: DataFrame, mean: float) -> DataFrame:
-    """The factors of one party, given those of the other, whose id is the first column of `others`.
+def _sweep(pairs: DataFrame, teams: DataFrame, remembered: int) -> tuple[DataFrame, float, np.ndarray]:
+    """The teams after one sweep, a bound on their error, and the inner products of the `remembered` steps."""
+    guessed = teams.withColumns({"factor": F.exp("guess"), "anchoring": F.lit(0.0)})
+    referees = _solve_for(pairs, "arbitro_id", guessed, "equipo_id")
+    result, step = F.log("factor"), F.log("factor") - F.col("guess")
+    swept = (
+        _solve_for(pairs, "equipo_id", referees, "arbitro_id")
+        .join(teams.select("equipo_id", "guess", "results", "steps"), "equipo_id")
+        .withColumn("results", F.slice(F.array_prepend("results", result), 1, remembered))
+        .withColumn("steps", F.slice(F.array_prepend("steps", step), 1, remembered))
+    )
+    cells = list(combinations_with_replacement(range(remembered), 2))
+    swept, measured = materialize_and_measure(
+        swept,
+        "factors",
+        # A sweep removes at least the share `anchoring` of a factor's error, so a small step bounds what is left.
+        error=F.max(F.abs(step) / F.col("anchoring")),
+        **{f"product_{a}_{b}": F.sum(F.get("steps", a) * F.get("steps", b)) for a, b in cells},
+    )
+    products = np.zeros((remembered, remembered))
+    for a, b in cells:
+        products[a, b] = products[b, a] = measured[f"product_{a}_{b}"] or 0.0
+    return swept, measured["error"] or 0.0, products
+
+
+def _solve_for(pairs: DataFrame, party: str, others: DataFrame, other_party: str) -> DataFrame:
+    """The factors of one party, given those of the other.
 
     `anchoring` is the share of a factor that the prior decides, directly or through the other party's factors.
     """
-    other = others.columns[0]
-    sums = (
-        lookup_join(pairs, others.select(other, "factor", "anchoring"), [other])
-        .withColumn("expected", F.col("n_appearances") * F.col("factor") * mean)
+    expected = F.col("usual_cards") * F.col("factor")
+    weight = F.sum(expected) + PRIOR_CARDS
+    return (
+        lookup_join(pairs, others.select(other_party, "factor", "anchoring"), [other_party])
         .groupBy(party)
         .agg(
-            F.expr("sum(n_appearances) AS n_appearances"),
-            F.expr("sum(observed) AS observed"),
-            F.expr(f"sum(expected) + {PRIOR_CARDS} AS weight"),
-            F.expr(f"sum(expected * anchoring) + {PRIOR_CARDS} AS anchored"),
+            F.sum("n_appearances").alias("n_appearances"),
+            F.sum("observed").alias("observed"),
+            ((F.sum("observed") + PRIOR_CARDS) / weight).alias("factor"),
+            ((F.sum(expected * F.col("anchoring")) + PRIOR_CARDS) / weight).alias("anchoring"),
         )
     )
-    return sums.selectExpr(
-        party, "n_appearances", "observed", f"(observed + {PRIOR_CARDS}) / weight AS factor", "anchored / weight AS anchoring"
-    )
 
 
-def _blend(sweeps: list[int], products: np.ndarray) -> Column:
-    """The mix of the sweeps' results whose steps cancel best, given the steps' inner products."""
-    weights = np.linalg.solve(products + np.diag(1e-9 * products.diagonal()), np.ones(len(sweeps)))
-    return F.expr(" + ".join(f"{weight:.17e}D * result_{sweep}" for sweep, weight in zip(sweeps, weights / weights.sum())))
+def _blend(products: np.ndarray) -> Column:
+    """The mix of the recent results whose steps cancel best, given the steps' inner products."""
+    weights = np.linalg.solve(products + np.diag(1e-9 * products.diagonal()), np.ones(len(products)))
+    return sum(F.get("results", place) * float(weight) for place, weight in enumerate(weights / weights.sum()))

@@ -10,89 +10,86 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from whistlebook.functions.sql import let, literal
 from whistlebook.functions.text import wording
 from whistlebook.functions.values import surrogate_key
-from whistlebook.models.holdout import IS_TEST, IS_TRAIN, MATCH_SPLIT
-from whistlebook.operators.skew import first_per, lookup_join
-from whistlebook.operators.staging import match_documents
+from whistlebook.models.holdout import is_test, is_train, match_split
+from whistlebook.operators.generic.skew import first_per, lookup_join
+from whistlebook.operators.pages.match_document import comment_fields
+from whistlebook.operators.warehouse.staging import match_documents
 from whistlebook.sources.scratch import materialize
 
 # A term unseen with a kind counts as seen this often, among a vocabulary assumed to be of this size.
 _SMOOTHING = 0.01
 _VOCABULARY = 10_000
 
+# A word, or one of the marks that stand for a number, a name and a team.
 _WORD = r"\p{L}+|[#@]|\(\)"
 
 
 def classify_comment_kinds(payloads: DataFrame) -> DataFrame:
     """Every comment with content, with the kind the feed gives it and the one predicted from the train comments."""
+    split = F.when(F.col("kind_id").isNull(), "unlabelled").otherwise(match_split())
     comments = (
-        match_documents(payloads, "comments")
-        .selectExpr(f"{surrogate_key('partido_natural_key')} AS partido_id", "comments")
-        .selectExpr("partido_id", "inline(filter(comments, comment -> comment.content IS NOT NULL))")
-        .selectExpr(
-            "partido_id",
-            "comment_pos",
-            f"IF(kind_id IS NULL, 'unlabelled', {MATCH_SPLIT}) AS data_split",
-            "kind_id",
-            f"{wording('content')} AS wording",
-        )
+        match_documents(payloads, *comment_fields("kind_id", "content"))
+        .withColumn("partido_id", surrogate_key("partido_natural_key"))
+        .select("partido_id", F.inline_outer("comments"))
+        .where(F.col("content").isNotNull())
+        .withColumns({"data_split": split, "wording": wording(F.col("content"))})
+        .select("partido_id", "comment_pos", "data_split", "kind_id", "wording")
     )
     comments = materialize(comments, "comments")
     seen = materialize(comments.groupBy("wording", "data_split", "kind_id").count(), "wordings")
-    predictions = _predict(_learn(seen.where(IS_TRAIN)), seen.select("wording").distinct())
+    predictions = _predict(_learn(seen.where(is_train())), seen.select("wording").distinct())
     return lookup_join(comments, materialize(predictions, "kinds"), ["wording"], "left").drop("wording")
 
 
 def classifier_accuracy(classified: DataFrame) -> DataFrame:
     """One row with the accuracy on the test comments, beside that of always guessing the commonest train kind."""
     per_kind = classified.groupBy("kind_id").agg(
-        F.expr(f"count_if({IS_TRAIN}) AS n_train"),
-        F.expr(f"count_if({IS_TEST}) AS n_test"),
-        F.expr(f"count_if({IS_TEST} AND predicted_kind = kind_id) AS n_right"),
+        F.count_if(is_train()).alias("n_train"),
+        F.count_if(is_test()).alias("n_test"),
+        F.count_if(is_test() & (F.col("predicted_kind") == F.col("kind_id"))).alias("n_right"),
     )
-    return per_kind.selectExpr(
-        "sum(n_train) AS n_train",
-        "sum(n_test) AS n_test",
-        "try_divide(sum(n_right), sum(n_test)) AS accuracy",
-        "try_divide(max_by(n_test, struct(n_train, kind_id)), sum(n_test)) AS baseline_accuracy",
+    right_by_guessing = F.max_by("n_test", F.struct("n_train", "kind_id"))
+    return per_kind.agg(
+        F.sum("n_train").alias("n_train"),
+        F.sum("n_test").alias("n_test"),
+        F.try_divide(F.sum("n_right"), F.sum("n_test")).alias("accuracy"),
+        F.try_divide(right_by_guessing, F.sum("n_test")).alias("baseline_accuracy"),
     )
 
 
-def _terms() -> str:
-    """A wording's distinct words and word pairs. The empty term is in every wording, so every kind gets a score."""
-    words = f"regexp_extract_all(lower(wording), {literal(_WORD)}, 0)"
-    pairs = "transform(words, (word, place) -> concat_ws(' ', word, get(words, place + 1)))"
-    return let("words", words, f"array_distinct(concat(array(''), words, {pairs}))")
+def _with_terms(wordings: DataFrame) -> DataFrame:
+    """One row per wording and `term`: each of its `n_terms` distinct words and word pairs.
+
+    The empty term is in every wording, so every kind gets a score for it.
+    """
+    pairs = F.transform("words", lambda word, place: F.concat_ws(" ", word, F.get("words", place + 1)))
+    return (
+        wordings.withColumn("words", F.regexp_extract_all(F.lower("wording"), F.lit(_WORD), 0))
+        .withColumn("terms", F.array_distinct(F.concat(F.lit([""]), "words", pairs)))
+        .withColumn("n_terms", F.size("terms"))
+        .withColumn("term", F.explode_outer("terms"))
+    )
 
 
 def _learn(examples: DataFrame) -> DataFrame:
-    """For each term and kind seen together: the term's `evidence`, and the kind's `prior` and cost of any term."""
-    counts = (
-        examples.selectExpr("kind_id", "count", f"explode({_terms()}) AS term")
-        .groupBy("kind_id", "term")
-        .agg(F.sum("count").alias("count"))
-    )
+    """For each term and kind seen together: the term's `evidence`, and the kind's `prior` and `cost` of any term."""
+    counts = _with_terms(examples).groupBy("kind_id", "term").agg(F.sum("count").alias("count"))
     kinds = counts.groupBy("kind_id").agg(
-        F.expr("ln(max(count)) AS prior"),
-        F.expr(f"ln({_SMOOTHING}D / (sum(count) + {_SMOOTHING * _VOCABULARY}D)) AS unseen"),
+        F.log(F.max("count")).alias("prior"),
+        F.log(F.sum("count") / _SMOOTHING + _VOCABULARY).alias("cost"),
     )
-    return lookup_join(counts, kinds, ["kind_id"]).selectExpr(
-        "term", "kind_id", "prior", "unseen", f"log1p(count / {_SMOOTHING}D) AS evidence"
+    return lookup_join(counts, kinds, ["kind_id"]).select(
+        "term", "kind_id", "prior", "cost", F.log1p(F.col("count") / _SMOOTHING).alias("evidence")
     )
 
 
 def _predict(model: DataFrame, wordings: DataFrame) -> DataFrame:
     """The likeliest kind of each wording. Terms travel with a wording's hash, since wordings can be long."""
     hashed = wordings.withColumn("wording_id", F.md5("wording"))
-    terms = hashed.selectExpr("wording_id", f"{_terms()} AS terms").selectExpr(
-        "wording_id", "size(terms) AS n_terms", "explode_outer(terms) AS term"
-    )
-    scores = (
-        lookup_join(terms, model, ["term"])
-        .groupBy("wording_id", "kind_id")
-        .agg(F.expr("round(max(prior + n_terms * unseen) + sum(evidence), 6) AS score"))
-    )
+    # Rounding keeps the order in which the evidence is summed from deciding a tie.
+    score = F.round(F.max(F.col("prior") - F.col("n_terms") * F.col("cost")) + F.sum("evidence"), 6)
+    scores = lookup_join(_with_terms(hashed), model, ["term"]).groupBy("wording_id", "kind_id").agg(score.alias("score"))
     best = first_per(scores, ["wording_id"], [F.desc("score"), "kind_id"])
-    return hashed.join(best, "wording_id").selectExpr("wording", "kind_id AS predicted_kind")
+    return hashed.join(best, "wording_id").select("wording", F.col("kind_id").alias("predicted_kind"))

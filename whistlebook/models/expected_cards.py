@@ -8,15 +8,15 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whistlebook.codes import PLAYED, YELLOW
-from whistlebook.models.holdout import IS_TEST, IS_TRAIN, MATCH_SPLIT
-from whistlebook.operators.audits import SaneRanges
-from whistlebook.operators.facts import ADDED_TIME, CARDS, FOULS, MATCH_FOULS, PENALTIES, cards_of_type
-from whistlebook.operators.sheets import match_sheets
-from whistlebook.operators.skew import lookup_join
+from whistlebook.models.holdout import is_test, is_train, match_split
+from whistlebook.operators.generic.skew import lookup_join
+from whistlebook.operators.quality.audits import USUAL_RANGES, SaneRanges
+from whistlebook.operators.warehouse import facts, sections
+from whistlebook.operators.warehouse.sheets import sheets_and_teams
 from whistlebook.sources.scratch import materialize
 
 _RIDGE = 0.01
@@ -25,56 +25,62 @@ _RIDGE = 0.01
 _PRIOR_MATCHES = 15
 
 
-def expected_cards_model(payloads: DataFrame, sane: SaneRanges = SaneRanges()) -> DataFrame:
+def expected_cards_model(payloads: DataFrame, sane: SaneRanges = USUAL_RANGES) -> DataFrame:
     """Every finished match with fouls, with its yellow cards and those expected from the train matches.
 
     Inputs are held to the `sane` ranges, so that one absurd value cannot bend the fit.
     """
-    features = {
-        "fouls": f"least(n_faltas, {2 * sane.fouls_per_team})",
-        "has_penalty": "int(size(penalti) > 0)",
-        "added_first": f"least(coalesce(anadido.minutos_primera, 0), {sane.added_minutes_per_half})",
-        "added_second": f"least(coalesce(anadido.minutos_segunda, 0), {sane.added_minutes_per_half})",
-    }
+    sheets, teams = sheets_and_teams(
+        payloads, sections.cards(), sections.penalties(), sections.fouls(), sections.added_time()
+    )
+    features = _features(sane)
+    labelled = {"data_split": match_split(), "amarillas": sections.card_count(YELLOW)}
     described = (
-        match_sheets(payloads, CARDS, PENALTIES, FOULS, ADDED_TIME)
-        .where(F.col("status") == PLAYED)
-        .withColumn("n_faltas", F.expr(MATCH_FOULS))
-        .selectExpr(
-            "partido_id",
-            "arbitro_principal_id",
-            "n_faltas",
-            f"{MATCH_SPLIT} AS data_split",
-            f"{cards_of_type(YELLOW)} AS amarillas",
-            *(f"{value} AS {name}" for name, value in features.items()),
-        )
+        facts.with_foul_teams(sheets.where(F.col("status") == PLAYED), teams)
+        .withColumn("n_faltas", facts.match_fouls())
+        .withColumns(labelled | features)
+        .select("partido_id", "arbitro_principal_id", "n_faltas", *labelled, *features)
     )
     matches = materialize(described, "matches").dropna(subset="n_faltas")
-    columns = ("partido_id", "data_split", "amarillas")
-    if matches.where(IS_TRAIN).isEmpty():
-        return matches.selectExpr(*columns, "double(NULL) AS expected_amarillas")
-
-    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(matches.where(IS_TRAIN))
-    model = LinearRegression(labelCol="amarillas", regParam=_RIDGE, solver="normal").fit(examples)
-    weighted = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
-    scored = matches.withColumn("typical", sum(weighted, F.lit(model.intercept)))
+    if matches.where(is_train()).isEmpty():
+        return matches.select("partido_id", *labelled, F.lit(None).cast("double").alias("expected_amarillas"))
+
+    scored = matches.withColumn("typical", _fit_regression(matches.where(is_train()), list(features)))
+    surplus = F.sum(F.col("amarillas") - F.col("typical"))
     tendencies = (
-        scored.where(f"{IS_TRAIN} AND arbitro_principal_id IS NOT NULL")
+        scored.where(is_train() & F.col("arbitro_principal_id").isNotNull())
         .groupBy("arbitro_principal_id")
-        .agg(F.expr(f"sum(amarillas - typical) / (count(*) + {_PRIOR_MATCHES}) AS tendency"))
+        .agg((surplus / (F.count("*") + _PRIOR_MATCHES)).alias("tendency"))
     )
-    return lookup_join(scored, tendencies, ["arbitro_principal_id"], "left").selectExpr(
-        *columns, "round(greatest(typical + coalesce(tendency, 0), 0), 6) AS expected_amarillas"
+    expected = F.round(F.greatest(F.col("typical") + F.zeroifnull("tendency"), F.lit(0)), 6)
+    return lookup_join(scored, tendencies, ["arbitro_principal_id"], "left").select(
+        "partido_id", *labelled, expected.alias("expected_amarillas")
     )
 
 
 def prediction_error(predicted: DataFrame) -> DataFrame:
     """One row with the mean squared error on the test matches, beside that of always predicting the train mean."""
-    return predicted.selectExpr(
-        f"count_if({IS_TRAIN}) AS n_train",
-        f"count_if({IS_TEST}) AS n_test",
-        f"avg(pow(amarillas - expected_amarillas, 2)) FILTER (WHERE {IS_TEST}) AS squared_error",
-        f"""var_pop(amarillas) FILTER (WHERE {IS_TEST})
-            + pow(avg(amarillas) FILTER (WHERE {IS_TEST}) - avg(amarillas) FILTER (WHERE {IS_TRAIN}), 2)
-            AS baseline_squared_error""",
+    train_label, test_label = F.when(is_train(), F.col("amarillas")), F.when(is_test(), F.col("amarillas"))
+    return predicted.agg(
+        F.count(train_label).alias("n_train"),
+        F.count(test_label).alias("n_test"),
+        F.avg((test_label - F.col("expected_amarillas")) ** 2).alias("squared_error"),
+        (F.var_pop(test_label) + (F.avg(test_label) - F.avg(train_label)) ** 2).alias("baseline_squared_error"),
     )
+
+
+def _features(sane: SaneRanges) -> dict[str, Column]:
+    halves = sections.added_minutes()
+    return {
+        "foul_count": F.least("n_faltas", F.lit(2 * sane.fouls_per_team)),
+        "has_penalty": F.least(F.size("penalties"), F.lit(1)),
+        **{half: F.least(F.zeroifnull(added), F.lit(sane.added_minutes_per_half)) for half, added in halves.items()},
+    }
+
+
+def _fit_regression(examples: DataFrame, features: list[str]) -> Column:
+    """The regression of `amarillas` on `features`, as a plain column expression."""
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
+    model = LinearRegression(labelCol="amarillas", regParam=_RIDGE, solver="normal").fit(vectors)
+    weighted = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray()))
+    return sum(weighted, F.lit(model.intercept))

@@ -1,7 +1,24 @@
 """The split into matches to learn from and matches to test on."""
 
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # A match's id is a hash, so its first digit sets aside an arbitrary but stable quarter of the matches.
-MATCH_SPLIT = "IF(left(partido_id, 1) IN ('0', '1', '2', '3'), 'test', 'train')"
+_TEST_DIGITS = ["0", "1", "2", "3"]
+
+
+def match_split() -> Column:
+    """The `data_split` of a row's match: train or test."""
+    return F.when(F.substring("partido_id", 1, 1).isin(_TEST_DIGITS), "test").otherwise("train")
+
+
+def is_train() -> Column:
+    """Whether a row may be learned from."""
+    return F.col("data_split") == "train"
+
 
-IS_TRAIN = "data_split = 'train'"
-IS_TEST = "data_split = 'test'"
+def is_test() -> Column:
+    """Whether a row is held out."""
+    return F.col("data_split") == "test"

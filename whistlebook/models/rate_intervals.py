@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from whistlebook.codes import YELLOW
-from whistlebook.operators.facts import CARDS, cards_of_type
-from whistlebook.operators.marts import RANKING_KEY
-from whistlebook.operators.referees import ranked_matches
-from whistlebook.operators.sheets import draft_sheets
+from whistlebook.functions.bootstrap import bootstrap_quantiles
+from whistlebook.operators.analysis.referees import ranked_matches
+from whistlebook.operators.warehouse import sections
+from whistlebook.operators.warehouse.marts import RANKING_KEY
+from whistlebook.operators.warehouse.sheets import match_sheets
 
 
 def referee_rate_intervals(payloads: DataFrame, low: float = 0.05, high: float = 0.95) -> DataFrame:
@@ -20,48 +19,17 @@ def referee_rate_intervals(payloads: DataFrame, low: float = 0.05, high: float =
     A referee's matches are reduced to a histogram, which has one entry per distinct number of cards however many
     matches there are.
     """
-    histograms = (
-        ranked_matches(draft_sheets(payloads, CARDS))
-        .selectExpr(*RANKING_KEY, f"{cards_of_type(YELLOW)} AS cards")
-        .groupBy(*RANKING_KEY, "cards")
+    return (
+        ranked_matches(match_sheets(payloads, sections.cards()))
+        .withColumn("yellows", sections.card_count(YELLOW))
+        .groupBy(*RANKING_KEY, "yellows")
         .agg(F.count("*").alias("matches"))
         .groupBy(*RANKING_KEY)
         .agg(
             F.sum("matches").alias("partidos_dirigidos"),
-            F.expr("sum(cards * matches) / sum(matches) AS rate"),
-            F.collect_list(F.struct("cards", "matches")).alias("histogram"),
+            (F.sum(F.col("yellows") * F.col("matches")) / F.sum("matches")).alias("rate"),
+            F.collect_list(F.struct("yellows", "matches")).alias("histogram"),
         )
+        .withColumn("bounds", bootstrap_quantiles("histogram.yellows", "histogram.matches", (low, high)))
+        .selectExpr(*RANKING_KEY, "partidos_dirigidos", "rate", "bounds[0] AS rate_low", "bounds[1] AS rate_high")
     )
-    bounds = bootstrap_quantiles(F.col("histogram.cards"), F.col("histogram.matches"), (low, high))
-    return histograms.withColumn("bounds", bounds).selectExpr(
-        *RANKING_KEY, "partidos_dirigidos", "rate", "bounds[0] AS rate_low", "bounds[1] AS rate_high"
-    )
-
-
-def bootstrap_quantiles(values: Column, frequencies: Column, levels: tuple[float, ...]) -> Column:
-    """Quantiles of the mean of n draws, with replacement, from n whole numbers that are given as a histogram.
-
-    Nothing is drawn. The sum of the draws follows the n-fold convolution of the histogram, which one Fourier
-    transform gives exactly. It is taken over the span that Bernstein's inequality leaves to the sum, whose width
-    grows only with the square root of n.
-    """
-    tail_exponent = 25.0
-    rounding_slack = 1e-9
-
-    def quantiles(numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        n, least = int(counts.sum()), numbers.min()
-        excess, shares = numbers - least, counts / n
-        mean = shares @ excess
-        reach = np.sqrt(2 * tail_exponent * n * (shares @ (excess - mean) ** 2)) + tail_exponent * excess.max()
-        first, last = max(0, int(n * mean - reach)), min(n * int(excess.max()), int(n * mean + reach))
-        size = 1 << (last - first + 1).bit_length()
-        wrapped = np.fft.irfft(np.fft.rfft(np.bincount(excess, shares), size) ** n, size)
-        cumulative = np.cumsum(np.roll(wrapped, -first).clip(min=0))
-        return (n * least + first + np.searchsorted(cumulative, np.array(levels) - rounding_slack)) / n
-
-    @F.arrow_udf("array<double>")
-    def of_histograms(numbers: pa.Array, counts: pa.Array) -> pa.Array:
-        histograms = zip(map(np.array, numbers.to_pylist()), map(np.array, counts.to_pylist()))
-        return pa.array([quantiles(*histogram) for histogram in histograms], pa.list_(pa.float64()))
-
-    return of_histograms(values, frequencies)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from whistlebook.operators.marts import RANKING_KEY
+from whistlebook.operators.warehouse.marts import RANKING_KEY
 from whistlebook.sources.scratch import materialize_and_measure
 
 _RATES = {"rate_amarillas": "total_amarillas", "rate_faltas": "total_faltas", "rate_penaltis": "total_penaltis"}
@@ -17,45 +19,61 @@ _RATES = {"rate_amarillas": "total_amarillas", "rate_faltas": "total_faltas", "r
 _POOR_SPLIT = 0.6
 _MAX_STARTS = 8
 
+# A run of k-means ends once no centre moves further than this many standard deviations.
+_SETTLED = 1e-3
+_MAX_STEPS = 100
+
+
+class _Split(NamedTuple):
+    """The outcome of one run of k-means. The least is the best."""
+
+    empty_styles: int
+    spread_within: float
+    centres: list[list[float]]
+
 
 def referee_style_clusters(totals: DataFrame, styles: int = 4, min_matches: int = 3) -> DataFrame:
-    """The referee seasons with enough matches, split by k-means on their standardised card, foul and penalty rates."""
+    """The referee seasons with enough matches, split by k-means on their standardised card, foul and penalty rates.
+
+    Styles are numbered by their yellow card rate, so style 0 is the most lenient.
+    """
+    matches = F.col("partidos_dirigidos")
     rates, measured = materialize_and_measure(
-        totals.where(F.col("partidos_dirigidos") >= min_matches).selectExpr(
-            *RANKING_KEY, *(f"{total} / partidos_dirigidos AS {rate}" for rate, total in _RATES.items())
+        totals.where(matches >= min_matches).select(
+            *RANKING_KEY, *((F.col(total) / matches).alias(rate) for rate, total in _RATES.items())
         ),
         "rates",
-        **{f"mean_{rate}": f"avg({rate})" for rate in _RATES},
-        **{f"scale_{rate}": f"IF(min({rate}) < max({rate}), 1 / stddev_pop({rate}), 0)" for rate in _RATES},
+        **{f"mean_{rate}": F.avg(rate) for rate in _RATES},
+        **{f"scale_{rate}": F.when(F.min(rate) < F.max(rate), 1 / F.stddev_pop(rate)).otherwise(0) for rate in _RATES},
     )
     point = F.array(*((F.col(rate) - measured[f"mean_{rate}"]) * measured[f"scale_{rate}"] for rate in _RATES))
     placed = rates.withColumn("point", point)
     centres = _centres(placed.groupBy("point").count(), styles)
-    return placed.withColumn("cluster_id", _nearest(centres)).drop("point")
+    distances = F.array(*map(_squared_distance, centres)).cast("array<double>")
+    nearest = F.array_position(distances, F.array_min(distances)).cast("int") - 1
+    return placed.select(*rates.columns, nearest.alias("cluster_id"))
 
 
 def _centres(points: DataFrame, styles: int) -> list[list[float]]:
-    """The centres of the best split found of the distinct `points`, each weighed by its `count`."""
-    points, measured = materialize_and_measure(
-        points, "points", n="count(*)", spread="sum(count * aggregate(point, 0D, (total, x) -> total + x * x))"
-    )
+    """The sorted centres of the best split found of the distinct `points`, each weighed by its `count`."""
+    spread = F.sum(F.col("count") * _squared_distance([0.0] * len(_RATES)))
+    points, measured = materialize_and_measure(points, "points", n=F.count("*"), spread=spread)
     if (measured["n"] or 0) <= styles:
         return sorted(row.point for row in points.take(styles))
     vectors = points.select(array_to_vector("point").alias("features"), "count")
     splits = []
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=styles, weightCol="count", seed=seed, maxIter=100, tol=1e-3).fit(vectors)
-        unused = styles - sum(size > 0 for size in model.summary.clusterSizes)
-        spread_within = model.summary.trainingCost / measured["spread"]
-        splits.append((unused, spread_within, sorted(centre.tolist() for centre in model.clusterCenters())))
-        if not unused and spread_within <= _POOR_SPLIT:
+        model = KMeans(k=styles, weightCol="count", seed=seed, maxIter=_MAX_STEPS, tol=_SETTLED).fit(vectors)
+        split = _Split(
+            empty_styles=styles - sum(size > 0 for size in model.summary.clusterSizes),
+            spread_within=model.summary.trainingCost / measured["spread"],
+            centres=sorted(centre.tolist() for centre in model.clusterCenters()),
+        )
+        splits.append(split)
+        if not split.empty_styles and split.spread_within <= _POOR_SPLIT:
             break
-    return min(splits)[-1]
+    return min(splits).centres
 
 
-def _nearest(centres: list[list[float]]) -> Column:
-    """The number of the centre closest to `point`. Centres are sorted, so style 0 shows the fewest yellow cards."""
-    distances = ", ".join(
-        " + ".join(f"pow(point[{axis}] - ({value:.17e}D), 2)" for axis, value in enumerate(centre)) for centre in centres
-    )
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")
+def _squared_distance(centre: list[float]) -> Column:
+    return sum((F.get("point", axis) - value) ** 2 for axis, value in enumerate(centre))

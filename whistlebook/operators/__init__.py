@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored."""
+"""Transformations from DataFrames to DataFrames. Apart from scratch space, they read and write nothing."""

@@ -12,15 +12,19 @@ Where the evidence is ambiguous, spells stay apart: a split career is easier to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from whistlebook.functions.values import is_in_season, season_start_year, surrogate_key
-from whistlebook.operators.components import connected_groups
-from whistlebook.operators.sheets import by_side, carried, draft_sheets
-from whistlebook.operators.skew import first_per, lookup_join
+from whistlebook.functions.nested import one_row_each, or_empty, struct_of
+from whistlebook.functions.values import is_in_season, surrogate_key
+from whistlebook.operators.generic.components import connected_groups
+from whistlebook.operators.generic.skew import first_per, lookup_join
+from whistlebook.operators.pages.match_document import LINEUP_FIELDS, event_fields
+from whistlebook.operators.warehouse import sections
+from whistlebook.operators.warehouse.sheets import by_side, match_sheets
 from whistlebook.sources.scratch import materialize
 
+# A name has at most one row per season at a club, so windows over these columns are small whatever the name.
 _AT_CLUB = ("jugador_nombre", "equipo_id")
 
 
@@ -37,16 +41,16 @@ def resolve_player_identities(payloads: DataFrame) -> DataFrame:
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),
     )
-    continuations = materialize(_continuations(spells), "continuations")
-    memberships = continuations.selectExpr("explode(array(earlier, later)) AS node", "earlier AS link")
-    # A career has at most a few rows per season, so this window is small whatever the name.
+    memberships = materialize(_continuations(spells), "continuations").select(
+        F.explode(F.array("earlier", "later")).alias("node"), F.col("earlier").alias("link")
+    )
     career = Window.partitionBy("component").orderBy("year", F.asc_nulls_last("first_day"), "spell")
     people = connected_groups(stints, "spell", memberships).withColumn("persona_id", F.first("spell").over(career))
     people = materialize(people, "people")
     namesakes = people.groupBy("jugador_nombre").agg(F.count_distinct("persona_id").alias("n_namesakes"))
-    return lookup_join(people, namesakes, ["jugador_nombre"]).selectExpr(
+    return lookup_join(people, namesakes, ["jugador_nombre"]).select(
         "persona_id",
-        f"{surrogate_key('jugador_nombre')} AS jugador_id",
+        surrogate_key("jugador_nombre").alias("jugador_id"),
         *_AT_CLUB,
         "temporada_id",
         "first_day",
@@ -63,27 +67,24 @@ def _stints(payloads: DataFrame) -> DataFrame:
     a date outside the match's season.
     """
 
-    def squad(side: str) -> dict[str, str]:
-        in_events = f"filter(events, event -> event.equipo_feed_id = equipo_{side}_feed_id).jugador_nombre"
-        on_pitch = f"array_except(array_compact(coalesce({in_events}, array())), lineups.{side}.staff)"
-        return {"players": f"array_distinct(concat(lineups.{side}.starts, lineups.{side}.subs, {on_pitch}))"}
-
-    sheets = draft_sheets(payloads, carried("events"), carried("lineups")).where(
-        "temporada_id IS NOT NULL AND NOT equipo_local_id <=> equipo_visitante_id"
+    def squad(side: str) -> dict[str, Column]:
+        own_events = F.filter(or_empty("events"), lambda event: event.equipo_feed_id == F.col(f"equipo_{side}_feed_id"))
+        on_pitch = F.array_except(own_events.jugador_nombre, f"staff_{side}")
+        return {"squad": F.array_distinct(F.concat(f"starts_{side}", f"subs_{side}", on_pitch))}
+
+    season = F.col("temporada_opta_id")
+    sheets = (
+        match_sheets(payloads, sections.carried(*event_fields("equipo_feed_id", "jugador_nombre"), *LINEUP_FIELDS))
+        .where(season.isNotNull() & ~F.col("equipo_local_feed_id").eqNullSafe(F.col("equipo_visitante_feed_id")))
+        .withColumn("year", season.try_cast("smallint").cast("int"))
+        .withColumn("day", F.when(is_in_season(F.col("fecha"), season), F.col("fecha")))
     )
-    appearances = (
+    return (
         by_side(sheets, squad)
-        .where(F.col("equipo_id").isNotNull())
-        .selectExpr(
-            "explode(array_remove(players, '')) AS jugador_nombre",
-            "equipo_id",
-            "temporada_id",
-            f"try_cast({season_start_year('temporada_opta_id')} AS smallint) + 0 AS year",
-            f"IF({is_in_season('fecha', 'temporada_opta_id')}, fecha, NULL) AS day",
-        )
-    )
-    return appearances.groupBy(*_AT_CLUB, "temporada_id", "year").agg(
-        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").alias("n_matches")
+        .withColumn("jugador_nombre", F.explode("squad"))
+        .where(F.col("equipo_id").isNotNull() & (F.col("jugador_nombre") != ""))
+        .groupBy(*_AT_CLUB, "temporada_id", "year")
+        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").alias("n_matches"))
     )
 
 
@@ -105,33 +106,35 @@ def _continuations(spells: DataFrame) -> DataFrame:
             "left_on": F.lag("last_day").over(at_club),
         }
     )
-    returns = spells.dropna(subset="next_spell").selectExpr("spell AS earlier", "next_spell AS later", "int(NULL) AS gap")
-    candidates = _transfers(spells).union(returns)
-    closest = F.asc_nulls_last("gap")
+    returns = spells.select(F.col("spell").alias("earlier"), F.col("next_spell").alias("later")).dropna()
+    candidates = _transfers(spells).unionByName(returns, allowMissingColumns=True)
+    closest = F.asc_nulls_last("days_between")
     return first_per(first_per(candidates, ["earlier"], [closest, "later"]), ["later"], [closest, "earlier"])
 
 
 def _transfers(spells: DataFrame) -> DataFrame:
-    """The unambiguous moves between clubs, with the days from the last match at one to the first at the other.
+    """The unambiguous moves between clubs, with the `days_between` the last match at one and the first at the other.
 
     Transfer windows are numbered so that 2y is the one during season y, and 2y + 1 the summer after it. Departures
     and arrivals are counted per name and window, never paired, so a common name costs no more than its spells.
     """
-    moves = spells.selectExpr(
-        "jugador_nombre",
-        "struct(spell, first_day, last_day, back_on, left_on) AS spell",
-        """stack(4,
-            true, 2 * last_year, true, 2 * last_year + 1, false, 2 * first_year - 1, false, 2 * first_year
-        ) AS (leaves, transfer_window)""",
+    first, last = 2 * F.col("first_year"), 2 * F.col("last_year")
+    possible_moves = [(True, last), (True, last + 1), (False, first - 1), (False, first)]
+    moves = spells.select(
+        "*", one_row_each(struct_of(leaves=F.lit(leaves), transfer_window=window) for leaves, window in possible_moves)
     )
     # A spell within one season both arrives and leaves in its window, so the first to end is taken as the departure
     # and the last to begin as the arrival; a move needs exactly these two spells.
+    spell, leaves = F.struct("spell", "first_day", "last_day", "back_on", "left_on"), F.col("leaves")
     windows = moves.groupBy("jugador_nombre", "transfer_window").agg(
-        F.expr("min_by(spell, spell.last_day) FILTER (WHERE leaves) AS old"),
-        F.expr("max_by(spell, spell.first_day) FILTER (WHERE NOT leaves) AS new"),
-        F.count_distinct("spell.spell").alias("n_spells"),
+        F.min_by(spell, F.when(leaves, F.col("last_day"))).alias("old"),
+        F.max_by(spell, F.when(~leaves, F.col("first_day"))).alias("new"),
+        F.count_distinct("spell").alias("n_spells"),
+    )
+    old, new = F.col("old"), F.col("new")
+    in_two_places = F.coalesce((old.back_on <= new.last_day) | (new.left_on >= old.first_day), F.lit(False))
+    return windows.where((F.col("n_spells") == 2) & (old.last_day < new.first_day) & ~in_two_places).select(
+        old.spell.alias("earlier"),
+        new.spell.alias("later"),
+        F.datediff(new.first_day, old.last_day).alias("days_between"),
     )
-    return windows.where(
-        """n_spells = 2 AND old.last_day < new.first_day
-        AND (old.back_on <= new.last_day OR new.left_on >= old.first_day) IS NOT TRUE"""
-    ).selectExpr("old.spell AS earlier", "new.spell AS later", "datediff(new.first_day, old.last_day) AS gap")

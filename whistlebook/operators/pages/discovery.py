@@ -8,23 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from whistlebook.codes import MATCH_URL_PREFIX, PLAYED
-from whistlebook.functions.json_fields import instant, is_present, number, records, text
-from whistlebook.functions.sql import literal
-from whistlebook.operators.extraction import with_page_fields
-from whistlebook.operators.skew import latest_per
+from whistlebook.functions.json_fields import Instant, Presence, Records, Value
+from whistlebook.functions.nested import or_empty
+from whistlebook.operators.generic.skew import latest_per
+from whistlebook.operators.pages.extraction import HTTP_OK, with_page_fields
 
-SEASON_KEY = ("competition", "season")
-ROUND_KEY = (*SEASON_KEY, "jornada")
+SEASON_KEY = ["competition", "season"]
+ROUND_KEY = [*SEASON_KEY, "jornada"]
 DEFAULT_LOOKBACK_DAYS = 14
 
 # Every page carries its season's calendar; the first round's copy is the one that counts.
 CALENDAR_ROUND = 1
 
 _PAGE_FIELDS = {
-    "has_data": is_present(),
-    "matches": records("matches", slug=text("slug"), status=text("status")),
-    "calendar": records(
-        "gameweekList", round_id=number("id", "bigint"), week=number("week"), round_date=instant("date")
+    "has_data": Presence(),
+    "matches": Records("matches", {"slug": Value("slug"), "status": Value("status")}),
+    "calendar": Records(
+        "gameweekList", {"round_id": Value("id", "bigint"), "week": Value("week", "int"), "round_date": Instant("date")}
     ),
 }
 
@@ -33,20 +33,21 @@ def read_pages(result_pages: DataFrame) -> DataFrame:
     """Read each results page, in batch or on a stream.
 
     `fault` tells why a page is bad and is null for a good one. A bad page lists no `matches`. `jornada` is the round
-    that was requested, whatever the page says.
+    that was requested, whatever the page says, and only the `CALENDAR_ROUND` keeps its `calendar`.
     """
-    fault = """CASE
-        WHEN http_status IS NULL THEN 'network_failure'
-        WHEN http_status != 200 THEN concat('http_', http_status)
-        WHEN NOT has_data THEN 'no_page_data'
-    END"""
-    return with_page_fields(result_pages, _PAGE_FIELDS, "html").selectExpr(
+    status = F.col("http_status")
+    fault = (
+        F.when(status.isNull(), "network_failure")
+        .when(status != HTTP_OK, F.format_string("http_%d", status))
+        .when(~F.col("has_data"), "no_page_data")
+    )
+    return with_page_fields(result_pages, _PAGE_FIELDS, F.col("html")).select(
         *SEASON_KEY,
-        "week AS jornada",
+        F.col("week").alias("jornada"),
         "fetched_at",
-        f"{fault} AS fault",
-        "IF(http_status = 200, matches, NULL) AS matches",
-        f"IF(week = {CALENDAR_ROUND}, calendar, NULL) AS calendar",
+        fault.alias("fault"),
+        F.when(status == HTTP_OK, F.col("matches")).alias("matches"),
+        F.when(F.col("week") == CALENDAR_ROUND, F.col("calendar")).alias("calendar"),
     )
 
 
@@ -57,14 +58,16 @@ def current_pages(result_pages: DataFrame) -> DataFrame:
 
 def list_round_matches(pages: DataFrame, *context: str) -> DataFrame:
     """One row for each time a good page lists a match. `context` names further columns of the page to keep."""
-    listed = pages.selectExpr(*ROUND_KEY, *context, "inline(filter(matches, listed -> listed.slug IS NOT NULL))")
-    url = f"concat({literal(MATCH_URL_PREFIX)}, slug) AS url"
-    return listed.selectExpr(*ROUND_KEY, "slug", url, "status", *context)
+    return (
+        pages.select(*ROUND_KEY, *context, F.inline_outer("matches"))
+        .where(F.col("slug").isNotNull())
+        .select(*ROUND_KEY, "slug", F.concat(F.lit(MATCH_URL_PREFIX), "slug").alias("url"), "status", *context)
+    )
 
 
 def list_rounds(pages: DataFrame) -> DataFrame:
     """Each season's calendar: one row per listed round, with its id, its number `week` and its date."""
-    return pages.where(F.col("jornada") == CALENDAR_ROUND).select(*SEASON_KEY, F.inline("calendar"))
+    return pages.select(*SEASON_KEY, F.inline("calendar"))
 
 
 def filter_played(matches: DataFrame) -> DataFrame:
@@ -89,28 +92,29 @@ def list_recent_matches(pages: DataFrame, as_of: datetime, days_back: int = DEFA
 
 def page_problems(pages: DataFrame) -> DataFrame:
     """The bad pages, and one row for each listed match that has no slug."""
-    problems = "concat(array(fault), transform(coalesce(matches.slug, array()), slug -> nvl2(slug, NULL, 'no_slug')))"
-    return pages.selectExpr(*ROUND_KEY, f"explode(array_compact({problems})) AS problem")
+    without_slug = F.transform(or_empty("matches.slug"), lambda slug: F.when(slug.isNull(), "no_slug"))
+    problems = F.array_compact(F.array_append(without_slug, F.col("fault")))
+    return pages.select(*ROUND_KEY, F.explode(problems).alias("problem"))
 
 
-def missing_calendars(pages: DataFrame, result_pages: DataFrame) -> DataFrame:
-    """The seasons of `result_pages` whose calendar page is absent from `pages` or holds no calendar."""
-    readable = pages.where((F.col("jornada") == CALENDAR_ROUND) & F.col("calendar").isNotNull())
-    missing = result_pages.select(*SEASON_KEY).distinct().join(readable, list(SEASON_KEY), "anti")
-    return missing.selectExpr(*SEASON_KEY, f"{CALENDAR_ROUND} AS jornada", "'no_calendar' AS problem")
+def missing_calendars(pages: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Those of the `seasons` whose calendar page is absent from `pages` or holds no calendar."""
+    readable = pages.where(F.col("calendar").isNotNull())
+    missing = seasons.select(*SEASON_KEY).distinct().join(readable, SEASON_KEY, "anti")
+    return missing.withColumns({"jornada": F.lit(CALENDAR_ROUND), "problem": F.lit("no_calendar")})
 
 
 def missing_rounds(pages: DataFrame) -> DataFrame:
     """The rounds that a calendar lists but that have no good page."""
     listed = _round_keys(list_rounds(pages)).distinct()
-    missing = listed.join(pages.where(F.col("fault").isNull()), list(ROUND_KEY), "anti")
+    missing = listed.join(pages.where(F.col("fault").isNull()), ROUND_KEY, "anti")
     return missing.withColumn("problem", F.lit("no_good_page"))
 
 
 def _round_keys(rounds: DataFrame) -> DataFrame:
-    return rounds.selectExpr(*SEASON_KEY, "week AS jornada")
+    return rounds.select(*SEASON_KEY, F.col("week").alias("jornada"))
 
 
 def _matches_of(rounds: DataFrame, pages: DataFrame) -> DataFrame:
     """The matches of calendar rounds. A round that is listed twice gives its matches twice."""
-    return list_round_matches(pages.join(_round_keys(rounds), list(ROUND_KEY)))
+    return list_round_matches(pages.join(_round_keys(rounds), ROUND_KEY))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from whistlebook import codes
-from whistlebook.operators.quality import AcceptedValues, NotNull, Relationship, Rule, Unique
+from whistlebook.operators.quality.data_tests import AcceptedValues, NotNull, Relationship, Rule, Unique
 
 
 def _table(relation: str, owner: str, identifying: tuple[str, ...] = (), required: tuple[str, ...] = ()) -> list[Rule]:

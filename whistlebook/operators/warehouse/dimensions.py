@@ -2,45 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whistlebook.codes import SIDES
-from whistlebook.functions.sql import rows_of, struct_of
+from whistlebook.functions.nested import one_row_each, struct_of
 from whistlebook.functions.values import season_label, surrogate_key
 
-MATCH_COLUMNS = (
-    "partido_id",
-    "temporada_id",
-    "jornada",
-    "fecha",
-    "equipo_local_id",
-    "equipo_visitante_id",
-    "arbitro_principal_id",
-    "slug",
-)
-
 # A team's names in the dimension, and what a sheet calls each of them.
 _TEAM_NAMES = {"nombre_canonico": "nombre", "apodo": "apodo", "boundname": "boundname", "shortname": "shortname"}
 
 
 def dim_season(sheets: DataFrame) -> DataFrame:
     """One row per season code, with its label, its first and last match day and the number of rounds seen."""
+    code = F.col("temporada_opta_id")
     return (
-        sheets.where(F.col("temporada_opta_id").isNotNull())
-        .groupBy("temporada_opta_id")
+        sheets.where(code.isNotNull())
+        .groupBy("temporada_id", season_label(code).alias("etiqueta"))
         .agg(
             F.min("fecha").alias("fecha_inicio"),
             F.max("fecha").alias("fecha_fin"),
             F.count_distinct("jornada").alias("n_jornadas"),
         )
-        .selectExpr(
-            f"{surrogate_key('temporada_opta_id')} AS temporada_id",
-            f"{season_label('temporada_opta_id')} AS etiqueta",
-            "fecha_inicio",
-            "fecha_fin",
-            "n_jornadas",
-        )
     )
 
 
@@ -53,17 +36,17 @@ def dim_team(sheets: DataFrame) -> DataFrame:
     columns = {"equipo_feed_id": "feed_id", **_TEAM_NAMES}
     sides = (struct_of(**{name: f"equipo_{side}_{part}" for name, part in columns.items()}) for side in SIDES)
     return (
-        sheets.selectExpr(rows_of(*sides))
+        sheets.select(one_row_each(sides))
         .where(F.col("equipo_feed_id").isNotNull())
         .groupBy("equipo_feed_id")
         .agg(*(F.max(name).alias(name) for name in _TEAM_NAMES))
-        .selectExpr(f"{surrogate_key('equipo_feed_id')} AS equipo_id", *columns)
+        .select(surrogate_key("equipo_feed_id").alias("equipo_id"), *columns)
     )
 
 
 def referee_mentions(sheets: DataFrame) -> DataFrame:
     """One row, `nombre_canonico`, for each time someone is named as main or as video referee."""
-    return _names(sheets, "array(arbitro_principal_nombre, arbitro_var_nombre)")
+    return _names(sheets, F.array("arbitro_principal_nombre", "arbitro_var_nombre"))
 
 
 def dim_referee(sheets: DataFrame) -> DataFrame:
@@ -72,18 +55,27 @@ def dim_referee(sheets: DataFrame) -> DataFrame:
 
 
 def dim_player(sheets: DataFrame) -> DataFrame:
-    """One row per exact name in any event; namesakes merge. Needs the `PLAYERS` section."""
-    return _identified(_names(sheets, "jugadores"), "jugador_id")
+    """One row per exact name in the sheets' `players`. Namesakes merge."""
+    return _identified(_names(sheets, F.col("players")), "jugador_id")
 
 
 def dim_match(sheets: DataFrame) -> DataFrame:
     """One row per stored match, played or not."""
-    return sheets.select(*MATCH_COLUMNS)
+    return sheets.select(
+        "partido_id",
+        "temporada_id",
+        "jornada",
+        "fecha",
+        "equipo_local_id",
+        "equipo_visitante_id",
+        "arbitro_principal_id",
+        "slug",
+    )
 
 
-def _names(sheets: DataFrame, names: str) -> DataFrame:
-    return sheets.selectExpr(f"explode(array_compact({names})) AS nombre_canonico")
+def _names(sheets: DataFrame, names: Column) -> DataFrame:
+    return sheets.select(F.explode_outer(names).alias("nombre_canonico")).dropna()
 
 
 def _identified(names: DataFrame, id_column: str) -> DataFrame:
-    return names.distinct().selectExpr(f"{surrogate_key('nombre_canonico')} AS {id_column}", "nombre_canonico")
+    return names.distinct().select(surrogate_key("nombre_canonico").alias(id_column), "nombre_canonico")

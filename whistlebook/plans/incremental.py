@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,25 +9,26 @@ from pyspark.sql import functions as F
 
 from whistlebook.codes import DEFAULT_SOURCE
 from whistlebook.functions.values import surrogate_key
-from whistlebook.operators import marts
-from whistlebook.operators.sheets import draft_sheets, resolve_teams, teams_involved
-from whistlebook.operators.silver import MATCH_TABLES, SECTIONS, SHARED_TABLES, finish_sheets, silver_tables
-from whistlebook.operators.skew import lookup_join
-from whistlebook.operators.staging import scan_raw
-from whistlebook.operators.tallies import corrected_tallies
+from whistlebook.operators.generic.skew import lookup_join
+from whistlebook.operators.generic.tallies import corrected_tallies, net_counts
+from whistlebook.operators.warehouse import marts
+from whistlebook.operators.warehouse.ledger import ledger_of
+from whistlebook.operators.warehouse.sheets import match_sheets
+from whistlebook.operators.warehouse.silver import MATCH_TABLES, SHARED_TABLES, silver_sections
+from whistlebook.operators.warehouse.staging import scan_raw
 from whistlebook.plans.raw_table import RawTable
 from whistlebook.session import run_together
-from whistlebook.sources.scratch import materialize, scratch_scope
+from whistlebook.sources.scratch import materialize, materialize_and_measure, scratch_scope
 from whistlebook.sources.tables import Change, Tables
 
-_TOTALS_KEY = (*marts.RANKING_KEY, *marts.RANKING_LABELS)
+_TOTALS_KEY = [*marts.RANKING_KEY, *marts.RANKING_LABELS]
 
 
 class IncrementalWarehouse:
     """The ten silver tables and the `ranking`, stored in `folder` and following a raw table.
 
-    Two more tables make that cheap. `drafts` keeps every match's draft sheet, so no payload is parsed twice, and
-    `totals` keeps each referee's sums, which are corrected by differences.
+    Two more tables make that cheap. `sheets` keeps every match's sheet, so no payload is parsed twice, and `totals`
+    keeps each referee's sums, which are corrected by differences.
 
     A refresh commits all tables together, with the version of the raw table that they reflect. One that is stopped
     leaves them as they were, and the next one picks up the same changes.
@@ -57,65 +57,78 @@ class IncrementalWarehouse:
                 self._update(change, self.raw.read(written_after=seen).where(F.col("fuente") == self.source))
 
     def _build(self, change: Change) -> None:
-        change.replace("drafts", draft_sheets(scan_raw(self.raw.read(), self.source), *SECTIONS))
-        drafts = change.read("drafts")
-        sheets = materialize(finish_sheets(drafts), "sheets")
-        tables = {"totals": _totals(sheets), **silver_tables(drafts, sheets)}
-        run_together(self.spark, (partial(change.replace, name, rows) for name, rows in tables.items()))
-        change.replace("ranking", marts.rank_totals(change.read("totals")))
+        change.replace("sheets", self._sheets(self.raw.read()))
+        sheets = change.read("sheets")
+        shared = (partial(change.replace, name, derive(sheets)) for name, derive in SHARED_TABLES.items())
+        run_together(self.spark, shared)
+        teams = change.read("equipo")
+
+        def rank() -> None:
+            change.replace("totals", _totals(sheets, teams))
+            change.replace("ranking", marts.rank_totals(change.read("totals")))
+
+        facts = (partial(change.replace, name, derive(sheets, teams)) for name, derive in MATCH_TABLES.items())
+        run_together(self.spark, [rank, *facts])
 
     def _update(self, change: Change, rewritten: DataFrame) -> None:
-        changed = rewritten.selectExpr(f"{surrogate_key('partido_natural_key')} AS partido_id")
-        changed = materialize(changed, "changed")
-        if changed.isEmpty():
+        """Replace the rewritten matches, then the dimension rows they mention, then the facts that either affects."""
+        ids = rewritten.select(surrogate_key("partido_natural_key").alias("partido_id"))
+        changed, size = materialize_and_measure(ids, "changed", n=F.count("*"))
+        if not size["n"]:
             return
-        change.merge("drafts", draft_sheets(scan_raw(rewritten, self.source), *SECTIONS), withdrawn=changed)
-        before, after = self.tables.read("drafts"), change.read("drafts")
-
-        both_forms = materialize(before.union(after).join(changed, "partido_id", "semi"), "changed-drafts")
-        run_together(
-            self.spark,
-            (partial(_update_shared, change, name, build, both_forms, after) for name, build in SHARED_TABLES.items()),
-        )
+        change.merge("sheets", self._sheets(rewritten), withdrawn=changed)
+        before, after = self.tables.read("sheets"), change.read("sheets")
 
+        both_forms = _sheets_of(changed, before.union(after))
+        run_together(self.spark, (partial(_update_shared, change, name, both_forms, after) for name in SHARED_TABLES))
         teams_before, teams_after = self.tables.read("equipo"), change.read("equipo")
-        affected = materialize(changed.union(_matches_of_altered_teams(after, teams_before, teams_after)).distinct(), "affected")
 
-        def sheets_of_affected(drafts: DataFrame, teams: DataFrame) -> DataFrame:
-            return materialize(resolve_teams(drafts.join(affected, "partido_id", "semi"), teams, *SECTIONS), "sheets")
+        shifted = _matches_involving(after, _altered_teams(teams_before, teams_after))
+        affected = materialize(changed.union(shifted).distinct(), "affected")
+        old, new = run_together(self.spark, [partial(_sheets_of, affected, sheets) for sheets in (before, after)])
+
+        def rank() -> None:
+            _update_ranking(change, net_counts(_TOTALS_KEY, _totals(new, teams_after), _totals(old, teams_before)))
+
+        facts = (partial(change.merge, name, derive(new, teams_after), affected) for name, derive in MATCH_TABLES.items())
+        run_together(self.spark, [rank, *facts])
 
-        old, new = run_together(
-            self.spark, [partial(sheets_of_affected, before, teams_before), partial(sheets_of_affected, after, teams_after)]
-        )
-        merges = (partial(change.merge, name, build(new), affected) for name, build in MATCH_TABLES.items())
-        run_together(self.spark, [partial(self._update_ranking, change, old, new), *merges])
+    def _sheets(self, raw: DataFrame) -> DataFrame:
+        return match_sheets(scan_raw(raw, self.source), *silver_sections())
 
-    def _update_ranking(self, change: Change, old_sheets: DataFrame, new_sheets: DataFrame) -> None:
-        """Correct the totals. A season's medians are on each of its rows, so its whole ranking is written anew."""
-        totals = corrected_tallies(self.tables.read("totals"), _TOTALS_KEY, _totals(new_sheets), _totals(old_sheets))
-        totals = materialize(totals, "totals")
-        change.merge("totals", totals.where("partidos_dirigidos > 0"), withdrawn=totals.select(*marts.RANKING_KEY))
-        seasons = totals.select("temporada_id").distinct()
-        of_seasons = lookup_join(change.read("totals"), seasons, ["temporada_id"], "semi")
-        change.merge("ranking", marts.rank_totals(of_seasons), withdrawn=seasons)
 
+def _totals(sheets: DataFrame, teams: DataFrame) -> DataFrame:
+    return marts.referee_totals(ledger_of(sheets, teams))
 
-def _totals(sheets: DataFrame) -> DataFrame:
-    return marts.referee_totals(marts.ledger_of(sheets))
 
+def _sheets_of(matches: DataFrame, sheets: DataFrame) -> DataFrame:
+    return materialize(sheets.join(matches, "partido_id", "semi"), "sheets")
 
-def _update_shared(
-    change: Change, name: str, build: Callable[[DataFrame], DataFrame], changed_drafts: DataFrame, drafts: DataFrame
-) -> None:
+
+def _update_shared(change: Change, name: str, changed_sheets: DataFrame, all_sheets: DataFrame) -> None:
     """Derive anew the rows of a dimension that the changed matches mention, in their old form or their new one."""
-    mentioned = build(changed_drafts)
-    key = mentioned.columns[0]
-    keys = materialize(mentioned.select(key), "keys")
-    change.merge(name, build(drafts).join(keys, key, "semi"), withdrawn=keys)
+    derive, key = SHARED_TABLES[name], f"{name}_id"
+    mentioned = derive(changed_sheets).select(key)
+    change.merge(name, derive(all_sheets).join(mentioned, key, "semi"), withdrawn=mentioned)
 
 
-def _matches_of_altered_teams(drafts: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The matches whose facts may shift although their page did not: a team of theirs came, went or was renamed."""
+def _altered_teams(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The teams that came, went or were renamed. Their matches' facts may shift although no page of theirs did."""
     names = before.union(after).groupBy("equipo_feed_id", "nombre_canonico").count()
-    altered = names.where("count = 1").select("equipo_feed_id").distinct()
-    return lookup_join(teams_involved(drafts, *SECTIONS), altered, ["equipo_feed_id"], "semi").select("partido_id")
+    return names.where(F.col("count") == 1).select("equipo_feed_id")
+
+
+def _matches_involving(sheets: DataFrame, teams: DataFrame) -> DataFrame:
+    sides = F.array("equipo_local_feed_id", "equipo_visitante_feed_id")
+    involved = F.array_distinct(F.concat(sides, "cards.equipo_feed_id", "penalties.equipo_feed_id"))
+    mentions = sheets.select("partido_id", F.explode(involved).alias("equipo_feed_id"))
+    return lookup_join(mentions, teams, ["equipo_feed_id"], "semi").select("partido_id")
+
+
+def _update_ranking(change: Change, differences: DataFrame) -> None:
+    """Correct the totals. A season's medians are on each of its rows, so its whole ranking is written anew."""
+    totals = materialize(corrected_tallies(change.read("totals"), _TOTALS_KEY, differences), "totals")
+    change.merge("totals", totals.where(F.col("partidos_dirigidos") > 0), withdrawn=totals.select(*marts.RANKING_KEY))
+    seasons = totals.select("temporada_id").distinct()
+    of_seasons = lookup_join(change.read("totals"), seasons, ["temporada_id"], "semi")
+    change.merge("ranking", marts.rank_totals(of_seasons), withdrawn=seasons)

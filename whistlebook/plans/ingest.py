@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from whistlebook.codes import DEFAULT_SOURCE
-from whistlebook.operators import discovery, manifests
-from whistlebook.operators.extraction import export_files, raw_records
-from whistlebook.operators.skew import latest_per, lookup_join
+from whistlebook.operators.generic.skew import latest_per, lookup_join
+from whistlebook.operators.pages import discovery, manifests
+from whistlebook.operators.pages.extraction import export_files, raw_records
 from whistlebook.plans.raw_table import RawTable
 from whistlebook.sources.exports import read_manifest, write_page_export
 from whistlebook.sources.findings import Findings
 from whistlebook.sources.inputs import Inputs
-from whistlebook.sources.scratch import materialize
+from whistlebook.sources.scratch import materialize, materialize_and_measure, scratch_scope
 
 
 class EmptyWorkListError(RuntimeError):
@@ -59,12 +59,64 @@ class Selection:
         return "round" if self.rounds else "manifest"
 
 
+DEFAULT_SELECTION = Selection()
+
+
+def ingest(
+    inputs: Inputs,
+    raw: RawTable,
+    findings: Findings,
+    selection: Selection = DEFAULT_SELECTION,
+    source: str = DEFAULT_SOURCE,
+) -> None:
+    """Land the selected matches. A failed fetch is stored like any other, and running again changes nothing."""
+    with scratch_scope(inputs.spark):
+        raw.upsert(fetch(inputs, selection, findings), source)
+
+
+def dry_run(responses: DataFrame, folder: str, file_format: str = "parquet") -> None:
+    """Export the pages and payloads of responses under safe names, instead of landing them."""
+    write_page_export(export_files(raw_records(responses)), folder, file_format)
+
+
+def fetch(inputs: Inputs, selection: Selection, findings: Findings) -> DataFrame:
+    """The latest response, failed or not, for each selected match, under the slug that the work list gives it.
+
+    URLs that were never fetched are skipped and recorded as `missing_responses`. The responses are chosen by their
+    URLs and times alone, so no page is moved for that.
+
+    Raises:
+        EmptyWorkListError: If no match is selected.
+    """
+    responses = inputs.read("match_responses")
+    latest = latest_per(responses.select("url", "fetched_at", "seq"), ["url"]).select("url", "seq")
+    wanted = lookup_join(work_list(inputs, selection, findings), latest, ["url"], "left")
+    wanted, size = materialize_and_measure(wanted, "work-list", n=F.count("*"))
+    if not size["n"]:
+        raise EmptyWorkListError(f"No match to ingest for {selection}")
+    findings.record("missing_responses", wanted.where(F.col("seq").isNull()).select("slug", "url"))
+    return responses.drop("slug").join(wanted.select("seq", "slug"), "seq")
+
+
+def work_list(inputs: Inputs, selection: Selection, findings: Findings) -> DataFrame:
+    """The distinct `slug` and `url` of the selected matches. Invalid entries are recorded as `rejected_manifests`."""
+    if selection.mode == "manifest":
+        path = selection.manifest
+        entries = read_manifest(inputs.spark, path) if path else inputs.read("manifest_entries")
+        invalid = findings.record("rejected_manifests", manifests.invalid_entries(entries))
+        matches = manifests.normalize_manifest(manifests.accepted_entries(entries, invalid))
+    else:
+        matches = discover(inputs.read("result_pages"), selection, findings)
+    return matches.select("slug", "url").distinct()
+
+
 def discover(result_pages: DataFrame, selection: Selection, findings: Findings) -> DataFrame:
     """The selected matches as the results pages list them; with no mode given, those of every page.
 
     Bad pages, matches without a slug and gaps in the calendars are recorded as `discovery_problems`.
     """
     follows_calendar = selection.mode in ("season", "recent")
+    in_rounds = F.col("jornada").isin(*selection.rounds) if selection.rounds else F.lit(True)
     if selection.seasons:
         result_pages = result_pages.where(F.col("season").isin(*selection.seasons))
     if selection.rounds:
@@ -72,12 +124,9 @@ def discover(result_pages: DataFrame, selection: Selection, findings: Findings)
         result_pages = result_pages.where(F.col("week").isin(needed))
     pages = materialize(discovery.current_pages(result_pages), "pages")
 
-    def in_rounds(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("jornada").isin(*selection.rounds)) if selection.rounds else rows
-
     problems = [discovery.page_problems(pages)]
     if follows_calendar:
-        problems += [discovery.missing_calendars(pages, result_pages), in_rounds(discovery.missing_rounds(pages))]
+        problems += [discovery.missing_calendars(pages, pages), discovery.missing_rounds(pages).where(in_rounds)]
     findings.record("discovery_problems", reduce(DataFrame.unionByName, problems))
 
     if selection.mode == "season":
@@ -86,45 +135,4 @@ def discover(result_pages: DataFrame, selection: Selection, findings: Findings)
         matches = discovery.list_recent_matches(pages, selection.as_of, selection.days_back)
     else:
         matches = discovery.list_round_matches(pages)
-    return in_rounds(discovery.filter_played(matches) if selection.only_played else matches)
-
-
-def work_list(inputs: Inputs, selection: Selection, findings: Findings) -> DataFrame:
-    """The distinct `slug` and `url` of the selected matches. Invalid entries are recorded as `rejected_manifests`."""
-    if selection.mode == "manifest":
-        path = selection.manifest
-        entries = read_manifest(inputs.spark, path) if path else inputs.read("manifest_entries")
-        findings.record("rejected_manifests", manifests.rejected_entries(entries))
-        matches = manifests.accepted_entries(manifests.normalize_manifest(entries))
-    else:
-        matches = discover(inputs.read("result_pages"), selection, findings)
-    return matches.select("slug", "url").distinct()
-
-
-def plan_fetches(inputs: Inputs, selection: Selection, findings: Findings) -> DataFrame:
-    """The latest response (`seq`, `fetched_at`), failed or not, for each selected `partido_natural_key`.
-
-    URLs that were never fetched are skipped and recorded as `missing_responses`. No page is read.
-    """
-    latest = latest_per(inputs.read("match_responses").select("url", "fetched_at", "seq"), ["url"])
-    fetches = materialize(lookup_join(work_list(inputs, selection, findings), latest, ["url"], "left"), "fetches")
-    if fetches.isEmpty():
-        raise EmptyWorkListError(f"No match to ingest for {selection}")
-    findings.record("missing_responses", fetches.where(F.col("seq").isNull()).select("slug", "url"))
-    return fetches.where(F.col("seq").isNotNull()).selectExpr("slug AS partido_natural_key", "fetched_at", "seq")
-
-
-def ingest(
-    inputs: Inputs, raw: RawTable, findings: Findings, selection: Selection = Selection(), source: str = DEFAULT_SOURCE
-) -> None:
-    """Land the selected matches. A failed fetch is stored like any other, and running again changes nothing."""
-    raw.upsert(inputs.read("match_responses"), source, offers=plan_fetches(inputs, selection, findings))
-
-
-def dry_run(inputs: Inputs, folder: str, findings: Findings, selection: Selection | None = None) -> None:
-    """Export pages and payloads instead of landing them: those that `ingest` would take, or by default all."""
-    responses = inputs.read("match_responses")
-    if selection is not None:
-        keys = plan_fetches(inputs, selection, findings).selectExpr("seq", "partido_natural_key AS slug")
-        responses = lookup_join(responses.drop("slug"), keys, ["seq"])
-    write_page_export(export_files(raw_records(responses)), folder)
+    return (discovery.filter_played(matches) if selection.only_played else matches).where(in_rounds)

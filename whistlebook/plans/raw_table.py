@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from whistlebook.codes import DEFAULT_SOURCE
-from whistlebook.operators.extraction import NATURAL_KEY, distinct_responses, raw_records
-from whistlebook.operators.skew import latest_per
+from whistlebook.operators.generic.skew import latest_per
+from whistlebook.operators.pages.extraction import natural_key, raw_records
+from whistlebook.sources.constants import no_rows
 from whistlebook.sources.schemas import RAW_KEY, RAW_RECORD
-from whistlebook.sources.scratch import materialize, scratch_scope
-from whistlebook.sources.tables import Tables, no_rows
+from whistlebook.sources.tables import Tables
 
 _NAME = "raw_partido"
 
@@ -24,76 +24,58 @@ class RawTable:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self._tables = Tables(spark, folder)
+        self.tables = Tables(spark, folder)
 
     def version(self) -> int:
         """A number that grows with every write."""
-        return self._tables.version()
+        return self.tables.version()
 
     def loaded_version(self) -> int:
         """Marks the last `load`: whoever last read an earlier version has to read the whole table again."""
-        return self._tables.position() or 0
+        return self.tables.position() or 0
 
     def read(self, written_after: int = 0) -> DataFrame:
         """The current rows, or only those written after a given `version`."""
-        return self._tables.read(_NAME, written_after) if _NAME in self._tables else no_rows(self.spark, _SCHEMA)
+        return self.tables.read(_NAME, written_after) if _NAME in self.tables else no_rows(self.spark, _SCHEMA)
 
     def load(self, rows: DataFrame) -> None:
         """Make an existing raw table's rows, one per source and key, the whole content of this one."""
-        with self._tables.change(position=self.version() + 1) as change:
-            change.replace(_NAME, rows.drop("seq").to(StructType.fromDDL(_SCHEMA)))
+        with self.tables.change(position=self.version() + 1) as change:
+            change.replace(_NAME, rows.to(StructType.fromDDL(_SCHEMA)))
 
-    def compact(self) -> None:
-        """Rewrite the table in one piece, so that reading it needs no join."""
-        self._tables.replace(_NAME, self.read())
+    def upsert(self, responses: DataFrame, source: str = DEFAULT_SOURCE) -> None:
+        """Merge in responses from one source, so that each key holds its latest fetch, whole.
 
-    def register(self, catalog_name: str) -> None:
-        """Define a catalog view of the table as it is now."""
-        if _NAME not in self._tables:
-            self.compact()
-        self._tables.register_view(_NAME, catalog_name)
-
-    def upsert(self, responses: DataFrame, source: str = DEFAULT_SOURCE, offers: DataFrame | None = None) -> None:
-        """Merge responses in, so that each key holds its latest fetch, whole.
-
-        A newer failed fetch therefore erases a good payload, and an older or repeated response changes nothing.
-        The winners are chosen from keys and times alone; only their pages are extracted and written.
-
-        Args:
-            responses: Rows of `match_responses`.
-            source: The site they came from.
-            offers: Which response (`seq`, `fetched_at`) is offered under which `partido_natural_key`. By default,
-                every response is offered under its own key.
+        A newer failed fetch therefore erases a good payload, and an older or repeated response changes nothing. A
+        loaded row has no `seq` and so loses a tie in time. Only the pages that win are extracted and written.
         """
-        if offers is None:
-            offers = responses.selectExpr(f"{NATURAL_KEY} AS partido_natural_key", "fetched_at", "seq")
-        with scratch_scope(self.spark), self._tables.change() as change:
-            winners = materialize(self._winners(offers.withColumn("fuente", F.lit(source))), "winners")
-            keys = winners.selectExpr("seq", "partido_natural_key AS slug")
-            # While the winners are few, Spark moves the semi-join ahead of the shuffle that drops repeated deliveries.
-            pages = distinct_responses(responses.drop("slug")).join(keys, "seq", "semi").join(keys, "seq")
-            change.merge(_NAME, raw_records(pages, source), withdrawn=winners.where("is_stored").select(*RAW_KEY))
-
-    def _winners(self, offers: DataFrame) -> DataFrame:
-        """The latest offer for each key, if it is later than the stored row. A loaded row loses a tie in time."""
-        latest = latest_per(offers.select(*RAW_KEY, "fetched_at", "seq"), RAW_KEY)
-        stored = self.read().select(*RAW_KEY, F.struct("fetched_at", "seq").alias("stored"))
-        return (
-            latest.join(stored, list(RAW_KEY), "left")
-            .where("stored IS NULL OR stored < struct(fetched_at, seq)")
-            .selectExpr(*RAW_KEY, "seq", "stored IS NOT NULL AS is_stored")
+        key = "partido_natural_key"
+        recency = F.struct("fetched_at", "seq")
+        stored = self.read().where(F.col("fuente") == source).select(key, recency.alias("stored"))
+        winners = (
+            latest_per(responses.withColumn(key, natural_key()), [key])
+            .join(stored, key, "left")
+            .where(F.col("stored").isNull() | (F.col("stored") < recency))
         )
+        with self.tables.change() as change:
+            change.upsert(_NAME, raw_records(winners, source), RAW_KEY)
+
+    def register(self, catalog_name: str) -> None:
+        """Define a catalog view of the table as it is now."""
+        if _NAME not in self.tables:
+            self.load(self.read())
+        self.tables.register_view(_NAME, catalog_name)
 
 
 def fingerprints(raw: DataFrame) -> DataFrame:
     """Raw rows with the page reduced to its MD5 and the payload to a flag, for listing and comparing tables."""
-    return raw.selectExpr(
+    return raw.select(
         *RAW_KEY,
         "source_url",
         "fetched_at",
         "http_status",
-        "md5(raw_html) AS html_md5",
-        "payload_json IS NOT NULL AS has_payload",
+        F.md5("raw_html").alias("html_md5"),
+        F.col("payload_json").isNotNull().alias("has_payload"),
         "extraction_method",
         "error",
     )

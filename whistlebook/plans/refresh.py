@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from whistlebook.operators.discovery import DEFAULT_LOOKBACK_DAYS
+from whistlebook.operators.pages.discovery import DEFAULT_LOOKBACK_DAYS
 from whistlebook.plans.ingest import Selection, ingest
 from whistlebook.plans.warehouse import DataTestReport, Warehouse
 from whistlebook.sources.inputs import Inputs

@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whistlebook.codes import DEFAULT_SOURCE
-from whistlebook.functions.sql import literal, with_inputs
-from whistlebook.operators.marts import gold_queries
-from whistlebook.operators.quality import find_violations, summarize_violations
-from whistlebook.operators.rules import WAREHOUSE_RULES
-from whistlebook.operators.sheets import draft_sheets
-from whistlebook.operators.silver import MATCH_TABLES, SECTIONS, SHARED_TABLES, finish_sheets, silver_tables
-from whistlebook.operators.staging import STAGING_QUERIES, is_staged, scan_raw
+from whistlebook.functions.sql import with_inputs
+from whistlebook.operators.quality.data_tests import Relations, find_violations, summarize_violations
+from whistlebook.operators.quality.rules import WAREHOUSE_RULES
+from whistlebook.operators.warehouse.marts import gold_queries
+from whistlebook.operators.warehouse.sheets import sheets_and_teams
+from whistlebook.operators.warehouse.silver import MATCH_TABLES, SHARED_TABLES, silver_sections, silver_tables
+from whistlebook.operators.warehouse.staging import STAGING_QUERIES, is_staged, scan_raw
 from whistlebook.plans.raw_table import RawTable
 from whistlebook.session import run_together
 from whistlebook.sources.catalog import create_namespace, register_view
 from whistlebook.sources.findings import Findings
 from whistlebook.sources.inputs import Inputs
-from whistlebook.sources.scratch import materialize, scratch_scope
+from whistlebook.sources.scratch import scratch_scope
 from whistlebook.sources.tables import Tables
 
 LAYERS = {
@@ -54,28 +54,26 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, folder: str, prefix: str = "", source: str = DEFAULT_SOURCE) -> None:
+        if prefix and not (prefix.isascii() and prefix.isidentifier()):
+            raise ValueError(f"The prefix {prefix!r} cannot start the name of a database")
         self.spark = spark
         self.folder = str(folder)
         self.prefix = prefix
         self.source = source
         self.raw = RawTable(spark, f"{folder}/bronze")
+        self.silver = Tables(spark, f"{folder}/silver")
         self.findings = Findings(spark, f"{folder}/findings")
-        self._silver = Tables(spark, f"{folder}/silver")
-
-    def relation(self, name: str) -> DataFrame:
-        """A published relation of any layer."""
-        return self.spark.table(self._qualified(name))
 
     def publish(self, inputs: Inputs | None = None) -> None:
         """Rebuild every layer from the raw table: the warehouse's own, or the one among `inputs`, read in place.
 
-        The silver tables are all written anew before the catalog is pointed at them, so readers keep the previous
-        build until the new one is complete.
+        Each payload is parsed once. The silver tables are all written anew before the catalog is pointed at them,
+        so readers keep the previous build until the new one is complete.
         """
         self._register_raw(inputs)
-        with scratch_scope(self.spark), self._silver.change() as change:
-            drafts = materialize(draft_sheets(scan_raw(self.relation("raw_partido"), self.source), *SECTIONS), "drafts")
-            tables = silver_tables(drafts, materialize(finish_sheets(drafts), "sheets"))
+        payloads = scan_raw(self.relation("raw_partido"), self.source)
+        with scratch_scope(self.spark), self.silver.change() as change:
+            tables = silver_tables(*sheets_and_teams(payloads, *silver_sections()))
             run_together(self.spark, (partial(change.replace, name, rows) for name, rows in tables.items()))
         self._register_layers()
 
@@ -84,22 +82,28 @@ class Warehouse:
         self._register_raw(inputs)
         self._register_layers()
 
-    def run_data_tests(self) -> DataTestReport:
-        """Run all `WAREHOUSE_RULES`, and keep the outcome among the findings. Failing rules stop nothing."""
-        relations = {name: self.relation(name) for name in LAYERS["bronze"] + LAYERS["silver"]}
-        return run_data_tests(relations, self.findings)
+    def relation(self, name: str) -> DataFrame:
+        """A published relation of any layer."""
+        return self.spark.table(self._qualified(name))
+
+    def gold(self, name: str, rounds: tuple[int, int] | None = None) -> DataFrame:
+        """A gold relation over the matches of a range of rounds, both ends included, or by default over all."""
+        return self.spark.sql(gold_queries(f"{self.prefix}silver", rounds)[name])
 
     def inventory(self) -> DataFrame:
         """The layer, name and number of rows of every relation that is built from the raw table."""
         counts = (
-            self.relation(name).selectExpr(
-                f"{literal(layer)} AS layer", f"{literal(name)} AS relation_name", "count(*) AS n_rows"
-            )
+            self.relation(name).selectExpr(f"'{layer}' AS layer", f"'{name}' AS relation_name", "count(*) AS n_rows")
             for name, layer in _LAYER_OF.items()
             if layer != "bronze"
         )
         return reduce(DataFrame.union, counts)
 
+    def run_data_tests(self) -> DataTestReport:
+        """Run all `WAREHOUSE_RULES`, and keep the outcome among the findings. Failing rules stop nothing."""
+        relations = {name: self.relation(name) for name in LAYERS["bronze"] + LAYERS["silver"]}
+        return run_data_tests(relations, self.findings)
+
     def _qualified(self, name: str) -> str:
         return f"{self.prefix}{_LAYER_OF[name]}.{name}"
 
@@ -113,16 +117,15 @@ class Warehouse:
 
     def _register_layers(self) -> None:
         for name in LAYERS["silver"]:
-            self._silver.register_table(name, self._qualified(name))
+            self.silver.register_table(name, self._qualified(name))
         payloads = f"SELECT * FROM {self._qualified('raw_partido')} WHERE {is_staged(self.source)}"
-        views = {name: with_inputs(query, payloads=payloads) for name, query in STAGING_QUERIES.items()}
-        views |= gold_queries(f"{self.prefix}silver")
-        for name, query in views.items():
+        staging = {name: with_inputs(query, payloads=payloads) for name, query in STAGING_QUERIES.items()}
+        for name, query in (staging | gold_queries(f"{self.prefix}silver")).items():
             register_view(self.spark, self._qualified(name), query)
 
 
-def run_data_tests(relations: dict[str, DataFrame], findings: Findings) -> DataTestReport:
+def run_data_tests(relations: Relations, findings: Findings) -> DataTestReport:
     """Test the raw and silver `relations`, and record `data_test_violations` and `data_test_results`."""
     violations = findings.record("data_test_violations", find_violations(relations, WAREHOUSE_RULES))
-    results = findings.record("data_test_results", summarize_violations(violations, WAREHOUSE_RULES), "NOT passed")
+    results = findings.record("data_test_results", summarize_violations(violations, WAREHOUSE_RULES), ~F.col("passed"))
     return DataTestReport(results, violations)

@@ -1,8 +1,8 @@
 """Every job as a function of `(spark, data_dir)` that returns its result.
 
-`data_dir` is a folder of input tables, as `Inputs` reads it. These functions fix each job's parameters to their
-usual values and keep whatever the job writes in scratch space, so they are the quickest way to try a job or to
-query a data folder. To keep the output, call the jobs in `plans` and `streaming` with folders of your own.
+`data_dir` is a folder of input tables, as `Inputs` reads it. These functions give each job's parameters their usual
+values and keep whatever the job writes in scratch space, so they are the quickest way to try a job or to query a
+data folder. To keep the output, call the jobs in `plans` and `streaming` with folders of your own.
 
 The `sql` folder states most results a second time, in plain DuckDB SQL, for the tests to compare with.
 """

@@ -5,9 +5,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from whistlebook.models import card_factors, comment_kinds, expected_cards, rate_intervals, referee_styles
-from whistlebook.operators import incidents, marts, referees
+from whistlebook.operators.analysis import incidents, referees
+from whistlebook.operators.warehouse.ledger import CARDS, FOULS, MATCHES, PENALTIES, build_ledger
+from whistlebook.operators.warehouse.marts import referee_totals
 from whistlebook.queries.common import new_findings, payloads
 
 logger = logging.getLogger(__name__)
@@ -93,16 +96,17 @@ def classify_comment_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_cards_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finished match with the yellow cards to expect in it. The test error is recorded and logged."""
     predicted = expected_cards.expected_cards_model(payloads(spark, data_dir))
-    _report(spark, "prediction_error", expected_cards.prediction_error(predicted), "squared_error > baseline_squared_error")
+    errors = expected_cards.prediction_error(predicted)
+    _report(spark, "prediction_error", errors, "squared_error > baseline_squared_error")
     return predicted
 
 
 def referee_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referee seasons in four styles, by their yellow card, foul and penalty rates."""
-    ledger = marts.build_ledger(payloads(spark, data_dir), ["tarjeta", "penalti", "faltas_equipo_partido"])
-    return referee_styles.referee_style_clusters(marts.referee_totals(ledger))
+    ledger = build_ledger(payloads(spark, data_dir), [MATCHES, CARDS, PENALTIES, FOULS])
+    return referee_styles.referee_style_clusters(referee_totals(ledger))
 
 
 def _report(spark: SparkSession, name: str, scores: DataFrame, is_worse_than_baseline: str) -> None:
-    recorded = new_findings(spark).record(name, scores, needs_attention=is_worse_than_baseline)
+    recorded = new_findings(spark).record(name, scores, needs_attention=F.expr(is_worse_than_baseline))
     logger.info("%s: %s", name, recorded.first().asDict())

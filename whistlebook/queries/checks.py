@@ -3,20 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from whistlebook.operators import audits, quality, reconciliation
-from whistlebook.operators.rules import rules_of_kind
-from whistlebook.operators.sheets import carried, draft_sheets
-from whistlebook.operators.silver import SECTIONS, finish_sheets, silver_tables
+from pyspark.sql import functions as F
+
+from whistlebook.operators.pages.match_document import comment_fields, event_fields
+from whistlebook.operators.quality import audits, data_tests, reconciliation
+from whistlebook.operators.quality.rules import rules_of_kind
+from whistlebook.operators.warehouse.sections import Section
+from whistlebook.operators.warehouse.sheets import sheets_and_teams
+from whistlebook.operators.warehouse.silver import silver_sections, silver_tables
 from whistlebook.plans import warehouse
 from whistlebook.queries.common import new_findings, payloads, table
-from whistlebook.sources.scratch import materialize
-
-# The columns of the staging relations that have rules: the part of the document they are in, and how to unnest it.
-_STAGED_CODES = {
-    "stg_evento": ("events", "inline(events)"),
-    "stg_comentario": ("comment_kinds", "explode(comment_kinds) AS kind_id"),
-}
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,25 +22,26 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values in required columns, with the match or entity to look at."""
-    return quality.check_not_null(_tested_relations(spark, data_dir), rules_of_kind(quality.NotNull))
+    return data_tests.check_not_null(_tested_relations(spark, data_dir), rules_of_kind(data_tests.NotNull))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that occur more than once, such as those of matches stored twice."""
-    return quality.check_unique(_tested_relations(spark, data_dir), rules_of_kind(quality.Unique))
+    return data_tests.check_unique(_tested_relations(spark, data_dir), rules_of_kind(data_tests.Unique))
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign keys without a parent, in the warehouse and in its inputs."""
-    relations = _tested_relations(spark, data_dir, "stg_evento")
+    relations = _tested_relations(spark, data_dir, stg_evento=event_fields("equipo_feed_id"))
     relations |= {name: table(spark, data_dir, name) for name in ("match_reports", "team_aliases")}
-    return quality.check_relationships(relations, rules_of_kind(quality.Relationship))
+    return data_tests.check_relationships(relations, rules_of_kind(data_tests.Relationship))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside the known code lists, in the warehouse and in the feed."""
-    relations = _tested_relations(spark, data_dir, "stg_evento", "stg_comentario")
-    return quality.check_accepted_values(relations, rules_of_kind(quality.AcceptedValues))
+    events, comments = event_fields("kind_id", "kind_collection", "decision"), comment_fields("kind_id")
+    relations = _tested_relations(spark, data_dir, stg_evento=events, stg_comentario=comments)
+    return data_tests.check_accepted_values(relations, rules_of_kind(data_tests.AcceptedValues))
 
 
 def season_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,14 +50,14 @@ def season_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matches with implausible values."""
+    """Matches with implausible rounds, dates, sides, minutes, added time or fouls."""
     return new_findings(spark).record("out_of_range", audits.check_ranges(payloads(spark, data_dir)))
 
 
 def check_var_card_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overturned card reviews, flagged where no card is near."""
     reviews = audits.check_var_card_consistency(payloads(spark, data_dir))
-    return new_findings(spark).record("card_reviews", reviews, needs_attention="is_flagged")
+    return new_findings(spark).record("card_reviews", reviews, needs_attention=F.col("is_flagged"))
 
 
 def refetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,13 +78,13 @@ def link_match_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_cards_with_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each side's number of cards in the feed and in the official report."""
     compared = reconciliation.reconcile_cards_with_reports(*_both_sources(spark, data_dir))
-    return new_findings(spark).record("card_counts", compared, needs_attention="is_mismatch")
+    return new_findings(spark).record("card_counts", compared, needs_attention=F.col("is_mismatch"))
 
 
 def reconcile_referees_with_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's main referee in the feed and in the official report."""
     compared = reconciliation.reconcile_referees_with_reports(*_both_sources(spark, data_dir))
-    return new_findings(spark).record("referee_names", compared, needs_attention="verdict = 'different'")
+    return new_findings(spark).record("referee_names", compared, needs_attention=F.col("verdict") == "different")
 
 
 def reconcile_fouls_with_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +101,15 @@ def _both_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return payloads(spark, data_dir), table(spark, data_dir, "match_reports"), table(spark, data_dir, "team_aliases")
 
 
-def _tested_relations(spark: SparkSession, data_dir: str, *staged: str) -> dict[str, DataFrame]:
-    """The raw table, the silver relations and the codes of the `staged` ones, all from one parse."""
-    feeds = (carried(_STAGED_CODES[name][0]) for name in staged)
-    drafts = materialize(draft_sheets(payloads(spark, data_dir), *SECTIONS, *feeds), "drafts")
+def _tested_relations(spark: SparkSession, data_dir: str, **staged: tuple[str, ...]) -> dict[str, DataFrame]:
+    """The raw table, the silver relations and the given fields of `staged` relations, all from one parse."""
+    feeds = (
+        Section(fields, {name: F.arrays_zip(*(F.col(field).alias(field.partition(".")[2]) for field in fields))})
+        for name, fields in staged.items()
+    )
+    sheets, teams = sheets_and_teams(payloads(spark, data_dir), *silver_sections(), *feeds)
     return {
         "raw_partido": table(spark, data_dir, "raw_partido"),
-        **silver_tables(drafts, finish_sheets(drafts)),
-        **{name: drafts.selectExpr(_STAGED_CODES[name][1]) for name in staged},
+        **silver_tables(sheets, teams),
+        **{name: sheets.select(F.inline(name)) for name in staged},
     }

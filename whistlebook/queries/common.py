@@ -6,7 +6,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from whistlebook.operators import staging
+from whistlebook.codes import DEFAULT_SOURCE
+from whistlebook.operators.warehouse import staging
+from whistlebook.session import tune
 from whistlebook.sources.findings import Findings
 from whistlebook.sources.inputs import Inputs
 from whistlebook.sources.scratch import scratch_path
@@ -16,14 +18,19 @@ AS_OF = datetime(2026, 4, 20, tzinfo=UTC)
 CURRENT_SEASON = "2025-26"
 
 
+def inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """The input tables, read by a session that has been tuned for them."""
+    return Inputs(tune(spark), data_dir)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table."""
-    return Inputs(spark, data_dir).read(name)
+    return inputs(spark, data_dir).read(name)
 
 
-def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payloads of the default source in the input's raw table."""
-    return staging.scan_raw(table(spark, data_dir, "raw_partido"))
+def payloads(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """The payloads of one source in the input's raw table."""
+    return staging.scan_raw(table(spark, data_dir, "raw_partido"), source)
 
 
 def new_findings(spark: SparkSession) -> Findings:

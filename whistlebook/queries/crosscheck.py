@@ -1,7 +1,8 @@
 """The results of the queries, stated a second time in DuckDB SQL.
 
-Each file in `sql` is one SELECT, named for what it computes, over the input tables and over other such files. The
-statements are plain and relational and share no code with the Spark jobs, which makes them a check on those.
+Each query module has a folder of its name in `sql`. A file there is one SELECT, named for what it computes, over the
+input tables and over other such files; `sql/shared` holds the steps that are no query themselves. The statements are
+plain and relational and share no code with the Spark jobs, which makes them a check on those.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ _RANKING_AFTER_JOB = {
 
 @cache
 def statements() -> dict[str, str]:
-    """The text of every file in `sql`, by name."""
-    found = files(__package__).joinpath("sql").iterdir()
-    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in found if file.name.endswith(".sql")}
+    """The text of every statement, by name."""
+    found = (file for folder in files(__package__).joinpath("sql").iterdir() for file in folder.iterdir())
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in found}
 
 
 def has_crosscheck(name: str) -> bool:

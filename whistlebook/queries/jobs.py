@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from whistlebook.operators.pages.discovery import DEFAULT_LOOKBACK_DAYS
 from whistlebook.plans import refresh
 from whistlebook.plans.incremental import IncrementalWarehouse
 from whistlebook.plans.ingest import Selection, ingest
 from whistlebook.plans.raw_table import RawTable, fingerprints
 from whistlebook.plans.warehouse import Warehouse
-from whistlebook.queries.common import AS_OF, CURRENT_SEASON, new_findings, table
-from whistlebook.sources.inputs import Inputs
+from whistlebook.queries.common import AS_OF, CURRENT_SEASON, inputs, new_findings, table
 from whistlebook.sources.scratch import scratch_path
 
+_A_WEEK_AGO = AS_OF - timedelta(weeks=1)
+
 
 def upsert_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after merging the whole log of responses into it."""
@@ -25,19 +28,23 @@ def upsert_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprints(raw.read())
 
 
-def ingest_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after landing every played match of every season."""
-    return _ingested(spark, data_dir, Selection(whole_seasons=True, only_played=True))
+def ingest_season(spark: SparkSession, data_dir: str, seasons: Sequence[str] = ()) -> DataFrame:
+    """The raw table after landing every played match of some seasons, by default of all."""
+    return _ingested(spark, data_dir, Selection(whole_seasons=True, seasons=seasons, only_played=True))
 
 
-def ingest_recent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after landing the played matches of the last 14 days' rounds."""
-    return _ingested(spark, data_dir, Selection(as_of=AS_OF, only_played=True))
+def ingest_recent(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days_back: int = DEFAULT_LOOKBACK_DAYS
+) -> DataFrame:
+    """The raw table after landing the played matches of the rounds dated within the lookback."""
+    return _ingested(spark, data_dir, Selection(as_of=as_of, days_back=days_back, only_played=True))
 
 
-def ingest_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after landing the first round of the current season."""
-    return _ingested(spark, data_dir, Selection(rounds=[1], seasons=[CURRENT_SEASON]))
+def ingest_round(
+    spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON, number: int = 1, only_played: bool = False
+) -> DataFrame:
+    """The raw table after landing one round of one season, by default the current season's first."""
+    return _ingested(spark, data_dir, Selection(rounds=[number], seasons=[season], only_played=only_played))
 
 
 def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,33 +55,36 @@ def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging, silver and gold layers from the raw table, and count the rows of each relation."""
     warehouse = _new_warehouse(spark)
-    warehouse.publish(Inputs(spark, data_dir))
+    warehouse.publish(inputs(spark, data_dir))
     return warehouse.inventory()
 
 
-def backfill_to_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_to_ranking(
+    spark: SparkSession, data_dir: str, seasons: Sequence[str] = (), rounds: Sequence[int] = ()
+) -> DataFrame:
     """From nothing to a tested warehouse of every played match; returns its ranking."""
     warehouse = _new_warehouse(spark)
-    refresh.backfill(Inputs(spark, data_dir), warehouse)
+    refresh.backfill(inputs(spark, data_dir), warehouse, seasons, rounds)
     return warehouse.relation("v_ranking_arbitro")
 
 
-def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_refresh(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days_back: int = DEFAULT_LOOKBACK_DAYS
+) -> DataFrame:
     """Land recent rounds in the existing raw table, then rebuild and test the warehouse; returns its ranking."""
     warehouse = _new_warehouse(spark)
     warehouse.raw.load(table(spark, data_dir, "raw_partido"))
-    refresh.weekly_refresh(Inputs(spark, data_dir), warehouse, AS_OF)
+    refresh.weekly_refresh(inputs(spark, data_dir), warehouse, as_of, days_back)
     return warehouse.relation("v_ranking_arbitro")
 
 
-def refresh_ranking_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the warehouse, apply the responses before the last week and then the rest; returns the stored ranking."""
+def refresh_ranking_incrementally(spark: SparkSession, data_dir: str, cut: datetime = _A_WEEK_AGO) -> DataFrame:
+    """Store the warehouse, apply the responses fetched before `cut` and then the rest; returns the stored ranking."""
     warehouse = IncrementalWarehouse(spark, scratch_path(spark, "warehouse"), _copy_of_raw(spark, data_dir))
     warehouse.refresh()
     responses = table(spark, data_dir, "match_responses")
-    is_early = F.col("fetched_at") < AS_OF - timedelta(weeks=1)
-    warehouse.apply(responses.where(is_early))
-    warehouse.apply(responses.where(~is_early))
+    warehouse.apply(responses.where(F.col("fetched_at") < cut))
+    warehouse.apply(responses.where(F.col("fetched_at") >= cut))
     return warehouse.tables.read("ranking")
 
 
@@ -86,7 +96,7 @@ def _copy_of_raw(spark: SparkSession, data_dir: str) -> RawTable:
 
 def _ingested(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
     raw = _copy_of_raw(spark, data_dir)
-    ingest(Inputs(spark, data_dir), raw, new_findings(spark), selection)
+    ingest(inputs(spark, data_dir), raw, new_findings(spark), selection)
     return fingerprints(raw.read())
 
 

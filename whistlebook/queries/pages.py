@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whistlebook.operators import discovery, extraction, manifests
+from whistlebook.operators.pages import discovery, extraction, manifests
+from whistlebook.operators.pages.discovery import DEFAULT_LOOKBACK_DAYS
 from whistlebook.plans.ingest import Selection, discover, dry_run
 from whistlebook.queries.common import AS_OF, new_findings, table
 from whistlebook.sources.exports import read_manifest, read_page_export, write_manifest, write_page_export
-from whistlebook.sources.inputs import Inputs
 from whistlebook.sources.scratch import materialize, scratch_path
 
+_ALL_PLAYED = Selection(whole_seasons=True, only_played=True)
+
 
 def extract_embedded_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid JSON blob embedded in the fetched match pages."""
@@ -31,7 +35,7 @@ def profile_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all fetched pages and their payloads under safe names, and list what the export holds."""
     folder = scratch_path(spark, "export")
-    dry_run(Inputs(spark, data_dir), folder, new_findings(spark))
+    dry_run(table(spark, data_dir, "match_responses"), folder)
     return _export_listing(spark, folder)
 
 
@@ -43,19 +47,19 @@ def export_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return _export_listing(spark, folder).withColumnRenamed("seq", "id")
 
 
-def normalize_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hand-written manifest entry as slug and URL, with the invalid ones flagged."""
-    return manifests.normalize_manifest(table(spark, data_dir, "manifest_entries"))
+def normalize_manifest(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every hand-written manifest entry as slug and URL. An invalid one is flagged, or if `strict`, raised."""
+    return manifests.normalize_manifest(table(spark, data_dir, "manifest_entries"), strict)
 
 
-def list_round_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_round_matches(spark: SparkSession, data_dir: str, only_played: bool = False) -> DataFrame:
     """The matches that the latest results page of every round lists."""
-    return _discover(spark, data_dir, Selection())
+    return _discover(spark, data_dir, Selection(only_played=only_played))
 
 
 def filter_played(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished matches among those that the results pages list."""
-    return _discover(spark, data_dir, Selection(only_played=True))
+    return list_round_matches(spark, data_dir, only_played=True)
 
 
 def list_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,20 +70,22 @@ def list_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.list_rounds(pages)
 
 
-def list_season_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_season_matches(spark: SparkSession, data_dir: str, only_played: bool = False) -> DataFrame:
     """The backfill's work list: the matches of every round in each season's calendar."""
-    return _discover(spark, data_dir, Selection(whole_seasons=True))
+    return _discover(spark, data_dir, Selection(whole_seasons=True, only_played=only_played))
 
 
-def list_recent_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly work list: the played matches of rounds dated in the last 14 days."""
-    return _discover(spark, data_dir, Selection(as_of=AS_OF, only_played=True))
+def list_recent_matches(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days_back: int = DEFAULT_LOOKBACK_DAYS
+) -> DataFrame:
+    """The weekly work list: the played matches of rounds dated within the lookback."""
+    return _discover(spark, data_dir, Selection(as_of=as_of, days_back=days_back, only_played=True))
 
 
-def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the played matches of all seasons as a manifest, and read it back as the ingest would."""
+def export_manifest(spark: SparkSession, data_dir: str, selection: Selection = _ALL_PLAYED) -> DataFrame:
+    """Save discovered matches, by default all played ones, as a manifest, and read it back as the ingest would."""
     folder = scratch_path(spark, "manifest")
-    write_manifest(_discover(spark, data_dir, Selection(whole_seasons=True, only_played=True)), folder)
+    write_manifest(_discover(spark, data_dir, selection), folder)
     entries = manifests.normalize_manifest(read_manifest(spark, folder), extra_members=["status"])
     return entries.select("slug", "url", "status", "is_valid")
 
@@ -89,6 +95,5 @@ def _discover(spark: SparkSession, data_dir: str, selection: Selection) -> DataF
 
 
 def _export_listing(spark: SparkSession, folder: str) -> DataFrame:
-    return read_page_export(spark, folder).selectExpr(
-        "file_name", "kind", "seq", "partido_natural_key", "IF(kind = 'html', md5(content), NULL) AS html_md5"
-    )
+    html_md5 = F.when(F.col("kind") == "html", F.md5("content")).alias("html_md5")
+    return read_page_export(spark, folder).select("file_name", "kind", "seq", "partido_natural_key", html_md5)

@@ -2,16 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from whistlebook.operators import marts, reports
-from whistlebook.operators.dimensions import dim_team
-from whistlebook.operators.facts import ALL_FACTS
-from whistlebook.operators.sheets import draft_sheets, resolve_teams
+from whistlebook.operators.warehouse import marts, reports
+from whistlebook.operators.warehouse.ledger import (
+    ADDED_TIME,
+    ALL_TABLES,
+    CARDS,
+    FOULS,
+    MATCHES,
+    PENALTIES,
+    REVIEWS,
+    build_ledger,
+    ledger_of,
+    ledger_sections,
+    within_rounds,
+)
+from whistlebook.operators.warehouse.sheets import sheets_and_teams
 from whistlebook.queries.common import payloads
 from whistlebook.sources.scratch import materialize, scratch_path
 from whistlebook.sources.tables import Tables
 
+_TEAM_FACTS = (CARDS, PENALTIES, FOULS)
+_PROFILE_TABLES = (MATCHES, *_TEAM_FACTS, REVIEWS)
+
 
 def referee_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per referee and season: matches, totals, rates per match and the league's medians."""
@@ -20,7 +36,17 @@ def referee_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_by_round_range(spark: SparkSession, data_dir: str, first: int = 1, last: int = 5) -> DataFrame:
     """The ranking over a range of rounds, by default the first five of every season."""
-    return marts.referee_ranking(marts.within_rounds(_ledger(spark, data_dir), first, last))
+    return marts.referee_ranking(within_rounds(_ledger(spark, data_dir), first, last))
+
+
+def team_breakdown_by_round_range(spark: SparkSession, data_dir: str, first: int = 1, last: int = 5) -> DataFrame:
+    """Each referee's counts by team over a range of rounds, by default the first five of every season."""
+    return marts.referee_team_breakdown(within_rounds(_ledger(spark, data_dir, _TEAM_FACTS), first, last))
+
+
+def var_breakdown_by_round_range(spark: SparkSession, data_dir: str, first: int = 1, last: int = 5) -> DataFrame:
+    """Each referee's video reviews over a range of rounds, by default the first five of every season."""
+    return marts.referee_var_breakdown(within_rounds(_ledger(spark, data_dir, [REVIEWS]), first, last))
 
 
 def referee_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,33 +56,32 @@ def referee_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referee_card_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards of each type per referee and season."""
-    return _totals(spark, data_dir, ["tarjeta"], "total_amarillas", "total_segundas_amarillas", "total_rojas_directas")
+    return _totals(spark, data_dir, [CARDS], "total_amarillas", "total_segundas_amarillas", "total_rojas_directas")
 
 
 def referee_penalty_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The penalties awarded per referee and season."""
-    return _totals(spark, data_dir, ["penalti"], "total_penaltis")
+    return _totals(spark, data_dir, [PENALTIES], "total_penaltis")
 
 
 def referee_foul_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fouls called per referee and season."""
-    return _totals(spark, data_dir, ["faltas_equipo_partido"], "total_faltas")
+    return _totals(spark, data_dir, [FOULS], "total_faltas")
 
 
 def referee_added_time_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean added time of a match per referee and season."""
-    return _totals(spark, data_dir, ["anadido_partido"], marts.MEAN_ADDED_TIME)
+    return _totals(spark, data_dir, [ADDED_TIME], marts.MEAN_ADDED_TIME)
 
 
 def referee_var_overturns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions overturned on review per main referee and season."""
-    return _totals(spark, data_dir, ["evento_var"], "decisiones_var_con_impacto")
+    return _totals(spark, data_dir, [REVIEWS], "decisiones_var_con_impacto")
 
 
 def league_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's median yellow card and foul rates."""
-    ledger = marts.build_ledger(payloads(spark, data_dir), ["tarjeta", "faltas_equipo_partido"])
-    return marts.league_medians(marts.referee_totals(ledger))
+    return marts.league_medians(marts.referee_totals(_ledger(spark, data_dir, [MATCHES, CARDS, FOULS])))
 
 
 def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,18 +91,17 @@ def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referee_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards, penalties and video reviews of each main referee as one timeline."""
-    return marts.referee_events(marts.build_ledger(payloads(spark, data_dir), ["tarjeta", "penalti", "evento_var"]))
+    return marts.referee_events(_ledger(spark, data_dir, [CARDS, PENALTIES, REVIEWS]))
 
 
 def referee_team_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each referee's cards, penalties and fouls by season and team."""
-    ledger = marts.build_ledger(payloads(spark, data_dir), ["tarjeta", "penalti", "faltas_equipo_partido"])
-    return marts.referee_team_breakdown(ledger)
+    return marts.referee_team_breakdown(_ledger(spark, data_dir, _TEAM_FACTS))
 
 
 def referee_var_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each referee's overturned and upheld decisions by season and type of review."""
-    return marts.referee_var_breakdown(marts.build_ledger(payloads(spark, data_dir), ["evento_var"]))
+    return marts.referee_var_breakdown(_ledger(spark, data_dir, [REVIEWS]))
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,66 +111,71 @@ def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referee_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked referees in the order of their names."""
-    return reports.referee_directory(marts.referee_totals(marts.build_ledger(payloads(spark, data_dir), [])))
+    return reports.referee_directory(marts.referee_totals(_ledger(spark, data_dir, [MATCHES])))
 
 
 def rate_versus_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each referee's yellow card and foul rates lie above or below the league median."""
-    return reports.rate_versus_median(referee_ranking(spark, data_dir))
+    return reports.rate_versus_median(marts.referee_ranking(_ledger(spark, data_dir, [MATCHES, CARDS, FOULS])))
 
 
 def referee_profile_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every referee's profile page, written to a table that is laid out for lookups by name."""
-    pages = reports.profile_pages(*_profile_inputs(spark, data_dir))
-    return Tables(spark, scratch_path(spark, "profiles")).replace("pages", reports.clustered_for_lookup(pages))
+    sheets, teams = sheets_and_teams(payloads(spark, data_dir), *ledger_sections(_PROFILE_TABLES))
+    pages = _pages(ledger_of(sheets, teams, _PROFILE_TABLES), teams)
+    return Tables(spark, scratch_path(spark, "profiles")).replace("pages", pages)
 
 
 def referee_profile_lookup(
     spark: SparkSession, data_dir: str, name: str | None = None, season: str | None = None
 ) -> DataFrame:
     """The profile pages of one referee, by default the one with the most matches."""
-    ranking, team_breakdown, var_breakdown, teams = _profile_inputs(spark, data_dir)
-    return reports.profile_pages(_profile(ranking, name, season), team_breakdown, var_breakdown, teams)
+    return _pages(*_one_referee(spark, data_dir, name, season, _PROFILE_TABLES))
 
 
-def referee_profile(spark: SparkSession, data_dir: str, name: str | None = None, season: str | None = None) -> DataFrame:
+def referee_profile(
+    spark: SparkSession, data_dir: str, name: str | None = None, season: str | None = None
+) -> DataFrame:
     """The totals and rates of one referee, by default the one with the most matches."""
-    return _profile(referee_ranking(spark, data_dir), name, season)
+    ranking = marts.referee_ranking(_ledger(spark, data_dir, _PROFILE_TABLES))
+    return reports.referee_profile(ranking, reports.busiest_referee(ranking) if name is None else name, season)
 
 
 def referee_team_profile(
     spark: SparkSession, data_dir: str, name: str | None = None, season: str | None = None
 ) -> DataFrame:
     """The counts by named team of one referee, by default the one with the most matches."""
-    ranking, team_breakdown, _, teams = _profile_inputs(spark, data_dir)
-    return reports.referee_team_profile(_profile(ranking, name, season), team_breakdown, teams)
+    ledger, teams = _one_referee(spark, data_dir, name, season, [MATCHES, *_TEAM_FACTS])
+    return reports.referee_team_profile(marts.referee_totals(ledger), marts.referee_team_breakdown(ledger), teams)
 
 
 def referee_var_profile(
     spark: SparkSession, data_dir: str, name: str | None = None, season: str | None = None
 ) -> DataFrame:
     """The video reviews by type of one referee, by default the one with the most matches."""
-    ledger = materialize(marts.build_ledger(payloads(spark, data_dir), ["evento_var"]), "ledger")
-    profile = _profile(marts.rank_totals(marts.referee_totals(ledger)), name, season)
-    return reports.referee_var_profile(profile, marts.referee_var_breakdown(ledger))
+    ledger, _ = _one_referee(spark, data_dir, name, season, [MATCHES, REVIEWS])
+    return reports.referee_var_profile(marts.referee_totals(ledger), marts.referee_var_breakdown(ledger))
 
 
-def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.build_ledger(payloads(spark, data_dir))
+def _ledger(spark: SparkSession, data_dir: str, tables: Sequence[str] = ALL_TABLES) -> DataFrame:
+    return build_ledger(payloads(spark, data_dir), tables)
 
 
-def _totals(spark: SparkSession, data_dir: str, tables: list[str], *columns: str) -> DataFrame:
-    totals = marts.referee_totals(marts.build_ledger(payloads(spark, data_dir), tables))
-    return totals.selectExpr(*marts.RANKING_KEY, *columns)
+def _totals(spark: SparkSession, data_dir: str, facts: Sequence[str], *columns: str) -> DataFrame:
+    return marts.referee_totals(_ledger(spark, data_dir, [MATCHES, *facts])).selectExpr(*marts.RANKING_KEY, *columns)
 
 
-def _profile(ranking: DataFrame, name: str | None, season: str | None) -> DataFrame:
-    return reports.referee_profile(ranking, reports.busiest_referee(ranking) if name is None else name, season)
+def _one_referee(
+    spark: SparkSession, data_dir: str, name: str | None, season: str | None, tables: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ledger of one referee's matches, and the teams of all matches."""
+    sheets, teams = sheets_and_teams(payloads(spark, data_dir), *ledger_sections(tables))
+    if name is None:
+        name = reports.busiest_referee(marts.referee_totals(ledger_of(sheets, teams, [MATCHES])))
+    return reports.of_referee(ledger_of(sheets, teams, tables), name, season), teams
 
 
-def _profile_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """The ranking, both breakdowns and the teams, from one parse of the raw table."""
-    drafts = materialize(draft_sheets(payloads(spark, data_dir), *ALL_FACTS), "drafts")
-    teams = dim_team(drafts)
-    ledger = materialize(marts.ledger_of(resolve_teams(drafts, teams, *ALL_FACTS)).drop("partido_id", "slug"), "ledger")
-    return marts.referee_ranking(ledger), marts.referee_team_breakdown(ledger), marts.referee_var_breakdown(ledger), teams
+def _pages(ledger: DataFrame, teams: DataFrame) -> DataFrame:
+    ledger = materialize(ledger.drop("partido_id", "slug"), "ledger")
+    breakdowns = marts.referee_team_breakdown(ledger), marts.referee_var_breakdown(ledger)
+    return reports.profile_pages(marts.referee_ranking(ledger), *breakdowns, teams)

@@ -4,29 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from whistlebook.operators import dimensions, facts, staging
-from whistlebook.operators.sheets import draft_sheets, match_sheets
+from whistlebook.codes import DEFAULT_SOURCE
+from whistlebook.operators.warehouse import dimensions, facts, sections, staging
+from whistlebook.operators.warehouse.facts import TABLE_DETAILS
+from whistlebook.operators.warehouse.sheets import match_sheets, sheets_and_teams
 from whistlebook.queries.common import payloads
 
 
-def scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows that the warehouse is built from."""
-    return payloads(spark, data_dir)
+def scan_raw(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """The raw rows that the warehouse is built from: those of one source that have a payload."""
+    return payloads(spark, data_dir, source)
 
 
-def stage_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_matches(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Each stored match, typed, with its teams and referees."""
-    return staging.stage_matches(payloads(spark, data_dir))
+    return staging.stage_matches(payloads(spark, data_dir, source))
 
 
-def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_events(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """The typed events of all matches."""
-    return staging.stage_events(payloads(spark, data_dir))
+    return staging.stage_events(payloads(spark, data_dir, source))
 
 
-def stage_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_comments(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """The commentary of all matches."""
-    return staging.stage_comments(payloads(spark, data_dir))
+    return staging.stage_comments(payloads(spark, data_dir, source))
 
 
 def pivot_officials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,55 +37,55 @@ def pivot_officials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seasons."""
-    return dimensions.dim_season(draft_sheets(payloads(spark, data_dir)))
+    """The seasons, with their labels, first and last days and numbers of rounds."""
+    return dimensions.dim_season(match_sheets(payloads(spark, data_dir)))
 
 
 def dim_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The teams."""
-    return dimensions.dim_team(draft_sheets(payloads(spark, data_dir)))
+    """The teams that were ever a side of a match, with their names."""
+    return dimensions.dim_team(match_sheets(payloads(spark, data_dir)))
 
 
 def dim_referee(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main and video referees."""
+    """The main and video referees, one per exact name."""
     return dimensions.dim_referee(staging.pivot_officials(payloads(spark, data_dir)))
 
 
 def dim_player(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The players that any event names."""
-    return dimensions.dim_player(draft_sheets(payloads(spark, data_dir), facts.PLAYERS))
+    """The players that any event names, one per exact name."""
+    return dimensions.dim_player(match_sheets(payloads(spark, data_dir), sections.players()))
 
 
 def dim_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches, with their season, teams and main referee."""
-    return dimensions.dim_match(draft_sheets(payloads(spark, data_dir)))
+    return dimensions.dim_match(match_sheets(payloads(spark, data_dir)))
 
 
 def fact_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cards."""
-    return facts.fact_cards(match_sheets(payloads(spark, data_dir), facts.CARDS))
+    """Every yellow, second yellow and straight red card."""
+    return facts.fact_cards(*sheets_and_teams(payloads(spark, data_dir), sections.cards(*TABLE_DETAILS)))
 
 
 def fact_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The penalties awarded."""
-    return facts.fact_penalties(match_sheets(payloads(spark, data_dir), facts.PENALTIES))
+    """Every penalty awarded, with the teams for and against."""
+    return facts.fact_penalties(*sheets_and_teams(payloads(spark, data_dir), sections.penalties(*TABLE_DETAILS)))
 
 
 def fact_var_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The video reviews."""
-    return facts.fact_var_reviews(draft_sheets(payloads(spark, data_dir), facts.REVIEWS))
+    """Every video review, with what was reviewed, its result and both referees."""
+    return facts.fact_var_reviews(match_sheets(payloads(spark, data_dir), sections.reviews(*TABLE_DETAILS)))
 
 
 def attribute_fouls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each foul comment with the side it names."""
-    return facts.attribute_fouls(match_sheets(payloads(spark, data_dir), facts.FOULS))
+    return facts.attribute_fouls(*sheets_and_teams(payloads(spark, data_dir), sections.fouls()))
 
 
 def fact_fouls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fouls of each team in each match."""
-    return facts.fact_fouls(match_sheets(payloads(spark, data_dir), facts.FOULS))
+    """The fouls of each team in each match, counted from the commentary."""
+    return facts.fact_fouls(*sheets_and_teams(payloads(spark, data_dir), sections.fouls()))
 
 
 def fact_added_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The added time announced for each half of each match."""
-    return facts.fact_added_time(draft_sheets(payloads(spark, data_dir), facts.ADDED_TIME))
+    return facts.fact_added_time(match_sheets(payloads(spark, data_dir), sections.added_time()))

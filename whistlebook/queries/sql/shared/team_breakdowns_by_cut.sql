@@ -1,4 +1,5 @@
-SELECT arbitro_id, temporada_id, equipo_id,
+-- Each referee's counts by team, over all matches and over the first five rounds.
+SELECT cut, arbitro_id, temporada_id, equipo_id,
        count(*) FILTER (counted = 'amarilla') AS total_amarillas,
        count(*) FILTER (counted = 'segunda_amarilla') AS total_segundas_amarillas,
        count(*) FILTER (counted = 'roja_directa') AS total_rojas_directas,
@@ -8,7 +9,6 @@ SELECT arbitro_id, temporada_id, equipo_id,
 FROM (
     SELECT *, if(temporada_id IS NULL OR equipo_id IS NULL, NULL, kind) AS counted
     FROM team_incidents
-    JOIN match_details USING (partido_id)
-    WHERE arbitro_id IS NOT NULL
+    JOIN match_cuts USING (partido_id)
 )
 GROUP BY ALL

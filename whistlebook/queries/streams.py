@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from whistlebook.plans.raw_table import fingerprints
-from whistlebook.sources.inputs import Inputs
+from whistlebook.queries.common import inputs
 from whistlebook.sources.scratch import scratch_path
 from whistlebook.streaming.base import StreamJob
 from whistlebook.streaming.crawl import CaptureDelay, FetchHealth
@@ -15,34 +15,34 @@ from whistlebook.streaming.matches import NewIncidents, RefereeTotals, StatusCha
 
 def stream_raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A raw table filled from the stream of responses."""
-    return fingerprints(_caught_up(RawLanding, spark, data_dir, "match_responses"))
+    return fingerprints(_caught_up(RawLanding, spark, data_dir))
 
 
 def stream_referee_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live card and overturn totals per referee and season."""
-    return _caught_up(RefereeTotals, spark, data_dir, "match_responses")
+    return _caught_up(RefereeTotals, spark, data_dir)
 
 
 def stream_new_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card, penalty and video review ever seen, once."""
-    return _caught_up(NewIncidents, spark, data_dir, "match_responses")
+    return _caught_up(NewIncidents, spark, data_dir)
 
 
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each match was first seen postponed, under way or finished."""
-    return _caught_up(StatusChanges, spark, data_dir, "match_responses")
+    return _caught_up(StatusChanges, spark, data_dir)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawl's failures and extraction outcomes, hour by hour."""
-    return _caught_up(FetchHealth, spark, data_dir, "match_responses")
+    return _caught_up(FetchHealth, spark, data_dir)
 
 
 def stream_capture_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon each played match was captured, and which were missed."""
-    return _caught_up(CaptureDelay, spark, data_dir, "result_pages", "match_responses")
+    return _caught_up(CaptureDelay, spark, data_dir)
 
 
-def _caught_up(job: type[StreamJob], spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    return job(spark, scratch_path(spark, "stream")).catch_up(*map(inputs.stream, tables))
+def _caught_up(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    streams = map(inputs(spark, data_dir).stream, job.reads)
+    return job(spark, scratch_path(spark, "stream")).catch_up(*streams)

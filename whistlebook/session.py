@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
@@ -12,10 +12,15 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# These only affect speed and memory. No result depends on them, nor on the session's time zone.
+# These only affect speed and memory. No result depends on them, nor on the session's time zone or ANSI mode.
 TUNING = {
-    # Pages compress about fifteenfold and are costly to parse, so Spark's smallest split of 4 MB leaves cores idle.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Pages compress about fifteenfold and are costly to parse, so splits and read batches are smaller than usual.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # The rows of a hot key compress well, so its partition looks less skewed than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Streams accept rows however late they come, so their state has to live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,26 +28,29 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Settings that can only be made before a session starts.
+_STARTUP = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 _MAX_CONCURRENT_ACTIONS = 8
 
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply `TUNING` to a session, leaving alone every setting that its owner has made."""
+    made = spark.conf.getAll
     for name, value in TUNING.items():
-        if spark.conf.get(name, None) is None:
+        if name not in made:
             spark.conf.set(name, value)
     return spark
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a tuned session. Without `master`, the one given to `spark-submit` applies."""
-    builder = (
-        SparkSession.builder.appName("whistlebook")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=settings or {})
-    )
+    builder = SparkSession.builder.appName("whistlebook").config(map={**_STARTUP, **(settings or {})})
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 

@@ -1,46 +1,51 @@
-"""Exports as JSON Lines, for people and tools outside Spark. Writing to a folder again replaces its export."""
+"""Exports for people and tools outside the warehouse. Writing to a folder again replaces its export."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from whistlebook.functions.sql import literal
 from whistlebook.sources.versions import Versions
 
+EXPORT_FORMATS = ("parquet", "json")
+
 _PAGE_EXPORT_SCHEMA = "file_name string, kind string, seq bigint, partido_natural_key string, content string"
 
 
 def write_manifest(matches: DataFrame, folder: str) -> None:
-    """Save matches as a manifest: one entry per row, with its `slug`, its `url` and its `status` if it has one."""
+    """Save matches as JSON Lines: one entry per row, with its `slug`, its `url` and its `status` if it has one."""
     members = [name for name in ("slug", "url", "status") if name in matches.columns]
-    _write(matches.sparkSession, matches.select(*members).write, folder)
+    _write(matches.sparkSession, matches.select(*members).write, folder, "json")
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """An exported manifest, or a hand-written file with an entry per line, in the columns of `manifest_entries`."""
-    lines = spark.read.schema("entry_json string").text(_current(spark, path))
-    return lines.where("trim(entry_json) != ''").selectExpr(
-        "monotonically_increasing_id() AS entry_id", f"{literal(str(path))} AS manifest", "entry_json"
+    latest = Versions(spark, path).current()
+    lines = spark.read.schema("entry_json string").text(_export_path(path, latest["number"]) if latest else str(path))
+    return lines.where(F.trim("entry_json") != "").select(
+        F.monotonically_increasing_id().alias("entry_id"), F.lit(str(path)).alias("manifest"), "entry_json"
     )
 
 
-def write_page_export(files: DataFrame, folder: str) -> None:
-    """Save the rows of `export_files`, with pages and payloads in separate subfolders."""
-    _write(files.sparkSession, files.write.partitionBy("kind"), folder)
+def write_page_export(files: DataFrame, folder: str, file_format: str = "parquet") -> None:
+    """Save the rows of `export_files` in one of `EXPORT_FORMATS`, with pages and payloads in separate subfolders."""
+    _write(files.sparkSession, files.write.partitionBy("kind"), folder, file_format)
 
 
 def read_page_export(spark: SparkSession, folder: str) -> DataFrame:
     """The pages and payloads of the latest export in a folder."""
-    return spark.read.schema(_PAGE_EXPORT_SCHEMA).json(_current(spark, folder))
+    latest = Versions(spark, folder).current()
+    if not latest:
+        raise FileNotFoundError(f"No export has been written to {folder}")
+    return spark.read.load(_export_path(folder, latest["number"]), latest["format"], _PAGE_EXPORT_SCHEMA)
 
 
-def _write(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
+def _write(spark: SparkSession, writer: DataFrameWriter, folder: str, file_format: str) -> None:
     versions = Versions(spark, folder)
     number = versions.claim()
-    writer.json(f"{folder}/export-{number}")
-    versions.commit(number)
+    writer.save(_export_path(folder, number), file_format)
+    versions.commit(number, format=file_format)
 
 
-def _current(spark: SparkSession, path: str) -> str:
-    latest = Versions(spark, path).current()
-    return f"{path}/export-{latest['number']}" if latest else str(path)
+def _export_path(folder: str, number: int) -> str:
+    return f"{folder}/export-{number}"

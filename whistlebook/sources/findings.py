@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from whistlebook.sources.tables import Tables
@@ -16,16 +16,20 @@ class Findings:
     """A folder with one table per kind of finding. Findings are kept and announced; nothing is repaired."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._tables = Tables(spark, folder)
+        self.tables = Tables(spark, folder)
 
-    def record(self, name: str, rows: DataFrame, needs_attention: str = "true") -> DataFrame:
-        """Replace the table of one kind and return it as written. Logs how many rows meet `needs_attention`."""
+    def record(self, name: str, rows: DataFrame, needs_attention: Column | None = None) -> DataFrame:
+        """Replace the table of one kind and return it as written.
+
+        Logs how many rows meet `needs_attention`; by default, every row does.
+        """
         observation = Observation()
-        written = self._tables.replace(name, rows.observe(observation, F.expr(f"count_if({needs_attention}) AS n")))
-        if count := observation.get.get("n"):
-            logger.warning("%d rows of %s/%s need attention", count, self._tables.folder, name)
+        flagged = F.count("*") if needs_attention is None else F.count_if(needs_attention)
+        written = self.tables.replace(name, rows.observe(observation, flagged.alias("flagged")))
+        if count := observation.get.get("flagged"):
+            logger.warning("%d rows of %s/%s need attention", count, self.tables.folder, name)
         return written
 
     def read(self, name: str) -> DataFrame:
         """The findings of one kind from the latest run that looked for them."""
-        return self._tables.read(name)
+        return self.tables.read(name)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from whistlebook.session import tune
 from whistlebook.sources.catalog import register_parquet
 from whistlebook.sources.schemas import INPUT_SCHEMAS
 
@@ -13,7 +12,7 @@ class Inputs:
     """A folder that holds each table of `INPUT_SCHEMAS` as `<table>.parquet`, a file or a folder of files."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = tune(spark)
+        self.spark = spark
         self.folder = str(folder).rstrip("/")
 
     def read(self, table: str) -> DataFrame:

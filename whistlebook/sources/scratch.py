@@ -9,8 +9,7 @@ from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from whistlebook.sources.folder import TemporaryFolder
 
@@ -45,23 +44,26 @@ def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = Non
     """
     spark = reader or rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, purpose: str, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, and also return the values of SQL `aggregates` over the rows, taken in the same pass."""
+def materialize_and_measure(rows: DataFrame, purpose: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize`, and also return the values of `aggregates` over the rows, taken in the same pass.
+
+    Any of the values may be None if there are no rows.
+    """
     observation = Observation()
-    observed = rows.observe(observation, *(F.expr(f"{value} AS {name}") for name, value in aggregates.items()))
+    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
     table = materialize(observed, purpose)
     return table, dict.fromkeys(aggregates) | observation.get
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
-    key = (spark.sparkContext.applicationId, _shared_folder(spark))
-    if key not in _application_folders:
-        _application_folders[key] = TemporaryFolder(spark, key[1])
-    return _application_folders[key]
+    application, shared = spark.sparkContext.applicationId, _shared_folder(spark)
+    if (application, shared) not in _application_folders:
+        _application_folders[application, shared] = TemporaryFolder(spark, shared)
+    return _application_folders[application, shared]
 
 
 def _shared_folder(spark: SparkSession) -> str:

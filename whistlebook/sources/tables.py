@@ -3,91 +3,36 @@
 Parquet cannot be changed in place. A correction therefore writes only its new rows and the keys they replace, and
 reading leaves out the replaced rows with an anti-join. So the cost of a change follows the change, not the table.
 
-    <folder>/<table>/rows/_version=<n>/       the rows that version n added
-    <folder>/<table>/replaced/_version=<n>/   the keys whose earlier rows version n withdrew
+    <folder>/<table>/rows/_version=<n>/        the rows that version n added
+    <folder>/<table>/withdrawn/_version=<n>/   the keys whose earlier rows version n withdrew
+
+This is the one module to replace on a cluster that has a table format with `MERGE`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from whistlebook.functions.sql import is_in, run_sql, with_inputs
+from whistlebook.functions.sql import run_sql, with_inputs
+from whistlebook.session import run_together
 from whistlebook.sources.catalog import register_parquet, register_partitions, register_view
 from whistlebook.sources.folder import Folder
 from whistlebook.sources.versions import Versions
 
+_ROWS = "rows"
+_WITHDRAWN = "withdrawn"
+
 # Every so many versions, a table whose changes outweigh its first version is rewritten in one piece. Its files have
 # then at least doubled, so each row is rewritten only a few times on average.
 _VERSIONS_BETWEEN_CHECKS = 16
 
 
-@dataclass(frozen=True)
-class _Table:
-    """One table at one moment: the versions that hold its rows, and those that replace earlier rows by `key`."""
-
-    spark: SparkSession
-    folder: str
-    schema: str
-    rows: Sequence[int] = ()
-    replaced: Sequence[int] = ()
-    key: Sequence[str] = ()
-
-    def description(self) -> dict:
-        return {"schema": self.schema, "rows": self.rows, "replaced": self.replaced, "key": self.key}
-
-    def parts(self) -> dict[str, Sequence[int]]:
-        return {"rows": self.rows, "replaced": self.replaced} if self.replaced else {"rows": self.rows}
-
-    def path(self, part: str, version: int) -> str:
-        return f"{self.folder}/{part}/_version={version}"
-
-    def schema_of(self, part: str) -> str:
-        if part == "rows":
-            return self.schema
-        return StructType([column for column in StructType.fromDDL(self.schema) if column.name in self.key]).toDDL()
-
-    def scan(self, part: str, versions: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema_of(part)}, _version int")
-        return reader.option("basePath", f"{self.folder}/{part}").parquet(*(self.path(part, v) for v in versions))
-
-    def query(self) -> str:
-        """The current rows, as a query of the relations `stored_rows` and `stored_replaced`."""
-        written = "SELECT * EXCEPT (_version) FROM stored_rows AS old"
-        if not self.replaced:
-            return written
-        same_key = " AND ".join(f"old.{column} <=> new.{column}" for column in self.key)
-        return f"{written} ANTI JOIN stored_replaced AS new ON {same_key} AND old._version < new._version"
-
-    def read(self, written_after: int = 0) -> DataFrame:
-        inputs = {
-            f"stored_{part}": self.scan(part, versions).where(f"_version > {written_after}")
-            for part, versions in self.parts().items()
-        }
-        return run_sql(self.query(), **inputs)
-
-    def extended(self, part: str, version: int, rows: DataFrame) -> _Table:
-        """Write one more version of a part, and return the table that includes it."""
-        rows.write.parquet(self.path(part, version), compression="zstd")
-        return replace(self, **{part: [*getattr(self, part), version]})
-
-    def is_fragmented(self) -> bool:
-        if len(self.rows) % _VERSIONS_BETWEEN_CHECKS:
-            return False
-        first, *later = (Folder(self.spark, self.path("rows", version)).size() for version in self.rows)
-        return sum(later) > first
-
-
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty table, to stand in for one that has not been written yet."""
-    return spark.range(0).limit(0).select().to(StructType.fromDDL(schema))
-
-
 class Tables:
     """The stored tables in one folder. A DataFrame read from them keeps its rows when they change later."""
 
@@ -109,16 +54,16 @@ class Tables:
 
     def read(self, name: str, written_after: int = 0) -> DataFrame:
         """A table's current rows, or only those among them that were written after a given version."""
-        return self._current()[name].read(written_after)
+        return self._table(name).read(written_after)
 
     @contextmanager
     def change(self, position: int | None = None) -> Iterator[Change]:
         """Change any number of tables. Readers see it all when the block ends without an error, or else nothing."""
         change = Change(self.folder, self._versions.claim(), self._current())
         yield change
-        self._versions.commit(
-            change.number, tables=change.descriptions(), position=self.position() if position is None else position
-        )
+        self._commit(change, position)
+        if fragmented := [name for name, table in change.tables.items() if table.is_fragmented()]:
+            self.compact(*fragmented)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace or create a single table, and return it as written."""
@@ -126,83 +71,144 @@ class Tables:
             change.replace(name, rows)
         return change.read(name)
 
+    def compact(self, *names: str) -> None:
+        """Rewrite tables in one piece, so that reading them needs no join. By default, all of them."""
+        change = Change(self.folder, self._versions.claim(), self._current())
+        for name in names or list(change.tables):
+            change.replace(name, change.read(name))
+        self._commit(change, None)
+
+    def unused_paths(self) -> list[str]:
+        """The data that earlier or stopped runs left and no table uses any more, for the owner to remove."""
+        current = self.version()
+        return [path for table in self._current().values() for path in table.unused_paths(before=current)]
+
     def register_table(self, name: str, catalog_name: str) -> None:
         """Point a catalog table at a table that was written in one piece."""
-        table = self._current()[name]
-        (version,) = table.rows
-        register_parquet(self.spark, catalog_name, table.schema, table.path("rows", version))
+        table = self._table(name)
+        (version,) = table.parts[_ROWS]
+        register_parquet(self.spark, catalog_name, table.schemas[_ROWS], table.path(_ROWS, version))
 
     def register_view(self, name: str, catalog_name: str) -> None:
         """Define a catalog view of a table as it is now, however many changes it has had."""
-        table = self._current()[name]
+        table = self._table(name)
         inputs = {}
-        for part, versions in table.parts().items():
+        for part, versions in table.parts.items():
             part_name, location = f"{catalog_name}_{part}", f"{table.folder}/{part}"
-            register_partitions(self.spark, part_name, table.schema_of(part), location, "_version", versions)
-            inputs[f"stored_{part}"] = f"SELECT * FROM {part_name} WHERE {is_in('_version', versions)}"
+            register_partitions(self.spark, part_name, table.schemas[part], location, "_version", versions)
+            inputs[f"stored_{part}"] = f"SELECT * FROM {part_name} WHERE _version IN ({', '.join(map(str, versions))})"
         register_view(self.spark, catalog_name, with_inputs(table.query(), **inputs))
 
-    def unused_paths(self) -> list[str]:
-        """The data that earlier or stopped runs left and no table uses any more, for the owner to remove."""
-        current = self.version()
-        return [
-            table.path(part, version)
-            for table in self._current().values()
-            for part in ("rows", "replaced")
-            for entry in sorted(Folder(self.spark, f"{table.folder}/{part}").names())
-            if (version := int(entry.removeprefix("_version="))) < current and version not in getattr(table, part)
-        ]
+    def _commit(self, change: Change, position: int | None) -> None:
+        self._versions.commit(
+            change.number,
+            tables={name: table.description() for name, table in change.tables.items()},
+            position=self.position() if position is None else position,
+        )
+
+    def _table(self, name: str) -> _Table:
+        try:
+            return self._current()[name]
+        except KeyError:
+            raise FileNotFoundError(f"No table {name} has been written to {self.folder}") from None
 
     def _current(self) -> dict[str, _Table]:
         descriptions = self._versions.current().get("tables", {})
         return {name: _Table(self.spark, f"{self.folder}/{name}", **stored) for name, stored in descriptions.items()}
 
 
+@dataclass
 class Change:
-    """One version in the making. Each table is changed at most once; different tables may be changed in parallel."""
+    """One version in the making. Each table is changed at most once; different tables may be changed in parallel.
 
-    def __init__(self, folder: str, number: int, tables: dict[str, _Table]) -> None:
-        self.number = number
-        self._folder = folder
-        self._tables = tables
+    Every method creates its table if that is absent.
+    """
 
-    def descriptions(self) -> dict[str, dict]:
-        """What a commit has to remember of each table."""
-        return {name: table.description() for name, table in self._tables.items()}
+    folder: str
+    number: int
+    tables: dict[str, _Table]
 
     def read(self, name: str) -> DataFrame:
         """A table as it will be once this change is committed."""
-        return self._tables[name].read()
+        return self.tables[name].read()
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        empty = _Table(rows.sparkSession, f"{self._folder}/{name}", rows.schema.toNullable().toDDL())
-        self._tables[name] = empty.extended("rows", self.number, rows)
+        self.tables.pop(name, None)
+        self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add `rows`, creating the table if it is absent."""
-        table = self._tables.get(name)
-        if table is None:
-            self.replace(name, rows)
-        elif table.is_fragmented():
-            self.replace(name, table.read().unionByName(rows))
-        else:
-            self._tables[name] = table.extended("rows", self.number, rows)
+        """Add `rows`."""
+        table = self.tables.setdefault(name, _Table(rows.sparkSession, f"{self.folder}/{name}"))
+        table.write(_ROWS, self.number, rows)
 
     def merge(self, name: str, rows: DataFrame, withdrawn: DataFrame) -> None:
-        """Withdraw the stored rows of some keys and add `rows`, creating the table if it is absent.
+        """Withdraw the stored rows of some keys and add `rows`.
 
-        The columns of `withdrawn` are the key, which is the same in every merge of a table. A key may have any
+        The columns of `withdrawn` are the key, which is the same in every change of a table. A key may have any
         number of rows, and one that is withdrawn without getting new rows is deleted.
         """
-        table = self._tables.get(name)
-        key = withdrawn.columns
-        if table is None:
-            self.replace(name, rows)
-        elif table.is_fragmented():
-            keys = withdrawn.select(F.struct(*key).alias("_withdrawn"))
-            kept = table.read().join(keys, F.struct(*key) == F.col("_withdrawn"), "anti")
-            self.replace(name, kept.unionByName(rows))
-        else:
-            table = replace(table, key=key).extended("rows", self.number, rows)
-            self._tables[name] = table.extended("replaced", self.number, withdrawn)
+        writes = [partial(self.append, name, rows)]
+        if name in self.tables:
+            writes.append(partial(self.tables[name].write, _WITHDRAWN, self.number, withdrawn))
+        run_together(rows.sparkSession, writes)
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add `rows` in place of the stored rows that have the same non-null `key`. `rows` is computed only once."""
+        stored = self.read(name) if name in self.tables else None
+        self.append(name, rows)
+        if stored is not None:
+            table = self.tables[name]
+            written = table.scan(_ROWS, [self.number]).select(*key)
+            table.write(_WITHDRAWN, self.number, stored.select(*key).join(written, list(key), "semi"))
+
+
+@dataclass
+class _Table:
+    """One table at one moment: for each of its two parts, the schema and the versions that belong to it."""
+
+    spark: SparkSession
+    folder: str
+    schemas: dict[str, str] = field(default_factory=dict)
+    parts: dict[str, list[int]] = field(default_factory=dict)
+
+    def description(self) -> dict:
+        return {"schemas": self.schemas, "parts": self.parts}
+
+    def path(self, part: str, version: int) -> str:
+        return f"{self.folder}/{part}/_version={version}"
+
+    def write(self, part: str, version: int, rows: DataFrame) -> None:
+        rows.write.parquet(self.path(part, version), compression="zstd")
+        self.schemas.setdefault(part, rows.schema.toNullable().toDDL())
+        self.parts.setdefault(part, []).append(version)
+
+    def scan(self, part: str, versions: Sequence[int]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schemas[part]}, _version int")
+        return reader.option("basePath", f"{self.folder}/{part}").parquet(*(self.path(part, v) for v in versions))
+
+    def query(self, written_after: int = 0) -> str:
+        """The current rows, as a query of the relations `stored_rows` and `stored_withdrawn`."""
+        source = "stored_rows AS old"
+        if _WITHDRAWN in self.parts:
+            key = StructType.fromDDL(self.schemas[_WITHDRAWN]).names
+            same_key = " AND ".join(f"old.{column} <=> new.{column}" for column in key)
+            source += f" ANTI JOIN stored_withdrawn AS new ON {same_key} AND old._version < new._version"
+        return f"SELECT * EXCEPT (_version) FROM {source} WHERE _version > {written_after}"
+
+    def read(self, written_after: int = 0) -> DataFrame:
+        inputs = {f"stored_{part}": self.scan(part, versions) for part, versions in self.parts.items()}
+        return run_sql(self.query(written_after), **inputs)
+
+    def is_fragmented(self) -> bool:
+        if len(self.parts[_ROWS]) % _VERSIONS_BETWEEN_CHECKS:
+            return False
+        first, *later = (Folder(self.spark, self.path(_ROWS, version)).size() for version in self.parts[_ROWS])
+        return sum(later) > first
+
+    def unused_paths(self, before: int) -> Iterator[str]:
+        for part in (_ROWS, _WITHDRAWN):
+            entries = Folder(self.spark, f"{self.folder}/{part}").names()
+            for version in sorted(int(entry.removeprefix("_version=")) for entry in entries):
+                if version < before and version not in self.parts.get(part, ()):
+                    yield self.path(part, version)

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from whistlebook.sources.constants import no_rows
 from whistlebook.sources.scratch import materialize, scratch_scope
-from whistlebook.sources.tables import Change, Tables, no_rows
+from whistlebook.sources.tables import Change, Tables
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -24,12 +25,17 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     the last batch that held a row, which are equal only in the first.
     """
     stamped = stream.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    seen = stamped.groupBy(*stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     return seen.where("is_new").drop("is_new")
 
 
 class StreamJob(ABC):
-    """A job that keeps a result and its checkpoint in `folder`. Starting it there again resumes it."""
+    """A job that keeps a result and its checkpoint in `folder`. Starting it there again resumes it.
+
+    `reads` names the input tables whose streams the job takes, in order. They may come from any streaming source.
+    """
+
+    reads: ClassVar[tuple[str, ...]]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark

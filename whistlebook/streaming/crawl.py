@@ -2,48 +2,51 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from whistlebook.codes import PLAYED
-from whistlebook.functions.sql import label_of
 from whistlebook.functions.values import utc_hour
-from whistlebook.operators import discovery
-from whistlebook.operators.extraction import raw_records
-from whistlebook.operators.history import status_observations
-from whistlebook.operators.skew import lookup_join
-from whistlebook.operators.tallies import corrected_tallies
+from whistlebook.operators.generic.skew import lookup_join
+from whistlebook.operators.generic.tallies import corrected_tallies
+from whistlebook.operators.pages import discovery
+from whistlebook.operators.pages.extraction import HTTP_OK, raw_records
+from whistlebook.operators.pages.history import status_observations
 from whistlebook.sources.tables import Change
 from whistlebook.streaming.base import TableStreamJob, first_sightings
 
-_OUTCOME_BY_METHOD = {"next_data": "n_next_data", "other_json_scripts": "n_other_json"}
-_OUTCOMES = ("n_network_failures", "n_http_errors", *_OUTCOME_BY_METHOD.values(), "n_no_json")
+_OUTCOMES = ("n_network_failures", "n_http_errors", "n_next_data", "n_other_json", "n_no_json")
 
-_MICROS_PER_SECOND = 1_000_000
-_CAPTURE_WINDOW_MICROS = discovery.DEFAULT_LOOKBACK_DAYS * 86_400 * _MICROS_PER_SECOND
+_MICROSECOND = timedelta(microseconds=1)
+_CAPTURE_WINDOW = timedelta(days=discovery.DEFAULT_LOOKBACK_DAYS) // _MICROSECOND
+_SECOND = timedelta(seconds=1) // _MICROSECOND
 
 
 class FetchHealth(TableStreamJob):
     """Counts the responses of each UTC hour by outcome. A late response counts in its own hour."""
 
+    reads = ("match_responses",)
     schemas = {"hours": f"hour_start timestamp_ltz, n_responses bigint, {', '.join(f'{n} bigint' for n in _OUTCOMES)}"}
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        outcome = f"""CASE
-            WHEN http_status IS NULL THEN 'n_network_failures'
-            WHEN http_status != 200 THEN 'n_http_errors'
-            ELSE coalesce({label_of("extraction_method", _OUTCOME_BY_METHOD)}, 'n_no_json')
-        END"""
-        outcomes = raw_records(responses).selectExpr(
-            "seq", f"{utc_hour('fetched_at')} AS hour_start", f"{outcome} AS outcome"
+        status, method = F.col("http_status"), F.col("extraction_method")
+        outcome = (
+            F.when(status.isNull(), "n_network_failures")
+            .when(status != HTTP_OK, "n_http_errors")
+            .when(method == "next_data", "n_next_data")
+            .when(method == "other_json_scripts", "n_other_json")
+            .otherwise("n_no_json")
         )
-        return first_sightings(outcomes)
+        hour = utc_hour("fetched_at")
+        return first_sightings(raw_records(responses).select("seq", hour.alias("hour_start"), outcome.alias("outcome")))
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        counts = (f"bigint(outcome = '{name}') AS {name}" for name in _OUTCOMES)
-        added = batch.selectExpr("hour_start", "1L AS n_responses", *counts)
-        hours = corrected_tallies(self.stored("hours"), ["hour_start"], added)
-        change.merge("hours", hours, withdrawn=batch.select("hour_start").distinct())
+        added = batch.groupBy("hour_start").agg(
+            F.count("*").alias("n_responses"), *(F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES)
+        )
+        change.upsert("hours", corrected_tallies(self.stored("hours"), ["hour_start"], added), ["hour_start"])
 
 
 class CaptureDelay(TableStreamJob):
@@ -53,6 +56,7 @@ class CaptureDelay(TableStreamJob):
     kept, and each batch pairs them again for the matches it mentions.
     """
 
+    reads = ("result_pages", "match_responses")
     schemas = {
         "delays": "slug string, listed_at timestamp_ltz, captured_at timestamp_ltz, delay_seconds bigint",
         "sightings": "url string, slug string, listed_at timestamp_ltz, captured_at timestamp_ltz",
@@ -60,21 +64,21 @@ class CaptureDelay(TableStreamJob):
 
     def prepare(self, result_pages: DataFrame, responses: DataFrame) -> DataFrame:
         listed = discovery.list_round_matches(discovery.read_pages(result_pages), "fetched_at")
-        listings = discovery.filter_played(listed).selectExpr("url", "slug", "fetched_at AS listed_at")
+        listings = discovery.filter_played(listed).select("url", "slug", F.col("fetched_at").alias("listed_at"))
         finished = status_observations(responses).where(F.col("status") == PLAYED)
-        return listings.unionByName(finished.selectExpr("url", "fetched_at AS captured_at"), allowMissingColumns=True)
+        captures = finished.select("url", F.col("fetched_at").alias("captured_at"))
+        return listings.unionByName(captures, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         known = lookup_join(self.stored("sightings"), batch.select("url").distinct(), ["url"], "semi")
         sightings = known.unionByName(batch)
         listings = sightings.dropna(subset="slug").groupBy("url", "slug").agg(F.min("listed_at").alias("listed_at"))
-        wait = "unix_micros(captured_at) - unix_micros(listed_at)"
-        in_time = f"{wait} BETWEEN 0 AND {_CAPTURE_WINDOW_MICROS}"
+        wait = F.unix_micros("captured_at") - F.unix_micros("listed_at")
         delays = (
             lookup_join(sightings.select("url", "captured_at"), listings, ["url"])
             .groupBy("slug", "listed_at")
-            .agg(F.expr(f"min(captured_at) FILTER (WHERE {in_time}) AS captured_at"))
-            .selectExpr("*", f"({wait}) DIV {_MICROS_PER_SECOND} AS delay_seconds")
+            .agg(F.min(F.when(wait.between(0, _CAPTURE_WINDOW), F.col("captured_at"))).alias("captured_at"))
+            .withColumn("delay_seconds", F.floor(wait / _SECOND))
         )
-        change.merge("delays", delays, withdrawn=known.select("slug").dropna().distinct())
+        change.upsert("delays", delays, ["slug"])
         change.append("sightings", batch.distinct())

@@ -16,6 +16,8 @@ class RawLanding(StreamJob):
     batch can change the outcome.
     """
 
+    reads = ("match_responses",)
+
     def __init__(self, spark: SparkSession, folder: str, source: str = DEFAULT_SOURCE) -> None:
         super().__init__(spark, folder)
         self.raw = RawTable(spark, self.folder)

@@ -2,44 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from whistlebook.codes import OVERTURNED, SECOND_YELLOW, STRAIGHT_RED, YELLOW
-from whistlebook.functions.sql import count_where, struct_of
-from whistlebook.operators.extraction import NATURAL_KEY, with_page_fields
-from whistlebook.operators.facts import CARDS, IS_CARD, IS_PENALTY, IS_REVIEW, REVIEWS, cards_of_type
-from whistlebook.operators.history import status_changes, status_observations
-from whistlebook.operators.skew import latest_per, lookup_join
-from whistlebook.operators.staging import document_fields
-from whistlebook.operators.tallies import corrected_tallies
+from whistlebook.codes import CANCELLED, SECOND_YELLOW, STRAIGHT_RED, YELLOW
+from whistlebook.functions.nested import count_where
+from whistlebook.operators.generic.skew import first_per, latest_per, lookup_join
+from whistlebook.operators.generic.tallies import corrected_tallies, net_counts
+from whistlebook.operators.pages.extraction import natural_key, with_page_fields
+from whistlebook.operators.pages.history import status_changes, status_observations
+from whistlebook.operators.pages.match_document import document_fields, event_fields
+from whistlebook.operators.warehouse.sections import is_card, is_penalty, is_review
 from whistlebook.sources.scratch import materialize
 from whistlebook.sources.tables import Change
 from whistlebook.streaming.base import TableStreamJob, first_sightings
 
 _REFEREE_SEASON = ("arbitro_principal_nombre", "temporada_opta_id")
-
-# What one match adds to its referee's totals.
-_CONTRIBUTION = {
-    "partidos_dirigidos": "1L",
-    "total_amarillas": cards_of_type(YELLOW),
-    "total_segundas_amarillas": cards_of_type(SECOND_YELLOW),
-    "total_rojas_directas": cards_of_type(STRAIGHT_RED),
-    "decisiones_var_con_impacto": count_where(REVIEWS.name, f"review -> review.resultado = '{OVERTURNED}'"),
-}
-_TOTALS_SCHEMA = ", ".join([*(f"{name} string" for name in _REFEREE_SEASON), *(f"{name} bigint" for name in _CONTRIBUTION)])
+_TOTALS_SCHEMA = (
+    "arbitro_principal_nombre string, temporada_opta_id string, partidos_dirigidos bigint, total_amarillas bigint, "
+    "total_segundas_amarillas bigint, total_rojas_directas bigint, decisiones_var_con_impacto bigint"
+)
 
 
 class NewIncidents(TableStreamJob):
     """Appends each card, penalty and video review when it is first seen, although every poll repeats them all."""
 
+    reads = ("match_responses",)
     schemas = {"incidents": "url string, feed_event_id bigint, incident string"}
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        kind = f"CASE WHEN {IS_CARD} THEN 'card' WHEN {IS_PENALTY} THEN 'penalty' WHEN {IS_REVIEW} THEN 'review' END"
-        incident = struct_of(feed_event_id="event.feed_event_id", incident=kind)
-        pages = with_page_fields(responses, document_fields("events"))
-        return first_sightings(pages.selectExpr("url", f"inline(transform(events, event -> {incident}))").dropna())
+        pages = with_page_fields(responses, document_fields(*event_fields("feed_event_id", "kind_id", "kind_collection")))
+        event = F.col("event")
+        incident = F.when(is_card(event), "card").when(is_penalty(event), "penalty").when(is_review(event), "review")
+        events = pages.select("url", F.explode_outer("events").alias("event"))
+        return first_sightings(events.select("url", "event.feed_event_id", incident.alias("incident")).dropna())
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         change.append("incidents", batch)
@@ -52,6 +48,7 @@ class StatusChanges(TableStreamJob):
     works a page's changes out again, but only from its oldest new observation onwards.
     """
 
+    reads = ("match_responses",)
     schemas = {
         "changes": "url string, seq bigint, changed_at timestamp_ltz, previous_status string, status string",
         "observations": "url string, fetched_at timestamp_ltz, seq bigint, status string",
@@ -77,30 +74,43 @@ class RefereeTotals(TableStreamJob):
     What each match contributes is stored too, so that a newer fetch can take it back.
     """
 
+    reads = ("match_responses",)
     schemas = {
         "totals": _TOTALS_SCHEMA,
-        "contributions": f"partido_natural_key string, fetched_at timestamp_ltz, seq bigint, {_TOTALS_SCHEMA}",
+        "contributions": (
+            f"partido_natural_key string, recency struct<fetched_at timestamp_ltz, seq bigint>, "
+            f"share struct<{_TOTALS_SCHEMA}>"
+        ),
     }
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        pages = with_page_fields(responses, document_fields("events", *_REFEREE_SEASON))
-        return pages.withColumns({section.name: F.expr(section.drafted) for section in (CARDS, REVIEWS)}).selectExpr(
-            f"{NATURAL_KEY} AS partido_natural_key",
-            "fetched_at",
-            "seq",
+        def cards(card_type: str) -> Column:
+            return count_where("events", lambda event: is_card(event, card_type))
+
+        overturns = count_where("events", lambda event: is_review(event) & (event.decision == CANCELLED))
+        share = F.struct(
             *_REFEREE_SEASON,
-            *(f"{value} AS {name}" for name, value in _CONTRIBUTION.items()),
+            F.lit(1).cast("bigint").alias("partidos_dirigidos"),
+            cards(YELLOW).alias("total_amarillas"),
+            cards(SECOND_YELLOW).alias("total_segundas_amarillas"),
+            cards(STRAIGHT_RED).alias("total_rojas_directas"),
+            overturns.alias("decisiones_var_con_impacto"),
+        )
+        fields = document_fields(*_REFEREE_SEASON, *event_fields("kind_id", "kind_collection", "decision"))
+        return with_page_fields(responses, fields).select(
+            natural_key().alias("partido_natural_key"),
+            F.struct("fetched_at", "seq").alias("recency"),
+            share.alias("share"),
         )
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         key = "partido_natural_key"
-        offered = latest_per(batch, [key]).select(key, F.struct("*").alias("new"))
-        stored = self.stored("contributions").select(key, F.struct("*").alias("old"))
-        is_newer = "old IS NULL OR (old.fetched_at, old.seq) < (new.fetched_at, new.seq)"
-        updates = materialize(offered.join(stored, key, "left").where(is_newer), "updates")
-        added, removed = updates.select("new.*"), updates.dropna(subset="old").select("old.*")
-        change.merge("contributions", added, withdrawn=removed.select(key))
-
-        totals = corrected_tallies(self.stored("totals"), _REFEREE_SEASON, added, removed).dropna()
-        totals = materialize(totals, "totals")
-        change.merge("totals", totals.where("partidos_dirigidos > 0"), withdrawn=totals.select(*_REFEREE_SEASON))
+        stored = self.stored("contributions").toDF(key, "old_recency", "old_share")
+        offered = first_per(batch, [key], [F.desc("recency")]).join(stored, key, "left")
+        updates = materialize(offered.where("old_recency IS NULL OR old_recency < recency"), "updates")
+        superseded = updates.where(F.col("old_recency").isNotNull())
+        change.merge("contributions", updates.select(*batch.columns), withdrawn=superseded.select(key))
+
+        differences = net_counts(_REFEREE_SEASON, updates.select("share.*"), superseded.select("old_share.*")).dropna()
+        totals = corrected_tallies(self.stored("totals"), _REFEREE_SEASON, differences)
+        change.merge("totals", totals.where("partidos_dirigidos > 0"), withdrawn=differences.select(*_REFEREE_SEASON))
