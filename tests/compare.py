@@ -1,4 +1,4 @@
-"""Comparing query results with the same results stated in DuckDB SQL."""
+"""Reading results in tests, and comparing them with the same results stated in DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -9,11 +9,22 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from whistlebook.queries.crosscheck import crosscheck_sql
 from whistlebook.sources.schemas import INPUT_SCHEMAS
 
 
+def in_order(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a small result as tuples of the given columns, or of all. Timestamps carry their zone."""
+    return [tuple(row.values()) for row in result.select(*columns or "*").toArrow().to_pylist()]
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Like `in_order`, but sorted, with nulls first."""
+    return sorted(in_order(result, *columns), key=lambda row: [(value is not None, value) for value in row])
+
+
 def stated_result(name: str, data_dir: str) -> pa.Table:
     """The result `name` as DuckDB computes it from the input tables in `data_dir`."""
     with duckdb.connect() as connection:

@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from whistlebook.functions.json_text import STANDARD_JSON
+from whistlebook.functions.json_text import SEAL, STANDARD_JSON
 from whistlebook.functions.sql import literal, run_sql
 
 # The step of a path that leads into the elements of an array.
@@ -140,21 +140,22 @@ def fields_query(relation: str, document: str, root: str, fields: Mapping[str, F
 
 
 def _parsed(document: str, schema: str) -> str:
-    """An array whose only element is `document` as a value of `schema`, or null unless it is valid JSON.
+    """An array whose only element is `document` as a value of `schema`; null unless the document is valid JSON.
 
-    `from_json` is the quick way, but it ignores text after the document, which a seal shows as in `is_json`, and it
-    drops a whole array for one element of the wrong type. Only the documents that it finds damaged take the slower
-    way through a variant, which nulls nothing but the offending value.
+    `from_json` is the quick way, but it ignores text after the document, which the `SEAL` shows, and it drops a
+    whole array for one element of the wrong type. Only the documents that it finds damaged take the careful way
+    through a variant, which nulls nothing but the offending value.
     """
-    seal = f"string(xxhash64({document}))"
-    envelope = f"""concat('{{"body":[', {document}, '],"seal":', {seal}, '}}')"""
-    quick = _from_json(envelope, f"body array<{schema}>, seal string, damaged string")
-    untyped = _from_json(f"concat('[', {document}, ',', {seal}, ']')", "array<string>")
-    return f"""transform(array({quick}), quick -> CASE
-        WHEN quick.seal = {seal} AND size(quick.body) = 1 AND quick.damaged IS NULL THEN quick.body[0]
-        WHEN slice({untyped}, 2, 2) = array({seal})
-        THEN coalesce(try_variant_get(try_parse_json({document}), '$', '{schema}'), get(quick.body, 0))
-    END)"""
+    envelope = _from_json(
+        f"""concat('{{"body":[', {document}, '],"seal":{SEAL}}}')""",
+        f"body array<{schema}>, seal string, damaged string",
+    )
+    is_intact = f"parsed.seal = '{SEAL}' AND size(parsed.body) = 1 AND parsed.damaged IS NULL"
+    quick = f"get(filter(array({envelope}), parsed -> {is_intact}), 0).body"
+
+    untyped = _from_json(f"concat('[', {document}, ',{SEAL}]')", "array<string>")
+    careful = f"coalesce(try_variant_get(try_parse_json({document}), '$', '{schema}'), {_from_json(document, schema)})"
+    return f"coalesce({quick}, IF(slice({untyped}, 2, 2) = array('{SEAL}'), array({careful}), NULL))"
 
 
 def _from_json(text: str, schema: str) -> str:

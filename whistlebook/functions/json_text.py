@@ -10,6 +10,10 @@ from whistlebook.functions.values import label_of
 # Options that turn off the extensions to JSON which Spark accepts by default.
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's parsers stop after the first value and ignore what follows. So a text is parsed inside a container that
+# ends with this arbitrary number: only a single whole value leaves it in its place.
+SEAL = "730948551286394107"
+
 _TYPE_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 _WHITE_SPACE = " \t\r\n"
 _STRING_TOKEN = r'"((?:[^"\\]+|\\.)*+)"'
@@ -18,17 +22,14 @@ _STRING_TOKEN = r'"((?:[^"\\]+|\\.)*+)"'
 def is_json(text: Column) -> Column:
     """Whether `text` is exactly one standard JSON value, of any type.
 
-    Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the first element
-    of an array whose second element is the text's own hash: only a single whole value leaves that seal in place.
     An object is read as a struct, which checks its members without copying them.
     """
-    seal = F.xxhash64(text).cast("string")
-    as_objects = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
-    as_anything = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    as_objects = F.concat(F.lit("["), text, F.lit(f',{{"_seal":{SEAL}}}]'))
+    as_anything = F.concat(F.lit("["), text, F.lit(f",{SEAL}]"))
     elements = F.when(
         text.startswith("{"), F.from_json(as_objects, "array<struct<_seal: string>>", STANDARD_JSON)["_seal"]
     ).otherwise(F.from_json(as_anything, "array<string>", STANDARD_JSON))
-    return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
+    return F.slice(elements, 2, 2).eqNullSafe(F.lit([SEAL]))
 
 
 def json_type(text: Column) -> Column:

@@ -11,10 +11,14 @@ _SECONDS_PER_HOUR = 3_600
 _SECONDS_PER_DAY = 86_400
 
 
-def surrogate_key(natural_key: Column | str) -> Column:
+def surrogate_key(column: str) -> Column:
     """The warehouse id of a natural key: the MD5 of its text. Ids are thus computed in place, never looked up."""
-    key = F.col(natural_key) if isinstance(natural_key, str) else natural_key
-    return F.md5(key.cast("string"))
+    return F.md5(as_text(column))
+
+
+def as_text(column: str) -> Column:
+    """A column's values as text, numbers in decimal."""
+    return F.expr(f"CAST(`{column}` AS string)")
 
 
 def label_of(code: Column | str, labels: Mapping[str, str] | Mapping[int, str]) -> Column:

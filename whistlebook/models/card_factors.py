@@ -79,7 +79,7 @@ def _sweep(pairs: DataFrame, teams: DataFrame, remembered: int) -> tuple[DataFra
         "factors",
         # A sweep removes at least the share `anchoring` of a factor's error, so a small step bounds what is left.
         error=F.max(F.abs(step) / F.col("anchoring")),
-        **{f"product_{a}_{b}": F.sum(F.get("steps", a) * F.get("steps", b)) for a, b in cells},
+        **{f"product_{a}_{b}": F.expr(f"sum(steps[{a}] * steps[{b}])") for a, b in cells},
     )
     products = np.zeros((remembered, remembered))
     for a, b in cells:

@@ -16,6 +16,7 @@ from typing import ClassVar, TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from whistlebook.functions.values import as_text
 from whistlebook.sources.constants import constant_table
 
 Relations = Mapping[str, DataFrame]
@@ -71,7 +72,7 @@ def check_not_null(relations: Relations, rules: Iterable[NotNull]) -> DataFrame:
     """The number of null values for each rule and owner that has any."""
 
     def owner_of_null(rule: NotNull) -> Column:
-        return F.when(F.isnull(rule.column), F.array(_as_text(rule.owner)))
+        return F.when(F.isnull(rule.column), F.array(as_text(rule.owner)))
 
     nulls = _counted(_evidence(relations, rules, owner_of_null))
     return nulls.select(*_RULE_KEY, F.get("value", 0).alias("owner_id"), "n_rows")
@@ -81,7 +82,7 @@ def check_unique(relations: Relations, rules: Iterable[Unique]) -> DataFrame:
     """The keys that occur more than once, with the number of rows that hold each."""
 
     def key(rule: Unique) -> Column:
-        parts = F.array(*map(_as_text, rule.column.split(",")))
+        parts = F.array(*map(as_text, rule.column.split(",")))
         return parts if "," in rule.column else F.when(F.isnotnull(rule.column), parts)
 
     repeated = _counted(_evidence(relations, rules, key)).where(F.col("n_rows") > 1)
@@ -93,8 +94,8 @@ def check_relationships(relations: Relations, rules: Sequence[Relationship]) ->
 
     Children are counted per value before the join, so a value that most rows share is no burden.
     """
-    children = _counted(_evidence(relations, rules, lambda rule: _as_text(rule.column)))
-    parents = _evidence(relations, rules, lambda rule: _as_text(rule.parent_column), source=attrgetter("parent"))
+    children = _counted(_evidence(relations, rules, lambda rule: as_text(rule.column)))
+    parents = _evidence(relations, rules, lambda rule: as_text(rule.parent_column), source=attrgetter("parent"))
     return children.join(parents.distinct(), [*_RULE_KEY, "value"], "anti").withColumnRenamed("value", "orphan_value")
 
 
@@ -102,7 +103,7 @@ def check_accepted_values(relations: Relations, rules: Iterable[AcceptedValues])
     """The values outside their list, with the number of rows that hold each."""
 
     def stray(rule: AcceptedValues) -> Column:
-        return F.when(~F.col(rule.column).isin(*rule.values), _as_text(rule.column))
+        return F.when(~F.col(rule.column).isin(*rule.values), as_text(rule.column))
 
     return _counted(_evidence(relations, rules, stray)).withColumnRenamed("value", "bad_value")
 
@@ -166,7 +167,3 @@ def _grouped(rules: Iterable[R], key: Callable[[R], Hashable]) -> dict[Hashable,
     for rule in rules:
         groups[key(rule)].append(rule)
     return groups
-
-
-def _as_text(column: str) -> Column:
-    return F.col(column).cast("string")

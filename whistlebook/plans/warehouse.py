@@ -13,6 +13,7 @@ from whistlebook.functions.sql import with_inputs
 from whistlebook.operators.quality.data_tests import Relations, find_violations, summarize_violations
 from whistlebook.operators.quality.rules import WAREHOUSE_RULES
 from whistlebook.operators.warehouse.marts import gold_queries
+from whistlebook.operators.warehouse.reports import profile_pages, referee_profile
 from whistlebook.operators.warehouse.sheets import sheets_and_teams
 from whistlebook.operators.warehouse.silver import MATCH_TABLES, SHARED_TABLES, silver_sections, silver_tables
 from whistlebook.operators.warehouse.staging import STAGING_QUERIES, is_staged, scan_raw
@@ -79,6 +80,8 @@ class Warehouse:
 
     def attach(self, inputs: Inputs | None = None) -> None:
         """Make the latest build known to a catalog that has not seen it, computing nothing."""
+        if not self.silver.version():
+            raise FileNotFoundError(f"No warehouse has been published in {self.folder}")
         self._register_raw(inputs)
         self._register_layers()
 
@@ -90,6 +93,14 @@ class Warehouse:
         """A gold relation over the matches of a range of rounds, both ends included, or by default over all."""
         return self.spark.sql(gold_queries(f"{self.prefix}silver", rounds)[name])
 
+    def profile(self, name: str, season: str | None = None, rounds: tuple[int, int] | None = None) -> DataFrame:
+        """The profile pages of the referee with exactly this name, in reading order. An unknown name gives no rows."""
+        is_theirs = F.col("arbitro_id") == F.md5(F.lit(name))
+        by_team = self.gold("v_ficha_arbitro_equipo", rounds).where(is_theirs)
+        by_review = self.gold("v_ficha_arbitro_var", rounds).where(is_theirs)
+        summary = referee_profile(self.gold("v_ranking_arbitro", rounds).where(is_theirs), name, season)
+        return profile_pages(summary, by_team, by_review, self.relation("equipo"))
+
     def inventory(self) -> DataFrame:
         """The layer, name and number of rows of every relation that is built from the raw table."""
         counts = (
@@ -104,6 +115,12 @@ class Warehouse:
         relations = {name: self.relation(name) for name in LAYERS["bronze"] + LAYERS["silver"]}
         return run_data_tests(relations, self.findings)
 
+    def compact(self) -> list[str]:
+        """Rewrite the raw table in one piece, and return the folders that are no longer used. Nothing is removed."""
+        self.raw.tables.compact()
+        self._register_raw(None)
+        return [path for tables in (self.raw.tables, self.silver, self.findings.tables) for path in tables.unused_paths()]
+
     def _qualified(self, name: str) -> str:
         return f"{self.prefix}{_LAYER_OF[name]}.{name}"
 
