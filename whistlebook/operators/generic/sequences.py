@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from whistlebook.operators.generic.skew import lookup_join
 from whistlebook.sources.scratch import materialize
 
-_ROWS_PER_BLOCK = 2_000
+_ROWS_PER_BLOCK = 250
 
 
 def running_totals(
