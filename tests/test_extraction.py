@@ -35,7 +35,7 @@ PAGES = {
         main(1) + main(2, 'id="__NEXT_DATA__" type="application/json"') + main(3),
         ("1", ["2"]),
     ),
-    "no stand-in for an invalid main": (main("{") + main(2, 'type="application/json" id="__NEXT_DATA__"'), (None, ["2"])),
+    "no stand-in for a bad main": (main("{") + main(2, 'type="application/json" id="__NEXT_DATA__"'), (None, ["2"])),
     "empty main": (main("") + other(2), (None, ["2"])),
     "upper case": ("<SCRIPT TYPE=text/plain ID = '__NEXT_DATA__' >1</SCRIPT >", ("1", [])),
     "unquoted": ("<script\nid=__NEXT_DATA__>1</script><script type=application/json>2</script>", ("1", ["2"])),
@@ -122,8 +122,9 @@ def test_agrees_with_an_html_parser_on_random_pages(spark):
 @pytest.fixture
 def responses(make_inputs):
     served = {"http_status": 200, "error": "ignored"}
+    three_blobs = main('{"b": 1, "\\u00e1": 2, "b": 3}') + other("[]") + other("{}")
     rows = [
-        *[response(1, "both", 0, html=main('{"b": 1, "\\u00e1": 2, "b": 3}') + other("[]") + other("{}"), **served)] * 2,
+        *[response(1, "both", 0, html=three_blobs, **served)] * 2,
         response(2, "", 0, url="https://a.example/x y/", html=main("{") + other(" null"), **served),
         response(3, "bare", 0, html="", **served),
         response(4, "missing", 0, http_status=404, html=main('"gone"')),

@@ -95,11 +95,11 @@ def test_fouls_go_to_the_side_whose_canonical_name_they_mention(spark, make_inpu
 
 
 def test_added_time_is_the_longest_readable_announcement(spark, make_inputs):
-    announcements = {
+    matches = {
         "longest": ["3 minutos", "en el 45, 4\t minutos o 9 minutos"],
         "unreadable": ["4\u00a0minutos", "4 MINUTOS", "4minutos", "99999999999 minutos", None],
         "silent": [],
     }
-    rows = [raw_row(key, document(comments=[comment(31, text) for text in texts])) for key, texts in announcements.items()]
+    rows = [raw_row(key, document(comments=[comment(31, text) for text in texts])) for key, texts in matches.items()]
     added = relations.fact_added_time(spark, make_inputs(raw_partido=rows).folder)
     assert set(rows_of(added)) == {(id_of("longest"), 4, None), (id_of("unreadable"), None, None)}

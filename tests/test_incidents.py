@@ -65,7 +65,8 @@ def test_recipients_and_records_use_the_own_side_s_lists(make_payloads):
         (None, "desconocido"),
         ("local", "desconocido"),
     ]
-    assert rows_of(incidents.player_season_records(payloads), "jugador_nombre", "n_listed", "n_starts", "amarillas") == [
+    records = incidents.player_season_records(payloads)
+    assert rows_of(records, "jugador_nombre", "n_listed", "n_starts", "amarillas") == [
         ("", 1, 1, 0),
         ("Ana Gil", 1, 1, 2),
         ("Bea", 1, 0, 1),

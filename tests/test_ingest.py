@@ -87,8 +87,9 @@ def test_a_manifest_with_an_invalid_entry_is_rejected_whole(raw, make_inputs, fi
 
     lists = [("good", entry("x", "a")), ("good", entry("x", "b")), ("good", entry("y", "a"))]
     lists += [("bad", entry("z", "a")), ("bad", "{}")]
+    entries = [{"entry_id": n, "manifest": name, "entry_json": text} for n, (name, text) in enumerate(lists)]
     inputs = make_inputs(
-        manifest_entries=[{"entry_id": n, "manifest": name, "entry_json": text} for n, (name, text) in enumerate(lists)],
+        manifest_entries=entries,
         match_responses=[response(1, "a", 1, document()), response(2, "b", 2, document())],
     )
     ingest(inputs, raw, findings)

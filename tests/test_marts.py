@@ -111,15 +111,17 @@ def test_medians_equal_those_of_exact_fractions(spark):
 
 def test_leaderboards_and_directory_come_in_order(make_payloads):
     yellows = [("Ávila", 2), ("Zapata", 2), ("de Mora", 1), ("de Mora", 2), ("Bravo", 0)]
-    rows = [raw_row(f"m{n}", document(referee=name, events=[event(10, 1)] * cards)) for n, (name, cards) in enumerate(yellows)]
+    rows = [raw_row(f"{name} {n}", document(referee=name, events=[event(10, 1)] * n)) for name, n in yellows]
     ranking = marts.referee_ranking(build_ledger(make_payloads(*rows, raw_row("old", document(season="2024")))))
 
     def names(report):
         return [name for (name,) in in_order(report, "nombre_canonico")]
 
     by_rate = reports.leaderboard_page(ranking, "amarillas", "rate", "2025-26")
-    assert in_order(by_rate, "posicion", "nombre_canonico") == [(1, "Zapata"), (2, "Ávila"), (3, "de Mora"), (4, "Bravo")]
-    assert names(reports.leaderboard_page(ranking, "amarillas", "total")) == ["Ref A", "de Mora", "Zapata", "Ávila", "Bravo"]
+    by_total = reports.leaderboard_page(ranking, "amarillas", "total")
+    places = in_order(by_rate, "posicion", "nombre_canonico")
+    assert places == [(1, "Zapata"), (2, "Ávila"), (3, "de Mora"), (4, "Bravo")]
+    assert names(by_total) == ["Ref A", "de Mora", "Zapata", "Ávila", "Bravo"]
     assert names(reports.referee_directory(ranking)) == ["Bravo", "Ref A", "Zapata", "de Mora", "Ávila"]
 
 

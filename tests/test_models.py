@@ -136,7 +136,8 @@ def test_cardinalities_are_close_to_the_exact_counts(spark, make_inputs):
         match = document(number, 1, f"R{number % 70}", season=[None, "2024", "2025"][number % 3], events=events)
         rows.append(raw_row(f"m{number}", match))
     folder = make_inputs(raw_partido=rows).folder
-    exact = {(row["scope"], row["entity"]): row for row in stated_result("exact_season_cardinalities", folder).to_pylist()}
+    counted = stated_result("exact_season_cardinalities", folder).to_pylist()
+    exact = {(row["scope"], row["entity"]): row for row in counted}
     estimates = rows_of(feed.approx_season_cardinalities(spark, folder))
     assert len(estimates) == len(exact) == 16
     for scope, entity, mentions, estimate in estimates:

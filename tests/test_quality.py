@@ -96,13 +96,14 @@ def test_matches_are_compared_with_their_original_report(spark, make_inputs):
         return {"report_id": number, "published_at": at(number)} | fixture | columns
 
     original = report(1, referee="NUÑEZ  GIL,José", cards=[{"lado": "local"}, None, {"lado": "Local"}])
+    amended, undated, return_leg = report(2), report(3, match_date=None), report(4, home_code=20, away_code=10)
     aliases = [(10, "7", 0), (10, "1", 1), (10, None, 2), (20, "10", 1), (20, "2", 1)]
     folder = make_inputs(
         raw_partido=[
             raw_row("a", document(referee="Jose Núñez Gil", events=[event(10, 1), event(12, 2)])),
             raw_row("undated", document(date=None)),
         ],
-        match_reports=[original, original, report(2), report(3, match_date=None), report(4, home_code=20, away_code=10)],
+        match_reports=[original, original, amended, undated, return_leg],
         team_aliases=[{"federation_code": c, "feed_team_id": team, "captured_at": at(h)} for c, team, h in aliases],
     ).folder
     assert rows_of(checks.link_match_reports(spark, folder), "report_id", "partido_id", "link_status") == [

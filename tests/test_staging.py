@@ -79,7 +79,8 @@ def test_every_element_of_a_feed_keeps_its_place(make_payloads):
         raw_row("b", {"events": card, "data": {"comments": "none"}}),
         raw_row("c", {"events": None, "data": None}),
     )
-    assert rows_of(staging.stage_events(payloads), "event_pos", "kind_id", "equipo_feed_id", "jugador_nombre", "minuto") == [
+    columns = ("event_pos", "kind_id", "equipo_feed_id", "jugador_nombre", "minuto")
+    assert rows_of(staging.stage_events(payloads), *columns) == [
         (0, 10, 1, "Íñigo", 12),
         (1, 10, 1, "Íñigo", 12),
         (2, None, None, None, None),

@@ -12,6 +12,7 @@ from whistlebook.sources import tables as stored_tables
 from whistlebook.sources.constants import constant_table
 from whistlebook.sources.scratch import materialize, scratch_path, scratch_scope
 from whistlebook.sources.tables import Tables
+from whistlebook.sources.versions import ConcurrentWriteError
 
 
 @pytest.fixture
@@ -58,7 +59,15 @@ def test_a_much_changed_table_is_rewritten_and_nothing_is_removed(tables, pairs,
     assert rows_of(current) == [("own 0", 0), ("own 1", 1), ("own 2", 2), ("same", 2)]
     assert len({Path(file).parent for file in current.inputFiles()}) == 1
     assert tables.position() == 2
-    assert [Path(path).is_dir() for path in tables.unused_paths()] == [True] * 5
+    unused = [Path(path) for path in tables.unused_paths()]
+    assert (sum(path.is_dir() for path in unused), sum(path.is_file() for path in unused)) == (5, 6)
+
+
+def test_a_writer_that_was_overtaken_cannot_undo_the_other_s_change(tables, pairs):
+    with pytest.raises(ConcurrentWriteError), tables.change() as slow:
+        tables.replace("t", pairs(("quick", 1)))
+        slow.append("t", pairs(("slow", 1)))
+    assert rows_of(tables.read("t")) == [("quick", 1)]
 
 
 def test_scratch_space_is_shared_and_a_scope_frees_only_its_own(spark, pairs):

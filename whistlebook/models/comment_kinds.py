@@ -90,6 +90,7 @@ def _predict(model: DataFrame, wordings: DataFrame) -> DataFrame:
     hashed = wordings.withColumn("wording_id", F.md5("wording"))
     # Rounding keeps the order in which the evidence is summed from deciding a tie.
     score = F.round(F.max(F.col("prior") - F.col("n_terms") * F.col("cost")) + F.sum("evidence"), 6)
-    scores = lookup_join(_with_terms(hashed), model, ["term"]).groupBy("wording_id", "kind_id").agg(score.alias("score"))
+    evidence = lookup_join(_with_terms(hashed), model, ["term"])
+    scores = evidence.groupBy("wording_id", "kind_id").agg(score.alias("score"))
     best = first_per(scores, ["wording_id"], [F.desc("score"), "kind_id"])
     return hashed.join(best, "wording_id").select("wording", F.col("kind_id").alias("predicted_kind"))

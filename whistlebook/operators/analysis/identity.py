@@ -49,8 +49,11 @@ def group_spellings(names: DataFrame) -> DataFrame:
     """
     folded = materialize(names.withColumn("node", folded_name("nombre_canonico")), "names")
     kept, gap = F.col("kept"), F.col("gap")
+    # Each name grows into dozens of links, so the number of tasks must not follow the small size of the names.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     memberships = (
         folded.select("node")
+        .repartition(tasks, "node")
         .distinct()
         .withColumn("kept", F.explode(F.sequence(F.lit(0), F.length("node"))))
         .withColumn("gap", F.explode(F.lit([0, 1])))

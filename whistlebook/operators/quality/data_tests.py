@@ -1,19 +1,21 @@
-"""Data tests: four kinds of rule, and the violations of each.
+"""Data tests: four kinds of rule, and the violations of any number of them in a single aggregation.
 
-Every check takes relations by name and any number of rules. A relation is scanned once per check, however many of
-its columns are tested, and all rules of a check share one shuffle.
+Each rule says what to note about a row, such as the owner of a null or the value of a key. Every relation is scanned
+once for all its rules, and the notes are counted per rule and value. A foreign key needs no join: the parent notes
+its values too, and so excuses the children that have them. Counts are partial before the shuffle, so a value that
+most rows share is no burden.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import attrgetter
-from typing import ClassVar, TypeVar
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whistlebook.functions.values import as_text
@@ -21,31 +23,55 @@ from whistlebook.sources.constants import constant_table
 
 Relations = Mapping[str, DataFrame]
 
-_RULE_KEY = ["relation_name", "column_name"]
+_RULE_KEY = ["test_name", "relation_name", "column_name"]
 
 
 @dataclass(frozen=True)
-class Rule:
-    """A statement about one column of a relation."""
+class Rule(ABC):
+    """A statement about one column of a relation.
+
+    A kind of rule has a `test_name`, allows a noted value on `allowed_rows` rows, and fails either once per offending
+    row or, if not `counts_rows`, once per offending value.
+    """
 
     test_name: ClassVar[str]
+    allowed_rows: ClassVar[int] = 0
+    counts_rows: ClassVar[bool] = False
+
     relation: str
     column: str
 
+    @abstractmethod
+    def note(self) -> Column:
+        """What to count a row of the relation under, as an array of texts; null to pass over the row."""
+
+    def excuses(self) -> dict[str, Column]:
+        """The notes that do not offend after all, by the relation that they are found in."""
+        return {}
+
 
 @dataclass(frozen=True)
 class NotNull(Rule):
     """The column is never null. `owner` is the column that tells which match or entity to look at."""
 
     test_name = "not_null"
+    counts_rows = True
+
     owner: str
 
+    def note(self) -> Column:
+        return F.when(F.isnull(self.column), F.array(as_text(self.owner)))
+
 
 @dataclass(frozen=True)
 class Unique(Rule):
     """No value occurs twice, nulls aside. In a composite key, written `a,b`, null is a value like any other."""
 
     test_name = "unique"
+    allowed_rows = 1
+
+    def note(self) -> Column:
+        return F.array(*map(as_text, self.column.split(","))) if "," in self.column else _value_of(self.column)
 
 
 @dataclass(frozen=True)
@@ -53,117 +79,96 @@ class Relationship(Rule):
     """Every non-null value occurs in the parent's column."""
 
     test_name = "relationships"
+    counts_rows = True
+
     parent: str
     parent_column: str
 
+    def note(self) -> Column:
+        return _value_of(self.column)
+
+    def excuses(self) -> dict[str, Column]:
+        return {self.parent: _value_of(self.parent_column)}
+
 
 @dataclass(frozen=True)
 class AcceptedValues(Rule):
     """Every non-null value is one of `values`."""
 
     test_name = "accepted_values"
-    values: tuple[str | int, ...]
-
-
-R = TypeVar("R", bound=Rule)
-
-
-def check_not_null(relations: Relations, rules: Iterable[NotNull]) -> DataFrame:
-    """The number of null values for each rule and owner that has any."""
-
-    def owner_of_null(rule: NotNull) -> Column:
-        return F.when(F.isnull(rule.column), F.array(as_text(rule.owner)))
-
-    nulls = _counted(_evidence(relations, rules, owner_of_null))
-    return nulls.select(*_RULE_KEY, F.get("value", 0).alias("owner_id"), "n_rows")
-
 
-def check_unique(relations: Relations, rules: Iterable[Unique]) -> DataFrame:
-    """The keys that occur more than once, with the number of rows that hold each."""
+    values: tuple[str | int, ...]
 
-    def key(rule: Unique) -> Column:
-        parts = F.array(*map(as_text, rule.column.split(",")))
-        return parts if "," in rule.column else F.when(F.isnotnull(rule.column), parts)
+    def note(self) -> Column:
+        return F.when(~F.col(self.column).isin(*self.values), _value_of(self.column))
 
-    repeated = _counted(_evidence(relations, rules, key)).where(F.col("n_rows") > 1)
-    return repeated.select(*_RULE_KEY, F.array_join("value", ",", "").alias("key_value"), "n_rows")
 
+def find_violations(relations: Relations, rules: Sequence[Rule]) -> DataFrame:
+    """One row per rule and offending `value`, with the `n_rows` that hold it. For a null, the value is its owner."""
+    notes_by_relation = defaultdict(list)
+    for number, rule in enumerate(rules):
+        notes_by_relation[rule.relation].append((F.lit(number), F.lit(False), rule.note()))
+        for relation, excuse in rule.excuses().items():
+            notes_by_relation[relation].append((F.lit(number), F.lit(True), excuse))
+    scans = (
+        relations[relation].select(F.stack(F.lit(len(notes)), *(part for note in notes for part in note)))
+        for relation, notes in notes_by_relation.items()
+    )
+    notes = reduce(DataFrame.union, scans).toDF("rule_no", "is_excuse", "note").dropna(subset="note")
+    return (
+        notes.groupBy("rule_no", "note")
+        .agg(F.count("*").alias("n_rows"), F.bool_or("is_excuse").alias("is_excused"))
+        .join(F.broadcast(_rule_table(notes.sparkSession, rules)), "rule_no")
+        .where("n_rows > allowed_rows AND NOT is_excused")
+        .select(*_RULE_KEY, F.array_join("note", ",", "").alias("value"), "n_rows")
+    )
 
-def check_relationships(relations: Relations, rules: Sequence[Relationship]) -> DataFrame:
-    """The values that have no parent, with the number of rows that hold each.
 
-    Children are counted per value before the join, so a value that most rows share is no burden.
-    """
-    children = _counted(_evidence(relations, rules, lambda rule: as_text(rule.column)))
-    parents = _evidence(relations, rules, lambda rule: as_text(rule.parent_column), source=attrgetter("parent"))
-    return children.join(parents.distinct(), [*_RULE_KEY, "value"], "anti").withColumnRenamed("value", "orphan_value")
+def summarize_violations(violations: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One row per rule with its number of `failures` and whether it `passed`."""
+    found = violations.groupBy(*_RULE_KEY).agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_values"))
+    failures = F.zeroifnull(F.when(F.col("counts_rows"), F.col("n_rows")).otherwise(F.col("n_values")))
+    return (
+        _rule_table(violations.sparkSession, rules)
+        .join(found, _RULE_KEY, "left")
+        .select(*_RULE_KEY, failures.alias("failures"), (failures == 0).alias("passed"))
+    )
 
 
-def check_accepted_values(relations: Relations, rules: Iterable[AcceptedValues]) -> DataFrame:
-    """The values outside their list, with the number of rows that hold each."""
+def check_not_null(relations: Relations, rules: Sequence[Rule]) -> DataFrame:
+    """The number of null values for each `NotNull` among `rules` and each owner that has any."""
+    return _violations_of(NotNull, relations, rules, "owner_id")
 
-    def stray(rule: AcceptedValues) -> Column:
-        return F.when(~F.col(rule.column).isin(*rule.values), as_text(rule.column))
 
-    return _counted(_evidence(relations, rules, stray)).withColumnRenamed("value", "bad_value")
+def check_unique(relations: Relations, rules: Sequence[Rule]) -> DataFrame:
+    """The keys that break a `Unique` among `rules`, with the number of rows that hold each."""
+    return _violations_of(Unique, relations, rules, "key_value")
 
 
-_CHECKS = {
-    NotNull: check_not_null,
-    Unique: check_unique,
-    Relationship: check_relationships,
-    AcceptedValues: check_accepted_values,
-}
+def check_relationships(relations: Relations, rules: Sequence[Rule]) -> DataFrame:
+    """The values that break a `Relationship` among `rules`, with the number of rows that hold each."""
+    return _violations_of(Relationship, relations, rules, "orphan_value")
 
 
-def find_violations(relations: Relations, rules: Sequence[Rule]) -> DataFrame:
-    """The violations of rules of any kind. `value` is the owner of a null, and otherwise the offending value."""
-    found = (
-        _CHECKS[kind](relations, of_kind).select(F.lit(kind.test_name), "*")
-        for kind, of_kind in _grouped(rules, type).items()
-    )
-    return reduce(DataFrame.union, found).toDF("test_name", *_RULE_KEY, "value", "n_rows")
+def check_accepted_values(relations: Relations, rules: Sequence[Rule]) -> DataFrame:
+    """The values that break an `AcceptedValues` among `rules`, with the number of rows that hold each."""
+    return _violations_of(AcceptedValues, relations, rules, "bad_value")
 
 
-def summarize_violations(violations: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule, passed or not. `failures` counts rows for a not-null or relationship rule, else values."""
-    counts_rows = F.col("test_name").isin(NotNull.test_name, Relationship.test_name)
-    failures = violations.select("test_name", *_RULE_KEY, F.when(counts_rows, F.col("n_rows")).otherwise(1))
-    clean_slate = constant_table(
-        violations.sparkSession,
-        [(rule.test_name, rule.relation, rule.column, 0) for rule in rules],
-        "test_name string, relation_name string, column_name string, failures bigint",
-    )
-    return (
-        clean_slate.union(failures)
-        .groupBy("test_name", *_RULE_KEY)
-        .agg(F.sum("failures").alias("failures"))
-        .withColumn("passed", F.col("failures") == 0)
-    )
+def _violations_of(kind: type[Rule], relations: Relations, rules: Sequence[Rule], value_name: str) -> DataFrame:
+    violations = find_violations(relations, [rule for rule in rules if isinstance(rule, kind)])
+    return violations.drop("test_name").withColumnRenamed("value", value_name)
 
 
-def _evidence(
-    relations: Relations,
-    rules: Iterable[R],
-    value: Callable[[R], Column],
-    source: Callable[[R], str] = attrgetter("relation"),
-) -> DataFrame:
-    """For each rule, one row with the rule's name and `value` per row of its `source` where that value is not null."""
-    scans = (
-        relations[scanned]
-        .unpivot([], [value(rule).alias(rule.column) for rule in own_rules], "column_name", "value")
-        .withColumn("relation_name", F.lit(tested))
-        for (tested, scanned), own_rules in _grouped(rules, lambda rule: (rule.relation, source(rule))).items()
+def _rule_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
+    """One row per rule, however large the data."""
+    return constant_table(
+        spark,
+        [(no, r.test_name, r.relation, r.column, r.allowed_rows, r.counts_rows) for no, r in enumerate(rules)],
+        "rule_no int, test_name string, relation_name string, column_name string, "
+        "allowed_rows int, counts_rows boolean",
     )
-    return reduce(DataFrame.union, scans).where(F.col("value").isNotNull())
-
-
-def _counted(evidence: DataFrame) -> DataFrame:
-    return evidence.groupBy(*_RULE_KEY, "value").agg(F.count("*").alias("n_rows"))
 
 
-def _grouped(rules: Iterable[R], key: Callable[[R], Hashable]) -> dict[Hashable, list[R]]:
-    groups = defaultdict(list)
-    for rule in rules:
-        groups[key(rule)].append(rule)
-    return groups
+def _value_of(column: str) -> Column:
+    return F.when(F.isnotnull(column), F.array(as_text(column)))

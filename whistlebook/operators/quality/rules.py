@@ -59,7 +59,4 @@ INPUT_RULES: tuple[Rule, ...] = (
     AcceptedValues("stg_comentario", "kind_id", codes.KNOWN_COMMENT_KINDS),
 )
 
-
-def rules_of_kind(kind: type[Rule]) -> list[Rule]:
-    """All warehouse and input rules of one kind."""
-    return [rule for rule in WAREHOUSE_RULES + INPUT_RULES if isinstance(rule, kind)]
+ALL_RULES = WAREHOUSE_RULES + INPUT_RULES

@@ -15,7 +15,7 @@ from whistlebook.sources.scratch import materialize
 RANKING_KEY = ["arbitro_id", "temporada_id"]
 RANKING_LABELS = ["nombre_canonico", "temporada_etiqueta"]
 
-# A referee's totals. All of them add up, so stored totals can be corrected by differences.
+# A referee's totals. All of them add up, so the totals of single matches can be stored and summed later.
 _TOTALS = f"""
     count_if(hecho = '{MATCHES}') AS partidos_dirigidos,
     count_if(tipo = '{YELLOW}') AS total_amarillas,
@@ -151,9 +151,9 @@ def gold_queries(silver: str, rounds: tuple[int, int] | None = None) -> dict[str
     return {name: with_inputs(query, ledger=ledger) for name, query in queries.items()}
 
 
-def referee_totals(ledger: DataFrame) -> DataFrame:
-    """The totals of each main referee and season, with the referee's name and the season's label."""
-    query = f"SELECT {', '.join(RANKING_KEY + RANKING_LABELS)}, {_TOTALS} FROM ledger GROUP BY ALL"
+def referee_totals(ledger: DataFrame, *finer: str) -> DataFrame:
+    """The totals of each main referee and season, with name and label. `finer` names further columns to group by."""
+    query = f"SELECT {', '.join([*finer, *RANKING_KEY, *RANKING_LABELS])}, {_TOTALS} FROM ledger GROUP BY ALL"
     return run_sql(query, ledger=ledger.dropna(subset=RANKING_KEY))
 
 

@@ -33,8 +33,8 @@ def is_card(event: Column, *types: str) -> Column:
 
 def is_penalty(event: Column) -> Column:
     """Whether an event is a penalty, scored or not."""
-    tests = ((event.kind_collection == name) & event.kind_id.isin(*kinds) for name, kinds in codes.PENALTY_KINDS.items())
-    return reduce(or_, tests)
+    collection, kind = event.kind_collection, event.kind_id
+    return reduce(or_, ((collection == name) & kind.isin(*kinds) for name, kinds in codes.PENALTY_KINDS.items()))
 
 
 def is_review(event: Column) -> Column:

@@ -8,10 +8,13 @@ from whistlebook.operators.warehouse import dimensions, facts, sections
 from whistlebook.operators.warehouse.facts import TABLE_DETAILS
 from whistlebook.operators.warehouse.sections import Section
 
+# The team dimension, which the facts depend on and which therefore comes first.
+TEAMS = "equipo"
+
 # Tables whose rows are shared by many matches, by the function that derives them. Each has the key `<name>_id`.
 SHARED_TABLES = {
     "temporada": dimensions.dim_season,
-    "equipo": dimensions.dim_team,
+    TEAMS: dimensions.dim_team,
     "arbitro": dimensions.dim_referee,
     "jugador": dimensions.dim_player,
 }
@@ -41,5 +44,5 @@ def silver_sections() -> list[Section]:
 
 def silver_tables(sheets: DataFrame, teams: DataFrame) -> dict[str, DataFrame]:
     """All silver tables by name, from the sheets of all matches and their team dimension."""
-    shared = {name: teams if name == "equipo" else derive(sheets) for name, derive in SHARED_TABLES.items()}
+    shared = {name: teams if name == TEAMS else derive(sheets) for name, derive in SHARED_TABLES.items()}
     return shared | {name: derive(sheets, teams) for name, derive in MATCH_TABLES.items()}

@@ -10,25 +10,23 @@ from pyspark.sql import functions as F
 from whistlebook.codes import DEFAULT_SOURCE
 from whistlebook.functions.values import surrogate_key
 from whistlebook.operators.generic.skew import lookup_join
-from whistlebook.operators.generic.tallies import corrected_tallies, net_counts
+from whistlebook.operators.generic.tallies import net_counts
 from whistlebook.operators.warehouse import marts
 from whistlebook.operators.warehouse.ledger import ledger_of
 from whistlebook.operators.warehouse.sheets import match_sheets
-from whistlebook.operators.warehouse.silver import MATCH_TABLES, SHARED_TABLES, silver_sections
+from whistlebook.operators.warehouse.silver import MATCH_TABLES, SHARED_TABLES, TEAMS, silver_sections, silver_tables
 from whistlebook.operators.warehouse.staging import scan_raw
 from whistlebook.plans.raw_table import RawTable
 from whistlebook.session import run_together
 from whistlebook.sources.scratch import materialize, materialize_and_measure, scratch_scope
 from whistlebook.sources.tables import Change, Tables
 
-_TOTALS_KEY = [*marts.RANKING_KEY, *marts.RANKING_LABELS]
-
 
 class IncrementalWarehouse:
     """The ten silver tables and the `ranking`, stored in `folder` and following a raw table.
 
-    Two more tables make that cheap. `sheets` keeps every match's sheet, so no payload is parsed twice, and `totals`
-    keeps each referee's sums, which are corrected by differences.
+    Two more tables make that cheap. `sheets` keeps every match's sheet, so no payload is parsed twice, and
+    `match_totals` keeps what each match adds to its referee's totals, so unaffected facts are never read.
 
     A refresh commits all tables together, with the version of the raw table that they reflect. One that is stopped
     leaves them as they were, and the next one picks up the same changes.
@@ -59,57 +57,65 @@ class IncrementalWarehouse:
     def _build(self, change: Change) -> None:
         change.replace("sheets", self._sheets(self.raw.read()))
         sheets = change.read("sheets")
-        shared = (partial(change.replace, name, derive(sheets)) for name, derive in SHARED_TABLES.items())
-        run_together(self.spark, shared)
-        teams = change.read("equipo")
+        change.replace(TEAMS, SHARED_TABLES[TEAMS](sheets))
+        teams = change.read(TEAMS)
 
         def rank() -> None:
-            change.replace("totals", _totals(sheets, teams))
-            change.replace("ranking", marts.rank_totals(change.read("totals")))
+            change.replace("match_totals", _match_totals(sheets, teams))
+            change.replace("ranking", _ranking(change.read("match_totals")))
 
-        facts = (partial(change.replace, name, derive(sheets, teams)) for name, derive in MATCH_TABLES.items())
-        run_together(self.spark, [rank, *facts])
+        others = {name: rows for name, rows in silver_tables(sheets, teams).items() if name != TEAMS}
+        run_together(self.spark, [rank, *(partial(change.replace, name, rows) for name, rows in others.items())])
 
     def _update(self, change: Change, rewritten: DataFrame) -> None:
-        """Replace the rewritten matches, then the dimension rows they mention, then the facts that either affects."""
+        """Replace the rewritten matches' sheets, then their teams, then all that follows from either."""
         ids = rewritten.select(surrogate_key("partido_natural_key").alias("partido_id"))
         changed, size = materialize_and_measure(ids, "changed", n=F.count("*"))
         if not size["n"]:
             return
         change.merge("sheets", self._sheets(rewritten), withdrawn=changed)
-        before, after = self.tables.read("sheets"), change.read("sheets")
+        sheets = change.read("sheets")
+        both_forms = _sheets_of(changed, self.tables.read("sheets").union(sheets))
 
-        both_forms = _sheets_of(changed, before.union(after))
-        run_together(self.spark, (partial(_update_shared, change, name, both_forms, after) for name in SHARED_TABLES))
-        teams_before, teams_after = self.tables.read("equipo"), change.read("equipo")
+        def update_dimension(name: str) -> None:
+            derive, key = SHARED_TABLES[name], f"{name}_id"
+            mentioned = derive(both_forms).select(key)
+            change.merge(name, derive(sheets).join(mentioned, key, "semi"), withdrawn=mentioned)
 
-        shifted = _matches_involving(after, _altered_teams(teams_before, teams_after))
+        update_dimension(TEAMS)
+        teams = materialize(change.read(TEAMS), "teams")
+        shifted = _matches_involving(sheets, _altered_teams(self.tables.read(TEAMS), teams))
         affected = materialize(changed.union(shifted).distinct(), "affected")
-        old, new = run_together(self.spark, [partial(_sheets_of, affected, sheets) for sheets in (before, after)])
+        reworked = _sheets_of(affected, sheets)
 
-        def rank() -> None:
-            _update_ranking(change, net_counts(_TOTALS_KEY, _totals(new, teams_after), _totals(old, teams_before)))
+        def update_facts(name: str) -> None:
+            change.merge(name, MATCH_TABLES[name](reworked, teams), withdrawn=affected)
 
-        facts = (partial(change.merge, name, derive(new, teams_after), affected) for name, derive in MATCH_TABLES.items())
-        run_together(self.spark, [rank, *facts])
+        def update_ranking() -> None:
+            change.merge("match_totals", _match_totals(reworked, teams), withdrawn=affected)
+            # A season's medians are on each of its rows, so a season that is touched is ranked anew as a whole.
+            seasons = both_forms.union(reworked).select("temporada_id").distinct()
+            of_seasons = lookup_join(change.read("match_totals"), seasons, ["temporada_id"], "semi")
+            change.merge("ranking", _ranking(of_seasons), withdrawn=seasons)
+
+        dimensions = (partial(update_dimension, name) for name in SHARED_TABLES if name != TEAMS)
+        run_together(self.spark, [update_ranking, *dimensions, *(partial(update_facts, name) for name in MATCH_TABLES)])
 
     def _sheets(self, raw: DataFrame) -> DataFrame:
         return match_sheets(scan_raw(raw, self.source), *silver_sections())
 
 
-def _totals(sheets: DataFrame, teams: DataFrame) -> DataFrame:
-    return marts.referee_totals(ledger_of(sheets, teams))
+def _match_totals(sheets: DataFrame, teams: DataFrame) -> DataFrame:
+    return marts.referee_totals(ledger_of(sheets, teams), "partido_id")
 
 
-def _sheets_of(matches: DataFrame, sheets: DataFrame) -> DataFrame:
-    return materialize(sheets.join(matches, "partido_id", "semi"), "sheets")
+def _ranking(match_totals: DataFrame) -> DataFrame:
+    totals = net_counts([*marts.RANKING_KEY, *marts.RANKING_LABELS], match_totals.drop("partido_id"))
+    return marts.rank_totals(materialize(totals, "totals"))
 
 
-def _update_shared(change: Change, name: str, changed_sheets: DataFrame, all_sheets: DataFrame) -> None:
-    """Derive anew the rows of a dimension that the changed matches mention, in their old form or their new one."""
-    derive, key = SHARED_TABLES[name], f"{name}_id"
-    mentioned = derive(changed_sheets).select(key)
-    change.merge(name, derive(all_sheets).join(mentioned, key, "semi"), withdrawn=mentioned)
+def _sheets_of(matches: DataFrame, sheets: DataFrame) -> DataFrame:
+    return materialize(sheets.join(matches, "partido_id", "semi"), "sheets")
 
 
 def _altered_teams(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -123,12 +129,3 @@ def _matches_involving(sheets: DataFrame, teams: DataFrame) -> DataFrame:
     involved = F.array_distinct(F.concat(sides, "cards.equipo_feed_id", "penalties.equipo_feed_id"))
     mentions = sheets.select("partido_id", F.explode(involved).alias("equipo_feed_id"))
     return lookup_join(mentions, teams, ["equipo_feed_id"], "semi").select("partido_id")
-
-
-def _update_ranking(change: Change, differences: DataFrame) -> None:
-    """Correct the totals. A season's medians are on each of its rows, so its whole ranking is written anew."""
-    totals = materialize(corrected_tallies(change.read("totals"), _TOTALS_KEY, differences), "totals")
-    change.merge("totals", totals.where(F.col("partidos_dirigidos") > 0), withdrawn=totals.select(*marts.RANKING_KEY))
-    seasons = totals.select("temporada_id").distinct()
-    of_seasons = lookup_join(change.read("totals"), seasons, ["temporada_id"], "semi")
-    change.merge("ranking", marts.rank_totals(of_seasons), withdrawn=seasons)

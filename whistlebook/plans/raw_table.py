@@ -62,8 +62,6 @@ class RawTable:
 
     def register(self, catalog_name: str) -> None:
         """Define a catalog view of the table as it is now."""
-        if _NAME not in self.tables:
-            self.load(self.read())
         self.tables.register_view(_NAME, catalog_name)
 
 

@@ -119,7 +119,7 @@ class Warehouse:
         """Rewrite the raw table in one piece, and return the folders that are no longer used. Nothing is removed."""
         self.raw.tables.compact()
         self._register_raw(None)
-        return [path for tables in (self.raw.tables, self.silver, self.findings.tables) for path in tables.unused_paths()]
+        return self.raw.tables.unused_paths() + self.silver.unused_paths() + self.findings.tables.unused_paths()
 
     def _qualified(self, name: str) -> str:
         return f"{self.prefix}{_LAYER_OF[name]}.{name}"

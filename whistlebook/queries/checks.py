@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from whistlebook.operators.pages.match_document import comment_fields, event_fields
 from whistlebook.operators.quality import audits, data_tests, reconciliation
-from whistlebook.operators.quality.rules import rules_of_kind
+from whistlebook.operators.quality.rules import ALL_RULES
 from whistlebook.operators.warehouse.sections import Section
 from whistlebook.operators.warehouse.sheets import sheets_and_teams
 from whistlebook.operators.warehouse.silver import silver_sections, silver_tables
@@ -22,26 +22,26 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values in required columns, with the match or entity to look at."""
-    return data_tests.check_not_null(_tested_relations(spark, data_dir), rules_of_kind(data_tests.NotNull))
+    return data_tests.check_not_null(_tested_relations(spark, data_dir), ALL_RULES)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that occur more than once, such as those of matches stored twice."""
-    return data_tests.check_unique(_tested_relations(spark, data_dir), rules_of_kind(data_tests.Unique))
+    return data_tests.check_unique(_tested_relations(spark, data_dir), ALL_RULES)
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign keys without a parent, in the warehouse and in its inputs."""
     relations = _tested_relations(spark, data_dir, stg_evento=event_fields("equipo_feed_id"))
     relations |= {name: table(spark, data_dir, name) for name in ("match_reports", "team_aliases")}
-    return data_tests.check_relationships(relations, rules_of_kind(data_tests.Relationship))
+    return data_tests.check_relationships(relations, ALL_RULES)
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside the known code lists, in the warehouse and in the feed."""
     events, comments = event_fields("kind_id", "kind_collection", "decision"), comment_fields("kind_id")
     relations = _tested_relations(spark, data_dir, stg_evento=events, stg_comentario=comments)
-    return data_tests.check_accepted_values(relations, rules_of_kind(data_tests.AcceptedValues))
+    return data_tests.check_accepted_values(relations, ALL_RULES)
 
 
 def season_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

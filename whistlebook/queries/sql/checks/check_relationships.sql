@@ -3,7 +3,8 @@ FROM (
     SELECT 'partido' AS relation_name, 'temporada_id' AS column_name, temporada_id AS orphan_value
     FROM dim_match ANTI JOIN dim_season USING (temporada_id)
     UNION ALL
-    SELECT 'partido', 'equipo_local_id', equipo_local_id FROM dim_match ANTI JOIN dim_team ON equipo_id = equipo_local_id
+    SELECT 'partido', 'equipo_local_id', equipo_local_id
+    FROM dim_match ANTI JOIN dim_team ON equipo_id = equipo_local_id
     UNION ALL
     SELECT 'partido', 'equipo_visitante_id', equipo_visitante_id
     FROM dim_match ANTI JOIN dim_team ON equipo_id = equipo_visitante_id

@@ -1,7 +1,8 @@
 SELECT relation_name, column_name, value AS key_value, count(*) AS n_rows
 FROM (
     SELECT relation_name, column_name, value
-    FROM tested_values SEMI JOIN (SELECT * FROM data_test_rules WHERE test_name = 'unique') USING (relation_name, column_name)
+    FROM tested_values
+    SEMI JOIN (SELECT * FROM data_test_rules WHERE test_name = 'unique') USING (relation_name, column_name)
     WHERE value IS NOT NULL
     UNION ALL
     SELECT 'partido', 'temporada_id,jornada,equipo_local_id,equipo_visitante_id',

@@ -15,6 +15,7 @@ SELECT json_path,
        CASE WHEN json_type(node) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
             WHEN json_type(node) = 'VARCHAR' THEN 'string'
             ELSE lower(ifnull(json_type(node), 'null')) END AS json_type,
-       count(*) AS n_values, count(DISTINCT id) AS n_payloads, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+       count(*) AS n_values, count(DISTINCT id) AS n_payloads,
+       min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
 FROM walked
 GROUP BY ALL

@@ -6,7 +6,8 @@ SELECT m.*,
        (SELECT count(*) FROM fact_penalties f WHERE f.partido_id = m.partido_id) AS penalties,
        (SELECT CAST(sum(n_faltas) AS BIGINT) FROM fact_fouls f WHERE f.partido_id = m.partido_id) AS fouls,
        (SELECT count(*) FROM fact_var_reviews f WHERE f.partido_id = m.partido_id) AS reviews,
-       (SELECT count(*) FROM fact_var_reviews f WHERE f.partido_id = m.partido_id AND resultado = 'modifica') AS overturned,
+       (SELECT count(*) FROM fact_var_reviews f WHERE f.partido_id = m.partido_id AND resultado = 'modifica')
+           AS overturned,
        (SELECT count(*) FROM fact_var_reviews f WHERE f.partido_id = m.partido_id AND resultado = 'confirma') AS upheld,
        minutos_primera, minutos_segunda,
        if(a.partido_id IS NULL, NULL, list_sum([0, minutos_primera, minutos_segunda])) AS added

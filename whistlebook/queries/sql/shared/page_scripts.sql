@@ -3,12 +3,14 @@ WITH elements AS (
     SELECT origin, seq, unnest(found) AS element, generate_subscripts(found, 1) AS place
     FROM (
         SELECT origin, seq,
-               regexp_extract_all(html, $$(?is)<!--.*?-->|<script\b(?:"[^"]*"|'[^']*'|[^'">])*>.*?</script\s*>$$) AS found
+               regexp_extract_all(html, $$(?is)<!--.*?-->|<script\b(?:"[^"]*"|'[^']*'|[^'">])*>.*?</script\s*>$$)
+                   AS found
         FROM fetched_pages
     )
 ), parts AS (
     SELECT origin, seq, place,
-           regexp_extract(element, $$(?is)^<script((?:"[^"]*"|'[^']*'|[^'">])*)>(.*)</script\s*>$$, ['tag', 'body']) AS part
+           regexp_extract(element, $$(?is)^<script((?:"[^"]*"|'[^']*'|[^'">])*)>(.*)</script\s*>$$, ['tag', 'body'])
+               AS part
     FROM elements
     WHERE NOT starts_with(element, '<!--')
 )

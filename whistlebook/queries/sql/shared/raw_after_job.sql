@@ -17,4 +17,5 @@ WITH work_lists AS (
 SELECT job, fuente, partido_natural_key, source_url, fetched_at, http_status, md5(raw_html) AS html_md5,
        payload_json IS NOT NULL AS has_payload, extraction_method, error, payload_json
 FROM candidates
-QUALIFY row_number() OVER (PARTITION BY job, fuente, partido_natural_key ORDER BY fetched_at DESC, seq DESC NULLS LAST) = 1
+QUALIFY row_number() OVER (PARTITION BY job, fuente, partido_natural_key
+                           ORDER BY fetched_at DESC, seq DESC NULLS LAST) = 1

@@ -79,9 +79,10 @@ class Tables:
         self._commit(change, None)
 
     def unused_paths(self) -> list[str]:
-        """The data that earlier or stopped runs left and no table uses any more, for the owner to remove."""
+        """What earlier or stopped runs left and no table uses any more, for the owner to remove."""
         current = self.version()
-        return [path for table in self._current().values() for path in table.unused_paths(before=current)]
+        data = [path for table in self._current().values() for path in table.unused_paths(before=current)]
+        return data + self._versions.outdated_markers()
 
     def register_table(self, name: str, catalog_name: str) -> None:
         """Point a catalog table at a table that was written in one piece."""

@@ -13,16 +13,21 @@ _CLAIMED = ".claimed"
 _COMMITTED = ".json"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer started on a folder while this one was at work. This one's changes were not committed."""
+
+
 class Versions:
     """The numbered versions of one output folder.
 
     A writer claims a number, writes its data to new paths under that number and then commits it. Readers only
     follow the latest commit, so a run that stops at any point changes nothing and can simply be started again.
-    Nothing is ever overwritten or deleted. A folder has one writer at a time.
+    Nothing is ever overwritten or deleted. A folder has one writer at a time: a new claim voids the earlier ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._markers = Folder(spark, f"{folder}/_versions")
+        self._path = f"{folder}/_versions"
+        self._markers = Folder(spark, self._path)
 
     def claim(self) -> int:
         """A number that no earlier run has used, whether it finished or not."""
@@ -32,6 +37,8 @@ class Versions:
 
     def commit(self, number: int, **details: Any) -> None:
         """Make a claimed version the current one, and keep `details` with it."""
+        if number != max(self._numbers(_CLAIMED)):
+            raise ConcurrentWriteError(f"Version {number} of {self._path} was overtaken by another writer")
         self._markers.publish(f"{number}{_COMMITTED}", json.dumps({"number": number, **details}))
 
     def current(self) -> dict[str, Any]:
@@ -39,5 +46,11 @@ class Versions:
         latest = max(self._numbers(_COMMITTED), default=None)
         return {} if latest is None else json.loads(self._markers.read(f"{latest}{_COMMITTED}"))
 
+    def outdated_markers(self) -> list[str]:
+        """The paths of the marker files from before the latest commit."""
+        latest = max(self._numbers(_COMMITTED), default=0)
+        names = self._markers.names()
+        return [f"{self._path}/{name}" for name in sorted(names) if int(name.partition(".")[0]) < latest]
+
     def _numbers(self, suffix: str) -> list[int]:
         return [int(name.removesuffix(suffix)) for name in self._markers.names() if name.endswith(suffix)]

@@ -31,10 +31,10 @@ class NewIncidents(TableStreamJob):
     schemas = {"incidents": "url string, feed_event_id bigint, incident string"}
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        pages = with_page_fields(responses, document_fields(*event_fields("feed_event_id", "kind_id", "kind_collection")))
+        fields = document_fields(*event_fields("feed_event_id", "kind_id", "kind_collection"))
         event = F.col("event")
         incident = F.when(is_card(event), "card").when(is_penalty(event), "penalty").when(is_review(event), "review")
-        events = pages.select("url", F.explode_outer("events").alias("event"))
+        events = with_page_fields(responses, fields).select("url", F.explode_outer("events").alias("event"))
         return first_sightings(events.select("url", "event.feed_event_id", incident.alias("incident")).dropna())
 
     def apply(self, batch: DataFrame, change: Change) -> None:
