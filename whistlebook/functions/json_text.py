@@ -15,7 +15,6 @@ STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 SEAL = "730948551286394107"
 
 _TYPE_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-_WHITE_SPACE = " \t\r\n"
 _STRING_TOKEN = r'"((?:[^"\\]+|\\.)*+)"'
 
 
@@ -34,7 +33,7 @@ def is_json(text: Column) -> Column:
 
 def json_type(text: Column) -> Column:
     """The type of the valid JSON value in `text`: object, array, string, number, boolean or null."""
-    first = F.substring(F.ltrim(text, F.lit(_WHITE_SPACE)), 1, 1)
+    first = F.regexp_extract(text, r"\S", 0)
     return F.coalesce(label_of(first, _TYPE_BY_FIRST_CHARACTER), F.when(text.isNotNull(), "number"))
 
 

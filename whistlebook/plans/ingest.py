@@ -5,6 +5,7 @@ Fetching itself happens elsewhere. Here, fetching a URL means looking it up in t
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -24,6 +25,8 @@ from whistlebook.sources.findings import Findings
 from whistlebook.sources.inputs import Inputs
 from whistlebook.sources.scratch import materialize, materialize_and_measure, scratch_scope
 
+logger = logging.getLogger(__name__)
+
 
 class EmptyWorkListError(RuntimeError):
     """A run selected no match. That points to wrong parameters or broken results pages, so it must not pass."""
@@ -94,6 +97,7 @@ def fetch(inputs: Inputs, selection: Selection, findings: Findings) -> DataFrame
     wanted, size = materialize_and_measure(wanted, "work-list", n=F.count("*"))
     if not size["n"]:
         raise EmptyWorkListError(f"No match to ingest for {selection}")
+    logger.info("Selected %d matches in %s mode", size["n"], selection.mode)
     findings.record("missing_responses", wanted.where(F.col("seq").isNull()).select("slug", "url"))
     return responses.drop("slug").join(wanted.select("seq", "slug"), "seq")
 

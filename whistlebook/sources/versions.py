@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import logging
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from whistlebook.sources.folder import Folder
 
+logger = logging.getLogger(__name__)
+
 _CLAIMED = ".claimed"
 _COMMITTED = ".json"
 
@@ -26,6 +29,7 @@ class Versions:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder = folder
         self._path = f"{folder}/_versions"
         self._markers = Folder(spark, self._path)
 
@@ -38,8 +42,9 @@ class Versions:
     def commit(self, number: int, **details: Any) -> None:
         """Make a claimed version the current one, and keep `details` with it."""
         if number != max(self._numbers(_CLAIMED)):
-            raise ConcurrentWriteError(f"Version {number} of {self._path} was overtaken by another writer")
+            raise ConcurrentWriteError(f"Version {number} of {self._folder} was overtaken by another writer")
         self._markers.publish(f"{number}{_COMMITTED}", json.dumps({"number": number, **details}))
+        logger.info("Committed version %d of %s", number, self._folder)
 
     def current(self) -> dict[str, Any]:
         """The `number` and details of the latest commit; empty if there is none."""
