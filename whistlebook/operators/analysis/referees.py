@@ -80,9 +80,7 @@ def video_referee_ranking(payloads: DataFrame) -> DataFrame:
         return F.sum(count_where("reviews", lambda review: review.decision == decision))
 
     totals = (
-        match_sheets(payloads, sections.reviews())
-        .withColumnsRenamed({"arbitro_var_id": "arbitro_id", "arbitro_var_nombre": "nombre_canonico"})
-        .dropna(subset=RANKING_KEY)
+        _of_video_referees(payloads)
         .groupBy(*RANKING_KEY, "nombre_canonico")
         .agg(
             F.count("*").alias("partidos"),
@@ -95,6 +93,38 @@ def video_referee_ranking(payloads: DataFrame) -> DataFrame:
     return number_rows(totals, ["temporada_id"], [F.desc("tasa_modifica"), "nombre_canonico"], "posicion")
 
 
+def video_referee_breakdown(payloads: DataFrame) -> DataFrame:
+    """Each video referee's reviews by season and type, with how many were overturned and how many upheld."""
+    return (
+        facts.review_rows(_of_video_referees(payloads))
+        .groupBy(*RANKING_KEY, "nombre_canonico", "tipo_decision_revisada")
+        .agg(
+            F.count("*").alias("total_revisiones"),
+            F.count_if(F.col("resultado") == codes.OVERTURNED).alias("total_modifica"),
+            F.count_if(F.col("resultado") == codes.UPHELD).alias("total_confirma"),
+        )
+    )
+
+
+def referee_added_time_by_half(payloads: DataFrame) -> DataFrame:
+    """Each referee's mean added time in either half of a season's matches, with the matches that each mean rests on.
+
+    The ranking's mean counts a missing half as 0. Here such a half is left out, so gaps in the commentary do not
+    make a referee look brisk.
+    """
+    halves = sections.added_minutes()
+    return (
+        ranked_matches(match_sheets(payloads, sections.added_time()))
+        .withColumns(halves)
+        .groupBy(*RANKING_KEY)
+        .agg(
+            F.count("*").alias("partidos_dirigidos"),
+            *(F.count(half).alias(f"partidos_con_{half}") for half in halves),
+            *(F.avg(half).alias(f"promedio_{half}") for half in halves),
+        )
+    )
+
+
 def referee_team_record(payloads: DataFrame) -> DataFrame:
     """Every referee and team that met, over all seasons: results, cards and penalties, in raw counts."""
     goals = {f"goals_{side}": _goals(side) for side in SIDES}
@@ -194,6 +224,12 @@ def referee_deviations(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _of_video_referees(payloads: DataFrame) -> DataFrame:
+    """The sheets, with their reviews, that have a season and a video referee: `arbitro_id` and `nombre_canonico`."""
+    names = {"arbitro_var_id": "arbitro_id", "arbitro_var_nombre": "nombre_canonico"}
+    return match_sheets(payloads, sections.reviews()).withColumnsRenamed(names).dropna(subset=RANKING_KEY)
+
+
 def _goals(side: str) -> Column:
     """A side's goals in a document: those it scored, and the rival's own goals."""
 

@@ -4,7 +4,7 @@ Every incident belongs to one match and arrives inside that match's document. A
 with the match's ids, teams and referees. Counting cards per match or tying a review to a penalty is then array work
 on one row, and an unnested fact already has its match's context, so no fact is ever joined back to its match.
 
-A sheet has only the `sections` that a job asks for, and is about a hundredth of its document's size.
+A sheet has only the `sections` that a job asks for, and is a small fraction of its document's size.
 """
 
 from __future__ import annotations

@@ -86,20 +86,26 @@ def fetch(inputs: Inputs, selection: Selection, findings: Findings) -> DataFrame
     """The latest response, failed or not, for each selected match, under the slug that the work list gives it.
 
     URLs that were never fetched are skipped and recorded as `missing_responses`. The responses are chosen by their
-    URLs and times alone, so no page is moved for that.
+    URLs and times alone, and pages are read only from the stretch of the log that holds the chosen ones.
 
     Raises:
         EmptyWorkListError: If no match is selected.
     """
     responses = inputs.read("match_responses")
     latest = latest_per(responses.select("url", "fetched_at", "seq"), ["url"]).select("url", "seq")
-    wanted = lookup_join(work_list(inputs, selection, findings), latest, ["url"], "left")
-    wanted, size = materialize_and_measure(wanted, "work-list", n=F.count("*"))
-    if not size["n"]:
+    wanted, extent = materialize_and_measure(
+        lookup_join(work_list(inputs, selection, findings), latest, ["url"], "left"),
+        "work-list",
+        matches=F.count("*"),
+        first=F.min("seq"),
+        last=F.max("seq"),
+    )
+    if not extent["matches"]:
         raise EmptyWorkListError(f"No match to ingest for {selection}")
-    logger.info("Selected %d matches in %s mode", size["n"], selection.mode)
+    logger.info("Selected %d matches in %s mode", extent["matches"], selection.mode)
     findings.record("missing_responses", wanted.where(F.col("seq").isNull()).select("slug", "url"))
-    return responses.drop("slug").join(wanted.select("seq", "slug"), "seq")
+    stretch = responses.where(F.col("seq").between(extent["first"], extent["last"]))
+    return stretch.drop("slug").join(wanted.select("seq", "slug"), "seq")
 
 
 def work_list(inputs: Inputs, selection: Selection, findings: Findings) -> DataFrame:

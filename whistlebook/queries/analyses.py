@@ -56,6 +56,16 @@ def video_referee_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return referees.video_referee_ranking(payloads(spark, data_dir))
 
 
+def video_referee_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video referee's overturned and upheld decisions by season and type of review."""
+    return referees.video_referee_breakdown(payloads(spark, data_dir))
+
+
+def referee_added_time_by_half(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each referee's mean added time in the first and in the second half, per season."""
+    return referees.referee_added_time_by_half(payloads(spark, data_dir))
+
+
 def referee_team_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meetings, results, cards and penalties of every referee and team."""
     return referees.referee_team_record(payloads(spark, data_dir))

@@ -60,6 +60,11 @@ def check_var_card_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_findings(spark).record("card_reviews", reviews, needs_attention=F.col("is_flagged"))
 
 
+def doubtful_foul_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team names in foul comments that fit neither side or both, with the fouls at stake."""
+    return audits.doubtful_foul_mentions(payloads(spark, data_dir))
+
+
 def refetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Played matches that have to be fetched again."""
     return audits.refetch_worklist(table(spark, data_dir, "raw_partido"), table(spark, data_dir, "result_pages"))

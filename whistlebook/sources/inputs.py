@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from whistlebook.sources.catalog import register_parquet
 from whistlebook.sources.schemas import INPUT_SCHEMAS
 
+# By default, a file stream passes over files that were last modified a week before the newest one.
+_ANY_AGE = "36500d"
+
 
 class Inputs:
     """A folder that holds each table of `INPUT_SCHEMAS` as `<table>.parquet`, a file or a folder of files."""
@@ -21,7 +24,8 @@ class Inputs:
 
     def stream(self, table: str, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream of its files, those that arrive later included."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[table]).options(**options)
         # A file stream refuses the plain path of a single file, but a pattern may match a file or a folder.
         return reader.parquet(self._path("{" + table + "}"))
 
