@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -25,6 +27,14 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(in_order(result, *columns), key=lambda row: [(value is not None, value) for value in row])
 
 
+def executed_plan(result: DataFrame) -> str:
+    """Run a small result and return the plan that adaptive execution ended with."""
+    result.collect()
+    with redirect_stdout(StringIO()) as plan:
+        result.explain()
+    return plan.getvalue().partition("== Initial Plan ==")[0]
+
+
 def stated_result(name: str, data_dir: str) -> pa.Table:
     """The result `name` as DuckDB computes it from the input tables in `data_dir`."""
     with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.brute_force import connected
-from tests.compare import rows_of
+from tests.compare import executed_plan, rows_of
 from whistlebook.operators.generic import sequences
 from whistlebook.operators.generic.components import connected_groups
 from whistlebook.operators.generic.skew import first_per, lookup_join
@@ -22,11 +22,6 @@ def skewed(spark, configure):
     return spark.range(0, 6000, 1, 6).selectExpr("id", f"{group} AS g", "xxhash64(id) AS o", "id % 5 AS amount")
 
 
-def executed_plan(result):
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 def test_sequences_equal_plain_windows(skewed):
     def moving(window):
         return {"before": F.lag("id").over(window), "recent": F.sum("amount").over(window.rowsBetween(-4, 0))}

@@ -6,7 +6,7 @@ import pytest
 
 from tests import golden
 from tests.builders import comment, document, event, id_of, raw_row, response
-from tests.compare import in_order, rows_of
+from tests.compare import executed_plan, in_order, rows_of
 from tests.faults import Stop, stopped_before_commit
 from whistlebook.operators.warehouse import marts
 from whistlebook.operators.warehouse.ledger import ledger_of
@@ -60,6 +60,11 @@ def test_gold_views_equal_the_marts_of_the_payloads(published, direct_ledger, vi
     assert rows_of(published.relation(view)) == rows_of(expected)
 
 
+def test_rates_and_medians_share_one_pass_over_the_facts(published, direct_ledger):
+    for ranking in (published.relation("v_ranking_arbitro"), marts.rank_totals(marts.referee_totals(direct_ledger))):
+        assert executed_plan(ranking).count("Union") == 1
+
+
 def test_a_profile_is_served_in_reading_order_and_follows_the_cut(published):
     pages = published.profile("Ref A", "2025-26", rounds=(2, 38))
     assert [row for row in in_order(pages, "section", "item", "metric", "total") if row[2] == "amarillas"] == [

@@ -91,13 +91,13 @@ def compact(spark: SparkSession, options: Namespace) -> None:
 
 def leaderboard(spark: SparkSession, options: Namespace) -> None:
     """Order each season's referees by one metric."""
-    ranking = _published(spark, options).gold("v_ranking_arbitro", options.between)
+    ranking = _published(spark, options).ranking(options.between)
     _deliver(reports.leaderboard_page(ranking, options.metric, options.by, options.season), options)
 
 
 def referees(spark: SparkSession, options: Namespace) -> None:
     """List the ranked referees by name."""
-    ranking = _published(spark, options).gold("v_ranking_arbitro", options.between)
+    ranking = _published(spark, options).ranking(options.between)
     _deliver(reports.referee_directory(ranking, options.season), options)
 
 
@@ -149,7 +149,8 @@ def _selection(options: Namespace, manifest: str | None = None) -> landing.Selec
 def _verdict(report: DataTestReport) -> int:
     if report.passed:
         return 0
-    report.results.where("NOT passed").drop("passed").show(len(WAREHOUSE_RULES), truncate=False)
+    failed = report.results.where("NOT passed").drop("passed")
+    failed.orderBy("relation_name", "column_name", "test_name").show(len(WAREHOUSE_RULES), truncate=False)
     return 1
 
 

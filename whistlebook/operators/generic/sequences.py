@@ -27,6 +27,7 @@ def running_totals(
     piece = ["_slice", *group]
     carries = {name: f"_carried_{name}" for name in amounts}
 
+    # This window sees one row per slice of a group, however large the group.
     earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*piece)

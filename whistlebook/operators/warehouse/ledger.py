@@ -97,11 +97,17 @@ def ledger_of(sheets: DataFrame, teams: DataFrame | None, tables: Sequence[str]
     return reduce(DataFrame.union, map(entries_for, tables))
 
 
-def stored_ledger_query(silver: str) -> str:
-    """The ledger as a query of the silver tables in the namespace `silver`."""
+def stored_ledger_query(silver: str, labelled: bool = False) -> str:
+    """The ledger as a query of the silver tables in the namespace `silver`; if `labelled`, with name and label."""
+    columns, matches = ", ".join(_MATCH_COLUMNS), f"{silver}.{MATCHES}"
+    if labelled:
+        columns += ", nombre_canonico, etiqueta AS temporada_etiqueta"
+        matches += f"""
+            LEFT JOIN {silver}.temporada USING (temporada_id)
+            LEFT JOIN {silver}.arbitro ON arbitro.arbitro_id = arbitro_principal_id
+        """
     entries = (f"SELECT partido_id, {', '.join(_fact_columns(table))} FROM {silver}.{table}" for table in _ENTRIES)
-    matches = f"SELECT {', '.join(_MATCH_COLUMNS)} FROM {silver}.{MATCHES}"
-    return f"SELECT * FROM ({matches}) JOIN ({' UNION ALL '.join(entries)}) USING (partido_id)"
+    return f"SELECT * FROM (SELECT {columns} FROM {matches}) JOIN ({' UNION ALL '.join(entries)}) USING (partido_id)"
 
 
 def within_rounds(ledger: DataFrame, first: int, last: int) -> DataFrame:

@@ -17,6 +17,7 @@ RANKING_LABELS = ["nombre_canonico", "temporada_etiqueta"]
 
 # A referee's totals. All of them add up, so the totals of single matches can be stored and summed later.
 _TOTALS = f"""
+    arbitro_id, temporada_id, nombre_canonico, temporada_etiqueta,
     count_if(hecho = '{MATCHES}') AS partidos_dirigidos,
     count_if(tipo = '{YELLOW}') AS total_amarillas,
     count_if(tipo = '{SECOND_YELLOW}') AS total_segundas_amarillas,
@@ -27,6 +28,9 @@ _TOTALS = f"""
     count_if(hecho = '{ADDED_TIME}') AS partidos_con_anadido,
     sum(coalesce(minutos_primera, 0L) + coalesce(minutos_segunda, 0L)) AS minutos_anadidos
 """
+_IS_RANKED = "arbitro_id IS NOT NULL AND temporada_id IS NOT NULL"
+_REFEREE_TOTALS = f"SELECT {_TOTALS} FROM ledger WHERE {_IS_RANKED} GROUP BY ALL"
+_MATCH_TOTALS = f"SELECT partido_id, {_TOTALS} FROM ledger WHERE {_IS_RANKED} GROUP BY ALL"
 
 # Matches that announce no added time are left out of the mean; a missing half of the others counts as 0.
 MEAN_ADDED_TIME = "try_divide(minutos_anadidos, partidos_con_anadido) AS promedio_anadido_partido"
@@ -61,7 +65,10 @@ _LEAGUE_MEDIANS = f"""
     GROUP BY ALL
 """
 
+# The totals are read twice, and a view cannot write them in between. A one-row generator keeps Spark from trimming
+# each reader's copy to its own needs, so the two stay equal and share one computation.
 _RANKING = f"""
+    WITH totals AS (SELECT inline(array(struct(*))) FROM referee_totals)
     SELECT arbitro_id, temporada_id, nombre_canonico, temporada_etiqueta, partidos_dirigidos,
            total_amarillas, total_segundas_amarillas, total_rojas_directas, total_penaltis, total_faltas,
            decisiones_var_con_impacto,
@@ -130,31 +137,26 @@ _VAR_BREAKDOWN = f"""
 """
 
 
-def gold_queries(silver: str, rounds: tuple[int, int] | None = None) -> dict[str, str]:
-    """The gold relations as queries of the silver tables in the namespace `silver`, over a range of rounds or all."""
-    ledger = stored_ledger_query(silver)
-    if rounds:
-        ledger += f" WHERE jornada BETWEEN {rounds[0]:d} AND {rounds[1]:d}"
-    totals = f"""
-        SELECT *, etiqueta AS temporada_etiqueta
-        FROM (SELECT arbitro_id, temporada_id, {_TOTALS} FROM ledger GROUP BY ALL)
-        JOIN {silver}.arbitro USING (arbitro_id)
-        JOIN {silver}.temporada USING (temporada_id)
-    """
-    queries = {
-        "v_ranking_arbitro": with_inputs(_RANKING, totals=totals),
-        "v_resumen_partido": _MATCH_SUMMARY,
-        "v_evento_arbitro": _REFEREE_EVENTS,
-        "v_ficha_arbitro_equipo": _TEAM_BREAKDOWN,
-        "v_ficha_arbitro_var": _VAR_BREAKDOWN,
+def gold_queries(silver: str) -> dict[str, str]:
+    """The gold relations as queries of the silver tables in the namespace `silver`."""
+    ledger, labelled_ledger = stored_ledger_query(silver), stored_ledger_query(silver, labelled=True)
+    return {
+        "v_ranking_arbitro": with_inputs(_RANKING, ledger=labelled_ledger, referee_totals=_REFEREE_TOTALS),
+        "v_resumen_partido": with_inputs(_MATCH_SUMMARY, ledger=ledger),
+        "v_evento_arbitro": with_inputs(_REFEREE_EVENTS, ledger=ledger),
+        "v_ficha_arbitro_equipo": with_inputs(_TEAM_BREAKDOWN, ledger=ledger),
+        "v_ficha_arbitro_var": with_inputs(_VAR_BREAKDOWN, ledger=ledger),
     }
-    return {name: with_inputs(query, ledger=ledger) for name, query in queries.items()}
 
 
-def referee_totals(ledger: DataFrame, *finer: str) -> DataFrame:
-    """The totals of each main referee and season, with name and label. `finer` names further columns to group by."""
-    query = f"SELECT {', '.join([*finer, *RANKING_KEY, *RANKING_LABELS])}, {_TOTALS} FROM ledger GROUP BY ALL"
-    return run_sql(query, ledger=ledger.dropna(subset=RANKING_KEY))
+def referee_totals(ledger: DataFrame) -> DataFrame:
+    """The totals of each main referee and season, with the referee's name and the season's label."""
+    return run_sql(_REFEREE_TOTALS, ledger=ledger)
+
+
+def match_totals(ledger: DataFrame) -> DataFrame:
+    """What each match, `partido_id`, adds to the `referee_totals`."""
+    return run_sql(_MATCH_TOTALS, ledger=ledger)
 
 
 def league_medians(totals: DataFrame) -> DataFrame:
@@ -164,7 +166,7 @@ def league_medians(totals: DataFrame) -> DataFrame:
 
 def rank_totals(totals: DataFrame) -> DataFrame:
     """The ranking that follows from referee totals: rates per match, mean added time and league medians."""
-    return run_sql(_RANKING, totals=totals)
+    return run_sql(_RANKING, referee_totals=totals)
 
 
 def referee_ranking(ledger: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from whistlebook.functions.nested import one_row_each, struct_of
 from whistlebook.operators.generic.sequences import number_rows
 from whistlebook.operators.generic.skew import lookup_join
+from whistlebook.operators.warehouse import marts
 from whistlebook.operators.warehouse.marts import RANKING_KEY, RANKING_LABELS
+from whistlebook.sources.scratch import materialize
 
 
 class Metric(NamedTuple):
@@ -96,44 +98,45 @@ def of_referee(rows: DataFrame, name: str, season: str | None = None) -> DataFra
     return _in_season(rows, season).where(F.col("nombre_canonico") == F.lit(name))
 
 
-def referee_profile(ranking: DataFrame, name: str, season: str | None = None) -> DataFrame:
-    """The matches, totals and rates of the referee with exactly this name. An unknown name gives no rows."""
+def referee_profile(ledger: DataFrame) -> DataFrame:
+    """The matches, totals and rates per season in a ledger, usually one `of_referee`."""
     figures = [column for metric in METRICS.values() for column in (metric.total, metric.rate)]
-    return of_referee(ranking, name, season).select(*RANKING_KEY, *RANKING_LABELS, "partidos_dirigidos", *figures)
+    ranking = marts.rank_totals(marts.referee_totals(ledger))
+    return ranking.select(*RANKING_KEY, *RANKING_LABELS, "partidos_dirigidos", *figures)
 
 
-def referee_team_profile(profile: DataFrame, team_breakdown: DataFrame, teams: DataFrame) -> DataFrame:
-    """The counts by team for the seasons of a `referee_profile`, in the order of the teams' names."""
+def referee_team_profile(ledger: DataFrame, teams: DataFrame) -> DataFrame:
+    """The counts by team in a ledger, usually one `of_referee`, in the order of seasons and of the teams' names."""
     return (
-        _with_team_names(_for_seasons(team_breakdown, profile), teams)
+        _with_team_names(_labelled(marts.referee_team_breakdown(ledger), marts.referee_totals(ledger)), teams)
         .select(*RANKING_KEY, *RANKING_LABELS, "equipo_id", "equipo", *(f"total_{name}" for name in _TEAM_COUNTS))
         .orderBy("temporada_etiqueta", "temporada_id", F.asc_nulls_last("equipo"), "equipo_id")
     )
 
 
-def referee_var_profile(profile: DataFrame, var_breakdown: DataFrame) -> DataFrame:
-    """The overturned and upheld decisions by type of review for the seasons of a `referee_profile`."""
-    return _for_seasons(var_breakdown, profile).select(
+def referee_var_profile(ledger: DataFrame) -> DataFrame:
+    """The overturned and upheld decisions by type of review in a ledger, usually one `of_referee`."""
+    return _labelled(marts.referee_var_breakdown(ledger), marts.referee_totals(ledger)).select(
         *RANKING_KEY, *RANKING_LABELS, "tipo_decision_revisada", *(f"total_{name}" for name in _REVIEW_COUNTS)
     )
 
 
-def profile_pages(
-    ranking: DataFrame, team_breakdown: DataFrame, var_breakdown: DataFrame, teams: DataFrame
-) -> DataFrame:
-    """The profile page of every row of `ranking` or of a `referee_profile`: one row per section, item and metric.
+def profile_pages(ledger: DataFrame, teams: DataFrame) -> DataFrame:
+    """The profile page of every referee and season in a ledger: one row per section, item and metric.
 
     Rows come in reading order, by name first. Once written, a lookup by name therefore skips nearly all files.
     """
+    ledger = materialize(ledger.drop("partido_id", "slug"), "ledger")
+    ranking = marts.referee_ranking(ledger)
     summary = [_figure("partidos", "partidos_dirigidos"), *(_figure(n, m.total, m.rate) for n, m in METRICS.items())]
-    by_team = _with_team_names(team_breakdown, teams).withColumnRenamed("equipo", "item")
-    by_review = var_breakdown.withColumnRenamed("tipo_decision_revisada", "item")
+    by_team = _with_team_names(marts.referee_team_breakdown(ledger), teams).withColumnRenamed("equipo", "item")
+    by_review = marts.referee_var_breakdown(ledger).withColumnRenamed("tipo_decision_revisada", "item")
     sections = (
         ranking.select(*RANKING_KEY, *_section("summary", summary)),
         by_team.select(*RANKING_KEY, "item", "equipo_id", *_section("team", map(_figure, _TEAM_COUNTS))),
         by_review.select(*RANKING_KEY, "item", *_section("var", map(_figure, _REVIEW_COUNTS))),
     )
-    items = _for_seasons(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sections), ranking)
+    items = _labelled(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sections), ranking)
     return (
         number_rows(items, [*RANKING_KEY, "section"], [F.asc_nulls_last("item"), "equipo_id"], "item_no")
         .withColumn("item_no", F.col("item_no").cast("int"))
@@ -172,7 +175,7 @@ def _in_season(rows: DataFrame, season: str | None) -> DataFrame:
     return rows if season is None else rows.where(F.col("temporada_etiqueta") == season)
 
 
-def _for_seasons(rows: DataFrame, ranking: DataFrame) -> DataFrame:
+def _labelled(rows: DataFrame, ranking: DataFrame) -> DataFrame:
     """The rows whose referee and season are in `ranking`, with the name and label from there."""
     return lookup_join(rows, ranking.select(*RANKING_KEY, *RANKING_LABELS), RANKING_KEY)
 

@@ -61,7 +61,7 @@ class IncrementalWarehouse:
         teams = change.read(TEAMS)
 
         def rank() -> None:
-            change.replace("match_totals", _match_totals(sheets, teams))
+            change.replace("match_totals", marts.match_totals(ledger_of(sheets, teams)))
             change.replace("ranking", _ranking(change.read("match_totals")))
 
         others = {name: rows for name, rows in silver_tables(sheets, teams).items() if name != TEAMS}
@@ -92,7 +92,7 @@ class IncrementalWarehouse:
             change.merge(name, MATCH_TABLES[name](reworked, teams), withdrawn=affected)
 
         def update_ranking() -> None:
-            change.merge("match_totals", _match_totals(reworked, teams), withdrawn=affected)
+            change.merge("match_totals", marts.match_totals(ledger_of(reworked, teams)), withdrawn=affected)
             # A season's medians are on each of its rows, so a season that is touched is ranked anew as a whole.
             seasons = both_forms.union(reworked).select("temporada_id").distinct()
             of_seasons = lookup_join(change.read("match_totals"), seasons, ["temporada_id"], "semi")
@@ -105,13 +105,8 @@ class IncrementalWarehouse:
         return match_sheets(scan_raw(raw, self.source), *silver_sections())
 
 
-def _match_totals(sheets: DataFrame, teams: DataFrame) -> DataFrame:
-    return marts.referee_totals(ledger_of(sheets, teams), "partido_id")
-
-
 def _ranking(match_totals: DataFrame) -> DataFrame:
-    totals = net_counts([*marts.RANKING_KEY, *marts.RANKING_LABELS], match_totals.drop("partido_id"))
-    return marts.rank_totals(materialize(totals, "totals"))
+    return marts.rank_totals(net_counts([*marts.RANKING_KEY, *marts.RANKING_LABELS], match_totals.drop("partido_id")))
 
 
 def _sheets_of(matches: DataFrame, sheets: DataFrame) -> DataFrame:

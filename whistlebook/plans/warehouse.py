@@ -12,8 +12,9 @@ from whistlebook.codes import DEFAULT_SOURCE
 from whistlebook.functions.sql import with_inputs
 from whistlebook.operators.quality.data_tests import Relations, find_violations, summarize_violations
 from whistlebook.operators.quality.rules import WAREHOUSE_RULES
-from whistlebook.operators.warehouse.marts import gold_queries
-from whistlebook.operators.warehouse.reports import profile_pages, referee_profile
+from whistlebook.operators.warehouse.ledger import stored_ledger_query, within_rounds
+from whistlebook.operators.warehouse.marts import gold_queries, referee_ranking
+from whistlebook.operators.warehouse.reports import of_referee, profile_pages
 from whistlebook.operators.warehouse.sheets import sheets_and_teams
 from whistlebook.operators.warehouse.silver import MATCH_TABLES, SHARED_TABLES, silver_sections, silver_tables
 from whistlebook.operators.warehouse.staging import STAGING_QUERIES, is_staged, scan_raw
@@ -89,17 +90,18 @@ class Warehouse:
         """A published relation of any layer."""
         return self.spark.table(self._qualified(name))
 
-    def gold(self, name: str, rounds: tuple[int, int] | None = None) -> DataFrame:
-        """A gold relation over the matches of a range of rounds, both ends included, or by default over all."""
-        return self.spark.sql(gold_queries(f"{self.prefix}silver", rounds)[name])
+    def ledger(self, rounds: tuple[int, int] | None = None) -> DataFrame:
+        """The published facts as a ledger, from which any mart or profile can be made for a range of rounds."""
+        ledger = self.spark.sql(stored_ledger_query(f"{self.prefix}silver", labelled=True))
+        return within_rounds(ledger, *rounds) if rounds else ledger
+
+    def ranking(self, rounds: tuple[int, int] | None = None) -> DataFrame:
+        """The referee ranking over a range of rounds, both ends included, or by default over all matches."""
+        return referee_ranking(self.ledger(rounds))
 
     def profile(self, name: str, season: str | None = None, rounds: tuple[int, int] | None = None) -> DataFrame:
         """The profile pages of the referee with exactly this name, in reading order. An unknown name gives no rows."""
-        is_theirs = F.col("arbitro_id") == F.md5(F.lit(name))
-        by_team = self.gold("v_ficha_arbitro_equipo", rounds).where(is_theirs)
-        by_review = self.gold("v_ficha_arbitro_var", rounds).where(is_theirs)
-        summary = referee_profile(self.gold("v_ranking_arbitro", rounds).where(is_theirs), name, season)
-        return profile_pages(summary, by_team, by_review, self.relation("equipo"))
+        return profile_pages(of_referee(self.ledger(rounds), name, season), self.relation("equipo"))
 
     def inventory(self) -> DataFrame:
         """The layer, name and number of rows of every relation that is built from the raw table."""

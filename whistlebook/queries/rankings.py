@@ -22,7 +22,7 @@ from whistlebook.operators.warehouse.ledger import (
 )
 from whistlebook.operators.warehouse.sheets import sheets_and_teams
 from whistlebook.queries.common import payloads
-from whistlebook.sources.scratch import materialize, scratch_path
+from whistlebook.sources.scratch import scratch_path
 from whistlebook.sources.tables import Tables
 
 _TEAM_FACTS = (CARDS, PENALTIES, FOULS)
@@ -122,7 +122,7 @@ def rate_versus_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def referee_profile_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every referee's profile page, written to a table that is laid out for lookups by name."""
     sheets, teams = sheets_and_teams(payloads(spark, data_dir), *ledger_sections(_PROFILE_TABLES))
-    pages = _pages(ledger_of(sheets, teams, _PROFILE_TABLES), teams)
+    pages = reports.profile_pages(ledger_of(sheets, teams, _PROFILE_TABLES), teams)
     return Tables(spark, scratch_path(spark, "profiles")).replace("pages", pages)
 
 
@@ -130,31 +130,30 @@ def referee_profile_lookup(
     spark: SparkSession, data_dir: str, name: str | None = None, season: str | None = None
 ) -> DataFrame:
     """The profile pages of one referee, by default the one with the most matches."""
-    return _pages(*_one_referee(spark, data_dir, name, season, _PROFILE_TABLES))
+    return reports.profile_pages(*_one_referee(spark, data_dir, name, season, _PROFILE_TABLES))
 
 
 def referee_profile(
     spark: SparkSession, data_dir: str, name: str | None = None, season: str | None = None
 ) -> DataFrame:
     """The totals and rates of one referee, by default the one with the most matches."""
-    ranking = marts.referee_ranking(_ledger(spark, data_dir, _PROFILE_TABLES))
-    return reports.referee_profile(ranking, reports.busiest_referee(ranking) if name is None else name, season)
+    ledger, _ = _one_referee(spark, data_dir, name, season, _PROFILE_TABLES)
+    return reports.referee_profile(ledger)
 
 
 def referee_team_profile(
     spark: SparkSession, data_dir: str, name: str | None = None, season: str | None = None
 ) -> DataFrame:
     """The counts by named team of one referee, by default the one with the most matches."""
-    ledger, teams = _one_referee(spark, data_dir, name, season, [MATCHES, *_TEAM_FACTS])
-    return reports.referee_team_profile(marts.referee_totals(ledger), marts.referee_team_breakdown(ledger), teams)
+    return reports.referee_team_profile(*_one_referee(spark, data_dir, name, season, _TEAM_FACTS))
 
 
 def referee_var_profile(
     spark: SparkSession, data_dir: str, name: str | None = None, season: str | None = None
 ) -> DataFrame:
     """The video reviews by type of one referee, by default the one with the most matches."""
-    ledger, _ = _one_referee(spark, data_dir, name, season, [MATCHES, REVIEWS])
-    return reports.referee_var_profile(marts.referee_totals(ledger), marts.referee_var_breakdown(ledger))
+    ledger, _ = _one_referee(spark, data_dir, name, season, [REVIEWS])
+    return reports.referee_var_profile(ledger)
 
 
 def _ledger(spark: SparkSession, data_dir: str, tables: Sequence[str] = ALL_TABLES) -> DataFrame:
@@ -173,9 +172,3 @@ def _one_referee(
     if name is None:
         name = reports.busiest_referee(marts.referee_totals(ledger_of(sheets, teams, [MATCHES])))
     return reports.of_referee(ledger_of(sheets, teams, tables), name, season), teams
-
-
-def _pages(ledger: DataFrame, teams: DataFrame) -> DataFrame:
-    ledger = materialize(ledger.drop("partido_id", "slug"), "ledger")
-    breakdowns = marts.referee_team_breakdown(ledger), marts.referee_var_breakdown(ledger)
-    return reports.profile_pages(marts.referee_ranking(ledger), *breakdowns, teams)
