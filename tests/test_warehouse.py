@@ -74,6 +74,11 @@ def test_a_profile_is_served_in_reading_order_and_follows_the_cut(published):
     ]
 
 
+def test_stored_profiles_equal_computed_ones(published):
+    published.publish_profiles()
+    assert rows_of(published.stored_profile("Ref A")) == rows_of(published.profile("Ref A"))
+
+
 def test_all_rules_run_and_only_the_undecided_review_fails(published):
     report = published.run_data_tests()
     assert report.results.count() == 61

@@ -67,7 +67,10 @@ def load(spark: SparkSession, options: Namespace) -> None:
 
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the staging, silver and gold layers from the raw table."""
-    _warehouse(spark, options).publish()
+    warehouse = _warehouse(spark, options)
+    warehouse.publish()
+    if options.profiles:
+        warehouse.publish_profiles()
 
 
 def check(spark: SparkSession, options: Namespace) -> int:
@@ -103,7 +106,11 @@ def referees(spark: SparkSession, options: Namespace) -> None:
 
 def profile(spark: SparkSession, options: Namespace) -> None:
     """Show one referee's totals and rates, counts by team and video reviews."""
-    _deliver(_published(spark, options).profile(options.name, options.season, options.between), options)
+    if options.stored:
+        pages = _warehouse(spark, options).stored_profile(options.name, options.season)
+    else:
+        pages = _published(spark, options).profile(options.name, options.season, options.between)
+    _deliver(pages, options)
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:

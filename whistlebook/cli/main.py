@@ -25,7 +25,10 @@ Options = Callable[[ArgumentParser], None]
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if there was nothing to work on or if a data test failed."""
-    options = build_parser().parse_args(argv)
+    parser = build_parser()
+    options = parser.parse_args(argv)
+    if options.run is commands.profile and options.stored and options.between:
+        parser.error("stored profiles cover whole seasons, so --stored cannot go with --between")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("whistlebook").setLevel(logging.INFO)
     try:
@@ -60,7 +63,8 @@ def build_parser() -> ArgumentParser:
     ingest.add_argument("--format", choices=EXPORT_FORMATS, default=EXPORT_FORMATS[0], help="of a dry run's export")
 
     add(commands.load, _inputs, _warehouse)
-    add(commands.publish, _warehouse)
+    publish = add(commands.publish, _warehouse)
+    publish.add_argument("--profiles", action="store_true", help="also store every referee's profile pages")
     add(commands.check, _warehouse)
     add(commands.update, _warehouse, _result)
     add(commands.compact, _warehouse)
@@ -69,7 +73,9 @@ def build_parser() -> ArgumentParser:
     leaderboard.add_argument("--metric", choices=METRICS, default=next(iter(METRICS)))
     leaderboard.add_argument("--by", choices=SORT_ORDERS, default=SORT_ORDERS[0])
     add(commands.referees, _warehouse, _cut, _result)
-    add(commands.profile, _warehouse, _cut, _result).add_argument("name", help="the referee's exact name")
+    profile = add(commands.profile, _warehouse, _cut, _result)
+    profile.add_argument("name", help="the referee's exact name")
+    profile.add_argument("--stored", action="store_true", help="look it up in the pages that publish stored")
     add(commands.sql, _warehouse, _result).add_argument("statement")
 
     query = add(commands.query, _inputs, _result)

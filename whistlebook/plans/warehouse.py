@@ -14,7 +14,7 @@ from whistlebook.operators.quality.data_tests import Relations, find_violations,
 from whistlebook.operators.quality.rules import WAREHOUSE_RULES
 from whistlebook.operators.warehouse.ledger import stored_ledger_query, within_rounds
 from whistlebook.operators.warehouse.marts import gold_queries, referee_ranking
-from whistlebook.operators.warehouse.reports import of_referee, profile_pages
+from whistlebook.operators.warehouse.reports import of_referee, profile_lookup, profile_pages
 from whistlebook.operators.warehouse.sheets import sheets_and_teams
 from whistlebook.operators.warehouse.silver import MATCH_TABLES, SHARED_TABLES, silver_sections, silver_tables
 from whistlebook.operators.warehouse.staging import STAGING_QUERIES, is_staged, scan_raw
@@ -64,6 +64,7 @@ class Warehouse:
         self.source = source
         self.raw = RawTable(spark, f"{folder}/bronze")
         self.silver = Tables(spark, f"{folder}/silver")
+        self.serving = Tables(spark, f"{folder}/serving")
         self.findings = Findings(spark, f"{folder}/findings")
 
     def publish(self, inputs: Inputs | None = None) -> None:
@@ -103,6 +104,15 @@ class Warehouse:
         """The profile pages of the referee with exactly this name, in reading order. An unknown name gives no rows."""
         return profile_pages(of_referee(self.ledger(rounds), name, season), self.relation("equipo"))
 
+    def publish_profiles(self) -> None:
+        """Store the profile pages of all referees as of the latest build, for `stored_profile` to serve."""
+        with scratch_scope(self.spark):
+            self.serving.replace("profile_pages", profile_pages(self.ledger(), self.relation("equipo")))
+
+    def stored_profile(self, name: str, season: str | None = None) -> DataFrame:
+        """Like `profile`, but from the pages last published, of which it reads only the part that has the name."""
+        return profile_lookup(self.serving.read("profile_pages"), name, season)
+
     def inventory(self) -> DataFrame:
         """The layer, name and number of rows of every relation that is built from the raw table."""
         counts = (
@@ -121,7 +131,8 @@ class Warehouse:
         """Rewrite the raw table in one piece, and return the folders that are no longer used. Nothing is removed."""
         self.raw.tables.compact()
         self._register_raw(None)
-        return self.raw.tables.unused_paths() + self.silver.unused_paths() + self.findings.tables.unused_paths()
+        stored = (self.raw.tables, self.silver, self.serving, self.findings.tables)
+        return [path for tables in stored for path in tables.unused_paths()]
 
     def _qualified(self, name: str) -> str:
         return f"{self.prefix}{_LAYER_OF[name]}.{name}"
