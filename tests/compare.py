@@ -37,7 +37,7 @@ def executed_plan(result: DataFrame) -> str:
 
 def stated_result(name: str, data_dir: str) -> pa.Table:
     """The result `name` as DuckDB computes it from the input tables in `data_dir`."""
-    with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:
+    with duckdb.connect(config={"threads": 2, "memory_limit": "8GB", "temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in INPUT_SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")

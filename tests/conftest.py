@@ -20,8 +20,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
+        # The tests run thousands of tiny jobs, so these three settings cut what starting a job costs.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.files.minPartitionNum": "2",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC, so that any result which depends on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

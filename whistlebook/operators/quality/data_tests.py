@@ -115,12 +115,13 @@ def find_violations(relations: Relations, rules: Sequence[Rule]) -> DataFrame:
         for relation, notes in notes_by_relation.items()
     )
     notes = reduce(DataFrame.union, scans).toDF("rule_no", "is_excuse", "note").dropna(subset="note")
+    value = F.when(F.size("note") == 1, F.get("note", 0)).otherwise(F.array_join("note", ",", ""))
     return (
         notes.groupBy("rule_no", "note")
         .agg(F.count("*").alias("n_rows"), F.bool_or("is_excuse").alias("is_excused"))
         .join(F.broadcast(_rule_table(notes.sparkSession, rules)), "rule_no")
         .where("n_rows > allowed_rows AND NOT is_excused")
-        .select(*_RULE_KEY, F.array_join("note", ",", "").alias("value"), "n_rows")
+        .select(*_RULE_KEY, value.alias("value"), "n_rows")
     )
 
 
