@@ -125,6 +125,13 @@ def test_leaderboards_and_directory_come_in_order(make_payloads):
     assert names(reports.referee_directory(ranking)) == ["Bravo", "Ref A", "Zapata", "de Mora", "Ávila"]
 
 
+def test_a_ledger_that_its_owner_cached_stays_cached(ledger):
+    cached = within_rounds(ledger, 1, 2).cache()
+    marts.match_summary(cached)
+    assert cached.storageLevel.useMemory
+    cached.unpersist()
+
+
 def test_an_unknown_metric_is_refused(ranking):
     with pytest.raises(ValueError, match="corners"):
         reports.leaderboard_page(ranking, "corners")

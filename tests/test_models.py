@@ -12,7 +12,7 @@ from tests.compare import rows_of, stated_result
 from whistlebook.functions.bootstrap import mean_quantiles
 from whistlebook.models import card_factors, comment_kinds, expected_cards, rate_intervals, referee_styles
 from whistlebook.operators.quality import profiling
-from whistlebook.queries import feed
+from whistlebook.queries import analyses, feed
 from whistlebook.sources.constants import constant_table
 
 
@@ -61,6 +61,18 @@ def test_card_factors_solve_their_equations(spark, meetings_per_pair):
     assert found == pytest.approx([*referees, *teams], rel=1e-3)
 
 
+def test_card_factors_count_only_finished_meetings_and_the_sides_own_yellows(spark, make_inputs):
+    cards = [event(10, 1)] * 6 + [event(10, 2)] * 2 + [event(11, 1), event(10, 3), event(10), None]
+    left_out = [{"status": "PreMatch"}, {"referee": None}, {"away": 1}, {"away": None}]
+    rows = [raw_row(f"m{n}", document(season=None, events=cards, **odd)) for n, odd in enumerate([{}, *left_out])]
+    found = rows_of(analyses.adjusted_card_factors(spark, make_inputs(raw_partido=rows).folder).drop("entity"))
+    assert {row[0]: row[1:] for row in found} == {
+        id_of("Ref A"): (2, 8, pytest.approx(1, rel=1e-3)),
+        id_of(1): (1, 6, pytest.approx(26 / 24, rel=1e-3)),
+        id_of(2): (1, 2, pytest.approx(22 / 24, rel=1e-3)),
+    }
+
+
 def test_comment_kinds_are_learned_from_train_rows_alone(make_payloads):
     templates = {6: "Falta de {} (Norte).", 20: "Amarilla para {} (Sur) por una falta.", 31: "{} añade 4 minutos"}
 
@@ -123,6 +135,15 @@ def test_planted_styles_are_found(spark):
     assert styles_of(spark, totals) == [0, 1, 2, 3] * 15
 
 
+def test_styles_of_a_whole_league_are_tight_and_settled(spark, data_root):
+    styles = analyses.referee_style_clusters(spark, str(data_root / "sf0.01"))
+    table = np.array(rows_of(styles, "cluster_id", "rate_amarillas", "rate_faltas", "rate_penaltis"))
+    style, points = table[:, 0].astype(int), (table[:, 1:] - table[:, 1:].mean(axis=0)) / table[:, 1:].std(axis=0)
+    means = np.array([points[style == number].mean(axis=0) for number in range(4)])
+    assert ((points - means[style]) ** 2).sum() < 0.5 * (points**2).sum()
+    assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == style).all()
+
+
 def test_few_distinct_points_get_a_style_each(spark):
     assert styles_of(spark, [(3, 9, 60, 0), (6, 18, 120, 0), (3, 3, 60, 0), (2, 50, 0, 9)]) == [1, 1, 0]
     assert styles_of(spark, [(2, 50, 0, 9)]) == []

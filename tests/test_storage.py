@@ -50,6 +50,12 @@ def test_tables_change_together_or_not_at_all(tables, pairs):
         tables.read("b")
 
 
+def test_rows_of_another_shape_are_refused(tables, pairs):
+    tables.replace("t", pairs(("x", 1)))
+    with pytest.raises(ValueError, match="cannot take"), tables.change() as change:
+        change.append("t", pairs(("y", 2)).withColumnRenamed("value", "amount"))
+
+
 def test_a_much_changed_table_is_rewritten_and_nothing_is_removed(tables, pairs, monkeypatch):
     monkeypatch.setattr(stored_tables, "_VERSIONS_BETWEEN_CHECKS", 3)
     for value in range(3):

@@ -180,8 +180,10 @@ class _Table:
         return f"{self.folder}/{part}/_version={version}"
 
     def write(self, part: str, version: int, rows: DataFrame) -> None:
+        schema = rows.schema.toNullable().toDDL()
+        if self.schemas.setdefault(part, schema) != schema:
+            raise ValueError(f"{self.folder}/{part} holds ({self.schemas[part]}) and cannot take ({schema})")
         rows.write.parquet(self.path(part, version), compression="zstd")
-        self.schemas.setdefault(part, rows.schema.toNullable().toDDL())
         self.parts.setdefault(part, []).append(version)
 
     def scan(self, part: str, versions: Sequence[int]) -> DataFrame:
