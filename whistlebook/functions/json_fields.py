@@ -1,16 +1,17 @@
 """Typed, forgiving reads of known paths in a JSON document.
 
 Fields are declared by path and type. The schema given to `from_json` is derived from the fields that a job asks for,
-so a document is parsed once and everything else in it is skipped. A value that is missing or unreadable is null and
-leaves the other fields alone.
+so a document is parsed once and everything else in it is skipped. Every leaf is parsed as text and cast afterwards,
+because `from_json` refuses quoted numbers. A value that is missing or unreadable is null and leaves the others alone.
 
 The read is SQL text rather than columns because the staging views in the catalog are made of it.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -25,28 +26,48 @@ _ISO_INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d
 _MISSING_SECONDS = r"^(.{16})(?=[Z+-])"
 
 
+class Field(ABC):
+    """Something to read from a JSON object."""
+
+    @abstractmethod
+    def leaves(self) -> list[str]:
+        """The dotted paths, below the object, whose text the field needs."""
+
+    @abstractmethod
+    def sql(self, parent: str) -> str:
+        """The field's value, given the SQL of the parsed object."""
+
+    def sql_for_each(self, parents: str) -> str:
+        """The array of the field's values, given the SQL of an array of parsed objects."""
+        return f"transform({parents}, item -> {self.sql('item')})"
+
+
 @dataclass(frozen=True)
-class Value:
-    """The text or whole number at a dotted path. Escapes are decoded, and a number may be quoted."""
+class Value(Field):
+    """The text or whole number at a path. Escapes are decoded, and a number may be quoted."""
 
     path: str
     sql_type: str = "string"
 
-    def leaves(self) -> dict[str, str]:
-        return {self.path: self.sql_type}
+    def leaves(self) -> list[str]:
+        return [self.path]
 
     def sql(self, parent: str) -> str:
-        return f"{parent}.{self.path}"
+        return f"try_cast({parent}.{self.path} AS {self.sql_type})"
+
+    def sql_for_each(self, parents: str) -> str:
+        # Spark compiles the cast of a whole array, whereas it interprets a cast inside a lambda, and slowly.
+        return f"try_cast({parents}.{self.path} AS array<{self.sql_type}>)"
 
 
 @dataclass(frozen=True)
-class Instant:
+class Instant(Field):
     """The ISO 8601 instant at a path. It must carry `Z` or an offset, so the session's time zone never matters."""
 
     path: str
 
-    def leaves(self) -> dict[str, str]:
-        return {self.path: "string"}
+    def leaves(self) -> list[str]:
+        return [self.path]
 
     def sql(self, parent: str) -> str:
         text = f"{parent}.{self.path}"
@@ -55,20 +76,20 @@ class Instant:
 
 
 @dataclass(frozen=True)
-class Texts:
+class Texts(Field):
     """The non-null elements of the array at a path, as text; empty if there is no array."""
 
     path: str
 
-    def leaves(self) -> dict[str, str]:
-        return {f"{self.path}.{_ELEMENT}": "string"}
+    def leaves(self) -> list[str]:
+        return [f"{self.path}.{_ELEMENT}"]
 
     def sql(self, parent: str) -> str:
         return f"array_compact(coalesce({parent}.{self.path}, array()))"
 
 
 @dataclass(frozen=True)
-class Records:
+class Records(Field):
     """The array at a path with `fields` read from each element; null if there is no array.
 
     Every element keeps its place, whatever it holds. `position` names an extra field with that place, from 0.
@@ -78,47 +99,45 @@ class Records:
     fields: Mapping[str, Field]
     position: str | None = None
 
-    def only(self, names: Collection[str]) -> Records:
+    def only(self, names: Iterable[str]) -> Records:
         """The same array with fewer fields."""
         return replace(self, fields={name: self.fields[name] for name in names})
 
-    def leaves(self) -> dict[str, str]:
-        return {f"{self.path}.{_ELEMENT}.{path}": kind for path, kind in _leaves(self.fields.values()).items()}
+    def leaves(self) -> list[str]:
+        return _leaves(f"{self.path}.{_ELEMENT}", self.fields.values())
 
     def sql(self, parent: str) -> str:
-        position = f"place AS {self.position}, " if self.position else ""
-        return f"transform({parent}.{self.path}, (item, place) -> struct({position}{_named(self.fields, 'item')}))"
+        items = f"{parent}.{self.path}"
+        columns = {self.position: f"transform({items}, (item, place) -> place)"} if self.position else {}
+        columns |= {name: field.sql_for_each(items) for name, field in self.fields.items()}
+        # `arrays_zip` names a field after its argument if that is itself a field.
+        return f"arrays_zip({', '.join(f'struct({values} AS {name}).{name}' for name, values in columns.items())})"
 
 
 @dataclass(frozen=True)
-class Derived:
+class Derived(Field):
     """A value computed from other fields. `formula` receives the SQL of each of them."""
 
     formula: Callable[..., str]
     inputs: Sequence[Field]
 
-    def leaves(self) -> dict[str, str]:
-        return _leaves(self.inputs)
+    def leaves(self) -> list[str]:
+        return [leaf for field in self.inputs for leaf in field.leaves()]
 
     def sql(self, parent: str) -> str:
         return self.formula(*(field.sql(parent) for field in self.inputs))
 
 
-@dataclass(frozen=True)
-class Presence:
+class Presence(Field):
     """Whether the object that the fields are read from exists."""
 
-    def leaves(self) -> dict[str, str]:
-        return {}
+    def leaves(self) -> list[str]:
+        return []
 
     def sql(self, parent: str) -> str:
         return f"{parent} IS NOT NULL"
 
 
-# A field tells the paths it needs with their types (`leaves`), and its SQL given that of the object it sits in.
-Field = Value | Instant | Texts | Records | Derived | Presence
-
-
 def read_fields(rows: DataFrame, document: str, root: str, fields: Mapping[str, Field]) -> DataFrame:
     """Replace the JSON text in the column `document` by `fields`, read below the path `root`. Needs no shuffle."""
     return run_sql(fields_query("documents", document, root, fields), documents=rows)
@@ -127,20 +146,19 @@ def read_fields(rows: DataFrame, document: str, root: str, fields: Mapping[str,
 def fields_query(relation: str, document: str, root: str, fields: Mapping[str, Field]) -> str:
     """`read_fields` as a query of the named relation.
 
-    `from_json` refuses quoted numbers, so every leaf is parsed as text and the whole value is cast afterwards. The
-    result passes through a one-row generator, so that no filter on a field makes Spark parse the document again.
+    The fields pass through a one-row generator, so that no filter on them makes Spark parse the document again.
     """
-    leaves = {f"{root}.{path}": sql_type for path, sql_type in _leaves(fields.values()).items()}
-    as_text = _parsed(document, _schema(dict.fromkeys(leaves, "string")))
+    parsed = _parsed(document, _schema(_leaves(root, fields.values())))
+    values = ", ".join(f"{field.sql('_root')} AS {name}" for name, field in fields.items())
     return f"""
-        SELECT * EXCEPT (_parsed, _typed), {_named(fields, f"_typed.{root}")}
-        FROM (SELECT * EXCEPT ({document}), try_cast({as_text} AS array<{_schema(leaves)}>) AS _parsed FROM {relation})
-        LATERAL VIEW OUTER explode(_parsed) AS _typed
+        WITH parsed AS (SELECT * EXCEPT ({document}), {parsed}.{root} AS _root FROM {relation}),
+             typed AS (SELECT * EXCEPT (_root), array(struct({values})) AS _fields FROM parsed)
+        SELECT * EXCEPT (_fields), inline_outer(_fields) FROM typed
     """
 
 
 def _parsed(document: str, schema: str) -> str:
-    """An array whose only element is `document` as a value of `schema`; null unless the document is valid JSON.
+    """`document` as a value of `schema`; null unless it is valid JSON.
 
     `from_json` is the quick way, but it ignores text after the document, which the `SEAL` shows, and it drops a
     whole array for one element of the wrong type. Only the documents that it finds damaged take the careful way
@@ -150,12 +168,12 @@ def _parsed(document: str, schema: str) -> str:
         f"""concat('{{"body":[', {document}, '],"seal":{SEAL}}}')""",
         f"body array<{schema}>, seal string, damaged string",
     )
-    is_intact = f"parsed.seal = '{SEAL}' AND size(parsed.body) = 1 AND parsed.damaged IS NULL"
-    quick = f"get(filter(array({envelope}), parsed -> {is_intact}), 0).body"
+    is_intact = f"envelope.seal = '{SEAL}' AND size(envelope.body) = 1 AND envelope.damaged IS NULL"
+    quick = f"get(filter(array({envelope}), envelope -> {is_intact}), 0).body[0]"
 
     untyped = _from_json(f"concat('[', {document}, ',{SEAL}]')", "array<string>")
     careful = f"coalesce(try_variant_get(try_parse_json({document}), '$', '{schema}'), {_from_json(document, schema)})"
-    return f"coalesce({quick}, IF(slice({untyped}, 2, 2) = array('{SEAL}'), array({careful}), NULL))"
+    return f"coalesce({quick}, IF(slice({untyped}, 2, 2) = array('{SEAL}'), {careful}, NULL))"
 
 
 def _from_json(text: str, schema: str) -> str:
@@ -164,22 +182,18 @@ def _from_json(text: str, schema: str) -> str:
     return f"from_json({text}, '{schema}', map({listed}))"
 
 
-def _named(fields: Mapping[str, Field], parent: str) -> str:
-    return ", ".join(f"{field.sql(parent)} AS {name}" for name, field in fields.items())
-
-
-def _leaves(fields: Collection[Field]) -> dict[str, str]:
-    return {path: sql_type for field in fields for path, sql_type in field.leaves().items()}
+def _leaves(parent: str, fields: Iterable[Field]) -> list[str]:
+    return [f"{parent}.{leaf}" for field in fields for leaf in field.leaves()]
 
 
-def _schema(leaves: Mapping[str, str]) -> str:
-    """The narrowest SQL type that has a value of the given type at each dotted path."""
-    if "" in leaves:
-        return leaves[""]
-    members = defaultdict(dict)
-    for path, sql_type in leaves.items():
+def _schema(paths: Iterable[str]) -> str:
+    """The narrowest SQL type that has a string at each of the dotted `paths`."""
+    members = defaultdict(list)
+    for path in filter(None, paths):
         step, _, rest = path.partition(".")
-        members[step][rest] = sql_type
+        members[step].append(rest)
+    if not members:
+        return "string"
     if _ELEMENT in members:
         return f"array<{_schema(members[_ELEMENT])}>"
     return f"struct<{', '.join(f'`{name}`: {_schema(below)}' for name, below in members.items())}>"

@@ -32,7 +32,7 @@ def classify_comment_kinds(payloads: DataFrame) -> DataFrame:
     comments = (
         match_documents(payloads, *comment_fields("kind_id", "content"))
         .withColumn("partido_id", surrogate_key("partido_natural_key"))
-        .select("partido_id", F.inline_outer("comments"))
+        .select("partido_id", F.inline("comments"))
         .where(F.col("content").isNotNull())
         .withColumns({"data_split": split, "wording": wording(F.col("content"))})
         .select("partido_id", "comment_pos", "data_split", "kind_id", "wording")

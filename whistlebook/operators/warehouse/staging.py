@@ -15,10 +15,8 @@ def _documents_query(*names: str) -> str:
     return fields_query("payloads", "payload_json", f"next_data.{PAGE_DATA}", document_fields(*names))
 
 
-def _elements_query(feed: str, position: str) -> str:
-    # Given a plain `inline`, Spark would first filter out empty feeds, and compute the feed again to do so.
-    elements = f"SELECT partido_natural_key, inline_outer({feed}) FROM ({_documents_query(feed)})"
-    return f"SELECT * FROM ({elements}) WHERE {position} IS NOT NULL"
+def _elements_query(feed: str) -> str:
+    return f"SELECT partido_natural_key, inline({feed}) FROM ({_documents_query(feed)})"
 
 
 # The staging relations, as queries of the relation `payloads`: the rows of `scan_raw`.
@@ -26,8 +24,8 @@ STAGING_QUERIES = {
     "stg_partido": f"""
         SELECT partido_natural_key, fetched_at, {", ".join(MATCH_FIELDS)} FROM ({_documents_query(*MATCH_FIELDS)})
     """,
-    "stg_evento": _elements_query("events", "event_pos"),
-    "stg_comentario": _elements_query("comments", "comment_pos"),
+    "stg_evento": _elements_query("events"),
+    "stg_comentario": _elements_query("comments"),
 }
 
 
