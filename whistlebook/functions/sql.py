@@ -30,6 +30,6 @@ def run_sql(query: str, **inputs: DataFrame) -> DataFrame:
     """`query` with each relation it reads being the DataFrame given under that name."""
     spark = next(iter(inputs.values())).sparkSession
     verbatim = query.replace("{", "{{").replace("}", "}}")
-    # Spark uncaches the DataFrames that a query is given when it is done with them, so it is given copies.
-    copies = {name: rows.selectExpr("*") for name, rows in inputs.items()}
+    # Spark uncaches the DataFrames that a query is given when it is done with them, so it is given equal ones.
+    copies = {name: rows.where("true") for name, rows in inputs.items()}
     return spark.sql(with_inputs(verbatim, **{name: f"SELECT * FROM {{{name}}}" for name in inputs}), **copies)
