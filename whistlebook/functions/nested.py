@@ -28,6 +28,11 @@ def count_where(items: Column | str, test: Callable[[Column], Column]) -> Column
     return F.array_size(F.filter(or_empty(items), test)).cast("bigint")
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once however often the body's lambdas use it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def computed_once(value: Column) -> Column:
     """A costly value as a one-row generator, for use in `withColumn`.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whistlebook.codes import PLAYED
-from whistlebook.functions.nested import struct_of
+from whistlebook.functions.nested import using
 from whistlebook.operators.generic.sequences import look_back, number_rows, running_totals
 from whistlebook.operators.pages.extraction import with_page_fields
 from whistlebook.operators.pages.match_document import document_fields, event_fields
@@ -60,12 +60,11 @@ def _snapshots(responses: DataFrame) -> DataFrame:
     """Each distinct fetch of a finished match with the events it has `shown`: the first of each non-null id."""
     compared = ("feed_event_id", *_VERSIONED_FIELDS)
 
-    def is_first_of_its_id(event: Column) -> Column:
-        return F.array_position("events.feed_event_id", event.feed_event_id) == event.event_pos + 1
+    def first_of_each(ids: Column) -> Column:
+        return F.filter("events", lambda event: F.array_position(ids, event.feed_event_id) == event.event_pos + 1)
 
-    shown = F.transform(
-        F.filter("events", is_first_of_its_id), lambda event: struct_of(**{name: event[name] for name in compared})
-    )
+    firsts = using(F.col("events.feed_event_id"), first_of_each)
+    shown = F.transform(firsts, lambda event: event.dropFields("event_pos"))
     return (
         with_page_fields(responses, document_fields("status", *event_fields(*compared)))
         .where((F.col("status") == PLAYED) & F.col("events").isNotNull())

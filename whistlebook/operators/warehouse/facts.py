@@ -7,11 +7,13 @@ cards to staff and cards later revoked all stay.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whistlebook.codes import CARD_TYPES, REVIEW_RESULTS, REVIEW_TYPES, SIDES
-from whistlebook.functions.nested import computed_once, count_where, or_empty, struct_of
+from whistlebook.functions.nested import computed_once, or_empty, struct_of
 from whistlebook.functions.text import mention_fits
 from whistlebook.functions.values import label_of, surrogate_key
 from whistlebook.operators.generic.skew import lookup_join
@@ -45,7 +47,7 @@ def review_rows(sheets: DataFrame) -> DataFrame:
 
 
 def with_foul_teams(sheets: DataFrame, teams: DataFrame) -> DataFrame:
-    """Give each of a sheet's `fouls` the `equipo_id` of the side it names. A match that lacks a side has no fouls.
+    """Give each text in a sheet's `fouls` the `equipo_id` of the side it names. A match lacking a side has none.
 
     The commentary gives a short form of the team's name, which is looked for in the two sides' canonical names. If
     it fits both, the foul goes to the home side and `is_ambiguous`.
@@ -55,10 +57,10 @@ def with_foul_teams(sheets: DataFrame, teams: DataFrame) -> DataFrame:
         names = teams.select(F.col("equipo_feed_id").alias(key), F.lower("nombre_canonico").alias(f"_name_{side}"))
         sheets = lookup_join(sheets, names, [key], "left")
 
-    def attributed(foul: Column, mention: Column) -> Column:
-        fits_home, fits_away = (mention_fits(mention, F.col(f"_name_{side}")) for side in SIDES)
+    def attributed(mention: Column, text: Column) -> Column:
+        fits_home, fits_away = (mention_fits(text, F.col(f"_name_{side}")) for side in SIDES)
         team = F.when(fits_home, F.col("equipo_local_id")).when(fits_away, F.col("equipo_visitante_id"))
-        return foul.withField("equipo_id", team).withField("is_ambiguous", fits_home & fits_away)
+        return mention.withField("equipo_id", team).withField("is_ambiguous", fits_home & fits_away)
 
     has_sides = F.col("equipo_local_id").isNotNull() & F.col("equipo_visitante_id").isNotNull()
     fouls = F.zip_with("fouls", F.transform("fouls.equipo_texto", F.lower), attributed)
@@ -68,7 +70,7 @@ def with_foul_teams(sheets: DataFrame, teams: DataFrame) -> DataFrame:
 
 def team_fouls(team: Column) -> Column:
     """The number of fouls that `with_foul_teams` gave to one team of a sheet."""
-    return count_where("fouls", lambda foul: foul.equipo_id == team)
+    return _foul_count(lambda mention: mention.equipo_id == team)
 
 
 def fouls_by_team() -> Column:
@@ -79,7 +81,12 @@ def fouls_by_team() -> Column:
 
 def match_fouls() -> Column:
     """The number of a sheet's attributed fouls. It is null, not 0, if there are none: the commentary is missing."""
-    return F.nullifzero(count_where("fouls", lambda foul: foul.equipo_id.isNotNull()))
+    return F.nullifzero(_foul_count(lambda mention: mention.equipo_id.isNotNull()))
+
+
+def foul_rows(sheets: DataFrame, teams: DataFrame) -> DataFrame:
+    """One row per foul comment, at `comment_pos`, whether or not it names a side."""
+    return unnest(with_foul_teams(sheets, teams), "fouls").withColumn("comment_pos", F.explode("places"))
 
 
 def team_foul_rows(sheets: DataFrame, teams: DataFrame) -> DataFrame:
@@ -124,8 +131,7 @@ def fact_var_reviews(sheets: DataFrame) -> DataFrame:
 
 def attribute_fouls(sheets: DataFrame, teams: DataFrame) -> DataFrame:
     """One row per foul comment, with the text that names a team and the side it was resolved to, if any."""
-    fouls = unnest(with_foul_teams(sheets, teams), "fouls")
-    return fouls.select("partido_id", "comment_pos", "equipo_texto", "equipo_id", "is_ambiguous")
+    return foul_rows(sheets, teams).select("partido_id", "comment_pos", "equipo_texto", "equipo_id", "is_ambiguous")
 
 
 def fact_fouls(sheets: DataFrame, teams: DataFrame) -> DataFrame:
@@ -138,6 +144,10 @@ def fact_added_time(sheets: DataFrame) -> DataFrame:
     return added_time_rows(sheets).select("partido_id", "minutos_primera", "minutos_segunda")
 
 
+def _foul_count(test: Callable[[Column], Column]) -> Column:
+    return F.size(F.flatten(F.filter("fouls", test).places)).cast("bigint")
+
+
 def _event_keys(id_column: str) -> list[Column | str]:
     return [surrogate_key("feed_event_id").alias(id_column), "feed_event_id", "partido_id"]
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from whistlebook import codes
-from whistlebook.functions.nested import count_where, or_empty, struct_of
+from whistlebook.functions.nested import count_where, or_empty, struct_of, using
 from whistlebook.functions.text import announced_minutes, team_mention
 from whistlebook.operators.pages.match_document import comment_fields, event_fields
 
@@ -74,12 +74,23 @@ def players() -> Section:
 
 
 def fouls() -> Section:
-    """`fouls`: the place of each foul comment and `equipo_texto`, the text by which it names a team."""
+    """`fouls`: each distinct `equipo_texto` by which foul comments name a team, with the `places` of those comments.
+
+    A match has dozens of fouls but only a few such texts, so grouping them here spares every later step.
+    """
+
+    def grouped(mentions: Column) -> Column:
+        def with_places(text: Column) -> Column:
+            alike = F.filter(mentions, lambda mention: mention.text.eqNullSafe(text))
+            return struct_of(equipo_texto=text, places=alike.place)
+
+        return F.transform(F.array_distinct(mentions.text), with_places)
+
     mentions = F.transform(
         comments_of_kind(codes.FOUL_COMMENT),
-        lambda comment: struct_of(comment_pos=comment.comment_pos, equipo_texto=team_mention(comment.content)),
+        lambda comment: struct_of(place=comment.comment_pos, text=team_mention(comment.content)),
     )
-    return Section(comment_fields("kind_id", "content"), {"fouls": mentions})
+    return Section(comment_fields("kind_id", "content"), {"fouls": using(mentions, grouped)})
 
 
 def added_time() -> Section:

@@ -32,6 +32,9 @@ _WITHDRAWN = "withdrawn"
 # then at least doubled, so each row is rewritten only a few times on average.
 _VERSIONS_BETWEEN_CHECKS = 16
 
+# A table of this many versions is rewritten whatever they weigh, since each one is a folder to list on every read.
+_MAX_VERSIONS = 1024
+
 
 class Tables:
     """The stored tables in one folder. A DataFrame read from them keeps its rows when they change later."""
@@ -207,7 +210,7 @@ class _Table:
         if len(self.parts[_ROWS]) % _VERSIONS_BETWEEN_CHECKS:
             return False
         first, *later = (Folder(self.spark, self.path(_ROWS, version)).size() for version in self.parts[_ROWS])
-        return sum(later) > first
+        return sum(later) > first or len(later) + 1 >= _MAX_VERSIONS
 
     def unused_paths(self, before: int) -> Iterator[str]:
         for part in (_ROWS, _WITHDRAWN):

@@ -79,7 +79,7 @@ class TableStreamJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._tables = Tables(spark, self.folder)
+        self.tables = Tables(spark, self.folder)
 
     @abstractmethod
     def apply(self, batch: DataFrame, change: Change) -> None:
@@ -90,13 +90,13 @@ class TableStreamJob(StreamJob):
             # A batch must be computed exactly once, even one already stored, for the stream's state to advance.
             # Reading it back in the job's own session restores adaptive execution, which streams turn off.
             rows = materialize(batch, "batch", reader=self.spark)
-            if self._tables.position() != batch_id and not rows.isEmpty():
-                with self._tables.change(position=batch_id) as change:
+            if self.tables.position() != batch_id and not rows.isEmpty():
+                with self.tables.change(position=batch_id) as change:
                     self.apply(rows, change)
 
     def stored(self, name: str) -> DataFrame:
         """One of the job's tables as of the last completed batch."""
-        return self._tables.read(name) if name in self._tables else no_rows(self.spark, self.schemas[name])
+        return self.tables.read(name) if name in self.tables else no_rows(self.spark, self.schemas[name])
 
     def result(self) -> DataFrame:
         return self.stored(next(iter(self.schemas)))
