@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whistlebook.codes import PLAYED
-from whistlebook.functions.nested import using
+from whistlebook.functions.nested import or_empty, struct_of, using
 from whistlebook.operators.generic.sequences import look_back, number_rows, running_totals
 from whistlebook.operators.pages.extraction import with_page_fields
 from whistlebook.operators.pages.match_document import document_fields, event_fields
@@ -38,11 +38,10 @@ def event_version_history(responses: DataFrame) -> DataFrame:
     A version opens at the fetch that first shows it and closes at the first that does not. Only these changes are
     unnested, so polling an unchanged page adds next to nothing.
     """
-    shown, previous = F.col("shown"), F.coalesce("previous", F.array())
-    closing = F.transform(F.array_except(previous, shown), lambda version: version.withField("opens", F.lit(0)))
-    opening = F.transform(F.array_except(shown, previous), lambda version: version.withField("opens", F.lit(1)))
-    changes = _changed_fetches(_snapshots(responses), "shown").select(
-        "url", "fetch_no", "fetched_at", F.inline(F.concat(closing, opening))
+    changes = (
+        _changed_fetches(_snapshots(responses), "shown")
+        .select("url", "fetch_no", "fetched_at", F.inline(_differences(or_empty("previous"), F.col("shown"))))
+        .select("url", "fetch_no", "fetched_at", "opens", "version.*")
     )
     event = ["url", "feed_event_id"]
     return (
@@ -57,14 +56,17 @@ def event_version_history(responses: DataFrame) -> DataFrame:
 
 
 def _snapshots(responses: DataFrame) -> DataFrame:
-    """Each distinct fetch of a finished match with the events it has `shown`: the first of each non-null id."""
+    """Each distinct fetch of a finished match with the event versions it has `shown`: the first of each non-null id."""
     compared = ("feed_event_id", *_VERSIONED_FIELDS)
 
-    def first_of_each(ids: Column) -> Column:
-        return F.filter("events", lambda event: F.array_position(ids, event.feed_event_id) == event.event_pos + 1)
+    def keyed(event: Column) -> Column:
+        return struct_of(event_id=event.feed_event_id, position=event.event_pos, version=event.dropFields("event_pos"))
 
-    firsts = using(F.col("events.feed_event_id"), first_of_each)
-    shown = F.transform(firsts, lambda event: event.dropFields("event_pos"))
+    def first_of_each(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, place: ~item.event_id.eqNullSafe(F.get(ordered, place - 1).event_id))
+
+    # Null ids sort first and equal the null before the array's start, so they are left out too.
+    shown = using(F.sort_array(F.transform("events", keyed)), first_of_each).version
     return (
         with_page_fields(responses, document_fields("status", *event_fields(*compared)))
         .where((F.col("status") == PLAYED) & F.col("events").isNotNull())
@@ -73,6 +75,23 @@ def _snapshots(responses: DataFrame) -> DataFrame:
     )
 
 
+def _differences(before: Column, after: Column) -> Column:
+    """Each `version` that is in just one of two arrays, with `opens` 1 if that is `after` and 0 if it is `before`.
+
+    Sorting puts a version that is in both next to itself. `array_except` would compare all pairs of structs.
+    """
+
+    def unpaired(ordered: Column) -> Column:
+        def differs(item: Column, neighbour: Column) -> Column:
+            return ~item.version.eqNullSafe(F.get(ordered, neighbour).version)
+
+        return F.filter(ordered, lambda item, place: differs(item, place - 1) & differs(item, place + 1))
+
+    closing = F.transform(before, lambda version: struct_of(version=version, opens=F.lit(0)))
+    opening = F.transform(after, lambda version: struct_of(version=version, opens=F.lit(1)))
+    return using(F.sort_array(F.concat(closing, opening)), unpaired)
+
+
 def _changed_fetches(fetches: DataFrame, column: str) -> DataFrame:
     """The fetches at which a page's `column` differs from its `previous` value, with their `fetch_no` in the page."""
     numbered = number_rows(fetches, ["url"], ["fetched_at", "seq"], "fetch_no")
