@@ -48,6 +48,11 @@ def test_each_layer_has_its_own_namespace(spark, published):
         assert {table.name: table.tableType for table in listed} == dict.fromkeys(LAYERS[layer], kind)
 
 
+def test_a_warehouse_cannot_take_over_another_s_databases(spark, published, golden_dir, tmp_path):
+    with pytest.raises(ValueError, match="belongs to"):
+        Warehouse(spark, tmp_path, published.prefix).publish(Inputs(spark, golden_dir))
+
+
 @pytest.fixture(scope="module")
 def direct_ledger(published):
     return ledger_of(*built_afresh(published.relation("raw_partido")))
@@ -90,8 +95,8 @@ def test_all_rules_run_and_only_the_undecided_review_fails(published):
 def test_a_stopped_publish_keeps_the_last_build_and_the_next_replaces_it(spark, make_inputs, tmp_path):
     inputs = make_inputs(raw_partido=golden.RAW_ROWS, match_responses=[response(1, "g1", 1), response(2, "g2", 1)])
     warehouse = new_warehouse(spark, tmp_path)
+    warehouse.publish(inputs)
     warehouse.raw.load(inputs.read("raw_partido"))
-    warehouse.publish()
     warehouse.raw.upsert(inputs.read("match_responses"))
     with stopped_before_commit(), pytest.raises(Stop):
         warehouse.publish()

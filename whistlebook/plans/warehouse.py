@@ -128,9 +128,13 @@ class Warehouse:
         return run_data_tests(relations, self.findings)
 
     def compact(self) -> list[str]:
-        """Rewrite the raw table in one piece, and return the folders that are no longer used. Nothing is removed."""
+        """Rewrite the raw table in one piece, and return the paths that neither a table nor the catalog still uses.
+
+        Nothing is removed.
+        """
         self.raw.tables.compact()
-        self._register_raw(None)
+        if self.silver.version():
+            self.attach()
         stored = (self.raw.tables, self.silver, self.serving, self.findings.tables)
         return [path for tables in stored for path in tables.unused_paths()]
 
@@ -140,10 +144,12 @@ class Warehouse:
     def _register_raw(self, inputs: Inputs | None) -> None:
         for layer in LAYERS:
             create_namespace(self.spark, f"{self.prefix}{layer}", f"{self.folder}/{layer}")
+        name = self._qualified("raw_partido")
         if inputs is None:
-            self.raw.register(self._qualified("raw_partido"))
+            self.raw.register(name)
         else:
-            inputs.register("raw_partido", self._qualified("raw_partido"))
+            inputs.register("raw_partido", f"{name}_input")
+            register_view(self.spark, name, f"SELECT * FROM {name}_input")
 
     def _register_layers(self) -> None:
         for name in LAYERS["silver"]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whistlebook.operators.pages.match_document import comment_fields, event_fields
@@ -108,10 +108,11 @@ def _both_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 def _tested_relations(spark: SparkSession, data_dir: str, **staged: tuple[str, ...]) -> dict[str, DataFrame]:
     """The raw table, the silver relations and the given fields of `staged` relations, all from one parse."""
-    feeds = (
-        Section(fields, {name: F.arrays_zip(*(F.col(field).alias(field.partition(".")[2]) for field in fields))})
-        for name, fields in staged.items()
-    )
+
+    def only(fields: tuple[str, ...]) -> Column:
+        return F.arrays_zip(*(F.col(field).alias(field.partition(".")[2]) for field in fields))
+
+    feeds = (Section(fields, {name: only(fields)}) for name, fields in staged.items())
     sheets, teams = sheets_and_teams(payloads(spark, data_dir), *silver_sections(), *feeds)
     return {
         "raw_partido": table(spark, data_dir, "raw_partido"),

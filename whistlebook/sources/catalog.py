@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -11,8 +12,12 @@ from whistlebook.sources.folder import Folder
 
 
 def create_namespace(spark: SparkSession, name: str, path: str) -> None:
-    """Create a database at `path`, unless there is one of that name."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {literal(Folder(spark, path).uri)}")
+    """Create a database at `path` unless it is there. One of that name elsewhere is someone else's, and is refused."""
+    location = Folder(spark, path).uri
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {literal(location)}")
+    taken = Folder(spark, unquote(spark.catalog.getDatabase(name).locationUri)).uri
+    if taken != location:
+        raise ValueError(f"The database {name} belongs to {taken}, not to {location}")
 
 
 def register_parquet(spark: SparkSession, name: str, schema: str, path: str) -> None:
