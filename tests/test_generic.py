@@ -1,6 +1,7 @@
 """The building blocks for hot keys: the same results as plain windows and searches, with the work spread out."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -33,9 +34,9 @@ def test_sequences_equal_plain_windows(skewed):
     assert rows_of(found) == rows_of(skewed.withColumns(running | moving(plain)))
 
 
-def test_a_hot_group_is_cut_into_even_slices(spark, skewed):
-    slices = spark.read.parquet(*sequences.number_rows(skewed, ["g"], ["o"], "n").inputFiles())
-    assert max(size for _, size in rows_of(slices.groupBy("_slice").count())) < 6000 / 5
+def test_a_hot_group_is_numbered_by_evenly_loaded_tasks(skewed):
+    numbered = sequences.number_rows(skewed, ["g"], ["o"], "n").withColumn("task", F.spark_partition_id())
+    assert max(Counter(task for task, _ in rows_of(numbered, "task", "n")).values()) < 6000 / 5
 
 
 def test_first_per_prunes_before_the_shuffle(skewed):

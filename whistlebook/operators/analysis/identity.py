@@ -14,6 +14,7 @@ from whistlebook.operators.generic.components import connected_groups
 from whistlebook.operators.generic.skew import lookup_join
 from whistlebook.operators.warehouse.dimensions import referee_mentions
 from whistlebook.operators.warehouse.staging import match_documents, pivot_officials
+from whistlebook.session import shuffle_partitions
 from whistlebook.sources.scratch import materialize
 
 _FIXTURE = ("jornada", "equipo_local_feed_id", "equipo_visitante_feed_id", "temporada_opta_id")
@@ -50,7 +51,7 @@ def group_spellings(names: DataFrame) -> DataFrame:
     folded = materialize(names.withColumn("node", folded_name("nombre_canonico")), "names")
     kept, gap = F.col("kept"), F.col("gap")
     # Each name grows into dozens of links, so the number of tasks must not follow the small size of the names.
-    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(names.sparkSession)
     memberships = (
         folded.select("node")
         .repartition(tasks, "node")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from whistlebook.operators.generic.skew import lookup_join
+from whistlebook.session import shuffle_partitions
 from whistlebook.sources.scratch import materialize
 
 _ROWS_PER_BLOCK = 250
@@ -37,7 +38,8 @@ def running_totals(
     )
 
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within_slice = sliced.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+    slice_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    within_slice = slice_per_task.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
     # Only a slice's first group can continue from an earlier slice, so `carried` has fewer rows than there are slices.
     return (
         lookup_join(within_slice, F.broadcast(carried), piece, "left")
