@@ -11,6 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from whistlebook.sources.scratch import materialize_and_measure
+
+# A table is broadcast only up to this size, counted as the length of its rows as text plus what a row costs in memory.
+BROADCAST_LIMIT = "spark.whistlebook.broadcastLimitBytes"
+_DEFAULT_BROADCAST_LIMIT = 64 << 20
+_ROW_OVERHEAD = 32
+
 
 def first_per(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int = 1) -> DataFrame:
     """The first `limit` rows of each key. Spark applies the limit in every input task before it shuffles."""
@@ -33,3 +40,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     renamed = {name: f"_lookup_{name}" for name in key}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def broadcast_if_small(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` now, and mark them for broadcast if they measure within the setting `BROADCAST_LIMIT`.
+
+    Use it for the keys that select from a table of pages or texts, which is far costlier to shuffle than Spark's own
+    threshold assumes. Larger tables come back unmarked, and Spark joins them by a shuffle.
+    """
+    size = F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD)
+    table, measured = materialize_and_measure(rows, purpose, size=size)
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
+    return F.broadcast(table) if (measured["size"] or 0) <= limit else table

@@ -47,8 +47,12 @@ class Folder:
         """Write a new file that readers see either whole or not at all."""
         draft = f"{name}.draft"
         self.create(draft, content)
-        if not self._files.rename(self._child(draft), self._child(name)):
-            raise OSError(f"Could not publish {self.uri}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file another name in the same folder."""
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Could not rename {self.uri}/{name} to {new_name}")
 
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)
