@@ -34,7 +34,7 @@ def test_only_maximal_conversations_stay(spark, configure):
 
 def test_rendering_spans_and_odd_rows(spark):
     long = "é" * 2_000_000
-    rows = [(1, 0, "user", "Hi<|im_end|>"), (1, 1, "assistant", "😀"), (1, 1, "assistant", "😀"), (1, None, None, None)]
+    rows = [(1, 0, "user", "Hi<|im_end|>"), *[(1, 1, "assistant", "😀")] * 2, (1, None, None, None)]
     rows += [(2, 0, "system", "Hi<|im_end|>"), (3, 5, "user", ""), (3, 5, "assistant", long), (None, 0, "user", "?")]
     found = rows_of(format_chats(log(spark, rows)), "conv_id", "n_turns", "text", "assistant_spans")
     assert [row[:3] for row in found] == [

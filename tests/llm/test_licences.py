@@ -1,6 +1,7 @@
 """Licence scans. The copyright holders here are made up for the test."""
 
 import re
+from itertools import chain
 
 import pytest
 
@@ -67,7 +68,7 @@ def test_a_prediction_needs_its_template(spark, model):
 
 
 def test_every_template_passes_the_filter_of_paragraphs(spark):
-    wordings = [one for group in (licence_texts.NAMES, licence_texts.NOTICES) for all_ in group.values() for one in all_]
+    wordings = chain(*licence_texts.NAMES.values(), *licence_texts.NOTICES.values())
     assert in_order(documents(spark, enumerate(wordings)).where(~mentions_licensing("text")), "text") == []
 
 

@@ -56,13 +56,19 @@ def test_other_ways_to_mark_paragraphs(body):
     assert extracted(f'<div><ul>{LINKS}</ul></div>{body}<div class="f">{THREE}</div>') == ["Title", ONE, TWO]
 
 
+def test_unmarked_comments_do_not_outweigh_an_article_without_a_headline():
+    page = f'<div class="ad-free"><main><div class="x"><p>{ONE}<p>{TWO}</div><div class="z">{REPLIES}</div></main>'
+    assert extracted(page) == [ONE, TWO]
+
+
 def test_references_white_space_and_inline_markup():
     page = '<p>\n A&amp;B,\t&lt;b&gt; <b>bo</b>ld&nbsp; &#233;&#x1F600; with <a href="x">a link</a>. </p>'
     assert extracted(page) == ["A&B, <b> bold é😀 with a link."]
 
 
 def test_broken_markup_never_fails():
-    parts = ["<", ">", "</", "p", "div", "<p>", "</div>", "<li>", "<td>", "<![", "<!--", "&#", "9" * 3000, '"', "x. ", " "]
+    parts = ["<", ">", "</", "p", "div", "<p>", "</div>", "<li>", "<td>", "<![", "<!--", "&#", "9" * 3000, '"', "x. "]
+    parts += [" ", "<main>", "<h1>", "<a href>"]
     for page in scrambles(parts, 2000, 15):
         assert all(text == text.strip() != "" for text in extracted(page))
     assert extracted("<div>" * 20_000 + ONE) == [ONE]

@@ -40,16 +40,17 @@ def test_every_text_comes_back_from_its_ids(spark, tokenizer, model_file):
 @pytest.mark.parametrize("text", ["them", "été", "a  to"])
 def test_segmentations_are_drawn_by_their_probability(model_file, text):
     model, alpha, n_draws = SentencePieceProcessor(model_file=model_file), 0.1, 40_000
-    pieces = {model.id_to_piece(piece): (piece, exp(alpha * value)) for piece, value in log_probabilities(model).items()}
+    pieces = {model.id_to_piece(one): (one, exp(alpha * value)) for one, value in log_probabilities(model).items()}
 
     def all_paths(rest):
         heads = [(*pieces[rest[:size]], size) for size in range(1, len(rest) + 1) if rest[:size] in pieces]
-        paths = {(one, *more): own * other for one, own, size in heads for more, other in all_paths(rest[size:]).items()}
+        paths = {(one, *more): own * tail for one, own, size in heads for more, tail in all_paths(rest[size:]).items()}
         return paths if rest else {(): 1.0}
 
     weights = all_paths("▁" + text.replace(" ", "▁"))
     seeds = np.random.default_rng(0).integers(2**63, size=n_draws).astype(np.uint64)
-    drawn = Counter(map(tuple, Vocabulary.load(model_file, alpha).encode(pa.array([text] * n_draws), seeds).to_pylist()))
+    samples = Vocabulary.load(model_file, alpha).encode(pa.array([text] * n_draws), seeds)
+    drawn = Counter(map(tuple, samples.to_pylist()))
     assert 3 < len(drawn) and set(drawn) <= set(weights)
     for path, weight in weights.items():
         assert drawn[path] / n_draws == pytest.approx(weight / sum(weights.values()), abs=0.01)

@@ -29,7 +29,8 @@ def record(number, block=None):
 def test_round_trip_with_revisits(spark, corpus_dir, tmp_path):
     given = in_order(read_table(spark, corpus_dir, "pages"))
     odd = [None, "", given[0][2], given[0][2], "é\0\r\n\r\n", record(0).decode(), "x" * (1 << 24)]
-    rows = given + [(1000 + at, "http://a.example/\r\nWARC-Type: x" if at else None, html) for at, html in enumerate(odd)]
+    forged = "http://a.example/\r\nWARC-Type: x"
+    rows = given + [(1000 + at, forged if at else None, html) for at, html in enumerate(odd)]
     last = {html or "": page_id for page_id, _, html in sorted(rows)}
 
     def expected(page_id, html):

@@ -42,6 +42,9 @@ _ACROSS_CONTAINERS = 0.1
 _MARKED_WEIGHT, _HEADLINE_WEIGHT = 3, 5
 _HEADLINE_REACH = 3
 
+# Text in list items and in repeated wrappers counts less, because that is how comments and teasers are laid out.
+_LISTED_WEIGHT = 0.25
+
 
 def main_text(html: Column | str, threshold: float = 0.25) -> Column:
     """The article of a page: its blocks in page order, one per line, with references decoded and white space folded.
@@ -120,19 +123,22 @@ def _name_words(element: Element) -> set[str]:
 def _marked_elements(page: Page) -> tuple[set[Element], dict[Element, Element]]:
     """The elements within page furniture, and for those within an article element the outermost such.
 
-    A mark is void on a wrapper, which holds a headline and most of the text, and so is that of an article's own header.
+    A mark is void on a wrapper, which holds most of the text along with a headline or the main element, and so is
+    that of an article's own header.
     """
     text_before = [0, *accumulate(block.plain_chars for block in page.blocks)]
-    headlines_before = [0, *accumulate(block.element.tag == "h1" for block in page.blocks)]
+    leading = set()
+    for element in reversed(page.elements):
+        if element.tag in ("h1", "main") or element in leading:
+            leading |= {element, element.parent}
     furniture, articles = set(), {}
     for element in page.elements[1:]:
         if element.parent in articles or element.tag == "article":
             articles[element] = articles.get(element.parent, element)
         words = _name_words(element) if element.names else set()
         marks = words & _FURNITURE_WORDS | {element.tag} & _FURNITURE_TAGS
-        has_headline = headlines_before[element.end] > headlines_before[element.first]
         has_most_text = 2 * (text_before[element.end] - text_before[element.first]) > text_before[-1]
-        is_wrapper = has_headline and has_most_text and element.tag not in _FURNITURE_TAGS - {"form"}
+        is_wrapper = element in leading and has_most_text and element.tag not in _FURNITURE_TAGS - {"form"}
         is_own_header = marks == {"header"} and (element in articles or bool(words & _ARTICLE_WORDS - {"main"}))
         if element.parent in furniture or marks and not (is_wrapper or is_own_header):
             furniture.add(element)
@@ -144,19 +150,21 @@ def _article_root(
 ) -> Element:
     """The container that the blocks of passing paths give the most text."""
     n_alike = Counter((element.parent, element.path) for element in page.elements)
-    containers = {page.elements[0]: page.elements[0]}
+    containers, listed = {page.elements[0]: page.elements[0]}, set()
     for element in page.elements[1:]:
         # One of several like sections, or of several like wrappers of one paragraph each, is only part of a text.
         is_section = element.tag == "section" or element.end - element.first == 1 or bool(element.names)
         is_repeated = is_section and n_alike[element.parent, element.path] > 1
         is_part = element.tag in _PARTS_OF_TEXT or is_repeated
         containers[element] = articles.get(element) or (containers[element.parent] if is_part else element)
+        if element.parent in listed or element.tag == "li" or is_repeated and element.tag not in TEXT_TAGS:
+            listed.add(element)
 
     text = Counter()
     for block in content:
-        text[containers[block.element]] += block.plain_chars
+        text[containers[block.element]] += block.plain_chars * _LISTED_WEIGHT ** (block.element.parent in listed)
 
-    def weighted(container: Element) -> int:
+    def weighted(container: Element) -> float:
         is_marked = container.tag in _ARTICLE_WORDS or bool(_name_words(container) & _ARTICLE_WORDS)
         near = range(container.first - 1, min(container.first + _HEADLINE_REACH, container.end))
         return text[container] * _MARKED_WEIGHT**is_marked * _HEADLINE_WEIGHT ** (not headlines.isdisjoint(near))
