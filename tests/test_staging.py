@@ -90,3 +90,27 @@ def test_every_element_of_a_feed_keeps_its_place(make_payloads):
         (6, 12, None, None, None),
     ]
     assert rows_of(staging.stage_comments(payloads), "comment_pos", "content") == [(0, "ñ" * 20_000), (1, None)]
+
+
+@pytest.mark.parametrize("sibling", ["null", '"junk"'])
+def test_extreme_but_valid_documents_are_read_alike_whether_or_not_an_element_is_junk(make_payloads, sibling):
+    def text(minute="12", content="short", other="1"):
+        card = '{"match_event_kind": {"id": 10}, "minute": %s}'
+        comments = f'{{"comments": [{{"content": "{content}"}}]}}'
+        feeds = f'"events": [{card % minute}, {sibling}, {card % 30}], "data": {comments}'
+        return f'{{"other_json_scripts": [{other}], "next_data": {{"props": {{"pageProps": {{{feeds}}}}}}}}}'
+
+    huge, long = "7" * 1100, 20_100_000
+    documents = {
+        "long number": (text(minute=huge), None),
+        "fraction": (text(minute="12.0"), None),
+        "long number elsewhere": (text(other=huge), 12),
+        "deep nesting elsewhere": (text(other="[" * 1100 + "]" * 1100), 12),
+        "repeated key elsewhere": (text(other='{"a": 1, "a": 2}'), 12),
+        "long comment": (text(content="x" * long), 12),
+    }
+    payloads = make_payloads(*(raw_row(key, payload_json=body) for key, (body, _) in documents.items()))
+    assert rows_of(staging.stage_events(payloads), "partido_natural_key", "event_pos", "kind_id", "minuto") == [
+        (key, *row) for key in sorted(documents) for row in [(0, 10, documents[key][1]), (1, None, None), (2, 10, 30)]
+    ]
+    assert rows_of(staging.stage_comments(payloads).selectExpr("length(content)")) == [(5,)] * 5 + [(long,)]

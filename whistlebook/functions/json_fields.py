@@ -148,7 +148,7 @@ def fields_query(relation: str, document: str, root: str, fields: Mapping[str, F
 
     The fields pass through a one-row generator, so that no filter on them makes Spark parse the document again.
     """
-    parsed = _parsed(document, _schema(_leaves(root, fields.values())))
+    parsed = _parsed(document, _leaves(root, fields.values()))
     values = ", ".join(f"{field.sql('_root')} AS {name}" for name, field in fields.items())
     return f"""
         WITH parsed AS (SELECT * EXCEPT ({document}), {parsed}.{root} AS _root FROM {relation}),
@@ -157,23 +157,35 @@ def fields_query(relation: str, document: str, root: str, fields: Mapping[str, F
     """
 
 
-def _parsed(document: str, schema: str) -> str:
-    """`document` as a value of `schema`; null unless it is valid JSON.
+def _parsed(document: str, paths: Sequence[str]) -> str:
+    """`document` as a value of the schema that `paths` have; null unless it is a valid JSON object.
 
-    `from_json` is the quick way, but it ignores text after the document, which the `SEAL` shows, and it drops a
-    whole array for one element of the wrong type. Only the documents that it finds damaged take the careful way
-    through a variant, which nulls nothing but the offending value.
+    One `from_json` is the quick way, but it ignores text after the document, which the `SEAL` shows, and it drops a
+    whole array for one element of the wrong type. Only the documents that it finds damaged take the careful way, which
+    parses each element of an array by itself. Both use the same parser, and so read every value alike.
     """
     envelope = _from_json(
         f"""concat('{{"body":[', {document}, '],"seal":{SEAL}}}')""",
-        f"body array<{schema}>, seal string, damaged string",
+        f"body array<{_schema(paths)}>, seal string, damaged string",
     )
     is_intact = f"envelope.seal = '{SEAL}' AND size(envelope.body) = 1 AND envelope.damaged IS NULL"
     quick = f"get(filter(array({envelope}), envelope -> {is_intact}), 0).body[0]"
 
-    untyped = _from_json(f"concat('[', {document}, ',{SEAL}]')", "array<string>")
-    careful = f"coalesce(try_variant_get(try_parse_json({document}), '$', '{schema}'), {_from_json(document, schema)})"
-    return f"coalesce({quick}, IF(slice({untyped}, 2, 2) = array('{SEAL}'), {careful}, NULL))"
+    seals = _from_json(f"""concat('[', {document}, ',{{"_seal":{SEAL}}}]')""", "array<struct<_seal: string>>")
+    outline = _from_json(document, _schema(paths, elements_as_text=True))
+    careful = f"transform(array({outline}), outline -> {_with_elements_parsed('outline', paths)})[0]"
+    return f"coalesce({quick}, IF(slice({seals}._seal, 2, 2) = array('{SEAL}'), {careful}, NULL))"
+
+
+def _with_elements_parsed(outline: str, paths: Sequence[str]) -> str:
+    """The value `outline`, whose arrays hold their elements as text, with the schema that `paths` have."""
+    if _schema(paths) == _schema(paths, elements_as_text=True):
+        return outline
+    members = _members(paths)
+    if _ELEMENT in members:
+        return f"transform({outline}, element -> {_from_json('element', _schema(members[_ELEMENT]))})"
+    fields = (f"'{name}', {_with_elements_parsed(f'{outline}.`{name}`', below)}" for name, below in members.items())
+    return f"IF({outline} IS NULL, NULL, named_struct({', '.join(fields)}))"
 
 
 def _from_json(text: str, schema: str) -> str:
@@ -186,14 +198,20 @@ def _leaves(parent: str, fields: Iterable[Field]) -> list[str]:
     return [f"{parent}.{leaf}" for field in fields for leaf in field.leaves()]
 
 
-def _schema(paths: Iterable[str]) -> str:
-    """The narrowest SQL type that has a string at each of the dotted `paths`."""
+def _members(paths: Iterable[str]) -> dict[str, list[str]]:
+    """The rest of each dotted path, by its first step."""
     members = defaultdict(list)
     for path in filter(None, paths):
         step, _, rest = path.partition(".")
         members[step].append(rest)
+    return members
+
+
+def _schema(paths: Iterable[str], elements_as_text: bool = False) -> str:
+    """The narrowest SQL type that has a string at each of the dotted `paths`."""
+    members = _members(paths)
     if not members:
         return "string"
     if _ELEMENT in members:
-        return f"array<{_schema(members[_ELEMENT])}>"
-    return f"struct<{', '.join(f'`{name}`: {_schema(below)}' for name, below in members.items())}>"
+        return "array<string>" if elements_as_text else f"array<{_schema(members[_ELEMENT])}>"
+    return f"struct<{', '.join(f'`{name}`: {_schema(below, elements_as_text)}' for name, below in members.items())}>"

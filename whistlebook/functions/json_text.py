@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from whistlebook.functions.values import label_of
 
-# Options that turn off the extensions to JSON which Spark accepts by default.
+# Options that turn off the extensions to JSON which Spark accepts by default, and the limits that JSON does not have.
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STANDARD_JSON |= dict.fromkeys(("maxNumLen", "maxNestingDepth", "maxStringLen"), str(2**31 - 1))
 
 # Spark's parsers stop after the first value and ignore what follows. So a text is parsed inside a container that
 # ends with this arbitrary number: only a single whole value leaves it in its place.
@@ -21,14 +22,18 @@ _STRING_TOKEN = r'"((?:[^"\\]+|\\.)*+)"'
 def is_json(text: Column) -> Column:
     """Whether `text` is exactly one standard JSON value, of any type.
 
-    An object is read as a struct, which checks its members without copying them.
+    The value is skipped over, which checks it without copying it. Only a single value can stand both as an element
+    of an array and as a member of an object; for an object, the first test suffices.
     """
+
+    def is_sealed(before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit(f'{{"value":{before}'), text, F.lit(f'{after},"_seal":{SEAL}}}'))
+        return F.from_json(wrapped, "_seal string", STANDARD_JSON)["_seal"].eqNullSafe(SEAL)
+
     as_objects = F.concat(F.lit("["), text, F.lit(f',{{"_seal":{SEAL}}}]'))
-    as_anything = F.concat(F.lit("["), text, F.lit(f",{SEAL}]"))
-    elements = F.when(
-        text.startswith("{"), F.from_json(as_objects, "array<struct<_seal: string>>", STANDARD_JSON)["_seal"]
-    ).otherwise(F.from_json(as_anything, "array<string>", STANDARD_JSON))
-    return F.slice(elements, 2, 2).eqNullSafe(F.lit([SEAL]))
+    seals = F.from_json(as_objects, "array<struct<_seal: string>>", STANDARD_JSON)["_seal"]
+    is_object = F.slice(seals, 2, 2).eqNullSafe(F.lit([SEAL]))
+    return F.when(text.startswith("{"), is_object).otherwise(is_sealed("", "") & is_sealed("[", "]"))
 
 
 def json_type(text: Column) -> Column:
