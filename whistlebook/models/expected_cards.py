@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from whistlebook.codes import PLAYED, YELLOW
 from whistlebook.models.holdout import is_test, is_train, match_split
 from whistlebook.operators.generic.skew import lookup_join
-from whistlebook.operators.quality.audits import USUAL_RANGES, SaneRanges
 from whistlebook.operators.warehouse import facts, sections
 from whistlebook.operators.warehouse.sheets import sheets_and_teams
 from whistlebook.sources.scratch import materialize
@@ -25,15 +24,15 @@ _RIDGE = 0.01
 _PRIOR_MATCHES = 15
 
 
-def expected_cards_model(payloads: DataFrame, sane: SaneRanges = USUAL_RANGES) -> DataFrame:
+def expected_cards_model(payloads: DataFrame) -> DataFrame:
     """Every finished match with fouls, with its yellow cards and those expected from the train matches.
 
-    Inputs are held to the `sane` ranges, so that one absurd value cannot bend the fit.
+    Inputs enter by their logarithms, so that an absurd value hardly bends the fit and none needs a ceiling.
     """
     sheets, teams = sheets_and_teams(
         payloads, sections.cards(), sections.penalties(), sections.fouls(), sections.added_time()
     )
-    features = _features(sane)
+    features = _features()
     labelled = {"data_split": match_split(), "amarillas": sections.card_count(YELLOW)}
     described = (
         facts.with_foul_teams(sheets.where(F.col("status") == PLAYED), teams)
@@ -69,13 +68,10 @@ def prediction_error(predicted: DataFrame) -> DataFrame:
     )
 
 
-def _features(sane: SaneRanges) -> dict[str, Column]:
-    halves = sections.added_minutes()
-    return {
-        "foul_count": F.least("n_faltas", F.lit(2 * sane.fouls_per_team)),
-        "has_penalty": F.least(F.size("penalties"), F.lit(1)),
-        **{half: F.least(F.zeroifnull(added), F.lit(sane.added_minutes_per_half)) for half, added in halves.items()},
-    }
+def _features() -> dict[str, Column]:
+    counts = {"foul_count": F.col("n_faltas"), "penalty_count": F.size("penalties")}
+    counts |= {half: F.zeroifnull(added) for half, added in sections.added_minutes().items()}
+    return {name: F.log1p(count) for name, count in counts.items()}
 
 
 def _fit_regression(examples: DataFrame, features: list[str]) -> Column:

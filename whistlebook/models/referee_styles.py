@@ -14,8 +14,8 @@ from whistlebook.sources.scratch import materialize_and_measure
 
 _RATES = {"rate_amarillas": "total_amarillas", "rate_faltas": "total_faltas", "rate_penaltis": "total_penaltis"}
 
-# k-means can end in a poor split. One that leaves a style empty, or more than this share of the spread within the
-# styles, is tried again from another start.
+# k-means can end in a poor split. One that leaves more than this share of the spread within the styles is tried again
+# from another start. One that has not settled, or that leaves a style empty, is never used.
 _POOR_SPLIT = 0.6
 _MAX_STARTS = 8
 
@@ -27,7 +27,6 @@ _MAX_STEPS = 100
 class _Split(NamedTuple):
     """The outcome of one run of k-means. The least is the best."""
 
-    empty_styles: int
     spread_within: float
     centres: list[list[float]]
 
@@ -36,6 +35,9 @@ def referee_style_clusters(totals: DataFrame, styles: int = 4, min_matches: int
     """The referee seasons with enough matches, split by k-means on their standardised card, foul and penalty rates.
 
     Styles are numbered by their yellow card rate, so style 0 is the most lenient.
+
+    Raises:
+        ArithmeticError: If no start settles on a split that uses every style.
     """
     matches = F.col("partidos_dirigidos")
     rates, measured = materialize_and_measure(
@@ -64,14 +66,14 @@ def _centres(points: DataFrame, styles: int) -> list[list[float]]:
     splits = []
     for seed in range(_MAX_STARTS):
         model = KMeans(k=styles, weightCol="count", seed=seed, maxIter=_MAX_STEPS, tol=_SETTLED).fit(vectors)
-        split = _Split(
-            empty_styles=styles - sum(size > 0 for size in model.summary.clusterSizes),
-            spread_within=model.summary.trainingCost / measured["spread"],
-            centres=sorted(centre.tolist() for centre in model.clusterCenters()),
-        )
-        splits.append(split)
-        if not split.empty_styles and split.spread_within <= _POOR_SPLIT:
-            break
+        run = model.summary
+        if run.numIter < _MAX_STEPS and sum(size > 0 for size in run.clusterSizes) == styles:
+            centres = sorted(centre.tolist() for centre in model.clusterCenters())
+            splits.append(_Split(run.trainingCost / measured["spread"], centres))
+            if splits[-1].spread_within <= _POOR_SPLIT:
+                break
+    if not splits:
+        raise ArithmeticError(f"None of {_MAX_STARTS} starts settled on {styles} styles within {_MAX_STEPS} steps")
     return min(splits).centres
 
 
