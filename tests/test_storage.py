@@ -6,9 +6,8 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.compare import rows_of
+from tests.compare import executed_plan, rows_of
 from tests.faults import Stop
-from whistlebook.sources import tables as stored_tables
 from whistlebook.sources.constants import constant_table
 from whistlebook.sources.scratch import materialize, scratch_path, scratch_scope
 from whistlebook.sources.tables import Tables
@@ -27,14 +26,12 @@ def pairs(spark):
 
 def test_merge_inserts_replaces_and_deletes(tables, pairs):
     first = tables.replace("t", pairs(("kept", 1), ("replaced", 1), ("replaced", 2), ("deleted", 1), (None, 1)))
-    seen = tables.version()
     withdrawn = pairs(("replaced", 0), ("deleted", 0), (None, 0)).select("key")
     with tables.change() as change:
         change.merge("t", pairs(("replaced", 3), ("new", 3)), withdrawn)
     with tables.change() as change:
         change.append("t", pairs(("deleted", 4)))
     assert rows_of(tables.read("t")) == [("deleted", 4), ("kept", 1), ("new", 3), ("replaced", 3)]
-    assert rows_of(tables.read("t", written_after=seen), "key") == [("deleted",), ("new",), ("replaced",)]
     assert first.count() == 5
 
 
@@ -56,17 +53,26 @@ def test_rows_of_another_shape_are_refused(tables, pairs):
         change.append("t", pairs(("y", 2)).withColumnRenamed("value", "amount"))
 
 
-def test_a_much_changed_table_is_rewritten_and_nothing_is_removed(tables, pairs, monkeypatch):
-    monkeypatch.setattr(stored_tables, "_VERSIONS_BETWEEN_CHECKS", 3)
+def test_a_merge_rewrites_only_the_files_it_touches_and_reading_needs_no_join(tables, pairs):
+    tables.replace("t", pairs(("a", 1), ("b", 1), ("c", 1)).repartitionByRange(2, "key"))
+    with tables.change() as change:
+        change.upsert("t", pairs(("a", 2)), ["key"])
+    assert rows_of(tables.read("t")) == [("a", 2), ("b", 1), ("c", 1)]
+    assert rows_of(tables.spark.read.parquet(f"{tables.folder}/t/_version=2")) == [("a", 2), ("b", 1)]
+    assert "Join" not in executed_plan(tables.read("t"))
+
+
+def test_compacting_rewrites_a_table_in_one_piece_and_removes_nothing(tables, pairs):
     for value in range(3):
         with tables.change(position=value) as change:
             change.upsert("t", pairs(("same", value), (f"own {value}", value)), ["key"])
+    tables.compact()
     current = tables.read("t")
     assert rows_of(current) == [("own 0", 0), ("own 1", 1), ("own 2", 2), ("same", 2)]
     assert len({Path(file).parent for file in current.inputFiles()}) == 1
     assert tables.position() == 2
     unused = [Path(path) for path in tables.unused_paths()]
-    assert (sum(path.is_dir() for path in unused), sum(path.is_file() for path in unused)) == (5, 6)
+    assert (sum(path.is_dir() for path in unused), sum(path.is_file() for path in unused)) == (3, 6)
 
 
 def test_a_writer_that_was_overtaken_cannot_undo_the_other_s_change(tables, pairs):

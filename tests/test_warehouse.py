@@ -1,5 +1,6 @@
 """Publishing, testing and refreshing a warehouse."""
 
+from unittest.mock import patch
 from uuid import uuid4
 
 import pytest
@@ -8,13 +9,12 @@ from tests import golden
 from tests.builders import comment, document, event, id_of, raw_row, response
 from tests.compare import executed_plan, in_order, rows_of
 from tests.faults import Stop, stopped_before_commit
-from whistlebook.operators.warehouse import marts
+from whistlebook.operators.warehouse import marts, reports
 from whistlebook.operators.warehouse.ledger import ledger_of
 from whistlebook.operators.warehouse.sheets import sheets_and_teams
-from whistlebook.operators.warehouse.silver import silver_sections, silver_tables
+from whistlebook.operators.warehouse.silver import MATCH_TABLES, silver_sections, silver_tables
 from whistlebook.operators.warehouse.staging import scan_raw
-from whistlebook.plans.incremental import IncrementalWarehouse
-from whistlebook.plans.raw_table import RawTable
+from whistlebook.plans import incremental
 from whistlebook.plans.warehouse import LAYERS, Warehouse
 from whistlebook.sources.inputs import Inputs
 
@@ -124,21 +124,32 @@ def test_incremental_refresh_equals_a_rebuild_and_leaves_other_matches_alone(spa
         response(3, "new", 1, document((1, "Zarza"), 8, "Ref E", week=2, events=[event(15, decision="cancelled")])),
     ]
     inputs = make_inputs(raw_partido=stored, match_responses=responses)
-    raw = RawTable(spark, tmp_path / "raw")
-    raw.load(inputs.read("raw_partido"))
-    warehouse = IncrementalWarehouse(spark, tmp_path / "warehouse", raw)
-    warehouse.refresh()
-    first_build = warehouse.tables.version()
+    warehouse, batch = new_warehouse(spark, tmp_path), inputs.read("match_responses")
+    warehouse.raw.load(inputs.read("raw_partido"))
+    warehouse.update()
+    warehouse.publish_profiles()
 
-    raw.upsert(inputs.read("match_responses"))
+    warehouse.raw.upsert(batch)
     with stopped_before_commit(), pytest.raises(Stop):
-        warehouse.refresh()
-    warehouse.apply(inputs.read("match_responses"))
-    warehouse.apply(inputs.read("match_responses"))
-
-    sheets, teams = built_afresh(raw.read())
-    expected = silver_tables(sheets, teams) | {"ranking": marts.referee_ranking(ledger_of(sheets, teams))}
-    for name, rows in expected.items():
-        assert rows_of(warehouse.tables.read(name)) == rows_of(rows), name
-    rewritten = warehouse.tables.read("partido", written_after=first_build)
-    assert rows_of(rewritten, "slug") == [("bystander",), ("corrected",), ("new",)]
+        warehouse.update()
+    assert not warehouse.stored_profile("Ref B").isEmpty()
+
+    reworked, derive = [], MATCH_TABLES["partido"]
+
+    def noting_the_matches(sheets, teams):
+        reworked.append(rows_of(sheets, "slug"))
+        return derive(sheets, teams)
+
+    with patch.dict(MATCH_TABLES, partido=noting_the_matches):
+        warehouse.update(batch)
+        warehouse.update(batch)
+    assert reworked == [[("bystander",), ("corrected",), ("new",)], []]
+
+    sheets, teams = built_afresh(warehouse.raw.read())
+    ledger = ledger_of(sheets, teams)
+    for name, rows in silver_tables(sheets, teams).items():
+        assert rows_of(warehouse.relation(name)) == rows_of(rows), name
+    ranking = rows_of(marts.referee_ranking(ledger))
+    assert rows_of(warehouse.silver.read(incremental.RANKING)) == ranking
+    assert rows_of(warehouse.relation("v_ranking_arbitro")) == ranking
+    assert rows_of(warehouse.silver.read(incremental.PROFILE_PAGES)) == rows_of(reports.profile_pages(ledger, teams))

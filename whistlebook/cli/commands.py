@@ -10,7 +10,7 @@ from whistlebook.operators.quality.rules import WAREHOUSE_RULES
 from whistlebook.operators.warehouse import reports
 from whistlebook.plans import ingest as landing
 from whistlebook.plans import refresh
-from whistlebook.plans.incremental import IncrementalWarehouse
+from whistlebook.plans.incremental import RANKING
 from whistlebook.plans.warehouse import DataTestReport, Warehouse
 from whistlebook.queries.index import all_queries
 from whistlebook.sources.exports import write_manifest
@@ -79,15 +79,14 @@ def check(spark: SparkSession, options: Namespace) -> int:
 
 
 def update(spark: SparkSession, options: Namespace) -> None:
-    """Bring the stored ranking up to date with the raw table, reprocessing only what has changed."""
+    """Bring all that is served up to date with the raw table, reprocessing only what has changed."""
     warehouse = _warehouse(spark, options)
-    incremental = IncrementalWarehouse(spark, f"{warehouse.folder}/incremental", warehouse.raw, warehouse.source)
-    incremental.refresh()
-    _deliver(incremental.tables.read("ranking"), options)
+    warehouse.update()
+    _deliver(warehouse.silver.read(RANKING), options)
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite the raw table in one piece, and print the folders that the warehouse no longer uses."""
+    """Rewrite each table in one piece, and print the folders that the warehouse no longer uses."""
     for path in _warehouse(spark, options).compact():
         print(path)
 

@@ -64,7 +64,7 @@ def build_parser() -> ArgumentParser:
 
     add(commands.load, _inputs, _warehouse)
     publish = add(commands.publish, _warehouse)
-    publish.add_argument("--profiles", action="store_true", help="also store every referee's profile pages")
+    publish.add_argument("--profiles", action="store_true", help="store every referee's profile pages from now on")
     add(commands.check, _warehouse)
     add(commands.update, _warehouse, _result)
     add(commands.compact, _warehouse)

@@ -36,11 +36,15 @@ def match_identity_groups(raw: DataFrame) -> DataFrame:
 
 def referee_name_groups(payloads: DataFrame) -> DataFrame:
     """Group the referees' names that are spellings of one another, and propose each group's commonest name."""
-    mentions = referee_mentions(pivot_officials(payloads))
-    groups = group_spellings(mentions.groupBy("nombre_canonico").agg(F.count("*").alias("n_mentions")))
+    groups = referee_spellings(pivot_officials(payloads))
     return groups.select(surrogate_key("nombre_canonico").alias("arbitro_id"), "*")
 
 
+def referee_spellings(sheets: DataFrame) -> DataFrame:
+    """`group_spellings` for the main and video referees of some matches."""
+    return group_spellings(referee_mentions(sheets).groupBy("nombre_canonico").agg(F.count("*").alias("n_mentions")))
+
+
 def group_spellings(names: DataFrame) -> DataFrame:
     """Add `proposed_name` and `group_size` to distinct names, each a `nombre_canonico` with its `n_mentions`.
 

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from whistlebook import codes
 from whistlebook.codes import RIVAL, SECOND_YELLOW, SENDING_OFF_TYPES, SIDES, YELLOW
-from whistlebook.functions.nested import count_where
+from whistlebook.functions.nested import count_where, one_row_each, struct_of
 from whistlebook.functions.sql import rounded_rate
+from whistlebook.functions.values import season_label
+from whistlebook.operators.analysis.incidents import sheets_with_reviewed_cards
 from whistlebook.operators.generic.sequences import look_back, number_rows, running_totals
 from whistlebook.operators.generic.skew import lookup_join
 from whistlebook.operators.pages.match_document import event_fields
-from whistlebook.operators.warehouse import facts, sections
-from whistlebook.operators.warehouse.marts import RANKING_KEY
+from whistlebook.operators.warehouse import facts, reports, sections
+from whistlebook.operators.warehouse.marts import RANKING_KEY, RANKING_LABELS
 from whistlebook.operators.warehouse.sections import Section, card_count
 from whistlebook.operators.warehouse.sheets import by_side, match_sheets, sheets_and_teams
 from whistlebook.sources.scratch import materialize
@@ -73,37 +75,47 @@ def referee_discipline(payloads: DataFrame) -> DataFrame:
     )
 
 
-def video_referee_ranking(payloads: DataFrame) -> DataFrame:
-    """Each season's video referees, placed by the decisions overturned per match."""
+def referee_effective_cards(payloads: DataFrame) -> DataFrame:
+    """Per referee, season and type of card: how many were shown, reviewed, revoked and left standing."""
 
-    def decided(decision: str) -> Column:
-        return F.sum(count_where("reviews", lambda review: review.decision == decision))
+    def of_type(card_type: str) -> Column:
+        return struct_of(tipo=F.lit(card_type), shown=F.filter("cards", lambda card: sections.is_card(card, card_type)))
 
-    totals = (
-        _of_video_referees(payloads)
-        .groupBy(*RANKING_KEY, "nombre_canonico")
+    return (
+        ranked_matches(sheets_with_reviewed_cards(payloads))
+        .select(*RANKING_KEY, "arbitro_principal_nombre", one_row_each(map(of_type, codes.CARD_TYPES.values())))
+        .groupBy(*RANKING_KEY, F.col("arbitro_principal_nombre").alias("nombre_canonico"), "tipo")
         .agg(
-            F.count("*").alias("partidos"),
-            F.sum(F.size("reviews")).alias("total_revisiones"),
-            decided(codes.CANCELLED).alias("total_modifica"),
-            decided(codes.CONFIRMED).alias("total_confirma"),
+            F.count("*").alias("partidos_dirigidos"),
+            F.sum(F.size("shown")).alias("n_shown"),
+            F.sum(count_where("shown", lambda card: card.n_reviews > 0)).alias("n_reviewed"),
+            F.sum(count_where("shown", lambda card: card.is_effective)).alias("n_effective"),
+        )
+        .selectExpr(
+            *RANKING_KEY,
+            *("nombre_canonico", "partidos_dirigidos", "tipo", "n_shown", "n_reviewed"),
+            "n_shown - n_effective AS n_revoked",
+            "n_effective",
+            f"{rounded_rate('n_effective', 'partidos_dirigidos')} AS tasa_efectiva",
         )
-        .withColumn("tasa_modifica", F.expr(rounded_rate("total_modifica", "partidos")))
     )
+
+
+def video_referee_ranking(payloads: DataFrame) -> DataFrame:
+    """Each season's video referees, placed by the decisions overturned per match."""
+    totals = _video_totals(_of_video_referees(payloads)).drop("temporada_etiqueta")
     return number_rows(totals, ["temporada_id"], [F.desc("tasa_modifica"), "nombre_canonico"], "posicion")
 
 
 def video_referee_breakdown(payloads: DataFrame) -> DataFrame:
     """Each video referee's reviews by season and type, with how many were overturned and how many upheld."""
-    return (
-        facts.review_rows(_of_video_referees(payloads))
-        .groupBy(*RANKING_KEY, "nombre_canonico", "tipo_decision_revisada")
-        .agg(
-            F.count("*").alias("total_revisiones"),
-            F.count_if(F.col("resultado") == codes.OVERTURNED).alias("total_modifica"),
-            F.count_if(F.col("resultado") == codes.UPHELD).alias("total_confirma"),
-        )
-    )
+    return _reviews_by_type(_of_video_referees(payloads))
+
+
+def video_referee_profile(payloads: DataFrame, name: str | None = None, season: str | None = None) -> DataFrame:
+    """The profile pages of the video referee with exactly this name, or of all: totals, and reviews by type."""
+    sheets = materialize(reports.of_referee(_of_video_referees(payloads), name, season), "sheets")
+    return reports.video_profile_pages(materialize(_video_totals(sheets), "totals"), _reviews_by_type(sheets))
 
 
 def referee_added_time_by_half(payloads: DataFrame) -> DataFrame:
@@ -227,7 +239,37 @@ def referee_deviations(payloads: DataFrame) -> DataFrame:
 def _of_video_referees(payloads: DataFrame) -> DataFrame:
     """The sheets, with their reviews, that have a season and a video referee: `arbitro_id` and `nombre_canonico`."""
     names = {"arbitro_var_id": "arbitro_id", "arbitro_var_nombre": "nombre_canonico"}
-    return match_sheets(payloads, sections.reviews()).withColumnsRenamed(names).dropna(subset=RANKING_KEY)
+    sheets = match_sheets(payloads, sections.reviews()).withColumnsRenamed(names).dropna(subset=RANKING_KEY)
+    labelled = sheets.withColumn("temporada_etiqueta", season_label(F.col("temporada_opta_id")))
+    return labelled.select(*RANKING_KEY, *RANKING_LABELS, "reviews")
+
+
+def _video_totals(sheets: DataFrame) -> DataFrame:
+    def decided(decision: str) -> Column:
+        return F.sum(count_where("reviews", lambda review: review.decision == decision))
+
+    return (
+        sheets.groupBy(*RANKING_KEY, *RANKING_LABELS)
+        .agg(
+            F.count("*").alias("partidos"),
+            F.sum(F.size("reviews")).alias("total_revisiones"),
+            decided(codes.CANCELLED).alias("total_modifica"),
+            decided(codes.CONFIRMED).alias("total_confirma"),
+        )
+        .withColumn("tasa_modifica", F.expr(rounded_rate("total_modifica", "partidos")))
+    )
+
+
+def _reviews_by_type(sheets: DataFrame) -> DataFrame:
+    return (
+        facts.review_rows(sheets)
+        .groupBy(*RANKING_KEY, "nombre_canonico", "tipo_decision_revisada")
+        .agg(
+            F.count("*").alias("total_revisiones"),
+            F.count_if(F.col("resultado") == codes.OVERTURNED).alias("total_modifica"),
+            F.count_if(F.col("resultado") == codes.UPHELD).alias("total_confirma"),
+        )
+    )
 
 
 def _goals(side: str) -> Column:

@@ -13,7 +13,7 @@ from whistlebook.functions.json_fields import Field, read_fields
 from whistlebook.functions.json_text import is_json, json_type
 from whistlebook.functions.nested import computed_once, one_row_each, or_empty, struct_of
 from whistlebook.functions.text import safe_file_name
-from whistlebook.operators.generic.skew import latest_per
+from whistlebook.operators.generic.skew import broadcast_if_small, latest_per
 
 # Where a page's data sits in its main script.
 PAGE_DATA = "props.pageProps"
@@ -27,8 +27,12 @@ def natural_key() -> Column:
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """The log of responses with each repeated delivery counted once."""
-    return responses.dropDuplicates(["seq"])
+    """The log of responses with each repeated delivery counted once.
+
+    The repeats are found from `seq` alone, and only their pages go through the deduplication.
+    """
+    repeated = broadcast_if_small(responses.groupBy("seq").count().where("count > 1").select("seq"), "repeated")
+    return responses.join(repeated, "seq", "anti").union(latest_per(responses.join(repeated, "seq", "semi"), ["seq"]))
 
 
 def with_embedded_json(rows: DataFrame, page: Column) -> DataFrame:
@@ -84,8 +88,8 @@ def profile_payload_keys(responses: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def raw_records(responses: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Turn each response into a raw record, row by row, in batch or on a stream.
+def raw_records(responses: DataFrame, source: str = DEFAULT_SOURCE, *carried: str) -> DataFrame:
+    """Turn each response into a raw record, row by row, in batch or on a stream. It keeps the `carried` columns.
 
     A network failure keeps its error and no page. Any other response keeps its page, and a successful one also gets
     a payload: a JSON object of the blobs found, or null if there are none.
@@ -97,6 +101,7 @@ def raw_records(responses: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame
     others = F.concat(F.lit('"other_json_scripts":['), F.array_join("other_json_scripts", ","), F.lit("]"))
     payload = F.concat(F.lit("{"), F.concat_ws(",", main, F.when(has_others, others)), F.lit("}"))
     return with_embedded_json(responses, _successful_page()).select(
+        *carried,
         "seq",
         F.lit(source).alias("fuente"),
         natural_key().alias("partido_natural_key"),
@@ -116,14 +121,14 @@ def build_raw_records(responses: DataFrame, source: str = DEFAULT_SOURCE) -> Dat
 
 
 def export_files(records: DataFrame) -> DataFrame:
-    """The files that exporting raw records leaves: for each safe name, the latest page and the latest payload."""
+    """The files that exporting raw records leaves: per source and safe name, the latest page and payload."""
     files = records.withColumn("file_name", safe_file_name("partido_natural_key")).unpivot(
-        ["file_name", "seq", "fetched_at", "partido_natural_key"],
+        ["fuente", "file_name", "seq", "fetched_at", "partido_natural_key"],
         [F.col("raw_html").alias("html"), F.col("payload_json").alias("json")],
         "kind",
         "content",
     )
-    return latest_per(files.where(F.col("content").isNotNull()), ["kind", "file_name"]).drop("fetched_at")
+    return latest_per(files.where(F.col("content").isNotNull()), ["kind", "fuente", "file_name"]).drop("fetched_at")
 
 
 def _successful_page() -> Column:

@@ -36,30 +36,41 @@ def link_match_reports(payloads: DataFrame, reports: DataFrame, aliases: DataFra
 
 def reconcile_cards_with_reports(payloads: DataFrame, reports: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each side's number of cards in the feed and in the original report. Players are not compared."""
+    linked = with_original_reports(match_sheets(payloads, sections.cards()), reports, aliases, "inner")
+    return compared_cards(linked).select("partido_id", "lado", "report_id", "feed_cards", "report_cards", "is_mismatch")
+
+
+def reconcile_referees_with_reports(payloads: DataFrame, reports: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Whether feed and original report name the same main referee, apart from case, accents and word order."""
+    feed_name = F.col("arbitro_principal_nombre").alias("feed_name")
+    linked = with_original_reports(match_sheets(payloads), reports, aliases, "inner")
+    return linked.select("partido_id", "report_id", feed_name, "report_name", referee_verdict().alias("verdict"))
+
+
+def with_original_reports(sheets: DataFrame, reports: DataFrame, aliases: DataFrame, how: str = "left") -> DataFrame:
+    """Join each sheet to its original report: `report_id`, the referee's `report_name` and each side's card count."""
 
     def reported(side: str) -> Column:
         return F.array_size(F.filter("cards", lambda card: card.lado == side)).cast("bigint").alias(f"reported_{side}")
 
-    counted = (sections.card_count(side=side).alias(f"counted_{side}") for side in SIDES)
-    matches = match_sheets(payloads, sections.cards()).select("partido_id", *_FIXTURE, *counted)
-    linked = lookup_join(matches, _originals(_placed_reports(reports, aliases, *map(reported, SIDES))), _FIXTURE)
-    return (
-        by_side(linked, lambda side: {"feed_cards": f"counted_{side}", "report_cards": f"reported_{side}"})
-        .select("partido_id", "lado", "report_id", "feed_cards", "report_cards")
-        .withColumn("is_mismatch", F.col("feed_cards") != F.col("report_cards"))
-    )
+    placed = _placed_reports(reports, aliases, F.col("referee").alias("report_name"), *map(reported, SIDES))
+    return lookup_join(sheets, _originals(placed), _FIXTURE, how)
 
 
-def reconcile_referees_with_reports(payloads: DataFrame, reports: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Whether feed and original report name the same main referee, apart from case, accents and word order."""
-    matches = match_sheets(payloads).withColumnRenamed("arbitro_principal_nombre", "feed_name")
-    originals = _originals(_placed_reports(reports, aliases, F.col("referee").alias("report_name")))
-    feed_words, report_words = name_words("feed_name"), name_words("report_name")
+def compared_cards(linked: DataFrame) -> DataFrame:
+    """Both sides of sheets `with_original_reports`, with `feed_cards`, `report_cards` and `is_mismatch`."""
+
+    def counts(side: str) -> dict[str, Column | str]:
+        return {"feed_cards": sections.card_count(side=side), "report_cards": f"reported_{side}"}
+
+    return by_side(linked, counts).withColumn("is_mismatch", F.col("feed_cards") != F.col("report_cards"))
+
+
+def referee_verdict() -> Column:
+    """For a sheet `with_original_reports`: same, different, or missing if either source names no main referee."""
+    feed_words, report_words = name_words("arbitro_principal_nombre"), name_words("report_name")
     both_named = (F.array_size(feed_words) > 0) & (F.array_size(report_words) > 0)
-    verdict = F.when(both_named, F.when(feed_words == report_words, "same").otherwise("different")).otherwise("missing")
-    return lookup_join(matches, originals, _FIXTURE).select(
-        "partido_id", "report_id", "feed_name", "report_name", verdict.alias("verdict")
-    )
+    return F.when(both_named, F.when(feed_words == report_words, "same").otherwise("different")).otherwise("missing")
 
 
 def reconcile_fouls_with_panel(payloads: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ _FIXTURE = ("temporada_id", "jornada", "equipo_local_id", "equipo_visitante_id")
 
 # The rules that a published warehouse has to meet.
 WAREHOUSE_RULES: tuple[Rule, ...] = (
-    NotNull("raw_partido", "partido_natural_key", owner="source_url"),
+    NotNull("raw_partido", "partido_natural_key", owner="id"),
     *_table("temporada", "temporada_id", ("temporada_id", "etiqueta")),
     *_table("equipo", "equipo_id", ("equipo_id", "nombre_canonico")),
     *_table("arbitro", "arbitro_id", ("arbitro_id", "nombre_canonico")),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +61,23 @@ def dim_player(sheets: DataFrame) -> DataFrame:
     return _identified(_names(sheets, F.col("players")), "jugador_id")
 
 
+def mentions(sheets: DataFrame) -> DataFrame:
+    """What the sheets say of seasons, teams, referees and players, each once, and last its `n_mentions`.
+
+    A row is a sheet with all other columns null, so the four dimensions come out of these rows as out of the sheets.
+    """
+    groups = (
+        ["temporada_id", "temporada_opta_id", "fecha", "jornada"],
+        ["arbitro_principal_nombre"],
+        ["arbitro_var_nombre"],
+        *([f"equipo_{side}_{part}" for part in ("feed_id", *_TEAM_NAMES.values())] for side in SIDES),
+    )
+    players = _names(sheets, F.col("players")).select(F.array("nombre_canonico").alias("players"))
+    parts = (*(sheets.select(*columns) for columns in groups), players)
+    said = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return said.groupBy(*said.columns).agg(F.count("*").alias("n_mentions"))
+
+
 def dim_match(sheets: DataFrame) -> DataFrame:
     """One row per stored match, played or not."""
     return sheets.select(

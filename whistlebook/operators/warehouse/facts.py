@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whistlebook.codes import CARD_TYPES, REVIEW_RESULTS, REVIEW_TYPES, SIDES
-from whistlebook.functions.nested import computed_once, or_empty, struct_of
+from whistlebook.functions.nested import computed_once, count_where, or_empty, struct_of
 from whistlebook.functions.text import mention_fits
 from whistlebook.functions.values import label_of, surrogate_key
 from whistlebook.operators.generic.skew import lookup_join
@@ -144,6 +144,25 @@ def fact_added_time(sheets: DataFrame) -> DataFrame:
     return added_time_rows(sheets).select("partido_id", "minutos_primera", "minutos_segunda")
 
 
+def summarize_sheets(sheets: DataFrame, teams: DataFrame) -> DataFrame:
+    """The match summary, counted on the sheets. Only the rare penalties for neither side are looked up one by one."""
+    sides = F.array_compact(F.array(*(f"equipo_{side}_feed_id" for side in SIDES)))
+
+    def is_for_a_side(penalty: Column) -> Column:
+        return F.array_contains(sides, penalty.equipo_feed_id)
+
+    for_others = sheets.withColumn("penalties", F.filter("penalties", lambda penalty: ~is_for_a_side(penalty)))
+    strays = penalty_rows(for_others, teams).groupBy("partido_id").agg(F.count("*").alias("n_strays"))
+    return lookup_join(with_foul_teams(sheets, teams), strays, ["partido_id"], "left").select(
+        *("partido_id", "temporada_id", "slug", "jornada", "fecha", "arbitro_principal_id"),
+        F.size("cards").cast("bigint").alias("n_tarjetas"),
+        (count_where("penalties", is_for_a_side) + F.zeroifnull("n_strays")).alias("n_penaltis"),
+        match_fouls().alias("n_faltas"),
+        *(minutes.alias(half) for half, minutes in added_minutes().items()),
+        F.size("reviews").cast("bigint").alias("n_eventos_var"),
+    )
+
+
 def _foul_count(test: Callable[[Column], Column]) -> Column:
     return F.size(F.flatten(F.filter("fouls", test).places)).cast("bigint")
 

@@ -93,9 +93,10 @@ def busiest_referee(ranking: DataFrame) -> str | None:
     return busiest.nombre_canonico if busiest else None
 
 
-def of_referee(rows: DataFrame, name: str, season: str | None = None) -> DataFrame:
-    """The rows of a ranking or ledger that are about the referee with exactly this name, whatever it contains."""
-    return _in_season(rows, season).where(F.col("nombre_canonico") == F.lit(name))
+def of_referee(rows: DataFrame, name: str | None, season: str | None = None) -> DataFrame:
+    """The rows of a ranking or ledger about the referee with exactly this name, whatever it contains, or about all."""
+    rows = _in_season(rows, season)
+    return rows if name is None else rows.where(F.col("nombre_canonico") == F.lit(name))
 
 
 def referee_profile(ledger: DataFrame) -> DataFrame:
@@ -136,13 +137,26 @@ def profile_pages(ledger: DataFrame, teams: DataFrame) -> DataFrame:
         by_team.select(*RANKING_KEY, "item", "equipo_id", *_section("team", map(_figure, _TEAM_COUNTS))),
         by_review.select(*RANKING_KEY, "item", *_section("var", map(_figure, _REVIEW_COUNTS))),
     )
-    items = _labelled(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sections), ranking)
-    return (
-        number_rows(items, [*RANKING_KEY, "section"], [F.asc_nulls_last("item"), "equipo_id"], "item_no")
-        .withColumn("item_no", F.col("item_no").cast("int"))
-        .orderBy(*_PAGE_ORDER)
-        .select(*RANKING_KEY, *RANKING_LABELS, "section", "item_no", "item", F.inline("figures"))
+    return _pages(sections, ranking, "equipo_id")
+
+
+def video_profile_pages(totals: DataFrame, breakdown: DataFrame) -> DataFrame:
+    """Like `profile_pages`, from video referees' labelled totals and their breakdown by type of review."""
+    summary = [_figure("partidos", "partidos"), _figure("revisiones"), _figure("modifica", rate="tasa_modifica")]
+    by_review = breakdown.withColumnRenamed("tipo_decision_revisada", "item")
+    sections = (
+        totals.select(*RANKING_KEY, *_section("summary", [*summary, _figure("confirma")])),
+        by_review.select(*RANKING_KEY, "item", *_section("var", map(_figure, ("revisiones", *_REVIEW_COUNTS)))),
     )
+    return _pages(sections, totals)
+
+
+def with_places(pages: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Add to each rate in the summaries of `profile_pages` its `posicion` on the leaderboard and its league median."""
+    key = ["temporada_id", "nombre_canonico", "section", "metric"]
+    board = leaderboard(ranking, orders=["rate"]).withColumn("section", F.lit("summary"))
+    placed = pages.join(board.select(*key, "posicion", "mediana_liga"), key, "left")
+    return placed.select(*pages.columns, "posicion", "mediana_liga")
 
 
 def profile_lookup(pages: DataFrame, name: str, season: str | None = None) -> DataFrame:
@@ -150,6 +164,16 @@ def profile_lookup(pages: DataFrame, name: str, season: str | None = None) -> Da
     return of_referee(pages, name, season).orderBy(*_PAGE_ORDER, "metric")
 
 
+def _pages(sections: Iterable[DataFrame], ranking: DataFrame, *tie_break: str) -> DataFrame:
+    items = _labelled(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sections), ranking)
+    return (
+        number_rows(items, [*RANKING_KEY, "section"], [F.asc_nulls_last("item"), *tie_break], "item_no")
+        .withColumn("item_no", F.col("item_no").cast("int"))
+        .orderBy(*_PAGE_ORDER)
+        .select(*RANKING_KEY, *RANKING_LABELS, "section", "item_no", "item", F.inline("figures"))
+    )
+
+
 def _by_metric(ranking: DataFrame, metrics: Iterable[str]) -> DataFrame:
     """One row per ranking row and `metric`, with its `total`, `tasa` and `mediana_liga`."""
     rows = (

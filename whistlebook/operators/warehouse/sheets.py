@@ -35,10 +35,14 @@ _IDS = {
 _COPIED_FIELDS = [name for name in MATCH_FIELDS if name not in ("feed_match_id", "slug", "fecha")]
 
 
-def match_sheets(payloads: DataFrame, *sections: Section) -> DataFrame:
-    """One sheet per payload, lazily and without a shuffle. Its `slug` is the raw key and its `fecha` the UTC day."""
+def match_sheets(payloads: DataFrame, *sections: Section, **revised: Column) -> DataFrame:
+    """One sheet per payload, lazily and without a shuffle. Its `slug` is the raw key and its `fecha` the UTC day.
+
+    `revised` replaces fields of the document before the sections are made from them.
+    """
     needed = (name for section in sections for name in section.reads)
-    return match_documents(payloads, "fecha", *_COPIED_FIELDS, *needed).select(
+    documents = match_documents(payloads, "fecha", *_COPIED_FIELDS, *needed)
+    return (documents.withColumns(revised) if revised else documents).select(
         *(surrogate_key(key).alias(name) for name, key in _IDS.items()),
         F.col("partido_natural_key").alias("slug"),
         utc_date("fecha").alias("fecha"),
@@ -47,6 +51,11 @@ def match_sheets(payloads: DataFrame, *sections: Section) -> DataFrame:
     )
 
 
+def with_ids(sheets: DataFrame, *changed: str) -> DataFrame:
+    """The sheets with the ids made anew whose natural keys, the columns `changed`, have been replaced."""
+    return sheets.withColumns({name: surrogate_key(key) for name, key in _IDS.items() if key in changed})
+
+
 def sheets_and_teams(payloads: DataFrame, *sections: Section) -> tuple[DataFrame, DataFrame]:
     """The sheets of all payloads and their team dimension.
 

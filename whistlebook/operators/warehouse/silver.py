@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from whistlebook.operators.warehouse import dimensions, facts, sections
 from whistlebook.operators.warehouse.facts import TABLE_DETAILS
 from whistlebook.operators.warehouse.sections import Section
+from whistlebook.operators.warehouse.sheets import match_sheets
+from whistlebook.operators.warehouse.staging import scan_raw
 
 # The team dimension, which the facts depend on and which therefore comes first.
 TEAMS = "equipo"
@@ -42,6 +44,11 @@ def silver_sections() -> list[Section]:
     ]
 
 
+def silver_sheets(raw: DataFrame, source: str) -> DataFrame:
+    """The sheets, with all `silver_sections`, of one source's raw rows."""
+    return match_sheets(scan_raw(raw, source), *silver_sections())
+
+
 def silver_tables(sheets: DataFrame, teams: DataFrame) -> dict[str, DataFrame]:
     """All silver tables by name, from the sheets of all matches and their team dimension."""
     shared = {name: teams if name == TEAMS else derive(sheets) for name, derive in SHARED_TABLES.items()}

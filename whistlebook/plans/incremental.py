@@ -1,116 +1,99 @@
-"""Keeping stored silver tables and a stored ranking current without rebuilding them."""
+"""The stored silver tables and what is served from them: built whole, or corrected for the matches that changed."""
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from whistlebook.codes import DEFAULT_SOURCE
-from whistlebook.functions.values import surrogate_key
-from whistlebook.operators.generic.skew import lookup_join
+from whistlebook.operators.generic.skew import broadcast_if_small, lookup_join
 from whistlebook.operators.generic.tallies import net_counts
 from whistlebook.operators.warehouse import marts
+from whistlebook.operators.warehouse.dimensions import mentions
 from whistlebook.operators.warehouse.ledger import ledger_of
-from whistlebook.operators.warehouse.sheets import match_sheets
-from whistlebook.operators.warehouse.silver import MATCH_TABLES, SHARED_TABLES, TEAMS, silver_sections, silver_tables
-from whistlebook.operators.warehouse.staging import scan_raw
-from whistlebook.plans.raw_table import RawTable
+from whistlebook.operators.warehouse.marts import RANKING_KEY, RANKING_LABELS
+from whistlebook.operators.warehouse.reports import profile_pages
+from whistlebook.operators.warehouse.silver import MATCH_TABLES, SHARED_TABLES, TEAMS, silver_tables
 from whistlebook.session import run_together
-from whistlebook.sources.scratch import materialize, materialize_and_measure, scratch_scope
-from whistlebook.sources.tables import Change, Tables
+from whistlebook.sources.scratch import materialize, materialize_and_measure
+from whistlebook.sources.tables import Change
 
+# Beside the silver tables: every match's sheet, so that no payload is parsed twice, and two results for readers.
+SHEETS, RANKING, PROFILE_PAGES = "sheets", "ranking", "profile_pages"
 
-class IncrementalWarehouse:
-    """The ten silver tables and the `ranking`, stored in `folder` and following a raw table.
+# Counts that are corrected by differences. The dimensions follow from the first, and the ranking from the second.
+_MENTIONS, _TOTALS = "mentions", "totals"
 
-    Two more tables make that cheap. `sheets` keeps every match's sheet, so no payload is parsed twice, and
-    `match_totals` keeps what each match adds to its referee's totals, so unaffected facts are never read.
 
-    A refresh commits all tables together, with the version of the raw table that they reflect. One that is stopped
-    leaves them as they were, and the next one picks up the same changes.
+def build(change: Change, sheets: DataFrame, with_ranking: bool = False) -> None:
+    """Write the silver tables from the sheets of all matches, and renew the results that are stored beside them."""
+    sheets = change.replace(SHEETS, sheets)
+    teams = change.replace(TEAMS, SHARED_TABLES[TEAMS](sheets))
+    writes = [partial(change.replace, *table) for table in silver_tables(sheets, teams).items() if table[0] != TEAMS]
+    if with_ranking or RANKING in change.tables:
+        writes += [partial(change.replace, _MENTIONS, mentions(sheets)), partial(_rank, change, _totals(sheets, teams))]
+    if PROFILE_PAGES in change.tables:
+        writes.append(partial(store_profile_pages, change))
+    run_together(sheets.sparkSession, writes)
+
+
+def store_profile_pages(change: Change) -> None:
+    """Write the profile pages of all referees. From then on, every build and correction keeps them current."""
+    change.replace(PROFILE_PAGES, _pages(change.read(SHEETS), change.read(TEAMS)))
+
+
+def correct(change: Change, changed: DataFrame, new_sheets: DataFrame) -> None:
+    """Replace the matches whose `partido_id` is in `changed` by `new_sheets`, which lack those that are gone.
+
+    Other matches are worked on only if a team that they involve came, went or was renamed.
     """
+    spark, stored, old_teams = changed.sparkSession, change.read(SHEETS), change.read(TEAMS)
+    is_counted = RANKING in change.tables
+    old_mentions = change.read(_MENTIONS) if is_counted else mentions(stored)
+    old_totals = change.read(_TOTALS) if is_counted else _totals(stored, old_teams)
+
+    affected = changed = broadcast_if_small(changed, "changed")
+    both = (stored.join(changed, "partido_id", "semi"), new_sheets)
+    before, fetched = run_together(spark, (partial(materialize, sheets, "sheets") for sheets in both))
+    counts = net_counts(old_mentions.columns[:-1], old_mentions.union(mentions(fetched)), mentions(before))
+    mentioned = change.replace(_MENTIONS, counts.where("n_mentions > 0"))
+    teams, after = change.replace(TEAMS, SHARED_TABLES[TEAMS](mentioned)), fetched
+
+    altered, size = materialize_and_measure(_altered_teams(old_teams, teams), "altered", n=F.count("*"))
+    if size["n"]:
+        affected = broadcast_if_small(changed.union(_matches_involving(stored, altered)).distinct(), "affected")
+        before = materialize(stored.join(affected, "partido_id", "semi"), "sheets")
+        after = materialize(before.join(changed, "partido_id", "anti").unionByName(fetched), "sheets")
+
+    def correct_ranking() -> None:
+        added, removed = old_totals.union(_totals(after, teams)), _totals(before, old_teams)
+        _rank(change, net_counts([*RANKING_KEY, *RANKING_LABELS], added, removed).where("partidos_dirigidos > 0"))
+
+    def correct_sheets_and_pages() -> None:
+        change.merge(SHEETS, fetched, withdrawn=changed)
+        if PROFILE_PAGES in change.tables:
+            key = ["arbitro_principal_id", "temporada_id"]
+            owners = reduce(DataFrame.union, (sheets.select(*key) for sheets in (before, after))).dropna().distinct()
+            owners = broadcast_if_small(owners, "owners")
+            theirs = materialize(change.read(SHEETS).join(owners, key, "semi"), "sheets")
+            change.merge(PROFILE_PAGES, _pages(theirs, teams), withdrawn=owners.toDF(*RANKING_KEY))
+
+    dimensions = (partial(change.replace, name, of(mentioned)) for name, of in SHARED_TABLES.items() if name != TEAMS)
+    facts = (partial(change.merge, name, of(after, teams), affected) for name, of in MATCH_TABLES.items())
+    run_together(spark, [correct_sheets_and_pages, correct_ranking, *facts, *dimensions])
+
+
+def _totals(sheets: DataFrame, teams: DataFrame) -> DataFrame:
+    return marts.referee_totals(ledger_of(sheets, teams))
+
+
+def _pages(sheets: DataFrame, teams: DataFrame) -> DataFrame:
+    return profile_pages(ledger_of(sheets, teams), teams)
+
 
-    def __init__(self, spark: SparkSession, folder: str, raw: RawTable, source: str = DEFAULT_SOURCE) -> None:
-        self.spark = spark
-        self.raw = raw
-        self.source = source
-        self.tables = Tables(spark, folder)
-
-    def apply(self, responses: DataFrame) -> None:
-        """Merge a batch of responses into the raw table and refresh. Applying a batch twice changes nothing."""
-        self.raw.upsert(responses, self.source)
-        self.refresh()
-
-    def refresh(self) -> None:
-        """Take in all that was written to the raw table since the last refresh; the first one builds everything."""
-        seen, latest = self.tables.position(), self.raw.version()
-        if seen == latest:
-            return
-        with scratch_scope(self.spark), self.tables.change(position=latest) as change:
-            if seen is None or seen < self.raw.loaded_version():
-                self._build(change)
-            else:
-                self._update(change, self.raw.read(written_after=seen).where(F.col("fuente") == self.source))
-
-    def _build(self, change: Change) -> None:
-        change.replace("sheets", self._sheets(self.raw.read()))
-        sheets = change.read("sheets")
-        change.replace(TEAMS, SHARED_TABLES[TEAMS](sheets))
-        teams = change.read(TEAMS)
-
-        def rank() -> None:
-            change.replace("match_totals", marts.match_totals(ledger_of(sheets, teams)))
-            change.replace("ranking", _ranking(change.read("match_totals")))
-
-        others = {name: rows for name, rows in silver_tables(sheets, teams).items() if name != TEAMS}
-        run_together(self.spark, [rank, *(partial(change.replace, name, rows) for name, rows in others.items())])
-
-    def _update(self, change: Change, rewritten: DataFrame) -> None:
-        """Replace the rewritten matches' sheets, then their teams, then all that follows from either."""
-        ids = rewritten.select(surrogate_key("partido_natural_key").alias("partido_id"))
-        changed, size = materialize_and_measure(ids, "changed", n=F.count("*"))
-        if not size["n"]:
-            return
-        change.merge("sheets", self._sheets(rewritten), withdrawn=changed)
-        sheets = change.read("sheets")
-        both_forms = _sheets_of(changed, self.tables.read("sheets").union(sheets))
-
-        def update_dimension(name: str) -> None:
-            derive, key = SHARED_TABLES[name], f"{name}_id"
-            mentioned = derive(both_forms).select(key)
-            change.merge(name, derive(sheets).join(mentioned, key, "semi"), withdrawn=mentioned)
-
-        update_dimension(TEAMS)
-        teams = materialize(change.read(TEAMS), "teams")
-        shifted = _matches_involving(sheets, _altered_teams(self.tables.read(TEAMS), teams))
-        affected = materialize(changed.union(shifted).distinct(), "affected")
-        reworked = _sheets_of(affected, sheets)
-
-        def update_facts(name: str) -> None:
-            change.merge(name, MATCH_TABLES[name](reworked, teams), withdrawn=affected)
-
-        def update_ranking() -> None:
-            change.merge("match_totals", marts.match_totals(ledger_of(reworked, teams)), withdrawn=affected)
-            # A season's medians are on each of its rows, so a season that is touched is ranked anew as a whole.
-            seasons = both_forms.union(reworked).select("temporada_id").distinct()
-            of_seasons = lookup_join(change.read("match_totals"), seasons, ["temporada_id"], "semi")
-            change.merge("ranking", _ranking(of_seasons), withdrawn=seasons)
-
-        dimensions = (partial(update_dimension, name) for name in SHARED_TABLES if name != TEAMS)
-        run_together(self.spark, [update_ranking, *dimensions, *(partial(update_facts, name) for name in MATCH_TABLES)])
-
-    def _sheets(self, raw: DataFrame) -> DataFrame:
-        return match_sheets(scan_raw(raw, self.source), *silver_sections())
-
-
-def _ranking(match_totals: DataFrame) -> DataFrame:
-    return marts.rank_totals(net_counts([*marts.RANKING_KEY, *marts.RANKING_LABELS], match_totals.drop("partido_id")))
-
-
-def _sheets_of(matches: DataFrame, sheets: DataFrame) -> DataFrame:
-    return materialize(sheets.join(matches, "partido_id", "semi"), "sheets")
+def _rank(change: Change, totals: DataFrame) -> None:
+    change.replace(RANKING, marts.rank_totals(change.replace(_TOTALS, totals)))
 
 
 def _altered_teams(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -122,5 +105,5 @@ def _altered_teams(before: DataFrame, after: DataFrame) -> DataFrame:
 def _matches_involving(sheets: DataFrame, teams: DataFrame) -> DataFrame:
     sides = F.array("equipo_local_feed_id", "equipo_visitante_feed_id")
     involved = F.array_distinct(F.concat(sides, "cards.equipo_feed_id", "penalties.equipo_feed_id"))
-    mentions = sheets.select("partido_id", F.explode(involved).alias("equipo_feed_id"))
-    return lookup_join(mentions, teams, ["equipo_feed_id"], "semi").select("partido_id")
+    named = sheets.select("partido_id", F.explode(involved).alias("equipo_feed_id"))
+    return lookup_join(named, teams, ["equipo_feed_id"], "semi").select("partido_id")

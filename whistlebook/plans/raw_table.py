@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from whistlebook.codes import DEFAULT_SOURCE
-from whistlebook.operators.generic.skew import latest_per
+from whistlebook.operators.generic.skew import broadcast_if_small, first_per, latest_per
 from whistlebook.operators.pages.extraction import natural_key, raw_records
 from whistlebook.sources.constants import no_rows
 from whistlebook.sources.schemas import RAW_KEY, RAW_RECORD
+from whistlebook.sources.scratch import scratch_scope
 from whistlebook.sources.tables import Tables
 
 _NAME = "raw_partido"
 
 # A row keeps its response's `seq`, so that equal fetch times are settled alike in whatever order batches are merged.
-_SCHEMA = f"seq bigint, {RAW_RECORD}"
+# `written_in` is the version that brought the row, which it keeps when its file is rewritten.
+_SCHEMA = f"id bigint, seq bigint, {RAW_RECORD}, written_in int"
 
 
 class RawTable:
@@ -36,33 +38,53 @@ class RawTable:
 
     def read(self, written_after: int = 0) -> DataFrame:
         """The current rows, or only those written after a given `version`."""
-        return self.tables.read(_NAME, written_after) if _NAME in self.tables else no_rows(self.spark, _SCHEMA)
+        rows = self.tables.read(_NAME) if _NAME in self.tables else no_rows(self.spark, _SCHEMA)
+        return rows.where(F.col("written_in") > written_after) if written_after else rows
 
     def load(self, rows: DataFrame) -> None:
         """Make an existing raw table's rows, one per source and key, the whole content of this one."""
         with self.tables.change(position=self.version() + 1) as change:
-            change.replace(_NAME, rows.to(StructType.fromDDL(_SCHEMA)))
+            change.replace(_NAME, _as_stored(rows, change.number))
 
     def upsert(self, responses: DataFrame, source: str = DEFAULT_SOURCE) -> None:
         """Merge in responses from one source, so that each key holds its latest fetch, whole.
 
         A newer failed fetch therefore erases a good payload, and an older or repeated response changes nothing. A
-        loaded row has no `seq` and so loses a tie in time. Only the pages that win are extracted and written.
+        loaded row has no `seq` and so loses a tie in time. Winners are picked without reading a page, and only theirs
+        are extracted and written. A replaced row keeps its `id`; a new one has none.
         """
-        key = "partido_natural_key"
-        recency = F.struct("fetched_at", "seq")
-        stored = self.read().where(F.col("fuente") == source).select(key, recency.alias("stored"))
-        winners = (
-            latest_per(responses.withColumn(key, natural_key()), [key])
-            .join(stored, key, "left")
-            .where(F.col("stored").isNull() | (F.col("stored") < recency))
-        )
-        with self.tables.change() as change:
-            change.upsert(_NAME, raw_records(winners, source), RAW_KEY)
+        with scratch_scope(self.spark), self.tables.change() as change:
+            winners = _winners(self.read(), responses, source)
+            records = _as_stored(_records_of(winners, responses, source), change.number)
+            change.merge(_NAME, records, withdrawn=winners.select(*RAW_KEY))
 
     def register(self, catalog_name: str) -> None:
-        """Define a catalog view of the table as it is now."""
-        self.tables.register_view(_NAME, catalog_name)
+        """Name the table, as it is now, in the catalog."""
+        self.tables.register(_NAME, catalog_name)
+
+
+def newer_records(stored: DataFrame, responses: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """The raw records that merging `responses` into the raw rows `stored` would write."""
+    return _records_of(_winners(stored.to(StructType.fromDDL(_SCHEMA)), responses, source), responses, source)
+
+
+def _winners(stored: DataFrame, responses: DataFrame, source: str) -> DataFrame:
+    """Each key whose latest response is newer than its row, with that response's `seq` and the row's `id`."""
+    key, recency = "partido_natural_key", F.struct("fetched_at", "seq")
+    held = stored.where(F.col("fuente") == source).select(key, "id", recency.alias("stored"))
+    latest = latest_per(responses.select(natural_key().alias(key), "fetched_at", "seq"), [key])
+    newer = latest.join(held, key, "left").where(F.col("stored").isNull() | (F.col("stored") < recency))
+    return broadcast_if_small(newer.select(F.lit(source).alias("fuente"), key, "seq", "id"), "winners")
+
+
+def _records_of(winners: DataFrame, responses: DataFrame, source: str) -> DataFrame:
+    """Join and deduplication both go by `seq`, so pages are shuffled once: only the winners, if those are broadcast."""
+    pages = responses.drop("slug").join(winners.selectExpr("seq", "partido_natural_key AS slug", "id"), "seq")
+    return raw_records(first_per(pages, ["seq", "slug"], ["fetched_at"]), source, "id")
+
+
+def _as_stored(rows: DataFrame, version: int) -> DataFrame:
+    return rows.withColumn("written_in", F.lit(version)).to(StructType.fromDDL(_SCHEMA))
 
 
 def fingerprints(raw: DataFrame) -> DataFrame:

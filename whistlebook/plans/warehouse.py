@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whistlebook.codes import DEFAULT_SOURCE
 from whistlebook.functions.sql import with_inputs
+from whistlebook.functions.values import surrogate_key
 from whistlebook.operators.quality.data_tests import Relations, find_violations, summarize_violations
 from whistlebook.operators.quality.rules import WAREHOUSE_RULES
 from whistlebook.operators.warehouse.ledger import stored_ledger_query, within_rounds
 from whistlebook.operators.warehouse.marts import gold_queries, referee_ranking
 from whistlebook.operators.warehouse.reports import of_referee, profile_lookup, profile_pages
-from whistlebook.operators.warehouse.sheets import sheets_and_teams
-from whistlebook.operators.warehouse.silver import MATCH_TABLES, SHARED_TABLES, silver_sections, silver_tables
-from whistlebook.operators.warehouse.staging import STAGING_QUERIES, is_staged, scan_raw
+from whistlebook.operators.warehouse.silver import MATCH_TABLES, SHARED_TABLES, silver_sheets
+from whistlebook.operators.warehouse.staging import STAGING_QUERIES, is_staged
+from whistlebook.plans import incremental
 from whistlebook.plans.raw_table import RawTable
-from whistlebook.session import run_together
 from whistlebook.sources.catalog import create_namespace, register_view
 from whistlebook.sources.findings import Findings
 from whistlebook.sources.inputs import Inputs
@@ -64,7 +64,6 @@ class Warehouse:
         self.source = source
         self.raw = RawTable(spark, f"{folder}/bronze")
         self.silver = Tables(spark, f"{folder}/silver")
-        self.serving = Tables(spark, f"{folder}/serving")
         self.findings = Findings(spark, f"{folder}/findings")
 
     def publish(self, inputs: Inputs | None = None) -> None:
@@ -74,12 +73,34 @@ class Warehouse:
         so readers keep the previous build until the new one is complete.
         """
         self._register_raw(inputs)
-        payloads = scan_raw(self.relation("raw_partido"), self.source)
-        with scratch_scope(self.spark), self.silver.change() as change:
-            tables = silver_tables(*sheets_and_teams(payloads, *silver_sections()))
-            run_together(self.spark, (partial(change.replace, name, rows) for name, rows in tables.items()))
+        sheets = silver_sheets(self.relation("raw_partido"), self.source)
+        self.publish_sheets(sheets, self.raw.version() if inputs is None else 0)
+
+    def publish_sheets(self, sheets: DataFrame, raw_version: int = 0) -> None:
+        """Rebuild silver and gold from match sheets, which reflect that version of the own raw table, if any."""
+        with scratch_scope(self.spark), self.silver.change(position=raw_version) as change:
+            incremental.build(change, sheets)
         self._register_layers()
 
+    def update(self, responses: DataFrame | None = None) -> None:
+        """Merge `responses` into the raw table, if given, and take in all that it gained since the last build.
+
+        Only the affected matches are worked on. Silver tables, stored ranking and stored profile pages are committed
+        together, so a stopped update changes nothing that is served, and a repeated one changes nothing more.
+        """
+        if responses is not None:
+            self.raw.upsert(responses, self.source)
+        seen, latest = self.silver.position(), self.raw.version()
+        if seen != latest or incremental.RANKING not in self.silver:
+            with scratch_scope(self.spark), self.silver.change(position=latest) as change:
+                if not seen or seen < self.raw.loaded_version():
+                    incremental.build(change, silver_sheets(self.raw.read(), self.source), with_ranking=True)
+                else:
+                    written = self.raw.read(written_after=seen).where(F.col("fuente") == self.source)
+                    changed = written.select(surrogate_key("partido_natural_key").alias("partido_id"))
+                    incremental.correct(change, changed, silver_sheets(written, self.source))
+        self.attach()
+
     def attach(self, inputs: Inputs | None = None) -> None:
         """Make the latest build known to a catalog that has not seen it, computing nothing."""
         if not self.silver.version():
@@ -105,13 +126,13 @@ class Warehouse:
         return profile_pages(of_referee(self.ledger(rounds), name, season), self.relation("equipo"))
 
     def publish_profiles(self) -> None:
-        """Store the profile pages of all referees as of the latest build, for `stored_profile` to serve."""
-        with scratch_scope(self.spark):
-            self.serving.replace("profile_pages", profile_pages(self.ledger(), self.relation("equipo")))
+        """Store the profile pages of all referees for `stored_profile`. Later builds and updates renew them."""
+        with scratch_scope(self.spark), self.silver.change() as change:
+            incremental.store_profile_pages(change)
 
     def stored_profile(self, name: str, season: str | None = None) -> DataFrame:
-        """Like `profile`, but from the pages last published, of which it reads only the part that has the name."""
-        return profile_lookup(self.serving.read("profile_pages"), name, season)
+        """Like `profile`, but from the stored pages, of which it reads only the part that has the name."""
+        return profile_lookup(self.silver.read(incremental.PROFILE_PAGES), name, season)
 
     def inventory(self) -> DataFrame:
         """The layer, name and number of rows of every relation that is built from the raw table."""
@@ -128,37 +149,43 @@ class Warehouse:
         return run_data_tests(relations, self.findings)
 
     def compact(self) -> list[str]:
-        """Rewrite the raw table in one piece, and return the paths that neither a table nor the catalog still uses.
+        """Rewrite each table in one piece, and return the paths that neither a table nor the catalog still uses.
 
         Nothing is removed.
         """
         self.raw.tables.compact()
         if self.silver.version():
+            self.silver.compact()
             self.attach()
-        stored = (self.raw.tables, self.silver, self.serving, self.findings.tables)
+        stored = (self.raw.tables, self.silver, self.findings.tables)
         return [path for tables in stored for path in tables.unused_paths()]
 
     def _qualified(self, name: str) -> str:
         return f"{self.prefix}{_LAYER_OF[name]}.{name}"
 
     def _register_raw(self, inputs: Inputs | None) -> None:
-        for layer in LAYERS:
-            create_namespace(self.spark, f"{self.prefix}{layer}", f"{self.folder}/{layer}")
+        self._create_namespaces("bronze", "staging")
         name = self._qualified("raw_partido")
         if inputs is None:
             self.raw.register(name)
         else:
             inputs.register("raw_partido", f"{name}_input")
             register_view(self.spark, name, f"SELECT * FROM {name}_input")
+        payloads = f"SELECT * FROM {name} WHERE {is_staged(self.source)}"
+        for relation, query in STAGING_QUERIES.items():
+            register_view(self.spark, self._qualified(relation), with_inputs(query, payloads=payloads))
 
     def _register_layers(self) -> None:
+        self._create_namespaces("silver", "gold")
         for name in LAYERS["silver"]:
-            self.silver.register_table(name, self._qualified(name))
-        payloads = f"SELECT * FROM {self._qualified('raw_partido')} WHERE {is_staged(self.source)}"
-        staging = {name: with_inputs(query, payloads=payloads) for name, query in STAGING_QUERIES.items()}
-        for name, query in (staging | gold_queries(f"{self.prefix}silver")).items():
+            self.silver.register(name, self._qualified(name))
+        for name, query in gold_queries(f"{self.prefix}silver").items():
             register_view(self.spark, self._qualified(name), query)
 
+    def _create_namespaces(self, *layers: str) -> None:
+        for layer in layers:
+            create_namespace(self.spark, f"{self.prefix}{layer}", f"{self.folder}/{layer}")
+
 
 def run_data_tests(relations: Relations, findings: Findings) -> DataTestReport:
     """Test the raw and silver `relations`, and record `data_test_violations` and `data_test_results`."""

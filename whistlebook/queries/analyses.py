@@ -51,6 +51,18 @@ def referee_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
     return referees.referee_discipline(payloads(spark, data_dir))
 
 
+def referee_effective_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards of each type that a referee showed in a season, and how many were reviewed, revoked and stood."""
+    return referees.referee_effective_cards(payloads(spark, data_dir))
+
+
+def video_referee_profile(
+    spark: SparkSession, data_dir: str, name: str | None = None, season: str | None = None
+) -> DataFrame:
+    """The profile pages of one video referee, by default of all: matches, reviews and their outcomes by type."""
+    return referees.video_referee_profile(payloads(spark, data_dir), name, season)
+
+
 def video_referee_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's video referees by decisions overturned per match."""
     return referees.video_referee_ranking(payloads(spark, data_dir))

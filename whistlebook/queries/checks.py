@@ -1,4 +1,4 @@
-"""Data tests, audits and cross-checks. Those that flag rows also record them as findings."""
+"""Data tests, audits and cross-checks. Those that flag rows also record them as findings, in `folder` if given."""
 
 from __future__ import annotations
 
@@ -11,13 +11,24 @@ from whistlebook.operators.quality.rules import ALL_RULES
 from whistlebook.operators.warehouse.sections import Section
 from whistlebook.operators.warehouse.sheets import sheets_and_teams
 from whistlebook.operators.warehouse.silver import silver_sections, silver_tables
-from whistlebook.plans import warehouse
-from whistlebook.queries.common import new_findings, payloads, table
+from whistlebook.plans import validation, warehouse
+from whistlebook.queries.common import inputs, new_findings, payloads, table
 
 
-def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_data_tests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The outcome of each of the warehouse's data tests."""
-    return warehouse.run_data_tests(_tested_relations(spark, data_dir), new_findings(spark)).results
+    return warehouse.run_data_tests(_tested_relations(spark, data_dir), new_findings(spark, folder)).results
+
+
+def validate_and_flag(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The register of every match's flags: completeness, ranges, official reports and card reviews."""
+    return validation.validate(inputs(spark, data_dir), new_findings(spark, folder))
+
+
+def unreadable_payloads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The stored payloads from which no match can be read, so that none goes missing unnoticed."""
+    unread = audits.unreadable_payloads(table(spark, data_dir, "raw_partido"))
+    return new_findings(spark, folder).record("unreadable_payloads", unread)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,15 +60,15 @@ def season_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.season_completeness(payloads(spark, data_dir), table(spark, data_dir, "result_pages"))
 
 
-def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_ranges(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Matches with implausible rounds, dates, sides, minutes, added time or fouls."""
-    return new_findings(spark).record("out_of_range", audits.check_ranges(payloads(spark, data_dir)))
+    return new_findings(spark, folder).record("out_of_range", audits.check_ranges(payloads(spark, data_dir)))
 
 
-def check_var_card_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_var_card_consistency(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Overturned card reviews, flagged where no card is near."""
     reviews = audits.check_var_card_consistency(payloads(spark, data_dir))
-    return new_findings(spark).record("card_reviews", reviews, needs_attention=F.col("is_flagged"))
+    return new_findings(spark, folder).record("card_reviews", reviews, needs_attention=F.col("is_flagged"))
 
 
 def doubtful_foul_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,16 +91,16 @@ def link_match_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.link_match_reports(*_both_sources(spark, data_dir))
 
 
-def reconcile_cards_with_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_cards_with_reports(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each side's number of cards in the feed and in the official report."""
     compared = reconciliation.reconcile_cards_with_reports(*_both_sources(spark, data_dir))
-    return new_findings(spark).record("card_counts", compared, needs_attention=F.col("is_mismatch"))
+    return new_findings(spark, folder).record("card_counts", compared, needs_attention=F.col("is_mismatch"))
 
 
-def reconcile_referees_with_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_referees_with_reports(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each match's main referee in the feed and in the official report."""
     compared = reconciliation.reconcile_referees_with_reports(*_both_sources(spark, data_dir))
-    return new_findings(spark).record("referee_names", compared, needs_attention=F.col("verdict") == "different")
+    return new_findings(spark, folder).record("referee_names", compared, F.col("verdict") == "different")
 
 
 def reconcile_fouls_with_panel(spark: SparkSession, data_dir: str) -> DataFrame:

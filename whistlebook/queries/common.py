@@ -33,6 +33,6 @@ def payloads(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE) -
     return staging.scan_raw(table(spark, data_dir, "raw_partido"), source)
 
 
-def new_findings(spark: SparkSession) -> Findings:
-    """An empty place for findings, in scratch space."""
-    return Findings(spark, scratch_path(spark, "findings"))
+def new_findings(spark: SparkSession, folder: str | None = None) -> Findings:
+    """A place for findings: `folder`, or by default an empty one in scratch space."""
+    return Findings(spark, folder or scratch_path(spark, "findings"))

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whistlebook.operators.pages.discovery import DEFAULT_LOOKBACK_DAYS
+from whistlebook.operators.warehouse.reports import with_places
 from whistlebook.plans import refresh
-from whistlebook.plans.incremental import IncrementalWarehouse
+from whistlebook.plans.incremental import PROFILE_PAGES, RANKING
 from whistlebook.plans.ingest import Selection, ingest
 from whistlebook.plans.raw_table import RawTable, fingerprints
+from whistlebook.plans.reconciled import publish_reconciled
+from whistlebook.plans.trial import rehearse_update
 from whistlebook.plans.warehouse import Warehouse
 from whistlebook.queries.common import AS_OF, CURRENT_SEASON, inputs, new_findings, table
-from whistlebook.sources.scratch import scratch_path
+from whistlebook.sources.scratch import materialize, scratch_path
 
 _A_WEEK_AGO = AS_OF - timedelta(weeks=1)
 
@@ -80,12 +84,42 @@ def weekly_refresh(
 
 def refresh_ranking_incrementally(spark: SparkSession, data_dir: str, cut: datetime = _A_WEEK_AGO) -> DataFrame:
     """Store the warehouse, apply the responses fetched before `cut` and then the rest; returns the stored ranking."""
-    warehouse = IncrementalWarehouse(spark, scratch_path(spark, "warehouse"), _copy_of_raw(spark, data_dir))
-    warehouse.refresh()
-    responses = table(spark, data_dir, "match_responses")
-    warehouse.apply(responses.where(F.col("fetched_at") < cut))
-    warehouse.apply(responses.where(F.col("fetched_at") >= cut))
-    return warehouse.tables.read("ranking")
+    warehouse = _new_warehouse(spark)
+    warehouse.raw.load(table(spark, data_dir, "raw_partido"))
+    warehouse.update()
+    for batch in _two_batches(spark, data_dir, cut):
+        warehouse.update(batch)
+    return warehouse.silver.read(RANKING)
+
+
+def serve_fresh_results(spark: SparkSession, data_dir: str, cut: datetime = _A_WEEK_AGO) -> DataFrame:
+    """The profile pages and places that a warehouse serves when published, and after each of two updates."""
+    warehouse = _new_warehouse(spark)
+
+    def reading(state_no: int) -> DataFrame:
+        ranking = materialize(warehouse.relation("v_ranking_arbitro"), "ranking")
+        return with_places(warehouse.silver.read(PROFILE_PAGES), ranking).select(F.lit(state_no).alias("state_no"), "*")
+
+    warehouse.raw.load(table(spark, data_dir, "raw_partido"))
+    warehouse.publish()
+    warehouse.publish_profiles()
+    readings = [reading(0)]
+    for batch in _two_batches(spark, data_dir, cut):
+        warehouse.update(batch)
+        readings.append(reading(len(readings)))
+    return reduce(DataFrame.union, readings)
+
+
+def trial_update_diff(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The silver rows that merging all responses would add or remove, from a tested trial warehouse in `folder`."""
+    published = _new_warehouse(spark)
+    published.publish(inputs(spark, data_dir))
+    return rehearse_update(published, _new_warehouse(spark, folder), table(spark, data_dir, "match_responses"))
+
+
+def reconcile_and_rank(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The ranking of a warehouse in `folder` that counts each real match, event and referee once."""
+    return publish_reconciled(table(spark, data_dir, "raw_partido"), _new_warehouse(spark, folder))
 
 
 def _copy_of_raw(spark: SparkSession, data_dir: str) -> RawTable:
@@ -100,5 +134,10 @@ def _ingested(spark: SparkSession, data_dir: str, selection: Selection) -> DataF
     return fingerprints(raw.read())
 
 
-def _new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_path(spark, "warehouse"), prefix=f"scratch_{uuid4().hex[:12]}_")
+def _two_batches(spark: SparkSession, data_dir: str, cut: datetime) -> list[DataFrame]:
+    responses = table(spark, data_dir, "match_responses")
+    return [responses.where(F.col("fetched_at") < cut), responses.where(F.col("fetched_at") >= cut)]
+
+
+def _new_warehouse(spark: SparkSession, folder: str | None = None) -> Warehouse:
+    return Warehouse(spark, folder or scratch_path(spark, "warehouse"), prefix=f"scratch_{uuid4().hex[:12]}_")

@@ -32,16 +32,16 @@ def profile_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.profile_payload_keys(table(spark, data_dir, "match_responses"))
 
 
-def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all fetched pages and their payloads under safe names, and list what the export holds."""
-    folder = scratch_path(spark, "export")
+def ingest_dry_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Export all fetched pages and their payloads to `folder` under safe names, and list what the export holds."""
+    folder = folder or scratch_path(spark, "export")
     dry_run(table(spark, data_dir, "match_responses"), folder)
-    return _export_listing(spark, folder)
+    return _export_listing(spark, folder).drop("fuente")
 
 
-def export_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the pages and payloads that the raw table stores, and list what the export holds."""
-    folder = scratch_path(spark, "export")
+def export_raw(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Export the pages and payloads of every source in the raw table to `folder`, and list what the export holds."""
+    folder = folder or scratch_path(spark, "export")
     stored = table(spark, data_dir, "raw_partido").withColumnRenamed("id", "seq")
     write_page_export(extraction.export_files(stored), folder)
     return _export_listing(spark, folder).withColumnRenamed("seq", "id")
@@ -96,4 +96,4 @@ def _discover(spark: SparkSession, data_dir: str, selection: Selection) -> DataF
 
 def _export_listing(spark: SparkSession, folder: str) -> DataFrame:
     html_md5 = F.when(F.col("kind") == "html", F.md5("content")).alias("html_md5")
-    return read_page_export(spark, folder).select("file_name", "kind", "seq", "partido_natural_key", html_md5)
+    return read_page_export(spark, folder).select("fuente", "file_name", "kind", "seq", "partido_natural_key", html_md5)

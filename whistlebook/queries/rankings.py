@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from whistlebook.operators.generic.skew import broadcast_if_small
 from whistlebook.operators.warehouse import marts, reports
+from whistlebook.operators.warehouse.facts import summarize_sheets
 from whistlebook.operators.warehouse.ledger import (
     ADDED_TIME,
     ALL_TABLES,
@@ -20,9 +22,9 @@ from whistlebook.operators.warehouse.ledger import (
     ledger_sections,
     within_rounds,
 )
-from whistlebook.operators.warehouse.sheets import sheets_and_teams
+from whistlebook.operators.warehouse.sheets import match_sheets, sheets_and_teams
 from whistlebook.queries.common import payloads
-from whistlebook.sources.scratch import scratch_path
+from whistlebook.sources.scratch import materialize, scratch_path
 from whistlebook.sources.tables import Tables
 
 _TEAM_FACTS = (CARDS, PENALTIES, FOULS)
@@ -86,7 +88,7 @@ def league_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """All facts of each match in one row."""
-    return marts.match_summary(_ledger(spark, data_dir))
+    return summarize_sheets(*sheets_and_teams(payloads(spark, data_dir), *ledger_sections()))
 
 
 def referee_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +128,23 @@ def referee_profile_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, scratch_path(spark, "profiles")).replace("pages", pages)
 
 
+def referee_profile_by_round_range(
+    spark: SparkSession,
+    data_dir: str,
+    first: int = 1,
+    last: int = 5,
+    name: str | None = None,
+    season: str | None = None,
+) -> DataFrame:
+    """The profile pages over a range of rounds, by default the first five, of one referee or of all."""
+    if name is None:
+        sheets, teams = sheets_and_teams(payloads(spark, data_dir), *ledger_sections(_PROFILE_TABLES))
+        ledger = reports.of_referee(ledger_of(sheets, teams, _PROFILE_TABLES), None, season)
+    else:
+        ledger, teams = _one_referee(spark, data_dir, name, season, _PROFILE_TABLES)
+    return reports.profile_pages(within_rounds(ledger, first, last), teams)
+
+
 def referee_profile_lookup(
     spark: SparkSession, data_dir: str, name: str | None = None, season: str | None = None
 ) -> DataFrame:
@@ -167,8 +186,12 @@ def _totals(spark: SparkSession, data_dir: str, facts: Sequence[str], *columns:
 def _one_referee(
     spark: SparkSession, data_dir: str, name: str | None, season: str | None, tables: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """The ledger of one referee's matches, and the teams of all matches."""
-    sheets, teams = sheets_and_teams(payloads(spark, data_dir), *ledger_sections(tables))
+    """The ledger of one referee's matches, and the teams of all. Of other matches only the header is read."""
+    stored = payloads(spark, data_dir)
+    headers, teams = sheets_and_teams(stored)
+    matches = ledger_of(headers, teams, [MATCHES])
     if name is None:
-        name = reports.busiest_referee(marts.referee_totals(ledger_of(sheets, teams, [MATCHES])))
-    return reports.of_referee(ledger_of(sheets, teams, tables), name, season), teams
+        name = reports.busiest_referee(marts.referee_totals(matches))
+    keys = reports.of_referee(matches, name, season).selectExpr("slug AS partido_natural_key")
+    own = stored.join(broadcast_if_small(keys, "keys"), "partido_natural_key", "semi")
+    return ledger_of(materialize(match_sheets(own, *ledger_sections(tables)), "sheets"), teams, tables), teams

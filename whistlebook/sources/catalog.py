@@ -21,12 +21,15 @@ def create_namespace(spark: SparkSession, name: str, path: str) -> None:
 
 
 def register_parquet(spark: SparkSession, name: str, schema: str, path: str) -> None:
-    """Point the table `name` at the Parquet data in `path`. A table is moved, never dropped, so no data is lost."""
+    """Point the table `name` at the Parquet data in `path`."""
     location = literal(Folder(spark, path).uri)
-    if spark.catalog.tableExists(name):
+    kind = _kind(spark, name)
+    if kind == "EXTERNAL":
         spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-    else:
-        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION {location}")
+        return
+    if kind == "VIEW":
+        spark.sql(f"DROP VIEW {name}")
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION {location}")
 
 
 def register_partitions(
@@ -41,5 +44,11 @@ def register_partitions(
 
 
 def register_view(spark: SparkSession, name: str, query: str) -> None:
-    """Create or replace the view `name`."""
+    """Create or replace the view `name`. An external table gives up the name, which leaves its data where it is."""
+    if _kind(spark, name) == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
+def _kind(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None

@@ -9,7 +9,9 @@ from whistlebook.sources.versions import Versions
 
 EXPORT_FORMATS = ("parquet", "json")
 
-_PAGE_EXPORT_SCHEMA = "file_name string, kind string, seq bigint, partido_natural_key string, content string"
+_PAGE_EXPORT_SCHEMA = (
+    "file_name string, kind string, fuente string, seq bigint, partido_natural_key string, content string"
+)
 
 
 def write_manifest(matches: DataFrame, folder: str) -> None:
@@ -28,8 +30,8 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_page_export(files: DataFrame, folder: str, file_format: str = "parquet") -> None:
-    """Save the rows of `export_files` in one of `EXPORT_FORMATS`, with pages and payloads in separate subfolders."""
-    _write(files.sparkSession, files.write.partitionBy("kind"), folder, file_format)
+    """Save the rows of `export_files` in one of `EXPORT_FORMATS`, in a subfolder for each kind and source."""
+    _write(files.sparkSession, files.write.partitionBy("kind", "fuente"), folder, file_format)
 
 
 def read_page_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,10 +23,6 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
 
-    def size(self) -> int:
-        """The number of bytes in and below the folder."""
-        return self._files.getContentSummary(self._location).getLength()
-
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._files.open(self._child(name))

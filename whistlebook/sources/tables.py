@@ -1,10 +1,7 @@
 """Parquet tables that are replaced, extended or corrected together, all or nothing.
 
-Parquet cannot be changed in place. A correction therefore writes only its new rows and the keys they replace, and
-reading leaves out the replaced rows with an anti-join. So the cost of a change follows the change, not the table.
-
-    <folder>/<table>/rows/_version=<n>/        the rows that version n added
-    <folder>/<table>/withdrawn/_version=<n>/   the keys whose earlier rows version n withdrew
+Each change writes its rows to `<folder>/<table>/_version=<n>/`. Parquet cannot be changed in place, so a correction
+rewrites the files that hold the rows it replaces, and retires them. Reading is always a plain scan of the live files.
 
 This is the one module to replace on a cluster that has a table format with `MERGE`.
 """
@@ -14,26 +11,17 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from whistlebook.functions.sql import run_sql, with_inputs
-from whistlebook.session import run_together
+from whistlebook.functions.sql import literal
+from whistlebook.operators.generic.skew import broadcast_if_small, lookup_join
 from whistlebook.sources.catalog import register_parquet, register_partitions, register_view
 from whistlebook.sources.folder import Folder
 from whistlebook.sources.versions import Versions
 
-_ROWS = "rows"
-_WITHDRAWN = "withdrawn"
-
-# Every so many versions, a table whose changes outweigh its first version is rewritten in one piece. Its files have
-# then at least doubled, so each row is rewritten only a few times on average.
-_VERSIONS_BETWEEN_CHECKS = 16
-
-# A table of this many versions is rewritten whatever they weigh, since each one is a folder to list on every read.
-_MAX_VERSIONS = 1024
+_FILE = "_metadata.file_name"
 
 
 class Tables:
@@ -55,31 +43,28 @@ class Tables:
         """How far the tables' input had been processed at the latest change, if its writer noted that."""
         return self._versions.current().get("position")
 
-    def read(self, name: str, written_after: int = 0) -> DataFrame:
-        """A table's current rows, or only those among them that were written after a given version."""
-        return self._table(name).read(written_after)
+    def read(self, name: str) -> DataFrame:
+        """A table's current rows."""
+        return self._table(name).read()
 
     @contextmanager
     def change(self, position: int | None = None) -> Iterator[Change]:
         """Change any number of tables. Readers see it all when the block ends without an error, or else nothing."""
         change = Change(self.folder, self._versions.claim(), self._current())
         yield change
-        self._commit(change, position)
-        if fragmented := [name for name, table in change.tables.items() if table.is_fragmented()]:
-            self.compact(*fragmented)
+        tables = {name: table.description() for name, table in change.tables.items()}
+        self._versions.commit(change.number, tables=tables, position=self.position() if position is None else position)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace or create a single table, and return it as written."""
         with self.change() as change:
-            change.replace(name, rows)
-        return change.read(name)
+            return change.replace(name, rows)
 
-    def compact(self, *names: str) -> None:
-        """Rewrite tables in one piece, so that reading them needs no join. By default, all of them."""
-        change = Change(self.folder, self._versions.claim(), self._current())
-        for name in names or list(change.tables):
-            change.replace(name, change.read(name))
-        self._commit(change, None)
+    def compact(self) -> None:
+        """Rewrite every table in one piece, which gathers the small files that many changes leave."""
+        with self.change() as change:
+            for name in list(change.tables):
+                change.replace(name, change.read(name))
 
     def unused_paths(self) -> list[str]:
         """What earlier or stopped runs left and no table uses any more, for the owner to remove."""
@@ -87,28 +72,15 @@ class Tables:
         data = [path for table in self._current().values() for path in table.unused_paths(before=current)]
         return data + self._versions.outdated_markers()
 
-    def register_table(self, name: str, catalog_name: str) -> None:
-        """Point a catalog table at a table that was written in one piece."""
-        table = self._table(name)
-        (version,) = table.parts[_ROWS]
-        register_parquet(self.spark, catalog_name, table.schemas[_ROWS], table.path(_ROWS, version))
-
-    def register_view(self, name: str, catalog_name: str) -> None:
-        """Define a catalog view of a table as it is now, however many changes it has had."""
+    def register(self, name: str, catalog_name: str) -> None:
+        """Name a table, as it is now, in the catalog: as a table if it is in one piece, and else as a view."""
         table = self._table(name)
-        inputs = {}
-        for part, versions in table.parts.items():
-            part_name, location = f"{catalog_name}_{part}", f"{table.folder}/{part}"
-            register_partitions(self.spark, part_name, table.schemas[part], location, "_version", versions)
-            inputs[f"stored_{part}"] = f"SELECT * FROM {part_name} WHERE _version IN ({', '.join(map(str, versions))})"
-        register_view(self.spark, catalog_name, with_inputs(table.query(), **inputs))
-
-    def _commit(self, change: Change, position: int | None) -> None:
-        self._versions.commit(
-            change.number,
-            tables={name: table.description() for name, table in change.tables.items()},
-            position=self.position() if position is None else position,
-        )
+        if len(table.versions) == 1:
+            register_parquet(self.spark, catalog_name, table.schema, table.path(*table.versions))
+        else:
+            files = f"{catalog_name}_files"
+            register_partitions(self.spark, files, table.schema, table.folder, "_version", table.versions)
+            register_view(self.spark, catalog_name, f"SELECT * EXCEPT (_version) FROM {files} WHERE {table.is_live()}")
 
     def _table(self, name: str) -> _Table:
         try:
@@ -136,85 +108,71 @@ class Change:
         """A table as it will be once this change is committed."""
         return self.tables[name].read()
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table, and return it as written."""
         self.tables.pop(name, None)
         self.append(name, rows)
+        return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add `rows`."""
-        table = self.tables.setdefault(name, _Table(rows.sparkSession, f"{self.folder}/{name}"))
-        table.write(_ROWS, self.number, rows)
+        schema = rows.schema.toNullable().toDDL()
+        table = self.tables.setdefault(name, _Table(rows.sparkSession, f"{self.folder}/{name}", schema))
+        if table.schema != schema:
+            raise ValueError(f"{table.folder} holds ({table.schema}) and cannot take ({schema})")
+        rows.write.parquet(table.path(self.number), compression="zstd")
+        table.versions.append(self.number)
 
     def merge(self, name: str, rows: DataFrame, withdrawn: DataFrame) -> None:
-        """Withdraw the stored rows of some keys and add `rows`.
-
-        The columns of `withdrawn` are the key, which is the same in every change of a table. A key may have any
-        number of rows, and one that is withdrawn without getting new rows is deleted.
-        """
-        writes = [partial(self.append, name, rows)]
-        if name in self.tables:
-            writes.append(partial(self.tables[name].write, _WITHDRAWN, self.number, withdrawn))
-        run_together(rows.sparkSession, writes)
+        """Withdraw all stored rows that agree with a row of `withdrawn` in its columns, and add `rows`."""
+        table, key, touched = self.tables.get(name), withdrawn.columns, []
+        if table:
+            hits = lookup_join(table.read(*key, _FILE), withdrawn, key, "semi")
+            # One name per file at most, which is less than Spark itself holds to plan the scan.
+            touched = hits.agg(F.collect_set("file_name")).first()[0]
+        if touched:
+            rows = rows.unionByName(lookup_join(table.read(files=touched), withdrawn, key, "anti"))
+            table.retire(touched)
+        self.append(name, rows)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add `rows` in place of the stored rows that have the same non-null `key`. `rows` is computed only once."""
-        stored = self.read(name) if name in self.tables else None
-        self.append(name, rows)
-        if stored is not None:
-            table = self.tables[name]
-            written = table.scan(_ROWS, [self.number]).select(*key)
-            table.write(_WITHDRAWN, self.number, stored.select(*key).join(written, list(key), "semi"))
+        """Add `rows` in place of the stored rows that have the same `key`. `rows` is computed only once."""
+        rows = broadcast_if_small(rows, "upsert") if name in self.tables else rows
+        self.merge(name, rows, rows.select(*key))
 
 
 @dataclass
 class _Table:
-    """One table at one moment: for each of its two parts, the schema and the versions that belong to it."""
+    """One table at one moment: the files in the folders of its `versions`, less the `retired` ones."""
 
     spark: SparkSession
     folder: str
-    schemas: dict[str, str] = field(default_factory=dict)
-    parts: dict[str, list[int]] = field(default_factory=dict)
+    schema: str
+    versions: list[int] = field(default_factory=list)
+    retired: list[str] = field(default_factory=list)
 
     def description(self) -> dict:
-        return {"schemas": self.schemas, "parts": self.parts}
-
-    def path(self, part: str, version: int) -> str:
-        return f"{self.folder}/{part}/_version={version}"
-
-    def write(self, part: str, version: int, rows: DataFrame) -> None:
-        schema = rows.schema.toNullable().toDDL()
-        if self.schemas.setdefault(part, schema) != schema:
-            raise ValueError(f"{self.folder}/{part} holds ({self.schemas[part]}) and cannot take ({schema})")
-        rows.write.parquet(self.path(part, version), compression="zstd")
-        self.parts.setdefault(part, []).append(version)
-
-    def scan(self, part: str, versions: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schemas[part]}, _version int")
-        return reader.option("basePath", f"{self.folder}/{part}").parquet(*(self.path(part, v) for v in versions))
-
-    def query(self, written_after: int = 0) -> str:
-        """The current rows, as a query of the relations `stored_rows` and `stored_withdrawn`."""
-        source = "stored_rows AS old"
-        if _WITHDRAWN in self.parts:
-            key = StructType.fromDDL(self.schemas[_WITHDRAWN]).names
-            same_key = " AND ".join(f"old.{column} <=> new.{column}" for column in key)
-            source += f" ANTI JOIN stored_withdrawn AS new ON {same_key} AND old._version < new._version"
-        return f"SELECT * EXCEPT (_version) FROM {source} WHERE _version > {written_after}"
-
-    def read(self, written_after: int = 0) -> DataFrame:
-        inputs = {f"stored_{part}": self.scan(part, versions) for part, versions in self.parts.items()}
-        return run_sql(self.query(written_after), **inputs)
-
-    def is_fragmented(self) -> bool:
-        if len(self.parts[_ROWS]) % _VERSIONS_BETWEEN_CHECKS:
-            return False
-        first, *later = (Folder(self.spark, self.path(_ROWS, version)).size() for version in self.parts[_ROWS])
-        return sum(later) > first or len(later) + 1 >= _MAX_VERSIONS
-
-    def unused_paths(self, before: int) -> Iterator[str]:
-        for part in (_ROWS, _WITHDRAWN):
-            entries = Folder(self.spark, f"{self.folder}/{part}").names()
-            for version in sorted(int(entry.removeprefix("_version=")) for entry in entries):
-                if version < before and version not in self.parts.get(part, ()):
-                    yield self.path(part, version)
+        return {"schema": self.schema, "versions": self.versions, "retired": self.retired}
+
+    def path(self, version: int) -> str:
+        return f"{self.folder}/_version={version}"
+
+    def is_live(self) -> str:
+        """A condition that Spark settles per file, before it reads any."""
+        retired = f" AND {_FILE} NOT IN ({', '.join(map(literal, self.retired))})" if self.retired else ""
+        return f"_version IN ({', '.join(map(str, self.versions))}){retired}"
+
+    def read(self, *columns: str, files: Sequence[str] = ()) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _version int").option("basePath", self.folder)
+        rows = reader.parquet(*map(self.path, self.versions)).where(F.col(_FILE).isin(files) if files else self.is_live())
+        return rows.select(*columns) if columns else rows.drop("_version")
+
+    def retire(self, files: Sequence[str]) -> None:
+        retired = {*self.retired, *files}
+        listed = {version: set(Folder(self.spark, self.path(version)).names()) for version in self.versions}
+        self.versions = [version for version, names in listed.items() if names - retired - {"_SUCCESS"}]
+        self.retired = sorted(name for version in self.versions for name in listed[version] & retired)
+
+    def unused_paths(self, before: int) -> list[str]:
+        written = sorted(int(entry.removeprefix("_version=")) for entry in Folder(self.spark, self.folder).names())
+        return [self.path(version) for version in written if version < before and version not in self.versions]
