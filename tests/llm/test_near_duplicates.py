@@ -73,7 +73,7 @@ def test_a_signature_does_not_depend_on_the_rest_of_its_batch():
 def test_classes_of_the_corpus(spark, corpus, corpus_dir):
     expected = classes_by_all_pairs(in_order(corpus, "doc_id", "text"))
     assert rows_of(near_duplicate_report(spark, corpus_dir), "doc_id", "class_id") == expected
-    assert sum(doc_id != class_id for doc_id, class_id in expected) > 80
+    assert len({class_id for _, class_id in expected}) < corpus.select("text").distinct().count()
 
 
 def test_no_link_is_lost_when_crowded_groups_are_split(spark, configure):
