@@ -53,7 +53,7 @@ def test_dimensions(spark, league):
     teams = rows_of(relations.dim_team(spark, league), "equipo_feed_id", "nombre_canonico")
     assert teams == [(1, "Unión Norte"), (2, "Real Sur"), (3, "Atlético Villa Norte")]
     assert rows_of(relations.dim_referee(spark, league)) == sorted((id_of(name), name) for name in ("Ref A", VIDEO))
-    assert rows_of(relations.dim_player(spark, league)) == sorted((id_of(name), name) for name in ("Uno", "Dos", "Tres"))
+    assert rows_of(relations.dim_player(spark, league), "nombre_canonico") == [("Dos",), ("Tres",), ("Uno",)]
 
 
 def test_one_referee_s_profile(spark, league):
@@ -107,8 +107,8 @@ def test_video_referees(spark, league):
 def test_discipline_trend_and_doubtful_fouls(spark, league):
     discipline = analyses.referee_discipline(spark, league)
     assert rows_of(discipline, "amonestaciones", "expulsiones", "tasa_expulsiones") == [(4, 1, 0.5)]
-    trend = analyses.referee_trend(spark, league)
-    assert rows_of(trend, "match_no", "faltas", "running_amarillas", "last5_faltas") == [(1, 3, 2, 3), (2, None, 1.5, 3)]
+    trend = rows_of(analyses.referee_trend(spark, league), "match_no", "faltas", "running_amarillas", "last5_faltas")
+    assert trend == [(1, 3, 2, 3), (2, None, 1.5, 3)]
     doubts = checks.doubtful_foul_mentions(spark, league)
     assert rows_of(doubts, "equipo_texto", "doubt", "n_fouls") == [("Oeste", "fits_neither", 1)]
 

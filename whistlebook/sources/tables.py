@@ -164,7 +164,8 @@ class _Table:
 
     def read(self, *columns: str, files: Sequence[str] = ()) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _version int").option("basePath", self.folder)
-        rows = reader.parquet(*map(self.path, self.versions)).where(F.col(_FILE).isin(files) if files else self.is_live())
+        wanted = F.col(_FILE).isin(files) if files else self.is_live()
+        rows = reader.parquet(*map(self.path, self.versions)).where(wanted)
         return rows.select(*columns) if columns else rows.drop("_version")
 
     def retire(self, files: Sequence[str]) -> None:
