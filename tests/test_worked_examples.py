@@ -113,6 +113,40 @@ def test_discipline_trend_and_doubtful_fouls(spark, league):
     assert rows_of(doubts, "equipo_texto", "doubt", "n_fouls") == [("Oeste", "fits_neither", 1)]
 
 
+def test_crews_halves_and_sides(spark, league):
+    crews = analyses.match_designations(spark, league)
+    assert rows_of(crews, "role_id", "nombre", "n_in_role") == [(5, "Ref A", 1), (5, "Ref A", 1), (9, VIDEO, 1)]
+    halves = analyses.referee_added_time_by_half(spark, league)
+    assert rows_of(halves, "partidos_dirigidos", "promedio_minutos_primera", "promedio_minutos_segunda") == [(2, 2, 5)]
+    sides = analyses.team_home_away_totals(spark, league).where(f"equipo_id = '{id_of(2)}'")
+    counts = ("lado", "partidos", "arbitros", "tarjetas", "penaltis_a_favor", "penaltis_en_contra", "faltas")
+    assert rows_of(sides, *counts) == [("local", 1, 0, 0, 0, 0, 0), ("visitante", 1, 1, 2, 0, 1, 1)]
+
+
+def test_inventories_of_the_feed(spark, league):
+    yellows = feed.feed_code_inventory(spark, league).where("feed = 'event' AND code = 10")
+    assert rows_of(yellows, "n_rows", "n_matches", "n_values", "n_null_values", "example") == [(3, 2, 2, 1, "Dos")]
+    referees = feed.feed_field_coverage(spark, league).where("column_name = 'arbitro_principal_nombre'")
+    assert rows_of(referees, "temporada_opta_id", "n_rows", "n_missing") == [(None, 1, 1), ("2025", 3, 1)]
+    assert rows_of(feed.comment_wording_variants(spark, league)) == [
+        (6, "Falta ().", 1, 1, 0.25),
+        (6, "Falta de Dos ().", 1, 1, 0.25),
+        (6, "Falta de Uno ().", 2, 1, 0.5),
+        (31, "Se añaden # minutos.", 2, 1, 1.0),
+    ]
+    minutes = feed.payload_path_inventory(spark, league).where("endswith(json_path, 'events[].minute')")
+    assert rows_of(minutes, "json_type", "n_values", "n_payloads") == [("null", 1, 1), ("number", 8, 1)]
+
+
+def test_the_feeds_and_the_panel_are_compared(spark, make_inputs):
+    panel = {"stats": {"home": {"fk_foul_lost": 3, "fk_foul_won": 1}, "away": {"fk_foul_lost": "1"}}}
+    match = document(events=[event(10), event(10)], comments=[*FOULS, comment(20, "Amarilla.")], data=panel)
+    folder = make_inputs(raw_partido=[raw_row("a", match)]).folder
+    fouls = rows_of(checks.reconcile_fouls_with_panel(spark, folder), "lado", "text_fouls", "difference", "is_mirrored")
+    assert fouls == [("local", 2, -1, None), ("visitante", 1, 0, True)]
+    assert rows_of(checks.reconcile_events_with_comments(spark, folder), "n_events", "n_comments") == [(2, 1)]
+
+
 def test_validation_flags_every_finding_once(spark, league, tmp_path):
     assert rows_of(checks.validate_and_flag(spark, league, str(tmp_path))) == [
         ("absent", "completeness", "not_landed", 1, False),
