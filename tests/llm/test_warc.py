@@ -1,6 +1,8 @@
 """WARC archives. The damage here is done on purpose, for the test."""
 
 import gzip
+import tracemalloc
+import zlib
 from base64 import b32encode
 from hashlib import sha1
 from itertools import accumulate
@@ -83,3 +85,45 @@ def test_gaps_are_reported_with_their_bytes(spark, tmp_path):
         (starts[at], starts[at + 1], fault, parts[at]) for at, fault in faults.items()
     ]
     assert rows_of(records.dropna(subset="record_id"), "record_id") == [(f"<urn:test:{n}>",) for n in (0, 2, 4, 6, 7)]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_file_compressed_whole_and_cut_short_gives_each_complete_record_once(level):
+    blocks = [prose(number, 20).encode() for number in range(201)]
+    packed = gzip.compress(b"".join(map(record, range(200))), level)
+    cut = packed[: len(packed) // 2]
+    n_complete = zlib.decompressobj(31).decompress(cut).count(b"\r\n\r\n") // 2
+    found = list(salvage(cut + gzip_member(record(200))))
+    assert n_complete > 80
+    assert [stretch.record.block for stretch in found if stretch.record] == blocks[:n_complete] + blocks[200:]
+
+
+def test_records_saved_from_a_damaged_member_need_a_digest_and_are_marked(spark, tmp_path):
+    unvouched = record(1).replace(b"WARC-Block-Digest", b"WARC-Other-Field")
+    (tmp_path / "cut.warc.gz").write_bytes(cut := gzip.compress(record(0) + unvouched + record(2) + record(3))[:-30])
+    found, fault = warc.read_archives(spark, tmp_path), "truncated gzip member"
+    assert rows_of(found.where("record_type = 'gap'"), "payload", "fault") == [(cut, fault)]
+    saved = rows_of(found.where("record_type = 'resource'"), "record_id", "fault")
+    assert saved == [("<urn:test:0>", fault), ("<urn:test:2>", fault)]
+
+
+def test_a_large_member_is_read_in_little_memory_and_its_gap_keeps_only_its_own_bytes():
+    block = record(1) + b" ".join(b"%d" % number for number in range(20_000))
+    packed = gzip.compress(record(0, block) * 600 + b"junk" + record(0, block), 1)
+    tracemalloc.start()
+    try:
+        found = [stretch.record.block == block if stretch.record else stretch.unread for stretch in salvage(packed)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [True] * 600 + [b"junk", True]
+    assert peak < 600 * len(block) / 3
+
+
+def test_members_nested_without_end_are_a_gap():
+    nested = record(0)
+    for _ in range(1500):
+        nested = gzip_member(nested)
+    found = list(salvage(nested + gzip_member(gzip_member(record(1)))))
+    assert found[0].fault
+    assert [stretch.record.headers["warc-record-id"] for stretch in found if stretch.record] == ["<urn:test:1>"]

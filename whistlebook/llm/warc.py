@@ -72,7 +72,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Each has its `archive` and its bytes there, from `start` up to `end`. A gap has a `fault`, keeps the quarantined
     bytes as its `payload` and is logged. A record's `payload` is what follows its HTTP headers, as stored. A revisit
-    has none, but the size and digest of the one it `refers_to`. A task holds one file at a time.
+    has none, but the size and digest of the one it `refers_to`. A record with a `fault` was saved from a damaged gzip
+    member: its content matches its digest, but nothing vouches for its headers. A task holds one file at a time.
     """
     schema = StructType.fromDDL(_ROWS)
     arrow_schema = to_arrow_schema(schema)
@@ -80,10 +81,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def salvage_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for archive, content in (file for batch in batches for file in zip(batch["path"], batch["content"])):
-            name, data = archive.as_py(), content.as_py()
-            for stretch in salvage(data):
-                fields = _record_fields(stretch) if stretch.record else _quarantine(name, data, stretch)
-                rows.append({"archive": name, "start": stretch.start, "end": stretch.end} | fields)
+            name = archive.as_py()
+            for found in salvage(content.as_py()):
+                fields = _record_fields(found) if found.record else _quarantine(name, found)
+                rows.append({"archive": name, "start": found.start, "end": found.end, "fault": found.fault} | fields)
                 size += 500 + len(fields.get("payload", b""))
                 if size >= _BYTES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
@@ -151,6 +152,6 @@ def _record_fields(stretch: Stretch) -> dict[str, object]:
     return fields | {"payload_bytes": size and int(size[1]), "payload_digest": digest or None}
 
 
-def _quarantine(archive: str, data: bytes, gap: Stretch) -> dict[str, object]:
+def _quarantine(archive: str, gap: Stretch) -> dict[str, object]:
     logging.getLogger("whistlebook").warning("%s: %s, bytes %d to %d", archive, gap.fault, gap.start, gap.end)
-    return {"record_type": GAP, "fault": gap.fault, "payload": data[gap.start : gap.end]}
+    return {"record_type": GAP, "payload": gap.unread}

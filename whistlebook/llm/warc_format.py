@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 import zlib
 from base64 import b32encode
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from hashlib import sha1
+from itertools import chain, islice
 
 _GZIP = zlib.MAX_WBITS | 16
 _MEMBER_START = b"\x1f\x8b\x08"
@@ -16,6 +18,7 @@ _HEAD = re.compile(rb"WARC/1\.[01]\r\n((?:[\w-]++:[^\r\n]*+\r\n(?:[ \t][^\r\n]*+
 _REQUIRED = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _END = b"\r\n\r\n"
 _INFLATE_STEP = 1 << 14
+_HELD_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -28,12 +31,16 @@ class Record:
 
 @dataclass(frozen=True)
 class Stretch:
-    """The bytes of a file from `start` up to `end`. They hold a `record`, or else are a gap with its `fault`."""
+    """The bytes of a file from `start` up to `end`. They hold a `record`, or else are a gap with its `fault`.
+
+    A gap keeps its bytes as `unread`; one within a gzip member keeps them inflated.
+    """
 
     start: int
     end: int
     record: Record | None = None
     fault: str | None = None
+    unread: bytes = b""
 
 
 class DamageError(ValueError):
@@ -57,50 +64,106 @@ def gzip_member(content: bytes) -> bytes:
     return zlib.compress(content, 3, _GZIP)
 
 
-def salvage(data: bytes) -> Iterator[Stretch]:
+def salvage(data: bytes, gzip_layers: int = 4) -> Iterator[Stretch]:
     """Every record of a file, plain or in gzip members, and every gap between them, in order.
 
     Where a check fails, reading resumes at the next gzip member or version line that passes all checks. The bytes
-    up to there are one gap, with the first fault. All records of one member have that member's range.
+    up to there are one gap, with the first fault. All records and gaps within one member have that member's range.
+    Members within members are opened `gzip_layers` deep, and deeper ones are a gap.
+
+    A damaged member of many records, such as a file that was compressed whole and cut short, is a gap too. It is
+    followed by those of its records that still inflate and match their digest, with the gap's range and fault.
     """
-    position, gap_start, fault = 0, 0, None
+    position, gap_start, fault, broken_members = 0, 0, None, []
+
+    def close_gap() -> Iterator[Stretch]:
+        if fault:
+            yield Stretch(gap_start, position, fault=fault, unread=data[gap_start:position])
+        for start in broken_members:
+            yield from (Stretch(gap_start, position, record, fault) for record in _survivors(data, start, position))
+
     while position < len(data):
+        is_member = gzip_layers > 0 and data.startswith(_MEMBER_START, position)
         try:
-            records, end = _read(data, position)
+            found, end = _read_member(data, position, gzip_layers - 1) if is_member else _read_record(data, position)
         except DamageError as damage:
             fault = fault or str(damage)
+            if is_member:
+                broken_members.append(position)
             resumed = _POSSIBLE_START.search(data, position + 1)
             position = resumed.start() if resumed else len(data)
             continue
-        if fault:
-            yield Stretch(gap_start, position, fault=fault)
-        yield from (Stretch(position, end, inner.record, inner.fault) for inner in records)
-        position, gap_start, fault = end, end, None
-    if fault:
-        yield Stretch(gap_start, len(data), fault=fault)
+        yield from close_gap()
+        yield from (replace(inner, start=position, end=end) for inner in found)
+        position, gap_start, fault, broken_members = end, end, None, []
+    yield from close_gap()
 
 
-def _read(data: bytes, start: int) -> tuple[Iterator[Stretch], int]:
-    if data.startswith(_MEMBER_START, start):
-        content, end = _inflate(data, start)
-        return salvage(content), end
+def _read_record(data: bytes, start: int) -> tuple[Iterable[Stretch], int]:
     record, end = _parse(data, start)
-    return iter([Stretch(start, end, record)]), end
-
-
-def _inflate(data: bytes, start: int) -> tuple[bytes, int]:
-    inflater, parts = zlib.decompressobj(_GZIP), []
-    for position in range(start, len(data), _INFLATE_STEP):
-        step = data[position : position + _INFLATE_STEP]
+    return [Stretch(start, end, record)], end
+
+
+def _read_member(data: bytes, start: int, gzip_layers: int) -> tuple[Iterable[Stretch], int]:
+    """A member's checksum comes last. So one too large to hold is inflated twice: to check it and to read it."""
+    parts, size = [], 0
+    for part, end in _inflate(data, start, len(data)):
+        size += len(part)
+        if size <= _HELD_BYTES:
+            parts.append(part)
+    content = parts if size <= _HELD_BYTES else (part for part, _ in _inflate(data, start, end))
+    return _salvage_parts(content, gzip_layers), end
+
+
+def _survivors(data: bytes, start: int, stop: int) -> Iterable[Record]:
+    def before_damage() -> Iterator[bytes]:
+        with suppress(DamageError):
+            yield from (part for part, _ in _inflate(data, start, stop))
+
+    records = (stretch.record for stretch in _salvage_parts(before_damage(), 0) if stretch.record)
+    verified = (record for record in records if _stated_digest(record.headers))
+    # If a member holds one record, its failed checksum is about that very record, whose digest omits the headers.
+    first_two = list(islice(verified, 2))
+    return chain(first_two, verified) if len(first_two) == 2 else ()
+
+
+def _salvage_parts(parts: Iterable[bytes], gzip_layers: int) -> Iterator[Stretch]:
+    """The records and gaps of the joined `parts`. Up to the first gap, only a few records are held at a time."""
+    pending, due = bytearray(), _HELD_BYTES
+    for part in parts:
+        pending += part
+        if len(pending) > due:
+            content, position = bytes(pending), 0
+            # A record that fails here may just be incomplete, so it waits for more.
+            with suppress(DamageError):
+                while True:
+                    found, position = _read_record(content, position)
+                    yield from found
+            del pending[:position]
+            due = max(_HELD_BYTES, 2 * len(pending))
+    yield from salvage(bytes(pending), gzip_layers)
+
+
+def _inflate(data: bytes, start: int, stop: int) -> Iterator[tuple[bytes, int]]:
+    """A member's content in parts, each with the position up to which the member has been read."""
+    inflater = zlib.decompressobj(_GZIP)
+    for position in range(start, stop, _INFLATE_STEP):
+        step = data[position : min(position + _INFLATE_STEP, stop)]
         try:
-            parts.append(inflater.decompress(step))
+            part = inflater.decompress(step)
         except zlib.error as error:
             raise DamageError("corrupt gzip member") from error
+        yield part, position + len(step) - len(inflater.unused_data)
         if inflater.eof:
-            return b"".join(parts), position + len(step) - len(inflater.unused_data)
+            return
     raise DamageError("truncated gzip member")
 
 
+def _stated_digest(headers: Mapping[str, str]) -> str | None:
+    stated = re.fullmatch("sha1:([A-Z2-7]{32})", headers.get("warc-block-digest", ""))
+    return stated and stated[1]
+
+
 def _parse(data: bytes, start: int) -> tuple[Record, int]:
     # A header that was cut short runs on into the next record's.
     if not (head := _HEAD.match(data, start)) or _POSSIBLE_START.search(head[1]):
@@ -113,7 +176,6 @@ def _parse(data: bytes, start: int) -> tuple[Record, int]:
     if not data.startswith(_END, end):
         raise DamageError("wrong length")
     block = data[head.end() : end]
-    stated = re.fullmatch("sha1:([A-Z2-7]{32})", headers.get("warc-block-digest", ""))
-    if stated and stated[1] != digest_of(block):
+    if (stated := _stated_digest(headers)) and stated != digest_of(block):
         raise DamageError("wrong digest")
     return Record(headers, block), end + len(_END)
