@@ -5,12 +5,14 @@ import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 
 from tests.compare import in_order, rows_of
 from tests.llm.texts import documents, prose, scrambles
+from whistlebook.llm import near_duplicates
 from whistlebook.llm.near_duplicates import Settings, drop_near_duplicates, near_duplicate_classes
 from whistlebook.llm.probminhash import Shingles
 from whistlebook.llm.queries import near_duplicate_report
@@ -100,5 +102,14 @@ def test_the_threshold_and_odd_rows(spark):
     assert rows_of(remaining, "doc_id", "text") == kept
 
 
+def test_a_row_that_is_repeated_without_end_is_verified_once(spark):
+    text = prose(4, 200)
+    docs = documents(spark, [(1, text)] * 1500 + [(2, edited(text, 1, 0)), (3, prose(5))])
+    with patch.object(near_duplicates, "_verify", wraps=near_duplicates._verify) as verify:
+        classes = near_duplicate_classes(docs)
+    assert Counter(in_order(classes)) == {(1, 1): 1500, (2, 1): 1, (3, 3): 1}
+    assert [rows_of(call.args[0], "node") for call in verify.call_args_list] == [[(1,), (2,)]]
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()

@@ -34,6 +34,7 @@ from whistlebook.sources.scratch import materialize, materialize_and_measure
 # So much text is sketched at a time that the arrays stay in the processor's cache.
 _BYTES_PER_SKETCH = 1 << 19
 _MEMBERS_PER_BLOCK = 500
+_LOAD = "decimal(7, 6)"
 
 
 @dataclass(frozen=True)
@@ -122,7 +123,10 @@ def _circles(originals: DataFrame, texts: DataFrame, settings: Settings) -> tupl
 
     load = F.least(F.greatest(F.octet_length("text") / settings.block_bytes, F.lit(1 / _MEMBERS_PER_BLOCK)), F.lit(1))
     seated = texts.withColumnRenamed("doc_id", "node").join(seats, "node")
-    members = materialize(seated.withColumn("load", load.cast("decimal(7, 6)")), "members")
+    members, size = materialize_and_measure(seated.withColumn("load", load.cast(_LOAD)), "members", n=F.count("*"))
+    if (size["n"] or 0) > seats.count():
+        # Blocks are dealt by id, so all repeats of a row would crowd into the same one.
+        members = materialize(members.distinct(), "members")
     crowded = members.groupBy("circle").agg(F.ceil(F.sum("load")).cast("int").alias("n_blocks")).where("n_blocks > 1")
     crowded, largest = materialize_and_measure(crowded, "crowded", n_blocks=F.max("n_blocks"))
     return members.join(crowded, "circle", "left").fillna({"n_blocks": 1}), largest["n_blocks"] or 1
