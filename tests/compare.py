@@ -35,6 +35,13 @@ def executed_plan(result: DataFrame) -> str:
     return plan.getvalue().partition("== Initial Plan ==")[0]
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Run a filtered scan and return how many rows came out of its files."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def stated_result(name: str, data_dir: str) -> pa.Table:
     """The result `name` as DuckDB computes it from the input tables in `data_dir`."""
     with duckdb.connect(config={"threads": 2, "memory_limit": "8GB", "temp_directory": ""}) as connection:

@@ -6,9 +6,10 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.compare import executed_plan, rows_of
+from tests.compare import executed_plan, rows_of, rows_scanned
 from tests.faults import Stop
 from whistlebook.sources.constants import constant_table
+from whistlebook.sources.lookups import key_filter
 from whistlebook.sources.scratch import materialize, scratch_path, scratch_scope
 from whistlebook.sources.tables import Tables
 from whistlebook.sources.versions import ConcurrentWriteError
@@ -62,6 +63,25 @@ def test_a_merge_rewrites_only_the_files_it_touches_and_reading_needs_no_join(ta
     assert "Join" not in executed_plan(tables.read("t"))
 
 
+def test_a_lookup_reads_only_the_files_that_hold_its_keys(spark, tmp_path):
+    # Every file's keys span the whole range, so that only a Bloom filter can rule a file out.
+    rows = spark.range(0, 40_000, 1, 20).selectExpr("md5(string(id)) AS key", "id")
+    wanted = key_filter(rows.where("id < 50"), "key")
+    plain, prepared = (Tables(spark, tmp_path / str(n), ["key"] * n).replace("t", rows).where(wanted) for n in (0, 1))
+    assert rows_of(prepared, "id") == [(number,) for number in range(50)]
+    assert (rows_scanned(plain), rows_scanned(prepared)) == (40_000, 2000)
+
+
+@pytest.mark.parametrize(
+    ("keys", "n_kept"), [([], 0), (["it's \\ ${x}"], 1), (["a", "a", "b"], 2), ([None], 5), (["a", "b", "c"], 5)]
+)
+def test_a_key_filter_loses_no_key(pairs, keys, n_kept):
+    stored = pairs(*((key, 0) for key in ("a", "b", "c", None, "it's \\ ${x}")))
+    kept = rows_of(stored.where(key_filter(pairs(*((key, 0) for key in keys)), "key", most_keys=2)), "key")
+    assert len(kept) == n_kept
+    assert set(keys) <= {key for (key,) in kept}
+
+
 def test_compacting_rewrites_a_table_in_one_piece_and_removes_nothing(tables, pairs):
     for value in range(3):
         with tables.change(position=value) as change:

@@ -84,3 +84,14 @@ def test_a_batch_that_was_not_committed_is_not_lost(spark, make_inputs, tmp_path
         (3, "review"),
         (4, "penalty"),
     ]
+
+
+def test_twenty_batches_in_no_order_of_time_give_the_batch_result(spark, make_inputs, tmp_path):
+    inputs = make_inputs()
+    for seq in range(20):
+        polled = document(referee=f"Ref {seq % 4}", events=[YELLOW, RED, OVERTURN][: seq % 4])
+        add_file(inputs.folder, "match_responses", [response(seq, f"match-{seq % 7}", seq * 9 % 20, polled)])
+    job = RefereeTotals(spark, tmp_path)
+    totals = job.catch_up(inputs.stream("match_responses", files_per_batch=1))
+    assert job.tables.version() == 20
+    assert_same_rows(totals.toArrow(), stated_result("stream_referee_totals", inputs.folder))

@@ -12,24 +12,29 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whistlebook.functions.sql import literal
 from whistlebook.operators.generic.skew import broadcast_if_small, lookup_join
 from whistlebook.sources.catalog import register_parquet, register_partitions, register_view
 from whistlebook.sources.folder import Folder
+from whistlebook.sources.lookups import lookup_options
 from whistlebook.sources.versions import Versions
 
 _FILE = "_metadata.file_name"
 
 
 class Tables:
-    """The stored tables in one folder. A DataFrame read from them keeps its rows when they change later."""
+    """The stored tables in one folder. A DataFrame read from them keeps its rows when they change later.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    `lookup_columns` are written so that a `key_filter` on them skips most of a table.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, lookup_columns: Sequence[str] = ()) -> None:
         self.spark = spark
         self.folder = str(folder)
+        self._write_options = lookup_options(lookup_columns)
         self._versions = Versions(spark, self.folder)
 
     def __contains__(self, name: str) -> bool:
@@ -50,7 +55,7 @@ class Tables:
     @contextmanager
     def change(self, position: int | None = None) -> Iterator[Change]:
         """Change any number of tables. Readers see it all when the block ends without an error, or else nothing."""
-        change = Change(self.folder, self._versions.claim(), self._current())
+        change = Change(self.folder, self._versions.claim(), self._current(), self._write_options)
         yield change
         tables = {name: table.description() for name, table in change.tables.items()}
         self._versions.commit(change.number, tables=tables, position=self.position() if position is None else position)
@@ -103,6 +108,7 @@ class Change:
     folder: str
     number: int
     tables: dict[str, _Table]
+    write_options: dict[str, str]
 
     def read(self, name: str) -> DataFrame:
         """A table as it will be once this change is committed."""
@@ -120,14 +126,17 @@ class Change:
         table = self.tables.setdefault(name, _Table(rows.sparkSession, f"{self.folder}/{name}", schema))
         if table.schema != schema:
             raise ValueError(f"{table.folder} holds ({table.schema}) and cannot take ({schema})")
-        rows.write.parquet(table.path(self.number), compression="zstd")
+        rows.write.options(**self.write_options).parquet(table.path(self.number), compression="zstd")
         table.versions.append(self.number)
 
-    def merge(self, name: str, rows: DataFrame, withdrawn: DataFrame) -> None:
-        """Withdraw all stored rows that agree with a row of `withdrawn` in its columns, and add `rows`."""
+    def merge(self, name: str, rows: DataFrame, withdrawn: DataFrame, among: Column | str = "true") -> None:
+        """Withdraw all stored rows that agree with a row of `withdrawn` in its columns, and add `rows`.
+
+        `among` narrows the search. It is a condition on those columns that all of `withdrawn` meets.
+        """
         table, key, touched = self.tables.get(name), withdrawn.columns, []
         if table:
-            hits = lookup_join(table.read(*key, _FILE), withdrawn, key, "semi")
+            hits = lookup_join(table.read(*key, _FILE).where(among), withdrawn, key, "semi")
             # One name per file at most, which is less than Spark itself holds to plan the scan.
             touched = hits.agg(F.collect_set("file_name")).first()[0]
         if touched:

@@ -72,14 +72,15 @@ class StreamJob(ABC):
 class TableStreamJob(StreamJob):
     """A job that keeps stored tables, changing them all together and exactly once per batch.
 
-    `schemas` declares the tables; the first is the result.
+    `schemas` declares the tables; the first is the result. A batch finds its history in them by `lookup_columns`.
     """
 
     schemas: ClassVar[dict[str, str]]
+    lookup_columns: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.tables = Tables(spark, self.folder)
+        self.tables = Tables(spark, self.folder, self.lookup_columns)
 
     @abstractmethod
     def apply(self, batch: DataFrame, change: Change) -> None:

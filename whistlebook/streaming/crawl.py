@@ -14,6 +14,8 @@ from whistlebook.operators.generic.tallies import corrected_tallies
 from whistlebook.operators.pages import discovery
 from whistlebook.operators.pages.extraction import HTTP_OK, raw_records
 from whistlebook.operators.pages.history import status_observations
+from whistlebook.sources.lookups import key_filter
+from whistlebook.sources.scratch import materialize
 from whistlebook.sources.tables import Change
 from whistlebook.streaming.base import TableStreamJob, first_sightings
 
@@ -61,6 +63,7 @@ class CaptureDelay(TableStreamJob):
         "delays": "slug string, listed_at timestamp_ltz, captured_at timestamp_ltz, delay_seconds bigint",
         "sightings": "url string, slug string, listed_at timestamp_ltz, captured_at timestamp_ltz",
     }
+    lookup_columns = ("url", "slug")
 
     def prepare(self, result_pages: DataFrame, responses: DataFrame) -> DataFrame:
         listed = discovery.list_round_matches(discovery.read_pages(result_pages), "fetched_at")
@@ -70,7 +73,8 @@ class CaptureDelay(TableStreamJob):
         return listings.unionByName(captures, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        known = lookup_join(self.stored("sightings"), batch.select("url").distinct(), ["url"], "semi")
+        stored = self.stored("sightings").where(key_filter(batch, "url"))
+        known = lookup_join(stored, batch.select("url").distinct(), ["url"], "semi")
         sightings = known.unionByName(batch)
         listings = sightings.dropna(subset="slug").groupBy("url", "slug").agg(F.min("listed_at").alias("listed_at"))
         wait = F.unix_micros("captured_at") - F.unix_micros("listed_at")
@@ -80,5 +84,6 @@ class CaptureDelay(TableStreamJob):
             .agg(F.min(F.when(wait.between(0, _CAPTURE_WINDOW), F.col("captured_at"))).alias("captured_at"))
             .withColumn("delay_seconds", F.floor(wait / _SECOND))
         )
-        change.upsert("delays", delays, ["slug"])
+        delays = materialize(delays, "delays")
+        change.merge("delays", delays, withdrawn=delays.select("slug"), among=key_filter(delays, "slug"))
         change.append("sightings", batch.distinct())

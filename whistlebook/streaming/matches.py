@@ -13,6 +13,7 @@ from whistlebook.operators.pages.extraction import natural_key, with_page_fields
 from whistlebook.operators.pages.history import status_changes, status_observations
 from whistlebook.operators.pages.match_document import document_fields, event_fields
 from whistlebook.operators.warehouse.sections import is_card, is_penalty, is_review
+from whistlebook.sources.lookups import key_filter
 from whistlebook.sources.scratch import materialize
 from whistlebook.sources.tables import Change
 from whistlebook.streaming.base import TableStreamJob, first_sightings
@@ -53,18 +54,20 @@ class StatusChanges(TableStreamJob):
         "changes": "url string, seq bigint, changed_at timestamp_ltz, previous_status string, status string",
         "observations": "url string, fetched_at timestamp_ltz, seq bigint, status string",
     }
+    lookup_columns = ("url",)
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         return first_sightings(status_observations(responses))
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         oldest_new = batch.groupBy("url").agg(F.min("fetched_at").alias("since"))
-        known = lookup_join(self.stored("observations"), oldest_new, ["url"])
+        same_pages = key_filter(batch, "url")
+        known = lookup_join(self.stored("observations").where(same_pages), oldest_new, ["url"])
         reopened = known.where("fetched_at >= since").drop("since")
         last_settled = latest_per(known.where("fetched_at < since"), ["url"]).drop("since")
         changes = status_changes(batch.unionByName(reopened).unionByName(last_settled))
         unsettled = changes.join(last_settled, "seq", "anti").select(*changes.columns)
-        change.merge("changes", unsettled, withdrawn=reopened.select("seq"))
+        change.merge("changes", unsettled, withdrawn=reopened.select("url", "seq"), among=same_pages)
         change.append("observations", batch)
 
 
@@ -82,6 +85,7 @@ class RefereeTotals(TableStreamJob):
             f"share struct<{_TOTALS_SCHEMA}>"
         ),
     }
+    lookup_columns = ("partido_natural_key",)
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         def cards(card_type: str) -> Column:
@@ -105,11 +109,12 @@ class RefereeTotals(TableStreamJob):
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         key = "partido_natural_key"
-        stored = self.stored("contributions").toDF(key, "old_recency", "old_share")
+        same_matches = key_filter(batch, key)
+        stored = self.stored("contributions").where(same_matches).toDF(key, "old_recency", "old_share")
         offered = first_per(batch, [key], [F.desc("recency")]).join(stored, key, "left")
         updates = materialize(offered.where("old_recency IS NULL OR old_recency < recency"), "updates")
         superseded = updates.where(F.col("old_recency").isNotNull())
-        change.merge("contributions", updates.select(*batch.columns), withdrawn=superseded.select(key))
+        change.merge("contributions", updates.select(*batch.columns), superseded.select(key), among=same_matches)
 
         differences = net_counts(_REFEREE_SEASON, updates.select("share.*"), superseded.select("old_share.*")).dropna()
         totals = corrected_tallies(self.stored("totals"), _REFEREE_SEASON, differences)
