@@ -35,6 +35,13 @@ def executed_plan(result: DataFrame) -> str:
     return plan.getvalue().partition("== Initial Plan ==")[0]
 
 
+def formatted_plan(result: DataFrame) -> str:
+    """A result's plan with every scan's filters in full."""
+    with redirect_stdout(StringIO()) as plan:
+        result.explain("formatted")
+    return plan.getvalue()
+
+
 def rows_scanned(result: DataFrame) -> int:
     """Run a filtered scan and return how many rows came out of its files."""
     result.collect()

@@ -95,6 +95,17 @@ def test_compacting_rewrites_a_table_in_one_piece_and_removes_nothing(tables, pa
     assert (sum(path.is_dir() for path in unused), sum(path.is_file() for path in unused)) == (3, 6)
 
 
+def test_a_partitioned_table_keeps_its_rows_and_folders_through_merging_and_compacting(tables, pairs):
+    with tables.change() as change:
+        assert change.replace("t", pairs(), partition_by=["value"]).isEmpty()
+    for rows in (pairs(("a", 1), ("b", 2), ("c", None)), pairs(("a", 2))):
+        with tables.change() as change:
+            change.upsert("t", rows, ["key"])
+    tables.compact()
+    assert rows_of(tables.read("t")) == [("a", 2), ("b", 2), ("c", None)]
+    assert len({Path(file).parent for file in tables.read("t").inputFiles()}) == 2
+
+
 def test_a_writer_that_was_overtaken_cannot_undo_the_other_s_change(tables, pairs):
     with pytest.raises(ConcurrentWriteError), tables.change() as slow:
         tables.replace("t", pairs(("quick", 1)))

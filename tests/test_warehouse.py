@@ -1,5 +1,6 @@
 """Publishing, testing and refreshing a warehouse."""
 
+import re
 from unittest.mock import patch
 from uuid import uuid4
 
@@ -7,7 +8,7 @@ import pytest
 
 from tests import golden
 from tests.builders import comment, document, event, id_of, raw_row, response
-from tests.compare import executed_plan, in_order, rows_of
+from tests.compare import executed_plan, formatted_plan, in_order, rows_of
 from tests.faults import Stop, stopped_before_commit
 from whistlebook.operators.warehouse import marts, reports
 from whistlebook.operators.warehouse.ledger import ledger_of
@@ -70,6 +71,17 @@ def test_rates_and_medians_share_one_pass_over_the_facts(published, direct_ledge
         assert executed_plan(ranking).count("Union") == 1
 
 
+def test_a_season_is_read_from_its_own_partitions_without_joining_facts_to_matches(published):
+    by_id = published.relation("v_ficha_arbitro_equipo").where(f"temporada_id = '{id_of(2025)}'")
+    by_label = published.ledger().where("temporada_etiqueta = '2025-26'")
+    for result, kind, column in ((by_id, "Partition", "_temporada_id"), (by_label, "Pushed", "_temporada_etiqueta")):
+        assert not result.isEmpty()
+        plan = formatted_plan(result)
+        filters = re.findall(f"{kind}Filters: .*", plan)
+        assert filters and all(column in line for line in filters)
+        assert "Join" not in plan
+
+
 def test_a_profile_is_served_in_reading_order_and_follows_the_cut(published):
     pages = published.profile("Ref A", "2025-26", rounds=(2, 38))
     assert [row for row in in_order(pages, "section", "item", "metric", "total") if row[2] == "amarillas"] == [
@@ -115,6 +127,7 @@ def test_incremental_refresh_equals_a_rebuild_and_leaves_other_matches_alone(spa
         raw_row("bystander", bystander),
         raw_row("corrected", document(3, 4, "Ref B", events=[event(10, 3, "Uno"), event(10, 4, "Dos")])),
         raw_row("lost", document(7, 4, "Ref C", season="2019", events=[event(12, 7, "Tres")])),
+        raw_row("undated", document(20, 21, "Ref D", season=None, events=[event(10, 20, "Uno")])),
         raw_row("remote", document(20, 21, "Ref D", events=[event(10, 20, "Uno")])),
     ]
     # The batch renames the bystander's home team, removes its team 7 and introduces its team 8.
@@ -136,9 +149,9 @@ def test_incremental_refresh_equals_a_rebuild_and_leaves_other_matches_alone(spa
 
     reworked, derive = [], MATCH_TABLES["partido"]
 
-    def noting_the_matches(sheets, teams):
+    def noting_the_matches(sheets, *others):
         reworked.append(rows_of(sheets, "slug"))
-        return derive(sheets, teams)
+        return derive(sheets, *others)
 
     with patch.dict(MATCH_TABLES, partido=noting_the_matches):
         warehouse.update(batch)

@@ -78,7 +78,7 @@ def mentions(sheets: DataFrame) -> DataFrame:
     return said.groupBy(*said.columns).agg(F.count("*").alias("n_mentions"))
 
 
-def dim_match(sheets: DataFrame) -> DataFrame:
+def dim_match(sheets: DataFrame, *beside: Column) -> DataFrame:
     """One row per stored match, played or not."""
     return sheets.select(
         "partido_id",
@@ -89,6 +89,7 @@ def dim_match(sheets: DataFrame) -> DataFrame:
         "equipo_visitante_id",
         "arbitro_principal_id",
         "slug",
+        *beside,
     )
 
 

@@ -1,8 +1,8 @@
 """The five facts, made from match sheets and the team dimension.
 
 Each fact comes in two forms: `card_rows` and its like keep the sheet's columns beside the fact's, for further
-work, and `fact_cards` and its like are the warehouse's tables. The facts record what the feed says. Repeated events,
-cards to staff and cards later revoked all stay.
+work, and `fact_cards` and its like are the warehouse's tables, which add only those given `beside`. The facts record
+what the feed says. Repeated events, cards to staff and cards later revoked all stay.
 """
 
 from __future__ import annotations
@@ -99,7 +99,7 @@ def added_time_rows(sheets: DataFrame) -> DataFrame:
     return sheets.withColumns(added_minutes()).where(F.size("added_time") > 0)
 
 
-def fact_cards(sheets: DataFrame, teams: DataFrame) -> DataFrame:
+def fact_cards(sheets: DataFrame, teams: DataFrame, *beside: Column) -> DataFrame:
     """The table of yellow, second yellow and straight red cards."""
     return card_rows(sheets, teams).select(
         *_event_keys("tarjeta_id"),
@@ -107,17 +107,18 @@ def fact_cards(sheets: DataFrame, teams: DataFrame) -> DataFrame:
         "equipo_id",
         "tipo",
         *_event_time(),
+        *beside,
     )
 
 
-def fact_penalties(sheets: DataFrame, teams: DataFrame) -> DataFrame:
+def fact_penalties(sheets: DataFrame, teams: DataFrame, *beside: Column) -> DataFrame:
     """The table of penalties awarded, scored or not, with the team each was for and the team it was against."""
     return penalty_rows(sheets, teams).select(
-        *_event_keys("penalti_id"), "equipo_a_favor_id", "equipo_en_contra_id", *_event_time()
+        *_event_keys("penalti_id"), "equipo_a_favor_id", "equipo_en_contra_id", *_event_time(), *beside
     )
 
 
-def fact_var_reviews(sheets: DataFrame) -> DataFrame:
+def fact_var_reviews(sheets: DataFrame, *beside: Column) -> DataFrame:
     """The table of video reviews, each attributed to both the main and the video referee."""
     return review_rows(sheets).select(
         *_event_keys("evento_var_id"),
@@ -126,6 +127,7 @@ def fact_var_reviews(sheets: DataFrame) -> DataFrame:
         "minuto",
         "tipo_decision_revisada",
         "resultado",
+        *beside,
     )
 
 
@@ -134,14 +136,14 @@ def attribute_fouls(sheets: DataFrame, teams: DataFrame) -> DataFrame:
     return foul_rows(sheets, teams).select("partido_id", "comment_pos", "equipo_texto", "equipo_id", "is_ambiguous")
 
 
-def fact_fouls(sheets: DataFrame, teams: DataFrame) -> DataFrame:
+def fact_fouls(sheets: DataFrame, teams: DataFrame, *beside: Column) -> DataFrame:
     """The table of fouls that each team committed in each match. It has no zero rows."""
-    return team_foul_rows(sheets, teams).select("partido_id", "equipo_id", "n_faltas")
+    return team_foul_rows(sheets, teams).select("partido_id", "equipo_id", "n_faltas", *beside)
 
 
-def fact_added_time(sheets: DataFrame) -> DataFrame:
+def fact_added_time(sheets: DataFrame, *beside: Column) -> DataFrame:
     """The table of the added time announced for both halves of each match."""
-    return added_time_rows(sheets).select("partido_id", "minutos_primera", "minutos_segunda")
+    return added_time_rows(sheets).select("partido_id", "minutos_primera", "minutos_segunda", *beside)
 
 
 def summarize_sheets(sheets: DataFrame, teams: DataFrame) -> DataFrame:

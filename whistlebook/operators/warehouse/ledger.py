@@ -1,13 +1,13 @@
 """The ledger: a row for each match and for each of its facts, with the match's referee and season beside it.
 
 Every mart is one aggregation of the ledger. So no mart joins facts to one another, none can multiply rows, and each
-shuffles only partial totals. A ledger is made either from payloads, where facts already have their match's context,
-or from the stored silver tables, which is how the catalog's views get it.
+shuffles only partial totals. A ledger is made either from payloads or, for the catalog's views, from the files of the
+silver tables. In both, facts already have their match's context.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -26,7 +26,10 @@ REVIEWS = "evento_var"
 FOULS = "faltas_equipo_partido"
 ADDED_TIME = "anadido_partido"
 
-_MATCH_COLUMNS = ("partido_id", "temporada_id", "slug", "jornada", "fecha", "arbitro_principal_id AS arbitro_id")
+# What every row tells of its match. The silver tables store it beside their own columns, partitioned by the season.
+_CONTEXT = ("slug", "jornada", "fecha", "arbitro_id", "nombre_canonico", "temporada_etiqueta", "temporada_id")
+STORED_CONTEXT = tuple(f"_{name}" for name in _CONTEXT)
+STORED_SEASON = "_temporada_id"
 
 # The columns that facts fill. `hecho`, the ledger's remaining column, names the silver table of each row.
 _FACT_COLUMNS = {
@@ -85,29 +88,29 @@ def ledger_sections(tables: Sequence[str] = ALL_TABLES) -> list[Section]:
 
 
 def ledger_of(sheets: DataFrame, teams: DataFrame | None, tables: Sequence[str] = ALL_TABLES) -> DataFrame:
-    """The ledger of match sheets. It also has the referee's `nombre_canonico` and the `temporada_etiqueta`."""
+    """The ledger of match sheets. Its `nombre_canonico` is the main referee's."""
 
     def entries_for(table: str) -> DataFrame:
         entries = _ENTRIES[table]
         rows = entries.rows(sheets, teams) if entries.needs_teams else entries.rows(sheets)
-        labels = ("arbitro_principal_nombre AS nombre_canonico", "temporada_etiqueta")
-        return rows.selectExpr(*_MATCH_COLUMNS, *labels, *_fact_columns(table))
+        return rows.selectExpr("partido_id", *_CONTEXT, *_fact_columns(table))
 
-    sheets = sheets.withColumn("temporada_etiqueta", season_label(F.col("temporada_opta_id")))
+    sheets = sheets.withColumns(_derived_context())
     return reduce(DataFrame.union, map(entries_for, tables))
 
 
-def stored_ledger_query(silver: str, labelled: bool = False) -> str:
-    """The ledger as a query of the silver tables in the namespace `silver`; if `labelled`, with name and label."""
-    columns, matches = ", ".join(_MATCH_COLUMNS), f"{silver}.{MATCHES}"
-    if labelled:
-        columns += ", nombre_canonico, etiqueta AS temporada_etiqueta"
-        matches += f"""
-            LEFT JOIN {silver}.temporada USING (temporada_id)
-            LEFT JOIN {silver}.arbitro ON arbitro.arbitro_id = arbitro_principal_id
-        """
-    entries = (f"SELECT partido_id, {', '.join(_fact_columns(table))} FROM {silver}.{table}" for table in _ENTRIES)
-    return f"SELECT * FROM (SELECT {columns} FROM {matches}) JOIN ({' UNION ALL '.join(entries)}) USING (partido_id)"
+def context_to_store() -> list[Column]:
+    """The `STORED_CONTEXT` of a sheet."""
+    derived = _derived_context()
+    return [derived.get(name, F.col(name)).alias(stored) for name, stored in zip(_CONTEXT, STORED_CONTEXT)]
+
+
+def stored_ledger_query(tables: Mapping[str, str]) -> str:
+    """The ledger as a query, given those of the silver `tables` with their `STORED_CONTEXT`."""
+    context = ", ".join(f"{stored} AS {name}" for name, stored in zip(_CONTEXT, STORED_CONTEXT))
+    return " UNION ALL ".join(
+        f"SELECT partido_id, {context}, {', '.join(_fact_columns(table))} FROM ({tables[table]})" for table in _ENTRIES
+    )
 
 
 def within_rounds(ledger: DataFrame, first: int, last: int) -> DataFrame:
@@ -115,6 +118,14 @@ def within_rounds(ledger: DataFrame, first: int, last: int) -> DataFrame:
     return ledger.where(F.col("jornada").between(first, last))
 
 
+def _derived_context() -> dict[str, Column]:
+    return {
+        "arbitro_id": F.col("arbitro_principal_id"),
+        "nombre_canonico": F.col("arbitro_principal_nombre"),
+        "temporada_etiqueta": season_label(F.col("temporada_opta_id")),
+    }
+
+
 def _fact_columns(table: str) -> list[str]:
     fills = _ENTRIES[table].fills
     columns = (name if name in fills else f"CAST(NULL AS {kind}) AS {name}" for name, kind in _FACT_COLUMNS.items())

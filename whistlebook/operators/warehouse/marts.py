@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from whistlebook.codes import OVERTURNED, SECOND_YELLOW, STRAIGHT_RED, UPHELD, YELLOW
 from whistlebook.functions.sql import rounded_rate, run_sql, with_inputs
-from whistlebook.operators.warehouse.ledger import ADDED_TIME, CARDS, MATCHES, PENALTIES, REVIEWS, stored_ledger_query
+from whistlebook.operators.warehouse.ledger import ADDED_TIME, CARDS, MATCHES, PENALTIES, REVIEWS
 from whistlebook.sources.scratch import materialize
 
 RANKING_KEY = ["arbitro_id", "temporada_id"]
@@ -136,11 +136,10 @@ _VAR_BREAKDOWN = f"""
 """
 
 
-def gold_queries(silver: str) -> dict[str, str]:
-    """The gold relations as queries of the silver tables in the namespace `silver`."""
-    ledger, labelled_ledger = stored_ledger_query(silver), stored_ledger_query(silver, labelled=True)
+def gold_queries(ledger: str) -> dict[str, str]:
+    """The gold relations as queries, given that of the `ledger`."""
     return {
-        "v_ranking_arbitro": with_inputs(_RANKING, ledger=labelled_ledger, referee_totals=_REFEREE_TOTALS),
+        "v_ranking_arbitro": with_inputs(_RANKING, ledger=ledger, referee_totals=_REFEREE_TOTALS),
         "v_resumen_partido": with_inputs(_MATCH_SUMMARY, ledger=ledger),
         "v_evento_arbitro": with_inputs(_REFEREE_EVENTS, ledger=ledger),
         "v_ficha_arbitro_equipo": with_inputs(_TEAM_BREAKDOWN, ledger=ledger),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from whistlebook.operators.warehouse import dimensions, facts, sections
 from whistlebook.operators.warehouse.facts import TABLE_DETAILS
@@ -21,14 +21,14 @@ SHARED_TABLES = {
     "jugador": dimensions.dim_player,
 }
 
-# Tables whose rows each belong to one match, by the function of sheets and teams that derives them.
+# Tables whose rows each belong to one match, by the function of sheets, teams and further columns that derives them.
 MATCH_TABLES = {
-    "partido": lambda sheets, _: dimensions.dim_match(sheets),
+    "partido": lambda sheets, _, *beside: dimensions.dim_match(sheets, *beside),
     "tarjeta": facts.fact_cards,
     "penalti": facts.fact_penalties,
-    "evento_var": lambda sheets, _: facts.fact_var_reviews(sheets),
+    "evento_var": lambda sheets, _, *beside: facts.fact_var_reviews(sheets, *beside),
     "faltas_equipo_partido": facts.fact_fouls,
-    "anadido_partido": lambda sheets, _: facts.fact_added_time(sheets),
+    "anadido_partido": lambda sheets, _, *beside: facts.fact_added_time(sheets, *beside),
 }
 
 

@@ -11,10 +11,10 @@ from whistlebook.operators.generic.skew import broadcast_if_small, lookup_join
 from whistlebook.operators.generic.tallies import net_counts
 from whistlebook.operators.warehouse import marts
 from whistlebook.operators.warehouse.dimensions import mentions
-from whistlebook.operators.warehouse.ledger import ledger_of
+from whistlebook.operators.warehouse.ledger import STORED_SEASON, context_to_store, ledger_of
 from whistlebook.operators.warehouse.marts import RANKING_KEY, RANKING_LABELS
 from whistlebook.operators.warehouse.reports import profile_pages
-from whistlebook.operators.warehouse.silver import MATCH_TABLES, SHARED_TABLES, TEAMS, silver_tables
+from whistlebook.operators.warehouse.silver import MATCH_TABLES, SHARED_TABLES, TEAMS
 from whistlebook.session import run_together
 from whistlebook.sources.scratch import materialize, materialize_and_measure
 from whistlebook.sources.tables import Change
@@ -30,7 +30,8 @@ def build(change: Change, sheets: DataFrame, with_ranking: bool = False) -> None
     """Write the silver tables from the sheets of all matches, and renew the results that are stored beside them."""
     sheets = change.replace(SHEETS, sheets)
     teams = change.replace(TEAMS, SHARED_TABLES[TEAMS](sheets))
-    writes = [partial(change.replace, *table) for table in silver_tables(sheets, teams).items() if table[0] != TEAMS]
+    writes = [partial(change.replace, name, rows, [STORED_SEASON]) for name, rows in _match_rows(sheets, teams).items()]
+    writes += [partial(change.replace, name, of(sheets)) for name, of in SHARED_TABLES.items() if name != TEAMS]
     if with_ranking or RANKING in change.tables:
         writes += [partial(change.replace, _MENTIONS, mentions(sheets)), partial(_rank, change, _totals(sheets, teams))]
     if PROFILE_PAGES in change.tables:
@@ -80,10 +81,15 @@ def correct(change: Change, changed: DataFrame, new_sheets: DataFrame) -> None:
             change.merge(PROFILE_PAGES, _pages(theirs, teams), withdrawn=owners.toDF(*RANKING_KEY))
 
     dimensions = (partial(change.replace, name, of(mentioned)) for name, of in SHARED_TABLES.items() if name != TEAMS)
-    facts = (partial(change.merge, name, of(after, teams), affected) for name, of in MATCH_TABLES.items())
+    facts = (partial(change.merge, name, rows, affected) for name, rows in _match_rows(after, teams).items())
     run_together(spark, [correct_sheets_and_pages, correct_ranking, *facts, *dimensions])
 
 
+def _match_rows(sheets: DataFrame, teams: DataFrame) -> dict[str, DataFrame]:
+    context = context_to_store()
+    return {name: of(sheets, teams, *context) for name, of in MATCH_TABLES.items()}
+
+
 def _totals(sheets: DataFrame, teams: DataFrame) -> DataFrame:
     return marts.referee_totals(ledger_of(sheets, teams))
 

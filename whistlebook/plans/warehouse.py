@@ -13,7 +13,7 @@ from whistlebook.functions.sql import with_inputs
 from whistlebook.functions.values import surrogate_key
 from whistlebook.operators.quality.data_tests import Relations, find_violations, summarize_violations
 from whistlebook.operators.quality.rules import WAREHOUSE_RULES
-from whistlebook.operators.warehouse.ledger import stored_ledger_query, within_rounds
+from whistlebook.operators.warehouse.ledger import STORED_CONTEXT, stored_ledger_query, within_rounds
 from whistlebook.operators.warehouse.marts import gold_queries, referee_ranking
 from whistlebook.operators.warehouse.reports import of_referee, profile_lookup, profile_pages
 from whistlebook.operators.warehouse.silver import MATCH_TABLES, SHARED_TABLES, silver_sheets
@@ -30,7 +30,7 @@ LAYERS = {
     "bronze": ("raw_partido",),
     "staging": tuple(STAGING_QUERIES),
     "silver": (*SHARED_TABLES, *MATCH_TABLES),
-    "gold": tuple(gold_queries("silver")),
+    "gold": tuple(gold_queries(ledger="")),
 }
 _LAYER_OF = {relation: layer for layer, relations in LAYERS.items() for relation in relations}
 
@@ -52,7 +52,8 @@ class Warehouse:
     """A warehouse kept in `folder`.
 
     Each layer is a database of the catalog, so that `SELECT * FROM gold.v_ranking_arbitro` works in any session that
-    shares it. `prefix` goes before the databases' names, to keep several warehouses apart.
+    shares it. One more, `files`, shows the silver facts as they are stored: by season, and with their match's referee
+    and round. `prefix` goes before the databases' names, to keep several warehouses apart.
     """
 
     def __init__(self, spark: SparkSession, folder: str, prefix: str = "", source: str = DEFAULT_SOURCE) -> None:
@@ -65,6 +66,7 @@ class Warehouse:
         self.raw = RawTable(spark, f"{folder}/bronze")
         self.silver = Tables(spark, f"{folder}/silver")
         self.findings = Findings(spark, f"{folder}/findings")
+        self._ledger_view = f"{prefix}files.ledger"
 
     def publish(self, inputs: Inputs | None = None) -> None:
         """Rebuild every layer from the raw table: the warehouse's own, or the one among `inputs`, read in place.
@@ -114,7 +116,7 @@ class Warehouse:
 
     def ledger(self, rounds: tuple[int, int] | None = None) -> DataFrame:
         """The published facts as a ledger, from which any mart or profile can be made for a range of rounds."""
-        ledger = self.spark.sql(stored_ledger_query(f"{self.prefix}silver", labelled=True))
+        ledger = self.spark.table(self._ledger_view)
         return within_rounds(ledger, *rounds) if rounds else ledger
 
     def ranking(self, rounds: tuple[int, int] | None = None) -> DataFrame:
@@ -176,10 +178,12 @@ class Warehouse:
             register_view(self.spark, self._qualified(relation), with_inputs(query, payloads=payloads))
 
     def _register_layers(self) -> None:
-        self._create_namespaces("silver", "gold")
+        self._create_namespaces("silver", "files", "gold")
         for name in LAYERS["silver"]:
-            self.silver.register(name, self._qualified(name))
-        for name, query in gold_queries(f"{self.prefix}silver").items():
+            self.silver.register(name, self._qualified(name), hidden=STORED_CONTEXT)
+        stored = {name: self.silver.register_files(name, f"{self.prefix}files.{name}") for name in MATCH_TABLES}
+        register_view(self.spark, self._ledger_view, stored_ledger_query(stored))
+        for name, query in gold_queries(f"SELECT * FROM {self._ledger_view}").items():
             register_view(self.spark, self._qualified(name), query)
 
     def _create_namespaces(self, *layers: str) -> None:

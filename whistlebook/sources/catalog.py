@@ -20,8 +20,8 @@ def create_namespace(spark: SparkSession, name: str, path: str) -> None:
         raise ValueError(f"The database {name} belongs to {taken}, not to {location}")
 
 
-def register_parquet(spark: SparkSession, name: str, schema: str, path: str) -> None:
-    """Point the table `name` at the Parquet data in `path`."""
+def register_parquet(spark: SparkSession, name: str, schema: str, path: str, flat: bool = False) -> None:
+    """Point the table `name` at the Parquet data in `path`. If `flat`, its partition folders add no columns."""
     location = literal(Folder(spark, path).uri)
     kind = _kind(spark, name)
     if kind == "EXTERNAL":
@@ -29,18 +29,14 @@ def register_parquet(spark: SparkSession, name: str, schema: str, path: str) ->
         return
     if kind == "VIEW":
         spark.sql(f"DROP VIEW {name}")
-    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION {location}")
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet OPTIONS (recursiveFileLookup {flat}) LOCATION {location}")
 
 
-def register_partitions(
-    spark: SparkSession, name: str, schema: str, path: str, column: str, values: Iterable[int]
-) -> None:
-    """Make the folders `<path>/<column>=<value>` partitions of the table `name`, creating it if it is absent."""
-    location = literal(Folder(spark, path).uri)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet PARTITIONED BY ({column} int) LOCATION {location}"
-    )
-    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(f'PARTITION ({column} = {v})' for v in values)}")
+def register_partitions(spark: SparkSession, name: str, schema: str, path: str, columns: Iterable[str]) -> None:
+    """Make the folders `<path>/<column>=<value>/...` partitions of the table `name`, creating it if it is absent."""
+    layout = f"PARTITIONED BY ({', '.join(columns)}) LOCATION {literal(Folder(spark, path).uri)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet {layout}")
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def register_view(spark: SparkSession, name: str, query: str) -> None:

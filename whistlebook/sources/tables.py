@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from whistlebook.functions.sql import literal
 from whistlebook.operators.generic.skew import broadcast_if_small, lookup_join
@@ -68,8 +69,8 @@ class Tables:
     def compact(self) -> None:
         """Rewrite every table in one piece, which gathers the small files that many changes leave."""
         with self.change() as change:
-            for name in list(change.tables):
-                change.replace(name, change.read(name))
+            for name, table in list(change.tables.items()):
+                change.replace(name, table.read(), table.partition_by)
 
     def unused_paths(self) -> list[str]:
         """What earlier or stopped runs left and no table uses any more, for the owner to remove."""
@@ -77,15 +78,22 @@ class Tables:
         data = [path for table in self._current().values() for path in table.unused_paths(before=current)]
         return data + self._versions.outdated_markers()
 
-    def register(self, name: str, catalog_name: str) -> None:
-        """Name a table, as it is now, in the catalog: as a table if it is in one piece, and else as a view."""
+    def register(self, name: str, catalog_name: str, hidden: Sequence[str] = ()) -> None:
+        """Name a table, as it is now and less its `hidden` columns, in the catalog. In several pieces, it is a view."""
         table = self._table(name)
+        shown = StructType([column for column in StructType.fromDDL(table.schema) if column.name not in hidden])
         if len(table.versions) == 1:
-            register_parquet(self.spark, catalog_name, table.schema, table.path(*table.versions))
+            register_parquet(self.spark, catalog_name, shown.toDDL(), table.path(*table.versions), flat=True)
         else:
-            files = f"{catalog_name}_files"
-            register_partitions(self.spark, files, table.schema, table.folder, "_version", table.versions)
-            register_view(self.spark, catalog_name, f"SELECT * EXCEPT (_version) FROM {files} WHERE {table.is_live()}")
+            rows = self.register_files(name, f"{catalog_name}_files")
+            register_view(self.spark, catalog_name, f"SELECT {', '.join(shown.names)} FROM ({rows})")
+
+    def register_files(self, name: str, catalog_name: str) -> str:
+        """Name all of a table's files in the catalog, by partition, and return the query of its current rows."""
+        table = self._table(name)
+        partitions = ["_version", *table.partition_by]
+        register_partitions(self.spark, catalog_name, f"{table.schema}, _version int", table.folder, partitions)
+        return f"SELECT * EXCEPT (_version) FROM {catalog_name} WHERE {table.is_live()}"
 
     def _table(self, name: str) -> _Table:
         try:
@@ -114,19 +122,20 @@ class Change:
         """A table as it will be once this change is committed."""
         return self.tables[name].read()
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return it as written."""
-        self.tables.pop(name, None)
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make `rows` the whole table, in folders by `partition_by`, its last columns. Return it as written."""
+        self.tables[name] = _Table(rows.sparkSession, f"{self.folder}/{name}", _schema_of(rows), list(partition_by))
         self.append(name, rows)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add `rows`."""
-        schema = rows.schema.toNullable().toDDL()
+        schema = _schema_of(rows)
         table = self.tables.setdefault(name, _Table(rows.sparkSession, f"{self.folder}/{name}", schema))
         if table.schema != schema:
             raise ValueError(f"{table.folder} holds ({table.schema}) and cannot take ({schema})")
-        rows.write.options(**self.write_options).parquet(table.path(self.number), compression="zstd")
+        writer = rows.write.options(**self.write_options)
+        writer.parquet(table.path(self.number), partitionBy=table.partition_by or None, compression="zstd")
         table.versions.append(self.number)
 
     def merge(self, name: str, rows: DataFrame, withdrawn: DataFrame, among: Column | str = "true") -> None:
@@ -152,16 +161,20 @@ class Change:
 
 @dataclass
 class _Table:
-    """One table at one moment: the files in the folders of its `versions`, less the `retired` ones."""
+    """One table at one moment: the files in the folders of its `versions`, less the `retired` ones.
+
+    The files that one task wrote into several partitions share their name, and so are retired together.
+    """
 
     spark: SparkSession
     folder: str
     schema: str
+    partition_by: list[str] = field(default_factory=list)
     versions: list[int] = field(default_factory=list)
     retired: list[str] = field(default_factory=list)
 
     def description(self) -> dict:
-        return {"schema": self.schema, "versions": self.versions, "retired": self.retired}
+        return {name: getattr(self, name) for name in ("schema", "partition_by", "versions", "retired")}
 
     def path(self, version: int) -> str:
         return f"{self.folder}/_version={version}"
@@ -179,10 +192,14 @@ class _Table:
 
     def retire(self, files: Sequence[str]) -> None:
         retired = {*self.retired, *files}
-        listed = {version: set(Folder(self.spark, self.path(version)).names()) for version in self.versions}
+        listed = {version: Folder(self.spark, self.path(version)).file_names() for version in self.versions}
         self.versions = [version for version, names in listed.items() if names - retired - {"_SUCCESS"}]
         self.retired = sorted(name for version in self.versions for name in listed[version] & retired)
 
     def unused_paths(self, before: int) -> list[str]:
         written = sorted(int(entry.removeprefix("_version=")) for entry in Folder(self.spark, self.folder).names())
         return [self.path(version) for version in written if version < before and version not in self.versions]
+
+
+def _schema_of(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()
