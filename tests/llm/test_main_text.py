@@ -26,6 +26,8 @@ LAYOUTS = {
     "meaningless classes": f'<div class="k"><ul>{LINKS}</ul></div><div class="q">{THREE}</div><div class="w">'
     f'<div class="x">{STORY}</div><div class="y"><h3>More</h3><p>{THREE}</p></div></div><div class="z">{REPLIES}</div>',
     "bare divs": f"<div><ul>{LINKS}</ul></div><div>{STORY}<div><ul>{LINKS}</ul></div></div><div><p>{THREE}</p></div>",
+    "unclosed button": f"<nav><button>Menu</nav><div><span hidden>{THREE}</div><div>{STORY}</div>",
+    "blocks in a fallback": f"<div>{STORY}<noscript><div><p>Turn on scripts.</p></div>{THREE}</noscript></div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<td>{THREE}<tr><td>Imprint</table>",
     "flat": f'<div><a href="/">Home</a></div><div>Log in</div>{STORY}<div>Top</div>',
     "wrapped": f'<form><div class="content-sidebar-wrap"><div class="post has-comments">{STORY}</div>'

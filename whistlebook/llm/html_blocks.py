@@ -63,7 +63,7 @@ class Page(HTMLParser):
         self._paths: dict[tuple[int, str, str], int] = {}
         self._runs: list[str] = []
         self._in_link, self._link_chars = False, 0
-        self._unread_tag, self._unread_depth = "", 0
+        self._unread_tag, self._n_open_unread = "", Counter()
         # The base class refuses marked sections that it does not know, and numbers of thousands of digits.
         self.feed(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", html.replace("<![", "<!-[")))
         self.close()
@@ -72,8 +72,8 @@ class Page(HTMLParser):
             self._close_element()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unread_depth:
-            self._unread_depth += tag == self._unread_tag
+        if self._unread_tag:
+            self._n_open_unread[tag] += 1
             return
         values = {name: value or "" for name, value in attrs}
         hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
@@ -82,13 +82,13 @@ class Page(HTMLParser):
         elif tag in ("br", "hr"):
             self._end_block()
         elif tag in _UNREAD_TAGS or hidden and tag not in _VOID_TAGS | {"html", "body"}:
-            self._unread_tag, self._unread_depth = tag, 1
+            self._unread_tag, self._n_open_unread = tag, Counter([tag])
         elif tag == "a":
             self._in_link = "href" in values
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unread_depth:
-            self._unread_depth -= tag == self._unread_tag
+        if self._unread_tag:
+            self._end_unread(tag)
         elif tag == "a":
             self._in_link = False
         elif tag in _BLOCK_TAGS:
@@ -99,10 +99,20 @@ class Page(HTMLParser):
                 self._close_element()
 
     def handle_data(self, data: str) -> None:
-        if not self._unread_depth:
+        if not self._unread_tag:
             self._runs.append(data)
             self._link_chars += len(data.strip()) if self._in_link else 0
 
+    def _end_unread(self, tag: str) -> None:
+        """An unread element ends with its own end tag or, if that is missing, with the block around it."""
+        if self._n_open_unread[tag]:
+            self._n_open_unread[tag] -= 1
+            if not self._n_open_unread[self._unread_tag]:
+                self._unread_tag = ""
+        elif self._n_open[tag]:
+            self._unread_tag = ""
+            self.handle_endtag(tag)
+
     def _open_element(self, tag: str, values: dict[str, str], hidden: bool) -> None:
         self._end_block()
         while self._open.tag == "p" or self._open.tag in _ENDED_BY.get(tag, ()):
