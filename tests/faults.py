@@ -1,8 +1,10 @@
 """Stopping a job at its most awkward moments: with all its data written, or just after it has committed."""
 
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
+from pathlib import Path
 from unittest.mock import patch
 
+from whistlebook.sources.tables import Tables
 from whistlebook.sources.versions import Versions
 
 
@@ -26,3 +28,17 @@ def stopped_after_commit():
 
     with patch.object(Versions, "commit", commit_and_stop):
         yield
+
+
+@contextmanager
+def stopped_in(store, stop):
+    """One of the two stops above, but only for the tables in a folder named `store`."""
+    change = Tables.change
+
+    @contextmanager
+    def change_and_stop(tables, **details):
+        with stop() if Path(tables.folder).name == store else nullcontext(), change(tables, **details) as changing:
+            yield changing
+
+    with patch.object(Tables, "change", change_and_stop):
+        yield
