@@ -6,11 +6,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import document, raw_row, response, results_page
+from tests.builders import at, document, raw_row, response, results_page
 from tests.compare import rows_of
 from whistlebook.functions.json_paths import tally_paths
 from whistlebook.operators.generic.skew import BROADCAST_LIMIT
-from whistlebook.operators.pages.extraction import distinct_responses, extract_embedded_json
+from whistlebook.operators.pages.extraction import distinct_responses, export_stored_files, extract_embedded_json
 from whistlebook.plans.ingest import Selection, fetch
 from whistlebook.plans.raw_table import RawTable, newer_records
 
@@ -20,7 +20,7 @@ def page_shuffles(result):
     pending, found = [result._jdf.queryExecution().executedPlan()], []
     while pending:
         node = pending.pop()
-        if node.nodeName() == "Exchange" and re.search("html|payload_json", node.output().toString()):
+        if node.nodeName() == "Exchange" and re.search("html|payload_json|content", node.output().toString()):
             found.append(node.toString())
         pending += [node.children().apply(at) for at in range(node.children().size())]
     return found
@@ -64,6 +64,29 @@ def test_only_repeated_deliveries_go_through_the_deduplication(inputs):
     assert rows_of(responses, "seq") == [(seq,) for seq in range(1, 22)]
 
 
+def test_repeats_too_many_to_broadcast_cost_one_shuffle_of_the_pages(inputs, configure):
+    configure({BROADCAST_LIMIT: "0"})
+    responses = distinct_responses(inputs.read("match_responses"))
+    assert len(page_shuffles(responses)) == 1
+    assert rows_of(responses, "seq") == [(seq,) for seq in range(1, 22)]
+
+
+@pytest.mark.parametrize("limit", ["0", "1000000"])
+def test_an_export_shuffles_only_the_pages_that_share_a_name(make_inputs, configure, limit):
+    configure({BROADCAST_LIMIT: limit, "spark.sql.adaptive.enabled": "false"})
+    rows = [
+        raw_row("a b", document(), raw_html="older"),
+        raw_row("a/b", raw_html="newer", fetched_at=at(1)),
+        raw_row("a?b", raw_html="mirrored", fuente="espejo.example"),
+        raw_row("c", document()),
+    ]
+    files = export_stored_files(make_inputs(raw_partido=rows).read("raw_partido").withColumnRenamed("id", "seq"))
+    (shuffled,) = page_shuffles(files)
+    assert ("LeftSemi" in shuffled) == (limit != "0")
+    expected = [("a b", "json"), ("a/b", "html"), ("a?b", "html"), ("c", "json")]
+    assert rows_of(files, "partido_natural_key", "kind") == expected
+
+
 def test_json_of_any_size_and_depth_is_extracted(make_inputs):
     deep = "[" * 1100 + "]" * 1100
     valid, invalid = ["7" * 1100, deep, f'{{"a": {deep}}}'], ["1,2", '1,"b":2', '1],"b":[2', "1}", deep[:-1]]

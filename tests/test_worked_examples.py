@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import at, comment, document, event, id_of, raw_row, response, results_page, write_inputs
 from tests.compare import in_order, rows_of
+from whistlebook.operators.quality.profiling import stratified_match_sample
 from whistlebook.plans.ingest import Selection, ingest
 from whistlebook.plans.raw_table import RawTable
 from whistlebook.queries import analyses, checks, feed, jobs, pages, rankings, relations, streams
@@ -167,6 +168,20 @@ def test_validation_flags_every_finding_once(spark, league, tmp_path):
     assert rows_of(unread, "partido_natural_key", "problem") == [("broken", "invalid_json"), ("empty", "no_match")]
 
 
+def test_the_sample_takes_the_ten_least_ids_of_each_stratum(make_payloads):
+    quiet = [f"quiet-{number}" for number in range(12)]
+    stored = [raw_row(key, document()) for key in quiet] + [
+        raw_row("opener", document(events=OPENER)),
+        raw_row("earlier", document(season="2024", events=[event(12, 1, "Uno", 5)])),
+        raw_row("undated", document(season=None, events=[event(12, 1, "Uno", 5)])),
+    ]
+    sample = stratified_match_sample(make_payloads(*stored))
+    drawn = [("plain", match, 12) for match in sorted(map(id_of, quiet))[:10]]
+    drawn += [(stratum, id_of("opener"), 1) for stratum in ("penalty", "review", "sending_off")]
+    drawn += [("sending_off", id_of("earlier"), 1)]
+    assert rows_of(sample, "stratum", "partido_id", "stratum_size") == sorted(drawn)
+
+
 def test_the_sample_s_manifest_can_be_ingested(spark, league, tmp_path, findings):
     feed.stratified_match_sample(spark, league, str(tmp_path / "sample"))
     raw = RawTable(spark, tmp_path / "raw")

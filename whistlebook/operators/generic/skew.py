@@ -48,7 +48,26 @@ def broadcast_if_small(rows: DataFrame, purpose: str) -> DataFrame:
     Use it for the keys that select from a table of pages or texts, which is far costlier to shuffle than Spark's own
     threshold assumes. Larger tables come back unmarked, and Spark joins them by a shuffle.
     """
+    table, is_small = _measured(rows, purpose)
+    return F.broadcast(table) if is_small else table
+
+
+def split_off_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that are known to be alone with their key, and all others. Only the keys are shuffled to tell.
+
+    Use it before deduplicating wide rows whose keys seldom repeat. If the repeated keys are too many to broadcast, all
+    rows count among the others, because the joins that separate them would then cost more than the deduplication.
+    """
+    repeated, is_small = _measured(rows.groupBy(*key).count().where("count > 1").select(*key), "repeated")
+    if not is_small:
+        return rows.limit(0), rows
+    repeated = F.broadcast(repeated)
+    return lookup_join(rows, repeated, key, "anti"), lookup_join(rows, repeated, key, "semi")
+
+
+def _measured(rows: DataFrame, purpose: str) -> tuple[DataFrame, bool]:
+    """The rows as a written table, and whether it is small enough to broadcast."""
     size = F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD)
     table, measured = materialize_and_measure(rows, purpose, size=size)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(table) if (measured["size"] or 0) <= limit else table
+    return table, (measured["size"] or 0) <= limit

@@ -13,7 +13,7 @@ from whistlebook.functions.json_fields import Field, read_fields
 from whistlebook.functions.json_text import is_json, json_type
 from whistlebook.functions.nested import computed_once, one_row_each, or_empty, struct_of
 from whistlebook.functions.text import safe_file_name
-from whistlebook.operators.generic.skew import broadcast_if_small, latest_per
+from whistlebook.operators.generic.skew import latest_per, split_off_repeats
 
 # Where a page's data sits in its main script.
 PAGE_DATA = "props.pageProps"
@@ -29,10 +29,10 @@ def natural_key() -> Column:
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """The log of responses with each repeated delivery counted once.
 
-    The repeats are found from `seq` alone, and only their pages go through the deduplication.
+    The repeats are found from `seq` alone. While they are few, only their pages go through the deduplication.
     """
-    repeated = broadcast_if_small(responses.groupBy("seq").count().where("count > 1").select("seq"), "repeated")
-    return responses.join(repeated, "seq", "anti").union(latest_per(responses.join(repeated, "seq", "semi"), ["seq"]))
+    single, repeated = split_off_repeats(responses, ["seq"])
+    return single.union(latest_per(repeated, ["seq"]))
 
 
 def with_embedded_json(rows: DataFrame, page: Column) -> DataFrame:
@@ -122,13 +122,31 @@ def build_raw_records(responses: DataFrame, source: str = DEFAULT_SOURCE) -> Dat
 
 def export_files(records: DataFrame) -> DataFrame:
     """The files that exporting raw records leaves: per source and safe name, the latest page and payload."""
-    files = records.withColumn("file_name", safe_file_name("partido_natural_key")).unpivot(
+    return _latest_files(_named(records)).drop("fetched_at")
+
+
+def export_stored_files(records: DataFrame) -> DataFrame:
+    """`export_files` for a raw table, whose rows seldom share a name. The pages of all others are not shuffled."""
+    alone, contested = split_off_repeats(_named(records), ["fuente", "file_name"])
+    return _offered_files(alone).union(_latest_files(contested)).drop("fetched_at")
+
+
+def _named(records: DataFrame) -> DataFrame:
+    return records.withColumn("file_name", safe_file_name("partido_natural_key"))
+
+
+def _offered_files(named: DataFrame) -> DataFrame:
+    files = named.unpivot(
         ["fuente", "file_name", "seq", "fetched_at", "partido_natural_key"],
         [F.col("raw_html").alias("html"), F.col("payload_json").alias("json")],
         "kind",
         "content",
     )
-    return latest_per(files.where(F.col("content").isNotNull()), ["kind", "fuente", "file_name"]).drop("fetched_at")
+    return files.where(F.col("content").isNotNull())
+
+
+def _latest_files(named: DataFrame) -> DataFrame:
+    return latest_per(_offered_files(named), ["kind", "fuente", "file_name"])
 
 
 def _successful_page() -> Column:

@@ -43,7 +43,7 @@ def export_raw(spark: SparkSession, data_dir: str, folder: str | None = None) ->
     """Export the pages and payloads of every source in the raw table to `folder`, and list what the export holds."""
     folder = folder or scratch_path(spark, "export")
     stored = table(spark, data_dir, "raw_partido").withColumnRenamed("id", "seq")
-    write_page_export(extraction.export_files(stored), folder)
+    write_page_export(extraction.export_stored_files(stored), folder)
     return _export_listing(spark, folder).withColumnRenamed("seq", "id")
 
 
