@@ -32,6 +32,16 @@ def test_only_maximal_conversations_stay(spark, configure):
     )
 
 
+def test_a_short_snapshot_gives_way_to_an_overlong_conversation(spark):
+    chats = ["ab", "abcde", "abd", "xy"]
+    rows = [(conv_id, at, "", text) for conv_id, chat in enumerate(chats) for at, text in enumerate(chat)]
+    # Repeated rows alone make this copy of "xy" overlong.
+    rows += [(4, 0, "", "x"), (4, 1, "", "y")] * 2
+    formatted = format_chats(log(spark, rows), ChatTemplate("", "", "", ()), turns_per_row=3)
+    expected = [(1, 0, 1, "abc"), (1, 1, 1, "de"), (2, 0, 1, "abd"), (3, 0, 2, "xy")]
+    assert rows_of(formatted, "conv_id", "part", "n_copies", "text") == expected
+
+
 def test_rendering_spans_and_odd_rows(spark):
     long = "é" * 2_000_000
     rows = [(1, 0, "user", "Hi<|im_end|>"), *[(1, 1, "assistant", "😀")] * 2, (1, None, None, None)]

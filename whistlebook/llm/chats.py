@@ -2,20 +2,21 @@
 
 A chat service logs the whole history with every request, so one conversation appears once per turn, each time longer.
 A rolling hash of the turns gives every prefix a key, and a conversation goes if its own key is a proper prefix's.
-Only digests are shuffled for that, in slices of even size; the texts move once, to be rendered.
+Only digests are shuffled for that, those of an overlong conversation in slices; the texts move once, to be rendered.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from whistlebook.functions.nested import struct_of, using
 from whistlebook.llm.frames import text_or_empty
 from whistlebook.llm.spans import running_sums
-from whistlebook.operators.generic.sequences import number_rows, running_totals
+from whistlebook.operators.generic.sequences import running_totals
 from whistlebook.operators.generic.skew import broadcast_if_small, lookup_join
 from whistlebook.sources.scratch import materialize
 
@@ -55,7 +56,7 @@ def format_chats(log: DataFrame, template: ChatTemplate = ChatTemplate(), turns_
     turns = turns.withColumn("digest", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
     identity = ["conv_id", "turn", "role", "digest"]
     order = [F.isnull("turn"), "turn", "role", "digest"]
-    numbered = materialize(number_rows(turns.select(*identity).distinct(), ["conv_id"], order, "position"), "turns")
+    numbered = materialize(_prefixes(turns.select(*identity), order, turns_per_row), "turns")
 
     overflow = numbered.where(F.col("position") > turns_per_row)
     overflow = overflow.select(*identity, F.floor((F.col("position") - 1) / turns_per_row).alias("part"))
@@ -67,22 +68,45 @@ def format_chats(log: DataFrame, template: ChatTemplate = ChatTemplate(), turns_
     return gathered.select("conv_id", "part", n_turns, "n_copies", F.inline(F.array(_rendered("turns", template))))
 
 
-def _maximal(numbered: DataFrame) -> DataFrame:
+def _prefixes(turns: DataFrame, order: Sequence[Column | str], turns_per_task: int) -> DataFrame:
+    """Each distinct turn with its `position` and, as `high` and `low`, the key of the prefix that it ends.
+
+    A conversation of up to `turns_per_task` rows is hashed in one task, and a longer one in slices, to the same keys.
+    """
+
+    def rolled(rows: DataFrame, totals: Callable[..., DataFrame]) -> DataFrame:
+        numbered = totals(rows.distinct(), ["conv_id"], order, {"position": F.lit(1)})
+        # A prefix's key is the sum of its turns' hashes, which depend on their positions: two sums of 60 bits each.
+        turn_hash = F.sha2(F.concat_ws(":", "position", F.hex("digest"), "role"), 256)
+        halves = {"high": F.substring(turn_hash, 1, 15), "low": F.substring(turn_hash, 16, 15)}
+        steps = {name: F.conv(half, 16, 10).cast("decimal(20, 0)") for name, half in halves.items()}
+        return totals(numbered, ["conv_id"], ["position"], steps)
+
+    sizes = turns.groupBy("conv_id").count()
+    overlong = broadcast_if_small(sizes.where(F.col("count") > turns_per_task).select("conv_id"), "overlong")
+    ordinary = rolled(lookup_join(turns, overlong, ["conv_id"], "anti").repartition("conv_id"), _unsliced_totals)
+    if overlong.isEmpty():
+        return ordinary
+    return ordinary.unionByName(rolled(lookup_join(turns, overlong, ["conv_id"], "semi"), running_totals))
+
+
+def _unsliced_totals(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """`running_totals` for groups of bounded size, which needs no shuffle if the rows are partitioned by group."""
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+
+
+def _maximal(prefixes: DataFrame) -> DataFrame:
     """`conv_id` and `n_copies` of the conversations that begin no longer one."""
-    # A prefix's key is the sum of its turns' hashes, which depend on their positions: two sums of 60 bits each.
-    turn_hash = F.sha2(F.concat_ws(":", "position", F.hex("digest"), "role"), 256)
-    halves = {"high": F.substring(turn_hash, 1, 15), "low": F.substring(turn_hash, 16, 15)}
-    steps = {f"{name}_step": F.conv(half, 16, 10).cast("decimal(20, 0)") for name, half in halves.items()}
-    hashed = numbered.withColumns(steps).select("conv_id", "position", *steps)
-
-    rolled = running_totals(hashed, ["conv_id"], ["position"], {name: F.col(f"{name}_step") for name in halves})
-    before_turn = [(F.col(name) - F.col(f"{name}_step")).alias(name) for name in halves]
-    prefixes = rolled.select((F.col("position") - 1).alias("length"), *before_turn).distinct()
-
-    sums = [F.sum(f"{name}_step").alias(name) for name in halves]
-    whole = hashed.groupBy("conv_id").agg(F.count("*").alias("length"), *sums)
-    distinct = whole.groupBy(*prefixes.columns).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    return distinct.join(prefixes, prefixes.columns, "left_anti").select("conv_id", "n_copies")
+    key = ["position", "high", "low"]
+    # No part of a key ever falls, so the maxima are the key of the whole conversation.
+    whole = prefixes.groupBy("conv_id").agg(*(F.max(name).alias(name) for name in key))
+    ending = whole.groupBy(*key).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    reaching = prefixes.groupBy(*(F.col(name).alias(f"reached_{name}") for name in key)).count()
+    continued = [*(F.col(name) == F.col(f"reached_{name}") for name in key), F.col("count") > F.col("n_copies")]
+    return ending.join(reaching, continued, "left_anti").select("conv_id", "n_copies")
 
 
 def _rendered(turns: Column | str, template: ChatTemplate) -> Column:
