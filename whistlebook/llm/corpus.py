@@ -1,4 +1,4 @@
-"""The folder of a corpus: its tables, the settings that suit long texts, and the tokenizer to use."""
+"""The folder of a corpus: its tables, the settings that suit long texts, and the tokenizers to use."""
 
 from __future__ import annotations
 
@@ -6,11 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from whistlebook.llm.byte_pairs import BytePairTokenizer
 from whistlebook.llm.pieces import PieceTokenizer
 from whistlebook.session import tune
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TOKENIZER_MODEL = "piece_bpe_32k.model"
+_BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def tune_for_texts(spark: SparkSession) -> SparkSession:
@@ -27,4 +29,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_tokenizer(spark: SparkSession, model_file: str | None = None) -> PieceTokenizer:
     """The tokenizer of a model file, by default of the 32,000-piece model in the folder that TOKENIZER_DIR names."""
-    return PieceTokenizer(spark, model_file or os.path.join(os.environ["TOKENIZER_DIR"], _TOKENIZER_MODEL))
+    return PieceTokenizer(spark, model_file or _in_tokenizer_folder(_TOKENIZER_MODEL))
+
+
+def load_byte_pair_tokenizer(spark: SparkSession, ranks_file: str | None = None) -> BytePairTokenizer:
+    """The tokenizer of a file of ranks, by default of the 50,000 tokens in the folder that TOKENIZER_DIR names."""
+    return BytePairTokenizer(spark, ranks_file or _in_tokenizer_folder(_BYTE_PAIR_RANKS))
+
+
+def _in_tokenizer_folder(name: str) -> str:
+    if not (folder := os.environ.get("TOKENIZER_DIR")):
+        raise RuntimeError(f"Set TOKENIZER_DIR to the folder that holds {name}, or pass that file's path.")
+    return os.path.join(folder, name)

@@ -6,15 +6,19 @@ The folder `sql` states some of the results a second time, in DuckDB SQL, for th
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whistlebook.functions.nested import computed_once, count_where
 from whistlebook.llm import personal_data, secret_scan, warc
+from whistlebook.llm.byte_pairs import packed_ids
 from whistlebook.llm.chats import format_chats
-from whistlebook.llm.corpus import load_tokenizer, read_table
+from whistlebook.llm.clustering import assign_clusters, fit_centroids
+from whistlebook.llm.corpus import load_byte_pair_tokenizer, load_tokenizer, read_table
 from whistlebook.llm.decontamination import contamination
+from whistlebook.llm.frames import constant
 from whistlebook.llm.licence_model import labelled_paragraphs, train_licence_model
 from whistlebook.llm.licences import scan_licences
 from whistlebook.llm.main_text import main_text
@@ -22,6 +26,8 @@ from whistlebook.llm.near_duplicates import near_duplicate_classes
 from whistlebook.llm.phrase_index import PhraseIndex
 from whistlebook.llm.quality import assess_quality
 from whistlebook.llm.spans import listed
+from whistlebook.llm.vectors import quantised
+from whistlebook.llm.whitening import fit_whitening
 from whistlebook.sources.scratch import scratch_path
 
 
@@ -109,6 +115,56 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(docs, secret_scan.secret_spans("text", model), secret_scan.BASE_KINDS)
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str, n_components: int = 32) -> DataFrame:
+    """Per usable embedding and principal component, the whitened coordinate, with the figures of the fit.
+
+    Each entry c is first quantised to x = floor(64c) + 1,000,000. With n vectors that sum to S, `deviation` is the
+    exact squared length of nx - S, or null where a long cannot hold it.
+    """
+    embeddings, x = read_table(spark, data_dir, "embeddings"), quantised("embedding", 64, 1_000_000)
+    rows = embeddings.select("vec_id", computed_once(x).alias("x"))
+    model = fit_whitening(rows, "x", n_components)
+    rows, n = rows.where(model.space.holds("x")), F.lit(model.n).cast("bigint")
+    # One row per dimension.
+    sums = sorted(rows.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col")).collect())
+    sums = constant([total for _, total in sums], "array<bigint>")
+    gaps = F.zip_with("x", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("bigint"), lambda sum_, gap: F.try_add(sum_, F.try_multiply(gap, gap)))
+    whitened = rows.select("vec_id", deviation.alias("deviation"), model.whiten("x").alias("coordinates"))
+    return whitened.select("*", F.posexplode_outer("coordinates")).dropna(subset="pos").select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(constant(model.explained.tolist(), "array<double>"), "pos").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def embedding_clusters(
+    spark: SparkSession, data_dir: str, n_clusters: int = 40, rounds: int = 5, seed: int = 2
+) -> DataFrame:
+    """Per embedding of 64 finite entries, each c taken as floor(256c): its cluster, and a digest of the centroid."""
+    embeddings, vector = read_table(spark, data_dir, "embeddings"), quantised("embedding", 256)
+    centroids = fit_centroids(embeddings, "vec_id", vector, 64, n_clusters, rounds, seed)
+    digests = [sha256(",".join(map(str, point)).encode()).hexdigest() for point in centroids.points.tolist()]
+    assigned = assign_clusters(embeddings, "vec_id", vector, centroids)
+    return assigned.withColumn("centroid_sha256", F.get(constant(digests, "array<string>"), "cluster"))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Per document, its number of byte-pair tokens, and digests of their ids and of the bytes that those decode to."""
+    tokenizer = load_byte_pair_tokenizer(spark, ranks_file)
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", computed_once(tokenizer.encode("text")).alias("ids")).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
+        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
 def _span_report(docs: DataFrame, spans: Column, base_kinds: Sequence[str]) -> DataFrame:
     def count(kind: str) -> Column:
         return count_where("found", lambda span: span.kind == kind).alias(f"n_{kind}")
