@@ -44,7 +44,7 @@ def test_many_upserts_and_a_compaction_leave_a_plain_table_that_knows_what_chang
     for seq in range(1, 21):
         raw.upsert(inputs.read("match_responses").where(F.col("seq") == seq))
     assert page_shuffles(raw.read()) == []
-    raw.tables.compact()
+    raw.compact()
     assert rows_of(raw.read(written_after=seen), "partido_natural_key", "seq") == [("a", 20)]
     assert rows_of(raw.read(), "id") == rows_of(inputs.read("raw_partido"), "id")
 

@@ -73,7 +73,7 @@ def test_a_lookup_reads_only_the_files_that_hold_its_keys(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("keys", "n_kept"), [([], 0), (["it's \\ ${x}"], 1), (["a", "a", "b"], 2), ([None], 5), (["a", "b", "c"], 5)]
+    ("keys", "n_kept"), [([], 0), (["it's \\ ${x}"], 1), (["a", "a", "b"], 2), ([None], 1), (["a", "b", "c"], 5)]
 )
 def test_a_key_filter_loses_no_key(pairs, keys, n_kept):
     stored = pairs(*((key, 0) for key in ("a", "b", "c", None, "it's \\ ${x}")))
@@ -106,6 +106,18 @@ def test_a_partitioned_table_keeps_its_rows_and_folders_through_merging_and_comp
     assert len({Path(file).parent for file in tables.read("t").inputFiles()}) == 2
 
 
+def test_a_merge_retires_a_task_s_files_one_by_one_and_reports_its_cost(tables, pairs):
+    with tables.change() as change:
+        change.replace("t", pairs(("a/b %", 1), ("a/b %", 2), ("c", 3), (None, 4)), partition_by=["key"])
+    (touched,) = Path(tables.folder).glob("t/*/key=a*/*.parquet")
+    with tables.change() as change:
+        cost = change.merge("t", pairs(("c", 1)), pairs(("", 1)).select("value"), among="key < 'c'")
+    assert cost == (1, touched.stat().st_size, 1)
+    assert rows_of(tables.read("t")) == [(None, 4), ("a/b %", 2), ("c", 1), ("c", 3)]
+    assert rows_of(tables.read("t", written_after=1)) == [("a/b %", 2), ("c", 1)]
+    assert rows_of(tables.read("t", written_after=2)) == []
+
+
 def test_a_writer_that_was_overtaken_cannot_undo_the_other_s_change(tables, pairs):
     with pytest.raises(ConcurrentWriteError), tables.change() as slow:
         tables.replace("t", pairs(("quick", 1)))

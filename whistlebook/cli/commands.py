@@ -12,6 +12,7 @@ from whistlebook.plans import ingest as landing
 from whistlebook.plans import refresh
 from whistlebook.plans.incremental import RANKING
 from whistlebook.plans.warehouse import DataTestReport, Warehouse
+from whistlebook.plans.weekly_landing import land_by_week
 from whistlebook.queries.index import all_queries
 from whistlebook.sources.exports import write_manifest
 from whistlebook.sources.inputs import Inputs
@@ -60,6 +61,12 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
         landing.ingest(inputs, warehouse.raw, warehouse.findings, selection, warehouse.source)
 
 
+def land(spark: SparkSession, options: Namespace) -> None:
+    """Land the whole log of responses week by week, and show what each week had to rewrite."""
+    warehouse, responses = _warehouse(spark, options), Inputs(spark, options.inputs).read("match_responses")
+    _deliver(land_by_week(warehouse.raw, responses, warehouse.source).batches.orderBy("version"), options)
+
+
 def load(spark: SparkSession, options: Namespace) -> None:
     """Make the raw_partido among the inputs the warehouse's raw table."""
     _warehouse(spark, options).raw.load(Inputs(spark, options.inputs).read("raw_partido"))

@@ -62,6 +62,7 @@ def build_parser() -> ArgumentParser:
     ingest.add_argument("--dry-run", metavar="DIR", help="export the pages here and leave the raw table alone")
     ingest.add_argument("--format", choices=EXPORT_FORMATS, default=EXPORT_FORMATS[0], help="of a dry run's export")
 
+    add(commands.land, _inputs, _warehouse, _result)
     add(commands.load, _inputs, _warehouse)
     publish = add(commands.publish, _warehouse)
     publish.add_argument("--profiles", action="store_true", help="store every referee's profile pages from now on")

@@ -15,6 +15,7 @@ from whistlebook.operators.generic.skew import lookup_join
 from whistlebook.operators.warehouse.dimensions import referee_mentions
 from whistlebook.operators.warehouse.staging import match_documents, pivot_officials
 from whistlebook.session import shuffle_partitions
+from whistlebook.sources.schemas import RAW_KEY
 from whistlebook.sources.scratch import materialize
 
 _FIXTURE = ("jornada", "equipo_local_feed_id", "equipo_visitante_feed_id", "temporada_opta_id")
@@ -25,12 +26,19 @@ _MATCH_LINKS = {"url": ("source_url",), "id": ("feed_match_id",), "fixture": _FI
 
 def match_identity_groups(raw: DataFrame) -> DataFrame:
     """Group the raw rows, of any source, that share a URL, a match id or a whole fixture. Rows need a unique `id`."""
+    return named_identity_groups(raw).drop("group_key")
+
+
+def named_identity_groups(raw: DataFrame, *carried: str) -> DataFrame:
+    """`match_identity_groups` with the `carried` columns of each row, and its group's least key as `group_key`."""
     links = F.array_compact(F.array(*(_link(F.lit(kind), *columns) for kind, columns in _MATCH_LINKS.items())))
     documents = match_documents(raw, "feed_match_id", *_FIXTURE)
-    rows = materialize(documents.select("id", "fuente", "partido_natural_key", links.alias("links")), "raw-links")
+    rows = materialize(documents.select("id", *RAW_KEY, *carried, links.alias("links")), "raw-links")
     memberships = rows.select(F.col("id").alias("node"), F.explode("links").alias("link"))
     grouped = materialize(connected_groups(rows.drop("links"), "id", memberships), "raw-groups")
-    groups = grouped.groupBy("component").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
+    groups = grouped.groupBy("component").agg(
+        F.min("id").alias("group_id"), F.count("*").alias("group_size"), F.min("partido_natural_key").alias("group_key")
+    )
     return lookup_join(grouped, groups, ["component"]).drop("component")
 
 

@@ -7,6 +7,7 @@ there are only a handful of seasons.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,8 +49,16 @@ def broadcast_if_small(rows: DataFrame, purpose: str) -> DataFrame:
     Use it for the keys that select from a table of pages or texts, which is far costlier to shuffle than Spark's own
     threshold assumes. Larger tables come back unmarked, and Spark joins them by a shuffle.
     """
-    table, is_small = _measured(rows, purpose)
-    return F.broadcast(table) if is_small else table
+    return broadcast_and_measure(rows, purpose)[0]
+
+
+def broadcast_and_measure(rows: DataFrame, purpose: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `broadcast_if_small`, and also return `is_small` and the values of `aggregates`, taken in the same pass."""
+    size = F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD)
+    table, measured = materialize_and_measure(rows, purpose, _size=size, **aggregates)
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
+    is_small = (measured.pop("_size") or 0) <= limit
+    return F.broadcast(table) if is_small else table, measured | {"is_small": is_small}
 
 
 def split_off_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -58,16 +67,7 @@ def split_off_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, D
     Use it before deduplicating wide rows whose keys seldom repeat. If the repeated keys are too many to broadcast, all
     rows count among the others, because the joins that separate them would then cost more than the deduplication.
     """
-    repeated, is_small = _measured(rows.groupBy(*key).count().where("count > 1").select(*key), "repeated")
-    if not is_small:
+    repeated, measured = broadcast_and_measure(rows.groupBy(*key).count().where("count > 1").select(*key), "repeated")
+    if not measured["is_small"]:
         return rows.limit(0), rows
-    repeated = F.broadcast(repeated)
     return lookup_join(rows, repeated, key, "anti"), lookup_join(rows, repeated, key, "semi")
-
-
-def _measured(rows: DataFrame, purpose: str) -> tuple[DataFrame, bool]:
-    """The rows as a written table, and whether it is small enough to broadcast."""
-    size = F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD)
-    table, measured = materialize_and_measure(rows, purpose, size=size)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
-    return table, (measured["size"] or 0) <= limit

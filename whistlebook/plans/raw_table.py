@@ -1,25 +1,63 @@
-"""The raw table: the latest fetch of every match page, by source and key."""
+"""The raw table: the latest fetch of every match page, by source and key, each under an id that it keeps for good.
+
+Its files lie in a folder per month of fetching, and within a month in the order of the keys. A merge rewrites only the
+files of the rows that it replaces. The weekly run fetches again what was fetched lately, which lies in the last folder
+or two. A backfill fetches whole competitions and seasons, whose keys are neighbours. Rows that are only copied stay
+in their month, so the layout lasts.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from whistlebook.codes import DEFAULT_SOURCE
-from whistlebook.operators.generic.skew import broadcast_if_small, first_per, latest_per
+from whistlebook.functions.values import utc_date
+from whistlebook.operators.generic.sequences import fill_ids
+from whistlebook.operators.generic.skew import broadcast_and_measure, broadcast_if_small, first_per, latest_per
 from whistlebook.operators.pages.extraction import natural_key, raw_records
 from whistlebook.sources.constants import no_rows
+from whistlebook.sources.lookups import is_one_of
 from whistlebook.sources.schemas import RAW_KEY, RAW_RECORD
 from whistlebook.sources.scratch import scratch_scope
-from whistlebook.sources.tables import Tables
+from whistlebook.sources.tables import Change, Rewrite, Tables
+
+logger = logging.getLogger(__name__)
 
-_NAME = "raw_partido"
+_NAME, _KEY, _MONTH = "raw_partido", "partido_natural_key", "fetch_month"
 
 # A row keeps its response's `seq`, so that equal fetch times are settled alike in whatever order batches are merged.
 # `written_in` is the version that brought the row, which it keeps when its file is rewritten.
 _SCHEMA = f"id bigint, seq bigint, {RAW_RECORD}, written_in int"
 
+# So few pages fill about one file, and are not worth putting in order.
+_UNORDERED_ROWS = 20_000
+
+# What a key's latest response in a batch does to the table.
+INSERTED, REPLACED, IGNORED_LATE, REPEATED = "inserted", "replaced", "ignored_late", "repeated"
+
+
+@dataclass(frozen=True)
+class Landing:
+    """A batch that has been merged into the raw table within `change`, which is yet to be committed.
+
+    Attributes:
+        effects: Each key of the batch with its `id`, and the `seq` and `effect` of its latest response.
+        nearby_rows: The merged table's rows in the months that hold those keys.
+        rewritten: What the merge cost.
+    """
+
+    change: Change
+    effects: DataFrame
+    nearby_rows: DataFrame
+    rewritten: Rewrite
+
 
 class RawTable:
     """A raw table stored in `folder`. It comes into being with its first write."""
@@ -37,54 +75,119 @@ class RawTable:
         return self.tables.position() or 0
 
     def read(self, written_after: int = 0) -> DataFrame:
-        """The current rows, or only those written after a given `version`."""
-        rows = self.tables.read(_NAME) if _NAME in self.tables else no_rows(self.spark, _SCHEMA)
+        """The current rows, or only those written after a given `version`, for which no older file is opened."""
+        if _NAME not in self.tables:
+            return no_rows(self.spark, _SCHEMA)
+        rows = self.tables.read(_NAME, written_after).drop(_MONTH)
         return rows.where(F.col("written_in") > written_after) if written_after else rows
 
     def load(self, rows: DataFrame) -> None:
-        """Make an existing raw table's rows, one per source and key, the whole content of this one."""
+        """Make an existing raw table's rows, one per source and key, the whole content of this one.
+
+        They keep their ids, and any row without one is given one.
+        """
+        unnumbered = rows.where(F.isnull("id"))
+        if not unnumbered.isEmpty():
+            rows = rows.dropna(subset="id").union(fill_ids(unnumbered, "id", RAW_KEY, taken=rows))
         with self.tables.change(position=self.version() + 1) as change:
-            change.replace(_NAME, _as_stored(rows, change.number))
+            change.replace(_NAME, _in_order(_as_stored(rows, change.number)), [_MONTH])
 
-    def upsert(self, responses: DataFrame, source: str = DEFAULT_SOURCE) -> None:
-        """Merge in responses from one source, so that each key holds its latest fetch, whole.
+    def upsert(self, responses: DataFrame, source: str = DEFAULT_SOURCE) -> Rewrite:
+        """Merge in responses from one source, so that each key holds its latest fetch, whole. Return what that cost.
 
         A newer failed fetch therefore erases a good payload, and an older or repeated response changes nothing. A
         loaded row has no `seq` and so loses a tie in time. Winners are picked without reading a page, and only theirs
-        are extracted and written. A replaced row keeps its `id`; a new one has none.
+        are extracted and written.
+
+        A replaced row keeps its `id`, and a new key gets one above all that are stored. Ids are committed with their
+        rows, so neither a replay nor a stopped run can change, lose or repeat one.
         """
+        with self.landing(responses, source) as landed:
+            return landed.rewritten
+
+    @contextmanager
+    def landing(self, responses: DataFrame, source: str = DEFAULT_SOURCE) -> Iterator[Landing]:
+        """An `upsert` that is committed when the block ends, together with whatever the block adds to its change."""
         with scratch_scope(self.spark), self.tables.change() as change:
-            winners = _winners(self.read(), responses, source)
+            stored = change.read(_NAME) if _NAME in change.tables else no_rows(self.spark, _SCHEMA)
+            effects, extent = broadcast_and_measure(
+                _effects(stored, responses, source),
+                "effects",
+                n_winners=F.count_if(_wins()),
+                months_left=F.collect_set(F.when(F.col("effect") == REPLACED, F.col("month_before"))),
+                months=F.collect_set("month_after"),
+            )
+            winners = effects.where(_wins())
             records = _as_stored(_records_of(winners, responses, source), change.number)
-            change.merge(_NAME, records, withdrawn=winners.select(*RAW_KEY))
+            if (extent["n_winners"] or 0) > _UNORDERED_ROWS:
+                records = _in_order(records)
+            if extent["months_left"]:
+                cost = change.merge(_NAME, records, winners.select(*RAW_KEY), is_one_of(_MONTH, extent["months_left"]))
+                logger.info("Rewrote %d files of %d bytes, from which %d rows were copied", *cost)
+            else:
+                cost = Rewrite()
+                change.append(_NAME, records, [_MONTH])
+            nearby = change.read(_NAME).where(is_one_of(_MONTH, extent["months"] or ())).drop(_MONTH)
+            yield Landing(change, effects.select(*RAW_KEY, "id", "seq", "effect"), nearby, cost)
+
+    def compact(self) -> None:
+        """Rewrite the table in one piece, each month in the order of its keys."""
+        self.tables.compact({_NAME: _in_order})
 
     def register(self, catalog_name: str) -> None:
         """Name the table, as it is now, in the catalog."""
-        self.tables.register(_NAME, catalog_name)
+        self.tables.register(_NAME, catalog_name, hidden=[_MONTH])
 
 
 def newer_records(stored: DataFrame, responses: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """The raw records that merging `responses` into the raw rows `stored` would write."""
-    return _records_of(_winners(stored.to(StructType.fromDDL(_SCHEMA)), responses, source), responses, source)
+    effects = _effects(stored.to(StructType.fromDDL(_SCHEMA)), responses, source)
+    return _records_of(broadcast_if_small(effects.where(_wins()), "winners"), responses, source)
+
+
+def _effects(stored: DataFrame, responses: DataFrame, source: str) -> DataFrame:
+    """Each key of the responses with its `id`, the `seq` and `effect` of the latest, and its month before and after.
+
+    Of the table, only keys, ids and times are read, and while the batch's keys can be broadcast, none is shuffled.
+    """
+    offered, held = F.struct("fetched_at", "seq"), F.col("held")
+    latest = latest_per(responses.select(natural_key().alias(_KEY), "fetched_at", "seq"), [_KEY])
+    keys = broadcast_if_small(latest.select(_KEY), "keys")
+    known = stored.where(F.col("fuente") == source).join(keys, _KEY, "semi").select(_KEY, "id", offered.alias("held"))
+    effect = F.when(held.isNull(), INSERTED).when(held < offered, REPLACED).when(held > offered, IGNORED_LATE)
+    compared = latest.join(known, _KEY, "left").select(
+        F.lit(source).alias("fuente"),
+        _KEY,
+        "id",
+        "seq",
+        effect.otherwise(REPEATED).alias("effect"),
+        _month_of(held.fetched_at).alias("month_before"),
+        _month_of(F.greatest(held.fetched_at, "fetched_at")).alias("month_after"),
+    )
+    return fill_ids(compared, "id", RAW_KEY, taken=stored)
 
 
-def _winners(stored: DataFrame, responses: DataFrame, source: str) -> DataFrame:
-    """Each key whose latest response is newer than its row, with that response's `seq` and the row's `id`."""
-    key, recency = "partido_natural_key", F.struct("fetched_at", "seq")
-    held = stored.where(F.col("fuente") == source).select(key, "id", recency.alias("stored"))
-    latest = latest_per(responses.select(natural_key().alias(key), "fetched_at", "seq"), [key])
-    newer = latest.join(held, key, "left").where(F.col("stored").isNull() | (F.col("stored") < recency))
-    return broadcast_if_small(newer.select(F.lit(source).alias("fuente"), key, "seq", "id"), "winners")
+def _wins() -> Column:
+    return F.col("effect").isin(INSERTED, REPLACED)
 
 
 def _records_of(winners: DataFrame, responses: DataFrame, source: str) -> DataFrame:
     """Join and deduplication both go by `seq`, so pages are shuffled once: only the winners, if those are broadcast."""
-    pages = responses.drop("slug").join(winners.selectExpr("seq", "partido_natural_key AS slug", "id"), "seq")
+    pages = responses.drop("slug").join(winners.selectExpr("seq", f"{_KEY} AS slug", "id"), "seq")
     return raw_records(first_per(pages, ["seq", "slug"], ["fetched_at"]), source, "id")
 
 
+def _month_of(instant: Column | str) -> Column:
+    return F.substring_index(utc_date(instant).cast("string"), "-", 2)
+
+
 def _as_stored(rows: DataFrame, version: int) -> DataFrame:
-    return rows.withColumn("written_in", F.lit(version)).to(StructType.fromDDL(_SCHEMA))
+    typed = rows.withColumn("written_in", F.lit(version)).to(StructType.fromDDL(_SCHEMA))
+    return typed.withColumn(_MONTH, _month_of("fetched_at"))
+
+
+def _in_order(rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange(_MONTH, *RAW_KEY).sortWithinPartitions(_MONTH, *RAW_KEY)
 
 
 def fingerprints(raw: DataFrame) -> DataFrame:

@@ -155,7 +155,7 @@ class Warehouse:
 
         Nothing is removed.
         """
-        self.raw.tables.compact()
+        self.raw.compact()
         if self.silver.version():
             self.silver.compact()
             self.attach()

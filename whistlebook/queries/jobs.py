@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from whistlebook.operators.analysis.identity import named_identity_groups
 from whistlebook.operators.pages.discovery import DEFAULT_LOOKBACK_DAYS
 from whistlebook.operators.warehouse.reports import with_places
 from whistlebook.plans import refresh
@@ -19,7 +20,9 @@ from whistlebook.plans.raw_table import RawTable, fingerprints
 from whistlebook.plans.reconciled import publish_reconciled
 from whistlebook.plans.trial import rehearse_update
 from whistlebook.plans.warehouse import Warehouse
+from whistlebook.plans.weekly_landing import land_by_week
 from whistlebook.queries.common import AS_OF, CURRENT_SEASON, inputs, new_findings, table
+from whistlebook.sources.schemas import RAW_KEY
 from whistlebook.sources.scratch import materialize, scratch_path
 
 _A_WEEK_AGO = AS_OF - timedelta(weeks=1)
@@ -32,6 +35,28 @@ def upsert_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprints(raw.read())
 
 
+def land_and_identify(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every raw row's permanent id after landing all responses, and the group of rows that hold the same match.
+
+    The table is kept in `folder`, if given. Running again there, also after a stop, changes no id.
+    """
+    raw = _copy_of_raw(spark, data_dir, folder)
+    raw.upsert(table(spark, data_dir, "match_responses"))
+    last_given = table(spark, data_dir, "raw_partido").agg(F.max("id")).scalar()
+    is_new = F.coalesce(F.col("id") > last_given, F.lit(True)).alias("is_new")
+    groups = named_identity_groups(raw.read(), "fetched_at")
+    return groups.select(*RAW_KEY, "id", "fetched_at", is_new, "group_id", "group_size", "group_key")
+
+
+def land_weekly_batches(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Land the responses week by week, and tell what each week did to each key and which row that left.
+
+    The table is kept in `folder`, if given, beside this account and what each week had to rewrite.
+    """
+    raw = _copy_of_raw(spark, data_dir, folder)
+    return land_by_week(raw, table(spark, data_dir, "match_responses")).keys.drop("fuente")
+
+
 def ingest_season(spark: SparkSession, data_dir: str, seasons: Sequence[str] = ()) -> DataFrame:
     """The raw table after landing every played match of some seasons, by default of all."""
     return _ingested(spark, data_dir, Selection(whole_seasons=True, seasons=seasons, only_played=True))
@@ -122,9 +147,10 @@ def reconcile_and_rank(spark: SparkSession, data_dir: str, folder: str | None =
     return publish_reconciled(table(spark, data_dir, "raw_partido"), _new_warehouse(spark, folder))
 
 
-def _copy_of_raw(spark: SparkSession, data_dir: str) -> RawTable:
-    raw = RawTable(spark, scratch_path(spark, "raw"))
-    raw.load(table(spark, data_dir, "raw_partido"))
+def _copy_of_raw(spark: SparkSession, data_dir: str, folder: str | None = None) -> RawTable:
+    raw = RawTable(spark, folder or scratch_path(spark, "raw"))
+    if not raw.version():
+        raw.load(table(spark, data_dir, "raw_partido"))
     return raw
 
 

@@ -18,6 +18,8 @@ TUNING = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # The raw table has a folder per month, which are too few to be worth a job that lists them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
     # The rows of a hot key compress well, so its partition looks less skewed than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",

@@ -24,13 +24,6 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
 
-    def file_names(self) -> set[str]:
-        """The names of the files in the folder and in its partitions, the folders named `<column>=<value>`."""
-        names = set()
-        for name in self.names():
-            names |= Folder(self._spark, f"{self.uri}/{name}").file_names() if "=" in name else {name}
-        return names
-
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._files.open(self._child(name))

@@ -6,7 +6,7 @@ the row groups that hold none of them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +29,14 @@ def lookup_options(columns: Iterable[str]) -> dict[str, str]:
 def key_filter(rows: DataFrame, column: str, most_keys: int = _MOST_KEYS) -> Column:
     """A condition that reaches the scan, and holds for at least the values that `rows` have in a string `column`.
 
-    It narrows a join with `rows` and does not replace it: with a null or over `most_keys` values, it is always true.
+    It narrows a join with `rows` and does not replace it: with over `most_keys` values, it is always true.
     """
     keys = [key for (key,) in rows.select(column).distinct().take(most_keys + 1)]
-    if len(keys) > most_keys or None in keys:
-        return F.lit(True)
-    return F.expr(f"{column} IN ({', '.join(map(literal, keys))})") if keys else F.lit(False)
+    return F.lit(True) if len(keys) > most_keys else is_one_of(column, keys)
+
+
+def is_one_of(column: str, values: Collection[str | None]) -> Column:
+    """Whether a string column has one of the values, which may include null."""
+    listed = ", ".join(literal(value) for value in values if value is not None)
+    tests = [f"{column} IN ({listed})"] * bool(listed) + [f"{column} IS NULL"] * (None in values)
+    return F.expr(" OR ".join(tests) or "false")

@@ -8,11 +8,13 @@ This is the one module to replace on a cluster that has a table format with `MER
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +25,13 @@ from whistlebook.sources.folder import Folder
 from whistlebook.sources.lookups import lookup_options
 from whistlebook.sources.versions import Versions
 
-_FILE = "_metadata.file_name"
+
+class Rewrite(NamedTuple):
+    """What a merge cost: the stored files that it retired, their size, and the rows that it had to copy from them."""
+
+    n_files: int = 0
+    n_bytes: int = 0
+    n_rows: int = 0
 
 
 class Tables:
@@ -49,9 +57,9 @@ class Tables:
         """How far the tables' input had been processed at the latest change, if its writer noted that."""
         return self._versions.current().get("position")
 
-    def read(self, name: str) -> DataFrame:
-        """A table's current rows."""
-        return self._table(name).read()
+    def read(self, name: str, written_after: int = 0) -> DataFrame:
+        """A table's current rows, or only those in the files that were written after a given `version`."""
+        return self._table(name).read(written_after)
 
     @contextmanager
     def change(self, position: int | None = None) -> Iterator[Change]:
@@ -66,11 +74,15 @@ class Tables:
         with self.change() as change:
             return change.replace(name, rows)
 
-    def compact(self) -> None:
-        """Rewrite every table in one piece, which gathers the small files that many changes leave."""
+    def compact(self, layouts: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None) -> None:
+        """Rewrite every table in one piece, which gathers the small files that many changes leave.
+
+        `layouts` has, for some tables, the function that arranges their rows before they are written.
+        """
         with self.change() as change:
             for name, table in list(change.tables.items()):
-                change.replace(name, table.read(), table.partition_by)
+                arrange = (layouts or {}).get(name)
+                change.replace(name, arrange(table.read()) if arrange else table.read(), table.partition_by)
 
     def unused_paths(self) -> list[str]:
         """What earlier or stopped runs left and no table uses any more, for the owner to remove."""
@@ -123,35 +135,41 @@ class Change:
         return self.tables[name].read()
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make `rows` the whole table, in folders by `partition_by`, its last columns. Return it as written."""
+        """Make `rows` the whole table, in folders by the columns `partition_by`. Return it as written."""
         self.tables[name] = _Table(rows.sparkSession, f"{self.folder}/{name}", _schema_of(rows), list(partition_by))
         self.append(name, rows)
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add `rows`."""
-        schema = _schema_of(rows)
-        table = self.tables.setdefault(name, _Table(rows.sparkSession, f"{self.folder}/{name}", schema))
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add `rows`. If that creates the table, it lies in folders by the columns `partition_by`."""
+        schema, folder = _schema_of(rows), f"{self.folder}/{name}"
+        table = self.tables.setdefault(name, _Table(rows.sparkSession, folder, schema, list(partition_by)))
         if table.schema != schema:
             raise ValueError(f"{table.folder} holds ({table.schema}) and cannot take ({schema})")
         writer = rows.write.options(**self.write_options)
         writer.parquet(table.path(self.number), partitionBy=table.partition_by or None, compression="zstd")
         table.versions.append(self.number)
 
-    def merge(self, name: str, rows: DataFrame, withdrawn: DataFrame, among: Column | str = "true") -> None:
+    def merge(self, name: str, rows: DataFrame, withdrawn: DataFrame, among: Column | str = "true") -> Rewrite:
         """Withdraw all stored rows that agree with a row of `withdrawn` in its columns, and add `rows`.
 
-        `among` narrows the search. It is a condition on those columns that all of `withdrawn` meets.
+        `among` narrows the search. It is a condition on the table, best on its partitions, that all such rows meet.
         """
-        table, key, touched = self.tables.get(name), withdrawn.columns, []
+        table, key, touched = self.tables.get(name), withdrawn.columns, {}
         if table:
-            hits = lookup_join(table.read(*key, _FILE).where(among), withdrawn, key, "semi")
+            file = F.expr(f"struct({table.file_sql()} AS name, _metadata.file_size AS size) AS _file")
+            hits = lookup_join(table.scan().where(among).select(*key, file), withdrawn, key, "semi")
             # One name per file at most, which is less than Spark itself holds to plan the scan.
-            touched = hits.agg(F.collect_set("file_name")).first()[0]
-        if touched:
-            rows = rows.unionByName(lookup_join(table.read(files=touched), withdrawn, key, "anti"))
-            table.retire(touched)
-        self.append(name, rows)
+            touched = dict(hits.agg(F.collect_set("_file")).first()[0])
+        if not touched:
+            self.append(name, rows)
+            return Rewrite()
+        stored = table.scan().where(table.is_among(touched)).select(*rows.columns)
+        copied = Observation()
+        survivors = lookup_join(stored, withdrawn, key, "anti").observe(copied, F.count("*").alias("n"))
+        table.retire(touched)
+        self.append(name, rows.union(survivors))
+        return Rewrite(len(touched), sum(touched.values()), copied.get.get("n", 0))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add `rows` in place of the stored rows that have the same `key`. `rows` is computed only once."""
@@ -163,7 +181,7 @@ class Change:
 class _Table:
     """One table at one moment: the files in the folders of its `versions`, less the `retired` ones.
 
-    The files that one task wrote into several partitions share their name, and so are retired together.
+    A file is named by its path within its version's folder.
     """
 
     spark: SparkSession
@@ -172,6 +190,7 @@ class _Table:
     partition_by: list[str] = field(default_factory=list)
     versions: list[int] = field(default_factory=list)
     retired: list[str] = field(default_factory=list)
+    _listings: dict[tuple[int, ...], DataFrame] = field(default_factory=dict)
 
     def description(self) -> dict:
         return {name: getattr(self, name) for name in ("schema", "partition_by", "versions", "retired")}
@@ -179,21 +198,34 @@ class _Table:
     def path(self, version: int) -> str:
         return f"{self.folder}/_version={version}"
 
-    def is_live(self) -> str:
+    def file_sql(self) -> str:
+        return f"substring_index(_metadata.file_path, '/', -{len(self.partition_by) + 1})"
+
+    def is_among(self, files: Iterable[str]) -> str:
         """A condition that Spark settles per file, before it reads any."""
-        retired = f" AND {_FILE} NOT IN ({', '.join(map(literal, self.retired))})" if self.retired else ""
-        return f"_version IN ({', '.join(map(str, self.versions))}){retired}"
+        return f"{self.file_sql()} IN ({', '.join(map(literal, files))})"
 
-    def read(self, *columns: str, files: Sequence[str] = ()) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _version int").option("basePath", self.folder)
-        wanted = F.col(_FILE).isin(files) if files else self.is_live()
-        rows = reader.parquet(*map(self.path, self.versions)).where(wanted)
-        return rows.select(*columns) if columns else rows.drop("_version")
+    def is_live(self) -> str:
+        retired = f" AND NOT {self.is_among(self.retired)}" if self.retired else ""
+        return f"_version IN ({', '.join(map(str, self.versions))}){retired}"
 
-    def retire(self, files: Sequence[str]) -> None:
-        retired = {*self.retired, *files}
-        listed = {version: Folder(self.spark, self.path(version)).file_names() for version in self.versions}
-        self.versions = [version for version, names in listed.items() if names - retired - {"_SUCCESS"}]
+    def scan(self, written_after: int = 0) -> DataFrame:
+        """The live rows with their `_version` and `_metadata`. Folders are listed once, however often they are read."""
+        versions = tuple([version for version in self.versions if version > written_after] or self.versions[-1:])
+        if versions not in self._listings:
+            reader = self.spark.read.schema(f"{self.schema}, _version int").option("basePath", self.folder)
+            self._listings[versions] = reader.parquet(*map(self.path, versions))
+        return self._listings[versions].where(f"{self.is_live()} AND _version > {written_after}")
+
+    def read(self, written_after: int = 0) -> DataFrame:
+        return self.scan(written_after).select(*StructType.fromDDL(self.schema).names)
+
+    def retire(self, files: Iterable[str]) -> None:
+        retired, listed = {*self.retired, *files}, defaultdict(set)
+        for path in self.scan().inputFiles():
+            version, _, name = path.rpartition("/_version=")[2].partition("/")
+            listed[int(version)].add(name)
+        self.versions = [version for version in self.versions if listed[version] - retired]
         self.retired = sorted(name for version in self.versions for name in listed[version] & retired)
 
     def unused_paths(self, before: int) -> list[str]:
