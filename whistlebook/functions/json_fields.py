@@ -16,12 +16,16 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from whistlebook.functions.json_rewrites import shape_of, with_short_names, within_depth
 from whistlebook.functions.json_text import SEAL, STANDARD_JSON
-from whistlebook.functions.sql import literal, run_sql
+from whistlebook.functions.sql import bound, literal, run_sql
 
 # The step of a path that leads into the elements of an array.
 _ELEMENT = "[]"
 
+# Spark cannot hand on as text what nests deeper than this.
+_DEEPEST_COPY = 990
+
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _MISSING_SECONDS = r"^(.{16})(?=[Z+-])"
 
@@ -157,6 +161,16 @@ def fields_query(relation: str, document: str, root: str, fields: Mapping[str, F
     """
 
 
+def copyable(document: str) -> str:
+    """A document from which any part can be read as text; null unless it is a valid JSON object.
+
+    It lacks only what no declared path can reach: the ends of overlong names and the inside of the deepest nesting.
+    """
+    seals = from_json(f"""concat('[', whole, ',{{"_seal":{SEAL}}}]')""", "array<struct<_seal: string>>")
+    if_valid = f"IF(slice({seals}._seal, 2, 2) = array('{SEAL}'), whole, NULL)"
+    return within_depth(bound(if_valid, whole=with_short_names(document)), _DEEPEST_COPY)
+
+
 def _parsed(document: str, paths: Sequence[str]) -> str:
     """`document` as a value of the schema that `paths` have; null unless it is a valid JSON object.
 
@@ -164,31 +178,36 @@ def _parsed(document: str, paths: Sequence[str]) -> str:
     whole array for one element of the wrong type. Only the documents that it finds damaged take the careful way, which
     parses each element of an array by itself. Both use the same parser, and so read every value alike.
     """
-    envelope = _from_json(
+    envelope = from_json(
         f"""concat('{{"body":[', {document}, '],"seal":{SEAL}}}')""",
-        f"body array<{_schema(paths)}>, seal string, damaged string",
+        f"body array<{schema_of_paths(paths)}>, seal string, damaged string",
     )
     is_intact = f"envelope.seal = '{SEAL}' AND size(envelope.body) = 1 AND envelope.damaged IS NULL"
     quick = f"get(filter(array({envelope}), envelope -> {is_intact}), 0).body[0]"
 
-    seals = _from_json(f"""concat('[', {document}, ',{{"_seal":{SEAL}}}]')""", "array<struct<_seal: string>>")
-    outline = _from_json(document, _schema(paths, elements_as_text=True))
-    careful = f"transform(array({outline}), outline -> {_with_elements_parsed('outline', paths)})[0]"
-    return f"coalesce({quick}, IF(slice({seals}._seal, 2, 2) = array('{SEAL}'), {careful}, NULL))"
+    outline = schema_of_paths(paths, elements_as_text=True)
+    both = f"struct({from_json('text', outline)} AS value, {from_json(shape_of('text'), outline)} AS shape)"
+    careful = bound(_with_elements_parsed("", paths), outline=bound(both, text=copyable(document)))
+    return f"coalesce({quick}, {careful})"
 
 
-def _with_elements_parsed(outline: str, paths: Sequence[str]) -> str:
-    """The value `outline`, whose arrays hold their elements as text, with the schema that `paths` have."""
-    if _schema(paths) == _schema(paths, elements_as_text=True):
-        return outline
-    members = _members(paths)
+def _with_elements_parsed(place: str, paths: Sequence[str]) -> str:
+    """What lies at `place` in `outline.value`, whose arrays hold their elements as text, with the schema of `paths`.
+
+    An element is parsed only if `outline.shape` shows that it is an object, and not a string that holds one.
+    """
+    value, members = f"outline.value{place}", _members(paths)
+    if schema_of_paths(paths) == schema_of_paths(paths, elements_as_text=True):
+        return value
     if _ELEMENT in members:
-        return f"transform({outline}, element -> {_from_json('element', _schema(members[_ELEMENT]))})"
-    fields = (f"'{name}', {_with_elements_parsed(f'{outline}.`{name}`', below)}" for name, below in members.items())
-    return f"IF({outline} IS NULL, NULL, named_struct({', '.join(fields)}))"
+        element = f"IF(startswith(shape, '{{'), {from_json('element', schema_of_paths(members[_ELEMENT]))}, NULL)"
+        return f"zip_with({value}, outline.shape{place}, (element, shape) -> {element})"
+    fields = (f"'{name}', {_with_elements_parsed(f'{place}.`{name}`', below)}" for name, below in members.items())
+    return f"IF({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
 
 
-def _from_json(text: str, schema: str) -> str:
+def from_json(text: str, schema: str) -> str:
+    """The SQL that parses standard JSON of any size."""
     options = {**STANDARD_JSON, "columnNameOfCorruptRecord": "damaged"}
     listed = ", ".join(literal(part) for option in options.items() for part in option)
     return f"from_json({text}, '{schema}', map({listed}))"
@@ -207,11 +226,11 @@ def _members(paths: Iterable[str]) -> dict[str, list[str]]:
     return members
 
 
-def _schema(paths: Iterable[str], elements_as_text: bool = False) -> str:
+def schema_of_paths(paths: Iterable[str], elements_as_text: bool = False) -> str:
     """The narrowest SQL type that has a string at each of the dotted `paths`."""
     members = _members(paths)
     if not members:
         return "string"
     if _ELEMENT in members:
-        return "array<string>" if elements_as_text else f"array<{_schema(members[_ELEMENT])}>"
-    return f"struct<{', '.join(f'`{name}`: {_schema(below, elements_as_text)}' for name, below in members.items())}>"
+        return "array<string>" if elements_as_text else f"array<{schema_of_paths(members[_ELEMENT])}>"
+    return f"struct<{', '.join(f'`{name}`: {schema_of_paths(below, elements_as_text)}' for name, below in members.items())}>"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from whistlebook.functions.json_rewrites import LONGEST_NAME, NAME_CUT, STRING_TOKEN, within_depth
 from whistlebook.functions.values import label_of
 
 # Options that turn off the extensions to JSON which Spark accepts by default, and the limits that JSON does not have.
@@ -16,24 +17,29 @@ STANDARD_JSON |= dict.fromkeys(("maxNumLen", "maxNestingDepth", "maxStringLen"),
 SEAL = "730948551286394107"
 
 _TYPE_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-_STRING_TOKEN = r'"((?:[^"\\]+|\\.)*+)"'
+_STRING_CONTENT = r'"((?:[^"\\]+|\\.)*+)"'
 
 
 def is_json(text: Column) -> Column:
     """Whether `text` is exactly one standard JSON value, of any type.
 
     The value is skipped over, which checks it without copying it. Only a single value can stand both as an element
-    of an array and as a member of an object; for an object, the first test suffices.
+    of an array and as a member of an object; for an object, the first test suffices. A long text that fails is tried
+    again with its names cut short.
     """
 
-    def is_sealed(before: str, after: str) -> Column:
-        wrapped = F.concat(F.lit(f'{{"value":{before}'), text, F.lit(f'{after},"_seal":{SEAL}}}'))
+    def is_sealed(value: Column, before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit(f'{{"value":{before}'), value, F.lit(f'{after},"_seal":{SEAL}}}'))
         return F.from_json(wrapped, "_seal string", STANDARD_JSON)["_seal"].eqNullSafe(SEAL)
 
     as_objects = F.concat(F.lit("["), text, F.lit(f',{{"_seal":{SEAL}}}]'))
     seals = F.from_json(as_objects, "array<struct<_seal: string>>", STANDARD_JSON)["_seal"]
     is_object = F.slice(seals, 2, 2).eqNullSafe(F.lit([SEAL]))
-    return F.when(text.startswith("{"), is_object).otherwise(is_sealed("", "") & is_sealed("[", "]"))
+    is_long = F.coalesce(F.octet_length(text) > LONGEST_NAME, F.lit(False))
+    short = F.when(is_long, F.regexp_replace(text, *NAME_CUT)).otherwise(text)
+    starts_object = text.startswith("{")
+    settled = F.when(starts_object & is_object, True).when(starts_object & ~is_long, False)
+    return settled.otherwise(is_sealed(short, "", "") & is_sealed(short, "[", "]"))
 
 
 def json_type(text: Column) -> Column:
@@ -42,12 +48,23 @@ def json_type(text: Column) -> Column:
     return F.coalesce(label_of(first, _TYPE_BY_FIRST_CHARACTER), F.when(text.isNotNull(), "number"))
 
 
+def object_keys(column: str) -> Column:
+    """The names of the members of the valid JSON in a column, decoded and in order; null unless it is an object.
+
+    Spark's own function gives up at the parser's default limits. The names are then picked out of the top level.
+    """
+    top_level = F.when(json_type(F.col(column)) == "object", F.expr(within_depth(column, 1)))
+    names = F.regexp_extract_all(top_level, F.lit(rf"({STRING_TOKEN})\s*+:\s*+(?:{STRING_TOKEN})?"), 1)
+    listed = F.concat(F.lit("["), F.array_join(names, ","), F.lit("]"))
+    return F.coalesce(F.json_object_keys(column), F.from_json(listed, "array<string>", STANDARD_JSON))
+
+
 def string_member(text: Column, member: str) -> Column:
     """A member of the JSON object in `text` if it is a JSON string, and null if it is anything else.
 
     Spark reads 7 and "7" alike, so every string is given a leading `~` before parsing to tell them apart.
     """
-    marked = F.regexp_replace(text, _STRING_TOKEN, '"~$1"')
-    value = F.from_json(marked, f"`~{member}` string")[f"~{member}"]
+    marked = F.regexp_replace(F.regexp_replace(text, *NAME_CUT), _STRING_CONTENT, '"~$1"')
+    value = F.from_json(marked, f"`~{member}` string", STANDARD_JSON)[f"~{member}"]
     if_marked = F.get(F.filter(F.array(value), lambda found: found.startswith("~")), 0)
     return F.substr(if_marked, F.lit(2))

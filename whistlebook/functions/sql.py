@@ -15,6 +15,13 @@ def literal(text: str) -> str:
     return f"'{escaped}'"
 
 
+def bound(body: str, **values: str) -> str:
+    """The expression `body`, in which each name stands for its value. A value is computed once, however often used."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
 def rounded_rate(total: str, count: str) -> str:
     """`total / count` rounded half up to two decimals. Whole-number arithmetic makes 41/40 give 1.03, not 1.02."""
     return f"((200 * ({total}) + ({count})) DIV (2 * ({count}))) / 100D"
