@@ -1,6 +1,7 @@
 """Publishing, testing and refreshing a warehouse."""
 
 import re
+from pathlib import Path
 from unittest.mock import patch
 from uuid import uuid4
 
@@ -10,7 +11,7 @@ from tests import golden
 from tests.builders import comment, document, event, id_of, raw_row, response
 from tests.compare import executed_plan, formatted_plan, in_order, rows_of
 from tests.faults import Stop, stopped_before_commit
-from whistlebook.operators.warehouse import marts, reports
+from whistlebook.operators.warehouse import marts, methodology, reports
 from whistlebook.operators.warehouse.ledger import ledger_of
 from whistlebook.operators.warehouse.sheets import sheets_and_teams
 from whistlebook.operators.warehouse.silver import MATCH_TABLES, silver_sections, silver_tables
@@ -141,6 +142,7 @@ def test_incremental_refresh_equals_a_rebuild_and_leaves_other_matches_alone(spa
     warehouse.raw.load(inputs.read("raw_partido"))
     warehouse.update()
     warehouse.publish_profiles()
+    warehouse.publish_methodology()
 
     warehouse.raw.upsert(batch)
     with stopped_before_commit(), pytest.raises(Stop):
@@ -156,7 +158,7 @@ def test_incremental_refresh_equals_a_rebuild_and_leaves_other_matches_alone(spa
     with patch.dict(MATCH_TABLES, partido=noting_the_matches):
         warehouse.update(batch)
         warehouse.update(batch)
-    assert reworked == [[("bystander",), ("corrected",), ("new",)], []]
+    assert reworked == [[("bystander",), ("corrected",), ("new",)]]
 
     sheets, teams = built_afresh(warehouse.raw.read())
     ledger = ledger_of(sheets, teams)
@@ -166,3 +168,29 @@ def test_incremental_refresh_equals_a_rebuild_and_leaves_other_matches_alone(spa
     assert rows_of(warehouse.silver.read(incremental.RANKING)) == ranking
     assert rows_of(warehouse.relation("v_ranking_arbitro")) == ranking
     assert rows_of(warehouse.silver.read(incremental.PROFILE_PAGES)) == rows_of(reports.profile_pages(ledger, teams))
+    coverage = methodology.coverage_figures(methodology.coverage_counts(sheets, teams))
+    assert rows_of(warehouse.silver.read(incremental.COVERAGE)) == rows_of(coverage)
+    assert rows_of(warehouse.silver.read(incremental.UNRANKED_MATCHES), "slug", "reason") == [("undated", "no_season")]
+
+
+def test_an_update_writes_only_the_seasons_and_dimensions_that_change(spark, make_inputs, tmp_path):
+    def played(season, *players):
+        return document(season=season, events=[event(10, 1, name, 5) for name in players])
+
+    inputs = make_inputs(
+        raw_partido=[raw_row(str(season), played(season, "Uno")) for season in ("2023", "2024", "2025", None)],
+        match_responses=[response(1, "2025", 1, played("2025", "Uno", "Dos")), response(2, "None", 1, played(None))],
+    )
+    warehouse = new_warehouse(spark, tmp_path)
+    warehouse.raw.load(inputs.read("raw_partido"))
+    warehouse.publish()
+    warehouse.update(inputs.read("match_responses"))
+
+    written = list(Path(warehouse.silver.folder).glob(f"*/_version={warehouse.silver.version()}"))
+    assert {"temporada", "equipo", "arbitro", "jugador"} & {path.parent.name for path in written} == {"jugador"}
+    partitions = {folder.name.partition("=")[2] for path in written for folder in path.glob("*=*")}
+    assert partitions == {id_of(2025), "__HIVE_DEFAULT_PARTITION__", "jugador"}
+    sheets, teams = built_afresh(warehouse.raw.read())
+    for name, rows in silver_tables(sheets, teams).items():
+        assert rows_of(warehouse.relation(name)) == rows_of(rows), name
+    assert rows_of(warehouse.silver.read(incremental.RANKING)) == rows_of(warehouse.relation("v_ranking_arbitro"))

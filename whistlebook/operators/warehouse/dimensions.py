@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whistlebook.codes import SIDES
-from whistlebook.functions.nested import one_row_each, struct_of
+from whistlebook.functions.nested import one_row_each, or_empty, struct_of
 from whistlebook.functions.values import season_label, surrogate_key
+from whistlebook.operators.generic.skew import lookup_join
 
 # A team's names in the dimension, and what a sheet calls each of them.
 _TEAM_NAMES = {"nombre_canonico": "nombre", "apodo": "apodo", "boundname": "boundname", "shortname": "shortname"}
@@ -64,20 +63,46 @@ def dim_player(sheets: DataFrame) -> DataFrame:
 def mentions(sheets: DataFrame) -> DataFrame:
     """What the sheets say of seasons, teams, referees and players, each once, and last its `n_mentions`.
 
-    A row is a sheet with all other columns null, so the four dimensions come out of these rows as out of the sheets.
+    A row names its `dimension` and, as `owner_id`, the row there that it is about. Otherwise it is a sheet with all
+    other columns null, so the four dimensions come out of these rows as out of the sheets.
     """
-    groups = (
-        ["temporada_id", "temporada_opta_id", "fecha", "jornada"],
-        ["arbitro_principal_nombre"],
-        ["arbitro_var_nombre"],
-        *([f"equipo_{side}_{part}" for part in ("feed_id", *_TEAM_NAMES.values())] for side in SIDES),
+    groups = [
+        ("temporada", ["temporada_opta_id", "temporada_id", "fecha", "jornada"]),
+        ("arbitro", ["arbitro_principal_nombre"]),
+        ("arbitro", ["arbitro_var_nombre"]),
+        *(("equipo", [f"equipo_{side}_{part}" for part in ("feed_id", *_TEAM_NAMES.values())]) for side in SIDES),
+    ]
+
+    def topic(dimension: str, number: int, name: Column) -> Column:
+        return struct_of(dimension=F.lit(dimension), _group=F.lit(number), _name=name.cast("string"))
+
+    of_header = F.array(*(topic(dimension, at, F.col(columns[0])) for at, (dimension, columns) in enumerate(groups)))
+    of_players = F.transform(or_empty("players"), lambda name: topic("jugador", len(groups), name))
+    topics = sheets.select("*", F.inline_outer(F.concat(of_header, of_players))).dropna(subset="_name")
+    group = F.col("_group")
+    said = topics.select(
+        "dimension",
+        surrogate_key("_name").alias("owner_id"),
+        *(F.when(group == at, F.col(name)).alias(name) for at, (_, columns) in enumerate(groups) for name in columns),
+        F.when(group == len(groups), F.array("_name")).alias("players"),
     )
-    players = _names(sheets, F.col("players")).select(F.array("nombre_canonico").alias("players"))
-    parts = (*(sheets.select(*columns) for columns in groups), players)
-    said = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return said.groupBy(*said.columns).agg(F.count("*").alias("n_mentions"))
 
 
+def altered_teams(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The teams that came, went or were renamed. Their matches' facts may shift although no page of theirs did."""
+    names = before.union(after).groupBy("equipo_feed_id", "nombre_canonico").count()
+    return names.where(F.col("count") == 1).select("equipo_feed_id")
+
+
+def matches_involving(sheets: DataFrame, teams: DataFrame) -> DataFrame:
+    """`partido_id` and `slug` of a match for each of the teams that is a side of it, or has a card or penalty in it."""
+    sides = F.array("equipo_local_feed_id", "equipo_visitante_feed_id")
+    involved = F.array_distinct(F.concat(sides, "cards.equipo_feed_id", "penalties.equipo_feed_id"))
+    named = sheets.select("partido_id", "slug", F.explode(involved).alias("equipo_feed_id"))
+    return lookup_join(named, teams, ["equipo_feed_id"], "semi").select("partido_id", "slug")
+
+
 def dim_match(sheets: DataFrame, *beside: Column) -> DataFrame:
     """One row per stored match, played or not."""
     return sheets.select(

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from whistlebook.codes import DEFAULT_SOURCE
+from whistlebook.functions.json_faults import find_faults
 from whistlebook.functions.json_fields import fields_query
 from whistlebook.functions.sql import literal, run_sql
 from whistlebook.operators.pages.extraction import PAGE_DATA
 from whistlebook.operators.pages.match_document import MATCH_FIELDS, document_fields
 
+_ROOT = f"next_data.{PAGE_DATA}"
+
 
 def _documents_query(*names: str) -> str:
-    return fields_query("payloads", "payload_json", f"next_data.{PAGE_DATA}", document_fields(*names))
+    return fields_query("payloads", "payload_json", _ROOT, document_fields(*names))
 
 
 def _elements_query(feed: str) -> str:
@@ -59,6 +62,12 @@ def stage_comments(payloads: DataFrame) -> DataFrame:
     return run_sql(STAGING_QUERIES["stg_comentario"], payloads=payloads)
 
 
+def feed_faults(payloads: DataFrame) -> DataFrame:
+    """One row per value, element or list of a payload that the three staging relations cannot read, with that value."""
+    staged = document_fields(*MATCH_FIELDS, "events", "comments").values()
+    return find_faults(payloads.select("partido_natural_key", "payload_json"), "payload_json", _ROOT, staged)
+
+
 def pivot_officials(payloads: DataFrame) -> DataFrame:
     """The main and the video referee of each match, picked from its list of officials."""
     names = ("arbitro_principal_nombre", "arbitro_var_nombre")

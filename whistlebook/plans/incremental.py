@@ -1,88 +1,215 @@
-"""The stored silver tables and what is served from them: built whole, or corrected for the matches that changed."""
+"""The stored silver tables and what is served from them: built whole, or corrected for the matches that changed.
+
+A correction looks the changed matches up by key, searches only the folders of their seasons, and counts only the
+seasons, teams, referees and players that they mention. A table whose rows stay the same is not written at all.
+"""
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from whistlebook.operators.generic.skew import broadcast_if_small, lookup_join
+from whistlebook.operators.generic.skew import broadcast_and_measure, broadcast_if_small
 from whistlebook.operators.generic.tallies import net_counts
-from whistlebook.operators.warehouse import marts
-from whistlebook.operators.warehouse.dimensions import mentions
+from whistlebook.operators.warehouse import marts, methodology
+from whistlebook.operators.warehouse.dimensions import altered_teams, matches_involving, mentions
 from whistlebook.operators.warehouse.ledger import STORED_SEASON, context_to_store, ledger_of
 from whistlebook.operators.warehouse.marts import RANKING_KEY, RANKING_LABELS
 from whistlebook.operators.warehouse.reports import profile_pages
 from whistlebook.operators.warehouse.silver import MATCH_TABLES, SHARED_TABLES, TEAMS
 from whistlebook.session import run_together
+from whistlebook.sources.lookups import is_one_of, key_filter
 from whistlebook.sources.scratch import materialize, materialize_and_measure
 from whistlebook.sources.tables import Change
 
-# Beside the silver tables: every match's sheet, so that no payload is parsed twice, and two results for readers.
+# Beside the silver tables: every match's sheet, so that no payload is parsed twice, and the results for readers.
 SHEETS, RANKING, PROFILE_PAGES = "sheets", "ranking", "profile_pages"
+COVERAGE, UNRANKED_MATCHES = "coverage", "unranked_matches"
+
+# The column by which a sheet is looked up: its raw key.
+SHEET_KEY = "slug"
 
 # Counts that are corrected by differences. The dimensions follow from the first, and the ranking from the second.
 _MENTIONS, _TOTALS = "mentions", "totals"
+_SEASON = "temporada_id"
 
 
 def build(change: Change, sheets: DataFrame, with_ranking: bool = False) -> None:
     """Write the silver tables from the sheets of all matches, and renew the results that are stored beside them."""
-    sheets = change.replace(SHEETS, sheets)
+    sheets = change.replace(SHEETS, sheets, [_SEASON])
     teams = change.replace(TEAMS, SHARED_TABLES[TEAMS](sheets))
     writes = [partial(change.replace, name, rows, [STORED_SEASON]) for name, rows in _match_rows(sheets, teams).items()]
     writes += [partial(change.replace, name, of(sheets)) for name, of in SHARED_TABLES.items() if name != TEAMS]
-    if with_ranking or RANKING in change.tables:
-        writes += [partial(change.replace, _MENTIONS, mentions(sheets)), partial(_rank, change, _totals(sheets, teams))]
-    if PROFILE_PAGES in change.tables:
-        writes.append(partial(store_profile_pages, change))
-    run_together(sheets.sparkSession, writes)
+    stores = {RANKING: store_ranking, PROFILE_PAGES: store_profile_pages, COVERAGE: store_coverage}
+    wanted = {*change.tables, *[RANKING] * with_ranking}
+    writes += [partial(store, change) for name, store in stores.items() if name in wanted]
+    run_together(sheets.sparkSession, reversed(writes))
+
+
+def store_ranking(change: Change) -> None:
+    """Write the ranking, and the counts that `correct` needs. From then on, every build and correction renews them."""
+    sheets = change.read(SHEETS)
+
+    def rank() -> None:
+        totals = change.replace(_TOTALS, _totals(sheets, change.read(TEAMS)), [_SEASON])
+        change.replace(RANKING, marts.rank_totals(totals), [_SEASON])
+
+    run_together(sheets.sparkSession, [rank, partial(change.replace, _MENTIONS, mentions(sheets), ["dimension"])])
 
 
 def store_profile_pages(change: Change) -> None:
     """Write the profile pages of all referees. From then on, every build and correction keeps them current."""
-    change.replace(PROFILE_PAGES, _pages(change.read(SHEETS), change.read(TEAMS)))
+    change.replace(PROFILE_PAGES, _pages(change.read(SHEETS), change.read(TEAMS)), [_SEASON])
+
+
+def store_coverage(change: Change) -> None:
+    """Write what the ranking counts and leaves out. From then on, every build and correction keeps that current."""
+    sheets = change.read(SHEETS)
+    change.replace(COVERAGE, methodology.coverage_figures(methodology.coverage_counts(sheets, change.read(TEAMS))))
+    change.replace(UNRANKED_MATCHES, methodology.unranked_matches(sheets), [_SEASON])
 
 
 def correct(change: Change, changed: DataFrame, new_sheets: DataFrame) -> None:
-    """Replace the matches whose `partido_id` is in `changed` by `new_sheets`, which lack those that are gone.
+    """Replace the matches whose `SHEET_KEY` is in `changed` by `new_sheets`, which lack those that are gone.
 
-    Other matches are worked on only if a team that they involve came, went or was renamed.
+    Other matches are worked on only if a team that they involve came, went or was renamed. Needs a stored ranking.
     """
     spark, stored, old_teams = changed.sparkSession, change.read(SHEETS), change.read(TEAMS)
-    is_counted = RANKING in change.tables
-    old_mentions = change.read(_MENTIONS) if is_counted else mentions(stored)
-    old_totals = change.read(_TOTALS) if is_counted else _totals(stored, old_teams)
-
-    affected = changed = broadcast_if_small(changed, "changed")
-    both = (stored.join(changed, "partido_id", "semi"), new_sheets)
-    before, fetched = run_together(spark, (partial(materialize, sheets, "sheets") for sheets in both))
-    counts = net_counts(old_mentions.columns[:-1], old_mentions.union(mentions(fetched)), mentions(before))
-    mentioned = change.replace(_MENTIONS, counts.where("n_mentions > 0"))
-    teams, after = change.replace(TEAMS, SHARED_TABLES[TEAMS](mentioned)), fetched
-
-    altered, size = materialize_and_measure(_altered_teams(old_teams, teams), "altered", n=F.count("*"))
-    if size["n"]:
-        affected = broadcast_if_small(changed.union(_matches_involving(stored, altered)).distinct(), "affected")
-        before = materialize(stored.join(affected, "partido_id", "semi"), "sheets")
-        after = materialize(before.join(changed, "partido_id", "anti").unionByName(fetched), "sheets")
-
-    def correct_ranking() -> None:
-        added, removed = old_totals.union(_totals(after, teams)), _totals(before, old_teams)
-        _rank(change, net_counts([*RANKING_KEY, *RANKING_LABELS], added, removed).where("partidos_dirigidos > 0"))
-
-    def correct_sheets_and_pages() -> None:
-        change.merge(SHEETS, fetched, withdrawn=changed)
-        if PROFILE_PAGES in change.tables:
-            key = ["arbitro_principal_id", "temporada_id"]
-            owners = reduce(DataFrame.union, (sheets.select(*key) for sheets in (before, after))).dropna().distinct()
-            owners = broadcast_if_small(owners, "owners")
-            theirs = materialize(change.read(SHEETS).join(owners, key, "semi"), "sheets")
-            change.merge(PROFILE_PAGES, _pages(theirs, teams), withdrawn=owners.toDF(*RANKING_KEY))
-
-    dimensions = (partial(change.replace, name, of(mentioned)) for name, of in SHARED_TABLES.items() if name != TEAMS)
-    facts = (partial(change.merge, name, rows, affected) for name, rows in _match_rows(after, teams).items())
-    run_together(spark, [correct_sheets_and_pages, correct_ranking, *facts, *dimensions])
+    changed, size = broadcast_and_measure(changed, "changed", n=F.count("*"))
+    if not size["n"]:
+        return
+    before, fetched = run_together(spark, [partial(_look_up, stored, changed), partial(materialize, new_sheets, "new")])
+    recount = _Recount.of(change.read(_MENTIONS), before, fetched)
+    recount.correct_dimension(change, TEAMS)
+
+    after = fetched
+    if TEAMS in recount.shifted:
+        altered, size = broadcast_and_measure(altered_teams(*recount.dimension_rows(TEAMS)), "teams", n=F.count("*"))
+        if size["n"]:
+            affected = changed.union(matches_involving(stored, altered).select(SHEET_KEY)).distinct()
+            before = _look_up(stored, broadcast_if_small(affected, "affected"))
+            after = materialize(before.join(changed, SHEET_KEY, "anti").unionByName(fetched), "sheets")
+
+    revision = _Revision.of(change, before, after, old_teams)
+    steps = [revision.correct_ranking, partial(revision.correct_sheets_and_pages, changed, fetched)]
+    steps += [revision.correct_coverage, partial(recount.store, change)]
+    steps += [partial(revision.correct_match_table, name) for name in MATCH_TABLES]
+    steps += [partial(recount.correct_dimension, change, name) for name in SHARED_TABLES if name != TEAMS]
+    run_together(spark, steps)
+
+
+@dataclass(frozen=True)
+class _Recount:
+    """All `mentions` of the seasons, teams, referees and players whose counts change, with `n_before` and `n_mentions`.
+
+    `shifted` names the dimensions in which a mention is new or gone. Only there can a row differ.
+    """
+
+    mentions: DataFrame
+    dimensions: list[str]
+    shifted: list[str]
+
+    @classmethod
+    def of(cls, stored: DataFrame, before: DataFrame, after: DataFrame) -> _Recount:
+        said = stored.columns[:-1]
+        differences = net_counts(said, mentions(after), mentions(before)).where("n_mentions != 0")
+        differences, seen = broadcast_and_measure(differences, "mentions", dimensions=F.collect_set("dimension"))
+        if not seen["dimensions"]:
+            return cls(differences, [], [])
+        known = stored.where(is_one_of("dimension", seen["dimensions"]))
+        known = known.join(differences, ["dimension", "owner_id"], "semi").withColumn("n_before", F.col("n_mentions"))
+        counts = net_counts(said, known.unionByName(differences.withColumn("n_before", F.lit(0))))
+        counts, found = materialize_and_measure(counts, "mentions", shifted=F.collect_set(_if_shifted("dimension")))
+        return cls(counts, seen["dimensions"], found["shifted"])
+
+    def store(self, change: Change) -> None:
+        if self.dimensions:
+            rows = self.mentions.where("n_mentions > 0").drop("n_before")
+            owners = self.mentions.select("dimension", "owner_id")
+            change.merge(_MENTIONS, rows, owners, among=is_one_of("dimension", self.dimensions))
+
+    def dimension_rows(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of a dimension that may differ, as they were and as they are."""
+        own = self.mentions.where(F.col("dimension") == name)
+        own = own.join(own.select(_if_shifted("owner_id").alias("owner_id")).dropna(), "owner_id", "semi")
+        return SHARED_TABLES[name](own.where("n_before > 0")), SHARED_TABLES[name](own.where("n_mentions > 0"))
+
+    def correct_dimension(self, change: Change, name: str) -> None:
+        if name in self.shifted:
+            before, after = self.dimension_rows(name)
+            change.merge(name, after, withdrawn=before.select(f"{name}_id"))
+
+
+@dataclass(frozen=True)
+class _Revision:
+    """The sheets of the affected matches `before` and `after`, and the ids and seasons of those that were stored."""
+
+    change: Change
+    before: DataFrame
+    after: DataFrame
+    old_teams: DataFrame
+    teams: DataFrame
+    stored_ids: DataFrame
+    stored_seasons: list[str | None]
+
+    @classmethod
+    def of(cls, change: Change, before: DataFrame, after: DataFrame, old_teams: DataFrame) -> _Revision:
+        seasons = F.collect_set(F.struct(_SEASON))[_SEASON]
+        stored, seen = broadcast_and_measure(before.select("partido_id", _SEASON), "ids", seasons=seasons)
+        return cls(change, before, after, old_teams, change.read(TEAMS), stored.drop(_SEASON), seen["seasons"] or [])
+
+    def correct_match_table(self, name: str) -> None:
+        rows = MATCH_TABLES[name](self.after, self.teams, *context_to_store())
+        self.change.merge(name, rows, self.stored_ids, among=is_one_of(STORED_SEASON, self.stored_seasons))
+
+    def correct_ranking(self) -> None:
+        """Every row holds its season's medians, so the ranking is renewed by whole seasons."""
+        key = [*RANKING_KEY, *RANKING_LABELS]
+        moves = net_counts(key, _totals(self.after, self.teams), _totals(self.before, self.old_teams))
+        moves = moves.where(" OR ".join(f"{name} != 0" for name in moves.columns[len(key) :]))
+        moves, moved = broadcast_and_measure(moves, "moves", seasons=F.collect_set(_SEASON))
+        if not moved["seasons"]:
+            return
+        in_seasons = is_one_of(_SEASON, moved["seasons"])
+        old = self.change.read(_TOTALS).where(in_seasons).join(moves, RANKING_KEY, "semi")
+        totals = net_counts(key, old.unionByName(moves)).where("partidos_dirigidos > 0")
+        self.change.merge(_TOTALS, totals, moves.select(*RANKING_KEY), among=in_seasons)
+        ranking = marts.rank_totals(self.change.read(_TOTALS).where(in_seasons))
+        self.change.merge(RANKING, ranking, moves.select(_SEASON).distinct(), among=in_seasons)
+
+    def correct_sheets_and_pages(self, changed: DataFrame, fetched: DataFrame) -> None:
+        self.change.merge(SHEETS, fetched, changed, among=is_one_of(_SEASON, self.stored_seasons))
+        if PROFILE_PAGES in self.change.tables:
+            key = ["arbitro_principal_id", _SEASON]
+            owners = self.before.select(*key).union(self.after.select(*key)).dropna().distinct()
+            owners, seen = broadcast_and_measure(owners, "owners", seasons=F.collect_set(_SEASON))
+            in_seasons = is_one_of(_SEASON, seen["seasons"] or ())
+            theirs = materialize(self.change.read(SHEETS).where(in_seasons).join(owners, key, "semi"), "sheets")
+            self.change.merge(PROFILE_PAGES, _pages(theirs, self.teams), owners.toDF(*RANKING_KEY), among=in_seasons)
+
+    def correct_coverage(self) -> None:
+        if COVERAGE in self.change.tables:
+            added = methodology.coverage_counts(self.after, self.teams)
+            added = added.union(self.change.read(COVERAGE).select(*added.columns))
+            removed = methodology.coverage_counts(self.before, self.old_teams)
+            counts = net_counts(methodology.COVERAGE_KEY, added, removed)
+            self.change.replace(COVERAGE, methodology.coverage_figures(counts))
+            unranked = methodology.unranked_matches(self.after)
+            self.change.merge(UNRANKED_MATCHES, unranked, self.stored_ids, is_one_of(_SEASON, self.stored_seasons))
+
+
+def _look_up(sheets: DataFrame, keys: DataFrame) -> DataFrame:
+    """The sheets with these keys, written. Their seasons are found from the keys alone, and only those are read."""
+    sheets = sheets.where(key_filter(keys, SHEET_KEY))
+    in_seasons = key_filter(sheets.join(keys, SHEET_KEY, "semi"), _SEASON)
+    return materialize(sheets.where(in_seasons).join(keys, SHEET_KEY, "semi").select(*sheets.columns), "sheets")
+
+
+def _if_shifted(column: str) -> Column:
+    return F.when((F.col("n_before") == 0) | (F.col("n_mentions") == 0), F.col(column))
 
 
 def _match_rows(sheets: DataFrame, teams: DataFrame) -> dict[str, DataFrame]:
@@ -96,20 +223,3 @@ def _totals(sheets: DataFrame, teams: DataFrame) -> DataFrame:
 
 def _pages(sheets: DataFrame, teams: DataFrame) -> DataFrame:
     return profile_pages(ledger_of(sheets, teams), teams)
-
-
-def _rank(change: Change, totals: DataFrame) -> None:
-    change.replace(RANKING, marts.rank_totals(change.replace(_TOTALS, totals)))
-
-
-def _altered_teams(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The teams that came, went or were renamed. Their matches' facts may shift although no page of theirs did."""
-    names = before.union(after).groupBy("equipo_feed_id", "nombre_canonico").count()
-    return names.where(F.col("count") == 1).select("equipo_feed_id")
-
-
-def _matches_involving(sheets: DataFrame, teams: DataFrame) -> DataFrame:
-    sides = F.array("equipo_local_feed_id", "equipo_visitante_feed_id")
-    involved = F.array_distinct(F.concat(sides, "cards.equipo_feed_id", "penalties.equipo_feed_id"))
-    named = sheets.select("partido_id", F.explode(involved).alias("equipo_feed_id"))
-    return lookup_join(named, teams, ["equipo_feed_id"], "semi").select("partido_id")

@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from whistlebook.operators.warehouse.silver import MATCH_TABLES, silver_sheets
+from whistlebook.operators.generic.skew import broadcast_if_small
+from whistlebook.operators.warehouse.dimensions import altered_teams, matches_involving, mentions
+from whistlebook.operators.warehouse.silver import MATCH_TABLES, TEAMS, silver_sheets
 from whistlebook.plans.incremental import SHEETS
 from whistlebook.plans.raw_table import newer_records
 from whistlebook.plans.warehouse import LAYERS, Warehouse, run_data_tests
@@ -18,17 +20,24 @@ def rehearse_update(published: Warehouse, trial: Warehouse, responses: DataFrame
     """Build and test in `trial` what merging `responses` would make of `published`, which stays as it is.
 
     Returns, per silver relation and owner whose rows differ, the numbers of rows on both sides and of those added and
-    removed. The rows themselves are the trial's finding `changed_rows`, as JSON. Only the new pages are parsed.
+    removed. The rows themselves are the trial's finding `changed_rows`, as JSON. Only the new pages are parsed, and only
+    the rows of the owners that they can affect are compared.
     """
     raw = published.relation("raw_partido")
     records = materialize(newer_records(raw, responses, published.source).drop("raw_html"), "records")
-    kept = published.silver.read(SHEETS).join(records.selectExpr("partido_natural_key AS slug"), "slug", "anti")
-    trial.publish_sheets(silver_sheets(records, published.source).unionByName(kept))
+    stored, changed = published.silver.read(SHEETS), records.selectExpr("partido_natural_key AS slug")
+    fetched = materialize(silver_sheets(records, published.source), "sheets")
+    trial.publish_sheets(fetched.unionByName(stored.join(changed, "slug", "anti")))
 
     # A response always has a key, so the raw table's own rule holds after the merge exactly if it held before.
     run_data_tests({"raw_partido": raw} | {name: trial.relation(name) for name in LAYERS["silver"]}, trial.findings)
 
-    rows = (_owned_rows(one, name, one is trial) for name in LAYERS["silver"] for one in (published, trial))
+    touched = fetched.unionByName(stored.join(changed, "slug", "semi"))
+    bystanders = matches_involving(stored, altered_teams(published.relation(TEAMS), trial.relation(TEAMS)))
+    owners = [mentions(touched).select("owner_id"), touched.select("partido_id"), bystanders.select("partido_id")]
+    owners = broadcast_if_small(reduce(DataFrame.union, owners).distinct(), "owners")
+
+    rows = (_owned_rows(one, name, owners, one is trial) for name in LAYERS["silver"] for one in (published, trial))
     counted = reduce(DataFrame.union, rows).groupBy("relation_name", "owner_id", "row")
     counted = counted.agg(F.count_if(~F.col("in_trial")).alias("n_published"), F.count_if("in_trial").alias("n_trial"))
     surplus = F.col("n_trial") - F.col("n_published")
@@ -39,10 +48,11 @@ def rehearse_update(published: Warehouse, trial: Warehouse, responses: DataFrame
     return compared.groupBy("relation_name", "owner_id").agg(*sums).where("n_added + n_removed > 0")
 
 
-def _owned_rows(warehouse: Warehouse, name: str, in_trial: bool) -> DataFrame:
-    return warehouse.relation(name).select(
+def _owned_rows(warehouse: Warehouse, name: str, owners: DataFrame, in_trial: bool) -> DataFrame:
+    owner = F.col("partido_id" if name in MATCH_TABLES else f"{name}_id")
+    return warehouse.relation(name).join(owners, owner == F.col("owner_id"), "semi").select(
         F.lit(name).alias("relation_name"),
-        F.col("partido_id" if name in MATCH_TABLES else f"{name}_id").alias("owner_id"),
+        owner.alias("owner_id"),
         F.to_json(F.struct("*")).alias("row"),
         F.lit(in_trial).alias("in_trial"),
     )

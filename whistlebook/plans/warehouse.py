@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whistlebook.codes import DEFAULT_SOURCE
 from whistlebook.functions.sql import with_inputs
-from whistlebook.functions.values import surrogate_key
 from whistlebook.operators.quality.data_tests import Relations, find_violations, summarize_violations
 from whistlebook.operators.quality.rules import WAREHOUSE_RULES
 from whistlebook.operators.warehouse.ledger import STORED_CONTEXT, stored_ledger_query, within_rounds
 from whistlebook.operators.warehouse.marts import gold_queries, referee_ranking
 from whistlebook.operators.warehouse.reports import of_referee, profile_lookup, profile_pages
 from whistlebook.operators.warehouse.silver import MATCH_TABLES, SHARED_TABLES, silver_sheets
-from whistlebook.operators.warehouse.staging import STAGING_QUERIES, is_staged
+from whistlebook.operators.warehouse.staging import STAGING_QUERIES, feed_faults, is_staged, scan_raw
 from whistlebook.plans import incremental
 from whistlebook.plans.raw_table import RawTable
+from whistlebook.session import run_together
 from whistlebook.sources.catalog import create_namespace, register_view
 from whistlebook.sources.findings import Findings
 from whistlebook.sources.inputs import Inputs
@@ -64,9 +64,10 @@ class Warehouse:
         self.prefix = prefix
         self.source = source
         self.raw = RawTable(spark, f"{folder}/bronze")
-        self.silver = Tables(spark, f"{folder}/silver")
+        self.silver = Tables(spark, f"{folder}/silver", lookup_columns=[incremental.SHEET_KEY])
         self.findings = Findings(spark, f"{folder}/findings")
         self._ledger_view = f"{prefix}files.ledger"
+        self._defined_views: dict[str, str] = {}
 
     def publish(self, inputs: Inputs | None = None) -> None:
         """Rebuild every layer from the raw table: the warehouse's own, or the one among `inputs`, read in place.
@@ -93,20 +94,23 @@ class Warehouse:
         if responses is not None:
             self.raw.upsert(responses, self.source)
         seen, latest = self.silver.position(), self.raw.version()
-        if seen != latest or incremental.RANKING not in self.silver:
+        if not seen or seen < self.raw.loaded_version():
             with scratch_scope(self.spark), self.silver.change(position=latest) as change:
-                if not seen or seen < self.raw.loaded_version():
-                    incremental.build(change, silver_sheets(self.raw.read(), self.source), with_ranking=True)
-                else:
-                    written = self.raw.read(written_after=seen).where(F.col("fuente") == self.source)
-                    changed = written.select(surrogate_key("partido_natural_key").alias("partido_id"))
+                incremental.build(change, silver_sheets(self.raw.read(), self.source), with_ranking=True)
+        else:
+            self._store_ranking()
+            if seen != latest:
+                written = self.raw.read(written_after=seen).where(F.col("fuente") == self.source)
+                changed = written.select(F.col("partido_natural_key").alias(incremental.SHEET_KEY))
+                with scratch_scope(self.spark), self.silver.change(position=latest) as change:
                     incremental.correct(change, changed, silver_sheets(written, self.source))
-        self.attach()
+        run_together(self.spark, [self._register_raw, self._register_layers])
 
     def attach(self, inputs: Inputs | None = None) -> None:
         """Make the latest build known to a catalog that has not seen it, computing nothing."""
         if not self.silver.version():
             raise FileNotFoundError(f"No warehouse has been published in {self.folder}")
+        self._defined_views.clear()
         self._register_raw(inputs)
         self._register_layers()
 
@@ -136,6 +140,20 @@ class Warehouse:
         """Like `profile`, but from the stored pages, of which it reads only the part that has the name."""
         return profile_lookup(self.silver.read(incremental.PROFILE_PAGES), name, season)
 
+    def publish_methodology(self) -> DataFrame:
+        """Store and return what the ranking counts and leaves out per season, and store the matches left out.
+
+        Both lie beside the stored ranking and come from the same sheets. Later builds and updates renew all three.
+        """
+        self._store_ranking()
+        with self.silver.change() as change:
+            incremental.store_coverage(change)
+        return self.silver.read(incremental.COVERAGE)
+
+    def quarantine_feed_faults(self) -> DataFrame:
+        """Record what staging cannot read in the raw table as the finding `feed_faults`, in place of the last run's."""
+        return self.findings.record("feed_faults", feed_faults(scan_raw(self.relation("raw_partido"), self.source)))
+
     def inventory(self) -> DataFrame:
         """The layer, name and number of rows of every relation that is built from the raw table."""
         counts = (
@@ -165,7 +183,18 @@ class Warehouse:
     def _qualified(self, name: str) -> str:
         return f"{self.prefix}{_LAYER_OF[name]}.{name}"
 
-    def _register_raw(self, inputs: Inputs | None) -> None:
+    def _store_ranking(self) -> None:
+        if incremental.RANKING not in self.silver:
+            with self.silver.change() as change:
+                incremental.store_ranking(change)
+
+    def _define_view(self, name: str, query: str) -> None:
+        """A view reads its tables by name, so it needs no new definition when only those have changed."""
+        if self._defined_views.get(name) != query:
+            register_view(self.spark, name, query)
+            self._defined_views[name] = query
+
+    def _register_raw(self, inputs: Inputs | None = None) -> None:
         self._create_namespaces("bronze", "staging")
         name = self._qualified("raw_partido")
         if inputs is None:
@@ -175,16 +204,16 @@ class Warehouse:
             register_view(self.spark, name, f"SELECT * FROM {name}_input")
         payloads = f"SELECT * FROM {name} WHERE {is_staged(self.source)}"
         for relation, query in STAGING_QUERIES.items():
-            register_view(self.spark, self._qualified(relation), with_inputs(query, payloads=payloads))
+            self._define_view(self._qualified(relation), with_inputs(query, payloads=payloads))
 
     def _register_layers(self) -> None:
         self._create_namespaces("silver", "files", "gold")
-        for name in LAYERS["silver"]:
-            self.silver.register(name, self._qualified(name), hidden=STORED_CONTEXT)
-        stored = {name: self.silver.register_files(name, f"{self.prefix}files.{name}") for name in MATCH_TABLES}
-        register_view(self.spark, self._ledger_view, stored_ledger_query(stored))
+        named = [partial(self.silver.register, it, self._qualified(it), STORED_CONTEXT) for it in LAYERS["silver"]]
+        files = [partial(self.silver.register_files, name, f"{self.prefix}files.{name}") for name in MATCH_TABLES]
+        stored = dict(zip(MATCH_TABLES, run_together(self.spark, files + named)))
+        self._define_view(self._ledger_view, stored_ledger_query(stored))
         for name, query in gold_queries(f"SELECT * FROM {self._ledger_view}").items():
-            register_view(self.spark, self._qualified(name), query)
+            self._define_view(self._qualified(name), query)
 
     def _create_namespaces(self, *layers: str) -> None:
         for layer in layers:
