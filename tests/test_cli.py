@@ -59,6 +59,20 @@ def test_a_discovered_manifest_feeds_a_dry_run_and_an_ingest(spark, inputs, run,
     assert run("ingest", "--inputs", inputs, "--rounds", 9) == 1
 
 
+def test_a_landed_log_is_explained_quarantined_and_extracted_again(inputs, run, tmp_path, capsys):
+    add_file(inputs, "match_responses", [response(3, "c", 1, document(referee=None, week="aplazada"))])
+    assert run("land", "--inputs", inputs) == 0
+    assert run("publish") == 0
+    shown = {
+        ("methodology",): "0.3333",
+        ("quarantine",): "aplazada",
+        ("reextract", "--into", tmp_path / "rebuilt"): "same|    3",
+    }
+    for command, expected in shown.items():
+        assert run(*command) == 0
+        assert expected in capsys.readouterr().out
+
+
 def test_queries_and_streams_run_by_name(inputs, tmp_path, capsys):
     assert main(["query", "list_rounds", "--inputs", inputs]) == 0
     assert "2026-03-01" in capsys.readouterr().out

@@ -1,6 +1,7 @@
 """Landing responses in the raw table."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
@@ -8,7 +9,9 @@ from tests.builders import at, document, page, raw_row, response, results_page
 from tests.compare import rows_of
 from tests.faults import Stop, stopped_before_commit
 from whistlebook.codes import MATCH_URL_PREFIX
-from whistlebook.plans.ingest import EmptyWorkListError, Selection, dry_run, ingest
+from whistlebook.operators.pages.extraction import export_files, raw_records
+from whistlebook.plans.dry_run import dry_run
+from whistlebook.plans.ingest import EmptyWorkListError, Selection, ingest
 from whistlebook.plans.raw_table import RawTable, fingerprints
 from whistlebook.sources.exports import EXPORT_FORMATS, read_page_export
 
@@ -111,3 +114,24 @@ def test_dry_run_keeps_the_latest_page_and_payload_of_each_name(spark, make_inpu
         (2, "https-a-example-x-y", "html", ""),
         (4, "a" * 149 + "-", "html", page({})),
     ]
+
+
+def test_dry_run_goes_back_only_for_names_still_without_json(spark, make_inputs, tmp_path):
+    def polls(slug, first_seq, n_good, n_bare):
+        pages = [page({"poll": n}) for n in range(n_good)] + ["<p>vacío</p>"] * n_bare
+        return [response(first_seq + n, slug, n, {}, html=html) for n, html in enumerate(pages)]
+
+    rows = polls("final", 0, 50, 0) * 2 + polls("cut", 100, 20, 1) + polls("ancient", 1000, 2, 600)
+    rows += polls("bare", 2000, 0, 1) + [response(3000, "final", 99, {}, http_status=503)]
+    responses = make_inputs(match_responses=rows).read("match_responses")
+    extracted = []
+
+    def noting_the_pages(pages, *others):
+        extracted.extend(seq for (seq,) in rows_of(pages, "seq"))
+        return raw_records(pages, *others)
+
+    with patch("whistlebook.plans.dry_run.raw_records", noting_the_pages):
+        dry_run(responses, tmp_path)
+    assert sorted(extracted) == [49, 118, 119, 120, *range(1000, 1602), 2000, 3000]
+    exported = read_page_export(spark, tmp_path)
+    assert rows_of(exported) == rows_of(export_files(raw_records(responses)), *exported.columns)

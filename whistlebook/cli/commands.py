@@ -10,7 +10,9 @@ from whistlebook.operators.quality.rules import WAREHOUSE_RULES
 from whistlebook.operators.warehouse import reports
 from whistlebook.plans import ingest as landing
 from whistlebook.plans import refresh
-from whistlebook.plans.incremental import RANKING
+from whistlebook.plans.dry_run import dry_run
+from whistlebook.plans.incremental import COVERAGE, RANKING
+from whistlebook.plans.reextraction import rebuild_payloads
 from whistlebook.plans.warehouse import DataTestReport, Warehouse
 from whistlebook.plans.weekly_landing import land_by_week
 from whistlebook.queries.index import all_queries
@@ -56,7 +58,7 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     inputs, warehouse = Inputs(spark, options.inputs), _warehouse(spark, options)
     selection = _selection(options, options.manifest)
     if options.dry_run:
-        landing.dry_run(landing.fetch(inputs, selection, warehouse.findings), options.dry_run, options.format)
+        dry_run(landing.fetch(inputs, selection, warehouse.findings), options.dry_run, options.format)
     else:
         landing.ingest(inputs, warehouse.raw, warehouse.findings, selection, warehouse.source)
 
@@ -72,6 +74,26 @@ def load(spark: SparkSession, options: Namespace) -> None:
     _warehouse(spark, options).raw.load(Inputs(spark, options.inputs).read("raw_partido"))
 
 
+def reextract(spark: SparkSession, options: Namespace) -> None:
+    """Extract the stored pages again into another warehouse's raw table, and count the outcomes."""
+    rebuilt = Warehouse(spark, options.into)
+    outcomes = rebuild_payloads(_warehouse(spark, options).raw.read(), rebuilt.raw, rebuilt.findings)
+    _deliver(outcomes.groupBy("outcome").count().orderBy("outcome"), options)
+
+
+def quarantine(spark: SparkSession, options: Namespace) -> None:
+    """Record and show the values, elements and lists of the stored payloads that staging cannot read."""
+    _deliver(_published(spark, options).quarantine_feed_faults(), options)
+
+
+def methodology(spark: SparkSession, options: Namespace) -> None:
+    """Show what the ranking counts and leaves out. From its first use on, every build and update renews the figures."""
+    warehouse = _published(spark, options)
+    if COVERAGE not in warehouse.silver:
+        warehouse.publish_methodology()
+    _deliver(warehouse.silver.read(COVERAGE).orderBy("temporada_etiqueta", "metric"), options)
+
+
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the staging, silver and gold layers from the raw table."""
     warehouse = _warehouse(spark, options)

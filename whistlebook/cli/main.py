@@ -66,6 +66,10 @@ def build_parser() -> ArgumentParser:
     add(commands.load, _inputs, _warehouse)
     publish = add(commands.publish, _warehouse)
     publish.add_argument("--profiles", action="store_true", help="store every referee's profile pages from now on")
+    reextract = add(commands.reextract, _warehouse, _result)
+    reextract.add_argument("--into", required=True, metavar="DIR", help="the warehouse that gets the rebuilt table")
+    add(commands.quarantine, _warehouse, _result)
+    add(commands.methodology, _warehouse, _result)
     add(commands.check, _warehouse)
     add(commands.update, _warehouse, _result)
     add(commands.compact, _warehouse)

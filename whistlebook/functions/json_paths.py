@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import json
 import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from json.scanner import py_make_scanner
 
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from whistlebook.functions.json_values import parse
+
 # The module travels with the tasks that use it, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -45,7 +45,7 @@ def tally_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_values(document: str) -> dict[tuple[str, type], int]:
     """The number of values of each path and type in one document; nothing if it is not valid JSON."""
     try:
-        pending = [("$", [_parse(document)])]
+        pending = [("$", [parse(document)])]
     except ValueError:
         return {}
     counts = defaultdict(int)
@@ -61,20 +61,6 @@ def _count_values(document: str) -> dict[tuple[str, type], int]:
     return counts
 
 
-def _parse(document: str) -> object:
-    """The compiled parser is bound by the machine's stack. For deeper documents, the plain one is given room."""
-    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse)
-    try:
-        return decoder.decode(document)
-    except RecursionError:
-        decoder.scan_once, limit = py_make_scanner(decoder), sys.getrecursionlimit()
-    sys.setrecursionlimit(limit + 3 * (document.count("[") + document.count("{")))
-    try:
-        return decoder.decode(document)
-    finally:
-        sys.setrecursionlimit(limit)
-
-
 def _members(values: list) -> dict[str, list]:
     """The members of all objects among `values`, gathered by name."""
     members = defaultdict(list)
@@ -83,7 +69,3 @@ def _members(values: list) -> dict[str, list]:
             for name, member in value.items():
                 members[name].append(member)
     return members
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from whistlebook.codes import DEFAULT_SOURCE
 from whistlebook.functions import html
 from whistlebook.functions.json_fields import Field, read_fields
-from whistlebook.functions.json_text import is_json, json_type
+from whistlebook.functions.json_text import is_json, json_type, object_keys
+from whistlebook.functions.json_values import same_json
 from whistlebook.functions.nested import computed_once, one_row_each, or_empty, struct_of
 from whistlebook.functions.text import safe_file_name
 from whistlebook.operators.generic.skew import latest_per, split_off_repeats
@@ -84,7 +85,7 @@ def profile_payload_keys(responses: DataFrame) -> DataFrame:
         F.coalesce("blob_name", F.lit("none")).alias("blob_name"),
         F.coalesce("blob_index", F.lit(0)).alias("blob_index"),
         json_type(F.col("body")).alias("json_type"),
-        F.array_join(F.sort_array(F.array_distinct(F.json_object_keys("body"))), ",").alias("top_keys"),
+        F.array_join(F.sort_array(F.array_distinct(object_keys("body"))), ",").alias("top_keys"),
     ).distinct()
 
 
@@ -95,11 +96,7 @@ def raw_records(responses: DataFrame, source: str = DEFAULT_SOURCE, *carried: st
     a payload: a JSON object of the blobs found, or null if there are none.
     """
     was_answered = F.col("http_status").isNotNull()
-    has_others = F.size("other_json_scripts") > 0
-    method = F.when(F.col("next_data").isNotNull(), "next_data").when(has_others, "other_json_scripts")
-    main = F.concat(F.lit('"next_data":'), "next_data")
-    others = F.concat(F.lit('"other_json_scripts":['), F.array_join("other_json_scripts", ","), F.lit("]"))
-    payload = F.concat(F.lit("{"), F.concat_ws(",", main, F.when(has_others, others)), F.lit("}"))
+    payload, method = _payload_and_method()
     return with_embedded_json(responses, _successful_page()).select(
         *carried,
         "seq",
@@ -109,7 +106,7 @@ def raw_records(responses: DataFrame, source: str = DEFAULT_SOURCE, *carried: st
         "fetched_at",
         "http_status",
         F.when(was_answered, F.col("html")).alias("raw_html"),
-        F.when(method.isNotNull(), payload).alias("payload_json"),
+        payload.alias("payload_json"),
         method.alias("extraction_method"),
         F.when(~was_answered, F.col("error")).alias("error"),
     )
@@ -120,6 +117,26 @@ def build_raw_records(responses: DataFrame, source: str = DEFAULT_SOURCE) -> Dat
     return raw_records(distinct_responses(responses), source)
 
 
+def reextracted(raw: DataFrame) -> DataFrame:
+    """Raw rows with payload and method made anew from their stored pages, and the `outcome` for each. No shuffle.
+
+    A row without a successful page is `kept` as it is. For the others, the payload is the `same` JSON value as before
+    or `changed`, it is `gained` or `lost`, or there is `no_json` either way.
+    """
+    page = F.when(F.col("http_status") == HTTP_OK, F.col("raw_html"))
+    stored, (payload, method) = F.col("payload_json"), _payload_and_method()
+    outcome = (
+        F.when(page.isNull(), "kept")
+        .when(stored.isNull(), F.when(method.isNull(), "no_json").otherwise("gained"))
+        .when(method.isNull(), "lost")
+        .when(same_json(stored, payload), "same")
+        .otherwise("changed")
+    )
+    renewed = {"payload_json": payload, "extraction_method": method}
+    renewed = {name: F.when(page.isNull(), F.col(name)).otherwise(value) for name, value in renewed.items()}
+    return with_embedded_json(raw, page).withColumns({"outcome": outcome, **renewed}).select(*raw.columns, "outcome")
+
+
 def export_files(records: DataFrame) -> DataFrame:
     """The files that exporting raw records leaves: per source and safe name, the latest page and payload."""
     return _latest_files(_named(records)).drop("fetched_at")
@@ -128,16 +145,31 @@ def export_files(records: DataFrame) -> DataFrame:
 def export_stored_files(records: DataFrame) -> DataFrame:
     """`export_files` for a raw table, whose rows seldom share a name. The pages of all others are not shuffled."""
     alone, contested = split_off_repeats(_named(records), ["fuente", "file_name"])
-    return _offered_files(alone).union(_latest_files(contested)).drop("fetched_at")
+    return sole_files(alone).union(_latest_files(contested).drop("fetched_at"))
+
+
+def sole_files(named: DataFrame, *carried: str) -> DataFrame:
+    """`export_files` for records with their `file_name` whose files have no rival. It keeps the `carried` columns."""
+    return _offered_files(named, *carried).drop("fetched_at")
+
+
+def _payload_and_method() -> tuple[Column, Column]:
+    """What the columns of `with_embedded_json` come to; both null if there is no blob."""
+    has_others = F.size("other_json_scripts") > 0
+    method = F.when(F.col("next_data").isNotNull(), "next_data").when(has_others, "other_json_scripts")
+    main = F.concat(F.lit('"next_data":'), "next_data")
+    others = F.concat(F.lit('"other_json_scripts":['), F.array_join("other_json_scripts", ","), F.lit("]"))
+    payload = F.concat(F.lit("{"), F.concat_ws(",", main, F.when(has_others, others)), F.lit("}"))
+    return F.when(method.isNotNull(), payload), method
 
 
 def _named(records: DataFrame) -> DataFrame:
     return records.withColumn("file_name", safe_file_name("partido_natural_key"))
 
 
-def _offered_files(named: DataFrame) -> DataFrame:
+def _offered_files(named: DataFrame, *carried: str) -> DataFrame:
     files = named.unpivot(
-        ["fuente", "file_name", "seq", "fetched_at", "partido_natural_key"],
+        ["fuente", "file_name", "seq", "fetched_at", "partido_natural_key", *carried],
         [F.col("raw_html").alias("html"), F.col("payload_json").alias("json")],
         "kind",
         "content",

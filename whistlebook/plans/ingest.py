@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from whistlebook.codes import DEFAULT_SOURCE
 from whistlebook.operators.generic.skew import latest_per, lookup_join
 from whistlebook.operators.pages import discovery, manifests
-from whistlebook.operators.pages.extraction import export_files, raw_records
 from whistlebook.plans.raw_table import RawTable
-from whistlebook.sources.exports import read_manifest, write_page_export
+from whistlebook.sources.exports import read_manifest
 from whistlebook.sources.findings import Findings
 from whistlebook.sources.inputs import Inputs
 from whistlebook.sources.scratch import materialize, materialize_and_measure, scratch_scope
@@ -77,11 +76,6 @@ def ingest(
         raw.upsert(fetch(inputs, selection, findings), source)
 
 
-def dry_run(responses: DataFrame, folder: str, file_format: str = "parquet") -> None:
-    """Export the pages and payloads of responses under safe names, instead of landing them."""
-    write_page_export(export_files(raw_records(responses)), folder, file_format)
-
-
 def fetch(inputs: Inputs, selection: Selection, findings: Findings) -> DataFrame:
     """The latest response, failed or not, for each selected match, under the slug that the work list gives it.
 

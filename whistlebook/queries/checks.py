@@ -11,6 +11,7 @@ from whistlebook.operators.quality.rules import ALL_RULES
 from whistlebook.operators.warehouse.sections import Section
 from whistlebook.operators.warehouse.sheets import sheets_and_teams
 from whistlebook.operators.warehouse.silver import silver_sections, silver_tables
+from whistlebook.operators.warehouse.staging import feed_faults
 from whistlebook.plans import validation, warehouse
 from whistlebook.queries.common import inputs, new_findings, payloads, table
 
@@ -31,6 +32,12 @@ def unreadable_payloads(spark: SparkSession, data_dir: str, folder: str | None =
     return new_findings(spark, folder).record("unreadable_payloads", unread)
 
 
+def quarantine_feed_faults(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every value, element or list that staging cannot read. The finding `feed_faults` also keeps the value itself."""
+    faults = feed_faults(payloads(spark, data_dir))
+    return new_findings(spark, folder).record("feed_faults", faults).drop("faulty_value")
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values in required columns, with the match or entity to look at."""
     return data_tests.check_not_null(_tested_relations(spark, data_dir), ALL_RULES)

@@ -18,6 +18,7 @@ from whistlebook.plans.incremental import PROFILE_PAGES, RANKING
 from whistlebook.plans.ingest import Selection, ingest
 from whistlebook.plans.raw_table import RawTable, fingerprints
 from whistlebook.plans.reconciled import publish_reconciled
+from whistlebook.plans.reextraction import rebuild_payloads
 from whistlebook.plans.trial import rehearse_update
 from whistlebook.plans.warehouse import Warehouse
 from whistlebook.plans.weekly_landing import land_by_week
@@ -81,6 +82,12 @@ def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(spark, data_dir, Selection())
 
 
+def reextract_stored_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Rebuild the raw table in `folder` from its own pages, and tell for each row what became of its payload."""
+    rebuilt = _new_warehouse(spark, folder)
+    return rebuild_payloads(table(spark, data_dir, "raw_partido"), rebuilt.raw, rebuilt.findings)
+
+
 def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging, silver and gold layers from the raw table, and count the rows of each relation."""
     warehouse = _new_warehouse(spark)
@@ -88,6 +95,13 @@ def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.inventory()
 
 
+def publish_methodology(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish a warehouse in `folder` and, beside its ranking, what each season's ranking counts and leaves out."""
+    warehouse = _new_warehouse(spark, folder)
+    warehouse.publish(inputs(spark, data_dir))
+    return warehouse.publish_methodology()
+
+
 def backfill_to_ranking(
     spark: SparkSession, data_dir: str, seasons: Sequence[str] = (), rounds: Sequence[int] = ()
 ) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from whistlebook.operators.pages import discovery, extraction, manifests
 from whistlebook.operators.pages.discovery import DEFAULT_LOOKBACK_DAYS
-from whistlebook.plans.ingest import Selection, discover, dry_run
+from whistlebook.plans.dry_run import dry_run
+from whistlebook.plans.ingest import Selection, discover
 from whistlebook.queries.common import AS_OF, new_findings, table
 from whistlebook.sources.exports import read_manifest, read_page_export, write_manifest, write_page_export
 from whistlebook.sources.scratch import materialize, scratch_path
