@@ -1,10 +1,12 @@
 """The streaming jobs give the batch result however their input arrives, and whenever they are stopped."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import add_file, at, document, event, response, results_page
-from tests.compare import assert_same_rows, rows_of, stated_result
+from tests.compare import assert_same_rows, rows_of, rows_scanned, stated_result
 from tests.faults import stopped_after_commit, stopped_before_commit
 from whistlebook.plans.raw_table import fingerprints
 from whistlebook.streaming.crawl import CaptureDelay, FetchHealth
@@ -95,3 +97,23 @@ def test_twenty_batches_in_no_order_of_time_give_the_batch_result(spark, make_in
     totals = job.catch_up(inputs.stream("match_responses", files_per_batch=1))
     assert job.tables.version() == 20
     assert_same_rows(totals.toArrow(), stated_result("stream_referee_totals", inputs.folder))
+
+
+@pytest.mark.parametrize("name", ["stream_referee_totals", "stream_status_changes", "stream_capture_delay"])
+def test_a_batch_of_thousands_of_keys_reads_only_their_own_history(spark, make_inputs, tmp_path, name):
+    inputs = make_inputs(result_pages=[results_page(1, {"yesterday-7": "FullTime"})])
+    job = JOBS[name](spark, tmp_path)
+    for hour, day in enumerate(["yesterday", "today", "today"]):
+        polls = (response(3000 * hour + n, f"{day}-{n}", hour, document(events=[RED] * hour)) for n in range(2100))
+        add_file(inputs.folder, "match_responses", polls)
+    scanned, revise = [], job.revise
+
+    def noting_the_scan(rows, history, change):
+        if job.tables.version():
+            scanned.append(rows_scanned(job.stored(list(job.schemas)[1]).where(history)))
+        revise(rows, history, change)
+
+    with patch.object(job, "revise", noting_the_scan):
+        result = job.catch_up(*(inputs.stream(table, files_per_batch=1) for table in job.reads))
+    assert 2100 <= scanned[-1] < 4200
+    assert_same_rows(result.toArrow(), stated_result(name, inputs.folder))

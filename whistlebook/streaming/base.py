@@ -8,14 +8,18 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from whistlebook.operators.generic.skew import lookup_join
 from whistlebook.sources.constants import no_rows
+from whistlebook.sources.lookups import key_filter
 from whistlebook.sources.scratch import materialize, scratch_scope
 from whistlebook.sources.tables import Change, Tables
 
+COHORT = "cohort"
+
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch in which it first arrives.
@@ -24,9 +28,14 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     to one task. An aggregation folds the copies within each input task first. It keeps the times of the first and
     the last batch that held a row, which are equal only in the first.
     """
+    return _sightings(stream).where("is_new").select(*stream.columns)
+
+
+def _sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of every batch, with the time of the `first_batch` that held it, and whether it `is_new`."""
+    first, last = F.min("batch_time"), F.max("batch_time")
     stamped = stream.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return seen.where("is_new").drop("is_new")
+    return stamped.groupBy(*stream.columns).agg(first.alias("first_batch"), (first == last).alias("is_new"))
 
 
 class StreamJob(ABC):
@@ -101,3 +110,36 @@ class TableStreamJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.stored(next(iter(self.schemas)))
+
+
+class KeyedStreamJob(TableStreamJob):
+    """A job in which a new row is weighed against the stored history of its `key`.
+
+    A hot key's history is too long for the state store, so it lies in tables. The state holds only where to find it:
+    the key's `COHORT`, which is the batch that first saw it. Rows are stored with their cohort, and a batch pushes its
+    cohorts down to the scan. They are few however many keys it has, since the matches of one day are polled together.
+    """
+
+    key: ClassVar[str]
+
+    @abstractmethod
+    def observe(self, *streams: DataFrame) -> DataFrame:
+        """The stream of narrow rows that the job works on. Repeated ones count once."""
+
+    @abstractmethod
+    def revise(self, rows: DataFrame, history: Column, change: Change) -> None:
+        """Write what some new rows change, whose last column is `COHORT`. Stored rows of their keys meet `history`."""
+
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        # The null beside each row stands for its key as such.
+        return _sightings(self.observe(*streams).selectExpr(self.key, "explode(array(struct(*), NULL)) AS row"))
+
+    def apply(self, batch: DataFrame, change: Change) -> None:
+        cohort = F.unix_millis("first_batch").cast("string").alias(COHORT)
+        cohorts = batch.where("row IS NULL").select(self.key, cohort)
+        rows = lookup_join(batch.where("row IS NOT NULL AND is_new").select("row.*"), cohorts, [self.key])
+        rows = materialize(rows.sortWithinPartitions(COHORT), "rows")
+        self.revise(rows, key_filter(rows, COHORT), change)
+
+    def result(self) -> DataFrame:
+        return super().result().drop(COHORT)

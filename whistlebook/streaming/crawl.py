@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whistlebook.codes import PLAYED
@@ -17,10 +17,11 @@ from whistlebook.operators.pages.history import status_observations
 from whistlebook.sources.lookups import key_filter
 from whistlebook.sources.scratch import materialize
 from whistlebook.sources.tables import Change
-from whistlebook.streaming.base import TableStreamJob, first_sightings
+from whistlebook.streaming.base import COHORT, KeyedStreamJob, TableStreamJob, first_sightings
 
 _OUTCOMES = ("n_network_failures", "n_http_errors", "n_next_data", "n_other_json", "n_no_json")
 
+_TIMES = "listed_at timestamp_ltz, captured_at timestamp_ltz"
 _MICROSECOND = timedelta(microseconds=1)
 _CAPTURE_WINDOW = timedelta(days=discovery.DEFAULT_LOOKBACK_DAYS) // _MICROSECOND
 _SECOND = timedelta(seconds=1) // _MICROSECOND
@@ -51,7 +52,7 @@ class FetchHealth(TableStreamJob):
         change.upsert("hours", corrected_tallies(self.stored("hours"), ["hour_start"], added), ["hour_start"])
 
 
-class CaptureDelay(TableStreamJob):
+class CaptureDelay(KeyedStreamJob):
     """Pairs each match's first listing as played with the first fetch of its finished page within the lookback.
 
     Either stream may run behind the other, and a late listing moves the window. So all listings and captures are
@@ -60,30 +61,29 @@ class CaptureDelay(TableStreamJob):
 
     reads = ("result_pages", "match_responses")
     schemas = {
-        "delays": "slug string, listed_at timestamp_ltz, captured_at timestamp_ltz, delay_seconds bigint",
-        "sightings": "url string, slug string, listed_at timestamp_ltz, captured_at timestamp_ltz",
+        "delays": f"slug string, {_TIMES}, delay_seconds bigint, {COHORT} string",
+        "sightings": f"url string, slug string, {_TIMES}, {COHORT} string",
     }
-    lookup_columns = ("url", "slug")
+    key, lookup_columns = "url", ("url", "slug")
 
-    def prepare(self, result_pages: DataFrame, responses: DataFrame) -> DataFrame:
+    def observe(self, result_pages: DataFrame, responses: DataFrame) -> DataFrame:
         listed = discovery.list_round_matches(discovery.read_pages(result_pages), "fetched_at")
         listings = discovery.filter_played(listed).select("url", "slug", F.col("fetched_at").alias("listed_at"))
         finished = status_observations(responses).where(F.col("status") == PLAYED)
         captures = finished.select("url", F.col("fetched_at").alias("captured_at"))
         return listings.unionByName(captures, allowMissingColumns=True)
 
-    def apply(self, batch: DataFrame, change: Change) -> None:
-        stored = self.stored("sightings").where(key_filter(batch, "url"))
-        known = lookup_join(stored, batch.select("url").distinct(), ["url"], "semi")
-        sightings = known.unionByName(batch)
+    def revise(self, rows: DataFrame, history: Column, change: Change) -> None:
+        stored = self.stored("sightings").where(history & key_filter(rows, "url"))
+        sightings = lookup_join(stored, rows.select("url").distinct(), ["url"], "semi").unionByName(rows)
         listings = sightings.dropna(subset="slug").groupBy("url", "slug").agg(F.min("listed_at").alias("listed_at"))
         wait = F.unix_micros("captured_at") - F.unix_micros("listed_at")
         delays = (
-            lookup_join(sightings.select("url", "captured_at"), listings, ["url"])
-            .groupBy("slug", "listed_at")
+            lookup_join(sightings.select("url", "captured_at", COHORT), listings, ["url"])
+            .groupBy("slug", "listed_at", COHORT)
             .agg(F.min(F.when(wait.between(0, _CAPTURE_WINDOW), F.col("captured_at"))).alias("captured_at"))
-            .withColumn("delay_seconds", F.floor(wait / _SECOND))
+            .select("slug", "listed_at", "captured_at", F.floor(wait / _SECOND).alias("delay_seconds"), COHORT)
         )
         delays = materialize(delays, "delays")
-        change.merge("delays", delays, withdrawn=delays.select("slug"), among=key_filter(delays, "slug"))
-        change.append("sightings", batch.distinct())
+        change.merge("delays", delays, withdrawn=delays.select("slug"), among=history & key_filter(delays, "slug"))
+        change.append("sightings", rows)

@@ -16,7 +16,7 @@ from whistlebook.operators.warehouse.sections import is_card, is_penalty, is_rev
 from whistlebook.sources.lookups import key_filter
 from whistlebook.sources.scratch import materialize
 from whistlebook.sources.tables import Change
-from whistlebook.streaming.base import TableStreamJob, first_sightings
+from whistlebook.streaming.base import COHORT, KeyedStreamJob, TableStreamJob, first_sightings
 
 _REFEREE_SEASON = ("arbitro_principal_nombre", "temporada_opta_id")
 _TOTALS_SCHEMA = (
@@ -42,7 +42,7 @@ class NewIncidents(TableStreamJob):
         change.append("incidents", batch)
 
 
-class StatusChanges(TableStreamJob):
+class StatusChanges(KeyedStreamJob):
     """Keeps the moments at which each match was first seen in a new status.
 
     A late response takes its place among the earlier ones, so it can add a change or undo one. Each batch therefore
@@ -51,27 +51,30 @@ class StatusChanges(TableStreamJob):
 
     reads = ("match_responses",)
     schemas = {
-        "changes": "url string, seq bigint, changed_at timestamp_ltz, previous_status string, status string",
-        "observations": "url string, fetched_at timestamp_ltz, seq bigint, status string",
+        "changes": (
+            f"url string, seq bigint, changed_at timestamp_ltz, previous_status string, status string, {COHORT} string"
+        ),
+        "observations": f"url string, fetched_at timestamp_ltz, seq bigint, status string, {COHORT} string",
     }
-    lookup_columns = ("url",)
+    key, lookup_columns = "url", ("url",)
 
-    def prepare(self, responses: DataFrame) -> DataFrame:
-        return first_sightings(status_observations(responses))
+    def observe(self, responses: DataFrame) -> DataFrame:
+        return status_observations(responses)
 
-    def apply(self, batch: DataFrame, change: Change) -> None:
-        oldest_new = batch.groupBy("url").agg(F.min("fetched_at").alias("since"))
-        same_pages = key_filter(batch, "url")
-        known = lookup_join(self.stored("observations").where(same_pages), oldest_new, ["url"])
+    def revise(self, rows: DataFrame, history: Column, change: Change) -> None:
+        pages = rows.groupBy("url", COHORT).agg(F.min("fetched_at").alias("since"))
+        same_pages = history & key_filter(rows, "url")
+        known = lookup_join(self.stored("observations").where(same_pages), pages.drop(COHORT), ["url"])
         reopened = known.where("fetched_at >= since").drop("since")
         last_settled = latest_per(known.where("fetched_at < since"), ["url"]).drop("since")
-        changes = status_changes(batch.unionByName(reopened).unionByName(last_settled))
+        changes = status_changes(rows.unionByName(reopened).unionByName(last_settled).drop(COHORT))
         unsettled = changes.join(last_settled, "seq", "anti").select(*changes.columns)
+        unsettled = lookup_join(unsettled, pages.drop("since"), ["url"])
         change.merge("changes", unsettled, withdrawn=reopened.select("url", "seq"), among=same_pages)
-        change.append("observations", batch)
+        change.append("observations", rows)
 
 
-class RefereeTotals(TableStreamJob):
+class RefereeTotals(KeyedStreamJob):
     """Keeps card and overturn totals per referee and season, from the latest fetch of each match.
 
     What each match contributes is stored too, so that a newer fetch can take it back.
@@ -82,12 +85,12 @@ class RefereeTotals(TableStreamJob):
         "totals": _TOTALS_SCHEMA,
         "contributions": (
             f"partido_natural_key string, recency struct<fetched_at timestamp_ltz, seq bigint>, "
-            f"share struct<{_TOTALS_SCHEMA}>"
+            f"share struct<{_TOTALS_SCHEMA}>, {COHORT} string"
         ),
     }
-    lookup_columns = ("partido_natural_key",)
+    key, lookup_columns = "partido_natural_key", ("partido_natural_key",)
 
-    def prepare(self, responses: DataFrame) -> DataFrame:
+    def observe(self, responses: DataFrame) -> DataFrame:
         def cards(card_type: str) -> Column:
             return count_where("events", lambda event: is_card(event, card_type))
 
@@ -107,14 +110,13 @@ class RefereeTotals(TableStreamJob):
             share.alias("share"),
         )
 
-    def apply(self, batch: DataFrame, change: Change) -> None:
-        key = "partido_natural_key"
-        same_matches = key_filter(batch, key)
-        stored = self.stored("contributions").where(same_matches).toDF(key, "old_recency", "old_share")
-        offered = first_per(batch, [key], [F.desc("recency")]).join(stored, key, "left")
+    def revise(self, rows: DataFrame, history: Column, change: Change) -> None:
+        key, same_matches = self.key, history & key_filter(rows, self.key)
+        stored = self.stored("contributions").where(same_matches).drop(COHORT).toDF(key, "old_recency", "old_share")
+        offered = first_per(rows, [key], [F.desc("recency")]).join(stored, key, "left")
         updates = materialize(offered.where("old_recency IS NULL OR old_recency < recency"), "updates")
         superseded = updates.where(F.col("old_recency").isNotNull())
-        change.merge("contributions", updates.select(*batch.columns), superseded.select(key), among=same_matches)
+        change.merge("contributions", updates.select(*rows.columns), superseded.select(key), among=same_matches)
 
         differences = net_counts(_REFEREE_SEASON, updates.select("share.*"), superseded.select("old_share.*")).dropna()
         totals = corrected_tallies(self.stored("totals"), _REFEREE_SEASON, differences)
