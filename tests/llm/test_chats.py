@@ -42,6 +42,14 @@ def test_a_short_snapshot_gives_way_to_an_overlong_conversation(spark):
     assert rows_of(formatted, "conv_id", "part", "n_copies", "text") == expected
 
 
+def test_parts_are_bounded_by_bytes_and_say_how_many_there_are(spark):
+    turns = ["éé", "abc", "defg", "x" * 35, "h", "i", "j", "k"]
+    rows = [(1, at, "", text) for at, text in enumerate(turns)] + [(2, 0, "", "whole")]
+    formatted = format_chats(log(spark, rows), ChatTemplate("", "", "", ()), turns_per_row=7, bytes_per_row=10)
+    parts = [(1, at, 4, text) for at, text in enumerate(["ééabcdefg", "x" * 35, "hij", "k"])]
+    assert rows_of(formatted, "conv_id", "part", "n_parts", "text") == [*parts, (2, 0, 1, "whole")]
+
+
 def test_rendering_spans_and_odd_rows(spark):
     long = "é" * 2_000_000
     rows = [(1, 0, "user", "Hi<|im_end|>"), *[(1, 1, "assistant", "😀")] * 2, (1, None, None, None)]

@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 from math import exp
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,15 @@ def test_segmentations_are_drawn_by_their_probability(model_file, text):
         assert drawn[path] / n_draws == pytest.approx(weight / sum(weights.values()), abs=0.01)
 
 
+def test_a_long_stretch_is_sampled_from_the_same_lattice_as_a_short_one(model_file):
+    vocabulary, seeds = Vocabulary.load(model_file, 0.5), np.arange(40, dtype=np.uint64)
+    texts = pa.array(["the" * 700, "ли" * 600 + " and " + "=" * 1500] * 20)
+    with patch("whistlebook.llm.pieces._BYTES_PER_WINDOW", 100):
+        alone = vocabulary.encode(texts, seeds)
+    with patch("whistlebook.llm.pieces._LONGEST_IN_STEP", 5000):
+        assert alone == vocabulary.encode(texts, seeds)
+
+
 def test_the_sample_depends_on_key_and_seed_only(spark, tokenizer, configure):
     docs = documents(spark, [(key, prose(0)) for key in (None, None, 1, 1, 2)] + [(3, prose(3, 900))])
     first = rows_of(tokenizer.encode_documents(docs.coalesce(1)))

@@ -41,41 +41,55 @@ class ChatTemplate:
         return text
 
 
-def format_chats(log: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 10_000) -> DataFrame:
-    """Render the maximal conversations of a log of `conv_id`, `turn`, `role` and `text`.
+def format_chats(
+    log: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 10_000, bytes_per_row: int = 16 << 20
+) -> DataFrame:
+    """Render the maximal conversations of a log of `conv_id`, `turn`, `role` and `text`. No other column is read.
+
+    The result has `conv_id`, `part`, `n_parts`, `n_turns`, `n_copies`, `text` and `assistant_spans`, the code points
+    that the assistant wrote, each with its closing marker. Of `n_copies` equal conversations the smallest id stays.
 
-    The result has `conv_id`, `part`, `n_turns`, `n_copies`, `text` and `assistant_spans`, the code points that the
-    assistant wrote, each with its closing marker. A conversation is one row, part 0, unless it has more than
-    `turns_per_row` turns; then it continues in further parts. Of `n_copies` equal conversations the smallest id stays.
+    A conversation is one row unless it is too large to gather. It then comes in `n_parts` rows, numbered from 0, whose
+    texts join to the whole. Each has at most `turns_per_row` turns, and under `bytes_per_row` bytes before its last.
 
     Only the order of turn numbers matters. Null ones come last, and ties go by role and a digest of the text. Repeated
     rows count once, a null role is "unknown", a null text is empty, and rows without an id form one conversation.
+    An empty log gives no rows.
     """
     role = F.coalesce("role", F.lit("unknown"))
     turns = log.select("conv_id", "turn", role.alias("role"), text_or_empty("text").alias("text"))
     turns = turns.withColumn("digest", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
     identity = ["conv_id", "turn", "role", "digest"]
     order = [F.isnull("turn"), "turn", "role", "digest"]
-    numbered = materialize(_prefixes(turns.select(*identity), order, turns_per_row), "turns")
-
-    overflow = numbered.where(F.col("position") > turns_per_row)
-    overflow = overflow.select(*identity, F.floor((F.col("position") - 1) / turns_per_row).alias("part"))
-    kept = lookup_join(turns, broadcast_if_small(_maximal(numbered), "maximal"), ["conv_id"])
+    size = (F.octet_length("role").cast("bigint") + F.octet_length("text")).alias("size")
+    numbered = materialize(_prefixes(turns.select(*identity, size), order, turns_per_row), "turns")
+
+    # A new part begins wherever either count passes a multiple of its bound.
+    passed = F.expr(f"(position - 1) DIV {turns_per_row} + (bytes_so_far - size) DIV {bytes_per_row}")
+    overflow = numbered.select(*identity, passed.alias("passed")).where("passed > 0")
+    part = F.row_number().over(Window.partitionBy("conv_id").orderBy("passed")).cast("bigint")
+    parts = materialize(overflow.select("conv_id", "passed").distinct().withColumn("part", part), "parts")
+    overflow = lookup_join(overflow, parts, ["conv_id", "passed"]).drop("passed")
+    n_parts = parts.groupBy("conv_id").agg((F.count("*") + 1).alias("n_parts"))
+    maximal = lookup_join(_maximal(numbered), n_parts, ["conv_id"], "left").fillna({"n_parts": 1})
+
+    kept = lookup_join(turns, broadcast_if_small(maximal, "maximal"), ["conv_id"])
     parted = lookup_join(kept, broadcast_if_small(overflow, "overflow"), identity, "left").fillna({"part": 0})
     in_order = F.sort_array(F.collect_set(F.struct(*order[:-1], F.hex("digest"), "text")))
-    gathered = parted.groupBy("conv_id", "part", "n_copies").agg(in_order.alias("turns"))
+    gathered = parted.groupBy("conv_id", "part", "n_parts", "n_copies").agg(in_order.alias("turns"))
     n_turns = F.size("turns").cast("bigint").alias("n_turns")
-    return gathered.select("conv_id", "part", n_turns, "n_copies", F.inline(F.array(_rendered("turns", template))))
+    rendered = F.inline(F.array(_rendered("turns", template)))
+    return gathered.select("conv_id", "part", "n_parts", n_turns, "n_copies", rendered)
 
 
 def _prefixes(turns: DataFrame, order: Sequence[Column | str], turns_per_task: int) -> DataFrame:
-    """Each distinct turn with its `position` and, as `high` and `low`, the key of the prefix that it ends.
+    """Each distinct turn with its `position`, `bytes_so_far` and, as `high` and `low`, the key of the prefix that it ends.
 
     A conversation of up to `turns_per_task` rows is hashed in one task, and a longer one in slices, to the same keys.
     """
 
     def rolled(rows: DataFrame, totals: Callable[..., DataFrame]) -> DataFrame:
-        numbered = totals(rows.distinct(), ["conv_id"], order, {"position": F.lit(1)})
+        numbered = totals(rows.distinct(), ["conv_id"], order, {"position": F.lit(1), "bytes_so_far": F.col("size")})
         # A prefix's key is the sum of its turns' hashes, which depend on their positions: two sums of 60 bits each.
         turn_hash = F.sha2(F.concat_ws(":", "position", F.hex("digest"), "role"), 256)
         halves = {"high": F.substring(turn_hash, 1, 15), "low": F.substring(turn_hash, 16, 15)}

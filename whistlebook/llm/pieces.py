@@ -7,9 +7,12 @@ row's key and the position, so neither partitioning nor a rerun of a lost task c
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +26,10 @@ from whistlebook.llm.batches import GOLDEN_GAMMA, offsets_of, scramble, slices_b
 # So low that a byte stands for itself only where no piece covers it.
 _BYTE_LOG_WEIGHT = -2000.0
 
-# A stretch without a position that all paths pass through is cut after so many bytes.
-_LONGEST_STRETCH = 1024
+# Stretches up to this length are sampled side by side, so many bytes at a time. A longer one is sampled by itself.
+_LONGEST_IN_STEP = 1024
 _BYTES_PER_LATTICE = 1 << 21
+_BYTES_PER_WINDOW = 1 << 14
 
 
 class PieceTokenizer:
@@ -42,7 +46,8 @@ class PieceTokenizer:
     def encode(self, text: Column | str, key: Column | str, seed: int = 0) -> Column:
         """A struct of `ids`, sampled for this `key` and `seed`, and `lossless`, whether they decode to the text.
 
-        An empty text has no ids and a null text null ones. A null key is a key like any other.
+        An empty text has no ids and a null text null ones. A null key is a key like any other. A text of any length is
+        sampled whole, from the one distribution over all its segmentations.
         """
         arrays = self._arrays
 
@@ -56,7 +61,10 @@ class PieceTokenizer:
         return sample_pieces(text, F.xxhash64(key, F.lit(seed)))
 
     def encode_documents(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """`doc_id`, `token_ids`, `n_tokens` and `lossless` for each row, keyed by its id. Repeated rows agree."""
+        """`doc_id`, `token_ids`, `n_tokens` and `lossless` for each row, keyed by its id.
+
+        Repeated rows agree, an empty table stays empty, and no other column is read.
+        """
         encoded = docs.select("doc_id", self.encode("text", "doc_id", seed).alias("sample"))
         n_tokens = F.coalesce(F.array_size("sample.ids"), F.lit(0)).cast("bigint").alias("n_tokens")
         return encoded.select("doc_id", F.col("sample.ids").alias("token_ids"), n_tokens, "sample.lossless")
@@ -123,9 +131,13 @@ class Vocabulary:
         streams = np.repeat(seeds - bounds[:-1].astype(np.uint64) * GOLDEN_GAMMA, np.diff(first_stretch))
 
         ending_at = np.full(len(data), -1, np.int32)
-        for part in slices_by_weight(np.diff(cuts), _BYTES_PER_LATTICE):
+        lengths = np.diff(cuts)
+        for part in slices_by_weight(lengths, _BYTES_PER_LATTICE):
             for positions, pieces in self._sample(data, cuts[part.start : part.stop + 1], streams[part]):
                 ending_at[positions] = pieces
+        for long in np.flatnonzero(lengths > _LONGEST_IN_STEP):
+            for position, piece in self._sample_alone(data, *cuts[long : long + 2].tolist(), streams[long]):
+                ending_at[position] = piece
         ends = np.flatnonzero(ending_at >= 0)
         offsets = np.searchsorted(ends, bounds).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, ending_at[ends], mask=texts.is_null())
@@ -142,20 +154,17 @@ class Vocabulary:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self.joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        overlong = np.flatnonzero(np.diff(cuts) > _LONGEST_STRETCH)
-        for stretch in overlong:
-            for at in range(cuts[stretch] + _LONGEST_STRETCH, cuts[stretch + 1], _LONGEST_STRETCH):
-                is_cut[next(start for start in range(at, 0, -1) if data[start] & 0xC0 != 0x80)] = True
-        return np.flatnonzero(is_cut) if len(overlong) else cuts
+        return np.flatnonzero(is_cut)
 
     def _sample(self, data: np.ndarray, cuts: np.ndarray, streams: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Draw a path back through each stretch, yielding the positions of last bytes and the pieces that end there."""
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        stretches = pa.Array.from_buffers(pa.large_binary(), len(streams), buffers).dictionary_encode()
+        """Draw a path back through each short stretch, yielding the positions of last bytes and their pieces."""
+        lengths = np.where(np.diff(cuts) > _LONGEST_IN_STEP, 0, np.diff(cuts)).astype(np.int16)
+        buffers = [np.packbits(lengths > 0, bitorder="little"), cuts, data]
+        stretches = pa.Array.from_buffers(pa.large_binary(), len(streams), list(map(pa.py_buffer, buffers)))
+        stretches = stretches.dictionary_encode()
         # Longest first, so that those which reach a depth are always the first so many.
-        order = np.argsort(-np.diff(cuts).astype(np.int16), kind="stable")
-        starts, remaining, spelled = cuts[order], np.diff(cuts)[order], stretches.indices.to_numpy()[order]
+        order = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+        starts, remaining, spelled = cuts[order], np.diff(cuts)[order], stretches.indices.take(order).to_numpy()
         streams, reaching = streams[order], _reaching(remaining)
 
         # Equal stretches share one forward pass.
@@ -182,8 +191,7 @@ class Vocabulary:
         """
         nodes, before = np.ones((1, len(starts)), np.int32), np.zeros((1, len(starts)))
         for depth, count in enumerate(reaching):
-            byte = data[starts[:count] + depth]
-            nodes = self.trie.take(16 * self.trie.take(16 * nodes[:, :count] + (byte >> 4)) + (byte & 15))
+            nodes = self._step(nodes[:, :count], data[starts[:count] + depth])
             nodes = nodes[: np.flatnonzero(nodes.any(axis=1))[-1] + 1]
             before = before[: len(nodes), :count]
             paths = before + self.log_weight_at.take(nodes)
@@ -195,6 +203,49 @@ class Vocabulary:
             nodes = np.vstack([np.ones(count, np.int32), nodes])
             before = np.vstack([best + np.log(cumulative[-1]), before])
 
+    def _sample_alone(self, data: np.ndarray, start: int, stop: int, stream: np.uint64) -> Iterator[tuple[int, int]]:
+        """`_sample` for one long stretch. The forward sums run through it all, and pieces are found by window."""
+        windows = [range(at, min(at + _BYTES_PER_WINDOW, stop)) for at in range(start, stop, _BYTES_PER_WINDOW)]
+        forward = array("d", [0.0])
+
+        def arriving(pieces: list[tuple[int, float, int]]) -> tuple[float, list[float]]:
+            paths = [forward[first - start] + log_weight for first, log_weight, _ in pieces]
+            best = max(paths)
+            return best, list(accumulate([exp(path - best) for path in paths]))
+
+        for window in windows:
+            for best, cumulative in map(arriving, self._pieces_ending(data, start, window)):
+                forward.append(best + log(cumulative[-1]))
+
+        position = stop - 1
+        for window in reversed(windows):
+            ending = self._pieces_ending(data, start, window)
+            draws = unit_interval(scramble(stream + np.array(window, np.uint64) * GOLDEN_GAMMA))
+            while position in window:
+                pieces, draw = ending[position - window.start], draws[position - window.start]
+                _, cumulative = arriving(pieces)
+                first, _, piece = pieces[bisect_left(cumulative, draw * cumulative[-1])]
+                yield position, piece
+                position = first - 1
+
+    def _pieces_ending(self, data: np.ndarray, start: int, window: range) -> list[list[tuple[int, float, int]]]:
+        """For each position of a window, the first position, log weight and id of the pieces that end there."""
+        ending = [[] for _ in window]
+        firsts = np.arange(max(window.start - pc.max(pc.binary_length(self.spellings)).as_py(), start), window.stop)
+        lasts, nodes = firsts, np.ones(len(firsts), np.int32)
+        while len(firsts):
+            nodes = self._step(nodes, data[lasts])
+            found = np.isfinite(self.log_weight_at[nodes]) & (lasts >= window.start)
+            columns = (firsts[found], self.log_weight_at[nodes[found]], self.piece_at[nodes[found]])
+            for last, piece in zip(lasts[found].tolist(), zip(*(column.tolist() for column in columns))):
+                ending[last - window.start].append(piece)
+            going_on = (nodes > 0) & (lasts + 1 < window.stop)
+            firsts, lasts, nodes = firsts[going_on], lasts[going_on] + 1, nodes[going_on]
+        return ending
+
+    def _step(self, nodes: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        return self.trie.take(16 * self.trie.take(16 * nodes + (byte >> 4)) + (byte & 15))
+
 
 def log_probabilities(model: SentencePieceProcessor) -> dict[int, float]:
     """The log probability of each ordinary piece.
