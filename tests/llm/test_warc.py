@@ -1,11 +1,13 @@
 """WARC archives. The damage here is done on purpose, for the test."""
 
 import gzip
+import random
 import tracemalloc
 import zlib
 from base64 import b32encode
 from hashlib import sha1
 from itertools import accumulate
+from unittest.mock import patch
 
 import pytest
 
@@ -13,6 +15,7 @@ from tests.compare import in_order, rows_of
 from tests.llm.texts import prose, with_clashes, write_tables
 from whistlebook.llm import warc
 from whistlebook.llm.corpus import read_table
+from whistlebook.llm.paged_bytes import PAGE_BYTES, PagedBytes
 from whistlebook.llm.queries import archive_round_trip
 from whistlebook.llm.warc_format import gzip_member, record_bytes, salvage
 from whistlebook.operators.generic.skew import BROADCAST_LIMIT
@@ -48,12 +51,26 @@ def test_round_trip_with_revisits(spark, corpus_dir, tmp_path):
 def test_revisits_get_their_payload_back_with_repeated_rows_and_null_ids(spark, tmp_path, configure):
     configure({BROADCAST_LIMIT: "0"})
     rows = [(None, "a", "same"), (1, "b", "same"), (2, "c", "same"), (2, "c", "same"), (None, "d", "other")]
-    warc.write_archives(pages(spark, rows), tmp_path / "out", records_per_archive=2)
+    warc.write_archives(pages(spark, rows), tmp_path / "out", archive_bytes=1000)
     resolved = warc.resolve_revisits(warc.read_archives(spark, tmp_path / "out"))
     kinds = ["revisit", "revisit", "response", "response", "response"]
     assert rows_of(resolved, "url", "record_type", "payload") == [
         (url, kind, html.encode()) for (_, url, html), kind in zip(rows, kinds)
     ]
+    assert resolved.select("record_id").distinct().count() == len(rows)
+
+
+@pytest.mark.parametrize("schemes", [{"file": "file"}, {}], ids=["known file system", "unknown file system"])
+def test_files_roll_by_bytes_and_are_read_alike_whole_and_as_streams(spark, tmp_path, schemes):
+    draw, folder, limit = random.Random(0), tmp_path / "100% of the pages", 300_000
+    rows = [(at, None, draw.randbytes(200_000 if at % 50 == 0 else 5000).hex()) for at in range(300)]
+    with patch.object(warc, "_ARROW_SCHEMES", schemes):
+        warc.write_archives(pages(spark, rows).coalesce(1), folder, archive_bytes=limit)
+        whole, streamed = warc.read_archives(spark, folder), warc.read_archives(spark, folder, held_bytes=0)
+    assert rows_of(streamed) == rows_of(whole)
+    assert rows_of(streamed, "payload") == sorted((html.encode(),) for _, _, html in rows)
+    assert max(in_order(streamed, "start"))[0] < limit
+    assert 8 < len(list(folder.glob("*.warc.gz" if schemes else "*.txt"))) < 20
 
 
 def test_no_pages(spark, tmp_path):
@@ -67,7 +84,8 @@ def test_damage_at_any_byte_costs_at_most_its_own_record(pack):
     for at in range(1, len(middle)):
         for damaged in (middle[:at], middle[at:], middle[:at] + bytes([middle[at] ^ 0x55]) + middle[at + 1 :]):
             found = list(salvage(data := first + damaged + last))
-            assert [stretch.start for stretch in found] + [len(data)] == [0] + [stretch.end for stretch in found]
+            tiles = [stretch for stretch in found if not (stretch.record and stretch.fault)]
+            assert [stretch.start for stretch in tiles] + [len(data)] == [0] + [stretch.end for stretch in tiles]
             assert [stretch.record.block for stretch in found if stretch.record] in (blocks, blocks[::2])
             assert found[-1].start == len(first + damaged)
 
@@ -84,7 +102,7 @@ def test_gaps_are_reported_with_their_bytes(spark, tmp_path):
     assert rows_of(records.where("record_type = 'gap'"), "start", "end", "fault", "payload") == [
         (starts[at], starts[at + 1], fault, parts[at]) for at, fault in faults.items()
     ]
-    assert rows_of(records.dropna(subset="record_id"), "record_id") == [(f"<urn:test:{n}>",) for n in (0, 2, 4, 6, 7)]
+    assert rows_of(records.where("fault IS NULL"), "record_id") == [(f"<urn:test:{n}>",) for n in (0, 2, 4, 6, 7)]
 
 
 @pytest.mark.parametrize("level", [0, 6])
@@ -109,17 +127,58 @@ def test_records_saved_from_a_damaged_member_need_a_digest_and_are_marked(spark,
 
 def test_a_large_member_is_read_in_little_memory_and_its_gap_keeps_only_its_own_bytes():
     block = record(1) + b" ".join(b"%d" % number for number in range(20_000))
-    packed = gzip.compress(record(0, block) * 600 + b"junk" + record(0, block), 1)
+    packed = gzip.compress(record(0, block) + b"junk" + record(0, block) * 600, 1)
     tracemalloc.start()
     try:
         found = [stretch.record.block == block if stretch.record else stretch.unread for stretch in salvage(packed)]
         peak = tracemalloc.get_traced_memory()[1]
     finally:
         tracemalloc.stop()
-    assert found == [True] * 600 + [b"junk", True]
+    assert found == [True, b"junk"] + [True] * 600
     assert peak < 600 * len(block) / 3
 
 
+@pytest.mark.parametrize("spoil", [lambda member: member[:-30], lambda member: member[:-60] + bytes(60)])
+def test_a_lone_survivor_of_a_damaged_member_is_returned_with_its_fault(spoil):
+    gap, saved = salvage(spoil(gzip_member(record(0) + record(1))))
+    assert (saved.record.headers["warc-record-id"], saved.fault) == ("<urn:test:0>", gap.fault)
+
+
+@pytest.mark.parametrize("offset", range(-10, 2))
+def test_a_record_is_found_on_the_seam_of_two_pages(offset):
+    *gaps, found = salvage(b"x" * (PAGE_BYTES + offset) + record(0))
+    assert found.record and found.start == sum(len(gap.unread) for gap in gaps) == PAGE_BYTES + offset
+
+
+def test_a_gigabyte_with_damage_is_read_in_little_memory():
+    page = zlib.compress(record(0, bytes(PAGE_BYTES - 1000)), 0, 31).ljust(PAGE_BYTES)
+    archive = PagedBytes(1 << 30, lambda number: page[:9000] + bytes([number == 300]) + page[9001:])
+    tracemalloc.start()
+    try:
+        found = [stretch.start // PAGE_BYTES for stretch in salvage(archive) if stretch.record]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [number for number in range(archive.size // PAGE_BYTES) if number != 300]
+    assert peak < 12 * PAGE_BYTES
+
+
+@pytest.mark.parametrize("false_start", [b"\x1f\x8b\x08", b"\x1f\x8b\x08\x08", b"WARC/1.1\r\nA: b\r\n"])
+def test_false_headers_cost_work_in_proportion(false_start):
+    def bytes_read(n_headers):
+        data, sizes = PagedBytes.of(false_start * n_headers + b"\0" * 20 + record(0)), []
+
+        def noting_the_size(start, stop):
+            sizes.append(len(part := PagedBytes.read(data, start, stop)))
+            return part
+
+        data.read = noting_the_size
+        assert [bool(stretch.record) for stretch in salvage(data)] == [False, True]
+        return sum(sizes)
+
+    assert bytes_read(20_000) < 2.1 * bytes_read(10_000)
+
+
 def test_members_nested_without_end_are_a_gap():
     nested = record(0)
     for _ in range(1500):

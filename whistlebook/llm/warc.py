@@ -1,28 +1,34 @@
 """Writing pages as WARC archives, and reading archives back past any damage.
 
-Spark's own writer and reader move the bytes, so archives can lie on any file system that Hadoop reaches, and a task
-that is lost or run twice leaves no partial file.
+Spark's own writer moves the bytes, so archives can lie on any file system that Hadoop reaches, and a task that is lost
+or run twice leaves no partial file. Spark can neither name a file nor read one in parts, so tasks do these two things
+through PyArrow's file systems. The driver touches no archive.
 """
 
 from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from itertools import chain
 from string import punctuation
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from whistlebook.llm.frames import text_or_empty
+from whistlebook.llm.paged_bytes import PAGE_BYTES, PagedBytes
 from whistlebook.llm.warc_format import Stretch, digest_of, gzip_member, record_bytes, salvage
-from whistlebook.operators.generic.skew import broadcast_if_small, first_per, lookup_join
+from whistlebook.operators.generic.sequences import number_rows
+from whistlebook.operators.generic.skew import broadcast_and_measure, first_per, lookup_join
 from whistlebook.sources.folder import Folder
+from whistlebook.sources.scratch import materialize
 
 GAP = "gap"
 
@@ -33,56 +39,65 @@ _ROWS = (
     "refers_to string, payload binary, payload_bytes bigint, payload_digest string, fault string"
 )
 _BYTES_PER_BATCH = 4 << 20
+_LINES_PER_ARCHIVE = 1024
+
+# PyArrow's names for the file systems that both it and Hadoop know, by Hadoop's.
+_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+_AS_SPARK_NAMES_THEM = "part-*-c[0-9]*.txt"
 
 
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: datetime | None = None, records_per_archive: int = 2000
+    pages: DataFrame, folder: str, captured_at: datetime | None = None, archive_bytes: int = 1 << 30
 ) -> None:
     """Write one record per row of `page_id`, `url` and `html` to .warc.gz files in `folder`, which must be new.
 
-    The payload is the html in UTF-8, empty for null. Of pages with equal payloads, the one with the largest id is a
-    response and the others are revisits of it. A repeated row is written each time, a null id ranks lowest, and a null
-    URL is written as about:blank.
+    A file has at most `archive_bytes` before its last record. On a file system that PyArrow does not know, the files
+    keep Spark's suffix, .txt, under which `read_archives` finds them too.
+
+    The payload is the whole html in UTF-8, empty for null. Of pages with equal payloads, the one with the largest id is
+    a response and the others are revisits of it. A repeated row is written each time, under a record id of its own. A
+    null id ranks lowest, and a null URL is written as about:blank. No other column is read, and an empty table gives no
+    record.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    payload = text_or_empty("html").cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("content"))
-
-    # Revisits are found on ids and digests alone, and joined by id, so that a common payload makes no hot key.
-    keys = rows.select("page_id", "content").distinct()
-    responses = keys.groupBy("content").agg(F.max("page_id").alias("response"))
-    revisits = lookup_join(keys, responses, ["content"]).where(~F.col("page_id").eqNullSafe(F.col("response")))
-    marked = lookup_join(rows, broadcast_if_small(revisits, "revisits"), ["page_id", "content"], "left")
+    line_bytes = max(archive_bytes // _LINES_PER_ARCHIVE, min(archive_bytes, 1 << 16))
 
     def pack_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = (gzip_member(_page_record(date, **page)) for batch in batches for page in batch.to_pylist())
+        return (pa.record_batch({"line": pa.array([line], pa.binary())}) for line in _lines(members, line_bytes))
+
+    def name_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            members = [_as_line(gzip_member(_page_record(date, **page))) for page in batch.to_pylist()]
-            yield pa.record_batch({"member": pa.array(members, pa.binary())})
+            for files, path in map(_located, batch["path"].to_pylist()):
+                _rename(files, path, path.removesuffix(".txt") + ".warc.gz")
+            yield batch
 
-    lines = marked.mapInArrow(pack_records, "member binary").select(F.col("member").cast("string"))
-    lines.write.option("maxRecordsPerFile", records_per_archive).text(str(folder), "none", lineSep="\0")
-    written = Folder(pages.sparkSession, folder)
-    for name in written.names():
-        if name.endswith(".txt"):
-            written.rename(name, name.removesuffix(".txt") + ".warc.gz")
+    lines = _with_revisits(pages).mapInArrow(pack_records, "line binary").select(F.col("line").cast("string"))
+    lines.write.option("maxRecordsPerFile", archive_bytes // line_bytes).text(str(folder), "none", lineSep="\0")
+    if _arrow_knows(pages.sparkSession, folder):
+        # The names are written down first, since a task that is run again could not list a file that has been renamed.
+        names = materialize(_files(pages.sparkSession, folder, _AS_SPARK_NAMES_THEM).select("path"), "archives")
+        names.mapInArrow(name_archives, names.schema).write.save(format="noop", mode="append")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, held_bytes: int = 16 << 20) -> DataFrame:
     """One row per record of the .warc and .warc.gz files at `path`, and one of type "gap" per unreadable stretch.
 
     Each has its `archive` and its bytes there, from `start` up to `end`. A gap has a `fault`, keeps the quarantined
     bytes as its `payload` and is logged. A record's `payload` is what follows its HTTP headers, as stored. A revisit
     has none, but the size and digest of the one it `refers_to`. A record with a `fault` was saved from a damaged gzip
-    member: its content matches its digest, but nothing vouches for its headers. A task holds one file at a time.
+    member: its content matches its digest, but nothing vouches for its headers.
+
+    A file of over `held_bytes` is read as a stream and may have any size, provided that PyArrow knows its file system.
+    Spark hands the others over whole.
     """
     schema = StructType.fromDDL(_ROWS)
     arrow_schema = to_arrow_schema(schema)
 
     def salvage_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for archive, content in (file for batch in batches for file in zip(batch["path"], batch["content"])):
-            name = archive.as_py()
-            for found in salvage(content.as_py()):
+        for name, content in (file for batch in batches for file in zip(batch["path"].to_pylist(), batch["content"])):
+            for found in salvage(content.as_py()) if content.is_valid else _salvage_stream(name):
                 fields = _record_fields(found) if found.record else _quarantine(name, found)
                 rows.append({"archive": name, "start": found.start, "end": found.end, "fault": found.fault} | fields)
                 size += 500 + len(fields.get("payload", b""))
@@ -91,8 +106,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(str(path))
-    return files.select("path", "content").mapInArrow(salvage_archives, schema)
+    files = _files(spark, path, f"{{*.warc,*.warc.gz,{_AS_SPARK_NAMES_THEM}}}")
+    small, large = files.where(F.col("length") <= held_bytes), files.where(F.col("length") > held_bytes)
+    large = large.withColumn("content", F.lit(None).cast("binary")) if _arrow_knows(spark, path) else large
+    return small.union(large).select("path", "content").mapInArrow(salvage_archives, schema)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -109,16 +126,37 @@ def page_id_of(record_id: Column | str) -> Column:
     return F.regexp_extract(record_id, r"^<urn:page:(-?\d+):", 1).try_cast("bigint")
 
 
+def _with_revisits(pages: DataFrame) -> DataFrame:
+    """The arguments of `_page_record`. Revisits and repeats are found on ids and digests alone.
+
+    They are joined by id, so that a common payload makes no hot key.
+    """
+    payload, key = text_or_empty("html").cast("binary"), ["page_id", "content"]
+    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("content"))
+    keys = rows.groupBy(*key).agg(F.count("*").alias("n_rows"))
+    responses = keys.groupBy("content").agg(F.max("page_id").alias("response"))
+    response = F.when(~F.col("page_id").eqNullSafe(F.col("response")), F.col("response"))
+    special = lookup_join(keys, responses, ["content"]).withColumn("response", response)
+    special = special.where("response IS NOT NULL OR n_rows > 1")
+    special, seen = broadcast_and_measure(special, "revisits", n=F.max("n_rows"))
+    marked = lookup_join(rows, special, key, "left").withColumn("copy", F.lit(1).cast("bigint"))
+    if (seen["n"] or 1) > 1:
+        repeated = marked.where("n_rows > 1").drop("copy").withColumn("arrival", F.monotonically_increasing_id())
+        numbered = number_rows(materialize(repeated, "repeated"), key, ["url", "arrival"], "copy").drop("arrival")
+        marked = marked.where("coalesce(n_rows, 1) = 1").unionByName(numbered)
+    return marked.drop("n_rows")
+
+
 def _page_record(
-    date: str, page_id: int | None, url: str | None, payload: bytes, content: str, response: int | None
+    date: str, page_id: int | None, url: str | None, payload: bytes, content: str, response: int | None, copy: int
 ) -> bytes:
     is_revisit = response is not None
     headers = {
         "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": f"<urn:page:{page_id}:{content[:32]}>",
+        "WARC-Record-ID": f"<urn:page:{page_id}:{content[:32]}:{copy}>",
         "WARC-Date": date,
         "WARC-Target-URI": quote(url, safe=punctuation) if url else "about:blank",
-        "WARC-Refers-To": f"<urn:page:{response}:{content[:32]}>" if is_revisit else None,
+        "WARC-Refers-To": f"<urn:page:{response}:{content[:32]}:1>" if is_revisit else None,
         "WARC-Profile": _SAME_PAYLOAD if is_revisit else None,
         "WARC-Payload-Digest": f"sha1:{digest_of(payload)}",
         "Content-Type": "application/http; msgtype=response",
@@ -126,6 +164,50 @@ def _page_record(
     return record_bytes(headers, _HTTP_HEAD % len(payload) + (b"" if is_revisit else payload))
 
 
+def _files(spark: SparkSession, path: str, names: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", names).load(str(path))
+
+
+def _arrow_knows(spark: SparkSession, path: str) -> bool:
+    return urlsplit(Folder(spark, path).uri).scheme in _ARROW_SCHEMES
+
+
+def _located(name: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a file as Spark lists it, which is with a scheme but without escapes."""
+    scheme, _, rest = name.partition(":")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES[scheme]}:{quote(rest, safe='/:@')}")
+
+
+def _rename(files: FileSystem, path: str, new_path: str) -> None:
+    """Rename a file, unless an earlier attempt of the same task has."""
+    try:
+        files.move(path, new_path)
+    except OSError:
+        if [info.type for info in files.get_file_info([path, new_path])] != [FileType.NotFound, FileType.File]:
+            raise
+
+
+def _salvage_stream(name: str) -> Iterator[Stretch]:
+    files, path = _located(name)
+    with files.open_input_file(path) as file:
+        yield from salvage(PagedBytes(file.size(), lambda page: file.read_at(PAGE_BYTES, page * PAGE_BYTES)))
+
+
+def _lines(members: Iterable[bytes], line_bytes: int) -> Iterator[bytes]:
+    """Members as lines that each stand for up to `line_bytes`, because Spark ends a file by counting lines.
+
+    A larger member is followed by as many empty ones as it takes up further lines.
+    """
+    line, filler = bytearray(), gzip_member(b"")
+    for member in chain(members, [None]):
+        if line and (member is None or len(line) + len(member) > line_bytes):
+            yield _as_line(bytes(line))
+            n_further = 0 if len(line) <= line_bytes else len(line) // max(line_bytes - len(filler), 1)
+            yield from [_as_line(filler)] * n_further
+            line.clear()
+        line += member or b""
+
+
 def _as_line(member: bytes) -> bytes:
     """A member less its final zero byte, which the text writer puts back as the line separator.
 

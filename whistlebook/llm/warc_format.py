@@ -1,4 +1,7 @@
-"""The bytes of WARC files (ISO 28500): writing a record, and reading all records that survive in a damaged file."""
+"""The bytes of WARC files (ISO 28500): writing a record, and reading all records that survive in a damaged file.
+
+Reading holds a few pages of the file and one record at a time, whatever the size of the file or of a gzip member.
+"""
 
 from __future__ import annotations
 
@@ -6,19 +9,21 @@ import re
 import zlib
 from base64 import b32encode
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import suppress
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from hashlib import sha1
-from itertools import chain, islice
 
-_GZIP = zlib.MAX_WBITS | 16
+from whistlebook.llm.paged_bytes import GZIP, PAGE_BYTES, GzipMember, PagedBytes
+
 _MEMBER_START = b"\x1f\x8b\x08"
+_VERSION = b"WARC/1."
 _POSSIBLE_START = re.compile(_MEMBER_START + rb"|WARC/1\.[01]\r\n")
 _HEAD = re.compile(rb"WARC/1\.[01]\r\n((?:[\w-]++:[^\r\n]*+\r\n(?:[ \t][^\r\n]*+\r\n)*+)++)\r\n")
 _REQUIRED = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _END = b"\r\n\r\n"
-_INFLATE_STEP = 1 << 14
-_HELD_BYTES = 4 << 20
+_HEAD_END = re.compile(_END + b"|" + _POSSIBLE_START.pattern)
+
+# Within a gap, a member must show the start of a record within so many bytes, so that a false one costs little.
+_PROBE_BYTES = 1024
 
 
 @dataclass(frozen=True)
@@ -61,102 +66,68 @@ def record_bytes(headers: Mapping[str, object], block: bytes) -> bytes:
 
 def gzip_member(content: bytes) -> bytes:
     """`content` as one gzip member."""
-    return zlib.compress(content, 3, _GZIP)
+    return zlib.compress(content, 3, GZIP)
 
 
-def salvage(data: bytes, gzip_layers: int = 4) -> Iterator[Stretch]:
+def salvage(data: bytes | PagedBytes, gzip_layers: int = 4) -> Iterator[Stretch]:
     """Every record of a file, plain or in gzip members, and every gap between them, in order.
 
     Where a check fails, reading resumes at the next gzip member or version line that passes all checks. The bytes
-    up to there are one gap, with the first fault. All records and gaps within one member have that member's range.
-    Members within members are opened `gzip_layers` deep, and deeper ones are a gap.
+    up to there are one gap, with the first fault; a gap of several pages comes page by page. All that lies within one
+    member has that member's range. Members within members are opened `gzip_layers` deep, and deeper ones are a gap.
 
-    A damaged member of many records, such as a file that was compressed whole and cut short, is a gap too. It is
-    followed by those of its records that still inflate and match their digest, with the gap's range and fault.
+    A damaged member, such as a file that was compressed whole and cut short, is a gap too. It is followed by those of
+    its records that still inflate and match their digest, with the gap's range and fault.
     """
+    data = data if isinstance(data, PagedBytes) else PagedBytes.of(data)
     position, gap_start, fault, broken_members = 0, 0, None, []
 
     def close_gap() -> Iterator[Stretch]:
-        if fault:
-            yield Stretch(gap_start, position, fault=fault, unread=data[gap_start:position])
+        for start in range(gap_start, position, PAGE_BYTES):
+            end = min(start + PAGE_BYTES, position)
+            yield Stretch(start, end, fault=fault, unread=data.read(start, end))
         for start in broken_members:
             yield from (Stretch(gap_start, position, record, fault) for record in _survivors(data, start, position))
 
-    while position < len(data):
-        is_member = gzip_layers > 0 and data.startswith(_MEMBER_START, position)
+    while position < data.size:
+        is_member = gzip_layers > 0 and data.has(_MEMBER_START, position) and (not fault or _promising(data, position))
         try:
             found, end = _read_member(data, position, gzip_layers - 1) if is_member else _read_record(data, position)
         except DamageError as damage:
             fault = fault or str(damage)
             if is_member:
                 broken_members.append(position)
-            resumed = _POSSIBLE_START.search(data, position + 1)
-            position = resumed.start() if resumed else len(data)
+            position = data.find(_POSSIBLE_START, position + 1)
             continue
         yield from close_gap()
-        yield from (replace(inner, start=position, end=end) for inner in found)
+        yield from (Stretch(position, end, inner.record, inner.fault, inner.unread) for inner in found)
         position, gap_start, fault, broken_members = end, end, None, []
     yield from close_gap()
 
 
-def _read_record(data: bytes, start: int) -> tuple[Iterable[Stretch], int]:
+def _promising(data: PagedBytes, start: int) -> bool:
+    try:
+        first = zlib.decompressobj(GZIP).decompress(data.read(start, start + _PROBE_BYTES), 2 * len(_VERSION))
+    except zlib.error:
+        return False
+    return first.lstrip(b"\r\n").startswith((_VERSION, _MEMBER_START))
+
+
+def _read_record(data: PagedBytes, start: int) -> tuple[Iterable[Stretch], int]:
     record, end = _parse(data, start)
     return [Stretch(start, end, record)], end
 
 
-def _read_member(data: bytes, start: int, gzip_layers: int) -> tuple[Iterable[Stretch], int]:
-    """A member's checksum comes last. So one too large to hold is inflated twice: to check it and to read it."""
-    parts, size = [], 0
-    for part, end in _inflate(data, start, len(data)):
-        size += len(part)
-        if size <= _HELD_BYTES:
-            parts.append(part)
-    content = parts if size <= _HELD_BYTES else (part for part, _ in _inflate(data, start, end))
-    return _salvage_parts(content, gzip_layers), end
-
-
-def _survivors(data: bytes, start: int, stop: int) -> Iterable[Record]:
-    def before_damage() -> Iterator[bytes]:
-        with suppress(DamageError):
-            yield from (part for part, _ in _inflate(data, start, stop))
-
-    records = (stretch.record for stretch in _salvage_parts(before_damage(), 0) if stretch.record)
-    verified = (record for record in records if _stated_digest(record.headers))
-    # If a member holds one record, its failed checksum is about that very record, whose digest omits the headers.
-    first_two = list(islice(verified, 2))
-    return chain(first_two, verified) if len(first_two) == 2 else ()
-
-
-def _salvage_parts(parts: Iterable[bytes], gzip_layers: int) -> Iterator[Stretch]:
-    """The records and gaps of the joined `parts`. Up to the first gap, only a few records are held at a time."""
-    pending, due = bytearray(), _HELD_BYTES
-    for part in parts:
-        pending += part
-        if len(pending) > due:
-            content, position = bytes(pending), 0
-            # A record that fails here may just be incomplete, so it waits for more.
-            with suppress(DamageError):
-                while True:
-                    found, position = _read_record(content, position)
-                    yield from found
-            del pending[:position]
-            due = max(_HELD_BYTES, 2 * len(pending))
-    yield from salvage(bytes(pending), gzip_layers)
-
-
-def _inflate(data: bytes, start: int, stop: int) -> Iterator[tuple[bytes, int]]:
-    """A member's content in parts, each with the position up to which the member has been read."""
-    inflater = zlib.decompressobj(_GZIP)
-    for position in range(start, stop, _INFLATE_STEP):
-        step = data[position : min(position + _INFLATE_STEP, stop)]
-        try:
-            part = inflater.decompress(step)
-        except zlib.error as error:
-            raise DamageError("corrupt gzip member") from error
-        yield part, position + len(step) - len(inflater.unused_data)
-        if inflater.eof:
-            return
-    raise DamageError("truncated gzip member")
+def _read_member(data: PagedBytes, start: int, gzip_layers: int) -> tuple[Iterable[Stretch], int]:
+    member = GzipMember(data, start, data.size)
+    if member.fault:
+        raise DamageError(member.fault)
+    return salvage(member.content, gzip_layers), member.end
+
+
+def _survivors(data: PagedBytes, start: int, stop: int) -> Iterator[Record]:
+    records = (stretch.record for stretch in salvage(GzipMember(data, start, stop).content, 0) if stretch.record)
+    return (record for record in records if _stated_digest(record.headers))
 
 
 def _stated_digest(headers: Mapping[str, str]) -> str | None:
@@ -164,18 +135,19 @@ def _stated_digest(headers: Mapping[str, str]) -> str | None:
     return stated and stated[1]
 
 
-def _parse(data: bytes, start: int) -> tuple[Record, int]:
-    # A header that was cut short runs on into the next record's.
-    if not (head := _HEAD.match(data, start)) or _POSSIBLE_START.search(head[1]):
+def _parse(data: PagedBytes, start: int) -> tuple[Record, int]:
+    # A header that was cut short runs on into the next record's, so it is read no further than that.
+    head_end = data.find(_HEAD_END, start + 1) + len(_END) if data.has(_VERSION, start) else start
+    if not (head := _HEAD.fullmatch(data.read(start, min(head_end, start + 8 * PAGE_BYTES)))):
         raise DamageError("no valid header")
     lines = re.sub(r"\r\n[ \t]+", " ", head[1].decode(errors="replace")).split("\r\n")[:-1]
     headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     if not all(name in headers for name in _REQUIRED) or not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
         raise DamageError("missing header field")
-    end = head.end() + int(headers["content-length"])
-    if not data.startswith(_END, end):
+    end = head_end + int(headers["content-length"])
+    if not data.has(_END, end):
         raise DamageError("wrong length")
-    block = data[head.end() : end]
+    block = data.read(head_end, end)
     if (stated := _stated_digest(headers)) and stated != digest_of(block):
         raise DamageError("wrong digest")
     return Record(headers, block), end + len(_END)
