@@ -91,6 +91,31 @@ def test_no_link_is_lost_when_crowded_groups_are_split(spark, configure):
     assert rows_of(near_duplicate_classes(documents(spark, rows), settings)) == classes_by_all_pairs(rows)
 
 
+def test_no_link_is_lost_among_texts_pieced_together_from_common_passages(spark):
+    draw, passages = random.Random(0), [prose(seed, 60) for seed in range(12)]
+    rows = [(doc_id, " ".join(sorted(draw.sample(passages, draw.choice((6, 7)))))) for doc_id in range(90)]
+    expected = classes_by_all_pairs(rows)
+    assert 20 < len({class_id for _, class_id in expected}) < 80
+    assert rows_of(near_duplicate_classes(documents(spark, rows), Settings(block_bytes=8000))) == expected
+
+
+@pytest.mark.parametrize("with_bare_template", [False, True])
+def test_templated_pages_are_verified_a_few_times_each_however_many_blocks_they_fill(spark, with_bare_template):
+    template = prose(0, 300)
+    # Beside the template and words of its own, each page has a passage in common with a few others.
+    pages = [f"{template} {prose(1000 + at % 333, 10)} {prose(5000 + at, 45)}" for at in range(1000)]
+    texts = [*pages, *(f"{page} again" for page in pages), *[template] * with_bare_template]
+    with patch.object(near_duplicates, "_verify", wraps=near_duplicates._verify) as verify:
+        classes = near_duplicate_classes(documents(spark, enumerate(texts)), Settings(block_bytes=50_000))
+    assert rows_of(classes) == [(at, 0 if with_bare_template else at % 1000) for at in range(len(texts))]
+    assert sum(call.args[0].count() for call in verify.call_args_list[1:]) <= 2 * len(texts) * with_bare_template
+
+
+def test_of_differing_rows_with_one_id_the_least_text_stays(spark):
+    docs = documents(spark, [(1, "b"), (1, "a"), (1, "c"), (2, "d")])
+    assert rows_of(drop_near_duplicates(docs), "doc_id", "text") == [(1, "a"), (2, "d")]
+
+
 def test_the_threshold_and_odd_rows(spark):
     words, long = [f"w{at}" for at in range(54)], prose(3, 100_000)
     kept = [(None, prose(1)), (None, prose(1)), (1, " ".join(words)), (3, " ".join(words[11:])), (4, None), (6, "?!")]

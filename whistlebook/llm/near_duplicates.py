@@ -4,11 +4,14 @@
 2. Buckets with the same first member are united into a circle, so that a group which meets in thirty bands is
    verified once or a few times, not thirty.
 3. Circles are cut into blocks of bounded size. A task verifies a block and returns at most one link per member.
-4. A circle of several blocks may still hide links between them. Its largest class needs no check against itself, and
-   nor do members with too much text of their own. The others meet every block of the circle, so no link is lost.
-
-A group of copies therefore costs work in proportion to its size, however large. Only members that resemble a large
-group without joining it cost more, and that work is spread over tasks of bounded size too.
+4. A circle of several blocks may still hide links between them. Its members are seated again by the rarest shingles
+   that they share with another class, and only where an exact bound on the similarity allows a link. Pages of one
+   template end here, since all that they share with other classes is too little.
+5. Those that even then sit in a crowded circle meet every block of their first one, so that no link is lost. Only its
+   largest class needs no check against itself.
+
+Groups of copies and templates therefore cost work in proportion to their size. Only texts that are pieced together
+almost wholly from common passages reach the last step, whose work is spread over tasks of bounded size too.
 """
 
 from __future__ import annotations
@@ -26,8 +29,9 @@ from pyspark.sql import functions as F
 from whistlebook.llm.batches import scramble, slices_by_weight, sorted_groups
 from whistlebook.llm.frames import text_or_empty
 from whistlebook.llm.probminhash import Shingles
+from whistlebook.llm.rare_shingles import seats_by_rare_shingles
 from whistlebook.operators.generic.components import connected_groups
-from whistlebook.operators.generic.skew import broadcast_if_small, lookup_join
+from whistlebook.operators.generic.skew import broadcast_and_measure, broadcast_if_small, lookup_join
 from whistlebook.session import shuffle_partitions
 from whistlebook.sources.scratch import materialize, materialize_and_measure
 
@@ -57,7 +61,8 @@ def near_duplicate_classes(docs: DataFrame, settings: Settings = Settings()) ->
     """`doc_id` and `class_id` for each row. The class is the smallest id that a chain of links or copies reaches.
 
     A null text counts as empty, and texts without words join only their exact copies. Rows that share an id are taken
-    to be copies of one document. A row without an id joins nothing and has a null class.
+    to be copies of one document. A row without an id joins nothing and has a null class. Texts of any length are
+    compared whole, a pair exactly at the threshold is linked, no other column is read, and an empty table stays empty.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty("text").alias("text"))
     digest = F.unhex(F.substring(F.sha2("text", 256), 1, 32)).alias("digest")
@@ -68,11 +73,10 @@ def near_duplicate_classes(docs: DataFrame, settings: Settings = Settings()) ->
     copies = copies.where("original < doc_id").groupBy("doc_id").agg(F.min("original").alias("original"))
     copies = broadcast_if_small(copies, "copies")
 
-    members, most_blocks = _circles(sketches.join(copies, "doc_id", "left_anti"), texts, settings)
+    members, is_crowded = _members(_seats_by_band(sketches.join(copies, "doc_id", "left_anti")), texts, settings)
     classes = _classes(_verify(_own_blocks(members), settings), settings)
-    if most_blocks > 1:
-        links = _verify(_block_pairs(members.where("n_blocks > 1"), classes, settings), settings)
-        classes = _classes(classes.union(links), settings)
+    if is_crowded:
+        classes = _across_blocks(members.where("n_blocks > 1"), classes, settings)
 
     nodes = sketches.join(copies, "doc_id", "left").select("doc_id", F.coalesce("original", "doc_id").alias("node"))
     labelled = lookup_join(nodes, classes, ["node"], "left")
@@ -80,14 +84,19 @@ def near_duplicate_classes(docs: DataFrame, settings: Settings = Settings()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """The rows of `docs` less all but one of each class: that of the smallest id, once. Rows without an id stay."""
+    """The rows of `docs` less all but one of each class: that of the smallest id, once. Rows without an id stay.
+
+    Of differing rows with that id, the one with the least text stays. All columns come back, whatever their names.
+    """
     classes = near_duplicate_classes(docs, settings).dropna().groupBy("doc_id")
     by_id = classes.agg((F.min("class_id") < F.col("doc_id")).alias("goes"), F.count("*").alias("n_rows"))
     affected, seen = materialize_and_measure(by_id.where("goes OR n_rows > 1"), "affected", all_go=F.bool_and("goes"))
     untouched = docs.join(broadcast_if_small(affected.select("doc_id"), "ids"), "doc_id", "left_anti")
     if seen["all_go"] is False:
         repeated = docs.join(affected.where("NOT goes"), "doc_id", "left_semi")
-        untouched = untouched.union(repeated.dropDuplicates(["doc_id"]))
+        rows = repeated.select("doc_id", F.struct("*").alias("row"))
+        least = F.min_by("row", F.struct("row.text", F.to_json("row"))).alias("row")
+        untouched = untouched.union(rows.groupBy("doc_id").agg(least).select("row.*"))
     return untouched.select(*(f"`{name}`" for name in docs.columns))
 
 
@@ -111,16 +120,19 @@ def _band_keys(text: str, settings: Settings) -> Column:
     return band_keys(text)
 
 
-def _circles(originals: DataFrame, texts: DataFrame, settings: Settings) -> tuple[DataFrame, int]:
-    """The members of all circles, as `circle`, `node`, `text`, `load` and `n_blocks`, and the greatest `n_blocks`.
-
-    A circle is named by its first member, and a member's load is the share of a block that it fills.
-    """
+def _seats_by_band(originals: DataFrame) -> DataFrame:
+    """Each `node` in a shared bucket, in the `circle` that is named by that bucket's first member."""
     entries = originals.dropna(subset="doc_id").select(F.col("doc_id").alias("node"), F.explode("buckets").alias("key"))
     buckets = entries.groupBy("key").agg(F.min("node").alias("circle"), F.max("node").alias("last"))
     shared = broadcast_if_small(buckets.where("circle < last").drop("last"), "buckets")
-    seats = broadcast_if_small(entries.join(shared, "key").select("circle", "node").distinct(), "seats")
+    return broadcast_if_small(entries.join(shared, "key").select("circle", "node").distinct(), "seats")
+
 
+def _members(seats: DataFrame, texts: DataFrame, settings: Settings) -> tuple[DataFrame, bool]:
+    """The seats with `text`, `load`, and their circle's `n_blocks` and `first_task`; and whether any circle is crowded.
+
+    A load is the share of a block that a member fills. The full blocks of crowded circles go to the tasks in turn.
+    """
     load = F.least(F.greatest(F.octet_length("text") / settings.block_bytes, F.lit(1 / _MEMBERS_PER_BLOCK)), F.lit(1))
     seated = texts.withColumnRenamed("doc_id", "node").join(seats, "node")
     members, size = materialize_and_measure(seated.withColumn("load", load.cast(_LOAD)), "members", n=F.count("*"))
@@ -128,8 +140,29 @@ def _circles(originals: DataFrame, texts: DataFrame, settings: Settings) -> tupl
         # Blocks are dealt by id, so all repeats of a row would crowd into the same one.
         members = materialize(members.distinct(), "members")
     crowded = members.groupBy("circle").agg(F.ceil(F.sum("load")).cast("int").alias("n_blocks")).where("n_blocks > 1")
-    crowded, largest = materialize_and_measure(crowded, "crowded", n_blocks=F.max("n_blocks"))
-    return members.join(crowded, "circle", "left").fillna({"n_blocks": 1}), largest["n_blocks"] or 1
+    turns = crowded.withColumn("block", F.explode(F.sequence(F.lit(1), "n_blocks")))
+    turns = turns.withColumn("first_task", F.monotonically_increasing_id()).where("block = 1").drop("block")
+    crowded, size = materialize_and_measure(turns, "crowded", n=F.count("*"))
+    placed = members.join(crowded, "circle", "left").fillna({"n_blocks": 1})
+    return placed.withColumn("first_task", F.coalesce("first_task", F.hash("circle"))), bool(size["n"])
+
+
+def _across_blocks(crowded: DataFrame, classes: DataFrame, settings: Settings) -> DataFrame:
+    """The classes with all the links that lie between the blocks of crowded circles."""
+    texts = crowded.groupBy("node").agg(F.min("text").alias("text")).join(classes, "node", "left")
+    texts = materialize(texts.withColumn("root", F.coalesce("root", "node")), "crowded-texts")
+    seats = seats_by_rare_shingles(texts, settings.shingle_words, settings.threshold)
+    seats, size = broadcast_and_measure(seats, "seats", n=F.count("*"))
+    if not size["n"]:
+        return classes
+
+    members, is_crowded = _members(seats, texts.select(F.col("node").alias("doc_id"), "text"), settings)
+    first_met = members.where("n_blocks = 1 OR is_rival OR node = circle")
+    classes = _classes(classes.union(_verify(_own_blocks(first_met), settings)), settings)
+    if not is_crowded:
+        return classes
+    unsettled = crowded.join(members.where("n_blocks > 1").select("node").distinct(), "node", "left_semi")
+    return _classes(classes.union(_verify(_block_pairs(unsettled, classes), settings)), settings)
 
 
 def _dealt(n_blocks: Column | str) -> Column:
@@ -140,12 +173,12 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     """Seat each member in one block of its circle, and the first member in all, which ties them together."""
     all_blocks = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     blocks = F.when(F.col("node") == F.col("circle"), all_blocks).otherwise(F.array(_dealt("n_blocks")))
-    return members.select("circle", F.explode(blocks).alias("block"), "node", "text")
+    return members.select("circle", F.explode(blocks).alias("block"), "first_task", "node", "text")
 
 
-def _block_pairs(members: DataFrame, classes: DataFrame, settings: Settings) -> DataFrame:
-    """Seat members so that any two meet which could be linked and are not both in their circle's largest class."""
-    hopeful = members.join(_loners(members, settings), "node", "left_anti").join(classes, "node", "left")
+def _block_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Seat members so that any two meet which are not both in their circle's largest class."""
+    hopeful = members.join(classes, "node", "left")
     hopeful = materialize(hopeful.withColumn("root", F.coalesce("root", "node")), "hopeful")
     loads = hopeful.groupBy("circle", "root").agg(F.sum("load").alias("load"))
     layout = loads.groupBy("circle").agg(
@@ -158,25 +191,7 @@ def _block_pairs(members: DataFrame, classes: DataFrame, settings: Settings) ->
     others = F.sequence(F.lit(0), F.when(is_open, n_all).otherwise(n_open) - 1)
     met = lookup_join(hopeful, layout.where(n_open > 0), ["circle"]).withColumn("other", F.explode(others))
     pair = F.least(own, "other").cast("bigint") * n_all + F.greatest(own, "other")
-    return met.select("circle", pair.alias("block"), "node", "text")
-
-
-def _loners(members: DataFrame, settings: Settings) -> DataFrame:
-    """The members that share too little with all others together to be linked, such as those with a common footer."""
-
-    def shingle_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shingles = Shingles.of(batch["text"], settings.shingle_words)
-            owners = shingles.owners()
-            shares = shingles.weights / np.bincount(owners, shingles.weights)[owners]
-            columns = {"node": batch["node"].take(owners), "shingle": shingles.hashes.view(np.int64), "share": shares}
-            yield pa.record_batch(columns)
-
-    texts = members.select("node", "text").dropDuplicates(["node"])
-    shingles = texts.mapInArrow(shingle_shares, "node bigint, shingle bigint, share double").groupBy("shingle")
-    holders = shingles.agg(F.min("node").alias("node"), F.max("node").alias("last"), F.max("share").alias("share"))
-    own = holders.where("node = last").groupBy("node").agg(F.sum("share").alias("share"))
-    return own.where(F.round(1 - F.col("share"), 6) < settings.threshold).select("node")
+    return met.select("circle", pair.alias("block"), "first_task", "node", "text")
 
 
 def _verify(seated: DataFrame, settings: Settings) -> DataFrame:
@@ -190,7 +205,8 @@ def _verify(seated: DataFrame, settings: Settings) -> DataFrame:
             if (linked := nodes != roots).any():
                 yield pa.record_batch({"node": nodes[linked], "root": roots[linked]})
 
-    blocks = seated.repartition(shuffle_partitions(seated.sparkSession), "circle", "block")
+    n_tasks = shuffle_partitions(seated.sparkSession)
+    blocks = seated.repartitionById(n_tasks, F.pmod(F.col("first_task") + F.col("block"), n_tasks).cast("int"))
     return blocks.sortWithinPartitions("circle", "block", "node").mapInArrow(verify_blocks, "node bigint, root bigint")
 
 
