@@ -1,7 +1,8 @@
 """From raw documents to token ids: quality, near duplicates, benchmark passages, secrets and tokenization.
 
 Every stage is a function of a session, the documents that the stage before it kept, and the folder of input tables.
-All but the last return the columns that they were given. An empty table stays empty.
+All but the last return the columns that they were given, whatever their names. Texts of any length are processed whole,
+and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from whistlebook.llm.decontamination import drop_contaminated
 from whistlebook.llm.near_duplicates import drop_near_duplicates
 from whistlebook.llm.quality import assess_quality
 from whistlebook.llm.secret_scan import labelled_samples, mask_secrets, train_randomness_model
-from whistlebook.sources.scratch import materialize
+from whistlebook.sources.scratch import scratch_path, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,21 +25,27 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact copies, near copies and repeated rows, keep one row: that of the smallest id."""
+    """Of each group of exact copies, near copies and repeated rows, keep one row: that of the smallest id.
+
+    Null and empty texts are all copies of one another.
+    """
     tune_for_texts(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop every row that holds ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts hold none, and stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets masked and `n_chars` counted anew. A null text has a null count."""
+    """Keep every row, with its secrets masked and any `n_chars` counted anew. A null text has a null count."""
     tune_for_texts(spark)
     hidden = mask_secrets(docs, train_randomness_model(labelled_samples(docs)))
-    return hidden.withColumn("n_chars", F.length("text").cast("bigint"))
+    return hidden.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else hidden
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +63,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each one's result is written as Parquet and read by the next."""
+    """Apply the stages to the table `documents`. Each one's result is written as Parquet and read by the next.
+
+    The working tables of a stage are freed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs

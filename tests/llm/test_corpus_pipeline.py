@@ -32,6 +32,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
         assert docs.dtypes == given.dtypes
         assert sorted(rows_of(docs, "doc_id", "text"), key=str) == sorted(clean + others, key=str)
 
+    assert docs.where("n_chars != length(text)").isEmpty()
+    assert corpus_pipeline.hide_secrets(spark, given.select("doc_id", "text"), folder).columns == ["doc_id", "text"]
     encoded = corpus_pipeline.tokenize(spark, docs, folder)
     assert rows_of(encoded.select("doc_id", load_tokenizer(spark).decode("token_ids"))) == [*clean, hidden]
 

@@ -2,7 +2,9 @@
 
 import random
 import re
+from unittest.mock import patch
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +54,29 @@ def test_accuracies_are_recovered_from_votes_alone(spark):
     assert model.estimates() == pytest.approx([0.7, *on_good, *on_bad], abs=0.04)
 
 
+def test_model_and_posteriors_are_those_of_plain_expectation_maximisation(corpus):
+    assessment = assess_quality(corpus, carry=["doc_id"])
+    votes, posteriors = map(np.array, zip(*in_order(assessment.verdicts, "votes", "p_good")))
+
+    def posterior(share, on_good, on_bad):
+        if_good = share * np.select([votes > 0, votes < 0], [on_good, 1 - on_good], 1).prod(axis=1)
+        if_bad = (1 - share) * np.select([votes < 0, votes > 0], [on_bad, 1 - on_bad], 1).prod(axis=1)
+        return if_good / (if_good + if_bad)
+
+    model, moved = (0.8, np.full(votes.shape[1], 0.98), np.full(votes.shape[1], 0.35)), 1
+    while moved >= 1e-3:
+        previous, good = model, posterior(*model)
+        on_good = (good @ (votes > 0) + 20 * 0.98) / (good @ (votes != 0) + 20)
+        on_bad = ((1 - good) @ (votes < 0) + 20 * 0.35) / ((1 - good) @ (votes != 0) + 20)
+        model = ((good.sum() + 20 * 0.8) / (len(good) + 20), on_good, on_bad)
+        moved = np.abs(np.hstack(model) - np.hstack(previous)).max()
+    assert assessment.model.estimates() == pytest.approx(np.hstack(model))
+    assert posteriors == pytest.approx(posterior(*model))
+
+    with patch("whistlebook.llm.quality._MOST_STEPS", 1), pytest.raises(RuntimeError, match="did not settle"):
+        fit_label_model(assessment.verdicts, votes.shape[1])
+
+
 def test_one_stray_vote_is_forgiven_and_odd_rows_are_judged(spark):
     clean = [(doc_id, prose(doc_id)) for doc_id in range(60)]
     unfinished = (60, prose(60).replace(".\n", "\n").rstrip("."))

@@ -2,7 +2,10 @@
 
 import random
 import re
+from collections import Counter
 from hashlib import sha256
+from itertools import pairwise
+from math import log
 from string import ascii_letters, digits
 
 import pytest
@@ -73,6 +76,26 @@ def test_the_chains_are_those_of_the_samples(spark):
     assert score == pytest.approx((3 / 66) / (1 / 67), rel=1e-3)
 
 
+def test_random_spans_are_those_of_two_plainly_counted_chains(spark, corpus, model):
+    alphabet = ascii_letters + digits + "+/_-"
+    counts = Counter((kind, *pair) for sample, kind in in_order(labelled_samples(corpus)) for pair in pairwise(sample))
+
+    def likelihood(kind, first, second):
+        return (counts[kind, first, second] + 0.5) / sum(counts[kind, first, other] + 0.5 for other in alphabet)
+
+    def spans_of(text):
+        for token in re.finditer("[A-Za-z0-9+/_-]{16,}", text):
+            ratios = (likelihood(True, *pair) / likelihood(False, *pair) for pair in pairwise(token[0]))
+            if sum(round(log(ratio), 3) for ratio in ratios) >= 12:
+                yield {"kind": "random", "start": token.start(), "end": token.end()}
+
+    texts = scrambles([*"q8ZtX3vK9w+", "handler", "getValue", "_", " ", "é"], 600, 90)
+    found = F.filter(secret_spans("text", model), lambda span: span.kind == "random")
+    expected = [(doc_id, list(spans_of(text))) for doc_id, text in enumerate(texts)]
+    assert rows_of(documents(spark, enumerate(texts)).select("doc_id", found.alias("spans"))) == expected
+    assert 50 < sum(bool(spans) for _, spans in expected) < 500
+
+
 def test_masking_covers_overlaps_and_odd_rows(spark, model):
     key = "0123456789abcdef" * 2
     rows = [(1, f'é token = "{key}" and q8ZtX3vK9wLp2RjY7mNc.'), (2, None), (3, ""), (None, key), (None, key)]

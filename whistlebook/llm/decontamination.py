@@ -46,7 +46,10 @@ def contamination(index: PhraseIndex, benchmark: DataFrame, width: int = 10, slo
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10, slop: int = 0) -> DataFrame:
-    """The rows of `docs` in whose text no window of the benchmark occurs. Null and empty texts stay."""
+    """The rows of `docs` in whose text no window of the benchmark occurs. Null and empty texts stay.
+
+    Texts of any length are searched whole, repeated rows share their fate, and all columns come back as they were.
+    """
     index = PhraseIndex.build(docs, scratch_path(docs.sparkSession, "index"))
     hit = contamination(index, benchmark, width, slop).where("n_hit > 0").select("doc_id", "text_hash")
     hit = broadcast_if_small(hit, "contaminated")

@@ -52,6 +52,9 @@ def personal_data_spans(text: Column | str) -> Column:
 
     Within a kind, candidates are leftmost and do not overlap, and one that fails its check is dropped whole. Spans of
     different kinds may overlap. Null and empty texts have none.
+
+    A text of any length is scanned whole. Each row is scanned by itself, so repeated rows agree, an empty table stays
+    empty, and no other column matters, whatever its name.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")

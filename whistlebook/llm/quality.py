@@ -27,8 +27,8 @@ _MOST_REPEATED_PERCENT = 20
 _PRIOR_GOOD_SHARE, _PRIOR_ON_GOOD, _PRIOR_ON_BAD = 0.8, 0.98, 0.35
 _PRIOR_TEXTS = 20
 
-# Estimation ends when no accuracy moves by more than this.
-_TOLERANCE = 1e-3
+# Estimation ends when no accuracy moves by more than this, and fails if that takes more than so many steps.
+_TOLERANCE, _MOST_STEPS = 1e-3, 500
 
 
 @dataclass(frozen=True)
@@ -74,8 +74,9 @@ def assess_quality(
 ) -> Assessment:
     """Fit the label model to all texts and judge each of them, keeping the columns `carry`.
 
-    The texts are measured once and never shuffled. Null and empty texts have no words and fail; repeated rows are
-    judged alike, and each counts. An empty table gives the prior as its model.
+    The texts are measured once and whole, however long, and never shuffled. Null and empty texts have no words and
+    fail, and a text exactly at `min_probability` is kept. Repeated rows are judged alike, and each counts. An empty
+    table gives the prior as its model. Carried columns lie in a struct of their own, so their names cannot clash.
     """
     measured = docs.select(F.struct(*carry).alias("doc"), F.inline(F.array(text_counts("text"))))
     voted = materialize(measured.withColumn("votes", F.array(*(rule.vote() for rule in rules))), "votes")
@@ -93,10 +94,11 @@ def fit_label_model(voted: DataFrame, n_rules: int) -> LabelModel:
     """
     patterns = materialize(voted.groupBy("votes").count().repartition(1), "vote-patterns")
     model = LabelModel(_PRIOR_GOOD_SHARE, (_PRIOR_ON_GOOD,) * n_rules, (_PRIOR_ON_BAD,) * n_rules)
-    while True:
+    for _ in range(_MOST_STEPS):
         previous, model = model, _improve(model, patterns, n_rules)
         if max(abs(new - old) for new, old in zip(model.estimates(), previous.estimates())) < _TOLERANCE:
             return model
+    raise RuntimeError(f"The accuracies of the quality rules did not settle in {_MOST_STEPS} steps")
 
 
 def _improve(model: LabelModel, patterns: DataFrame, n_rules: int) -> LabelModel:

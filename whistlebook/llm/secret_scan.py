@@ -123,6 +123,9 @@ def secret_spans(text: Column | str, model: RandomnessModel, min_length: int = 1
     `assign` is a credential's name with the value given to it, `access` a cloud access key and `hex` a long hex
     string. `random` is any token of at least `min_length` characters that scores at least `min_score`. Within a kind,
     candidates are leftmost and do not overlap; spans of different kinds may.
+
+    A text of any length is scanned whole. Each row is scanned by itself, so repeated rows agree, an empty table stays
+    empty, and no other column matters, whatever its name.
     """
     text = text_or_empty(text)
     assigned = F.filter(
