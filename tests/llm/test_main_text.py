@@ -2,14 +2,16 @@
 
 import html
 import re
+from statistics import fmean
+from unittest.mock import patch
 
 import pytest
 
-from tests.compare import rows_of
+from tests.compare import in_order, rows_of
 from tests.llm.texts import prose, scrambles, with_clashes, write_tables
 from whistlebook.llm.corpus import read_table
-from whistlebook.llm.html_blocks import Page
-from whistlebook.llm.main_text import article_blocks
+from whistlebook.llm.html_blocks import HEADINGS, TEXT_TAGS, Page
+from whistlebook.llm.main_text import BORROWED_SHARE, PUNCTUATION, article_blocks, block_paths, path_ratios
 from whistlebook.llm.queries import page_articles
 from whistlebook.sources.constants import constant_table
 
@@ -34,9 +36,86 @@ LAYOUTS = {
     f'<div class="sideBar sidebar">{THREE}</div><div hidden>{THREE}</div></div></form>',
 }
 
+TEXTS = [prose(seed, 36) for seed in range(20, 25)]
+A, B, C, D, E = (f"<p>{text}</p>" for text in TEXTS)
+CLUTTER = "<div>Log in</div><div>Print</div>"
+REMARKS = "<div><div>Nice post, thanks!</div><div>I agree.</div></div><div><div><p>First!</p></div></div>"
+
+# Each of these holds the headline T and the five paragraphs, and nothing else that belongs to the article.
+ARTICLES = {
+    "lead and body": f'<div id="content"><h1>T</h1><div class="lead">{A}</div><div class="text">{B}{C}{D}{E}</div>',
+    "body and ending": f'<div><h2>T</h2><div class="k">{A}{B}{C}{D}</div><div class="l">{E}</div></div>',
+    "lead beside the headline": f'<div><div class="k"><h1>T</h1>{A}</div><div>{B}{C}{D}{E}</div></div>',
+    "split by an advert": f'<main><h1>T</h1><div>{A}{B}</div><div class="ad">{THREE}</div><div>{C}{D}{E}</div></main>',
+    "styling classes": f'<article><h1>T</h1><div class="prose overflow-hidden">{A}{B}{C}{D}{E}</div></article>',
+    "topical ids": f'<article><h1 id="social">T</h1>{A}{B}{C}<section id="related-work">{D}{E}</section></article>',
+    "inline adverts": f'<article><h1>T</h1>{A}<span class="advertisement">Buy now.</span>{B}{C}'
+    f'<div class="adsbygoogle">{THREE}</div>{D}{E}</article>',
+    "clutter in an article": f"<article>{CLUTTER}<h1>T</h1>{A}{B}<div>Share</div>{C}{D}{E}{REMARKS}</article>",
+    "long signed comments": f"<article><h1>T</h1>{A}{B}{C}{D}{E}<h3>Comments</h3>{REPLIES}</article>",
+    "no marks at all": f"<div><ul>{LINKS}</ul></div><div>{CLUTTER}<h1>T</h1>{A}{B}{C}{D}{E}{REMARKS}</div>",
+}
+
 
 def extracted(page):
-    return [block.text for block in article_blocks(Page(page), 0.25)]
+    return [block.text for block in article_blocks(Page(page))]
+
+
+def with_constant_ratios():
+    return patch("whistlebook.llm.main_text.path_ratios", lambda _, paths: dict.fromkeys(paths, 20.0))
+
+
+def ratios_by_brute_force(page, paths):
+    places = range(len(paths))
+
+    def mean(of_place, at):
+        return fmean(of_place(other) for other in places if paths[other] == paths[at])
+
+    def smoothed(count, at):
+        def own(other):
+            return mean(lambda it: count(page.blocks[it]), other) * paths[other].weight if other in places else 0
+
+        tag, box = page.blocks[at].element.tag, page.blocks[at].element.container
+        is_linked = paths[at].is_linked
+        company = [own(other) for other in range(box.first, box.end)]
+        if tag in TEXT_TAGS and not is_linked:
+            company.append(min(own(box.first - 1), own(box.end)))
+            if tag != "p" and box.parent:
+                company += map(own, range(box.parent.first, box.parent.end))
+        stands_alone = paths[at].weight < 1 or is_linked and tag not in {*HEADINGS, "p", "blockquote"}
+        return own(at) if stands_alone else max(own(at), BORROWED_SHARE * max(company))
+
+    def fused(at):
+        length = mean(lambda it: smoothed(lambda block: block.plain_chars, it), at)
+        marks = mean(lambda it: smoothed(lambda block: 1 + sum(sign in PUNCTUATION for sign in block.text), it), at)
+        return (length * marks) ** 0.5
+
+    return {paths[at]: fused(at) for at in places}
+
+
+@pytest.mark.parametrize("name", ARTICLES)
+def test_an_article_is_kept_whole_across_containers_and_without_its_clutter(name):
+    assert extracted(ARTICLES[name]) == ["T", *TEXTS]
+
+
+def test_short_and_linked_parts_of_a_text_stay():
+    quote = '<blockquote>See <a href="/x">the whole report of the committee</a></blockquote>'
+    note, table = '<div class="n"><p>Mind this.</p></div>', '<div class="w"><table><tr><td>1<td>2</table></div>'
+    kept = ["T", TEXTS[0], "See the whole report of the committee", TEXTS[1], "Mind this.", TEXTS[2], "1", "2"]
+    assert extracted(f'<article><h1><a href="/t">T</a></h1>{A}{quote}{B}{note}{C}{table}</article>') == kept
+
+
+def test_the_ratios_are_those_of_a_plain_computation():
+    for page in map(Page, (ARTICLES | LAYOUTS).values()):
+        assert path_ratios(page, block_paths(page)) == pytest.approx(ratios_by_brute_force(page, block_paths(page)))
+
+
+def test_the_ratios_decide(spark, corpus_dir):
+    stored = in_order(read_table(spark, corpus_dir, "pages"), "html")
+    pages = [ARTICLES["no marks at all"], *(page for (page,) in stored)]
+    articles = list(map(extracted, pages))
+    with with_constant_ratios():
+        assert all(extracted(page) != article for page, article in zip(pages, articles))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)

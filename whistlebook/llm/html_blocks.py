@@ -20,6 +20,20 @@ _UNREAD_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 
+_PARTS_OF_TEXT = TEXT_TAGS | frozenset(
+    "details dl figure header hgroup ol section summary table tbody tfoot thead tr ul".split()
+)
+
+# Words that name an advert in a class or id, and words that only say where or what shape a named part is.
+ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle adsense adslot advert adverts advertisement advertising sponsor sponsored".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area article articles author bar block body bottom box button buttons card container content entry form global "
+    "inline inner item items js label left link links list main meta mobile page panel post posts primary reader right "
+    "secondary section side signup site slot sticky stories text thread title top unit user wrap wrapper".split()
+)
+
 # The open elements that a start tag ends.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
@@ -31,8 +45,9 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class Element:
     """A block-level element, which holds the page's blocks from `first` up to `end`.
 
-    `names` are its classes, id and role. Elements have the same `path` if the same tags lead to them,
-    and the containers among those have the same classes.
+    `names` are its classes, id and role. Elements have the same `path` if the same tags lead to them, and those that
+    group others have the same classes. The `container` is the nearest element, itself included, that is more than a
+    part of a text, as paragraphs, lists, tables and sections are.
     """
 
     tag: str
@@ -40,8 +55,12 @@ class Element:
     parent: Element | None
     path: int
     first: int
+    hidden: bool = False
     end: int = 0
 
+    def __post_init__(self) -> None:
+        self.container: Element = self.parent.container if self.tag in _PARTS_OF_TEXT else self
+
 
 @dataclass(frozen=True)
 class Block:
@@ -52,6 +71,15 @@ class Block:
     plain_chars: int
 
 
+def named_only_by(names: str, words: frozenset[str]) -> set[str]:
+    """Those of the words that make up a whole name, alone or with words of layout: ad-slot, but not ad-free."""
+    found = set()
+    for name in names.split():
+        parts = {part.lower() for part in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)} - _LAYOUT_WORDS
+        found |= parts if parts <= words else set()
+    return found
+
+
 class Page(HTMLParser):
     """The `blocks` and block-level `elements` of a page, in page order. Tags may be unclosed or misnested."""
 
@@ -77,6 +105,8 @@ class Page(HTMLParser):
             return
         values = {name: value or "" for name, value in attrs}
         hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+        if tag not in _BLOCK_TAGS and "class" in values:
+            hidden = hidden or bool(named_only_by(values["class"], ADVERT_WORDS))
         if tag in _BLOCK_TAGS:
             self._open_element(tag, values, hidden)
         elif tag in ("br", "hr"):
@@ -117,10 +147,12 @@ class Page(HTMLParser):
         self._end_block()
         while self._open.tag == "p" or self._open.tag in _ENDED_BY.get(tag, ()):
             self._close_element()
-        names = " ".join([*(values[name] for name in ("class", "id", "role") if name in values), *["hidden"] * hidden])
+        # The id of a heading repeats its words, for links to point at.
+        naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+        names = " ".join(values[name] for name in naming if name in values)
         step = (self._open.path, tag, "" if tag in TEXT_TAGS else re.sub(r"\d+", "", values.get("class", names)))
         path = self._paths.setdefault(step, len(self._paths) + 1)
-        self._open = Element(tag, names, self._open, path, len(self.blocks))
+        self._open = Element(tag, names, self._open, path, len(self.blocks), hidden)
         self._n_open[tag] += 1
         self.elements.append(self._open)
 

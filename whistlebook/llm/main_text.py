@@ -1,56 +1,54 @@
 """Extracting the main text of web pages by tag-path ratios (after Wu, Li, Hu and Wu, 2013).
 
-The paragraphs of an article share a root-to-leaf tag path that has much text and punctuation per node, where menus
-and footers have little. Both ratios are taken per path, smoothed over neighbouring blocks, fused and thresholded. The
-article is the element in which the passing paths hold most text, with the headings and short lines that stand in it.
+The paragraphs of an article lie on root-to-leaf tag paths with much text and punctuation per node, where menus, buttons
+and short comments have little. Both ratios are taken per path, smoothed so that headings, lists and tables share in
+the prose around them, fused, and thresholded. Only blocks on passing paths are ever kept, within an article element as
+anywhere else. Of those, the article is the region that its headline leads and that spans all its passing siblings.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from whistlebook.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, Element, Page
+from whistlebook.llm.html_hints import text_weights
 
-# What pages themselves mark as not being the article, by tag or by a word in a class, id or role.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies discussion footer gdpr header hidden masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply share sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split()
-)
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+PUNCTUATION = ".,;:!?。，、！？"
 
-# Class names such as has-sidebar and tag-social describe an element instead of naming it.
-_DESCRIBING_NAME = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
-_PARTS_OF_TEXT = TEXT_TAGS - {"td"} | {"dl", "figure", "ol", "table", "tbody", "tr", "ul"}
-_PUNCTUATION = ".,;:!?。，、！？"
-_SHORTEST_PROSE = 30
+# A block that is part of a text gets at least this share of the ratios of the prose that it stands with.
+BORROWED_SHARE = 0.9
 
-# A Gaussian over the two blocks on either side. A neighbour in another container counts a tenth of that.
-_KERNEL = {-2: 0.14, -1: 0.61, 0: 1.0, 1: 0.61, 2: 0.14}
-_ACROSS_CONTAINERS = 0.1
+# The fused ratio of a single character, below which nothing passes, and of two short sentences, which always do.
+_LEAST_RATIO, _PROSE_RATIO = 1.0, 14.0
 
-# How much more the text of a container counts if it is marked as the article, and if the headline leads into it.
-_MARKED_WEIGHT, _HEADLINE_WEIGHT = 3, 5
-_HEADLINE_REACH = 3
+# Below this share of text outside links, like siblings are a list of links.
+_LEAST_PLAIN_SHARE = 0.4
 
-# Text in list items and in repeated wrappers counts less, because that is how comments and teasers are laid out.
-_LISTED_WEIGHT = 0.25
+# A headline has its text within so many blocks. A region counts so much more for a headline, and again for its tag.
+_HEADLINE_REACH, _REGION_BONUS = 5, 3
 
 
-def main_text(html: Column | str, threshold: float = 0.25) -> Column:
+class Path(NamedTuple):
+    """The number of a tag path, whether it ends in links, and the weight that the page's marks give to its text."""
+
+    number: int
+    is_linked: bool
+    weight: float
+
+
+def main_text(html: Column | str, threshold: float = 0.5) -> Column:
     """The article of a page: its blocks in page order, one per line, with references decoded and white space folded.
 
-    A path passes if its fused ratio reaches `threshold` times the mean over the page's blocks. Of equally good
-    containers the first wins. Null, empty and textless pages give the empty string.
+    A path passes if its fused ratio is that of prose, or reaches `threshold` times the page's best. Of equally good
+    regions the first wins. Null, empty and textless pages give the empty string, and a long page is read whole. Each
+    row is extracted by itself, so repeated rows agree, an empty table stays empty and no other column matters.
     """
 
     @F.arrow_udf("string")
@@ -61,112 +59,142 @@ def main_text(html: Column | str, threshold: float = 0.25) -> Column:
     return extract_main_text(html)
 
 
-def article_blocks(page: Page, threshold: float) -> list[Block]:
+def article_blocks(page: Page, threshold: float = 0.5) -> list[Block]:
     """The blocks of one page that make up its article."""
-    furniture, articles = _marked_elements(page)
-    blocks = [block for block in page.blocks if block.element not in furniture]
-    ratios = path_ratios(blocks)
-    least = threshold * sum(ratios[block.element.path] for block in blocks) / max(len(blocks), 1)
-    passing = {path for path, ratio in ratios.items() if ratio >= least}
-    content = [block for block in blocks if block.element.path in passing and block.plain_chars]
-    if not content:
+    paths = block_paths(page)
+    ratios = path_ratios(page, paths)
+    least = max(min(threshold * max(ratios.values(), default=0), _PROSE_RATIO), _LEAST_RATIO)
+    passes = [ratios[path] >= least for path in paths]
+    if not any(passes):
         return []
+    region = _Regions(page, paths, passes).best()
+    kept = [at for at in region if passes[at]]
+    # A heading at the end that leads only into rejected blocks belongs to those.
+    while len(kept) > 1 and page.blocks[kept[-1]].element.tag in HEADINGS and kept[-1] + 1 in region:
+        kept.pop()
+    return [page.blocks[at] for at in kept]
 
-    headlines = {block.element.first for block in blocks if block.element.tag == "h1" and block.plain_chars}
-    root = _article_root(page, content, articles, headlines)
-    first = max((at for at in range(root.first - _HEADLINE_REACH, root.first) if at in headlines), default=root.first)
-    if root.tag == "article" or any(root.first <= at < root.end for at in headlines):
-        first = root.first
-    within = [block for block in page.blocks[first : root.end] if block.element not in furniture]
-
-    # Paths that are mostly links are never part of the article, and loose text at either end only if it is prose.
-    plain_share = _mean_by_path(within, (block.plain_chars / len(block.text) for block in within))
-    kept = [it for it in within if plain_share[it.element.path] >= 0.4 or it.element.tag in HEADINGS and it.plain_chars]
-    lengths = _mean_by_path(kept, (block.plain_chars for block in kept))
-    prose = {path for path, length in lengths.items() if path in passing and length >= _SHORTEST_PROSE}
-    sure = [at for at, block in enumerate(kept) if block.element.path in prose or block.element.tag in TEXT_TAGS]
-    return kept if root.tag == "article" or not sure else kept[sure[0] : sure[-1] + 1]
 
+def block_paths(page: Page) -> list[Path]:
+    """The path of each block."""
+    weights, plain_surplus = text_weights(page), Counter()
+    for block in page.blocks:
+        surplus = block.plain_chars / len(block.text) - _LEAST_PLAIN_SHARE
+        plain_surplus[block.element.parent, block.element.path] += surplus
+    elements = (block.element for block in page.blocks)
+    return [Path(it.path, plain_surplus[it.parent, it.path] < 0, weights[it]) for it in elements]
 
-def path_ratios(blocks: Sequence[Block]) -> dict[int, float]:
-    """For each path, the geometric mean of its smoothed text per node and of one plus its punctuation per node."""
-    length = _mean_by_path(blocks, (block.plain_chars for block in blocks))
-    punctuation = _mean_by_path(blocks, (sum(map(block.text.count, _PUNCTUATION)) for block in blocks))
-    length, punctuation = _smoothed(blocks, length), _smoothed(blocks, punctuation)
-    return {path: (length[path] * (1 + punctuation[path])) ** 0.5 for path in length}
 
+def path_ratios(page: Page, paths: Sequence[Path]) -> dict[Path, float]:
+    """For each path, the geometric mean of its smoothed text per node and one plus punctuation per node.
 
-def _mean_by_path(blocks: Sequence[Block], values: Iterable[float]) -> dict[int, float]:
-    totals, counts = Counter(), Counter(block.element.path for block in blocks)
-    for block, value in zip(blocks, values):
-        totals[block.element.path] += value
-    return {path: totals[path] / count for path, count in counts.items()}
-
-
-def _smoothed(blocks: Sequence[Block], ratios: dict[int, float]) -> dict[int, float]:
-    def around(at: int) -> float:
-        total = weights = 0.0
-        for distance, weight in _KERNEL.items():
-            if 0 <= at + distance < len(blocks):
-                other = blocks[at + distance].element
-                weight *= 1 if other.parent is blocks[at].element.parent else _ACROSS_CONTAINERS
-                total, weights = total + weight * ratios[other.path], weights + weight
-        return total / weights
-
-    return _mean_by_path(blocks, map(around, range(len(blocks))))
+    Text in links does not count, and the rest by the path's weight.
+    """
+    length = _smoothed(page, paths, (block.plain_chars for block in page.blocks))
+    marks = _smoothed(page, paths, (1 + sum(map(block.text.count, PUNCTUATION)) for block in page.blocks))
+    return {path: (length[path] * marks[path]) ** 0.5 for path in length}
 
 
-def _name_words(element: Element) -> set[str]:
-    return {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIBING_NAME.sub("", element.names))}
+def _mean_by_path(paths: Sequence[Path], values: Iterable[float]) -> dict[Path, float]:
+    totals = dict.fromkeys(paths, 0.0)
+    for path, value in zip(paths, values):
+        totals[path] += value
+    return {path: totals[path] / count for path, count in Counter(paths).items()}
 
 
-def _marked_elements(page: Page) -> tuple[set[Element], dict[Element, Element]]:
-    """The elements within page furniture, and for those within an article element the outermost such.
+def _smoothed(page: Page, paths: Sequence[Path], counts: Iterable[int]) -> dict[Path, float]:
+    """A count per node of each path, with every block raised towards the strongest one that it stands with.
 
-    A mark is void on a wrapper, which holds most of the text along with a headline or the main element, and so is
-    that of an article's own header.
+    A block stands with all in its container. If its tag is one of running text, it also stands with the weaker of the
+    two blocks around that container, and unless it is a paragraph, with all in the container's parent. Lists of links
+    and marked parts stand alone.
     """
-    text_before = [0, *accumulate(block.plain_chars for block in page.blocks)]
-    leading = set()
+    per_node = _mean_by_path(paths, counts)
+    own = [per_node[path] * path.weight for path in paths] + [0.0]
+    strongest = dict.fromkeys([None, *page.elements], 0.0)
+    for block, ratio in zip(page.blocks, own):
+        strongest[block.element] = max(strongest[block.element], ratio)
     for element in reversed(page.elements):
-        if element.tag in ("h1", "main") or element in leading:
-            leading |= {element, element.parent}
-    furniture, articles = set(), {}
-    for element in page.elements[1:]:
-        if element.parent in articles or element.tag == "article":
-            articles[element] = articles.get(element.parent, element)
-        words = _name_words(element) if element.names else set()
-        marks = words & _FURNITURE_WORDS | {element.tag} & _FURNITURE_TAGS
-        has_most_text = 2 * (text_before[element.end] - text_before[element.first]) > text_before[-1]
-        is_wrapper = element in leading and has_most_text and element.tag not in _FURNITURE_TAGS - {"form"}
-        is_own_header = marks == {"header"} and (element in articles or bool(words & _ARTICLE_WORDS - {"main"}))
-        if element.parent in furniture or marks and not (is_wrapper or is_own_header):
-            furniture.add(element)
-    return furniture, articles
-
-
-def _article_root(
-    page: Page, content: Sequence[Block], articles: dict[Element, Element], headlines: set[int]
-) -> Element:
-    """The container that the blocks of passing paths give the most text."""
-    n_alike = Counter((element.parent, element.path) for element in page.elements)
-    containers, listed = {page.elements[0]: page.elements[0]}, set()
-    for element in page.elements[1:]:
-        # One of several like sections, or of several like wrappers of one paragraph each, is only part of a text.
-        is_section = element.tag == "section" or element.end - element.first == 1 or bool(element.names)
-        is_repeated = is_section and n_alike[element.parent, element.path] > 1
-        is_part = element.tag in _PARTS_OF_TEXT or is_repeated
-        containers[element] = articles.get(element) or (containers[element.parent] if is_part else element)
-        if element.parent in listed or element.tag == "li" or is_repeated and element.tag not in TEXT_TAGS:
-            listed.add(element)
-
-    text = Counter()
-    for block in content:
-        text[containers[block.element]] += block.plain_chars * _LISTED_WEIGHT ** (block.element.parent in listed)
-
-    def weighted(container: Element) -> float:
-        is_marked = container.tag in _ARTICLE_WORDS or bool(_name_words(container) & _ARTICLE_WORDS)
-        near = range(container.first - 1, min(container.first + _HEADLINE_REACH, container.end))
-        return text[container] * _MARKED_WEIGHT**is_marked * _HEADLINE_WEIGHT ** (not headlines.isdisjoint(near))
-
-    return max(text, key=weighted)
+        strongest[element.parent] = max(strongest[element.parent], strongest[element])
+
+    def raised(at: int) -> float:
+        tag, container = page.blocks[at].element.tag, page.blocks[at].element.container
+        if paths[at].weight < 1 or paths[at].is_linked and tag not in HEADINGS | {"p", "blockquote"}:
+            return own[at]
+        around = strongest[container]
+        if tag in TEXT_TAGS and not paths[at].is_linked:
+            between = min(own[container.first - 1], own[container.end])
+            around = max(around, between, 0 if tag == "p" else strongest[container.parent])
+        return max(own[at], BORROWED_SHARE * around)
+
+    return _mean_by_path(paths, map(raised, range(len(paths))))
+
+
+class _Regions:
+    """The parts of a page that could be its article, measured by their passing text."""
+
+    def __init__(self, page: Page, paths: Sequence[Path], passes: Sequence[bool]) -> None:
+        self._page, self._paths = page, paths
+        is_heading = [block.element.tag in HEADINGS for block in page.blocks]
+        self._text = [ok * (not head) * block.plain_chars for block, ok, head in zip(page.blocks, passes, is_heading)]
+        breaks = (head or not ok for ok, head in zip(passes, is_heading))
+        self._text_before, self._breaks_before = [0, *accumulate(self._text)], [0, *accumulate(breaks)]
+        self._n_alike = Counter((it.parent, it.path) for it in page.elements if it.names and self._text_in(it))
+        self._grown: dict[Element, Element] = {}
+        self._holder: dict[Element, Element] = {}
+        self._survey()
+
+    def best(self) -> range:
+        """The blocks of the best region. If that is the whole page, they end with the last container of its prose."""
+        blocks, body = self._page.blocks, self._page.elements[0]
+        by_container, by_path = Counter(), Counter()
+        for block, path, text in zip(blocks, self._paths, self._text):
+            by_container[block.element.container] += text
+            by_path[path] += text
+        led = dict.fromkeys(self._grown[self._holder[blocks[at].element]] for at in self._headlines())
+
+        def score(region: Element) -> int:
+            return self._text_in(region) * _REGION_BONUS ** ((region in led) + (region.tag in ("article", "main")))
+
+        region = max([*led, self._grown[max(by_container, key=by_container.get)]], key=score)
+        if region is not body:
+            return range(region.first, region.end)
+        prose = max(by_path, key=by_path.get)
+        return range(max(block.element.container.end for block, path in zip(blocks, self._paths) if path == prose))
+
+    def _text_in(self, element: Element) -> int:
+        return self._text_before[element.end] - self._text_before[element.first]
+
+    def _headlines(self) -> list[int]:
+        """The places of the headings of the first rank, or else of the second, that passing text follows closely."""
+        unmarked = [at for at, path in enumerate(self._paths) if path.weight == 1]
+        ends = [*unmarked[_HEADLINE_REACH:], *[len(self._paths)] * _HEADLINE_REACH]
+        leading = [at for at, end in zip(unmarked, ends) if self._text_before[end] > self._text_before[at]]
+        first, second = ([at for at in leading if self._page.blocks[at].element.tag == tag] for tag in ("h1", "h2"))
+        return first or second
+
+    def _survey(self) -> None:
+        """For each element, the nearest that holds passing text, and the region that it grows into.
+
+        An article or main element is never split. Beyond that, an element joins the next wider one if that
+        adds more text than it has, or another part like it, or nothing but further prose.
+        """
+        body = self._page.elements[0]
+        marked, wider, repeats = {body: None}, {body: None}, {body: False}
+        self._grown[body] = self._holder[body] = body
+        for element in self._page.elements[1:]:
+            parent, text = element.parent, self._text_in(element)
+            self._holder[element] = element if text else self._holder[parent]
+            is_in_article = marked[parent] and marked[parent].tag == "article"
+            marked[element] = element if element.tag in ("article", "main") and not is_in_article else marked[parent]
+            is_all = text == self._text_in(parent)
+            outer = wider[element] = wider[parent] if is_all else parent
+            repeats[element] = repeats[parent] if is_all else self._n_alike[parent, element.path] > 1
+            joins = outer and (repeats[element] or self._text_in(outer) > 2 * text or self._runs_on(element, outer))
+            whole = marked[element] if marked[element] is not element else None
+            self._grown[element] = self._grown[whole or outer] if whole or joins else element
+
+    def _runs_on(self, inner: Element, outer: Element) -> bool:
+        edges = [self._breaks_before[at] for at in (outer.first, inner.first, inner.end, outer.end)]
+        before, _, after = (later - earlier for earlier, later in pairwise(edges))
+        return before + after == 0
