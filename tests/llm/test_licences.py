@@ -1,14 +1,17 @@
 """Licence scans. The copyright holders here are made up for the test."""
 
 import re
-from itertools import chain
+from itertools import chain, pairwise
+from unittest.mock import patch
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import executed_plan, in_order, rows_of
-from tests.llm.texts import documents, prose
+from tests.llm.texts import documents, prose, scrambles
 from whistlebook.llm import licence_texts
-from whistlebook.llm.licence_model import labelled_paragraphs, mentions_licensing, train_licence_model
+from whistlebook.llm.licence_model import labelled_paragraphs, train_licence_model
 from whistlebook.llm.licences import classify_paragraphs, scan_licences
 
 # None of these is among the wordings that the model is trained on.
@@ -32,6 +35,23 @@ HELD_OUT = {
     "Copyright law differs between countries.": "unknown",
 }
 
+# Nor are these, which name several licences, wrap oddly, or name one without granting it.
+SUBTLE = {
+    "The library is released under the MIT License. The bundled tools are licensed under the GNU General Public "
+    "License, version 3.": ["gpl", "mit"],
+    "Licensed under either the MIT License or the Apache License, Version 2.0, at your option.": ["apache", "mit"],
+    "You can take it under the GNU General Public License or the GNU Lesser General Public License.": ["gpl", "lgpl"],
+    "It is not released under the MIT License. It is offered under the BSD License.": ["bsd"],
+    "All rights\r\nreserved.": ["proprietary"],
+    "All  rights  reserved.": ["proprietary"],
+    "Dedicated to the public\r\ndomain.": ["public-domain"],
+    "These scripts are not licensed under the GNU General Public License.": [],
+    "Our icons were never offered under CC BY 4.0.": [],
+    "Today's lecture was about the MIT License and why firms like it.": [],
+    "The professor gave a lecture on the MIT License.": [],
+    "He could not remember who had drafted the Apache License.": [],
+}
+
 PLANTED = {
     "GNU General Public License": "gpl",
     "MIT License": "mit",
@@ -67,9 +87,56 @@ def test_a_prediction_needs_its_template(spark, model):
     assert in_order(classify_paragraphs(docs, model), "predicted", "family") == [("mpl", "unknown")]
 
 
-def test_every_template_passes_the_filter_of_paragraphs(spark):
-    wordings = chain(*licence_texts.NAMES.values(), *licence_texts.NOTICES.values())
-    assert in_order(documents(spark, enumerate(wordings)).where(~mentions_licensing("text")), "text") == []
+def test_every_granted_licence_is_reported_and_no_denied_or_mentioned_one(spark, model):
+    found = rows_of(scan_licences(documents(spark, enumerate(SUBTLE)), model), "doc_id", "families")
+    assert dict(zip(SUBTLE, (families for _, families in found))) == SUBTLE
+
+
+def test_calibration_on_unseen_wordings_ends_inside_its_grid(model):
+    assert all(0.5 < temperature < 4.5 and abs(offset) < 3 for temperature, offset in model.calibration)
+
+
+def test_scores_are_those_of_a_plain_scorer(spark, model):
+    weights, names = dict(in_order(model.weights)), " ".join(chain(*licence_texts.NAMES.values()))
+
+    def words_of(text):
+        return re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
+
+    def blanked(words):
+        name_words, kept = set(words_of(names)) - {"license", "by"}, []
+        for before, word in pairwise(["", *words]):
+            is_name = word in name_words or re.fullmatch("v?[0-9]+", word) or (before, word) == ("cc", "by")
+            if not (kept[-1:] == ["§"] and (is_name or word == "license")):
+                kept.append("§" if is_name else word)
+            if kept[-1] == "§" and (negations := [at for at, one in enumerate(kept) if one in ("not", "never")]):
+                kept[negations[0] :] = "¬"
+        return kept
+
+    def scored(text):
+        words = words_of(text)
+        stance = {*blanked(words), *map(" ".join, pairwise(blanked(words))), *"#" * (len(blanked(words)) <= 2)}
+        grams = {*words, *map(" ".join, pairwise(words)), *(f"~{gram}" for gram in stance)}
+        *odds, granting = np.exp(np.sum([model.intercepts, *map(weights.get, grams & weights.keys())], axis=0))
+        family = model.families[np.argmax(odds)]
+        templates = [*licence_texts.NAMES.get(family, ()), *licence_texts.NOTICES.get(family, ())]
+        pairs = [set(map(" ".join, pairwise(words_of(one)))) or set(words_of(one)) for one in templates]
+        similarity = max((len(own & grams) / len(own) for own in pairs), default=0)
+        return family, pytest.approx(max(odds) / sum(odds) * granting / (1 + granting)), pytest.approx(similarity)
+
+    texts = [text for text in HELD_OUT | SUBTLE if not re.search(r"\. [A-Z]| and | or ", text)]
+    found = classify_paragraphs(documents(spark, enumerate(texts)), model, min_similarity=0)
+    expected = [(at, *scored(text)) for at, text in enumerate(texts)]
+    assert rows_of(found, "doc_id", "predicted", "probability", "similarity") == expected
+
+
+def test_passing_over_text_without_cues_changes_no_result(spark, model):
+    templates = [one.split() for one in chain(*licence_texts.NAMES.values(), *licence_texts.NOTICES.values())]
+    cut = ["\r\n".join(words[:at] + words[at + size :]) for words in templates for at in range(9) for size in (1, 4)]
+    docs = documents(spark, enumerate([*cut, *scrambles((f"Licensed under {text}. " for text in cut), 200, 3)]))
+    found = rows_of(scan_licences(docs, model))
+    assert sum(bool(notices) for *_, notices in found) > 500
+    with patch("whistlebook.llm.licences._has_cue", return_value=F.lit(True)):
+        assert rows_of(scan_licences(docs, model)) == found
 
 
 def test_places_of_notices_and_odd_rows(spark, model):

@@ -1,63 +1,60 @@
-"""A classifier of licence paragraphs: multinomial logistic regression on the presence of words and word pairs."""
+"""A classifier of licence wordings: logistic regression on the presence of words and word pairs.
+
+One regression tells which family a wording names, if any. A second, to which all names look alike, tells whether its
+sentence puts a work under that licence, or only denies or mentions it. Both are calibrated on wordings held out whole.
+"""
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
-from itertools import product
+from functools import partial
+from itertools import chain, cycle, product
 
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from whistlebook.functions.nested import using
+from whistlebook.functions.nested import one_row_each, struct_of, using
 from whistlebook.llm import licence_texts
 from whistlebook.llm.frames import constant, constant_rows, pick, text_or_empty, training_sample
+from whistlebook.session import run_together
 from whistlebook.sources.scratch import materialize
 
 UNKNOWN = "unknown"
 
-# Every notice holds one of these, in lower case.
-_CUES = (
-    "licen",
-    "copyright",
-    "rights reserved",
-    "permission",
-    "redistribut",
-    "proprietary",
-    "public domain",
-    "creative commons",
-    "cc by",
-    "cc-by",
-    "cc0",
-    "gpl",
-    "bsd",
-    "apache",
-    "mpl-",
-    "vorbehalten",
-    "réservés",
-    "reservados",
-)
-
-_TEMPERATURES = (0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 3.0)
-_UNKNOWN_OFFSETS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
-_VARIANTS = 6
+_TEMPERATURES = tuple(round(1.25**step, 3) for step in range(-4, 8))
+_UNKNOWN_OFFSETS = (-3.0, -2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0, 3.0)
+
+# For the second regression, any run of the words that names are made of becomes one sign.
+_NAME_WORDS = set(re.findall("[a-z0-9]+", " ".join(chain(*licence_texts.NAMES.values())).lower())) - {"license", "by"}
+_NAME_WORD = f"(?:cc by|{'|'.join(sorted(_NAME_WORDS))}|v?[0-9]+)"
+_NAME = f"(?<![^ ]){_NAME_WORD}(?![^ ])(?: (?:{_NAME_WORD}|license)(?![^ ]))*+"
+_MOST_WORDS_OF_A_LABEL = 2
+
+# A negation shortly before a name becomes another sign, together with the words between them.
+_NEGATED = "(?<![^ ])(?:not|never|cannot|no longer|nothing|neither|nor|[a-z]+n t)(?: [^ §]+){0,7} §"
+
+# A standard notice is as many rows as this, to weigh about as much as a name does in all its sentences.
+_NOTICE_REPEATS = 24
 
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """Calibrated logits of the `families`, unknown first: the `intercepts` plus the `weights` of each known `gram`."""
+    """Calibrated logits: one for each of the `families`, unknown first, and a last one for granting.
+
+    They are the `intercepts` plus the `weights` of each known `gram`. `calibration` has the temperature and the offset
+    of the unknown class that were chosen for each regression.
+    """
 
     families: tuple[str, ...]
     intercepts: tuple[float, ...]
     weights: DataFrame
-
-
-def mentions_licensing(text: Column | str) -> Column:
-    """Whether a text has any of the words that no licence notice does without."""
-    lowered = F.replace(F.lower(text), F.lit("\n"), F.lit(" "))
-    return using(lowered, lambda plain: F.exists(constant(_CUES, "array<string>"), lambda cue: plain.contains(cue)))
+    calibration: tuple[tuple[float, float], ...]
 
 
 def word_pairs(words: Column) -> Column:
@@ -73,10 +70,25 @@ def licence_words(text: Column | str) -> Column:
 
 
 def grams_of(text: Column | str) -> Column:
-    """The features of a paragraph: its distinct words and pairs of words."""
+    """The features that tell the family: a text's distinct words and pairs of words."""
     return using(licence_words(text), lambda words: F.array_union(words, word_pairs(words)))
 
 
+def stance_grams_of(sentence: Column | str) -> Column:
+    """The features that tell a grant: words and pairs with the names blanked, and whether the sentence is a mere label.
+
+    They start with a tilde, which keeps them apart from those of `grams_of`.
+    """
+
+    def marked(words: Column) -> Column:
+        is_label = F.array_compact(F.array(F.when(F.size(words) <= _MOST_WORDS_OF_A_LABEL, "#")))
+        grams = F.array_union(F.concat(words, is_label), word_pairs(words))
+        return F.transform(grams, lambda gram: F.concat(F.lit("~"), gram))
+
+    blanked = F.regexp_replace(F.array_join(licence_words(sentence), " "), _NAME, "§")
+    return using(F.split(F.regexp_replace(blanked, _NEGATED, "¬"), " "), marked)
+
+
 def softmax(logits: Column) -> Column:
     """An array of logits as probabilities."""
 
@@ -88,67 +100,115 @@ def softmax(logits: Column) -> Column:
 
 
 def labelled_paragraphs(docs: DataFrame, corpus_size: int = 1000) -> DataFrame:
-    """Rows of `paragraph` and `family` to train on where there are no hand-labelled ones.
+    """Rows for `train_licence_model`, where there are no hand-labelled ones.
 
-    They are the known notices and every name in every grant, plain and beside other sentences. The unknown class also
-    gets one line from each of about `corpus_size` documents, unless that line mentions licensing.
+    They are the known notices, and every name in sentences that grant, deny and mention it. About `corpus_size`
+    documents each add a sentence, too few of which are notices to matter: once as it is, and once with a name put into
+    it, which teaches that a name alone grants nothing.
     """
-    named = licence_texts.NAMES | {UNKNOWN: licence_texts.OTHER_NAMES}
-    written = licence_texts.NOTICES | {UNKNOWN: licence_texts.LOOK_ALIKES}
-    wordings = [
-        {"family": family, "wording": grant.format(name), "variants": _VARIANTS}
-        for family, names in named.items()
-        for name, grant in product(names, licence_texts.GRANTS)
-    ]
-    wordings += [{"family": key, "wording": one, "variants": 4 * _VARIANTS} for key in written for one in written[key]]
-    varied = constant_rows(docs.sparkSession, wordings, "family: string, wording: string, variants: int")
-    varied = varied.select("*", F.explode(F.sequence(F.lit(1), "variants")).alias("variant"))
-
-    def beside(side: str) -> Column:
-        neutral = constant([*licence_texts.LOOK_ALIKES, *[None] * 8], "array<string>")
-        # A reservation of rights often precedes the grant of an open licence, and then the grant decides.
-        reserving = F.concat(neutral, constant(["All rights reserved."] * 3, "array<string>"))
-        return pick(F.when(F.col("family") == UNKNOWN, neutral).otherwise(reserving), "wording", "variant", F.lit(side))
-
-    known = varied.select(F.concat_ws(" ", beside("before"), "wording", beside("after")).alias("paragraph"), "family")
-    lines = training_sample(docs, corpus_size).select(pick(F.split("text", "\n"), "doc_id").alias("paragraph"))
-    return known.union(lines.where(~mentions_licensing("paragraph")).withColumn("family", F.lit(UNKNOWN)))
+    texts, works, denials = licence_texts, cycle(licence_texts.WORKS), cycle(licence_texts.DENIALS)
+    rows = []
+    for family, names in (texts.NAMES | {UNKNOWN: texts.OTHER_NAMES}).items():
+        for name, frame in product(names, texts.PLACINGS):
+            placed = f"{frame.format(name)}."
+            rows += [(f"{next(works)} is {placed}", family, True, frame), (placed, family, True, frame)]
+            rows.append((f"{next(works)} {next(denials)} {placed}", family, False, frame))
+            next(works)
+        frames = product(names, texts.GRANTS + texts.MENTIONS)
+        rows += [(frame.format(name), family, frame in texts.GRANTS, frame) for name, frame in frames]
+    for family, sentences in (texts.NOTICES | {UNKNOWN: texts.LOOK_ALIKES}).items():
+        rows += [(sentence, family, family != UNKNOWN, None) for sentence in sentences] * _NOTICE_REPEATS
+
+    records = [dict(zip(("paragraph", "family", "grants", "wording"), row)) for row in rows]
+    known = constant_rows(docs.sparkSession, records, "paragraph string, family string, grants boolean, wording string")
+    names = [{"name": name, "family": family} for family in texts.NAMES for name in texts.NAMES[family]]
+    ordinary = training_sample(docs, corpus_size).select(
+        pick(F.split("text", r"(?<=[.!?])\s+|\n"), "doc_id").alias("wording"),
+        pick(constant(names, "array<struct<name: string, family: string>>"), "doc_id", F.lit("name")).alias("named"),
+    )
+    with_article = F.concat(pick(constant(["the ", "the ", "a ", ""], "array<string>"), "wording"), "named.name")
+    mention = F.array_insert(F.split("wording", " "), 1 + F.pmod(F.hash("wording", "named"), 5), with_article)
+    plain = struct_of(paragraph="wording", family=F.lit(UNKNOWN))
+    both = one_row_each([plain, struct_of(paragraph=F.array_join(mention, " "), family="named.family")])
+    return known.union(ordinary.select(both, F.lit(False), "wording"))
 
 
 def train_licence_model(labelled: DataFrame, max_features: int = 3000, penalty: float = 1e-4) -> LicenceModel:
-    """Fit the classifier to a bounded table of `paragraph` and `family`, in which "unknown" marks all other text.
+    """Fit both regressions to a bounded table of sentences, each a `paragraph` with the `family` that it names.
 
-    A fifth of the distinct paragraphs is held out. On them, a temperature and an offset of the unknown class are chosen
-    for the least log loss, so that the probabilities can be taken at their word. Rows with a null are left out.
+    The family "unknown" marks all other text. `grants` says whether the sentence puts a work under the licence, and by
+    default every one with a family does. Rows that vary the same `wording`, by default the paragraph, are held out
+    together, and those with a null wording never are. Rows with any other null are left out.
+
+    A trial fit without a quarter of the wordings shows how far a logit can be trusted on unseen ones. The fit to all
+    rows is scaled by that.
     """
-    held_out = (F.pmod(F.xxhash64("paragraph"), F.lit(5)) == 0).alias("held_out")
-    rows = labelled.dropna(subset=["paragraph", "family"]).repartition(1).sortWithinPartitions("family", "paragraph")
-    rows = materialize(rows.select("family", grams_of("paragraph").alias("grams"), held_out), "labelled").coalesce(1)
+    defaults = {"grants": F.col("family") != UNKNOWN, "wording": F.col("paragraph")}
+    rows = labelled.withColumns({name: value for name, value in defaults.items() if name not in labelled.columns})
+    rows = rows.dropna(subset=["paragraph", "family", "grants"])
+    rows = rows.repartition(1).withColumn("n_variants", F.count("*").over(Window.partitionBy("wording")))
+    turn = F.dense_rank().over(Window.partitionBy("n_variants").orderBy("wording"))
+    rows = rows.withColumn("turn", turn).sortWithinPartitions("family", "paragraph").select(
+        "family",
+        "grants",
+        "wording",
+        (F.isnotnull("wording") & (F.col("turn") % 4 == 0)).alias("held_out"),
+        grams_of("paragraph").alias("naming"),
+        stance_grams_of("paragraph").alias("stance"),
+    )
+    rows = materialize(rows, "labelled").coalesce(1)
     families = (UNKNOWN, *sorted(set(rows.agg(F.collect_set("family")).first()[0]) - {UNKNOWN}))
-    rows = rows.withColumn("label", F.array_position(constant(families, "array<string>"), F.col("family")) - 1)
+    family = F.array_position(constant(families, "array<string>"), F.col("family")) - 1
+    tasks = [
+        rows.select("wording", "held_out", label.cast("int").alias("label"), F.col(grams).alias("grams"))
+        for label, grams in ((family, "naming"), (F.col("grants"), "stance"))
+    ]
+    samples = [*tasks, *(task.where("NOT held_out") for task in tasks)]
+    fits = run_together(rows.sparkSession, (partial(_fit, sample, max_features, penalty) for sample in samples))
+    calibration = tuple(map(_calibrate, fits[2:], tasks))
+
+    naming, stance = map(_logits_by_gram, fits, calibration)
+    logits = {gram: [*row, 0.0] for gram, row in naming.items()}
+    for gram, (against, granting) in stance.items():
+        logits.setdefault(gram, [0.0] * (len(families) + 1))[-1] = granting - against
+    intercepts = tuple(logits.pop(None))
+    weights = [{"gram": gram, "weights": row} for gram, row in logits.items()]
+    table = materialize(constant_rows(rows.sparkSession, weights, "gram: string, weights: array<double>"), "weights")
+    return LicenceModel(families, intercepts, table, calibration)
 
+
+def _fit(rows: DataFrame, max_features: int, penalty: float) -> PipelineModel:
     counter = CountVectorizer(inputCol="grams", outputCol="features", vocabSize=max_features, minDF=3)
-    vocabulary = counter.fit(rows.where("NOT held_out"))
     regression = LogisticRegression(family="multinomial", regParam=penalty, standardization=False, tol=1e-3)
-    fitted = regression.fit(vocabulary.transform(rows.where("NOT held_out")))
-    scored = fitted.transform(vocabulary.transform(rows.where("held_out")))
-    temperature, offset = _calibrate(scored.select("label", vector_to_array(F.col("rawPrediction")).alias("logits")))
+    return Pipeline(stages=[counter, regression]).fit(rows)
 
-    intercepts = (fitted.interceptVector.toArray() / temperature).tolist()
-    by_gram = zip(vocabulary.vocabulary, (fitted.coefficientMatrix.toArray().T / temperature).round(4).tolist())
-    weights = [{"gram": gram, "weights": row} for gram, row in by_gram]
-    table = materialize(constant_rows(rows.sparkSession, weights, "gram: string, weights: array<double>"), "weights")
-    return LicenceModel(families, (intercepts[0] + offset, *intercepts[1:]), table)
 
+def _calibrate(trial: PipelineModel, rows: DataFrame) -> tuple[float, float]:
+    """The temperature and offset of the first class with the least log loss on the held-out rows.
 
-def _calibrate(scored: DataFrame) -> tuple[float, float]:
+    As in Platt's scaling, n held-out wordings of licences vouch for a label only n + 1 times in n + 2. Without that,
+    rows that are all classified rightly would call for certainty.
+    """
+    scored = trial.transform(rows.where("held_out")).withColumn("logits", vector_to_array(F.col("rawPrediction")))
+    doubt = rows.where("held_out AND label > 0").agg(1 / (F.count_distinct("wording") + 2)).scalar()
     grid = [{"temperature": one, "offset": other} for one, other in product(_TEMPERATURES, _UNKNOWN_OFFSETS)]
-    tried = scored.select("*", F.inline(constant(grid, "array<struct<temperature: double, offset: double>>")))
+    grid = F.inline(constant(grid, "array<struct<temperature: double, offset: double>>"))
 
     def adjusted(logit: Column, at: Column) -> Column:
         return logit / F.col("temperature") + F.when(at == 0, F.col("offset")).otherwise(0.0)
 
-    likelihood = F.get(softmax(F.transform("logits", adjusted)), F.col("label").cast("int"))
-    losses = tried.groupBy("temperature", "offset").agg(F.avg(-F.log(likelihood + 1e-12)).alias("loss"))
-    best = losses.orderBy("loss", "temperature", "offset").first()
+    def loss(right: Column) -> Column:
+        return -(1 - F.col("doubt")) * F.log(right + 1e-12) - F.col("doubt") * F.log(1 - right + 1e-12)
+
+    tried = scored.select("label", "logits", doubt.alias("doubt")).select("*", grid)
+    mean_loss = F.avg(using(F.get(softmax(F.transform("logits", adjusted)), "label"), loss)).alias("loss")
+    best = tried.groupBy("temperature", "offset").agg(mean_loss).orderBy("loss", "temperature", "offset").first()
     return (best.temperature, best.offset) if best else (1.0, 0.0)
+
+
+def _logits_by_gram(fit: PipelineModel, calibration: tuple[float, float]) -> dict[str | None, list[float]]:
+    """What each gram adds to the calibrated logits, and under None what they start from."""
+    (counter, regression), (temperature, offset) = fit.stages, calibration
+    rows = np.vstack([regression.interceptVector.toArray(), regression.coefficientMatrix.toArray().T]) / temperature
+    rows[0, 0] += offset
+    return dict(zip([None, *counter.vocabulary], rows.round(4).tolist()))

@@ -31,17 +31,66 @@ NAMES = {
     "public-domain": ("CC0 1.0 Universal", "CC0", "Creative Commons Zero", "Unlicense"),
 }
 
-# Sentences that put a work under a named licence.
+# What a licence is given for, and the words that put it under a named one.
+WORKS = ("This work", "This project", "The library", "All content", "The source code", "This file", "The photo", "It")
+PLACINGS = (
+    "licensed under the {}",
+    "licensed under {}",
+    "licensed under a {}",
+    "released under the {}",
+    "distributed under the terms of the {}",
+    "available under {} unless otherwise noted",
+    "published under a {}",
+    "provided to you under the {}",
+    "shared under {}",
+    "covered by the {}",
+    "governed by the {} that can be found in the LICENSE file",
+    "subject to the {}",
+    "shipped with a {}",
+    "dedicated through {}",
+)
+
+# Other sentences that put a work under a named licence.
 GRANTS = (
-    "Licensed under the {}.",
-    "Licensed under {}.",
-    "Released under the {}.",
-    "This work is licensed under a {}.",
-    "This project is distributed under the terms of the {}.",
-    "Content is available under {} unless otherwise noted.",
-    "Use of this source code is governed by the {} that can be found in the LICENSE file.",
+    "{}",
+    "The {}",
     "License: {}",
     "SPDX-License-Identifier: {}",
+    "You may use, copy and modify it under the {}.",
+    "Our articles can be reused under {}.",
+    "We release all of our tools under the {}.",
+    "The package comes with the {}.",
+    "The terms of the {} apply to these files.",
+    "The author has waived all rights through {}.",
+    "Dual-licensed under the {} or a commercial license, at your option.",
+    "Licensed under either of the Artistic License or the {}.",
+    "Released under the {}; you may not remove this notice.",
+    "Distributed under the {}, with no warranty.",
+)
+
+# The words before one of the `PLACINGS` that deny it.
+DENIALS = ("is not", "isn't", "is no longer", "was never", "cannot be", "will not be")
+
+# Sentences that name a licence without putting anything under it.
+MENTIONS = (
+    "The {} does not apply to this file.",
+    "Do not use the {} here.",
+    "Nothing in it falls under the {}.",
+    "The {} is a popular choice among developers.",
+    "The {} was written many years ago.",
+    "The {} allows more than people think.",
+    "In her talk she compared the {} with other licences.",
+    "This chapter explains the history of the {}.",
+    "The course covers the {} and its critics.",
+    "Students read the {} and discussed what it means.",
+    "The speaker mentioned the {} as an example.",
+    "A court ruled that the company had violated the {}.",
+    "They wrote an article about the {} last week.",
+    "What is the difference between the {} and a patent?",
+    "Should I choose the {} for my project?",
+    "Unlike the {}, our contract forbids resale.",
+    "We considered the {} but decided against it.",
+    "Many people have heard of the {}.",
 )
 
 # The standard notices of each family, or their opening words.
@@ -79,7 +128,8 @@ NOTICES = {
     "proprietary": (
         "All rights reserved.",
         "No part of this publication may be reproduced in any form without the prior written permission",
-        "Proprietary and confidential. Unauthorized copying is strictly prohibited.",
+        "Proprietary and confidential.",
+        "Unauthorized copying is strictly prohibited.",
         "Alle Rechte vorbehalten.",
         "Tous droits réservés.",
         "Todos los derechos reservados.",
@@ -87,6 +137,7 @@ NOTICES = {
     "public-domain": (
         "This is free and unencumbered software released into the public domain.",
         "This work is dedicated to the public domain.",
+        "Dedicated to the public domain.",
         "This work is in the public domain.",
     ),
 }

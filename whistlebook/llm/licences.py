@@ -1,11 +1,18 @@
-"""Finding licence notices, in Spark SQL alone. A classifier names a paragraph's family and a template confirms it.
+"""Finding licence notices, in Spark SQL alone. A classifier names a paragraph's families and templates confirm them.
 
-Confirmation needs a word such as "license" or "copyright", so paragraphs without one are unknown without being scored.
-The others are joined with the model's weights, and only their sums and known word pairs are shuffled.
+A paragraph may name several licences, so each of its sentences is scored, and so is each alternative within a sentence.
+They are joined with the model's weights, and only their known grams are shuffled.
+
+Confirmation needs a share of a template's word pairs. A few words of each template, its cues, take part in so many of
+its pairs that this share cannot be reached without one of them. Text without any cue is therefore unknown whatever the
+classifier would say, and is passed over.
 """
 
 from __future__ import annotations
 
+import re
+from itertools import chain, pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,25 +24,32 @@ from whistlebook.llm.licence_model import (
     LicenceModel,
     grams_of,
     licence_words,
-    mentions_licensing,
     softmax,
+    stance_grams_of,
     word_pairs,
 )
 from whistlebook.llm.spans import running_sums
 from whistlebook.operators.generic.skew import lookup_join
+from whistlebook.sources.scratch import materialize
 
 # A line break ends a paragraph after a blank line or the end of a sentence. Otherwise it only wraps the text.
 _PARAGRAPH_BREAK = r"\n(?<=[.!?\n][ \t\r]{0,8}\n)"
+_SENTENCE_BREAK = r"(?<=[.!?])\s+(?=[\p{Lu}©])"
+_ALTERNATIVE_BREAK = r"(?i)\s(?:and/or|and|or)\s|[/;]"
+
+# Words that most texts hold, and that are cues only where a template has no others.
+_COMMON_WORDS = frozenset("a and be by in is no of or the this to under with".split())
 
 
 def classify_paragraphs(
     docs: DataFrame, model: LicenceModel, min_probability: float = 0.5, min_similarity: float = 0.6
 ) -> DataFrame:
-    """One row per paragraph that mentions licensing: `doc_id`, and its `start` and `end` in code points.
+    """One row per sentence or alternative with a cue: `doc_id`, and its paragraph's `start` and `end` in code points.
 
-    `predicted` is the likeliest family and `probability` its calibrated probability. `similarity` is the greatest share
-    of the word pairs of one of that family's templates which the paragraph holds. `family` is the prediction if both
-    reach their minimum, and else unknown. Null and empty texts have no paragraphs; a repeated row's appear once.
+    `predicted` is the likeliest family, and of equally likely ones the last by name. `probability` is that of its being
+    both named and granted. `similarity` is the greatest share of the word pairs of one of that family's templates which
+    the text holds. `family` is the prediction if both reach their minimum, and else unknown. Null and empty texts have
+    no paragraphs; a repeated row's appear once.
     """
 
     def placed(paragraph: Column, next_start: Column) -> Column:
@@ -45,29 +59,38 @@ def classify_paragraphs(
         ends = running_sums(F.transform(paragraphs, lambda paragraph: F.length(paragraph) + 1))
         return F.zip_with(paragraphs, ends, placed)
 
-    place = ["doc_id", "start", "end", "text_hash"]
-    mentions = docs.where(mentions_licensing("text"))
-    paragraphs = mentions.select("doc_id", F.inline(using(F.split("text", _PARAGRAPH_BREAK), located)))
-    paragraphs = paragraphs.where(mentions_licensing("text")).withColumn("text_hash", F.xxhash64("text"))
+    has_cue = _has_cue("text", min_similarity)
+    paragraphs = docs.where(has_cue).select("doc_id", F.inline_outer(using(F.split("text", _PARAGRAPH_BREAK), located)))
+    sentences = paragraphs.withColumn("text", F.explode_outer(F.split("text", _SENTENCE_BREAK))).where(has_cue)
+    sentences = materialize(sentences.withColumn("sentence", F.xxhash64("text")), "sentences")
+    alternatives = F.array_union(F.array("text"), F.split("text", _ALTERNATIVE_BREAK))
+    parts = sentences.withColumn("text", F.explode(alternatives)).where(has_cue).withColumn("part", F.xxhash64("text"))
 
     # Both broadcasts are bounded: by the model's number of features, and by the templates in the code.
     templates = _templates(docs.sparkSession)
     in_templates = templates.select(F.explode(F.flatten("templates")).alias("gram"))
-    known = model.weights.unionByName(in_templates, allowMissingColumns=True)
-    grams = paragraphs.select(*place, F.explode(grams_of("text")).alias("gram")).join(F.broadcast(known), "gram")
-    gathered = grams.groupBy(*place).agg(F.sort_array(F.collect_set(F.struct("gram", "weights"))).alias("known"))
+    known = F.broadcast(model.weights.unionByName(in_templates, allowMissingColumns=True))
 
     def add(logits: Column, weights: Column) -> Column:
         return F.zip_with(logits, weights, lambda logit, weight: logit + weight)
 
-    logits = F.aggregate(F.array_compact("known.weights"), constant(model.intercepts, "array<double>"), add)
-    families = constant(model.families, "array<string>")
-    rated = F.zip_with(softmax(logits), families, lambda share, name: struct_of(probability=share, predicted=name))
-    predictions = gathered.select(*place, F.col("known.gram").alias("grams"), F.inline(F.array(F.array_max(rated))))
-
-    held = F.transform("templates", lambda pairs: F.size(F.array_intersect(pairs, "grams")) / F.size(pairs))
-    compared = predictions.join(F.broadcast(templates), "predicted", "left")
-    compared = compared.withColumn("similarity", F.coalesce(F.array_max(held), F.lit(0.0)))
+    def scored(texts: DataFrame, grams: Column) -> DataFrame:
+        found = texts.withColumn("gram", F.explode_outer(grams)).join(known, "gram")
+        features = F.sort_array(F.collect_set(F.struct("gram", "weights"))).alias("known")
+        logits = F.aggregate(F.array_compact("known.weights"), constant(model.intercepts, "array<double>"), add)
+        return found.groupBy(*texts.drop("text").columns).agg(features).withColumn("logits", logits)
+
+    place = ["doc_id", "start", "end", "sentence"]
+    granted = (1 / (1 + F.exp(-F.element_at("logits", -1)))).alias("granted")
+    stances = scored(sentences, stance_grams_of("text")).select(*place, granted)
+    shares, families = softmax(F.slice("logits", 1, len(model.families))), constant(model.families, "array<string>")
+    likeliest = F.array_max(F.zip_with(shares, families, lambda share, name: struct_of(named=share, predicted=name)))
+    predictions = scored(parts, grams_of("text")).select(*place, "known.gram", F.inline(F.array(likeliest)))
+
+    held = F.transform("templates", lambda pairs: F.size(F.array_intersect(pairs, "gram")) / F.size(pairs))
+    compared = lookup_join(predictions, stances, place).join(F.broadcast(templates), "predicted", "left").withColumns(
+        {"probability": F.col("named") * F.col("granted"), "similarity": F.coalesce(F.array_max(held), F.lit(0.0))}
+    )
     confirmed = (F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity)
     family = F.when(confirmed, F.col("predicted")).otherwise(UNKNOWN).alias("family")
     return compared.select("doc_id", "start", "end", "predicted", "probability", "similarity", family)
@@ -76,10 +99,14 @@ def classify_paragraphs(
 def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """One row for each row of `docs`: `doc_id`, its confirmed `notices` in order, their `families`, and `family`.
 
-    That is the family of the first notice that grants a licence, or else of any notice, or else unknown. Rows that
-    share an id, or that all lack one, share their notices.
+    That is the family of the first notice that grants a licence, or else of any notice, or else unknown. A paragraph
+    has a notice for each of its families, in the order of their names. Texts of any length are scanned whole, and null
+    and empty ones are unknown. Rows that share an id, or that all lack one, share their notices. No other column is
+    read, and an empty table stays empty.
     """
     confirmed = classify_paragraphs(docs, model).where(F.col("family") != UNKNOWN)
+    surest = (F.max(name).alias(name) for name in ("probability", "similarity"))
+    confirmed = confirmed.groupBy("doc_id", "start", "end", "family").agg(*surest)
     notice = F.struct("start", "end", "family", "probability", "similarity")
     by_document = confirmed.groupBy("doc_id").agg(F.sort_array(F.collect_list(notice)).alias("notices"))
     found = lookup_join(docs.select("doc_id"), by_document, ["doc_id"], "left")
@@ -90,6 +117,23 @@ def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     return found.select("doc_id", family.alias("family"), families.alias("families"), "notices")
 
 
+def cue_words(min_similarity: float) -> list[str]:
+    """Words of which a text must hold one to have `min_similarity` with any template, if that is above 0."""
+    cues = set()
+    for template in chain(*licence_texts.NAMES.values(), *licence_texts.NOTICES.values()):
+        words = re.findall(r"[^\W_]+", template.lower())
+        pairs = set(pairwise(words)) or {tuple(words)}
+        for word in sorted(words, key=lambda word: (word in _COMMON_WORDS, -len(word))):
+            if sum(map(cues.isdisjoint, pairs)) / len(pairs) >= min_similarity:
+                cues.add(word)
+    return sorted(cues)
+
+
+def _has_cue(text: str, min_similarity: float) -> Column:
+    cues = constant(cue_words(min_similarity), "array<string>")
+    return F.arrays_overlap(licence_words(text), cues) if min_similarity > 0 else F.lit(True)
+
+
 def _templates(spark: SparkSession) -> DataFrame:
     """For each `predicted` family, the word pairs of each of its names and notices; of a one-word name, that word."""
     names, notices = licence_texts.NAMES, licence_texts.NOTICES
