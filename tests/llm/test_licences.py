@@ -35,7 +35,7 @@ HELD_OUT = {
     "Copyright law differs between countries.": "unknown",
 }
 
-# Nor are these, which name several licences, wrap oddly, or name one without granting it.
+# These name several licences, wrap oddly, or name one without granting it.
 SUBTLE = {
     "The library is released under the MIT License. The bundled tools are licensed under the GNU General Public "
     "License, version 3.": ["gpl", "mit"],
@@ -46,6 +46,8 @@ SUBTLE = {
     "All  rights  reserved.": ["proprietary"],
     "Dedicated to the public\r\ndomain.": ["public-domain"],
     "These scripts are not licensed under the GNU General Public License.": [],
+    "The fonts are not covered by the\nMIT License.": [],
+    "x = not y\nReleased under the MIT License.": ["mit"],
     "Our icons were never offered under CC BY 4.0.": [],
     "Today's lecture was about the MIT License and why firms like it.": [],
     "The professor gave a lecture on the MIT License.": [],
@@ -106,7 +108,7 @@ def test_scores_are_those_of_a_plain_scorer(spark, model):
         name_words, kept = set(words_of(names)) - {"license", "by"}, []
         for before, word in pairwise(["", *words]):
             is_name = word in name_words or re.fullmatch("v?[0-9]+", word) or (before, word) == ("cc", "by")
-            if not (kept[-1:] == ["§"] and (is_name or word == "license")):
+            if not (kept[-1:] in (["§"], ["¬"]) and (is_name or word == "license")):
                 kept.append("§" if is_name else word)
             if kept[-1] == "§" and (negations := [at for at, one in enumerate(kept) if one in ("not", "never")]):
                 kept[negations[0] :] = "¬"
@@ -123,7 +125,7 @@ def test_scores_are_those_of_a_plain_scorer(spark, model):
         similarity = max((len(own & grams) / len(own) for own in pairs), default=0)
         return family, pytest.approx(max(odds) / sum(odds) * granting / (1 + granting)), pytest.approx(similarity)
 
-    texts = [text for text in HELD_OUT | SUBTLE if not re.search(r"\. [A-Z]| and | or ", text)]
+    texts = [text for text in HELD_OUT | SUBTLE if not re.search(r"\. [A-Z]|\nR| and | or ", text)]
     found = classify_paragraphs(documents(spark, enumerate(texts)), model, min_similarity=0)
     expected = [(at, *scored(text)) for at, text in enumerate(texts)]
     assert rows_of(found, "doc_id", "predicted", "probability", "similarity") == expected

@@ -32,8 +32,8 @@ _UNKNOWN_OFFSETS = (-3.0, -2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0, 3.0)
 
 # For the second regression, any run of the words that names are made of becomes one sign.
 _NAME_WORDS = set(re.findall("[a-z0-9]+", " ".join(chain(*licence_texts.NAMES.values())).lower())) - {"license", "by"}
-_NAME_WORD = f"(?:cc by|{'|'.join(sorted(_NAME_WORDS))}|v?[0-9]+)"
-_NAME = f"(?<![^ ]){_NAME_WORD}(?![^ ])(?: (?:{_NAME_WORD}|license)(?![^ ]))*+"
+NAME_WORD = f"(?:cc by|{'|'.join(sorted(_NAME_WORDS))}|v?[0-9]+)"
+_NAME = f"(?<![^ ]){NAME_WORD}(?![^ ])(?: (?:{NAME_WORD}|license)(?![^ ]))*+"
 _MOST_WORDS_OF_A_LABEL = 2
 
 # A negation shortly before a name becomes another sign, together with the words between them.

@@ -20,6 +20,7 @@ from whistlebook.functions.nested import or_empty, struct_of, using
 from whistlebook.llm import licence_texts
 from whistlebook.llm.frames import constant, constant_rows
 from whistlebook.llm.licence_model import (
+    NAME_WORD,
     UNKNOWN,
     LicenceModel,
     grams_of,
@@ -37,6 +38,9 @@ _PARAGRAPH_BREAK = r"\n(?<=[.!?\n][ \t\r]{0,8}\n)"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+(?=[\p{Lu}©])"
 _ALTERNATIVE_BREAK = r"(?i)\s(?:and/or|and|or)\s|[/;]"
 
+# A notice may also follow a line that ends no sentence, such as one of code. A name at a line's start is only wrapped.
+_FRESH_LINE = rf"\n(?=\p{{Lu}})(?!(?i:{NAME_WORD})\b)"
+
 # Words that most texts hold, and that are cues only where a template has no others.
 _COMMON_WORDS = frozenset("a and be by in is no of or the this to under with".split())
 
@@ -62,9 +66,10 @@ def classify_paragraphs(
     has_cue = _has_cue("text", min_similarity)
     paragraphs = docs.where(has_cue).select("doc_id", F.inline_outer(using(F.split("text", _PARAGRAPH_BREAK), located)))
     sentences = paragraphs.withColumn("text", F.explode_outer(F.split("text", _SENTENCE_BREAK))).where(has_cue)
+    sentences = sentences.withColumn("text", _whole_and_parts(_FRESH_LINE)).where(has_cue)
     sentences = materialize(sentences.withColumn("sentence", F.xxhash64("text")), "sentences")
-    alternatives = F.array_union(F.array("text"), F.split("text", _ALTERNATIVE_BREAK))
-    parts = sentences.withColumn("text", F.explode(alternatives)).where(has_cue).withColumn("part", F.xxhash64("text"))
+    parts = sentences.withColumn("text", _whole_and_parts(_ALTERNATIVE_BREAK)).where(has_cue)
+    parts = parts.withColumn("part", F.xxhash64("text"))
 
     # Both broadcasts are bounded: by the model's number of features, and by the templates in the code.
     templates = _templates(docs.sparkSession)
@@ -134,6 +139,10 @@ def _has_cue(text: str, min_similarity: float) -> Column:
     return F.arrays_overlap(licence_words(text), cues) if min_similarity > 0 else F.lit(True)
 
 
+def _whole_and_parts(separator: str) -> Column:
+    return F.explode_outer(F.array_union(F.array("text"), F.split("text", separator)))
+
+
 def _templates(spark: SparkSession) -> DataFrame:
     """For each `predicted` family, the word pairs of each of its names and notices; of a one-word name, that word."""
     names, notices = licence_texts.NAMES, licence_texts.NOTICES
