@@ -233,4 +233,5 @@ def schema_of_paths(paths: Iterable[str], elements_as_text: bool = False) -> str
         return "string"
     if _ELEMENT in members:
         return "array<string>" if elements_as_text else f"array<{schema_of_paths(members[_ELEMENT])}>"
-    return f"struct<{', '.join(f'`{name}`: {schema_of_paths(below, elements_as_text)}' for name, below in members.items())}>"
+    fields = (f"`{name}`: {schema_of_paths(below, elements_as_text)}" for name, below in members.items())
+    return f"struct<{', '.join(fields)}>"

@@ -20,8 +20,8 @@ def rehearse_update(published: Warehouse, trial: Warehouse, responses: DataFrame
     """Build and test in `trial` what merging `responses` would make of `published`, which stays as it is.
 
     Returns, per silver relation and owner whose rows differ, the numbers of rows on both sides and of those added and
-    removed. The rows themselves are the trial's finding `changed_rows`, as JSON. Only the new pages are parsed, and only
-    the rows of the owners that they can affect are compared.
+    removed. The rows themselves are the trial's finding `changed_rows`, as JSON. Only the new pages are parsed, and
+    only the rows of the owners that they can affect are compared.
     """
     raw = published.relation("raw_partido")
     records = materialize(newer_records(raw, responses, published.source).drop("raw_html"), "records")
