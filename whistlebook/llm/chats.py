@@ -83,7 +83,7 @@ def format_chats(
 
 
 def _prefixes(turns: DataFrame, order: Sequence[Column | str], turns_per_task: int) -> DataFrame:
-    """Each distinct turn with its `position`, `bytes_so_far` and, as `high` and `low`, the key of the prefix that it ends.
+    """Each distinct turn with its `position`, `bytes_so_far` and the key, `high` and `low`, of the prefix it ends.
 
     A conversation of up to `turns_per_task` rows is hashed in one task, and a longer one in slices, to the same keys.
     """
