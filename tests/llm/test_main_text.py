@@ -53,6 +53,9 @@ ARTICLES = {
     f'<div class="adsbygoogle">{THREE}</div>{D}{E}</article>',
     "clutter in an article": f"<article>{CLUTTER}<h1>T</h1>{A}{B}<div>Share</div>{C}{D}{E}{REMARKS}</article>",
     "long signed comments": f"<article><h1>T</h1>{A}{B}{C}{D}{E}<h3>Comments</h3>{REPLIES}</article>",
+    "nested comments": f"<article><h1>T</h1>{A}{B}{C}{D}{E}<section><article><p>{THREE}</article></section></article>",
+    "longer names": f'<div class="ad-free"><h1>T</h1>{A}{B}<div class="ad-leaderboard">{THREE}</div>{C}{D}{E}'
+    f'<div class="cookie-policy-banner">{THREE}</div></div>',
     "no marks at all": f"<div><ul>{LINKS}</ul></div><div>{CLUTTER}<h1>T</h1>{A}{B}{C}{D}{E}{REMARKS}</div>",
 }
 

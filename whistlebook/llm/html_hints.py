@@ -15,6 +15,12 @@ _FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     "header hidden masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
     "reply share sidebar social subscribe toolbar widget".split()
 )
+
+# A plain container whose name starts so is furniture whatever follows, unless that only describes the page.
+_FURNITURE_PREFIX = re.compile(
+    r"(?<!\S)(ads?|advert\w*?|comments?|consent|cookies?|footer|nav|newsletter|promo|sidebar)[-_]"
+    r"(?!free|open|closed|enabled|disabled)"
+)
 _ARTICLE_HEADER = re.compile("article|content|entry|post|story")
 
 # Text counts this much in a part with such a name, and in one of several like parts that each open with a signature.
@@ -39,6 +45,8 @@ def text_weights(page: Page) -> dict[Element, float]:
         if element.tag == "article" or element.parent in in_article:
             in_article.add(element)
         tags, words = {element.tag} & _FURNITURE_TAGS, named_only_by(element.names, _FURNITURE_WORDS)
+        if element.tag in ("div", "ol", "ul"):
+            words.update(_FURNITURE_PREFIX.findall(element.names))
         has_most_text = 2 * (text_before[element.end] - text_before[element.first]) > text_before[-1]
         is_wrapper = element in leading and has_most_text and tags <= {"form"}
         is_own_header = tags | words == {"header"} and (element in in_article or _ARTICLE_HEADER.search(element.names))
@@ -47,7 +55,9 @@ def text_weights(page: Page) -> dict[Element, float]:
         elif tags or element.hidden:
             weight = 0.0
         else:
-            weight = _NAMED_WEIGHT if words else _SIGNED_WEIGHT if element in signed else 1.0
+            # HTML has articles within an article for the comments on it.
+            is_nested = element.tag == "article" and element.parent in in_article and not has_most_text
+            weight = _NAMED_WEIGHT if words else _SIGNED_WEIGHT if is_nested or element in signed else 1.0
         weights[element] = min(weight, weights[element.parent])
     return _lowered_outside_content(page, weights)
 
