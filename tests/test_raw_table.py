@@ -92,21 +92,24 @@ def test_landed_rows_join_the_groups_of_stored_ones(spark, make_inputs):
     assert (by_hand[2:], failed[2:]) == ((True, 10, 2, "by hand"), (True, failed[1], 1, "failed"))
 
 
-def test_weekly_batches_never_touch_the_files_of_old_seasons(raw, make_inputs, batch):
-    ages = [YEAR * (n % 4) for n in range(200)]
-    given = [raw_row(f"match-{n}", document(), fetched_at=at(-age)) for n, age in enumerate(ages)]
+def test_weekly_batches_never_touch_the_files_of_old_seasons_even_if_just_backfilled(raw, make_inputs, batch):
+    def played(hours):
+        return document(date=at(hours).isoformat())
+
+    times = [-YEAR * (n % 4) for n in range(200)]
+    given = [raw_row(f"match-{n}", played(hours), fetched_at=at(hours)) for n, hours in enumerate(times)]
     raw.load(make_inputs(raw_partido=given).read("raw_partido"))
 
     recent = [f"match-{n}" for n in range(0, 200, 4)]
     for week in range(1, 7):
         recent = recent[-10:] + [f"week-{week}-{n}" for n in range(5)]
-        fetched = (response(100 * week + n, key, week * WEEK, document()) for n, key in enumerate(recent))
-        cost = raw.upsert(batch(*fetched))
-        assert cost.n_rows <= (40 if week == 1 else 5)
+        pages = dict.fromkeys(recent, played(week * WEEK)) | {f"old-{week}-{n}": played(-YEAR) for n in range(20)}
+        fetched = (response(100 * week + n, key, week * WEEK, pages[key]) for n, key in enumerate(pages))
+        assert raw.upsert(batch(*fetched)).n_rows <= (40 if week == 1 else 5)
 
-    rewritten = {path.name for path in Path(raw.tables.folder).glob("raw_partido/_version=[!1]/fetch_month=*")}
-    assert rewritten == {"fetch_month=2026-03", "fetch_month=2026-04"}
-    assert raw.read().count() == len(set(ids(raw).values())) == 230
+    written = Path(raw.tables.folder).glob("raw_partido/_version=[!1]/fetch_month=*")
+    assert {path.name.removesuffix("-backfilled") for path in written} == {"fetch_month=2026-03", "fetch_month=2026-04"}
+    assert raw.read().count() == len(set(ids(raw).values())) == 350
 
 
 def test_a_large_batch_is_stored_in_order_so_that_a_backfill_touches_few_files(raw, batch, configure):

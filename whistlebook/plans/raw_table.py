@@ -1,15 +1,16 @@
 """The raw table: the latest fetch of every match page, by source and key, each under an id that it keeps for good.
 
-Its files lie in a folder per month of fetching, and within a month in the order of the keys. A merge rewrites only the
-files of the rows that it replaces. The weekly run fetches again what was fetched lately, which lies in the last folder
-or two. A backfill fetches whole competitions and seasons, whose keys are neighbours. Rows that are only copied stay
-in their month, so the layout lasts.
+A merge rewrites only the files of the rows that it replaces, so rows that are fetched again together should lie
+together. The weekly run fetches recent matches again, which were also fetched lately. Each month of fetching therefore
+has a folder, and a second one for the pages of long past matches that a backfill brought. A backfill goes by
+competition and season, whose keys are neighbours, so a folder is in the order of the keys. Rows that a merge only
+copies stay in their folder, and so the layout lasts.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -21,7 +22,9 @@ from whistlebook.codes import DEFAULT_SOURCE
 from whistlebook.functions.values import utc_date
 from whistlebook.operators.generic.sequences import fill_ids
 from whistlebook.operators.generic.skew import broadcast_and_measure, broadcast_if_small, first_per, latest_per
-from whistlebook.operators.pages.extraction import natural_key, raw_records
+from whistlebook.operators.pages.discovery import DEFAULT_LOOKBACK_DAYS
+from whistlebook.operators.pages.extraction import PAGE_DATA, natural_key, raw_records
+from whistlebook.operators.pages.match_document import MATCH_FIELDS
 from whistlebook.sources.constants import no_rows
 from whistlebook.sources.lookups import is_one_of
 from whistlebook.sources.schemas import RAW_KEY, RAW_RECORD
@@ -36,6 +39,9 @@ _NAME, _KEY, _MONTH = "raw_partido", "partido_natural_key", "fetch_month"
 # `written_in` is the version that brought the row, which it keeps when its file is rewritten.
 _SCHEMA = f"id bigint, seq bigint, {RAW_RECORD}, written_in int"
 
+# The ending of the folder for pages that were fetched over so many days after their match.
+_BACKFILLED, _BACKFILLED_AFTER_DAYS = "-backfilled", 2 * DEFAULT_LOOKBACK_DAYS
+
 # So few pages fill about one file, and are not worth putting in order.
 _UNORDERED_ROWS = 20_000
 
@@ -122,12 +128,12 @@ class RawTable:
             if (extent["n_winners"] or 0) > _UNORDERED_ROWS:
                 records = _in_order(records)
             if extent["months_left"]:
-                cost = change.merge(_NAME, records, winners.select(*RAW_KEY), is_one_of(_MONTH, extent["months_left"]))
+                cost = change.merge(_NAME, records, winners.select(*RAW_KEY), _in_months(extent["months_left"]))
                 logger.info("Rewrote %d files of %d bytes, from which %d rows were copied", *cost)
             else:
                 cost = Rewrite()
                 change.append(_NAME, records, [_MONTH])
-            nearby = change.read(_NAME).where(is_one_of(_MONTH, extent["months"] or ())).drop(_MONTH)
+            nearby = change.read(_NAME).where(_in_months(extent["months"] or ())).drop(_MONTH)
             yield Landing(change, effects.select(*RAW_KEY, "id", "seq", "effect"), nearby, cost)
 
     def compact(self) -> None:
@@ -181,9 +187,15 @@ def _month_of(instant: Column | str) -> Column:
     return F.substring_index(utc_date(instant).cast("string"), "-", 2)
 
 
+def _in_months(months: Iterable[str]) -> Column:
+    return is_one_of(_MONTH, [month + ending for month in months for ending in ("", _BACKFILLED)])
+
+
 def _as_stored(rows: DataFrame, version: int) -> DataFrame:
     typed = rows.withColumn("written_in", F.lit(version)).to(StructType.fromDDL(_SCHEMA))
-    return typed.withColumn(_MONTH, _month_of("fetched_at"))
+    kick_off = F.get_json_object("payload_json", f"$.next_data.{PAGE_DATA}.{MATCH_FIELDS['fecha'].path}")
+    is_backfilled = kick_off < F.date_sub(utc_date("fetched_at"), _BACKFILLED_AFTER_DAYS).cast("string")
+    return typed.withColumn(_MONTH, F.concat(_month_of("fetched_at"), F.when(is_backfilled, _BACKFILLED).otherwise("")))
 
 
 def _in_order(rows: DataFrame) -> DataFrame:
