@@ -42,3 +42,17 @@ def stopped_in(store, stop):
 
     with patch.object(Tables, "change", change_and_stop):
         yield
+
+
+@contextmanager
+def unreadable_rows(parquet_file):
+    """Within the block, a Parquet file has only its footer, so whatever reads any of its rows fails."""
+    checksum_file = parquet_file.with_name(f".{parquet_file.name}.crc")
+    whole, checksums = parquet_file.read_bytes(), checksum_file.read_bytes()
+    footer = whole[-8 - int.from_bytes(whole[-8:-4], "little") :]
+    # With an empty checksum file, the footer is read unchecked.
+    checksum_file.write_bytes(b"")
+    parquet_file.write_bytes(whole[:4].ljust(len(whole) - len(footer), b"\xff") + footer)
+    yield
+    parquet_file.write_bytes(whole)
+    checksum_file.write_bytes(checksums)

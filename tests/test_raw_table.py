@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import add_file, at, document, raw_row, response
 from tests.compare import assert_same_rows, in_order, rows_of, stated_result
-from tests.faults import Stop, stopped_after_commit, stopped_before_commit
+from tests.faults import Stop, stopped_after_commit, stopped_before_commit, unreadable_rows
 from whistlebook.operators.generic.sequences import fill_ids
 from whistlebook.operators.generic.skew import BROADCAST_LIMIT
 from whistlebook.plans import raw_table
@@ -20,6 +20,7 @@ from whistlebook.plans.reconciled import publish_reconciled
 from whistlebook.plans.warehouse import Warehouse
 from whistlebook.plans.weekly_landing import land_by_week, read_account
 from whistlebook.queries import jobs
+from whistlebook.sources.scratch import materialize
 from whistlebook.streaming.landing import RawLanding
 
 DAY, WEEK, YEAR = 24, 7 * 24, 365 * 24
@@ -121,6 +122,50 @@ def test_a_large_batch_is_stored_in_order_so_that_a_backfill_touches_few_files(r
     assert (cost.n_files, cost.n_rows) == (1, 1)
 
 
+@pytest.mark.parametrize("n_stored", [100, 400])
+def test_scattered_refetches_cost_the_same_in_a_larger_table(spark, make_inputs, batch, tmp_path, n_stored):
+    with patch.object(raw_table, "_ROWS_PER_FILE", 10):
+        raw = RawTable(spark, tmp_path / "raw")
+    raw.load(make_inputs(raw_partido=[raw_row(f"match-{n:03}") for n in range(n_stored)]).read("raw_partido"))
+    cost = raw.upsert(batch(*(response(n, f"match-{n:03}", YEAR) for n in range(0, n_stored, n_stored // 4))))
+    assert (cost.n_files, cost.n_rows) == (4, 36)
+    assert raw.read().count() == n_stored
+
+
+def test_an_upsert_reads_nothing_of_other_seasons_but_their_footers(raw, make_inputs, batch):
+    given = [raw_row("2023-final", id=900, fetched_at=at(-3 * YEAR)), raw_row("2026-final", id=1)]
+    raw.load(make_inputs(raw_partido=given).read("raw_partido"))
+    (old,) = Path(raw.tables.folder).glob("raw_partido/*/fetch_month=2023-*/*.parquet")
+    with unreadable_rows(old):
+        raw.upsert(batch(response(1, "2026-final", 1, document()), response(2, "2026-replay", 1, document())))
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            ids(raw)
+    found = ids(raw)
+    assert found.pop("2026-replay") > 900
+    assert found == {"2023-final": 900, "2026-final": 1}
+
+
+def test_the_greatest_id_outlasts_compaction_and_empty_batches_and_is_found_if_not_noted(raw, make_inputs, batch):
+    raw.load(make_inputs(raw_partido=[raw_row("a", id=2**31 - 1), raw_row("b", id=3)]).read("raw_partido"))
+    raw.upsert(batch(response(1, "b", 1)))
+    raw.upsert(batch())
+    raw.compact()
+    raw.upsert(batch(response(2, "c", 1)))
+    with raw.tables.change() as change:
+        change.counters.clear()
+    raw.upsert(batch(response(3, "d", 1)))
+    found = ids(raw)
+    assert found["b"] == 3 and 2**31 - 1 == found["a"] < found["c"] < found["d"]
+
+
+def test_a_key_of_broken_text_is_found_again(raw, batch):
+    # Made up for the test: a byte that UTF-8 never holds. It is stored, or Spark would treat the key as a constant.
+    broken = F.lit(b"match-\xff").cast("string")
+    for seq in (1, 2):
+        raw.upsert(materialize(batch(response(seq, "any", seq)).withColumn("slug", broken), "responses"))
+    assert rows_of(raw.read(), "seq") == [(2,)]
+
+
 def test_a_stopped_landing_resumes_and_a_late_response_renews_only_its_own_entry(raw, make_inputs):
     inputs = make_inputs(
         raw_partido=[raw_row("a", document(), fetched_at=at(DAY))],

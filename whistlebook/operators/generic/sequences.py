@@ -54,16 +54,17 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
     return running_totals(rows, group, order, {name: F.lit(1)})
 
 
-def fill_ids(rows: DataFrame, name: str, key: Sequence[str], taken: DataFrame) -> DataFrame:
+def fill_ids(rows: DataFrame, name: str, key: Sequence[str], taken: DataFrame | int) -> DataFrame:
     """Give each row that has none in the column `name` an id of its own, greater than all in that column of `taken`.
 
     The rows are dealt into lanes by their unique `key`, and each lane counts in steps of the number of lanes. So no
     task waits for another, gaps stay small, and the same rows get the same ids however often a task is run.
+    Whoever knows the greatest id passes that as `taken`, which saves a scan.
     """
     lane = F.pmod(F.xxhash64(*key), F.lit(_ID_LANES))
     place = F.row_number().over(Window.partitionBy(lane).orderBy(F.isnotnull(name), *key)).cast("bigint")
-    greatest = taken.agg(F.zeroifnull(F.max(name))).scalar()
-    return rows.withColumn(name, F.coalesce(name, greatest + 1 + (place - 1) * _ID_LANES + lane))
+    greatest = F.lit(taken).cast("bigint") if isinstance(taken, int) else taken.agg(F.max(name)).scalar()
+    return rows.withColumn(name, F.coalesce(name, F.zeroifnull(greatest) + 1 + (place - 1) * _ID_LANES + lane))
 
 
 def look_back(

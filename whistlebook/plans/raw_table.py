@@ -4,7 +4,8 @@ A merge rewrites only the files of the rows that it replaces, so rows that are f
 together. The weekly run fetches recent matches again, which were also fetched lately. Each month of fetching therefore
 has a folder, and a second one for the pages of long past matches that a backfill brought. A backfill goes by
 competition and season, whose keys are neighbours, so a folder is in the order of the keys. Rows that a merge only
-copies stay in their folder, and so the layout lasts.
+copies stay in their folder, and so the layout lasts. Files have a bounded size, so what a replaced row costs does not
+grow with the table.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,9 +43,13 @@ _SCHEMA = f"id bigint, seq bigint, {RAW_RECORD}, written_in int"
 # The ending of the folder for pages that were fetched over so many days after their match.
 _BACKFILLED, _BACKFILLED_AFTER_DAYS = "-backfilled", 2 * DEFAULT_LOOKBACK_DAYS
 
-# So few pages fill about one file, and are not worth putting in order.
+# The most rows in a file. A batch that fills less than half of one is not worth putting in order.
+_ROWS_PER_FILE = 50_000
 _UNORDERED_ROWS = 20_000
 
+# The counter that holds the greatest stored id.
+_LAST_ID = "last_raw_id"
+
 # What a key's latest response in a batch does to the table.
 INSERTED, REPLACED, IGNORED_LATE, REPEATED = "inserted", "replaced", "ignored_late", "repeated"
 
@@ -70,7 +75,7 @@ class RawTable:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.tables = Tables(spark, folder)
+        self.tables = Tables(spark, folder, rows_per_file=_ROWS_PER_FILE)
 
     def version(self) -> int:
         """A number that grows with every write."""
@@ -96,7 +101,9 @@ class RawTable:
         if not unnumbered.isEmpty():
             rows = rows.dropna(subset="id").union(fill_ids(unnumbered, "id", RAW_KEY, taken=rows))
         with self.tables.change(position=self.version() + 1) as change:
-            change.replace(_NAME, _in_order(_as_stored(rows, change.number)), [_MONTH])
+            ordered, written = _in_order(_as_stored(rows, change.number)), Observation()
+            change.replace(_NAME, ordered.observe(written, F.max("id").alias("last_id")), [_MONTH])
+            change.counters[_LAST_ID] = written.get.get("last_id") or 0
 
     def upsert(self, responses: DataFrame, source: str = DEFAULT_SOURCE) -> Rewrite:
         """Merge in responses from one source, so that each key holds its latest fetch, whole. Return what that cost.
@@ -116,13 +123,17 @@ class RawTable:
         """An `upsert` that is committed when the block ends, together with whatever the block adds to its change."""
         with scratch_scope(self.spark), self.tables.change() as change:
             stored = change.read(_NAME) if _NAME in change.tables else no_rows(self.spark, _SCHEMA)
+            if (last_id := change.counters.get(_LAST_ID)) is None:
+                last_id = stored.agg(F.max("id")).first()[0] or 0
             effects, extent = broadcast_and_measure(
-                _effects(stored, responses, source),
+                fill_ids(_effects(stored, responses, source), "id", RAW_KEY, taken=last_id),
                 "effects",
+                last_id=F.max("id"),
                 n_winners=F.count_if(_wins()),
                 months_left=F.collect_set(F.when(F.col("effect") == REPLACED, F.col("month_before"))),
                 months=F.collect_set("month_after"),
             )
+            change.counters[_LAST_ID] = max(last_id, extent["last_id"] or 0)
             winners = effects.where(_wins())
             records = _as_stored(_records_of(winners, responses, source), change.number)
             if (extent["n_winners"] or 0) > _UNORDERED_ROWS:
@@ -147,21 +158,26 @@ class RawTable:
 
 def newer_records(stored: DataFrame, responses: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """The raw records that merging `responses` into the raw rows `stored` would write."""
-    effects = _effects(stored.to(StructType.fromDDL(_SCHEMA)), responses, source)
+    stored = stored.to(StructType.fromDDL(_SCHEMA))
+    effects = fill_ids(_effects(stored, responses, source), "id", RAW_KEY, taken=stored)
     return _records_of(broadcast_if_small(effects.where(_wins()), "winners"), responses, source)
 
 
 def _effects(stored: DataFrame, responses: DataFrame, source: str) -> DataFrame:
-    """Each key of the responses with its `id`, the `seq` and `effect` of the latest, and its month before and after.
+    """Each key of the responses with any stored `id`, the latest's `seq` and `effect`, and its month before and after.
 
-    Of the table, only keys, ids and times are read, and while the batch's keys can be broadcast, none is shuffled.
+    Of the table, only keys, ids and times are read, and only from the batch's least key to its greatest: files are in
+    that order, so Parquet skips the other seasons and competitions. While the keys can be broadcast, none is shuffled.
     """
     offered, held = F.struct("fetched_at", "seq"), F.col("held")
     latest = latest_per(responses.select(natural_key().alias(_KEY), "fetched_at", "seq"), [_KEY])
-    keys = broadcast_if_small(latest.select(_KEY), "keys")
-    known = stored.where(F.col("fuente") == source).join(keys, _KEY, "semi").select(_KEY, "id", offered.alias("held"))
+    # An end that is not valid UTF-8 stays open, because Spark would hand it to Parquet as another text.
+    least, greatest = F.try_validate_utf8(F.min(_KEY)), F.try_validate_utf8(F.max(_KEY))
+    keys, span = broadcast_and_measure(latest.select(_KEY), "keys", least=least, greatest=greatest)
+    in_reach = stored.where((F.col("fuente") == source) & _key_between(span["least"], span["greatest"]))
+    known = in_reach.join(keys, _KEY, "semi").select(_KEY, "id", offered.alias("held"))
     effect = F.when(held.isNull(), INSERTED).when(held < offered, REPLACED).when(held > offered, IGNORED_LATE)
-    compared = latest.join(known, _KEY, "left").select(
+    return latest.join(known, _KEY, "left").select(
         F.lit(source).alias("fuente"),
         _KEY,
         "id",
@@ -170,7 +186,10 @@ def _effects(stored: DataFrame, responses: DataFrame, source: str) -> DataFrame:
         _month_of(held.fetched_at).alias("month_before"),
         _month_of(F.greatest(held.fetched_at, "fetched_at")).alias("month_after"),
     )
-    return fill_ids(compared, "id", RAW_KEY, taken=stored)
+
+
+def _key_between(least: str | None, greatest: str | None) -> Column:
+    return F.col(_KEY) >= (least or "") if greatest is None else F.col(_KEY).between(least or "", greatest)
 
 
 def _wins() -> Column:

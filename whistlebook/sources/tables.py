@@ -37,13 +37,17 @@ class Rewrite(NamedTuple):
 class Tables:
     """The stored tables in one folder. A DataFrame read from them keeps its rows when they change later.
 
-    `lookup_columns` are written so that a `key_filter` on them skips most of a table.
+    `lookup_columns` are written so that a `key_filter` on them skips most of a table. `rows_per_file` bounds what a
+    merge copies for each row that it replaces; `spark.sql.files.maxRecordsPerFile` takes its place where that is set.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lookup_columns: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, lookup_columns: Sequence[str] = (), rows_per_file: int = 0
+    ) -> None:
         self.spark = spark
         self.folder = str(folder)
-        self._write_options = lookup_options(lookup_columns)
+        self._lookup_columns = lookup_columns
+        self._rows_per_file = rows_per_file
         self._versions = Versions(spark, self.folder)
 
     def __contains__(self, name: str) -> bool:
@@ -64,10 +68,12 @@ class Tables:
     @contextmanager
     def change(self, position: int | None = None) -> Iterator[Change]:
         """Change any number of tables. Readers see it all when the block ends without an error, or else nothing."""
-        change = Change(self.folder, self._versions.claim(), self._current(), self._write_options)
+        number, counters = self._versions.claim(), self._versions.current().get("counters", {})
+        change = Change(self.folder, number, self._current(), self._write_options(), counters)
         yield change
         tables = {name: table.description() for name, table in change.tables.items()}
-        self._versions.commit(change.number, tables=tables, position=self.position() if position is None else position)
+        position = self.position() if position is None else position
+        self._versions.commit(number, tables=tables, position=position, counters=change.counters)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace or create a single table, and return it as written."""
@@ -107,6 +113,10 @@ class Tables:
         register_partitions(self.spark, catalog_name, f"{table.schema}, _version int", table.folder, partitions)
         return f"SELECT * EXCEPT (_version) FROM {catalog_name} WHERE {table.is_live()}"
 
+    def _write_options(self) -> dict[str, str]:
+        rows_per_file = int(self.spark.conf.get("spark.sql.files.maxRecordsPerFile")) or self._rows_per_file
+        return lookup_options(self._lookup_columns) | {"maxRecordsPerFile": str(rows_per_file)}
+
     def _table(self, name: str) -> _Table:
         try:
             return self._current()[name]
@@ -122,13 +132,14 @@ class Tables:
 class Change:
     """One version in the making. Each table is changed at most once; different tables may be changed in parallel.
 
-    Every method creates its table if that is absent.
+    Every method creates its table if that is absent. `counters` are committed with the tables, and last until changed.
     """
 
     folder: str
     number: int
     tables: dict[str, _Table]
     write_options: dict[str, str]
+    counters: dict[str, int]
 
     def read(self, name: str) -> DataFrame:
         """A table as it will be once this change is committed."""
