@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from whistlebook.sources.scratch import materialize
 
 _CELLS_PER_BLOCK = 1 << 13
-_NARROW_TYPES = ("int8", "int16", "int32", "float32")
+_NARROW_TYPES = ("int8", "int16", "int32")
+
+# So many blocks are computed with at once. Widened, they still fit a processor's cache.
+_BLOCKS_PER_PASS = 16
 
 # Up to here a double holds every whole number.
 _LARGEST_EXACT = 2.0**52
@@ -64,7 +67,8 @@ class Space:
 class RowBlocks:
     """A matrix of any number of rows, written in small blocks, each in the narrowest type that keeps its values.
 
-    A scan hands the blocks to NumPy as they are. They lie in the shared scratch space, so a lost task reads them again.
+    Whole numbers are kept as distances from the middle of their block, so a common offset takes no room. A scan hands
+    the blocks to NumPy as they are. They lie in the shared scratch space, so a lost task reads them again.
     """
 
     space: Space
@@ -79,11 +83,12 @@ class RowBlocks:
             for batch in batches:
                 _, rows = space.members(batch[0])
                 if blocks := [_narrowed(rows[at : at + rows_per_block]) for at in range(0, len(rows), rows_per_block)]:
-                    kinds, cells = [block.dtype.str for block in blocks], [block.tobytes() for block in blocks]
-                    yield pa.record_batch({"kind": kinds, "cells": cells})
+                    yield pa.RecordBatch.from_pylist(
+                        [{"kind": cells.dtype.str, "cells": cells.tobytes(), "base": base} for cells, base in blocks]
+                    )
 
-        vectors = table.select(vector).toDF("vector")
-        return cls(space, materialize(vectors.mapInArrow(pack_rows, "kind string, cells binary"), "rows"))
+        schema = f"kind string, cells binary, base {_SPARK_TYPES[space.dtype][0]}"
+        return cls(space, materialize(table.select(vector).toDF("vector").mapInArrow(pack_rows, schema), "rows"))
 
     def total(self, of_rows: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """`of_rows` for the whole matrix, where it is a sum over the rows that it is given. Takes one scan.
@@ -95,10 +100,9 @@ class RowBlocks:
 
         def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = nothing
-            for batch in filter(len, batches):
-                blocks = map(np.frombuffer, batch["cells"].to_pylist(), batch["kind"].to_pylist())
-                rows = np.concatenate(list(blocks), dtype=dtype, casting="unsafe").reshape(-1, dimension)
-                total = total + of_rows(rows)
+            for batch in batches:
+                for at in range(0, len(batch), _BLOCKS_PER_PASS):
+                    total = total + of_rows(_widened(batch[at : at + _BLOCKS_PER_PASS], dtype).reshape(-1, dimension))
             yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
         value_type, sum_type = _SPARK_TYPES[dtype]
@@ -111,6 +115,17 @@ class RowBlocks:
         return total.reshape(nothing.shape)
 
 
-def _narrowed(block: np.ndarray) -> np.ndarray:
+def _narrowed(block: np.ndarray) -> tuple[np.ndarray, np.number]:
+    """The narrowest cells, and a base, whose sum is exactly the block."""
+    middle, zero = block.min() // 2 + block.max() // 2, block.dtype.type(0)
     with np.errstate(all="ignore"):
-        return next((narrow for narrow in map(block.astype, _NARROW_TYPES) if (narrow == block).all()), block)
+        for kind, base in [*((kind, middle) for kind in _NARROW_TYPES), ("float32", zero)]:
+            cells = (block - base).astype(kind)
+            if (cells.astype(block.dtype) + base == block).all():
+                return cells, base
+    return block, zero
+
+
+def _widened(blocks: pa.RecordBatch, dtype: str) -> np.ndarray:
+    cells = map(np.frombuffer, blocks["cells"].to_pylist(), blocks["kind"].to_pylist())
+    return np.concatenate([narrow.astype(dtype) + base for narrow, base in zip(cells, blocks["base"].to_numpy())])
