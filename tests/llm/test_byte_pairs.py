@@ -66,6 +66,20 @@ def test_ids_are_those_of_the_library_whatever_is_remembered(name):
         assert Encoder(ranks).encode(pa.array(texts)).to_pylist() == library.encode_ordinary_batch(texts)
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_same_kind_as_in_the_library(kind):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    library = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=BYTES, special_tokens={})
+    (ids,) = Encoder(BYTES, kind).encode(pa.array([text])).to_pylist()
+    assert set(bytes(ids).decode()) ^ set(library.decode(library.encode_ordinary(text))) == set()
+
+
+def test_letters_and_digits_of_a_later_unicode_are_split_as_the_library_does():
+    ranks, library = library_encoding("byte_bpe_50k")
+    texts = scrambles([*PARTS, "\u088f", "\U000323b0", "\U00011de0", "\uffff"], 2000, 12)
+    assert Encoder(ranks).encode(pa.array(texts)).to_pylist() == library.encode_ordinary_batch(texts)
+
+
 def test_a_very_long_pretoken_takes_work_in_proportion():
     ranks, library = library_encoding("byte_bpe_50k")
     text = "".join(random.Random(0).choices("aethns", k=40_000))

@@ -29,6 +29,19 @@ from whistlebook.llm.frames import text_or_empty
 # The pre-tokens of the 50,000-token vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters, and then the digits, that came after Unicode 16. tiktoken takes them for other signs, as it does the
+# code point that stands in for them, which is never assigned.
+_LATER_LETTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD
+    323B0-33479 3D000-3FC3F
+"""
+_LATER_DIGITS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
+_LATER_CHARACTER = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", _LATER_LETTERS + _LATER_DIGITS).split()) + "]"
+_UNASSIGNED = "\uffff"
+
 _NONE = -1
 _BYTES_PER_PASS = 1 << 20
 
@@ -154,14 +167,23 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         passes = slices_by_weight(pc.binary_length(texts).to_numpy(), _BYTES_PER_PASS)
-        encoded = [ids for part in passes for ids in self._encode_together(texts[part].to_pylist())]
+        encoded = [ids for part in passes for ids in self._encode_together(texts[part])]
         offsets = offsets_of([len(ids) // 4 for ids in encoded]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
 
-    def _encode_together(self, texts: Sequence[str]) -> list[bytes]:
+    def _pretokens(self, texts: pa.Array) -> Iterator[list[str]]:
+        """Each text is cut where the pattern would cut it if it knew no character of a later Unicode."""
+        as_known = pc.replace_substring_regex(texts, _LATER_CHARACTER, _UNASSIGNED)
+        for text, known in zip(texts.to_pylist(), as_known.to_pylist()):
+            if text == known:
+                yield self._split.findall(text, concurrent=False)
+            else:
+                yield [text[found.start() : found.end()] for found in self._split.finditer(known)]
+
+    def _encode_together(self, texts: pa.Array) -> list[bytes]:
         if self._remembered_bytes > _REMEMBERED_BYTES:
             self._remembered, self._remembered_bytes = {}, 0
-        split = [self._split.findall(text, concurrent=False) for text in texts]
+        split = list(self._pretokens(texts))
         unseen = list(set(chain.from_iterable(split)).difference(self._remembered))
         for pretoken, ids in zip(unseen, self._merge([pretoken.encode() for pretoken in unseen])):
             self._remembered[pretoken] = ids.tobytes()
