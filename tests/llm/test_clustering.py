@@ -19,10 +19,11 @@ def nearest(rows, points):
     return distances.argmin(axis=1), distances.min(axis=1)
 
 
-def clusters_by_brute_force(rows):
+def clusters_by_brute_force(rows, number=np.int64):
     keys, x = [key for key, _ in rows], np.floor(256 * np.array([vector for _, vector in rows])).astype(np.int64)
+    x = x.astype(number)
     lots = [(key is None, sha256(f"2:{key}".encode()).hexdigest(), own) for key, own in zip(keys, x.tolist())]
-    points = np.array([own for *_, own in sorted(lots)[:40]])
+    points = np.array([own for *_, own in sorted(lots)[:40]], number)
     for _ in range(5):
         clusters, _ = nearest(x, points)
         for cluster in set(clusters):
@@ -45,6 +46,34 @@ def test_the_search_is_exact_and_ties_go_to_the_first_centroid(dimension, low, h
     assert np.array_equal(Centroids(points).search(rows)[:2], nearest(rows, points))
 
 
+@pytest.mark.parametrize("dimension", [1, 3, 64])
+@pytest.mark.parametrize("far", [10**9, 10**12, 2**52])
+def test_the_search_stays_exact_where_distances_leave_a_long(dimension, far):
+    draw = np.random.default_rng(dimension)
+    corners = far * draw.integers(-1, 2, (8, dimension))
+    rows = corners[draw.integers(8, size=300)] + draw.integers(-2, 3, (300, dimension))
+    points = corners[draw.integers(4, size=40)] + draw.integers(-2, 3, (40, dimension))
+    assert np.array_equal(Centroids(points).search(rows)[:2], nearest(rows.astype(object), points.astype(object)))
+
+
+def test_outliers_are_kept_and_only_what_a_long_cannot_hold_is_null(spark, tmp_path):
+    vectors = np.random.default_rng(0).normal(size=(300, 64))
+    for row, size in enumerate([1e6, -3e6, 1e7, -1e10, 1e13] * 45):
+        vectors[row, row % 64] = size
+    rows = list(enumerate(vectors.tolist()))
+    exact = clusters_by_brute_force(rows, object)
+    expected = [(key, own, *(n if n < 2**63 else None for n in sums), digest) for key, own, *sums, digest in exact]
+    assert {row[2] is None for row in expected} == {True, False}
+    assert rows_of(embedding_clusters(spark, write_tables(tmp_path, embeddings=embeddings(spark, rows)))) == expected
+
+
+def test_a_mean_is_exact_although_its_sum_leaves_a_long(spark):
+    table = spark.range(0, 5000, 1, 1)
+    vector = F.array(2**52 - F.col("id"), F.col("id") - 2**52)
+    centroids = fit_centroids(table, "id", vector, dimension=2, n_clusters=1, rounds=1)
+    assert centroids.points.tolist() == [[2**52 - 2500, 2499 - 2**52]]
+
+
 def test_each_inequality_spares_most_distances():
     draw = np.random.default_rng(0)
     for direction in (np.ones(16, np.int64), np.tile([1, -1], 8)):

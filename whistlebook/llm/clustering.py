@@ -27,6 +27,15 @@ _LONGEST = np.iinfo(np.int64).max
 # The bounds are rounded. With this much slack, and one more unit, they never reject a centroid that ties.
 _ROUNDING_SLACK = 1 + 1e-9
 
+# More than rounding can shift a sum or a spread, for each entry and relative to the largest.
+_ROUNDING_PER_ENTRY = 1e-13
+
+# Entries are below this size, up to which a double holds every whole number.
+_ENTRY_BOUND = 1 << 53
+
+# Entries are summed as two digits of this base, so that no task's sum leaves the range of a long.
+_SUM_BASE = 1 << 27
+
 
 class Search(NamedTuple):
     """For each vector its nearest centroid and the squared distance to it, and how many distances that took in all."""
@@ -44,31 +53,36 @@ class Centroids:
 
     @property
     def space(self) -> Space:
-        """The vectors that can be assigned: those between which every squared distance fits a long."""
-        dimension = self.points.shape[1]
-        return Space(dimension, "int64", isqrt(_LONGEST // dimension) // 2)
+        """The vectors that can be assigned."""
+        return Space(self.points.shape[1], "int64", _ENTRY_BOUND)
 
     def search(self, rows: np.ndarray) -> Search:
         """The nearest centroid of each row, and of equally near ones the first. All rows take their steps together."""
-        order = np.argsort(self.points.sum(axis=1), kind="stable")
+        order = np.argsort(self.points.sum(axis=1, dtype=float), kind="stable")
         points = self.points[order]
         # Sums stand for means. Those beyond the two ends, at len(points) and at -1, turn a search to the other side.
-        sums, spreads = np.append(points.sum(axis=1), [np.inf, -np.inf]), _spreads(points)
-        own_sums, own_spreads = rows.sum(axis=1), _spreads(rows)
+        sums, spreads = np.append(points.sum(axis=1, dtype=float), [np.inf, -np.inf]), _spreads(points)
+        own_sums, own_spreads = rows.sum(axis=1, dtype=float), _spreads(rows)
+
+        largest = max(np.abs(rows).max(initial=0), np.abs(points).max(initial=0))
+        rounding = _ROUNDING_PER_ENTRY * rows.shape[1] * largest
+        if 2 * largest < _safe_difference(rows.shape[1]):
+            measure, distances = _squared_lengths, np.full(len(rows), _LONGEST)
+        else:
+            measure, distances = _unbounded_squared_lengths, np.full(len(rows), np.inf, object)
 
-        clusters, distances, n_measured = np.zeros(len(rows), np.int64), np.full(len(rows), _LONGEST), 0
+        clusters, n_measured = np.zeros(len(rows), np.int64), 0
         searching, above = np.arange(len(rows)), np.searchsorted(sums[:-2], own_sums)
         for n_visited in range(len(points)):
             below = above - n_visited - 1
             upward = sums[above] - own_sums[searching] < own_sums[searching] - sums[below]
             places = np.where(upward, above, below)
-            by_mean = np.square(sums[places] - own_sums[searching]) / rows.shape[1]
-            to_beat = distances[searching] * _ROUNDING_SLACK + 1
+            by_mean = _least_square(sums[places] - own_sums[searching], rounding) / rows.shape[1]
+            to_beat = distances[searching].astype(float) * _ROUNDING_SLACK + 1
 
-            hopeful = by_mean + np.square(spreads[places] - own_spreads[searching]) <= to_beat
+            hopeful = by_mean + _least_square(spreads[places] - own_spreads[searching], rounding) <= to_beat
             measured, met = searching[hopeful], places[hopeful]
-            differences = rows[measured] - points[met]
-            exact = np.einsum("ij,ij->i", differences, differences)
+            exact = measure(rows[measured] - points[met])
             wins = (exact < distances[measured]) | (exact == distances[measured]) & (order[met] < clusters[measured])
             clusters[measured[wins]], distances[measured[wins]] = order[met[wins]], exact[wins]
             n_measured += len(measured)
@@ -80,15 +94,20 @@ class Centroids:
         return Search(clusters, distances, n_measured)
 
     def nearest(self, vector: Column | str) -> Column:
-        """A struct of a vector's `cluster` and squared `distance`; null outside `space`, or without any centroid."""
+        """A struct of a vector's `cluster` and squared `distance`; null outside `space`, or without any centroid.
+
+        A distance that a long cannot hold is null. The cluster is the exactly nearest one all the same.
+        """
 
         @F.arrow_udf("struct<cluster: int, distance: bigint>")
         def nearest_centroids(vectors: pa.Array) -> pa.Array:
             held, rows = self.space.members(vectors)
             clusters, distances = np.zeros(len(held), np.int32), np.zeros(len(held), np.int64)
-            clusters[held], distances[held], _ = self.search(rows)
+            clusters[held], exact, _ = self.search(rows)
+            distances[held] = np.where(exact <= _LONGEST, exact, -1)
+            fields = [clusters, pa.array(distances, mask=distances < 0)]
             unassigned = pa.array(~held | (len(self.points) == 0))
-            return pa.StructArray.from_arrays([clusters, distances], ["cluster", "distance"], mask=unassigned)
+            return pa.StructArray.from_arrays(fields, ["cluster", "distance"], mask=unassigned)
 
         return nearest_centroids(vector)
 
@@ -96,11 +115,16 @@ class Centroids:
         """After one round: each at the mean of the rows nearest to it, rounded down. One without rows stays."""
 
         def sums_and_counts(rows: np.ndarray) -> np.ndarray:
-            totals = np.zeros((len(self.points), rows.shape[1] + 1), np.int64)
-            np.add.at(totals, self.search(rows).clusters, np.column_stack([rows, np.ones(len(rows), np.int64)]))
-            return totals
-
-        totals = matrix.total(sums_and_counts)
+            digits = np.zeros((2, len(self.points), rows.shape[1] + 1), np.int64)
+            clusters, terms = self.search(rows).clusters, np.column_stack([rows, np.ones(len(rows), np.int64)])
+            large = np.abs(terms).max(axis=1) >= _SUM_BASE
+            carries, terms[large] = np.divmod(terms[large], _SUM_BASE)
+            np.add.at(digits[0], clusters[large], carries)
+            np.add.at(digits[1], clusters, terms)
+            return digits
+
+        high, low = matrix.total(sums_and_counts)
+        totals = high * _SUM_BASE + low
         sums, counts = totals[:, :-1], totals[:, -1:]
         return Centroids(np.where(counts > 0, sums // np.maximum(counts, 1), self.points).astype(np.int64))
 
@@ -113,7 +137,7 @@ def fit_centroids(
     The centroids start as the vectors with the smallest SHA-256 of `<seed>:<key>`, in that order; with fewer vectors
     than `n_clusters` there are as many centroids, and for an empty table none. Null keys come last, and equal keys go
     by their vectors. Repeated rows each count. Vectors that are null, hold a null, do not have `dimension` entries or
-    are too large for exact distances are left out. No other column is read.
+    have one of 2^53 or more in size are left out. No other column is read.
     """
     space = Centroids(np.empty((0, dimension), np.int64)).space
     lot = F.sha2(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")), 256).alias("lot")
@@ -132,12 +156,14 @@ def fit_centroids(
 def assign_clusters(table: DataFrame, key: str, vector: Column, centroids: Centroids) -> DataFrame:
     """One row per vector in the centroids' space: `key`, `cluster`, squared `distance`, `cluster_inertia`, `inertia`.
 
-    The inertias are the distances summed over the cluster and over all vectors; null where a long cannot hold that.
+    The inertias are the distances summed over the cluster and over all vectors. Any of the three is null where a long
+    cannot hold it.
     """
     found = table.select(F.col(key).alias("key"), F.inline(F.array(centroids.nearest(vector))))
     assigned = materialize(found.dropna(subset="cluster"), "assigned")
+    distance = F.coalesce(F.col("distance").cast("decimal(38, 0)"), F.expr(f"{_LONGEST + 1}BD"))
     # One row per centroid.
-    sums = dict(assigned.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38, 0)"))).collect())
+    sums = dict(assigned.groupBy("cluster").agg(F.sum(distance)).collect())
     inertias = [int(sums.get(cluster, 0)) for cluster in range(len(centroids.points))]
     *by_cluster, overall = (inertia if inertia <= _LONGEST else None for inertia in [*inertias, sum(inertias)])
     return assigned.select(
@@ -151,3 +177,23 @@ def assign_clusters(table: DataFrame, key: str, vector: Column, centroids: Centr
 
 def _spreads(rows: np.ndarray) -> np.ndarray:
     return np.linalg.norm(rows - rows.mean(axis=1, keepdims=True), axis=1)
+
+
+def _least_square(gaps: np.ndarray, rounding: float) -> np.ndarray:
+    return np.square(np.maximum(np.abs(gaps) - rounding, 0))
+
+
+def _safe_difference(dimension: int) -> int:
+    """Below this size of its entries, a vector's squared length fits a long."""
+    return isqrt(_LONGEST // dimension)
+
+
+def _squared_lengths(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)
+
+
+def _unbounded_squared_lengths(rows: np.ndarray) -> np.ndarray:
+    """As Python's whole numbers. Only rows that might overflow are computed in those, so an outlier costs little."""
+    lengths, large = _squared_lengths(rows).astype(object), np.abs(rows).max(axis=1) >= _safe_difference(rows.shape[1])
+    lengths[large] = np.square(rows[large].astype(object)).sum(axis=1)
+    return lengths
