@@ -9,6 +9,7 @@ from tests.builders import add_file, at, document, event, response, results_page
 from tests.compare import assert_same_rows, rows_of, rows_scanned, stated_result
 from tests.faults import stopped_after_commit, stopped_before_commit
 from whistlebook.plans.raw_table import fingerprints
+from whistlebook.sources.inputs import Inputs
 from whistlebook.streaming.crawl import CaptureDelay, FetchHealth
 from whistlebook.streaming.landing import RawLanding
 from whistlebook.streaming.matches import NewIncidents, RefereeTotals, StatusChanges
@@ -71,6 +72,15 @@ def test_late_rows_and_a_repeated_batch_leave_the_batch_result(spark, make_input
     assert_same_rows(result.toArrow(), stated_result(name, inputs.folder))
 
 
+def test_a_stream_that_is_the_first_work_of_its_session_replaces_rows(spark, make_inputs, tmp_path):
+    fresh, folder = spark.newSession(), make_inputs().folder
+    for seq in (1, 2):
+        add_file(folder, "match_responses", [response(seq, "a", seq, document())])
+        job = RawLanding(fresh, tmp_path)
+        assert job.start(Inputs(fresh, folder).stream("match_responses")).awaitTermination(180)
+    assert rows_of(job.result(), "partido_natural_key", "seq") == [("a", 2)]
+
+
 def test_a_batch_that_was_not_committed_is_not_lost(spark, make_inputs, tmp_path):
     inputs = make_inputs(**EARLY)
     add_file(inputs.folder, "match_responses", LATE["match_responses"])

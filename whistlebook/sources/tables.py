@@ -179,7 +179,9 @@ class Change:
         copied = Observation()
         survivors = lookup_join(stored, withdrawn, key, "anti").observe(copied, F.count("*").alias("n"))
         table.retire(touched)
-        self.append(name, rows.union(survivors))
+        # A union runs in the session of its first side, and the count arrives only in the session that observes it.
+        # `rows` may belong to another, such as a stream's.
+        self.append(name, survivors.union(rows))
         return Rewrite(len(touched), sum(touched.values()), copied.get.get("n", 0))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
