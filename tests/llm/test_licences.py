@@ -13,6 +13,7 @@ from tests.llm.texts import documents, prose, scrambles
 from whistlebook.llm import licence_texts
 from whistlebook.llm.licence_model import labelled_paragraphs, train_licence_model
 from whistlebook.llm.licences import classify_paragraphs, scan_licences
+from whistlebook.sources.scratch import materialize_and_measure
 
 # None of these is among the wordings that the model is trained on.
 HELD_OUT = {
@@ -151,6 +152,7 @@ def test_places_of_notices_and_odd_rows(spark, model):
     assert rows == [(None, *found), (1, "unknown", [], []), (2, "unknown", [], []), (3, *far), (4, *found), (4, *found)]
 
 
-def test_no_documents(spark):
+def test_no_documents_in_a_session_that_has_observed_a_metric(spark):
+    materialize_and_measure(spark.range(1), "observed", n=F.count("*"))
     nothing = documents(spark, [])
     assert scan_licences(nothing, train_licence_model(labelled_paragraphs(nothing))).isEmpty()

@@ -15,8 +15,7 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from whistlebook.functions.nested import one_row_each, struct_of, using
@@ -172,8 +171,7 @@ def train_licence_model(labelled: DataFrame, max_features: int = 3000, penalty:
     for gram, (against, granting) in stance.items():
         logits.setdefault(gram, [0.0] * (len(families) + 1))[-1] = granting - against
     intercepts = tuple(logits.pop(None))
-    weights = [{"gram": gram, "weights": row} for gram, row in logits.items()]
-    table = materialize(constant_rows(rows.sparkSession, weights, "gram: string, weights: array<double>"), "weights")
+    table = materialize(_weight_table(rows.sparkSession, logits), "weights")
     return LicenceModel(families, intercepts, table, calibration)
 
 
@@ -189,7 +187,7 @@ def _calibrate(trial: PipelineModel, rows: DataFrame) -> tuple[float, float]:
     As in Platt's scaling, n held-out wordings of licences vouch for a label only n + 1 times in n + 2. Without that,
     rows that are all classified rightly would call for certainty.
     """
-    scored = trial.transform(rows.where("held_out")).withColumn("logits", vector_to_array(F.col("rawPrediction")))
+    scored = _scored(trial, rows.where("held_out"))
     doubt = rows.where("held_out AND label > 0").agg(1 / (F.count_distinct("wording") + 2)).scalar()
     grid = [{"temperature": one, "offset": other} for one, other in product(_TEMPERATURES, _UNKNOWN_OFFSETS)]
     grid = F.inline(constant(grid, "array<struct<temperature: double, offset: double>>"))
@@ -206,6 +204,24 @@ def _calibrate(trial: PipelineModel, rows: DataFrame) -> tuple[float, float]:
     return (best.temperature, best.offset) if best else (1.0, 0.0)
 
 
+def _scored(fit: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Each row's `label` and uncalibrated `logits`.
+
+    The fit's own `transform` would send its training summary to the tasks, and with it the session, which Spark cannot
+    serialise once it has observed a metric.
+    """
+    logits = _logits_by_gram(fit, (1.0, 0.0))
+    sums = [F.zeroifnull(F.sum(F.get("weights", at))) + start for at, start in enumerate(logits.pop(None))]
+    grams = rows.withColumn("row", F.monotonically_increasing_id()).withColumn("gram", F.explode_outer("grams"))
+    weighted = grams.join(_weight_table(rows.sparkSession, logits), "gram", "left")
+    return weighted.groupBy("row", "label").agg(F.array(*sums).alias("logits"))
+
+
+def _weight_table(spark: SparkSession, logits: dict[str, list[float]]) -> DataFrame:
+    weights = [{"gram": gram, "weights": row} for gram, row in logits.items()]
+    return constant_rows(spark, weights, "gram: string, weights: array<double>")
+
+
 def _logits_by_gram(fit: PipelineModel, calibration: tuple[float, float]) -> dict[str | None, list[float]]:
     """What each gram adds to the calibrated logits, and under None what they start from."""
     (counter, regression), (temperature, offset) = fit.stages, calibration
