@@ -1,6 +1,7 @@
 """Licence scans. The copyright holders here are made up for the test."""
 
 import re
+import threading
 from itertools import chain, pairwise
 from unittest.mock import patch
 
@@ -8,9 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import executed_plan, in_order, rows_of
+from tests.compare import executed_plan, formatted_plan, in_order, rows_of
 from tests.llm.texts import documents, prose, scrambles
-from whistlebook.llm import licence_texts
+from whistlebook.llm import licence_model, licence_texts
 from whistlebook.llm.licence_model import labelled_paragraphs, train_licence_model
 from whistlebook.llm.licences import classify_paragraphs, scan_licences
 from whistlebook.sources.scratch import materialize_and_measure
@@ -156,3 +157,18 @@ def test_no_documents_in_a_session_that_has_observed_a_metric(spark):
     materialize_and_measure(spark.range(1), "observed", n=F.count("*"))
     nothing = documents(spark, [])
     assert scan_licences(nothing, train_licence_model(labelled_paragraphs(nothing))).isEmpty()
+
+
+def test_training_runs_one_fit_at_a_time_and_keeps_its_rows_out_of_the_plans(spark):
+    labelled = labelled_paragraphs(spark.range(20).selectExpr("id AS doc_id", "concat('Plain text ', id) AS text"))
+    assert len(formatted_plan(labelled)) < 50_000
+    fit, threads = licence_model._fit, set()
+
+    def noting_the_thread(*arguments):
+        threads.add(threading.current_thread())
+        return fit(*arguments)
+
+    with patch.object(licence_model, "_fit", noting_the_thread):
+        model = train_licence_model(labelled.where("family IN ('mit', 'unknown')"))
+    assert threads == {threading.current_thread()}
+    assert model.families == ("unknown", "mit")

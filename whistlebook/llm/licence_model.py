@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import partial
 from itertools import chain, cycle, product
 
 import numpy as np
@@ -20,8 +19,8 @@ from pyspark.sql import functions as F
 
 from whistlebook.functions.nested import one_row_each, struct_of, using
 from whistlebook.llm import licence_texts
-from whistlebook.llm.frames import constant, constant_rows, pick, text_or_empty, training_sample
-from whistlebook.session import run_together
+from whistlebook.llm.frames import constant, pick, text_or_empty, training_sample
+from whistlebook.sources.constants import constant_table
 from whistlebook.sources.scratch import materialize
 
 UNKNOWN = "unknown"
@@ -118,8 +117,7 @@ def labelled_paragraphs(docs: DataFrame, corpus_size: int = 1000) -> DataFrame:
     for family, sentences in (texts.NOTICES | {UNKNOWN: texts.LOOK_ALIKES}).items():
         rows += [(sentence, family, family != UNKNOWN, None) for sentence in sentences] * _NOTICE_REPEATS
 
-    records = [dict(zip(("paragraph", "family", "grants", "wording"), row)) for row in rows]
-    known = constant_rows(docs.sparkSession, records, "paragraph string, family string, grants boolean, wording string")
+    known = constant_table(docs.sparkSession, rows, "paragraph string, family string, grants boolean, wording string")
     names = [{"name": name, "family": family} for family in texts.NAMES for name in texts.NAMES[family]]
     ordinary = training_sample(docs, corpus_size).select(
         pick(F.split("text", r"(?<=[.!?])\s+|\n"), "doc_id").alias("wording"),
@@ -163,7 +161,8 @@ def train_licence_model(labelled: DataFrame, max_features: int = 3000, penalty:
         for label, grams in ((family, "naming"), (F.col("grants"), "stance"))
     ]
     samples = [*tasks, *(task.where("NOT held_out") for task in tasks)]
-    fits = run_together(rows.sparkSession, (partial(_fit, sample, max_features, penalty) for sample in samples))
+    # Every step of a fit takes megabytes of buffers on Spark's driver. Fits side by side outrun its garbage collector.
+    fits = [_fit(sample, max_features, penalty) for sample in samples]
     calibration = tuple(map(_calibrate, fits[2:], tasks))
 
     naming, stance = map(_logits_by_gram, fits, calibration)
@@ -171,7 +170,7 @@ def train_licence_model(labelled: DataFrame, max_features: int = 3000, penalty:
     for gram, (against, granting) in stance.items():
         logits.setdefault(gram, [0.0] * (len(families) + 1))[-1] = granting - against
     intercepts = tuple(logits.pop(None))
-    table = materialize(_weight_table(rows.sparkSession, logits), "weights")
+    table = materialize(_weight_table(rows.sparkSession, logits).coalesce(1), "weights")
     return LicenceModel(families, intercepts, table, calibration)
 
 
@@ -218,8 +217,8 @@ def _scored(fit: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def _weight_table(spark: SparkSession, logits: dict[str, list[float]]) -> DataFrame:
-    weights = [{"gram": gram, "weights": row} for gram, row in logits.items()]
-    return constant_rows(spark, weights, "gram: string, weights: array<double>")
+    """As a literal, the weights would be spelled out in every description of a plan, and Spark's driver keeps those."""
+    return constant_table(spark, list(logits.items()), "gram string, weights array<double>")
 
 
 def _logits_by_gram(fit: PipelineModel, calibration: tuple[float, float]) -> dict[str | None, list[float]]:
