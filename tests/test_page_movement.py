@@ -1,6 +1,7 @@
 """Pages are by far the largest values, so they are shuffled as seldom as possible and never lost."""
 
 import re
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 from tests.builders import at, document, raw_row, response, results_page
 from tests.compare import rows_of
 from whistlebook.functions.json_paths import tally_paths
+from whistlebook.operators.generic.bitmaps import join_packed, pack
 from whistlebook.operators.generic.skew import BROADCAST_LIMIT
 from whistlebook.operators.pages.extraction import distinct_responses, export_stored_files, extract_embedded_json
+from whistlebook.plans import raw_table
 from whistlebook.plans.ingest import Selection, fetch
 from whistlebook.plans.raw_table import RawTable, newer_records
+from whistlebook.sources.constants import constant_table
 
 
 def page_shuffles(result):
@@ -57,6 +61,28 @@ def test_an_ingest_moves_each_page_once(inputs, findings, configure, limit):
     assert rows_of(records, "partido_natural_key", "seq") == [("a", 21)]
 
 
+@pytest.mark.parametrize("n_keys", [100, 400])
+def test_more_pages_go_to_more_tasks_whatever_the_number_of_shuffle_partitions(make_inputs, configure, n_keys):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    fetches = [response(seq, f"match-{seq % n_keys}", seq, document()) for seq in range(2 * n_keys)]
+    inputs = make_inputs(match_responses=fetches + fetches[-10:])
+    with patch.object(raw_table, "_MOST_PAGES_PER_TASK", 20, create=True):
+        records = newer_records(inputs.read("raw_partido"), inputs.read("match_responses"))
+    found = rows_of(records.select("seq", "id", F.spark_partition_id()))
+    numbers, ids, tasks = zip(*found)
+    assert list(numbers) == list(range(n_keys, 2 * n_keys)) and len(set(ids)) == n_keys
+    assert max(map(tasks.count, set(tasks))) <= 40
+
+
+def test_a_bitmap_selects_exactly_its_numbers(spark):
+    numbers = [-(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 127, 2**63 - 1]
+    rows = constant_table(spark, [(group, n) for group in "ab" for n in numbers], "file string, n bigint")
+    wanted = [("a", n) for n in numbers[::2]] + [("b", n) for n in numbers[1::2]]
+    bitmap = pack(constant_table(spark, wanted, "file string, n bigint"), "n", "file")
+    assert rows_of(join_packed(rows, bitmap, "semi", "n", "file")) == wanted
+    assert rows_of(join_packed(rows, bitmap, "anti", "n", "file")) == sorted(set(rows_of(rows)) - set(wanted))
+
+
 def test_only_repeated_deliveries_go_through_the_deduplication(inputs):
     responses = distinct_responses(inputs.read("match_responses"))
     (shuffled,) = page_shuffles(responses)
@@ -64,6 +90,14 @@ def test_only_repeated_deliveries_go_through_the_deduplication(inputs):
     assert rows_of(responses, "seq") == [(seq,) for seq in range(1, 22)]
 
 
+def test_a_key_that_is_stored_twice_gets_one_record(make_inputs):
+    stored = [raw_row("a", id=7), raw_row("a", id=3)]
+    inputs = make_inputs(raw_partido=stored, match_responses=[response(1, "a", 1)] * 2)
+    with patch.object(raw_table, "_MOST_PAGES_PER_TASK", 1):
+        records = newer_records(inputs.read("raw_partido"), inputs.read("match_responses"))
+    assert rows_of(records, "id", "seq") == [(3, 1)]
+
+
 def test_repeats_too_many_to_broadcast_cost_one_shuffle_of_the_pages(inputs, configure):
     configure({BROADCAST_LIMIT: "0"})
     responses = distinct_responses(inputs.read("match_responses"))

@@ -14,22 +14,24 @@ import logging
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from whistlebook.codes import DEFAULT_SOURCE
 from whistlebook.functions.values import utc_date
+from whistlebook.operators.generic.bitmaps import join_packed, pack
 from whistlebook.operators.generic.sequences import fill_ids
-from whistlebook.operators.generic.skew import broadcast_and_measure, broadcast_if_small, first_per, latest_per
+from whistlebook.operators.generic.skew import broadcast_and_measure, first_per, latest_per
 from whistlebook.operators.pages.discovery import DEFAULT_LOOKBACK_DAYS
 from whistlebook.operators.pages.extraction import PAGE_DATA, natural_key, raw_records
 from whistlebook.operators.pages.match_document import MATCH_FIELDS
 from whistlebook.sources.constants import no_rows
 from whistlebook.sources.lookups import is_one_of
 from whistlebook.sources.schemas import RAW_KEY, RAW_RECORD
-from whistlebook.sources.scratch import scratch_scope
+from whistlebook.sources.scratch import materialize_and_measure, scratch_scope
 from whistlebook.sources.tables import Change, Rewrite, Tables
 
 logger = logging.getLogger(__name__)
@@ -47,6 +49,9 @@ _BACKFILLED, _BACKFILLED_AFTER_DAYS = "-backfilled", 2 * DEFAULT_LOOKBACK_DAYS
 _ROWS_PER_FILE = 50_000
 _UNORDERED_ROWS = 20_000
 
+# The fewest pages that are worth a task, and about the most that one task has to sort.
+_LEAST_PAGES_PER_TASK, _MOST_PAGES_PER_TASK = 500, 8_000
+
 # The counter that holds the greatest stored id.
 _LAST_ID = "last_raw_id"
 
@@ -160,7 +165,10 @@ def newer_records(stored: DataFrame, responses: DataFrame, source: str = DEFAULT
     """The raw records that merging `responses` into the raw rows `stored` would write."""
     stored = stored.to(StructType.fromDDL(_SCHEMA))
     effects = fill_ids(_effects(stored, responses, source), "id", RAW_KEY, taken=stored)
-    return _records_of(broadcast_if_small(effects.where(_wins()), "winners"), responses, source)
+    winners, size = broadcast_and_measure(effects.where(_wins()), "winners", n=F.count("*"))
+    if (size["n"] or 0) <= _MOST_PAGES_PER_TASK:
+        return _records_of(winners, responses, source)
+    return _records_in_ranges(winners, size["n"], responses, source)
 
 
 def _effects(stored: DataFrame, responses: DataFrame, source: str) -> DataFrame:
@@ -202,6 +210,31 @@ def _records_of(winners: DataFrame, responses: DataFrame, source: str) -> DataFr
     return raw_records(first_per(pages, ["seq", "slug"], ["fetched_at"]), source, "id")
 
 
+def _records_in_ranges(winners: DataFrame, n_winners: int, responses: DataFrame, source: str) -> DataFrame:
+    """The records of any number of winners, in ranges of month and key. A page is shuffled and extracted only once.
+
+    Winners and pages share one shuffle, after which each winner hands its id to the first copy of its page. The other
+    responses are left out beforehand, as long as the bitmap of the winners' numbers can be broadcast.
+    """
+    pages = responses.withColumns({"slug": natural_key(), "month_after": _month_of("fetched_at")})
+    numbers, size = broadcast_and_measure(pack(winners, "seq"), "numbers")
+    if size["is_small"]:
+        pages = join_packed(pages, numbers, "semi", "seq")
+    place = ["month_after", "slug", "seq"]
+    both = pages.unionByName(winners.withColumnRenamed(_KEY, "slug").select(*place, "id"), allowMissingColumns=True)
+    # A key that was loaded more than once has several ids, of which its page takes the least.
+    winners_first = Window.partitionBy(*place).orderBy(F.desc_nulls_last("id"), "fetched_at")
+    handed_on = F.when(F.isnull("id"), F.lag("id").over(winners_first))
+    chosen = _in_ranges(both, n_winners, *place).withColumn("id", handed_on).dropna(subset="id")
+    return raw_records(chosen, source, "id")
+
+
+def _in_ranges(pages: DataFrame, n_pages: int, *order: Column | str) -> DataFrame:
+    """The number of tasks follows that of the pages, which take many times the memory that their shuffle suggests."""
+    for_all_cores = min(pages.sparkSession.sparkContext.defaultParallelism, n_pages // _LEAST_PAGES_PER_TASK)
+    return pages.repartitionByRange(max(1, for_all_cores, ceil(n_pages / _MOST_PAGES_PER_TASK)), *order)
+
+
 def _month_of(instant: Column | str) -> Column:
     return F.substring_index(utc_date(instant).cast("string"), "-", 2)
 

@@ -7,14 +7,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from whistlebook.operators.generic.skew import broadcast_if_small
+from whistlebook.operators.generic.skew import broadcast_and_measure
 from whistlebook.operators.warehouse.dimensions import altered_teams, matches_involving, mentions
 from whistlebook.operators.warehouse.silver import MATCH_TABLES, TEAMS, silver_sheets
 from whistlebook.plans.incremental import SHEETS
 from whistlebook.plans.raw_table import newer_records
 from whistlebook.plans.warehouse import LAYERS, Warehouse, run_data_tests
+from whistlebook.session import shuffle_partitions
 from whistlebook.sources.scratch import materialize
 
+# About the most owners whose rows one task compares.
+_OWNERS_PER_TASK = 50_000
+
 
 def rehearse_update(published: Warehouse, trial: Warehouse, responses: DataFrame) -> DataFrame:
     """Build and test in `trial` what merging `responses` would make of `published`, which stays as it is.
@@ -35,10 +39,13 @@ def rehearse_update(published: Warehouse, trial: Warehouse, responses: DataFrame
     touched = fetched.unionByName(stored.join(changed, "slug", "semi"))
     bystanders = matches_involving(stored, altered_teams(published.relation(TEAMS), trial.relation(TEAMS)))
     owners = [mentions(touched).select("owner_id"), touched.select("partido_id"), bystanders.select("partido_id")]
-    owners = broadcast_if_small(reduce(DataFrame.union, owners).distinct(), "owners")
+    owners, size = broadcast_and_measure(reduce(DataFrame.union, owners).distinct(), "owners", n=F.count("*"))
 
     rows = (_owned_rows(one, name, owners, one is trial) for name in LAYERS["silver"] for one in (published, trial))
-    counted = reduce(DataFrame.union, rows).groupBy("relation_name", "owner_id", "row")
+    rows, key = reduce(DataFrame.union, rows), ["relation_name", "owner_id", "row"]
+    if (n_tasks := (size["n"] or 0) // _OWNERS_PER_TASK) > shuffle_partitions(trial.spark):
+        rows = rows.repartition(n_tasks, *key)
+    counted = rows.groupBy(*key)
     counted = counted.agg(F.count_if(~F.col("in_trial")).alias("n_published"), F.count_if("in_trial").alias("n_trial"))
     surplus = F.col("n_trial") - F.col("n_published")
     changes = {"n_added": F.greatest(surplus, F.lit(0)), "n_removed": F.greatest(-surplus, F.lit(0))}
