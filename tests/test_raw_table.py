@@ -1,5 +1,6 @@
 """The raw table's ids and layout, and landing a log week by week."""
 
+import re
 from datetime import date
 from itertools import pairwise
 from pathlib import Path
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import add_file, at, document, raw_row, response
-from tests.compare import assert_same_rows, in_order, rows_of, stated_result
+from tests.compare import assert_same_rows, formatted_plan, in_order, rows_of, stated_result
 from tests.faults import Stop, stopped_after_commit, stopped_before_commit, unreadable_rows
 from whistlebook.operators.generic.sequences import fill_ids
 from whistlebook.operators.generic.skew import BROADCAST_LIMIT
@@ -21,6 +22,7 @@ from whistlebook.plans.warehouse import Warehouse
 from whistlebook.plans.weekly_landing import land_by_week, read_account
 from whistlebook.queries import jobs
 from whistlebook.sources.scratch import materialize
+from whistlebook.sources.tables import Change
 from whistlebook.streaming.landing import RawLanding
 
 DAY, WEEK, YEAR = 24, 7 * 24, 365 * 24
@@ -192,6 +194,26 @@ def test_a_stopped_landing_resumes_and_a_late_response_renews_only_its_own_entry
     assert rows_of(account.batches, "week_start", "files_rewritten") == [(first, 0), (second, 1), (second, 1)]
 
 
+def test_a_large_week_broadcasts_none_of_its_keys(raw, make_inputs, batch):
+    raw.load(make_inputs(raw_partido=[raw_row(f"match-{n:03}") for n in range(200)]).read("raw_partido"))
+    fetches = [response(n, f"match-{n:03}", DAY, document()) for n in range(1, 300, 3)]
+    append, plans = Change.append, []
+
+    def noting_the_plan(change, name, rows, *others, **named):
+        plans.append(formatted_plan(rows))
+        append(change, name, rows, *others, **named)
+
+    with patch.object(raw_table, "_UNORDERED_ROWS", 50), patch.object(Change, "append", noting_the_plan):
+        account = land_by_week(raw, batch(*fetches, *fetches[:5]))
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput.*", "".join(plans))
+    assert broadcasts and not any("key" in columns or "slug" in columns for columns in broadcasts)
+    effects = [(n, "replaced" if n < 200 else "inserted") for n in range(1, 300, 3)]
+    assert rows_of(account.keys, "seq", "effect") == effects
+    assert rows_of(account.batches, "rows_rewritten") == [(133,)]
+    stored = [(f"match-{n:03}", n if n % 3 == 1 else None) for n in range(300) if n < 200 or n % 3 == 1]
+    assert rows_of(raw.read(), "partido_natural_key", "seq") == stored
+
+
 def test_the_stored_log_week_by_week(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.01")
     landed = jobs.land_weekly_batches(spark, data_dir, str(tmp_path))

@@ -14,6 +14,7 @@ import logging
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -24,7 +25,13 @@ from whistlebook.codes import DEFAULT_SOURCE
 from whistlebook.functions.values import utc_date
 from whistlebook.operators.generic.bitmaps import join_packed, pack
 from whistlebook.operators.generic.sequences import fill_ids
-from whistlebook.operators.generic.skew import broadcast_and_measure, first_per, latest_per
+from whistlebook.operators.generic.skew import (
+    broadcast_and_measure,
+    can_broadcast,
+    first_per,
+    latest_per,
+    narrow_to_keys,
+)
 from whistlebook.operators.pages.discovery import DEFAULT_LOOKBACK_DAYS
 from whistlebook.operators.pages.extraction import PAGE_DATA, natural_key, raw_records
 from whistlebook.operators.pages.match_document import MATCH_FIELDS
@@ -37,6 +44,7 @@ from whistlebook.sources.tables import Change, Rewrite, Tables
 logger = logging.getLogger(__name__)
 
 _NAME, _KEY, _MONTH = "raw_partido", "partido_natural_key", "fetch_month"
+_ORDER = (_MONTH, *RAW_KEY)
 
 # A row keeps its response's `seq`, so that equal fetch times are settled alike in whatever order batches are merged.
 # `written_in` is the version that brought the row, which it keeps when its file is rewritten.
@@ -45,7 +53,7 @@ _SCHEMA = f"id bigint, seq bigint, {RAW_RECORD}, written_in int"
 # The ending of the folder for pages that were fetched over so many days after their match.
 _BACKFILLED, _BACKFILLED_AFTER_DAYS = "-backfilled", 2 * DEFAULT_LOOKBACK_DAYS
 
-# The most rows in a file. A batch that fills less than half of one is not worth putting in order.
+# The most rows in a file. A batch of under half as many keys is broadcast, and not worth putting in order.
 _ROWS_PER_FILE = 50_000
 _UNORDERED_ROWS = 20_000
 
@@ -130,27 +138,35 @@ class RawTable:
             stored = change.read(_NAME) if _NAME in change.tables else no_rows(self.spark, _SCHEMA)
             if (last_id := change.counters.get(_LAST_ID)) is None:
                 last_id = stored.agg(F.max("id")).first()[0] or 0
-            effects, extent = broadcast_and_measure(
+            effects, extent = materialize_and_measure(
                 fill_ids(_effects(stored, responses, source), "id", RAW_KEY, taken=last_id),
                 "effects",
                 last_id=F.max("id"),
+                n_keys=F.count("*"),
+                key_bytes=F.ceil(F.avg(F.octet_length(_KEY))),
                 n_winners=F.count_if(_wins()),
                 months_left=F.collect_set(F.when(F.col("effect") == REPLACED, F.col("month_before"))),
                 months=F.collect_set("month_after"),
             )
             change.counters[_LAST_ID] = max(last_id, extent["last_id"] or 0)
-            winners = effects.where(_wins())
-            records = _as_stored(_records_of(winners, responses, source), change.number)
-            if (extent["n_winners"] or 0) > _UNORDERED_ROWS:
-                records = _in_order(records)
+            winners, n_keys = effects.where(_wins()), extent["n_keys"] or 0
+            is_large = n_keys > _UNORDERED_ROWS or not can_broadcast(effects, n_keys, extent["key_bytes"] or 0)
+            if is_large:
+                records = _records_in_ranges(winners, extent["n_winners"], responses, source)
+                merge = partial(change.merge_many, order=_ORDER)
+            else:
+                winners = F.broadcast(winners)
+                records, merge = _records_of(winners, responses, source), change.merge
+            records = _as_stored(records, change.number)
             if extent["months_left"]:
-                cost = change.merge(_NAME, records, winners.select(*RAW_KEY), _in_months(extent["months_left"]))
+                cost = merge(_NAME, records, winners.select(*RAW_KEY), _in_months(extent["months_left"]))
                 logger.info("Rewrote %d files of %d bytes, from which %d rows were copied", *cost)
             else:
                 cost = Rewrite()
-                change.append(_NAME, records, [_MONTH])
+                change.append(_NAME, records.sortWithinPartitions(*_ORDER) if is_large else records, [_MONTH])
             nearby = change.read(_NAME).where(_in_months(extent["months"] or ())).drop(_MONTH)
-            yield Landing(change, effects.select(*RAW_KEY, "id", "seq", "effect"), nearby, cost)
+            effects = effects.select(*RAW_KEY, "id", "seq", "effect").hint("merge" if is_large else "broadcast")
+            yield Landing(change, effects, nearby, cost)
 
     def compact(self) -> None:
         """Rewrite the table in one piece, each month in the order of its keys."""
@@ -175,17 +191,17 @@ def _effects(stored: DataFrame, responses: DataFrame, source: str) -> DataFrame:
     """Each key of the responses with any stored `id`, the latest's `seq` and `effect`, and its month before and after.
 
     Of the table, only keys, ids and times are read, and only from the batch's least key to its greatest: files are in
-    that order, so Parquet skips the other seasons and competitions. While the keys can be broadcast, none is shuffled.
+    that order, so Parquet skips the other seasons and competitions. Hardly any but the batch's own keys are shuffled.
     """
     offered, held = F.struct("fetched_at", "seq"), F.col("held")
     latest = latest_per(responses.select(natural_key().alias(_KEY), "fetched_at", "seq"), [_KEY])
     # An end that is not valid UTF-8 stays open, because Spark would hand it to Parquet as another text.
     least, greatest = F.try_validate_utf8(F.min(_KEY)), F.try_validate_utf8(F.max(_KEY))
-    keys, span = broadcast_and_measure(latest.select(_KEY), "keys", least=least, greatest=greatest)
+    latest, span = materialize_and_measure(latest, "latest", least=least, greatest=greatest, n=F.count("*"))
     in_reach = stored.where((F.col("fuente") == source) & _key_between(span["least"], span["greatest"]))
-    known = in_reach.join(keys, _KEY, "semi").select(_KEY, "id", offered.alias("held"))
+    known = narrow_to_keys(in_reach, latest, span["n"] or 0, _KEY).select(_KEY, "id", offered.alias("held"))
     effect = F.when(held.isNull(), INSERTED).when(held < offered, REPLACED).when(held > offered, IGNORED_LATE)
-    return latest.join(known, _KEY, "left").select(
+    return latest.join(known.hint("merge"), _KEY, "left").select(
         F.lit(source).alias("fuente"),
         _KEY,
         "id",
@@ -205,7 +221,7 @@ def _wins() -> Column:
 
 
 def _records_of(winners: DataFrame, responses: DataFrame, source: str) -> DataFrame:
-    """Join and deduplication both go by `seq`, so pages are shuffled once: only the winners, if those are broadcast."""
+    """The records of winners that are few enough to be broadcast. Only their pages are shuffled, to drop the copies."""
     pages = responses.drop("slug").join(winners.selectExpr("seq", f"{_KEY} AS slug", "id"), "seq")
     return raw_records(first_per(pages, ["seq", "slug"], ["fetched_at"]), source, "id")
 
@@ -251,7 +267,7 @@ def _as_stored(rows: DataFrame, version: int) -> DataFrame:
 
 
 def _in_order(rows: DataFrame) -> DataFrame:
-    return rows.repartitionByRange(_MONTH, *RAW_KEY).sortWithinPartitions(_MONTH, *RAW_KEY)
+    return rows.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
 
 
 def fingerprints(raw: DataFrame) -> DataFrame:
