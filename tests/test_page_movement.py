@@ -74,6 +74,19 @@ def test_more_pages_go_to_more_tasks_whatever_the_number_of_shuffle_partitions(m
     assert max(map(tasks.count, set(tasks))) <= 40
 
 
+def test_new_pages_are_spread_over_the_tasks_however_many_rows_were_copied(spark, make_inputs, tmp_path, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "2", "spark.sql.files.minPartitionNum": "4"})
+    inputs = make_inputs(
+        raw_partido=[raw_row(f"match-{n:02}", document()) for n in range(24)],
+        match_responses=[response(n, f"match-{n:02}", 1, document()) for n in range(0, 24, 2)],
+    )
+    raw = RawTable(spark, tmp_path)
+    raw.load(inputs.read("raw_partido"))
+    assert raw.upsert(inputs.read("match_responses")).n_rows == 12
+    numbers, tasks = zip(*rows_of(raw.read(written_after=1).select("seq", F.spark_partition_id())))
+    assert list(numbers) == list(range(0, 24, 2)) and len(set(tasks)) >= 3
+
+
 def test_a_bitmap_selects_exactly_its_numbers(spark):
     numbers = [-(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 127, 2**63 - 1]
     rows = constant_table(spark, [(group, n) for group in "ab" for n in numbers], "file string, n bigint")

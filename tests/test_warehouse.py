@@ -16,7 +16,7 @@ from whistlebook.operators.warehouse.ledger import ledger_of
 from whistlebook.operators.warehouse.sheets import sheets_and_teams
 from whistlebook.operators.warehouse.silver import MATCH_TABLES, silver_sections, silver_tables
 from whistlebook.operators.warehouse.staging import scan_raw
-from whistlebook.plans import incremental
+from whistlebook.plans import incremental, raw_table
 from whistlebook.plans.warehouse import LAYERS, Warehouse
 from whistlebook.sources.inputs import Inputs
 
@@ -194,3 +194,8 @@ def test_an_update_writes_only_the_seasons_and_dimensions_that_change(spark, mak
     for name, rows in silver_tables(sheets, teams).items():
         assert rows_of(warehouse.relation(name)) == rows_of(rows), name
     assert rows_of(warehouse.silver.read(incremental.RANKING)) == rows_of(warehouse.relation("v_ranking_arbitro"))
+
+
+def test_a_large_batch_corrects_the_warehouse_as_a_small_one_does(spark, make_inputs, tmp_path):
+    with patch.object(raw_table, "_UNORDERED_ROWS", 1), patch.object(incremental, "_MANY_MATCHES", 1):
+        test_incremental_refresh_equals_a_rebuild_and_leaves_other_matches_alone(spark, make_inputs, tmp_path)

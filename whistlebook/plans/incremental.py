@@ -6,6 +6,7 @@ seasons, teams, referees and players that they mention. A table whose rows stay
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +24,7 @@ from whistlebook.operators.warehouse.silver import MATCH_TABLES, SHARED_TABLES,
 from whistlebook.session import run_together
 from whistlebook.sources.lookups import is_one_of, key_filter
 from whistlebook.sources.scratch import materialize, materialize_and_measure
-from whistlebook.sources.tables import Change
+from whistlebook.sources.tables import Change, Rewrite
 
 # Beside the silver tables: every match's sheet, so that no payload is parsed twice, and the results for readers.
 SHEETS, RANKING, PROFILE_PAGES = "sheets", "ranking", "profile_pages"
@@ -36,6 +37,9 @@ SHEET_KEY = "slug"
 _MENTIONS, _TOTALS = "mentions", "totals"
 _SEASON = "temporada_id"
 
+# The keys of more matches than this are not broadcast anew for every table that they are withdrawn from.
+_MANY_MATCHES = 50_000
+
 
 def build(change: Change, sheets: DataFrame, with_ranking: bool = False) -> None:
     """Write the silver tables from the sheets of all matches, and renew the results that are stored beside them."""
@@ -81,6 +85,7 @@ def correct(change: Change, changed: DataFrame, new_sheets: DataFrame) -> None:
     changed, size = broadcast_and_measure(changed, "changed", n=F.count("*"))
     if not size["n"]:
         return
+    merge = change.merge_many if size["n"] > _MANY_MATCHES else change.merge
     before, fetched = run_together(spark, [partial(_look_up, stored, changed), partial(materialize, new_sheets, "new")])
     recount = _Recount.of(change.read(_MENTIONS), before, fetched)
     recount.correct_dimension(change, TEAMS)
@@ -93,9 +98,9 @@ def correct(change: Change, changed: DataFrame, new_sheets: DataFrame) -> None:
             before = _look_up(stored, broadcast_if_small(affected, "affected"))
             after = materialize(before.join(changed, SHEET_KEY, "anti").unionByName(fetched), "sheets")
 
-    revision = _Revision.of(change, before, after, old_teams)
+    revision = _Revision.of(change, merge, before, after, old_teams)
     steps = [revision.correct_ranking, partial(revision.correct_sheets_and_pages, changed, fetched)]
-    steps += [revision.correct_coverage, partial(recount.store, change)]
+    steps += [revision.correct_coverage, partial(recount.store, merge)]
     steps += [partial(revision.correct_match_table, name) for name in MATCH_TABLES]
     steps += [partial(recount.correct_dimension, change, name) for name in SHARED_TABLES if name != TEAMS]
     run_together(spark, steps)
@@ -115,7 +120,7 @@ class _Recount:
     @classmethod
     def of(cls, stored: DataFrame, before: DataFrame, after: DataFrame) -> _Recount:
         said = stored.columns[:-1]
-        differences = net_counts(said, mentions(after), mentions(before)).where("n_mentions != 0")
+        differences = mentions(after, less=before).where("n_mentions != 0")
         differences, seen = broadcast_and_measure(differences, "mentions", dimensions=F.collect_set("dimension"))
         if not seen["dimensions"]:
             return cls(differences, [], [])
@@ -125,11 +130,11 @@ class _Recount:
         counts, found = materialize_and_measure(counts, "mentions", shifted=F.collect_set(_if_shifted("dimension")))
         return cls(counts, seen["dimensions"], found["shifted"])
 
-    def store(self, change: Change) -> None:
+    def store(self, merge: Callable[..., Rewrite]) -> None:
         if self.dimensions:
             rows = self.mentions.where("n_mentions > 0").drop("n_before")
             owners = self.mentions.select("dimension", "owner_id")
-            change.merge(_MENTIONS, rows, owners, among=is_one_of("dimension", self.dimensions))
+            merge(_MENTIONS, rows, owners, among=is_one_of("dimension", self.dimensions))
 
     def dimension_rows(self, name: str) -> tuple[DataFrame, DataFrame]:
         """The rows of a dimension that may differ, as they were and as they are."""
@@ -148,6 +153,7 @@ class _Revision:
     """The sheets of the affected matches `before` and `after`, and the ids and seasons of those that were stored."""
 
     change: Change
+    merge: Callable[..., Rewrite]
     before: DataFrame
     after: DataFrame
     old_teams: DataFrame
@@ -156,14 +162,17 @@ class _Revision:
     stored_seasons: list[str | None]
 
     @classmethod
-    def of(cls, change: Change, before: DataFrame, after: DataFrame, old_teams: DataFrame) -> _Revision:
+    def of(
+        cls, change: Change, merge: Callable[..., Rewrite], before: DataFrame, after: DataFrame, old_teams: DataFrame
+    ) -> _Revision:
         seasons = F.collect_set(F.struct(_SEASON))[_SEASON]
         stored, seen = broadcast_and_measure(before.select("partido_id", _SEASON), "ids", seasons=seasons)
-        return cls(change, before, after, old_teams, change.read(TEAMS), stored.drop(_SEASON), seen["seasons"] or [])
+        teams = change.read(TEAMS)
+        return cls(change, merge, before, after, old_teams, teams, stored.drop(_SEASON), seen["seasons"] or [])
 
     def correct_match_table(self, name: str) -> None:
         rows = MATCH_TABLES[name](self.after, self.teams, *context_to_store())
-        self.change.merge(name, rows, self.stored_ids, among=is_one_of(STORED_SEASON, self.stored_seasons))
+        self.merge(name, rows, self.stored_ids, among=is_one_of(STORED_SEASON, self.stored_seasons))
 
     def correct_ranking(self) -> None:
         """Every row holds its season's medians, so the ranking is renewed by whole seasons."""
@@ -181,7 +190,7 @@ class _Revision:
         self.change.merge(RANKING, ranking, moves.select(_SEASON).distinct(), among=in_seasons)
 
     def correct_sheets_and_pages(self, changed: DataFrame, fetched: DataFrame) -> None:
-        self.change.merge(SHEETS, fetched, changed, among=is_one_of(_SEASON, self.stored_seasons))
+        self.merge(SHEETS, fetched, changed, among=is_one_of(_SEASON, self.stored_seasons))
         if PROFILE_PAGES in self.change.tables:
             key = ["arbitro_principal_id", _SEASON]
             owners = self.before.select(*key).union(self.after.select(*key)).dropna().distinct()

@@ -102,19 +102,22 @@ class RawTable:
         """The current rows, or only those written after a given `version`, for which no older file is opened."""
         if _NAME not in self.tables:
             return no_rows(self.spark, _SCHEMA)
-        rows = self.tables.read(_NAME, written_after).drop(_MONTH)
-        return rows.where(F.col("written_in") > written_after) if written_after else rows
+        if not written_after:
+            return self.tables.read(_NAME).drop(_MONTH)
+        return self.tables.read_matching(_NAME, F.col("written_in") > written_after, written_after).drop(_MONTH)
 
     def load(self, rows: DataFrame) -> None:
         """Make an existing raw table's rows, one per source and key, the whole content of this one.
 
         They keep their ids, and any row without one is given one.
         """
-        unnumbered = rows.where(F.isnull("id"))
-        if not unnumbered.isEmpty():
-            rows = rows.dropna(subset="id").union(fill_ids(unnumbered, "id", RAW_KEY, taken=rows))
+        n_rows, n_numbered = rows.agg(F.count("*"), F.count("id")).first()
+        if n_numbered < n_rows:
+            rows = rows.dropna(subset="id").union(fill_ids(rows.where(F.isnull("id")), "id", RAW_KEY, taken=rows))
+        # Spark computes the rows twice to find their ranges, so payloads are looked into only afterwards.
+        rows = _in_ranges(rows.to(StructType.fromDDL(_SCHEMA)), n_rows, _month_of("fetched_at"), *RAW_KEY)
         with self.tables.change(position=self.version() + 1) as change:
-            ordered, written = _in_order(_as_stored(rows, change.number)), Observation()
+            ordered, written = _as_stored(rows, change.number).sortWithinPartitions(*_ORDER), Observation()
             change.replace(_NAME, ordered.observe(written, F.max("id").alias("last_id")), [_MONTH])
             change.counters[_LAST_ID] = written.get.get("last_id") or 0
 
