@@ -10,7 +10,7 @@ import pytest
 from tests import golden
 from tests.builders import comment, document, event, id_of, raw_row, response
 from tests.compare import executed_plan, formatted_plan, in_order, rows_of
-from tests.faults import Stop, stopped_before_commit
+from tests.faults import Stop, stopped_before_commit, unreadable_rows
 from whistlebook.operators.warehouse import marts, methodology, reports
 from whistlebook.operators.warehouse.ledger import ledger_of
 from whistlebook.operators.warehouse.sheets import sheets_and_teams
@@ -199,3 +199,13 @@ def test_an_update_writes_only_the_seasons_and_dimensions_that_change(spark, mak
 def test_a_large_batch_corrects_the_warehouse_as_a_small_one_does(spark, make_inputs, tmp_path):
     with patch.object(raw_table, "_UNORDERED_ROWS", 1), patch.object(incremental, "_MANY_MATCHES", 1):
         test_incremental_refresh_equals_a_rebuild_and_leaves_other_matches_alone(spark, make_inputs, tmp_path)
+
+
+def test_profile_pages_are_made_from_the_stored_facts_and_not_from_the_sheets(spark, make_inputs, tmp_path):
+    warehouse = new_warehouse(spark, tmp_path)
+    warehouse.publish(make_inputs(raw_partido=[raw_row("a", document(events=[event(10, 1, "Uno")]))]))
+    (sheets,) = Path(warehouse.silver.folder).glob(f"{incremental.SHEETS}/*/*/*.parquet")
+    with unreadable_rows(sheets):
+        warehouse.publish_profiles()
+    cards = warehouse.stored_profile("Ref A").where("metric = 'amarillas'")
+    assert rows_of(cards, "section", "total") == [("summary", 1), ("team", 1)]

@@ -107,10 +107,12 @@ def context_to_store() -> list[Column]:
 
 def stored_ledger_query(tables: Mapping[str, str]) -> str:
     """The ledger as a query, given those of the silver `tables` with their `STORED_CONTEXT`."""
-    context = ", ".join(f"{stored} AS {name}" for name, stored in zip(_CONTEXT, STORED_CONTEXT))
-    return " UNION ALL ".join(
-        f"SELECT partido_id, {context}, {', '.join(_fact_columns(table))} FROM ({tables[table]})" for table in _ENTRIES
-    )
+    return " UNION ALL ".join(f"SELECT {', '.join(_from_stored(table))} FROM ({tables[table]})" for table in _ENTRIES)
+
+
+def stored_ledger(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ledger of the silver `tables` with their `STORED_CONTEXT`. It is a plain scan, which derives no fact anew."""
+    return reduce(DataFrame.union, (tables[table].selectExpr(*_from_stored(table)) for table in _ENTRIES))
 
 
 def within_rounds(ledger: DataFrame, first: int, last: int) -> DataFrame:
@@ -126,6 +128,11 @@ def _derived_context() -> dict[str, Column]:
     }
 
 
+def _from_stored(table: str) -> list[str]:
+    context = (f"{stored} AS {name}" for name, stored in zip(_CONTEXT, STORED_CONTEXT))
+    return ["partido_id", *context, *_fact_columns(table)]
+
+
 def _fact_columns(table: str) -> list[str]:
     fills = _ENTRIES[table].fills
     columns = (name if name in fills else f"CAST(NULL AS {kind}) AS {name}" for name, kind in _FACT_COLUMNS.items())

@@ -17,7 +17,7 @@ from whistlebook.operators.generic.skew import broadcast_and_measure, broadcast_
 from whistlebook.operators.generic.tallies import net_counts
 from whistlebook.operators.warehouse import marts, methodology
 from whistlebook.operators.warehouse.dimensions import altered_teams, matches_involving, mentions
-from whistlebook.operators.warehouse.ledger import STORED_SEASON, context_to_store, ledger_of
+from whistlebook.operators.warehouse.ledger import STORED_SEASON, context_to_store, ledger_of, stored_ledger
 from whistlebook.operators.warehouse.marts import RANKING_KEY, RANKING_LABELS
 from whistlebook.operators.warehouse.reports import profile_pages
 from whistlebook.operators.warehouse.silver import MATCH_TABLES, SHARED_TABLES, TEAMS
@@ -47,10 +47,10 @@ def build(change: Change, sheets: DataFrame, with_ranking: bool = False) -> None
     teams = change.replace(TEAMS, SHARED_TABLES[TEAMS](sheets))
     writes = [partial(change.replace, name, rows, [STORED_SEASON]) for name, rows in _match_rows(sheets, teams).items()]
     writes += [partial(change.replace, name, of(sheets)) for name, of in SHARED_TABLES.items() if name != TEAMS]
+    run_together(sheets.sparkSession, reversed(writes))
     stores = {RANKING: store_ranking, PROFILE_PAGES: store_profile_pages, COVERAGE: store_coverage}
     wanted = {*change.tables, *[RANKING] * with_ranking}
-    writes += [partial(store, change) for name, store in stores.items() if name in wanted]
-    run_together(sheets.sparkSession, reversed(writes))
+    run_together(sheets.sparkSession, [partial(store, change) for name, store in stores.items() if name in wanted])
 
 
 def store_ranking(change: Change) -> None:
@@ -58,7 +58,7 @@ def store_ranking(change: Change) -> None:
     sheets = change.read(SHEETS)
 
     def rank() -> None:
-        totals = change.replace(_TOTALS, _totals(sheets, change.read(TEAMS)), [_SEASON])
+        totals = change.replace(_TOTALS, marts.referee_totals(_ledger(change)), [_SEASON])
         change.replace(RANKING, marts.rank_totals(totals), [_SEASON])
 
     run_together(sheets.sparkSession, [rank, partial(change.replace, _MENTIONS, mentions(sheets), ["dimension"])])
@@ -66,7 +66,7 @@ def store_ranking(change: Change) -> None:
 
 def store_profile_pages(change: Change) -> None:
     """Write the profile pages of all referees. From then on, every build and correction keeps them current."""
-    change.replace(PROFILE_PAGES, _pages(change.read(SHEETS), change.read(TEAMS)), [_SEASON])
+    change.replace(PROFILE_PAGES, profile_pages(_ledger(change), change.read(TEAMS)), [_SEASON])
 
 
 def store_coverage(change: Change) -> None:
@@ -99,9 +99,9 @@ def correct(change: Change, changed: DataFrame, new_sheets: DataFrame) -> None:
             after = materialize(before.join(changed, SHEET_KEY, "anti").unionByName(fetched), "sheets")
 
     revision = _Revision.of(change, merge, before, after, old_teams)
-    steps = [revision.correct_ranking, partial(revision.correct_sheets_and_pages, changed, fetched)]
+    steps = [revision.correct_ranking, revision.correct_facts_and_pages]
+    steps += [partial(revision.correct_sheets, changed, fetched)]
     steps += [revision.correct_coverage, partial(recount.store, merge)]
-    steps += [partial(revision.correct_match_table, name) for name in MATCH_TABLES]
     steps += [partial(recount.correct_dimension, change, name) for name in SHARED_TABLES if name != TEAMS]
     run_together(spark, steps)
 
@@ -189,15 +189,18 @@ class _Revision:
         ranking = marts.rank_totals(self.change.read(_TOTALS).where(in_seasons))
         self.change.merge(RANKING, ranking, moves.select(_SEASON).distinct(), among=in_seasons)
 
-    def correct_sheets_and_pages(self, changed: DataFrame, fetched: DataFrame) -> None:
+    def correct_sheets(self, changed: DataFrame, fetched: DataFrame) -> None:
         self.merge(SHEETS, fetched, changed, among=is_one_of(_SEASON, self.stored_seasons))
+
+    def correct_facts_and_pages(self) -> None:
+        run_together(self.after.sparkSession, [partial(self.correct_match_table, name) for name in MATCH_TABLES])
         if PROFILE_PAGES in self.change.tables:
             key = ["arbitro_principal_id", _SEASON]
-            owners = self.before.select(*key).union(self.after.select(*key)).dropna().distinct()
+            owners = self.before.select(*key).union(self.after.select(*key)).dropna().distinct().toDF(*RANKING_KEY)
             owners, seen = broadcast_and_measure(owners, "owners", seasons=F.collect_set(_SEASON))
             in_seasons = is_one_of(_SEASON, seen["seasons"] or ())
-            theirs = materialize(self.change.read(SHEETS).where(in_seasons).join(owners, key, "semi"), "sheets")
-            self.change.merge(PROFILE_PAGES, _pages(theirs, self.teams), owners.toDF(*RANKING_KEY), among=in_seasons)
+            theirs = _ledger(self.change).where(in_seasons).join(owners, RANKING_KEY, "semi")
+            self.change.merge(PROFILE_PAGES, profile_pages(theirs, self.teams), owners, among=in_seasons)
 
     def correct_coverage(self) -> None:
         if COVERAGE in self.change.tables:
@@ -230,5 +233,5 @@ def _totals(sheets: DataFrame, teams: DataFrame) -> DataFrame:
     return marts.referee_totals(ledger_of(sheets, teams))
 
 
-def _pages(sheets: DataFrame, teams: DataFrame) -> DataFrame:
-    return profile_pages(ledger_of(sheets, teams), teams)
+def _ledger(change: Change) -> DataFrame:
+    return stored_ledger({name: change.read(name) for name in MATCH_TABLES})
